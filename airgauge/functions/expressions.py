@@ -1,0 +1,42 @@
+"""Literals and named columns for Spark SQL expression text."""
+
+from collections.abc import Iterable
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``select``, ``groupBy`` or ``agg``: ``named(peak="max(aqi)")``."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def double(value: float) -> str:
+    """An exact double literal; a bare ``4.4`` would be a decimal."""
+    return f"double('{float(value)!r}')"
+
+
+def text(value: str) -> str:
+    """A quoted string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def texts(values: Iterable[str]) -> str:
+    """Comma-separated string literals, for ``IN (...)`` or ``array(...)``."""
+    return ", ".join(map(text, values))
+
+
+def wall_time(value: datetime | None) -> str:
+    """A ``timestamp_ntz`` literal; None gives a typed null, which matches no row."""
+    return "CAST(NULL AS timestamp_ntz)" if value is None else f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
+
+
+def is_finite(value: str) -> str:
+    """True for a number that is neither infinite nor NaN, which Spark orders above infinity."""
+    return f"(abs({value}) < double('inf'))"
+
+
+def correlation(a: str, b: str) -> str:
+    """The aggregate Pearson correlation; null for a constant series, on which ``corr`` would fail."""
+    return f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})))"
