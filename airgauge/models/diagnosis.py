@@ -75,7 +75,7 @@ def _channel_hours(local: DataFrame) -> DataFrame:
     for own, (name, row) in enumerate(zip(POLLUTANTS, precision)):
         terms = (f"{double(-row[n] / row[own])} * coalesce({other}, 0)" for n, other in enumerate(POLLUTANTS) if n != own)
         channels[name] = f"struct({name} AS anomaly, {name} - ({' + '.join(terms)}) AS unexplained, {name}_only AS only_value)"
-    return local.repartition("sensor_id").selectExpr(*_SENSOR_HOUR, stacked(channels, "measure")).select(*_SENSOR_HOUR, "value.*")
+    return local.repartition("sensor_id").selectExpr(*_SENSOR_HOUR, stacked(channels, "measure")).select(*_SENSOR_HOUR, "measure", "value.*")
 
 
 def _channel_evidence(channel_hours: DataFrame) -> DataFrame:
