@@ -1 +1 @@
-"""Scalar building blocks. Each takes and returns Spark SQL expression text, so all of it runs in the JVM."""
+"""Column expressions that the jobs share. All of them run in the JVM."""

@@ -1,10 +1,13 @@
 """The air quality index (AQI): piecewise-linear pollutant scores, the overall score and its range."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from airgauge.functions.expressions import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from airgauge.functions.columns import ColumnOrName, as_column, first_match
 from airgauge.functions.measures import POLLUTANTS
 
 UNHEALTHY_ABOVE = 100
@@ -16,6 +19,11 @@ SCORE_COLUMNS = {"NO2": "no2_aqi", "SO2": "so2_aqi", "CO": "co_aqi", "O3": "o3_a
 RANGE_BOUNDS = ((0, 50), (51, 100), (101, 150), (151, 200), (201, 250), (251, math.inf))
 
 
+def _sql_double(number: float) -> str:
+    """An exact double literal; a bare ``4.4`` would be a decimal."""
+    return f"double('{float(number)!r}')"
+
+
 class Band(NamedTuple):
     """A line from concentration to index that applies up to ``upper_bound``; None means no limit."""
 
@@ -26,16 +34,16 @@ class Band(NamedTuple):
     index_low: int
     index_high: int
 
-    def line(self, value: str) -> str:
-        """The index at ``value``. The slope is worked out first; scores on band edges depend on that."""
+    def line_sql(self, x: str) -> str:
+        """SQL for the index at ``x``. The slope is worked out first; scores on band edges depend on that."""
         if self.index_low == self.index_high:
-            return double(self.index_low)
+            return _sql_double(self.index_low)
         slope = (self.index_high - self.index_low) / (self.conc_high - self.conc_low)
-        return f"{double(slope)} * ({value} - {double(self.conc_low)}) + {double(self.index_low)}"
+        return f"{_sql_double(slope)} * ({x} - {_sql_double(self.conc_low)}) + {_sql_double(self.index_low)}"
 
 
 class Scheme:
-    """A set of bands for all four pollutants, applied as ``CASE`` expressions instead of a join."""
+    """A set of bands for all four pollutants, applied as one ``CASE`` expression each instead of a join."""
 
     def __init__(self, bands: Iterable[Band]):
         self.bands = tuple(bands)
@@ -43,35 +51,35 @@ class Scheme:
         if lacking:
             raise ValueError(f"no unlimited top band for {', '.join(sorted(lacking))}")
 
-    def score(self, pollutant: str, value: str) -> str:
-        """The index of ``value`` cut toward zero: 0 for null or NaN, null if it does not fit an int."""
+    def score(self, pollutant: str, column: str) -> Column:
+        """The index of a column's values, cut toward zero: 0 for null or NaN, null if it does not fit an int."""
         if pollutant not in POLLUTANTS:
             raise ValueError(f"unknown pollutant {pollutant!r}")
         bands = [band for band in self.bands if band.pollutant == pollutant]
         limited = sorted(band for band in bands if band.upper_bound is not None)
         top = max((band for band in bands if band.upper_bound is None), key=lambda band: band.conc_low)
-        x = f"double({value})"
-        cases = " ".join(f"WHEN {x} <= {double(band.upper_bound)} THEN {band.line(x)}" for band in limited)
-        return f"try_cast(CASE WHEN {x} IS NULL OR isnan({x}) THEN 0D {cases} ELSE {top.line(x)} END AS int)"
+        x = f"double(`{column}`)"
+        cases = " ".join(f"WHEN {x} <= {_sql_double(band.upper_bound)} THEN {band.line_sql(x)}" for band in limited)
+        return F.expr(f"CASE WHEN {x} IS NULL OR isnan({x}) THEN 0D {cases} ELSE {top.line_sql(x)} END").try_cast("int")
+
+    def scores(self, concentrations: Mapping[str, str]) -> dict[str, Column]:
+        """The four score columns by name, given the column that holds each pollutant's concentration."""
+        return {score: self.score(name, concentrations[name]) for name, score in SCORE_COLUMNS.items()}
 
-    def scores(self, *, no2: str, so2: str, co: str, o3: str) -> dict[str, str]:
-        """The four score columns for the given concentrations."""
-        values = {"NO2": no2, "SO2": so2, "CO": co, "O3": o3}
-        return {column: self.score(name, values[name]) for name, column in SCORE_COLUMNS.items()}
+    def aqi(self, concentrations: Mapping[str, str]) -> Column:
+        """The overall AQI, given the column that holds each pollutant's concentration."""
+        return overall_aqi(self.scores(concentrations).values())
 
 
-def overall_aqi(scores: Iterable[str] = tuple(SCORE_COLUMNS.values())) -> str:
+def overall_aqi(scores: Iterable[ColumnOrName] = tuple(SCORE_COLUMNS.values())) -> Column:
     """The greatest of the pollutant scores, with nulls counting 0."""
-    return "greatest(" + ", ".join(f"coalesce({score}, 0)" for score in scores) + ")"
+    return F.greatest(*map(F.zeroifnull, scores))
 
 
-def range_of(aqi: str) -> str:
+def range_of(aqi: ColumnOrName) -> Column:
     """The AQI range, 1 to 6, or null outside all of them."""
-    cases = " ".join(
-        f"WHEN {aqi} > {low} AND {aqi} < {double(high)} THEN {number}"
-        for number, (low, high) in enumerate(RANGE_BOUNDS, start=1)
-    )
-    return f"CASE {cases} END"
+    aqi = as_column(aqi)
+    return first_match(((aqi > low) & (aqi < high), number) for number, (low, high) in enumerate(RANGE_BOUNDS, 1))
 
 
 # The bands in force, for deployments without a bands table. NO2 and SO2 are in ppb, CO and O3 in ppm.

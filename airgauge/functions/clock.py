@@ -4,66 +4,77 @@
 it when that zone has a daylight-saving gap there. These expressions give one answer in any session.
 """
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from airgauge.functions.expressions import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from airgauge.functions.columns import ColumnOrName, as_column
 
 LOCAL_ZONE = "America/Guatemala"
-MICROSECOND = "INTERVAL '0.000001' SECOND"
 
-_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+HOUR = timedelta(hours=1)
+MINUTE = timedelta(minutes=1)
+MICROSECOND = timedelta(microseconds=1)
 
+_EPOCH = datetime(1970, 1, 1)
 
-def to_local(utc: str, zone: str = LOCAL_ZONE) -> str:
-    """The wall time in ``zone`` at a UTC time."""
-    return f"convert_timezone('UTC', {text(zone)}, {utc})"
 
+def wall_time(moment: datetime | None) -> Column:
+    """A ``timestamp_ntz`` literal. None gives a null, with which no comparison holds."""
+    return F.lit(moment and moment.isoformat(" ")).cast("timestamp_ntz")
 
-def to_utc(local: str, zone: str = LOCAL_ZONE) -> str:
-    """The UTC time at a wall time in ``zone``."""
-    return f"convert_timezone({text(zone)}, 'UTC', {local})"
 
+def day_of(time: ColumnOrName) -> Column:
+    """The date of a wall time."""
+    return as_column(time).cast("date")
 
-def clock_hour(time: str) -> str:
+
+def clock_hour(time: ColumnOrName) -> Column:
     """The start of the hour that holds ``time``."""
-    return f"({_YEAR_ONE} + CAST({time} - {_YEAR_ONE} AS INTERVAL HOUR))"
+    year_one = wall_time(datetime.min)
+    return year_one + (as_column(time) - year_one).cast("interval hour")
+
 
+def whole_periods(interval: Column, period: timedelta) -> Column:
+    """How often ``period`` fits into an interval, cut toward zero."""
+    return F.call_function("div", interval, F.lit(period))
 
-def hour_number(time: str) -> str:
-    """A whole number that goes up by one with every clock hour."""
-    return f"(({time} - {_YEAR_ONE}) div INTERVAL 1 HOUR)"
 
+def period_number(time: ColumnOrName, period: timedelta) -> Column:
+    """A whole number that goes up by one with every ``period``, such as every clock hour."""
+    return whole_periods(as_column(time) - wall_time(datetime.min), period)
 
-def add_hours(time: str, hours: int | str) -> str:
-    """``time`` moved by a number of hours, which may be negative or an expression."""
-    return f"({time} + ({hours}) * INTERVAL 1 HOUR)"
 
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Seconds from ``start`` to ``end``, with their fraction."""
+    return whole_periods(as_column(end) - as_column(start), MICROSECOND) / 1e6
 
-def micros_between(start: str, end: str) -> str:
-    """Whole microseconds from ``start`` to ``end``."""
-    return f"(({end} - {start}) div {MICROSECOND})"
 
+def as_event_time(time: ColumnOrName) -> Column:
+    """A wall time read as UTC, which gives the ``timestamp`` type that streaming watermarks need."""
+    return F.timestamp_micros(whole_periods(as_column(time) - wall_time(_EPOCH), MICROSECOND))
 
-def epoch_micros(time: str) -> str:
-    """Microseconds since 1970 on the wall clock."""
-    return micros_between(_EPOCH, time)
 
+def as_wall_time(event_time: ColumnOrName) -> Column:
+    """The inverse of :func:`as_event_time`."""
+    return wall_time(_EPOCH) + F.unix_micros(event_time) * F.lit(MICROSECOND)
 
-def as_event_time(time: str) -> str:
-    """A wall time as the ``timestamp`` type that streaming watermarks need."""
-    return f"timestamp_micros({epoch_micros(time)})"
 
+def to_local(utc: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
+    """The wall time in ``zone`` at a UTC time. ``convert_timezone`` would look the zone up for every row."""
+    return as_wall_time(F.from_utc_timestamp(as_event_time(utc), zone))
 
-def as_wall_time(event_time: str) -> str:
-    """The inverse of :func:`as_event_time`."""
-    return f"({_EPOCH} + unix_micros({event_time}) * {MICROSECOND})"
+
+def to_utc(local: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
+    """The UTC time at a wall time in ``zone``."""
+    return as_wall_time(F.to_utc_timestamp(as_event_time(local), zone))
 
 
-def time_text(time: str, pattern: str) -> str:
+def time_text(time: ColumnOrName, pattern: str) -> Column:
     """A wall time written in a Spark datetime pattern that has no comma or double quote."""
-    return f"to_csv(struct({time}), map('timestampNTZFormat', {text(pattern)}))"
+    return F.to_csv(F.struct(time), {"timestampNTZFormat": pattern})
 
 
 def hour_of(moment: datetime) -> datetime:
@@ -73,4 +84,4 @@ def hour_of(moment: datetime) -> datetime:
 
 def local_of(utc: datetime, zone: str = LOCAL_ZONE) -> datetime:
     """:func:`to_local` for a Python value."""
-    return utc.replace(tzinfo=timezone.utc).astimezone(ZoneInfo(zone)).replace(tzinfo=None)
+    return utc.replace(tzinfo=UTC).astimezone(ZoneInfo(zone)).replace(tzinfo=None)

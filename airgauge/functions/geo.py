@@ -1,32 +1,40 @@
 """Positions and distances on a spherical Earth.
 
-Places are points in three dimensions, in kilometres from the Earth's centre. A grid over those needs
-no special case for the poles or the date line.
+A position is a point ``(x, y, z)`` in kilometres from the Earth's centre. A grid over those needs no
+special case for the poles or the date line.
 """
 
 import math
 
-from airgauge.functions.expressions import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from airgauge.functions.columns import ColumnOrName, as_column, sum_of
 
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
 
-def position(latitude: str, longitude: str, prefix: str = "") -> dict[str, str]:
-    """The columns ``x``, ``y`` and ``z`` of a place given in degrees."""
-    radius, north, east = double(EARTH_RADIUS_KM), f"radians({latitude})", f"radians({longitude})"
-    return {
-        f"{prefix}x": f"{radius} * cos({north}) * cos({east})",
-        f"{prefix}y": f"{radius} * cos({north}) * sin({east})",
-        f"{prefix}z": f"{radius} * sin({north})",
-    }
+def position(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
+    """The position of a place given in degrees."""
+    north, east = F.radians(latitude), F.radians(longitude)
+    from_axis = EARTH_RADIUS_KM * F.cos(north)
+    return F.struct(
+        (from_axis * F.cos(east)).alias("x"),
+        (from_axis * F.sin(east)).alias("y"),
+        (EARTH_RADIUS_KM * F.sin(north)).alias("z"),
+    )
+
+
+def length(components: list[Column]) -> Column:
+    """The length of a vector."""
+    return F.sqrt(sum_of(component**2 for component in components))
 
 
-def distance_km(prefix: str, other_prefix: str) -> str:
-    """The great-circle distance between two positions, each named by the prefix of its columns."""
-    squares = " + ".join(f"pow({prefix}{axis} - {other_prefix}{axis}, 2)" for axis in AXES)
-    diameter = double(2 * EARTH_RADIUS_KM)
-    return f"({diameter} * asin(least(sqrt({squares}) / {diameter}, 1D)))"
+def distance_km(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """The great-circle distance between two positions."""
+    a, b, diameter = as_column(a), as_column(b), 2 * EARTH_RADIUS_KM
+    return diameter * F.asin(F.least(length([a[axis] - b[axis] for axis in AXES]) / diameter, F.lit(1.0)))
 
 
 def chord_km(great_circle_km: float) -> float:

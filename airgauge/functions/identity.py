@@ -1,37 +1,44 @@
 """Content hashes that identify stored readings and score rows."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from airgauge.functions.clock import time_text
-from airgauge.functions.expressions import is_finite
+from airgauge.functions.columns import ColumnOrName, first_match, is_finite
 from airgauge.functions.measures import MEASURES
 
 # How a reading's time is written inside its hash.
 READING_TIME_PATTERN = "ddMMyyyy.HHmmss"
 
 
-def float_text(value: str) -> str:
+def float_text(value: Column) -> Column:
     """A float in its shortest form: ``3.0``, ``4.0E-4``, ``6.902099E7``, ``Infinity``.
 
     Java before version 19 prints surplus digits for large floats. Those are written with the fewest
     digits that read back unchanged, so that a hash does not change with the JVM.
     """
-    fits = " ".join(f"WHEN float(format_string('%.{n}e', {value})) = {value} THEN '%.{n}e'" for n in (5, 6, 7))
-    scientific = f"format_string(CASE {fits} ELSE '%.8e' END, {value})"
-    trimmed = rf"regexp_replace({scientific}, r'(\.\d+?)0*e\+0*', '$1E')"
-    return f"CASE WHEN abs({value}) >= 1e7 AND {is_finite(value)} THEN {trimmed} ELSE string({value}) END"
+    fitting = ((F.format_string(form, value).cast("float") == value, form) for form in ("%.5e", "%.6e", "%.7e"))
+    scientific = F.printf(first_match(fitting).otherwise("%.8e"), value)
+    trimmed = F.regexp_replace(scientific, r"(\.\d+?)0*e\+0*", "$1E")
+    return F.when((F.abs(value) >= 1e7) & is_finite(value), trimmed).otherwise(value.cast("string"))
+
+
+def _float_texts(*names: str) -> Column:
+    """One lambda for all columns: a copy for each would make the generated method too long for the JIT."""
+    return F.transform(F.array(*names), float_text)
 
 
-def _digest(*parts: str) -> str:
-    return f"sha2(concat_ws('_', {', '.join(parts)}), 256)"
+def _digest(*parts: ColumnOrName) -> Column:
+    return F.sha2(F.concat_ws("_", *parts), 256)
 
 
-def reading_hash() -> str:
+def reading_hash() -> Column:
     """``entry_uid`` of a reading: its sensor, second and values; without a sensor, only the values."""
-    sensor_and_second = f"sensor_id || '_' || {time_text('date_time', READING_TIME_PATTERN)}"
-    return _digest(sensor_and_second, *map(float_text, MEASURES.values()))
+    second = F.when(F.isnotnull("sensor_id"), time_text("date_time", READING_TIME_PATTERN))
+    return _digest("sensor_id", second, _float_texts(*MEASURES.values()))
 
 
-def score_hash() -> str:
+def score_hash() -> Column:
     """``entry_uid`` of a score row: those of its hour, sensor, scores and means that are not null."""
-    scores = map(float_text, ("co_aqi", "o3_aqi", "no2_aqi", "so2_aqi"))
-    means = ("string(humidity_avg)", "string(temp_avg)")
-    return _digest("string(measure_window_end)", "sensor_id", *scores, *means)
+    scores = _float_texts("co_aqi", "o3_aqi", "no2_aqi", "so2_aqi")
+    return _digest("measure_window_end", "sensor_id", scores, "humidity_avg", "temp_avg")

@@ -3,18 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from airgauge.functions.expressions import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from airgauge.functions.columns import ColumnOrName, as_column, clip
 
 # Each measure's name, which is also its key in a message body, and its column in the readings table.
-MEASURES = {
-    "CO": "data_co",
-    "O3": "data_o3",
-    "NO2": "data_no2",
-    "SO2": "data_so2",
-    "humidity": "humidity",
-    "temperature": "temp",
-}
-POLLUTANTS = ("CO", "O3", "NO2", "SO2")
+POLLUTANTS = {"CO": "data_co", "O3": "data_o3", "NO2": "data_no2", "SO2": "data_so2"}
+MEASURES = {**POLLUTANTS, "humidity": "humidity", "temperature": "temp"}
 
 
 @dataclass(frozen=True)
@@ -23,17 +19,15 @@ class Limits:
 
     ranges: Mapping[str, tuple[float, float]]
 
-    def within(self, measure: str, value: str) -> str:
+    def within(self, measure: str, value: ColumnOrName) -> Column:
         """True if ``value`` lies in the measure's range."""
-        low, high = self.ranges[measure]
-        return f"({value} >= {double(low)} AND {value} <= {double(high)})"
+        return as_column(value).between(*map(float, self.ranges[measure]))
 
-    def valid(self, measure: str) -> str:
+    def valid(self, measure: str) -> Column:
         """A reading's value, or null if it is out of range or the 0 that ingest writes for "missing"."""
-        column = MEASURES[measure]
-        return f"CASE WHEN {column} <> 0 AND {self.within(measure, column)} THEN {column} END"
+        value = F.col(MEASURES[measure])
+        return F.when((value != 0) & self.within(measure, value), value)
 
-    def clip(self, measure: str, value: str) -> str:
+    def clip(self, measure: str, value: ColumnOrName) -> Column:
         """``value`` moved into the measure's range."""
-        low, high = self.ranges[measure]
-        return f"least(greatest({value}, {double(low)}), {double(high)})"
+        return clip(value, *map(float, self.ranges[measure]))

@@ -3,12 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import Scheme
-from airgauge.functions.clock import hour_number
-from airgauge.functions.expressions import named, wall_time
+from airgauge.functions.clock import HOUR, period_number, wall_time
 from airgauge.operators.scoring import LOOKBACK_HOURS, hourly_aqi, lookback_readings
 from airgauge.sources.dataset import Dataset
+from airgauge.sources.folder import Folder
 from airgauge.sources.scratch import work_folder
 from airgauge.sources.tables import VersionedTable, new_commit
 
@@ -25,29 +26,32 @@ DOCUMENTS = {
 }
 
 
-def feed_folder(spark: SparkSession, path: str) -> VersionedTable:
+def feed_table(home: Folder) -> VersionedTable:
     """JSON lines in numbered folders; a finished export replaces the previous one in a single step."""
-    return VersionedTable(spark, path, DOCUMENTS, file_format="json", ignoreNullFields="false")
+    return VersionedTable(home / "feed", DOCUMENTS, file_format="json", ignoreNullFields="false")
 
 
 def station_documents(stations: DataFrame, readings: DataFrame, as_of: datetime | None, scheme: Scheme) -> DataFrame:
     """Each station with its 24 hourly AQI values up to ``as_of``, read from only the hours that they need."""
     recent = lookback_readings(readings, as_of, FEED_HOURS - 1 + LOOKBACK_HOURS)
-    oldest_first = ", ".join(f"max(aqi) FILTER (WHERE age = {age})" for age in reversed(range(FEED_HOURS)))
     series = (
         hourly_aqi(recent, scheme)
-        .selectExpr("sensor_id", "aqi", f"{hour_number(wall_time(as_of))} - hour_no AS age")
-        .where(f"age < {FEED_HOURS}")
+        .withColumn("age", period_number(wall_time(as_of), HOUR) - F.col("hour_no"))
+        .where(F.col("age") < FEED_HOURS)
         .groupBy("sensor_id")
-        .agg(*named(current_aqi="min_by(aqi, age)", series=f"array({oldest_first})"))
+        .agg(
+            F.min_by("aqi", "age").alias("current_aqi"),
+            F.map_from_entries(F.collect_list(F.struct("age", "aqi"))).alias("by_age"),
+        )
     )
-    padded = f"coalesce(series, array_repeat(int(NULL), {FEED_HOURS}))"
-    return stations.join(series, "sensor_id", "left").select("*", *named(as_of=wall_time(as_of), aqi_24h=padded))
+    oldest_first = F.sequence(F.lit(FEED_HOURS - 1).cast("bigint"), F.lit(0))
+    hours = F.transform(oldest_first, lambda age: F.try_element_at("by_age", age))
+    documents = stations.join(series, "sensor_id", "left").withColumns({"as_of": wall_time(as_of), "aqi_24h": hours})
+    return documents.select(*DOCUMENTS)
 
 
 def station_feed_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each station's place, current AQI and last 24 hours as JSON lines, and read them back."""
-    data = Dataset(spark, data_dir)
-    feed = feed_folder(spark, work_folder(spark, output) / "feed")
-    feed.replace(station_documents(data.stations, data.readings, data.latest_hour, data.scheme()), new_commit())
+    data, feed = Dataset(spark, data_dir), feed_table(work_folder(spark, output))
+    feed.replace(station_documents(data.stations, data.readings, data.current_hour(), data.scheme()), new_commit())
     return feed.read()

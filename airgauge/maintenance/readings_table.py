@@ -1,13 +1,14 @@
 """Upkeep of the readings table: merging messages in without copies, and expiring old days."""
 
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import named, wall_time
+from airgauge.functions.clock import day_of, wall_time
 from airgauge.operators.decode import decode, with_entry_uid
-from airgauge.operators.readings import pick_one
-from airgauge.operators.scoring import MAXIMA, MEANS
+from airgauge.operators.readings import by_sensor_day, first_row
+from airgauge.operators.scoring import maxima, weather_means
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import READINGS
@@ -17,29 +18,28 @@ from airgauge.sources.tables import AppendTable, VersionedTable, new_commit
 _DAY_TOTALS = {
     "readings": "bigint",
     **dict.fromkeys(("max_co", "max_o3", "max_no2", "max_so2"), "float"),
-    **dict.fromkeys(MEANS, "double"),
+    "temp_avg": "double",
+    "humidity_avg": "double",
 }
 DAY_SUMMARIES = {"sensor_id": "string", "reading_date": "date", **_DAY_TOTALS}
 
 
 def merge_readings(table: AppendTable, readings: DataFrame) -> None:
     """Add the earliest row of each ``entry_uid`` that the table lacks. Stored rows are never rewritten."""
-    earliest = pick_one(readings.select(*READINGS), ["entry_uid"], least="date_time")
-    table.append_new(earliest, "entry_uid", new_commit())
+    table.append_new(first_row(readings.select(*READINGS), ["entry_uid"], "date_time"), "entry_uid", new_commit())
 
 
 def summarize_days(readings: DataFrame) -> DataFrame:
     """The count, maxima and means of each sensor's readings per local date."""
-    days = readings.groupBy("sensor_id", *named(reading_date="date(date_time)"))
-    return days.agg(*named(readings="count(*)", **MAXIMA, **MEANS))
+    return by_sensor_day(readings, "date_time").agg(F.count("*").alias("readings"), *maxima(), *weather_means())
 
 
 class TieredReadings:
     """Recent days as raw readings and older ones as daily summaries, in two tables under ``home``."""
 
     def __init__(self, home: Folder):
-        self.raw = VersionedTable(home.spark, home / "readings", READINGS)
-        self.summaries = VersionedTable(home.spark, home / "day_summaries", DAY_SUMMARIES, partition="reading_date")
+        self.raw = VersionedTable(home / "readings", READINGS)
+        self.summaries = VersionedTable(home / "day_summaries", DAY_SUMMARIES, by_day="reading_date")
 
     def expire(self, readings: DataFrame, keep_days: int = 2) -> None:
         """Keep the latest date of ``readings`` and ``keep_days`` before it raw, and summarise the rest.
@@ -47,21 +47,20 @@ class TieredReadings:
         ``readings`` may be the raw table itself, with or without newer rows. Summaries are written first
         and by key, so a run that is interrupted or repeated loses no day and counts none twice.
         """
-        latest = readings.selectExpr("CAST(date(max(date_time)) AS timestamp_ntz)").first()[0]
+        latest = readings.agg(F.max("date_time")).first()[0]
         if latest is None:
             return
-        cutoff = wall_time(latest - timedelta(days=keep_days))
-        expired = summarize_days(readings.where(f"date_time < {cutoff}"))
-        self.summaries.upsert(expired, ["sensor_id", "reading_date"], new_commit())
-        self.raw.replace(readings.where(f"date_time >= {cutoff}"), new_commit())
+        is_expired = F.col("date_time") < wall_time(datetime.combine(latest.date() - timedelta(keep_days), time.min))
+        self.summaries.upsert(summarize_days(readings.where(is_expired)), ["sensor_id", "reading_date"], new_commit())
+        self.raw.replace(readings.where(~is_expired), new_commit())
 
     def daily_view(self) -> DataFrame:
         """One row per sensor and day over both tiers; a day that is in both counts as summarised."""
         summaries, raw = self.summaries.read(), self.raw.read()
-        if summarized_through := summaries.selectExpr("max(reading_date)").first()[0]:
-            raw = raw.where(f"date(date_time) > DATE '{summarized_through}'")
+        if summarized_through := summaries.agg(F.max("reading_date")).first()[0]:
+            raw = raw.where(day_of("date_time") > summarized_through)
         old, recent = (
-            days.selectExpr("sensor_id", "reading_date", f"'{tier}' AS tier", *_DAY_TOTALS)
+            days.select("sensor_id", "reading_date", F.lit(tier).alias("tier"), *_DAY_TOTALS)
             for tier, days in (("summary", summaries), ("raw", summarize_days(raw)))
         )
         return old.union(recent)
@@ -70,7 +69,7 @@ class TieredReadings:
 def readings_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build a readings table without replays, and merge the hub's messages into it by ``entry_uid``."""
     data = Dataset(spark, data_dir)
-    table = AppendTable(spark, work_folder(spark, output) / "readings", READINGS)
+    table = AppendTable(work_folder(spark, output) / "readings", READINGS)
     merge_readings(table, data.readings)
     merge_readings(table, with_entry_uid(decode(data.messages)))
     return table.read()

@@ -1,23 +1,25 @@
 """Correcting hours that were scored before all of their readings had arrived."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import Scheme
-from airgauge.functions.clock import add_hours
-from airgauge.functions.expressions import named, wall_time
+from airgauge.functions.clock import HOUR, day_of, wall_time
 from airgauge.operators.decode import decode
 from airgauge.operators.readings import by_sensor_hour
 from airgauge.operators.scoring import (
-    COMBINED_TOTALS,
-    HOUR_TOTALS,
     LOOKBACK_HOURS,
-    PAST_THE_HOUR,
-    hour_totals,
+    PEAK_TOTALS,
+    SCORED_MAXIMA,
+    hour_peaks,
     hourly_aqi,
+    is_past_the_hour,
     over_hours,
-    score_totals,
+    peak_totals,
+    with_lookback,
 )
 from airgauge.sources.dataset import Dataset
+from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import VALUES
 from airgauge.sources.scratch import materialize, work_folder
 from airgauge.sources.tables import VersionedTable, new_commit
@@ -26,51 +28,48 @@ KEY = ["sensor_id", "hour_start"]
 HOURLY_AQI = {"sensor_id": "string", "hour_start": "timestamp_ntz", "aqi": "int"}
 
 
+def hourly_aqi_table(home: Folder) -> VersionedTable:
+    """The table of each sensor-hour's overall AQI under ``home``."""
+    return VersionedTable(home / "hourly_aqi", HOURLY_AQI, by_day="hour_start")
+
+
+def _stored_hours_near(stored: DataFrame, new_hours: DataFrame) -> DataFrame:
+    """Peaks of a sensor's stored hours, on just the days within a look-back of one of its new hours."""
+    reach, time, hour = LOOKBACK_HOURS * HOUR, F.col("date_time"), F.col("hour_start")
+    first, last = map(wall_time, new_hours.agg(F.min(hour), F.max(hour)).first())
+    days = new_hours.select("sensor_id", F.explode(F.array(day_of(hour - reach), day_of(hour + reach))).alias("day"))
+    hours = hour_peaks(stored.where((time > first - reach) & (time < last + reach + HOUR)))
+    return hours.withColumn("day", day_of(hour)).join(days.distinct(), ["sensor_id", "day"], "left_semi").drop("day")
+
+
 def reached_hours(stored: DataFrame, arrived: DataFrame, scheme: Scheme) -> DataFrame:
-    """The stored sensor-hours with an arrived reading in their look-back, scored without and with those.
+    """The stored sensor-hours with an arrived reading in their look-back, scored without and with those."""
+    counts = (F.count("*").alias("arrivals"), F.count_if(is_past_the_hour()).alias("inner_arrivals"))
+    new = materialize(by_sensor_hour(arrived).agg(F.struct(*peak_totals()).alias("new"), *counts))
+    hours = _stored_hours_near(stored, new).withColumn("is_stored", F.lit(True)).join(new, KEY, "full")
 
-    Stored readings are scanned only from the earliest look-back concerned, and only the days of a sensor
-    that lie near one of its arrivals are scored.
-    """
-    counts = {"new_readings": "count(*)", "inner_new": f"count_if({PAST_THE_HOUR})"}
-    new = materialize(by_sensor_hour(arrived).agg(*named(**HOUR_TOTALS, **counts)))
-    first, last = map(wall_time, new.selectExpr("min(hour_start)", "max(hour_start)").first())
-    in_span = f"date_time > {add_hours(first, -LOOKBACK_HOURS)} AND date_time < {add_hours(last, LOOKBACK_HOURS + 1)}"
-    since, until = (f"date({add_hours('hour_start', hours)})" for hours in (-LOOKBACK_HOURS, LOOKBACK_HOURS))
-    days_nearby = new.selectExpr("sensor_id", f"explode(array({since}, {until})) AS day").distinct()
-    old = (
-        hour_totals(stored.where(in_span))
-        .selectExpr("*", "date(hour_start) AS day")
-        .join(days_nearby, ["sensor_id", "day"], "left_semi")
-    )
-    in_lookback = (
-        f"coalesce(sum(new_readings) {over_hours(1 - LOOKBACK_HOURS, 0)}, 0)"
-        f" + coalesce(sum(inner_new) {over_hours(-LOOKBACK_HOURS, -LOOKBACK_HOURS)}, 0)"
-    )
-    together = (
-        old.unionByName(new, allowMissingColumns=True)
-        .repartition("sensor_id")
-        .groupBy(*KEY)
-        .agg(*named(**COMBINED_TOTALS, **{name: f"sum({name})" for name in counts}))
+    before = with_lookback(hours).withColumn("old_aqi", scheme.aqi(SCORED_MAXIMA))
+    after = with_lookback(before.withColumns({name: F.greatest(name, f"new.{name}") for name in PEAK_TOTALS}))
+    in_later_hours = F.sum("arrivals").over(over_hours(1 - LOOKBACK_HOURS, 0))
+    in_oldest_hour = F.sum("inner_arrivals").over(over_hours(-LOOKBACK_HOURS, -LOOKBACK_HOURS))
+    return (
+        after.withColumn("new_readings", F.zeroifnull(in_later_hours) + F.zeroifnull(in_oldest_hour))
+        .where(F.col("is_stored") & (F.col("new_readings") > 0))
+        .select(*KEY, "new_readings", "old_aqi", scheme.aqi(SCORED_MAXIMA).alias("new_aqi"))
     )
-    before = score_totals(old, scheme).selectExpr(*KEY, "general_aqi AS old_aqi")
-    after = score_totals(together, scheme).selectExpr(*KEY, f"{in_lookback} AS new_readings", "general_aqi AS new_aqi")
-    return after.where("new_readings > 0").join(before, KEY).select(*KEY, "new_readings", "old_aqi", "new_aqi")
 
 
 def rescore(table: VersionedTable, stored: DataFrame, arrived: DataFrame, scheme: Scheme) -> DataFrame:
     """Update the :func:`reached_hours` in a table of hourly AQI, leave the rest alone, and list the changes."""
     changes = materialize(reached_hours(stored, arrived, scheme))
-    table.upsert(changes.selectExpr(*KEY, "new_aqi AS aqi"), KEY, new_commit())
+    table.upsert(changes.select(*KEY, F.col("new_aqi").alias("aqi")), KEY, new_commit())
     return changes
 
 
 def late_arrival_rescore(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rescore just those stored hours that the hub's messages reach when dated by device time."""
-    data = Dataset(spark, data_dir)
-    scheme = data.scheme()
-    table = VersionedTable(spark, work_folder(spark, output) / "hourly_aqi", HOURLY_AQI, partition="date(hour_start)")
+    data, table = Dataset(spark, data_dir), hourly_aqi_table(work_folder(spark, output))
     if not table.exists():
-        table.replace(hourly_aqi(data.readings, scheme), new_commit())
+        table.replace(hourly_aqi(data.readings, data.scheme()), new_commit())
     arrived = decode(data.messages, clock="device").select("message_id", "sensor_id", "date_time", *VALUES).distinct()
-    return rescore(table, data.readings, arrived, scheme)
+    return rescore(table, data.readings, arrived, data.scheme())

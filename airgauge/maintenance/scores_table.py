@@ -1,72 +1,83 @@
 """Upkeep of the scores table, to which scheduled runs append the same hour several times or not at all."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import named
-from airgauge.operators.readings import pick_one
 from airgauge.operators.scoring import as_score_rows, hourly_aqi, hourly_scores
-from airgauge.plans.scoring_runs import keyed_scores_table
+from airgauge.plans.scoring_runs import hourly_scores_table
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.schemas import SCORE_HISTORY, SCORES, conform
 from airgauge.sources.scratch import materialize, work_folder
 from airgauge.sources.tables import VersionedTable, new_commit
 
 KEY = ["sensor_id", "measure_window_end"]
-HAS_KEY = "sensor_id IS NOT NULL AND measure_window_end IS NOT NULL"
 COMPACTED = {**SCORES, "stored_rows": "bigint", "versions": "bigint"}
 
-# Nothing records which run came last, but an hour's score mostly grows as its readings come in.
-_HIGHEST_SCORE_FIRST = "-bigint(general_aqi), entry_uid"
+
+def _has_key() -> Column:
+    return F.isnotnull("sensor_id") & F.isnotnull("measure_window_end")
 
 
 def compact(history: DataFrame) -> DataFrame:
-    """One row per sensor and hour, the version with the greatest AQI, with counts of what it replaces."""
-    versions = conform(history.where(HAS_KEY), SCORES).groupBy(*SCORES).agg(*named(copies="count(*)"))
-    kept = pick_one(versions, KEY, least=_HIGHEST_SCORE_FIRST, stored_rows="sum(copies)", versions="count(*)")
-    return kept.drop("copies")
+    """One row per sensor and hour, the version with the greatest AQI, with counts of what it replaces.
+
+    Nothing records which run came last, but an hour's score mostly grows as its readings come in.
+    """
+    highest_first = F.struct(-F.col("general_aqi").cast("bigint"), "entry_uid")
+    versions = conform(history.where(_has_key()), SCORES).groupBy(*SCORES).count()
+    hours = versions.groupBy(*KEY).agg(
+        F.min_by(F.struct(*SCORES), highest_first).alias("kept"),
+        F.sum("count").alias("stored_rows"),
+        F.count("*").alias("versions"),
+    )
+    return hours.select("kept.*", "stored_rows", "versions")
 
 
 def upsert_scores(table: VersionedTable, fresh: DataFrame) -> DataFrame:
     """Upsert ``fresh`` by sensor and hour, and return the whole table with each row's ``outcome``."""
     fresh, before = materialize(fresh), table.read()
     table.upsert(fresh, KEY, new_commit())
-    written = fresh.select(*KEY).join(before.selectExpr(*KEY, "'updated' AS outcome"), KEY, "left")
-    return table.read().join(written.fillna("inserted", "outcome"), KEY, "left").fillna("kept", "outcome")
+    outcome = F.when(F.isnull("is_fresh"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
+    return (
+        table.read()
+        .join(fresh.select(*KEY, F.lit(True).alias("is_fresh")), KEY, "left")
+        .join(before.select(*KEY, F.lit(True).alias("was_stored")), KEY, "left")
+        .select(*SCORES, outcome.alias("outcome"))
+    )
 
 
 def reconcile(history: DataFrame, hourly: DataFrame) -> DataFrame:
     """Compare the greatest stored AQI of each sensor-hour with the one that its readings give."""
     stored = (
-        history.where(HAS_KEY)
-        .groupBy("sensor_id", *named(hour_start="measure_window_end"))
-        .agg(*named(stored_rows="count(*)", stored_aqi="max(int(general_aqi))"))
+        history.where(_has_key())
+        .groupBy("sensor_id", F.col("measure_window_end").alias("hour_start"))
+        .agg(F.count("*").alias("stored_rows"), F.max(F.col("general_aqi").cast("int")).alias("stored_aqi"))
     )
-    status = """CASE WHEN stored_rows IS NULL THEN 'unscored' WHEN aqi IS NULL THEN 'no_readings'
-                     WHEN stored_aqi = aqi THEN 'match' ELSE 'differs' END"""
-    return stored.join(hourly, ["sensor_id", "hour_start"], "full").select(
-        "sensor_id",
-        "hour_start",
-        *named(stored_rows="coalesce(stored_rows, 0)", stored_aqi="stored_aqi", fresh_aqi="aqi", status=status),
+    fresh = hourly.select("sensor_id", "hour_start", F.col("aqi").alias("fresh_aqi"))
+    status = (
+        F.when(F.isnull("stored_rows"), "unscored")
+        .when(F.isnull("fresh_aqi"), "no_readings")
+        .when(F.col("stored_aqi") == F.col("fresh_aqi"), "match")
+        .otherwise("differs")
     )
+    return stored.join(fresh, ["sensor_id", "hour_start"], "full").withColumn("status", status).fillna(0, "stored_rows")
 
 
 def scores_compact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the scores with one row per sensor and hour, and set rows that lack either aside."""
     history, home = Dataset(spark, data_dir).score_history, work_folder(spark, output)
-    set_aside = VersionedTable(spark, home / "empty_scores", SCORE_HISTORY)
-    set_aside.replace(history.where(f"NOT ({HAS_KEY})"), new_commit())
-    compacted = VersionedTable(spark, home / "compact_scores", COMPACTED, partition="date(measure_window_end)")
+    VersionedTable(home / "empty_scores", SCORE_HISTORY).replace(history.where(~_has_key()), new_commit())
+    compacted = VersionedTable(home / "compact_scores", COMPACTED, by_day="measure_window_end")
     compacted.replace(compact(history), new_commit())
     return compacted.read()
 
 
 def scores_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace stale stored scores by freshly computed ones, keeping hours older than the readings."""
-    data = Dataset(spark, data_dir)
-    table = keyed_scores_table(spark, work_folder(spark, output) / "hourly_scores")
+    data, table = Dataset(spark, data_dir), hourly_scores_table(work_folder(spark, output))
     if not table.exists():
         table.replace(compact(data.score_history), new_commit())
-    return upsert_scores(table, as_score_rows(hourly_scores(data.readings, data.scheme()))).select(*SCORES, "outcome")
+    return upsert_scores(table, as_score_rows(hourly_scores(data.readings, data.scheme())))
 
 
 def scores_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

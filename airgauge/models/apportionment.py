@@ -11,14 +11,14 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import double, named
-from airgauge.functions.measures import MEASURES, POLLUTANTS
-from airgauge.operators.readings import hourly_means, stacked
+from airgauge.functions.columns import stacked, sum_of
+from airgauge.functions.measures import POLLUTANTS
+from airgauge.operators.readings import hourly_means
 from airgauge.sources.dataset import Dataset
-from airgauge.sources.scratch import materialize_measured
+from airgauge.sources.scratch import materialize
 
 # Rough mixes of CO, O3, NO2 and SO2. Learning starts from them, and each source keeps its name.
 FIRST_GUESS = {
@@ -33,7 +33,7 @@ MIX_STEPS = 40
 
 _ITERATIONS = 30
 _PULL = 0.02
-_COLUMNS = [MEASURES[name] for name in POLLUTANTS]
+_COLUMNS = list(POLLUTANTS.values())
 
 
 def best_amounts(levels: np.ndarray, signatures: np.ndarray) -> np.ndarray:
@@ -56,20 +56,21 @@ def best_amounts(levels: np.ndarray, signatures: np.ndarray) -> np.ndarray:
     return amounts
 
 
-def learn_signatures(scaled: DataFrame) -> np.ndarray:
+def mix_histogram(scaled: DataFrame) -> np.ndarray:
+    """The summed levels of the complete sensor-hours in each cell of similar mixes."""
+    total = sum_of(_COLUMNS)
+    cells = scaled.where(total > 0).groupBy(*(F.floor(MIX_STEPS * F.col(name) / total) for name in _COLUMNS[1:]))
+    sums = cells.agg(*(F.sum(name).alias(name) for name in _COLUMNS)).select(*_COLUMNS)
+    return np.array(sorted(sums.collect())).reshape(-1, len(_COLUMNS))
+
+
+def learn_signatures(sums: np.ndarray) -> np.ndarray:
     """Alternating least squares on the histogram of mixes, each cell weighed by its total pollution.
 
     Any signatures that enclose the mixes would fit them. A slight pull toward the mixes in which a source
     is strong picks the tightest such set.
     """
-    total = " + ".join(_COLUMNS)
-    cells = (
-        scaled.where(f"{total} > 0")
-        .groupBy(*named(**{f"step_{name}": f"floor({MIX_STEPS} * {name} / ({total}))" for name in _COLUMNS[1:]}))
-        .agg(*named(**{name: f"sum({name})" for name in _COLUMNS}))
-        .select(*_COLUMNS)
-    )
-    signatures, sums = np.array(list(FIRST_GUESS.values())), np.array(sorted(cells.collect())).reshape(-1, len(_COLUMNS))
+    signatures = np.array(list(FIRST_GUESS.values()))
     mixes, weights = sums / sums.sum(axis=1, keepdims=True), sums.sum(axis=1)
     for _ in range(_ITERATIONS):
         amounts = best_amounts(mixes, signatures)
@@ -88,33 +89,31 @@ def apportion(hours: DataFrame) -> DataFrame:
     ``share`` is the source's part of the hour's explained pollution, and ``co`` to ``so2`` are its
     contributions in the pollutants' own units. ``signature_co`` to ``signature_so2`` repeat its signature.
     """
-    measured = hours.where(f"greatest({', '.join(_COLUMNS)}) > 0")
-    scales = ", ".join(f"coalesce(nullif(avg(abs({name})), 0), 1)" for name in _COLUMNS)
-    hours, means = materialize_measured(measured, f"array({scales})")
-    others = [column for column in hours.columns if column not in _COLUMNS]
-    relative = (f"if({name} < 0, 0, {name}) / {double(mean)} AS {name}" for name, mean in zip(_COLUMNS, means))
-    scaled = hours.selectExpr(*others, *relative)
-    signatures = learn_signatures(scaled)
+    hours = materialize(hours.where(F.greatest(*_COLUMNS) > 0))
+    means = [mean or 1.0 for mean in hours.agg(*(F.avg(F.abs(name)) for name in _COLUMNS)).first()]
+    relative = {name: F.when(F.col(name) < 0, 0).otherwise(F.col(name)) / mean for name, mean in zip(_COLUMNS, means)}
+    scaled = hours.withColumns(relative)
+    signatures = learn_signatures(mix_histogram(scaled))
 
     @F.pandas_udf(", ".join(f"{source} double" for source in FIRST_GUESS))
     def amounts(levels: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(best_amounts(levels.to_numpy(float), signatures), columns=list(FIRST_GUESS))
 
-    sources = {
-        source: f"struct({source} AS amount, array({', '.join(map(double, signature))}) AS signature)"
-        for source, signature in zip(FIRST_GUESS, signatures)
-    }
-    names = [name.lower() for name in POLLUTANTS]
+    def part_of_source(index: int) -> Column:
+        return F.map_from_arrays(F.lit(list(FIRST_GUESS)), F.lit(signatures[:, index].tolist()))[F.col("source")]
+
+    parts = {name.lower(): part_of_source(index) for index, name in enumerate(POLLUTANTS)}
+    others = [column for column in hours.columns if column not in _COLUMNS]
     return (
         scaled.select(*others, amounts(F.struct(*_COLUMNS)).alias("amounts"))
         .select(*others, "amounts.*")
-        .selectExpr(*others, " + ".join(FIRST_GUESS) + " AS explained", stacked(sources, "source"))
-        .selectExpr(
+        .select(*others, sum_of(FIRST_GUESS).alias("explained"), stacked({name: name for name in FIRST_GUESS}, "source"))
+        .select(
             *others,
             "source",
-            "try_divide(value.amount, explained) AS share",
-            *(f"value.amount * value.signature[{n}] * {double(means[n])} AS {name}" for n, name in enumerate(names)),
-            *(f"value.signature[{n}] AS signature_{name}" for n, name in enumerate(names)),
+            F.try_divide("value", "explained").alias("share"),
+            *((F.col("value") * part * mean).alias(name) for (name, part), mean in zip(parts.items(), means)),
+            *(part.alias(f"signature_{name}") for name, part in parts.items()),
         )
     )
 

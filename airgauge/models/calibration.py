@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from airgauge.functions.clock import add_hours
-from airgauge.functions.expressions import named, text, wall_time
+from airgauge.functions.clock import HOUR, wall_time
 from airgauge.functions.measures import Limits
 from airgauge.models.linear import LinearModel, fit_regression
-from airgauge.operators.readings import by_sensor_hour, valid_values, with_sensor
+from airgauge.operators.readings import by_sensor_hour, valid_values
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 
@@ -18,23 +18,39 @@ HELD_OUT_HOURS = 24
 MODELS_FITTED = 32
 
 _REWEIGHTINGS = 2
-_SMALL_ERROR_PPB = 3
+_SMALL_ERROR_PPB = 3.0
 _CONDITIONS = ("temp", "humidity", "data_o3")
 
 
+def analyzer_levels(analyzer_hours: DataFrame, *columns: str) -> DataFrame:
+    """Per station and hour, the mean of the distinct sound values that its analyzer issued in each column."""
+    sound = analyzer_hours.where(F.col("quality_flag") == "ok").groupBy("sensor_id", "hour_start")
+    return sound.agg(*(F.try_divide(F.sum_distinct(name), F.count_distinct(name)).alias(name) for name in columns))
+
+
 def _sensor_hours(readings: DataFrame, limits: Limits) -> DataFrame:
     """Hourly means, and a ``level`` of NO2 without the hour's top value if that is twice the others' mean."""
-    others = "try_divide(sum(data_no2) - max(data_no2), count(data_no2) - 1)"
-    level = f"if(max(data_no2) > 2 * {others}, {others}, avg(data_no2))"
-    usual = (f"coalesce({name}, avg({name}) OVER (PARTITION BY sensor_id)) AS {name}" for name in _CONDITIONS)
+    mean, top = F.avg("data_no2"), F.max("data_no2")
+    others = F.try_divide(F.sum("data_no2") - top, F.count("data_no2") - 1)
+    level = F.when(top > 2 * others, others).otherwise(mean)
+    or_usual = {name: F.coalesce(name, F.avg(name).over(Window.partitionBy("sensor_id"))) for name in _CONDITIONS}
     return (
-        by_sensor_hour(valid_values(with_sensor(readings), limits))
-        .agg(*named(raw_no2="avg(data_no2)", level=level, **{name: f"avg({name})" for name in _CONDITIONS}))
-        .where("raw_no2 IS NOT NULL")
-        .selectExpr("sensor_id", "hour_start", "raw_no2", "level", *usual)
+        by_sensor_hour(valid_values(readings, limits))
+        .agg(mean.alias("raw_no2"), level.alias("level"), *(F.avg(name).alias(name) for name in _CONDITIONS))
+        .where(F.isnotnull("raw_no2"))
+        .withColumns(or_usual)
     )
 
 
+def _features(known: DataFrame) -> list[Column]:
+    by_use = known.dropna(subset="device_model").groupBy("device_model").count()
+    commonest = by_use.orderBy(F.desc("count"), "device_model").take(MODELS_FITTED)
+    is_model = [F.col("device_model").eqNullSafe(row.device_model).cast("int") for row in commonest]
+    level = F.col("level")
+    conditions = [*map(F.zeroifnull, _CONDITIONS), *map(F.isnull, _CONDITIONS)]
+    return [level, *conditions, *is_model, *(level * flag for flag in is_model)]
+
+
 def calibrate(
     readings: DataFrame, analyzer_hours: DataFrame, stations: DataFrame, limits: Limits, newest_hour: datetime | None
 ) -> DataFrame:
@@ -43,37 +59,23 @@ def calibrate(
     The correction is linear in the level, weather, ozone and device model. Each fit weighs an hour down by
     its error under the previous one, so that remaining spikes and bad labels have little say.
     """
-    labels = (
-        analyzer_hours.where("quality_flag = 'ok'")
-        .groupBy("sensor_id", "hour_start")
-        .agg(*named(label_no2="avg(DISTINCT ref_no2)"))
-    )
+    labels = analyzer_levels(analyzer_hours, "ref_no2").withColumnRenamed("ref_no2", "label_no2")
     hours = materialize(
         _sensor_hours(readings, limits)
         .join(stations.select("sensor_id", "device_model"), "sensor_id", "left")
         .join(labels, ["sensor_id", "hour_start"], "left")
-        .selectExpr("*", f"hour_start > {add_hours(wall_time(newest_hour), -HELD_OUT_HOURS)} AS held_out")
+        .withColumn("held_out", F.col("hour_start") > wall_time(newest_hour) - HELD_OUT_HOURS * HOUR)
     )
-    known = hours.where("label_no2 IS NOT NULL AND NOT held_out")
-    by_use = known.dropna(subset="device_model").groupBy("device_model").count()
-    commonest = by_use.orderBy("count", "device_model", ascending=[False, True]).take(MODELS_FITTED)
-    is_model = [f"int(device_model <=> {text(row.device_model)})" for row in commonest]
-    features = [
-        "level",
-        *(f"coalesce({name}, 0)" for name in _CONDITIONS),
-        *(f"{name} IS NULL" for name in _CONDITIONS),
-        *is_model,
-        *(f"level * {flag}" for flag in is_model),
-    ]
-    correction = LinearModel()
+    known = hours.where(F.isnotnull("label_no2") & ~F.col("held_out"))
+    features, needed, correction = _features(known), F.col("label_no2") - F.col("level"), LinearModel()
     for _ in range(_REWEIGHTINGS):
-        weight = f"1 / greatest(abs(level + {correction.value()} - label_no2), {_SMALL_ERROR_PPB})"
-        correction = fit_regression(known, features, "label_no2 - level", weight)
-    calibrated = limits.clip("NO2", f"level + {correction.value()}")
-    return hours.selectExpr("sensor_id", "hour_start", "raw_no2", "label_no2", "held_out", f"{calibrated} AS calibrated_no2")
+        weight = 1 / F.greatest(F.abs(needed - correction.value()), F.lit(_SMALL_ERROR_PPB))
+        correction = fit_regression(known, features, needed, weight)
+    calibrated = limits.clip("NO2", F.col("level") + correction.value()).alias("calibrated_no2")
+    return hours.select("sensor_id", "hour_start", "raw_no2", "label_no2", "held_out", calibrated)
 
 
 def no2_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the analyzers how weather, ozone and hardware distort NO2, and correct the whole network."""
     data = Dataset(spark, data_dir)
-    return calibrate(data.readings, data.analyzer_hours, data.stations, data.limits, data.latest_hour)
+    return calibrate(data.readings, data.analyzer_hours, data.stations, data.limits, data.current_hour())

@@ -15,17 +15,18 @@ neither the district nor the sensor's other channels explain.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from airgauge.functions.clock import add_hours
-from airgauge.functions.expressions import double, named
-from airgauge.functions.measures import MEASURES, POLLUTANTS, Limits
+from airgauge.functions.clock import HOUR, wall_time, whole_periods
+from airgauge.functions.columns import ColumnOrName, aliased, as_column, first_match, stacked, sum_of
+from airgauge.functions.measures import POLLUTANTS, Limits
 from airgauge.operators.decode import decode
-from airgauge.operators.readings import by_sensor_hour, stacked, with_sensor
-from airgauge.operators.scoring import with_hour_no
-from airgauge.operators.skew import magnitude_bucket, running_total, salted_join
+from airgauge.operators.groups import running_totals
+from airgauge.operators.joins import lookup_join
+from airgauge.operators.readings import by_sensor_hour, with_sensor
 from airgauge.sources.dataset import Dataset
-from airgauge.sources.scratch import materialize, materialize_measured
+from airgauge.sources.scratch import materialize
 
 SILENT_FROM_HOURS = 12
 BROKEN_FROM_HOURS = 6
@@ -40,111 +41,151 @@ SMALLEST_DRIFT = 0.1
 POLLUTED_FROM = 0.7
 LARGEST_SURPRISE = 1.0
 
-_SENSOR_HOUR = ("sensor_id", "district", "hour_start", "hour_no")
-_CHANNEL = "PARTITION BY sensor_id, measure"
+_SENSOR_HOUR = ("sensor_id", "district", "hour_start")
+
+
+def _channel() -> WindowSpec:
+    return Window.partitionBy("sensor_id", "measure").orderBy("hour_start")
+
+
+def _earlier() -> WindowSpec:
+    return _channel().rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _sensor_hours(readings: DataFrame, stations: DataFrame, limits: Limits) -> DataFrame:
-    """Per pollutant: the hour's log level against the sensor's usual one at that time of day, and its only
-    value if it had just one."""
-    totals, anomalies = {}, {}
+    """Per pollutant, the hour's *anomaly*: its log level against the sensor's usual one at that time of day.
+
+    ``<pollutant>_only`` is the hour's value if it had just one.
+    """
+    time_of_day = Window.partitionBy("sensor_id", F.hour("hour_start"))
+    totals = {}
     for name in POLLUTANTS:
         value = limits.valid(name)
-        totals |= {f"{name}_log": f"avg(ln({value}))", f"{name}_only": f"if(min({value}) = max({value}), min({value}), NULL)"}
-        anomalies[name] = f"{name}_log - avg({name}_log) OVER (PARTITION BY sensor_id, hour(hour_start))"
-    hours = with_hour_no(by_sensor_hour(with_sensor(readings)).agg(*named(**totals)))
-    return hours.join(stations.select("sensor_id", "district"), "sensor_id", "left").select("*", *named(**anomalies))
+        totals |= {name: F.avg(F.log(value)), f"{name}_only": F.when(F.min(value) == F.max(value), F.min(value))}
+    return (
+        by_sensor_hour(with_sensor(readings))
+        .agg(*aliased(totals))
+        .withColumns({name: F.col(name) - F.avg(name).over(time_of_day) for name in POLLUTANTS})
+        .join(stations.select("sensor_id", "district"), "sensor_id", "left")
+    )
 
 
 def _against_district(hours: DataFrame) -> DataFrame:
     """Take the mean anomaly of the district's other stations, if there are any, off each sensor's."""
-    totals = {f"{name}_{total}": f"{total}({name})" for name in POLLUTANTS for total in ("sum", "count")}
-    districts = hours.groupBy("district", "hour_no").agg(*named(**totals))
-    local = {name: f"{name} - coalesce(try_divide({name}_sum - {name}, {name}_count - 1), 0)" for name in POLLUTANTS}
-    bounded = {name: f"sign({value}) * least(abs({value}), {double(LARGEST_SURPRISE)})" for name, value in local.items()}
-    joined = salted_join(hours, districts, ["district", "hour_no"], "sensor_id", "left")
-    return joined.select(*_SENSOR_HOUR, *(f"{name}_only" for name in POLLUTANTS), *named(**bounded))
+
+    def local(name: str) -> Column:
+        others = F.try_divide(F.col(f"{name}_sum") - F.col(name), F.col(f"{name}_count") - 1)
+        own = F.col(name) - F.zeroifnull(others)
+        return F.sign(own) * F.least(F.abs(own), F.lit(LARGEST_SURPRISE))
+
+    district_hour = ["district", "hour_start"]
+    sums = {f"{name}_sum": F.sum(name) for name in POLLUTANTS}
+    counts = {f"{name}_count": F.count(name) for name in POLLUTANTS}
+    districts = materialize(hours.groupBy(*district_hour).agg(*aliased(sums | counts)))
+    return lookup_join(hours, districts, district_hour, "left").withColumns({name: local(name) for name in POLLUTANTS})
 
 
 def _channel_hours(local: DataFrame) -> DataFrame:
     """Regress each channel's local anomaly on the sensor's other three, over the whole network."""
-    products = ", ".join(f"coalesce(avg(coalesce({a} * {b}, 0)), 0)" for a in POLLUTANTS for b in POLLUTANTS)
-    local, moments = materialize_measured(local, f"array({products})")
-    precision = np.linalg.inv(np.reshape(moments, (len(POLLUTANTS), -1)) + 1e-6 * np.eye(len(POLLUTANTS)))
-    channels = {}
-    for own, (name, row) in enumerate(zip(POLLUTANTS, precision)):
-        terms = (f"{double(-row[n] / row[own])} * coalesce({other}, 0)" for n, other in enumerate(POLLUTANTS) if n != own)
-        channels[name] = f"struct({name} AS anomaly, {name} - ({' + '.join(terms)}) AS unexplained, {name}_only AS only_value)"
-    return local.repartition("sensor_id").selectExpr(*_SENSOR_HOUR, stacked(channels, "measure")).select(*_SENSOR_HOUR, "measure", "value.*")
+    moments = local.agg(*(F.zeroifnull(F.avg(F.zeroifnull(F.col(a) * F.col(b)))) for a in POLLUTANTS for b in POLLUTANTS))
+    precision = np.linalg.inv(np.reshape(moments.first(), (len(POLLUTANTS), -1)) + 1e-6 * np.eye(len(POLLUTANTS)))
+    weights = dict(zip(POLLUTANTS, (precision / precision.diagonal()[:, None]).tolist()))
+
+    def channel(name: str) -> Column:
+        others = (weight * F.zeroifnull(other) for other, weight in zip(POLLUTANTS, weights[name]) if other != name)
+        unexplained = sum_of([name, *others]).alias("unexplained")
+        return F.struct(F.col(name).alias("anomaly"), unexplained, F.col(f"{name}_only").alias("only_value"))
+
+    channels = local.select(*_SENSOR_HOUR, *(channel(name).alias(name) for name in POLLUTANTS)).repartition("sensor_id")
+    long = channels.select(*_SENSOR_HOUR, stacked({name: name for name in POLLUTANTS}, "measure"))
+    return long.select(*_SENSOR_HOUR, "measure", "value.*")
+
+
+def _with_broken_spells(channel_hours: DataFrame) -> DataFrame:
+    """Add ``broken`` to each hour that belongs to a long spell of dropout or of one frozen value."""
+    has_worked = F.count("anomaly").over(_earlier()) > 0
+    symptom = F.when(F.isnull("anomaly") & has_worked, "dropout").when(F.isnotnull("only_value"), "frozen")
+    state = F.struct("symptom", "only_value")
+    spell_starts = ~state.eqNullSafe(F.lag(state).over(_channel()))
+    first_position, onset = (F.max(F.when(spell_starts, F.col(name))).over(_channel()) for name in ("position", "hour_start"))
+    spell = F.struct(
+        F.lead("hour_start").over(_channel()).isNull().alias("ongoing"),
+        F.col("spell_hours").alias("hours"),
+        "onset",
+        "symptom",
+    )
+    return (
+        channel_hours.withColumns({"symptom": symptom, "position": F.row_number().over(_channel())})
+        .withColumns({"spell_hours": F.col("position") - first_position + 1, "onset": onset})
+        .withColumn("broken", F.when(F.isnotnull("symptom") & (F.col("spell_hours") >= BROKEN_FROM_HOURS), spell))
+    )
 
 
-def _channel_evidence(channel_hours: DataFrame) -> DataFrame:
-    """Per channel, its longest broken spell and the hour that best splits its unexplained level in two."""
-    in_order = f"{_CHANNEL} ORDER BY hour_no"
-    earlier = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    symptom = f"""CASE WHEN anomaly IS NULL AND count(anomaly) {earlier} > 0 THEN 'dropout'
-                       WHEN only_value IS NOT NULL THEN 'frozen' END"""
-    goes_on = f"symptom = lag(symptom) OVER ({in_order}) AND only_value <=> lag(only_value) OVER ({in_order})"
-    shift = "try_divide(sum_all - sum_before, hours_after) - try_divide(sum_before, hours_before)"
-    is_split = f"anomaly IS NOT NULL AND least(hours_before, hours_after) >= {DRIFT_FROM_HOURS}"
-    is_broken = f"symptom IS NOT NULL AND spell_hours >= {BROKEN_FROM_HOURS}"
-    return (
-        channel_hours.select(
-            "*",
-            *named(
-                symptom=symptom,
-                position=f"row_number() OVER ({in_order})",
-                is_last=f"hour_no = max(hour_no) OVER ({_CHANNEL})",
-                hours_before=f"count(unexplained) {earlier}",
-                sum_before=f"sum(unexplained) {earlier}",
-                hours_after=f"count(unexplained) OVER ({_CHANNEL}) - count(unexplained) {earlier}",
-                sum_all=f"sum(unexplained) OVER ({_CHANNEL})",
-            ),
-        )
-        .selectExpr("*", f"{shift} AS shift", f"if({goes_on}, NULL, struct(position, hour_start)) AS new_spell")
-        .selectExpr("*", f"last(new_spell, true) OVER ({in_order}) AS spell")
-        .selectExpr("*", "position - spell.position + 1 AS spell_hours")
-        .groupBy("sensor_id", "district", "measure")
-        .agg(
-            *named(
-                broken=f"max(struct(is_last, spell_hours, spell.hour_start AS onset, symptom)) FILTER (WHERE {is_broken})",
-                split="max(struct(shift * shift * hours_before * hours_after AS fit, hour_start AS onset, shift, hours_after))"
-                f" FILTER (WHERE {is_split})",
-                polluted_hours=f"count_if(anomaly > {POLLUTED_FROM} AND unexplained < anomaly / 2)",
-                last_hour="max(hour_start)",
-                last_hour_no="max(hour_no)",
-            )
-        )
+def _with_level_shifts(channel_hours: DataFrame) -> DataFrame:
+    """Add ``split``: how well each hour divides the channel's unexplained level in two, and by what shift."""
+    whole = _channel().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    hours_before, sum_before = F.count("unexplained").over(_earlier()), F.sum("unexplained").over(_earlier())
+    hours_after, sum_after = F.count("unexplained").over(whole) - hours_before, F.sum("unexplained").over(whole) - sum_before
+    shift = F.try_divide(sum_after, hours_after) - F.try_divide(sum_before, hours_before)
+    split = F.struct(
+        (shift**2 * hours_before * hours_after).alias("fit"),
+        F.col("hour_start").alias("onset"),
+        F.abs(shift).alias("shift"),
+        hours_after.alias("hours"),
     )
+    is_candidate = F.isnotnull("anomaly") & (F.least(hours_before, hours_after) >= DRIFT_FROM_HOURS)
+    return channel_hours.withColumn("split", F.when(is_candidate, split))
 
 
-def _findings(evidence: DataFrame, newest_hour_no: int) -> DataFrame:
-    """Each sensor's gravest finding: one that is still going on, and then the one that spoils most hours."""
-    usual = ", ".join(f"percentile_approx(abs(split.shift), 0.5) FILTER (WHERE measure = '{name}')" for name in POLLUTANTS)
-    evidence, usual_shifts = materialize_measured(evidence, f"array({usual})")
-    thresholds = " ".join(
-        f"WHEN '{name}' THEN {double(max(DRIFT_FROM_USUAL_SHIFTS * (shift or 0), SMALLEST_DRIFT))}"
-        for name, shift in zip(POLLUTANTS, usual_shifts)
+def _channel_evidence(channel_hours: DataFrame) -> DataFrame:
+    """Per channel, its worst broken spell, its clearest level shift and its hours of real local pollution."""
+    is_polluted = (F.col("anomaly") > POLLUTED_FROM) & (F.col("unexplained") < F.col("anomaly") / 2)
+    channels = _with_broken_spells(_with_level_shifts(channel_hours)).groupBy("sensor_id", "measure", "district")
+    return channels.agg(
+        F.max("broken").alias("broken"),
+        F.max("split").alias("split"),
+        F.count_if(is_polluted).alias("polluted_hours"),
+        F.max("hour_start").alias("last_hour"),
     )
 
-    def finding(applies: str, ongoing: str, severity: str, diagnosis: str, measure: str, onset: str) -> str:
-        fields = f"{ongoing} AS ongoing, double({severity}) AS severity, {diagnosis} AS diagnosis"
-        return f"CASE WHEN {applies} THEN struct({fields}, string({measure}) AS measure, {onset} AS onset) END"
 
-    silence = f"{newest_hour_no} - last_hour_no"
-    drifts = f"abs(split.shift) > CASE measure {thresholds} END"
-    candidates = (
-        finding(f"{silence} >= {SILENT_FROM_HOURS}", "true", silence, "'silent'", "NULL", add_hours("last_hour", 1)),
-        finding("broken IS NOT NULL", "broken.is_last", "broken.spell_hours", "broken.symptom", "measure", "broken.onset"),
-        finding(drifts, "true", "split.hours_after * least(abs(split.shift), 1)", "'drift'", "measure", "split.onset"),
+def _fault(
+    diagnosis: Column, measure: ColumnOrName, onset: ColumnOrName, ongoing: Column, severity: Column
+) -> Column:
+    """Faults compare by their first fields: one that is still going on, then one that spoils more hours."""
+    fields = {"ongoing": ongoing, "severity": severity.cast("double"), "diagnosis": diagnosis}
+    return F.struct(*aliased(fields | {"measure": as_column(measure), "onset": as_column(onset)}))
+
+
+def _findings(evidence: DataFrame) -> DataFrame:
+    """Each sensor's gravest fault. What counts as drift is learned from the shifts of all sensors."""
+    measure, shift, last_hour = F.col("measure"), F.col("split.shift"), F.col("last_hour")
+    medians = (F.percentile_approx(F.when(measure == name, shift), 0.5) for name in POLLUTANTS)
+    newest_hour, *usual_shifts = evidence.agg(F.max(last_hour), *medians).first()
+    drift_from = first_match(
+        (measure == name, max(DRIFT_FROM_USUAL_SHIFTS * (usual or 0), SMALLEST_DRIFT))
+        for name, usual in zip(POLLUTANTS, usual_shifts)
     )
-    diagnosis = "coalesce(fault.diagnosis, if(local_pollution_hours > 0, 'local_pollution', 'healthy')) AS diagnosis"
-    return (
-        evidence.groupBy("sensor_id", "district")
-        .agg(*named(fault=f"max(greatest({', '.join(candidates)}))", local_pollution_hours="max(polluted_hours)"))
-        .selectExpr(
-            "sensor_id", "district", diagnosis, "fault.measure", "fault.onset", "fault.ongoing", "fault.severity", "local_pollution_hours"
-        )
+
+    silence, broken, lasts = whole_periods(wall_time(newest_hour) - last_hour, HOUR), F.col("broken"), F.lit(True)
+    silent = _fault(F.lit("silent"), F.lit(None).cast("string"), last_hour + HOUR, lasts, silence)
+    faulty = _fault(broken.symptom, measure, broken.onset, broken.ongoing, broken.hours)
+    drifting = _fault(F.lit("drift"), measure, "split.onset", lasts, F.col("split.hours") * F.least(shift, F.lit(1)))
+    gravest = F.greatest(
+        F.when(silence >= SILENT_FROM_HOURS, silent),
+        F.when(broken.isNotNull(), faulty),
+        F.when(shift > drift_from, drifting),
+    )
+    sensors = evidence.groupBy("sensor_id", "district").agg(
+        F.max(gravest).alias("fault"), F.max("polluted_hours").alias("local_pollution_hours")
+    )
+    without_fault = F.when(F.col("local_pollution_hours") > 0, "local_pollution").otherwise("healthy")
+    return sensors.select(
+        "sensor_id",
+        "district",
+        F.coalesce("fault.diagnosis", without_fault).alias("diagnosis"),
+        *(f"fault.{field}" for field in ("measure", "onset", "ongoing", "severity")),
+        "local_pollution_hours",
     )
 
 
@@ -154,18 +195,17 @@ def diagnose(readings: DataFrame, stations: DataFrame, limits: Limits) -> DataFr
     A fault comes with its ``measure``, its ``onset``, whether it is ``ongoing`` and a ``severity`` in hours
     of data spoilt. ``visit_rank`` orders the faulty sensors from 1, ongoing faults first.
     """
-    hours, newest_hour_no = materialize_measured(_sensor_hours(readings, stations, limits), "max(hour_no)")
-    sensors = _findings(_channel_evidence(_channel_hours(_against_district(hours))), newest_hour_no or 0)
-    faulty = sensors.where("onset IS NOT NULL").selectExpr("*", "true AS is_faulty")
-    bucket = f"struct(NOT ongoing, {magnitude_bucket('(-severity)', per_doubling=64)})"
-    ranked = running_total(faulty, ["is_faulty"], "severity DESC, sensor_id", "1", bucket)
-    return ranked.selectExpr(*sensors.columns, "running AS visit_rank").unionByName(
-        sensors.where("onset IS NULL"), allowMissingColumns=True
-    )
+    hours = materialize(_sensor_hours(readings, stations, limits))
+    evidence = materialize(_channel_evidence(_channel_hours(_against_district(hours))))
+    sensors = _findings(evidence).withColumn("is_faulty", F.isnotnull("onset"))
+    most_urgent_first = [F.desc("ongoing"), F.desc("severity"), "sensor_id"]
+    ranked = running_totals(sensors, ["is_faulty"], most_urgent_first, visit_rank=F.lit(1))
+    return ranked.withColumn("visit_rank", F.when(F.col("is_faulty"), F.col("visit_rank"))).drop("is_faulty")
 
 
 def sensor_fault_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnose every sensor from stored and newly arrived readings, date its fault and rank it for a visit."""
     data = Dataset(spark, data_dir)
-    columns = ["sensor_id", "date_time", *(MEASURES[name] for name in POLLUTANTS)]
-    return diagnose(data.readings.select(columns).union(decode(data.messages).select(columns)), data.stations, data.limits)
+    columns = ["sensor_id", "date_time", *POLLUTANTS.values()]
+    readings = data.readings.select(columns).union(decode(data.messages).select(columns))
+    return diagnose(readings, data.stations, data.limits)

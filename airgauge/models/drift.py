@@ -1,20 +1,38 @@
 """How fast each NO2 cell moves away from the other stations of its district."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import named
 from airgauge.functions.measures import Limits
-from airgauge.operators.readings import station_districts
-from airgauge.operators.skew import magnitude_bucket, medians, salted_join
+from airgauge.operators.groups import Groups, by_group_size, nearest_rank
+from airgauge.operators.joins import lookup_join
+from airgauge.operators.readings import by_sensor_day, station_districts
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 
 MIN_STATIONS = 3
 MIN_DAYS = 3
 
+_DISTRICT_DAY = ["district", "reading_date"]
 
-def _middle(ordered: str) -> str:
-    return f"({ordered}[(size({ordered}) - 1) div 2] + {ordered}[size({ordered}) div 2]) / 2"
+
+def _median_of(ordered: str) -> Column:
+    size = F.size(ordered)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+
+def _typical_levels(levels: DataFrame, groups: Groups) -> DataFrame:
+    middles = groups.order_statistics(levels, ["level"], low=nearest_rank(50), high=lambda n: F.shiftright(n, 1) + 1)
+    median = (F.col("level.low") + F.col("level.high")) / 2
+    return middles.where(F.col("level.total") >= MIN_STATIONS).select(*_DISTRICT_DAY, median.alias("typical"))
+
+
+def _slopes(series: Column) -> Column:
+    def to_later_days(earlier: Column, index: Column) -> Column:
+        later_days = F.slice(series, index + 2, F.size(series))
+        return F.transform(later_days, lambda later: (later.excess - earlier.excess) / (later.day - earlier.day))
+
+    return F.flatten(F.transform(series, to_later_days))
 
 
 def drift(readings: DataFrame, stations: DataFrame, limits: Limits) -> DataFrame:
@@ -23,23 +41,18 @@ def drift(readings: DataFrame, stations: DataFrame, limits: Limits) -> DataFrame
     Slopes between dates are formed inside one array per station, whose size depends on the calendar alone
     and not on how much the station reports or how large its district is.
     """
-    district_day = ["district", "day"]
-    levels = materialize(
-        readings.groupBy("sensor_id", *named(day="unix_date(date(date_time))"))
-        .agg(*named(value=f"avg({limits.valid('NO2')})"))
-        .where("value IS NOT NULL")
-        .join(station_districts(stations), "sensor_id")
-    )
-    typical = medians(levels, district_day, magnitude_bucket(per_doubling=64)).where(f"total >= {MIN_STATIONS}")
-    slopes = """flatten(transform(series, (earlier, n) ->
-        transform(slice(series, n + 2, days), later -> (later.excess - earlier.excess) / (later.day - earlier.day))))"""
+    means = by_sensor_day(readings, "date_time").agg(F.avg(limits.valid("NO2")).alias("level"))
+    levels = materialize(means.dropna().join(station_districts(stations), "sensor_id"))
+    typical = materialize(by_group_size(levels, _DISTRICT_DAY, _typical_levels))
+    point = F.struct(F.unix_date("reading_date").alias("day"), (F.col("level") - F.col("typical")).alias("excess"))
     return (
-        salted_join(levels, typical, district_day, "sensor_id")
+        lookup_join(levels, typical, _DISTRICT_DAY)
         .groupBy("sensor_id", "district")
-        .agg(*named(days="int(count(*))", series="sort_array(collect_list(struct(day, value - median AS excess)))"))
-        .where(f"days >= {MIN_DAYS}")
-        .selectExpr("*", "sort_array(series.excess) AS excesses", f"sort_array({slopes}) AS slopes")
-        .select("sensor_id", "district", "days", *named(median_excess=_middle("excesses"), drift_per_day=_middle("slopes")))
+        .agg(F.count("*").cast("int").alias("days"), F.sort_array(F.collect_list(point)).alias("series"))
+        .where(F.col("days") >= MIN_DAYS)
+        .withColumns({"excesses": F.sort_array("series.excess"), "slopes": F.sort_array(_slopes(F.col("series")))})
+        .withColumns({"median_excess": _median_of("excesses"), "drift_per_day": _median_of("slopes")})
+        .drop("series", "excesses", "slopes")
     )
 
 

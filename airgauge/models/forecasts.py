@@ -5,42 +5,42 @@ the hours after that. Every feature comes from a window that ends with the hour
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import UNHEALTHY_ABOVE, Scheme, overall_aqi
-from airgauge.functions.expressions import named
+from airgauge.functions.columns import clip
 from airgauge.models.linear import daily_cycle, fit_classifier, fit_regression
-from airgauge.operators.scoring import LOOKBACK_HOURS, hourly_scores, over_hours
-from airgauge.operators.skew import salted_join
+from airgauge.operators.joins import lookup_join
+from airgauge.operators.scoring import LOOKBACK_HOURS, hourly_scores, over_hours, sensor_hours_in_order
 from airgauge.sources.dataset import Dataset
-from airgauge.sources.scratch import materialize, materialize_measured
+from airgauge.sources.scratch import materialize
 
 HORIZON_HOURS = 6
 TEST_HOURS = 30
 MAX_AQI = 500
 SITE_TYPES = ("traffic", "urban", "industrial", "rural")
 
-
-def _clipped(value: str, top: int = MAX_AQI) -> str:
-    return f"least(greatest({value}, 0), {top})"
+# For the risk of an exceedance, levels are capped just above it, so that error codes cannot dominate the fit.
+_MAX_RISK_LEVEL = UNHEALTHY_ABOVE + 20
 
 
 def _scored_hours(readings: DataFrame, scheme: Scheme) -> DataFrame:
     """Each hour's AQI, with the parts of it that pass within the hour and that linger in the look-back."""
+    lingering = overall_aqi([scheme.score("CO", "max_co"), scheme.score("O3", "max_o3")])
     return hourly_scores(readings, scheme).select(
         "sensor_id",
         "hour_start",
         "hour_no",
-        *named(
-            aqi=_clipped("general_aqi"),
-            passing=_clipped(overall_aqi(["no2_aqi", "so2_aqi"])),
-            lingering=_clipped(overall_aqi([scheme.score("CO", "max_co"), scheme.score("O3", "max_o3")])),
-        ),
+        clip("general_aqi", 0, MAX_AQI).alias("aqi"),
+        clip(overall_aqi(["no2_aqi", "so2_aqi"]), 0, MAX_AQI).alias("passing"),
+        clip(lingering, 0, MAX_AQI).alias("lingering"),
     )
 
 
-def _with_cutoff(features: DataFrame) -> tuple[DataFrame, int]:
-    written, newest = materialize_measured(features, "max(hour_no)")
-    return written, (newest or 0) - TEST_HOURS
+def _with_age(hours: DataFrame) -> DataFrame:
+    """Store the features, and add by how many hours each row is older than the newest."""
+    hours = materialize(hours)
+    return hours.withColumn("age", F.lit(hours.agg(F.max("hour_no")).first()[0]) - F.col("hour_no"))
 
 
 def forecast_aqi(readings: DataFrame, scheme: Scheme) -> DataFrame:
@@ -48,60 +48,64 @@ def forecast_aqi(readings: DataFrame, scheme: Scheme) -> DataFrame:
 
     CO and O3 maxima that will still be in the look-back in six hours set a floor under the forecast.
     """
-    same_time_yesterday = HORIZON_HOURS - 24
+    aqi, age, usual = F.col("aqi"), F.col("age"), F.col("usual")
+    a_day_before_target = over_hours(HORIZON_HOURS - 25, HORIZON_HOURS - 23)
     levels = {
-        "aqi_floor": f"max(lingering) {over_hours(HORIZON_HOURS - LOOKBACK_HOURS, 0)}",
-        "yesterday": f"coalesce(avg(aqi) {over_hours(same_time_yesterday - 1, same_time_yesterday + 1)}, aqi)",
-        "day_mean": f"avg(aqi) {over_hours(-23, 0)}",
-        "usual": "avg(aqi) OVER (PARTITION BY sensor_id ORDER BY hour_no)",
+        "aqi_floor": F.max("lingering").over(over_hours(HORIZON_HOURS - LOOKBACK_HOURS, 0)),
+        "yesterday": F.coalesce(F.avg(aqi).over(a_day_before_target), aqi),
+        "day_mean": F.avg(aqi).over(over_hours(-23, 0)),
+        "usual": F.avg(aqi).over(sensor_hours_in_order()),
     }
-    actual = f"max(aqi) {over_hours(HORIZON_HOURS, HORIZON_HOURS)}"
-    hours, cutoff = _with_cutoff(_scored_hours(readings, scheme).select("*", *named(**levels, actual_aqi=actual)))
-    cycle = (f"usual * {wave}" for wave in daily_cycle("hour_start"))
-    features = ["aqi", "passing", *levels, "greatest(aqi_floor - usual, 0)", *cycle]
-    known = hours.where(f"hour_no + {HORIZON_HOURS} <= {cutoff} AND actual_aqi IS NOT NULL")
-    change = fit_regression(known, features, "actual_aqi - aqi").value()
-    forecast = _clipped(f"greatest(aqi + {change}, aqi_floor)")
-    return hours.where(f"hour_no > {cutoff}").selectExpr(
-        "sensor_id", "hour_start AS issued_hour", "aqi AS current_aqi", "actual_aqi", f"{forecast} AS forecast_aqi"
+    actual = F.max(aqi).over(over_hours(HORIZON_HOURS, HORIZON_HOURS))
+    hours = _with_age(_scored_hours(readings, scheme).withColumns({**levels, "actual_aqi": actual}))
+
+    floor_above_usual = F.greatest(F.col("aqi_floor") - usual, F.lit(0))
+    features = ["aqi", "passing", *levels, floor_above_usual, *(usual * wave for wave in daily_cycle("hour_start"))]
+    known = hours.where((age >= TEST_HOURS + HORIZON_HOURS) & F.isnotnull("actual_aqi"))
+    change = fit_regression(known, features, F.col("actual_aqi") - aqi)
+    return hours.where(age < TEST_HOURS).select(
+        "sensor_id",
+        F.col("hour_start").alias("issued_hour"),
+        aqi.alias("current_aqi"),
+        "actual_aqi",
+        clip(F.greatest(aqi + change.value(), "aqi_floor"), 0, MAX_AQI).alias("forecast_aqi"),
     )
 
 
 def risk_of_exceedance(readings: DataFrame, stations: DataFrame, scheme: Scheme) -> DataFrame:
     """Classify acceptable hours by the sensor's recent air, its district's, its kind of site and the time."""
-    so_far = "OVER (PARTITION BY sensor_id ORDER BY hour_no)"
+    level, age, so_far = F.col("level"), F.col("age"), sensor_hours_in_order()
     own = {
-        "rise": f"coalesce(level - avg(level) {over_hours(-2, -1)}, 0)",
-        "yesterday": f"coalesce(max(level) {over_hours(-23, HORIZON_HOURS - 24)}, level)",
-        "day_before": f"coalesce(max(level) {over_hours(-47, HORIZON_HOURS - 48)}, level)",
-        "day_mean": f"avg(level) {over_hours(-23, 0)}",
-        "usual": f"avg(level) {so_far}",
-        "bad_share": f"avg(int(level > {UNHEALTHY_ABOVE})) {so_far}",
+        "rise": F.zeroifnull(level - F.avg(level).over(over_hours(-2, -1))),
+        "yesterday": F.coalesce(F.max(level).over(over_hours(-23, HORIZON_HOURS - 24)), level),
+        "day_before": F.coalesce(F.max(level).over(over_hours(-47, HORIZON_HOURS - 48)), level),
+        "day_mean": F.avg(level).over(over_hours(-23, 0)),
+        "usual": F.avg(level).over(so_far),
+        "bad_share": F.avg((level > UNHEALTHY_ABOVE).cast("int")).over(so_far),
     }
-    exceeded = f"max(aqi) {over_hours(1, HORIZON_HOURS)} > {UNHEALTHY_ABOVE}"
-    # The hour's own level is capped just above the threshold, so that error codes cannot dominate the fit.
-    level = _clipped("greatest(passing, lingering)", top=UNHEALTHY_ABOVE + 20)
-    hours, cutoff = _with_cutoff(
+    exceeded = F.max("aqi").over(over_hours(1, HORIZON_HOURS)) > UNHEALTHY_ABOVE
+    hours = _with_age(
         _scored_hours(readings, scheme)
-        .selectExpr("*", f"{level} AS level")
-        .select("*", *named(**own, exceeded=exceeded))
+        .withColumn("level", clip(F.greatest("passing", "lingering"), 0, _MAX_RISK_LEVEL))
+        .withColumns({**own, "exceeded": exceeded})
         .join(stations.select("sensor_id", "district", "site_type"), "sensor_id", "left")
     )
-    shared = ("level", "rise", "yesterday")
-    districts = hours.groupBy("district", "hour_no").agg(*named(**{f"district_{name}": f"avg({name})" for name in shared}))
-    acceptable = hours.where(f"aqi <= {UNHEALTHY_ABOVE} AND exceeded IS NOT NULL")
-    cases = materialize(salted_join(acceptable, districts, ["district", "hour_no"], "sensor_id", "left"))
+
+    shared, district_hour = ("level", "rise", "yesterday"), ["district", "hour_no"]
+    districts = hours.groupBy(*district_hour).agg(*(F.avg(name).alias(f"district_{name}") for name in shared))
+    acceptable = hours.where((F.col("aqi") <= UNHEALTHY_ABOVE) & F.isnotnull("exceeded"))
+    cases = lookup_join(acceptable, materialize(districts), district_hour, "left")
     features = [
         "aqi",
         "level",
         *own,
-        *(f"coalesce(district_{name}, {name})" for name in shared),
-        *(f"site_type <=> '{site_type}'" for site_type in SITE_TYPES),
+        *(F.coalesce(f"district_{name}", name) for name in shared),
+        *(F.col("site_type").eqNullSafe(site_type) for site_type in SITE_TYPES),
         *daily_cycle("hour_start"),
     ]
-    model = fit_classifier(cases.where(f"hour_no + {HORIZON_HOURS} <= {cutoff}"), features, "exceeded")
-    tested = cases.where(f"hour_no > {cutoff} AND hour_no + {HORIZON_HOURS} <= {cutoff + TEST_HOURS}")
-    return tested.selectExpr("sensor_id", "hour_start", "exceeded", f"{model.probability()} AS risk")
+    model = fit_classifier(cases.where(age >= TEST_HOURS + HORIZON_HOURS), features, "exceeded")
+    tested = cases.where((age < TEST_HOURS) & (age >= HORIZON_HOURS))
+    return tested.select("sensor_id", "hour_start", "exceeded", model.probability().alias("risk"))
 
 
 def aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

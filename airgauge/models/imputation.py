@@ -1,58 +1,52 @@
 """Estimating a reading's CO from its other channels and the sensor's readings around it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from airgauge.functions.clock import epoch_micros
-from airgauge.functions.expressions import double, named
+from airgauge.functions.columns import clip, next_value, previous_value
 from airgauge.functions.measures import MEASURES, Limits
 from airgauge.models.linear import fit_regression
-from airgauge.operators.readings import READING_ID, distinct_valid_values
-from airgauge.operators.skew import salted_join
+from airgauge.operators.groups import Groups, by_group_size
+from airgauge.operators.readings import READING_ID, valid_values
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 
-SLOT_MINUTES = 5
-
 _USED = ("CO", "NO2", "SO2")
 _CHANNELS = [MEASURES[name] for name in _USED]
 
+# The natural logarithm of the largest factor by which a spike can move a fit or an estimate.
+_LARGEST_DEPARTURE = 0.5
+
 
-def _log_ratio(value: str, base: str) -> str:
-    """Bounded, so that a spike moves neither a fit nor an estimate far; 0 if either side is missing."""
-    return f"least(greatest(coalesce(ln(try_divide({value}, {base})), 0), -0.5), 0.5)"
+def _departure(value: str, base: str) -> Column:
+    """The bounded log ratio of two levels; 0 if either is missing."""
+    return clip(F.zeroifnull(F.log(F.try_divide(value, base))), -_LARGEST_DEPARTURE, _LARGEST_DEPARTURE)
 
 
-def with_surroundings(readings: DataFrame) -> DataFrame:
-    """Add each channel's level ``around`` a reading, to which the reading itself adds nothing.
+def _with_surroundings(readings: DataFrame, sensors: Groups) -> DataFrame:
+    """Add each channel's level ``around`` a distinct reading, from the nearest valid value on either side.
 
-    That is the mean of the sensor's other readings in the same few minutes, or else a line between the
-    nearest slots before and after. Only slots are sorted, so a busy sensor costs no more than another.
+    At the ends of a series, or of a chunk of a very long one, there is only one side.
     """
-    slotted = readings.selectExpr("*", f"{epoch_micros('date_time')} div {SLOT_MINUTES * 60_000_000} AS slot")
-    in_order = "IGNORE NULLS OVER (PARTITION BY sensor_id ORDER BY slot)"
-    totals, sides, around = {}, {}, {}
+    series = Window.partitionBy("sensor_id", "chunk").orderBy("date_time", "entry_uid")
+    levels = {}
     for name in _CHANNELS:
-        totals |= {f"{name}_sum": f"sum({name})", f"{name}_count": f"count({name})"}
-        point = f"CASE WHEN {name}_count > 0 THEN struct(slot, {name}_sum / {name}_count AS level) END"
-        before, after = f"{name}_before", f"{name}_after"
-        sides |= {before: f"lag({point}) {in_order}", after: f"lead({point}) {in_order}"}
-        same_slot = f"try_divide({name}_sum - coalesce({name}, 0), {name}_count - int({name} IS NOT NULL))"
-        line = f"{before}.level + ({after}.level - {before}.level) * (slot - {before}.slot) / ({after}.slot - {before}.slot)"
-        around[f"{name}_around"] = f"coalesce({same_slot}, {line}, {before}.level, {after}.level)"
-    slots = slotted.groupBy("sensor_id", "slot").agg(*named(**totals)).select("*", *named(**sides))
-    return salted_join(slotted, slots, ["sensor_id", "slot"], "entry_uid, date_time", salts=2).select(
-        *readings.columns, *named(**around, co_lower_side="least(data_co_before.level, data_co_after.level)")
-    )
-
-
-def _estimator(known: DataFrame) -> str:
+        before, after = previous_value(name, series), next_value(name, series)
+        levels[f"{name}_around"] = F.coalesce((before + after) / 2, before, after)
+        levels[f"{name}_lower_side"] = F.least(before, after)
+    chunks = sensors.in_chunks(sensors.gather(readings).distinct(), "date_time", "entry_uid")
+    return chunks.withColumns(levels).drop("chunk")
+
+
+def _estimator(known: DataFrame) -> Column:
     """CO departs from its surroundings as the other channels do; without any, it follows NO2."""
-    features = [_log_ratio(name, f"{name}_around") for name in _CHANNELS[1:]]
-    features.append(_log_ratio("co_lower_side", "data_co_around"))
-    departure = fit_regression(known.where("data_co_around IS NOT NULL"), features, _log_ratio("data_co", "data_co_around"))
-    per_no2, typical = known.selectExpr("exp(avg(ln(data_co / data_no2)))", "exp(avg(ln(data_co)))").first()
-    from_no2 = f"data_no2 * {double(per_no2)}" if per_no2 else "NULL"
-    return f"coalesce(data_co_around * exp({departure.value()}), {from_no2}, {double(typical or 0)})"
+    features = [_departure(name, f"{name}_around") for name in _CHANNELS[1:]]
+    features += [_departure(f"{name}_lower_side", f"{name}_around") for name in _CHANNELS]
+    surrounded = known.where(F.isnotnull("data_co_around"))
+    model = fit_regression(surrounded, features, _departure("data_co", "data_co_around"))
+    geometric_means = (F.exp(F.avg(F.log(level))) for level in (F.try_divide("data_co", "data_no2"), "data_co"))
+    per_no2, typical = known.agg(*geometric_means).first()
+    return F.coalesce(F.col("data_co_around") * F.exp(model.value()), F.col("data_no2") * per_no2, F.lit(typical))
 
 
 def impute_co(readings: DataFrame, limits: Limits) -> DataFrame:
@@ -61,13 +55,12 @@ def impute_co(readings: DataFrame, limits: Limits) -> DataFrame:
     Sensors fall in two halves, and each half is estimated by a model of the other. A reading's own CO thus
     has no way into its estimate, and the error on observed readings is an honest measure.
     """
-    rows = materialize(
-        with_surroundings(distinct_valid_values(readings, limits, _USED)).selectExpr("*", "xxhash64(sensor_id) < 0 AS half")
-    )
-    from_first, from_second = (_estimator(rows.where(f"data_co IS NOT NULL AND {half}")) for half in ("half", "NOT half"))
-    estimate = limits.clip("CO", f"if(half, {from_second}, {from_first})")
-    estimated = rows.selectExpr(*READING_ID, "data_co AS observed_co", f"{estimate} AS estimated_co")
-    return estimated.selectExpr("*", "coalesce(double(observed_co), estimated_co) AS filled_co")
+    rows = materialize(by_group_size(valid_values(readings, limits, _USED), ["sensor_id"], _with_surroundings))
+    known, in_first_half = rows.where(F.isnotnull("data_co")), F.xxhash64("sensor_id") < 0
+    from_first, from_second = _estimator(known.where(in_first_half)), _estimator(known.where(~in_first_half))
+    estimate = limits.clip("CO", F.when(in_first_half, from_second).otherwise(from_first))
+    estimated = rows.select(*READING_ID, F.col("data_co").alias("observed_co"), estimate.alias("estimated_co"))
+    return estimated.withColumn("filled_co", F.coalesce("observed_co", "estimated_co"))
 
 
 def channel_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

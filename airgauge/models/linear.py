@@ -1,4 +1,4 @@
-"""Linear models that MLlib fits on the cluster and that are then applied as plain SQL expressions."""
+"""Linear models that MLlib fits on the cluster and that are then applied as plain column expressions."""
 
 import math
 from collections.abc import Sequence
@@ -7,51 +7,59 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import double, named
+from airgauge.functions.columns import ColumnOrName, as_column, sum_of
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and a coefficient for each feature, which is an expression that is never null."""
+    """An intercept and a coefficient for each feature, which is a number or a flag that is never null."""
 
     intercept: float = 0.0
-    terms: Sequence[tuple[float, str]] = ()
+    coefficients: Sequence[float] = ()
+    features: Sequence[ColumnOrName] = ()
 
-    def value(self) -> str:
+    def value(self) -> Column:
         """The prediction of a regression, or the log odds of a classifier."""
-        products = (f"{double(coefficient)} * double({feature})" for coefficient, feature in self.terms)
-        return "(" + " + ".join([double(self.intercept), *products]) + ")"
+        terms = (_number(feature) * coefficient for coefficient, feature in zip(self.coefficients, self.features))
+        return sum_of([F.lit(self.intercept), *terms])
 
-    def probability(self) -> str:
+    def probability(self) -> Column:
         """The probability that a classifier gives to the positive outcome."""
-        return f"1 / (1 + exp(-{self.value()}))"
+        return 1 / (1 + F.exp(-self.value()))
 
 
-def daily_cycle(time: str) -> list[str]:
+def daily_cycle(time: str) -> list[Column]:
     """Features for a smooth function of the hour of day with up to two peaks."""
-    return [f"{wave}({peaks} * hour({time}) * pi() / 12)" for peaks in (1, 2) for wave in ("sin", "cos")]
+    return [wave(F.hour(time) * (peaks * math.tau / 24)) for peaks in (1, 2) for wave in (F.sin, F.cos)]
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str, weight: str = "1") -> DataFrame:
-    vector = array_to_vector(F.expr("array(" + ", ".join(f"double({feature})" for feature in features) + ")"))
-    return rows.select(vector.alias("features"), *named(label=f"double({label})", weight=f"double({weight})"))
+def _number(value: ColumnOrName) -> Column:
+    return as_column(value).cast("double")
 
 
-def fit_regression(rows: DataFrame, features: Sequence[str], label: str, weight: str = "1") -> LinearModel:
-    """Weighted least squares in one pass, with a slight ridge. Without rows, the model predicts 0."""
+def _examples(rows: DataFrame, features: Sequence[ColumnOrName], label: ColumnOrName, *more: Column) -> DataFrame:
+    vector = array_to_vector(F.array(*map(_number, features)))
+    return rows.select(vector.alias("features"), _number(label).alias("label"), *more)
+
+
+def fit_regression(
+    rows: DataFrame, features: Sequence[ColumnOrName], label: Column, weight: Column | float = 1.0
+) -> LinearModel:
+    """Weighted least squares by the normal equations, with a slight ridge. Without rows, the model predicts 0."""
     if rows.isEmpty():
         return LinearModel()
-    fitted = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight").fit(_examples(rows, features, label, weight))
-    return LinearModel(fitted.intercept, list(zip(fitted.coefficients, features)))
+    examples = _examples(rows, features, label, F.lit(weight).alias("weight"))
+    fitted = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight").fit(examples)
+    return LinearModel(fitted.intercept, fitted.coefficients.toArray().tolist(), features)
 
 
-def fit_classifier(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
+def fit_classifier(rows: DataFrame, features: Sequence[ColumnOrName], label: str) -> LinearModel:
     """Logistic regression. Without examples of both outcomes, the model predicts their smoothed rate."""
-    positives, negatives = rows.selectExpr(f"count_if({label})", f"count_if(NOT ({label}))").first()
+    positives, negatives = rows.agg(F.count_if(label), F.count_if(~F.col(label))).first()
     if not positives or not negatives:
         return LinearModel(math.log((positives + 1) / (negatives + 1)))
     fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(_examples(rows, features, label))
-    return LinearModel(fitted.intercept, list(zip(fitted.coefficients.toArray(), features)))
+    return LinearModel(fitted.intercept, fitted.coefficients.toArray().tolist(), features)

@@ -1,12 +1,14 @@
 """One small model per sensor, solved in closed form from moments that Spark aggregates in parallel."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import double, named
-from airgauge.functions.measures import MEASURES, POLLUTANTS, Limits
-from airgauge.operators.readings import READING_ID, distinct_valid_values
-from airgauge.operators.skew import salted_join
+from airgauge.functions.columns import aliased, sum_of
+from airgauge.functions.measures import POLLUTANTS, Limits
+from airgauge.operators.joins import lookup_join
+from airgauge.operators.readings import READING_ID, valid_values
 from airgauge.sources.dataset import Dataset
+from airgauge.sources.scratch import materialize
 
 COLLINEAR_ABOVE = 0.999999
 COVARIANCE_RIDGE = 1e-9
@@ -14,62 +16,57 @@ COVARIANCE_RIDGE = 1e-9
 # Exceeded by one in a thousand draws from a chi-squared distribution with four degrees of freedom.
 ANOMALOUS_ABOVE = 18.47
 
+_MIX = list(POLLUTANTS.values())
+
 
 def ozone_response(readings: DataFrame, limits: Limits, min_readings: int = 30) -> DataFrame:
     """Least squares of O3 on temperature and humidity; null where their effects cannot be told apart."""
-    variables = {"t": "temp", "h": "humidity", "o": "data_o3"}
-    moments = {a + b: f"covar_pop({variables[a]}, {variables[b]})" for a, b in ("tt", "hh", "oo", "th", "ot", "oh")}
-    determinant = f"CASE WHEN tt > 0 AND hh > 0 AND th * th <= {double(COLLINEAR_ABOVE)} * tt * hh THEN tt * hh - th * th END"
-    unexplained = "oo - temp_slope * ot - humidity_slope * oh"
-    return (
-        distinct_valid_values(readings, limits, ["O3", "temperature", "humidity"])
-        .dropna()
-        .groupBy("sensor_id")
-        .agg(*named(readings="count(*)", **{short: f"avg({name})" for short, name in variables.items()}, **moments))
-        .where(f"readings >= {min_readings}")
-        .selectExpr("*", f"{determinant} AS det")
-        .selectExpr("*", "(ot * hh - oh * th) / det AS temp_slope", "(oh * tt - ot * th) / det AS humidity_slope")
-        .selectExpr(
-            "sensor_id",
-            "readings",
-            "o - temp_slope * t - humidity_slope * h AS intercept",
-            "temp_slope",
-            "humidity_slope",
-            f"sqrt(if({unexplained} < 0, 0, {unexplained})) AS rmse",
-        )
-    )
+    t, h, o = "temp", "humidity", "data_o3"
+    tt, hh, oo, th, ot, oh = (F.covar_pop(a, b) for a, b in ((t, t), (h, h), (o, o), (t, h), (o, t), (o, h)))
+    determinant = F.when((tt > 0) & (hh > 0) & (th * th <= COLLINEAR_ABOVE * tt * hh), tt * hh - th * th)
+    temp_slope, humidity_slope = (ot * hh - oh * th) / determinant, (oh * tt - ot * th) / determinant
+    fit = {
+        "readings": F.count("*"),
+        "intercept": F.avg(o) - temp_slope * F.avg(t) - humidity_slope * F.avg(h),
+        "temp_slope": temp_slope,
+        "humidity_slope": humidity_slope,
+        # A perfect fit can leave a rounding error below zero.
+        "rmse": F.sqrt(F.abs(oo - temp_slope * ot - humidity_slope * oh)),
+    }
+    complete = valid_values(readings, limits, ["O3", "temperature", "humidity"]).dropna().distinct()
+    return complete.groupBy("sensor_id").agg(*aliased(fit)).where(F.col("readings") >= min_readings)
+
+
+def _mix_models(complete: DataFrame, min_readings: int) -> DataFrame:
+    """Per sensor, each pollutant's ``mean_i`` and the Cholesky ``factor_i_j`` of their covariance matrix."""
+    size = len(_MIX)
+    means = {f"mean_{i}": F.avg(name) for i, name in enumerate(_MIX)}
+    covariances = {f"factor_{i}_{j}": F.covar_samp(_MIX[i], _MIX[j]) for i in range(size) for j in range(i + 1)}
+    models = complete.groupBy("sensor_id").agg(F.count("*").alias("readings"), *aliased(means | covariances))
+    for j in range(size):
+        rest = {
+            i: F.col(f"factor_{i}_{j}") - sum(F.col(f"factor_{i}_{k}") * F.col(f"factor_{j}_{k}") for k in range(j))
+            for i in range(j, size)
+        }
+        pivot = F.sqrt(F.greatest(rest[j], F.lit(0)) + COVARIANCE_RIDGE)
+        models = models.withColumns({f"factor_{i}_{j}": pivot if i == j else rest[i] / pivot for i in rest})
+    return models.where(F.col("readings") >= min_readings)
 
 
 def anomaly_scores(readings: DataFrame, limits: Limits, min_readings: int = 50) -> DataFrame:
     """Each complete reading's squared Mahalanobis distance from its sensor's mean mix of pollutants.
 
-    The covariance matrix is factored once per sensor (Cholesky), after which a reading's distance is a sum
-    of four squares and cannot come out negative.
+    With the covariance matrix factored once per sensor, a reading's distance is a sum of four squares and
+    cannot come out negative.
     """
-    columns, ridge = [MEASURES[name] for name in POLLUTANTS], double(COVARIANCE_RIDGE)
-    means, covariances, factors, whitened = {}, {}, {}, {}
-    for i, column in enumerate(columns):
-        means[f"mean{i}"] = f"avg({column})"
-        for j in range(i + 1):
-            covariances[f"cov{i}{j}"] = f"covar_samp({column}, {columns[j]})"
-            rest = f"cov{i}{j}" + "".join(f" - factor{i}{k} * factor{j}{k}" for k in range(j))
-            factors[f"factor{i}{j}"] = f"sqrt(greatest({rest}, 0) + {ridge})" if i == j else f"({rest}) / factor{j}{j}"
-        centred = f"{column} - mean{i}" + "".join(f" - factor{i}{k} * white{k}" for k in range(i))
-        whitened[f"white{i}"] = f"({centred}) / factor{i}{i}"
-
-    complete = distinct_valid_values(readings, limits, POLLUTANTS).dropna()
-    models = (
-        complete.groupBy("sensor_id")
-        .agg(*named(readings="count(*)", **means, **covariances))
-        .where(f"readings >= {min_readings}")
-        .select("sensor_id", *means, *named(**factors))
-    )
-    return (
-        salted_join(complete, models, ["sensor_id"], "entry_uid, date_time")
-        .select(*READING_ID, *named(**whitened))
-        .selectExpr(*READING_ID, " + ".join(f"{name} * {name}" for name in whitened) + " AS anomaly_score")
-        .selectExpr("*", f"anomaly_score > {double(ANOMALOUS_ABOVE)} AS anomalous")
-    )
+    complete = materialize(valid_values(readings, limits, POLLUTANTS).dropna().distinct())
+    rows = lookup_join(complete, materialize(_mix_models(complete, min_readings)), ["sensor_id"])
+    for i, name in enumerate(_MIX):
+        expected = F.col(f"mean_{i}") + sum(F.col(f"factor_{i}_{k}") * F.col(f"surprise_{k}") for k in range(i))
+        rows = rows.withColumn(f"surprise_{i}", (F.col(name) - expected) / F.col(f"factor_{i}_{i}"))
+    score = sum_of(F.col(f"surprise_{i}") ** 2 for i in range(len(_MIX)))
+    scored = rows.select(*READING_ID, score.alias("anomaly_score"))
+    return scored.withColumn("anomalous", F.col("anomaly_score") > ANOMALOUS_ABOVE)
 
 
 def weather_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:

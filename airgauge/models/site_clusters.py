@@ -1,54 +1,65 @@
 """Kinds of site, learned from the shape of each sensor's daily NO2 cycle."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import double, named
+from airgauge.functions.columns import ColumnOrName
 from airgauge.functions.measures import Limits
 from airgauge.operators.readings import with_sensor
 from airgauge.sources.dataset import Dataset
-from airgauge.sources.scratch import materialize_measured
+from airgauge.sources.scratch import materialize
 
-_HOURS = range(24)
+_HOURS = 24
 _ATTEMPTS = 20
 
 
+def _array_sum(values: ColumnOrName) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def daily_profiles(readings: DataFrame, limits: Limits) -> DataFrame:
     """The ``profile`` of each sensor that covers all hours of the day: their mean NO2, scaled to a mean of 1."""
     return (
         with_sensor(readings)
-        .groupBy("sensor_id", *named(hour="hour(date_time)"))
-        .agg(*named(level=f"avg({limits.valid('NO2')})"))
-        .where("level IS NOT NULL")
+        .groupBy("sensor_id", F.hour("date_time").alias("hour"))
+        .agg(F.avg(limits.valid("NO2")).alias("level"))
+        .where(F.isnotnull("level"))
         .groupBy("sensor_id")
-        .agg(*named(levels="sort_array(collect_list(struct(hour, level))).level"))
-        .selectExpr("*", f"aggregate(levels, 0D, (total, level) -> total + level) / {len(_HOURS)} AS mean")
-        .where(f"size(levels) = {len(_HOURS)} AND mean > 0")
-        .selectExpr("sensor_id", "transform(levels, level -> level / mean) AS profile")
+        .agg(F.sort_array(F.collect_list(F.struct("hour", "level")))["level"].alias("levels"))
+        .withColumn("mean", _array_sum("levels") / _HOURS)
+        .where((F.size("levels") == _HOURS) & (F.col("mean") > 0))
+        .select("sensor_id", F.transform("levels", lambda level: level / F.col("mean")).alias("profile"))
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
-    """K-means, with each sensor's ``distance`` from its cluster's mean. A run that leaves one empty is redone."""
-    profiles, clusters = materialize_measured(profiles, f"least(count(DISTINCT xxhash64(profile)), {clusters})")
-    if clusters < 2:
-        return profiles.selectExpr("sensor_id", "0 AS cluster_no", "0D AS distance")
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
-    mean_profile = "array(" + ", ".join(f"avg(profile[{hour}])" for hour in _HOURS) + ")"
+def _assign(vectors: DataFrame, clusters: int) -> DataFrame:
+    """K-means. A run that leaves a cluster empty is redone from other starting points."""
     for attempt in range(_ATTEMPTS):
-        k_means = KMeans(k=clusters, seed=attempt, initSteps=2 + attempt, maxIter=300, tol=1e-6, predictionCol="cluster_no")
-        assigned = k_means.fit(vectors).transform(vectors)
-        means = dict(assigned.groupBy("cluster_no").agg(*named(mean=mean_profile)).collect())
-        if len(means) == clusters:
-            centres = ", ".join(f"array({', '.join(map(double, means[number]))})" for number in range(clusters))
-            squares = f"zip_with(profile, array({centres})[cluster_no], (own, mean) -> pow(own - mean, 2))"
-            distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
-            return assigned.selectExpr("sensor_id", "cluster_no", distance)
+        model = KMeans(k=clusters, seed=attempt, initSteps=2 + attempt, maxIter=300, tol=1e-6).fit(vectors)
+        if all(model.summary.clusterSizes):
+            return model.setPredictionCol("cluster_no").transform(vectors)
     raise RuntimeError(f"k-means left one of {clusters} clusters empty in all of {_ATTEMPTS} attempts")
 
 
+def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
+    """Each sensor's ``cluster_no`` and its ``distance`` from that cluster's mean profile."""
+    profiles = materialize(profiles)
+    clusters = min(clusters, profiles.select(F.xxhash64("profile")).distinct().count())
+    if clusters < 2:
+        return profiles.select("sensor_id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
+    assigned = _assign(profiles.withColumn("features", array_to_vector("profile")), clusters)
+    means = assigned.groupBy("cluster_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
+    distance = F.sqrt(_array_sum(F.zip_with("profile", "mean", lambda own, mean: (own - mean) ** 2)))
+    # The broadcast has one row per cluster.
+    return assigned.join(F.broadcast(means), "cluster_no").select("sensor_id", "cluster_no", distance.alias("distance"))
+
+
 def station_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Group sensors by the shape of their daily NO2 cycle."""
+    if clusters < 2:
+        raise ValueError("there must be at least two clusters")
     data = Dataset(spark, data_dir)
     return cluster_profiles(daily_profiles(data.readings, data.limits), clusters)

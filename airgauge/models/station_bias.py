@@ -13,19 +13,24 @@ whose size has been checked, and as joins and aggregations for any larger one.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import named
+from airgauge.functions.columns import aliased
+from airgauge.operators.groups import Groups, by_group_size
+from airgauge.operators.joins import lookup_join
 from airgauge.operators.readings import hourly_means, station_districts
-from airgauge.operators.skew import salted_join
+from airgauge.session import MAX_GROUP_ROWS
 from airgauge.sources.dataset import Dataset
-from airgauge.sources.scratch import materialize, materialize_measured
+from airgauge.sources.scratch import materialize
 
 TOLERANCE_PPB = 0.002
-MAX_STATION_HOURS_PER_TASK = 1_000_000
+
+# Solving in a task needs no sort, so it can take this many times the usual number of rows.
+_GROUP_ROWS_FACTOR = 5
 
 _BIASES = "sensor_id string, district string, hours bigint, bias double"
-_STATION = ["district", "sensor_id"]
+_STATION = ["sensor_id", "district"]
 
 
 def _solve_in_task(observed: pd.DataFrame) -> pd.DataFrame:
@@ -48,50 +53,54 @@ def _solve_in_task(observed: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"sensor_id": names, "district": observed["district"].iat[0], "hours": hours, "bias": bias})
 
 
-def _excess(observed: DataFrame, value: str) -> DataFrame:
-    """Per station, its ``hours`` and the sum over them of ``value`` minus the hour's district mean."""
-    means = observed.groupBy("district", "hour_start").agg(*named(mean=f"avg({value})"))
-    centred = salted_join(observed, means, ["district", "hour_start"], "sensor_id")
-    return centred.groupBy(*_STATION).agg(*named(hours="count(*)", excess=f"sum({value} - mean)"))
+def _with_totals(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
+    return lookup_join(rows, materialize(rows.groupBy(*keys).agg(*aliased(totals))), keys)
 
 
-def _with_district_totals(stations: DataFrame, **totals: str) -> DataFrame:
-    return salted_join(stations, stations.groupBy("district").agg(*named(**totals)), ["district"], "sensor_id")
+def _excess(observed: DataFrame, value: str) -> DataFrame:
+    """Per station, its ``hours`` and the sum over them of ``value`` minus the hour's district mean."""
+    centred = _with_totals(observed, ["district", "hour_start"], mean=F.avg(value)).groupBy(*_STATION)
+    return centred.agg(F.count("*").alias("hours"), F.sum(F.col(value) - F.col("mean")).alias("excess"))
 
 
 def _solve_distributed(observed: DataFrame) -> DataFrame:
     """Directions are centred per district, as the solution is, which removes the slowest part of the error."""
-    start = _with_district_totals(_excess(observed, "y"), centre="avg(excess / (hours + 1))").selectExpr(
-        *_STATION, "hours", "0D AS bias", "excess AS residual", "excess / (hours + 1) - centre AS direction"
-    )
-    state, worst = materialize_measured(start, "max(abs(residual))")
-    while worst > TOLERANCE_PPB:
-        moved = _excess(observed.join(state.select("sensor_id", "direction"), "sensor_id"), "direction")
-        tried = materialize(state.join(moved.drop("hours"), _STATION).selectExpr("*", "direction + excess AS effect"))
-        size = "sum(residual * residual / (hours + 1))"
-        stepped = _with_district_totals(tried, old_size=size, step=f"coalesce(try_divide({size}, sum(direction * effect)), 0)")
-        stepped = stepped.selectExpr(
-            *_STATION, "hours", "direction", "old_size", "bias + step * direction AS bias", "residual - step * effect AS residual"
+    bias, residual, direction, effect, step = map(F.col, ("bias", "residual", "direction", "effect", "step"))
+    scaled = residual / (F.col("hours") + 1)
+    start = dict.fromkeys(("bias", "direction", "previous_size"), F.lit(0.0))
+    state = materialize(_excess(observed, "y").withColumnRenamed("excess", "residual").withColumns(start))
+    while not state.where(F.abs(residual) > TOLERANCE_PPB).isEmpty():
+        turned = _with_totals(state, ["district"], size=F.sum(residual * scaled), centre=F.avg(scaled)).withColumn(
+            "direction", scaled - F.col("centre") + F.zeroifnull(F.try_divide("size", "previous_size")) * direction
+        )
+        moved = _excess(observed.join(turned.select("sensor_id", direction), "sensor_id"), "direction").drop("hours")
+        tried = materialize(turned.join(moved, _STATION).withColumn("effect", direction + F.col("excess")))
+        best_step = F.zeroifnull(F.try_divide(F.max("size"), F.sum(direction * effect)))
+        state = _with_totals(tried, ["district"], step=best_step).select(
+            *_STATION,
+            "hours",
+            direction,
+            F.col("size").alias("previous_size"),
+            (bias + step * direction).alias("bias"),
+            (residual - step * effect).alias("residual"),
         )
-        direction = "residual / (hours + 1) - centre + coalesce(try_divide(size, old_size), 0) * direction AS direction"
-        turned = _with_district_totals(stepped, size=size, centre="avg(residual / (hours + 1))")
-        state, worst = materialize_measured(turned.selectExpr(*_STATION, "hours", "bias", "residual", direction), "max(abs(residual))")
-    return state.select("sensor_id", "district", "hours", "bias")
+    return state.select(*_STATION, "hours", "bias")
+
+
+def _solve(observed: DataFrame, districts: Groups) -> DataFrame:
+    if districts.are_split:
+        return _solve_distributed(observed)
+    return observed.groupBy("district").applyInPandas(_solve_in_task, _BIASES)
 
 
-def fit_biases(observed: DataFrame, max_per_task: int = MAX_STATION_HOURS_PER_TASK) -> DataFrame:
+def fit_biases(observed: DataFrame) -> DataFrame:
     """Each station's ``bias``, from one ``y`` per ``district``, ``sensor_id`` and ``hour_start``."""
-    observed = materialize(observed)
-    large = observed.groupBy("district").agg(*named(is_large=f"count(*) > {max_per_task}")).where("is_large")
-    if large.isEmpty():
-        return observed.groupBy("district").applyInPandas(_solve_in_task, _BIASES)
-    sized = salted_join(observed, materialize(large), ["district"], "sensor_id", "left")
-    of_small = sized.where("is_large IS NULL").groupBy("district").applyInPandas(_solve_in_task, _BIASES)
-    return of_small.union(_solve_distributed(materialize(sized.where("is_large"))))
+    max_rows = _GROUP_ROWS_FACTOR * MAX_GROUP_ROWS.of(observed.sparkSession)
+    return by_group_size(materialize(observed), ["district"], _solve, max_rows)
 
 
 def station_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each station's steady NO2 offset, although stations report in different hours."""
     data = Dataset(spark, data_dir)
     hours = hourly_means(data.readings, data.limits, ["NO2"]).withColumnRenamed("data_no2", "y")
-    return fit_biases(hours.where("y IS NOT NULL").join(station_districts(data.stations), "sensor_id"))
+    return fit_biases(hours.dropna().join(station_districts(data.stations), "sensor_id"))

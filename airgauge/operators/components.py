@@ -1,19 +1,57 @@
 """Connected components by repeated contraction.
 
-The method is the randomised contraction of Bögeholz, Brand and Todor, "In-database connected component
-analysis" (ICDE 2020): it needs a logarithmic number of passes even on long chains, each pass works on a
-smaller graph than the last, and no component is ever gathered in one task.
+The method builds on the randomised contraction of Bögeholz, Brand and Todor, "In-database connected component
+analysis" (ICDE 2020): every node merges into whichever node near it comes first in a fresh random order. That
+needs a logarithmic number of passes even on long chains, each pass works on a smaller graph than the last, and
+no component has to be gathered in one task.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import named
 from airgauge.sources.schemas import no_rows
-from airgauge.sources.scratch import materialize, materialize_measured
+from airgauge.sources.scratch import materialize
+
+# Arrow batches, of 10,000 edges by default, that a task looks at together.
+_BATCHES_AT_ONCE = 100
+
+
+def _lowest_linked(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, ..., the lowest one that the edges from ``a`` to ``b`` link it with."""
+    lowest = np.arange(nodes)
+    while not np.array_equal(lowest[a], lowest[b]):
+        np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+        while not np.array_equal(lowest, lowest[lowest]):
+            lowest = lowest[lowest]
+    return lowest
+
+
+def _local_choices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Follow the edges at hand as far as they lead, not just to direct neighbours, which saves passes."""
+    for group in batched(batches, _BATCHES_AT_ONCE):
+        edges = pd.concat(group)
+        ends, draws = edges[["a", "b"]].to_numpy().ravel(), edges[["draw_a", "draw_b"]].to_numpy().ravel()
+        nodes = pd.unique(ends[np.argsort(draws)])
+        a, b = pd.Index(nodes).get_indexer(ends).reshape(-1, 2).T
+        yield pd.DataFrame({"node": nodes, "other": nodes[_lowest_linked(a, b, len(nodes))]})
+
+
+def _merge_once(edges: DataFrame, seed: int) -> DataFrame:
+    def draw(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    drawn = edges.withColumns({"draw_a": draw("a"), "draw_b": draw("b")})
+    choices = drawn.mapInPandas(_local_choices, "node bigint, other bigint")
+    return choices.groupBy("node").agg(F.min_by("other", draw("other")).alias("component"))
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _simple(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    return edges.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,19 +60,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named by one of its nodes, so a node that is left out can stand for itself.
     """
     merges = []
-    edges, remaining = materialize_measured(_simple(edges))
-    while remaining:
-        # Every node merges into whichever of its neighbours, or itself, comes first in a fresh random order.
-        choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        merged = materialize(choices.groupBy("node").agg(*named(component=f"min_by(other, xxhash64({len(merges)}, other))")))
+    edges = materialize(_simple(edges))
+    while not edges.isEmpty():
+        merged = materialize(_merge_once(edges, seed=len(merges)))
         merges.append(merged)
-        contracted = (
-            edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b").selectExpr("new_a AS a", "new_b AS b")
-        )
-        edges, remaining = materialize_measured(_simple(contracted))
+        contracted = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
+        edges = materialize(_simple(contracted, "new_a", "new_b"))
 
     labels = no_rows(edges.sparkSession, {"node": "bigint", "component": "bigint"})
     for merged in reversed(merges):
         later = merged.join(labels.toDF("component", "final"), "component", "left")
-        labels = later.selectExpr("node", "coalesce(final, component) AS component")
+        labels = later.select("node", F.coalesce("final", "component").alias("component"))
     return labels

@@ -2,15 +2,16 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from airgauge.functions.clock import LOCAL_ZONE, as_wall_time, to_local
-from airgauge.functions.expressions import named, text, texts
+from airgauge.functions.columns import any_of
 from airgauge.functions.identity import reading_hash
 from airgauge.functions.measures import MEASURES
 from airgauge.sources.schemas import BODY, ddl
 
-BODY_TEXT = "try_validate_utf8(string(body))"
+Clock = Literal["arrival", "device"]
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -21,26 +22,29 @@ _JSON_OPTIONS = {
 
 # Values that Spark would accept although they are not of their field's type: the names of non-finite
 # numbers in quotes, and epoch seconds so large that they overflow into an arbitrary date.
-_MISTYPED = (
-    rf'("(?:{"|".join(MEASURES)})"\s*:)\s*"[+-]?(?:NaN|INF|Infinity)"|("TIMESTAMP"\s*:)\s*-?[1-9]\d{{12,}}+(?![.eE])'
-)
-_MAYBE_MISTYPED = r'(?:NaN|INF|Infinity)"|\d{13}'
+_NON_FINITE = ("NaN", "INF", "Infinity")
+_QUOTED_NON_FINITE = rf'("(?:{"|".join(MEASURES)})"\s*:)\s*"[+-]?(?:{"|".join(_NON_FINITE)})"'
+_OVERFLOWING_EPOCH = r'"TIMESTAMP"\s*:\s*-?[1-9]\d{12,}+(?![.eE])'
 
 # Device times must stay within the years 1 to 9999 in every time zone.
 _EPOCH_SECONDS = (-62_135_510_400, 253_402_214_399)
 
 
-def _strict_json(body_text: str, fields: dict[str, str]) -> str:
-    """``from_json`` ignores whatever follows the first object, so a key is added before the body's last
-    brace. It is read back only if that brace closes the one object that the body consists of."""
-    typed = (
-        f"CASE WHEN {body_text} RLIKE {text(_MAYBE_MISTYPED)} "
-        f"THEN regexp_replace({body_text}, {text(_MISTYPED)}, '$1$2null') ELSE {body_text} END"
-    )
-    marked = rf"""regexp_replace({typed}, r'\}}[ \t\r\n]*\z', ',"_reached_end":true}}')"""
-    schema = ddl({**fields, "_reached_end": "boolean"})
-    options = texts(item for option in _JSON_OPTIONS.items() for item in option)
-    return f"from_json({marked}, {text(schema)}, map({options}))"
+def body_text() -> Column:
+    """A message's body as text; null unless it is UTF-8."""
+    return F.try_validate_utf8(F.col("body").cast("string"))
+
+
+def with_json_object(rows: DataFrame, name: str, text: Column, json_type: str) -> DataFrame:
+    """Add column ``name``: ``text`` read as a struct or map, or null unless it is exactly one JSON object.
+
+    ``from_json`` ignores whatever follows the first object, so the text is read inside a wrapper whose end is
+    reached only if nothing follows. A generator parses it once; a projection would be copied into later filters.
+    """
+    wrapped = F.concat(F.lit('{"_objects":['), text, F.lit('],"_reached_end":true}'))
+    parsed = F.from_json(wrapped, f"_objects array<{json_type}>, _reached_end boolean", _JSON_OPTIONS)
+    only_object = F.when(F.col("_reached_end") & (F.size("_objects") == 1), F.get("_objects", 0))
+    return rows.select("*", F.inline(F.array(parsed))).withColumn(name, only_object).drop("_objects", "_reached_end")
 
 
 def parse_bodies(messages: DataFrame, *, device_time: bool = True, measures: bool = True) -> DataFrame:
@@ -50,49 +54,41 @@ def parse_bodies(messages: DataFrame, *, device_time: bool = True, measures: boo
     under the measure's name. A field that is absent or mistyped is null, and so are all fields of a body
     that is not exactly one JSON object in UTF-8. Switch off what a job does not need to save parsing it.
     """
-    fields = {"deviceId": "sensor_id"}
+    text, sent = F.col("_text"), F.col("_sent")
+    keys, columns = ["deviceId"], {"is_object": sent.isNotNull(), "sensor_id": sent["deviceId"]}
     if measures:
-        fields.update({name: name for name in MEASURES})
-    columns = {column: f"CASE WHEN _sent._reached_end THEN _sent.{key} END" for key, column in fields.items()}
+        suspect = any_of(text.contains(f'{word}"') for word in _NON_FINITE)
+        text = F.when(suspect, F.regexp_replace(text, _QUOTED_NON_FINITE, "$1null")).otherwise(text)
+        keys += MEASURES
+        columns |= {name: sent[name] for name in MEASURES}
     if device_time:
-        fields["TIMESTAMP"] = "device_time"
-        possible = "unix_seconds(_sent.TIMESTAMP) BETWEEN {} AND {}".format(*_EPOCH_SECONDS)
-        columns["device_time"] = (
-            f"CASE WHEN _sent._reached_end AND {possible} THEN {as_wall_time('_sent.TIMESTAMP')} END"
-        )
-    columns["is_object"] = rf"coalesce(_sent._reached_end, {BODY_TEXT} RLIKE r'\A\s*\{{\s*\}}\s*\z', false)"
-    parsed = _strict_json("_text", {key: BODY[key] for key in fields})
-    # A generator parses each body once; a plain projection would be copied into every later filter.
-    return (
-        messages.selectExpr("*", f"{BODY_TEXT} AS _text")
-        .selectExpr("*", f"explode(array({parsed})) AS _sent")
-        .select("*", *named(**columns))
-        .drop("_text", "_sent")
-    )
+        text = F.regexp_replace(text, _OVERFLOWING_EPOCH, '"TIMESTAMP":null')
+        keys.append("TIMESTAMP")
+        instant = sent["TIMESTAMP"]
+        columns["device_time"] = F.when(F.unix_seconds(instant).between(*_EPOCH_SECONDS), as_wall_time(instant))
+    fields = ddl({key: BODY[key] for key in keys})
+    parsed = with_json_object(messages.withColumn("_text", body_text()), "_sent", text, f"struct<{fields}>")
+    return parsed.withColumns(columns).drop("_text", "_sent")
 
 
 def stored_values(parsed: DataFrame) -> DataFrame:
     """Replace the measures as sent by the readings table's floats, with 0 for null and NaN."""
     others = [column for column in parsed.columns if column not in MEASURES]
-    values = (f"coalesce(nanvl(float({name}), 0F), 0F) AS {column}" for name, column in MEASURES.items())
-    return parsed.selectExpr(*others, *values)
+    narrowed = parsed.select(*others, *(F.col(name).cast("float").alias(column) for name, column in MEASURES.items()))
+    return narrowed.fillna(0, list(MEASURES.values()))
 
 
 def as_readings(parsed: DataFrame, utc_time: str, zone: str) -> DataFrame:
     """:func:`stored_values`, dated in ``date_time`` by the local equivalent of a UTC column."""
-    return stored_values(parsed).selectExpr("*", f"{to_local(utc_time, zone)} AS date_time")
+    return stored_values(parsed).withColumn("date_time", to_local(utc_time, zone))
 
 
 def with_entry_uid(readings: DataFrame) -> DataFrame:
     """Add the content hash that identifies a reading."""
-    return readings.selectExpr("*", f"{reading_hash()} AS entry_uid")
+    return readings.withColumn("entry_uid", reading_hash())
 
 
-def decode(
-    messages: DataFrame,
-    zone: str = LOCAL_ZONE,
-    clock: Literal["arrival", "device"] = "arrival",
-) -> DataFrame:
+def decode(messages: DataFrame, zone: str = LOCAL_ZONE, clock: Clock = "arrival") -> DataFrame:
     """Replace each message's body by ``sensor_id``, the local ``date_time`` and the six stored values.
 
     On the arrival clock every message gives a reading; an unreadable one has no sensor and all zeros.
@@ -101,6 +97,6 @@ def decode(
     if clock not in ("arrival", "device"):
         raise ValueError(f"unknown clock {clock!r}")
     parsed = parse_bodies(messages, device_time=clock == "device").drop("body", "is_object")
-    if clock == "device":
-        parsed = parsed.where("sensor_id IS NOT NULL AND device_time IS NOT NULL")
-    return as_readings(parsed, "device_time" if clock == "device" else "enqueued_time", zone)
+    if clock == "arrival":
+        return as_readings(parsed, "enqueued_time", zone)
+    return as_readings(parsed.dropna(subset=["sensor_id", "device_time"]), "device_time", zone)

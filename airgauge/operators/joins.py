@@ -1,0 +1,31 @@
+"""Joins of many rows with a lookup that stay spread out when one key holds most of the rows."""
+
+from collections.abc import Sequence
+from typing import Literal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airgauge.session import MAX_BROADCAST_ROWS
+
+JoinType = Literal["inner", "left"]
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner", salts: int = 16
+) -> DataFrame:
+    """Deal each key's rows out over ``salts`` tasks by their hash, and give each task a copy of the key's lookup.
+
+    The salt also puts a shuffle directly under both sides, which is what adaptive execution needs in order to
+    split a task that is still too large. Spark's size estimates overlook the copies, hence the hint.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """Count a stored lookup and broadcast it if it is small, which leaves ``rows`` unshuffled; else salt."""
+    if lookup.count() <= MAX_BROADCAST_ROWS.of(lookup.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)

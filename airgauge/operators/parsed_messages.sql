@@ -1,7 +1,7 @@
 -- Every delivery with its body's fields as they were sent.
 WITH objects AS (
-    SELECT *, CASE WHEN try(json_type(decode(body))) = 'OBJECT' THEN decode(body)::json END AS object
-    FROM hub_messages
+    SELECT *, CASE WHEN json_type(content) = 'OBJECT' THEN content END AS object
+    FROM (SELECT *, try_cast(try(decode(body)) AS json) AS content FROM hub_messages)
 )
 SELECT *,
     object ->> 'deviceId' AS sensor_id,

@@ -1,11 +1,12 @@
 """Common ways to clean and reshape stored readings."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
 
-from airgauge.functions.clock import clock_hour
-from airgauge.functions.expressions import named, text
+from airgauge.functions.clock import clock_hour, day_of
+from airgauge.functions.columns import ColumnOrName, stacked
 from airgauge.functions.measures import MEASURES, Limits
 
 READING_ID = ("sensor_id", "entry_uid", "date_time")
@@ -13,59 +14,63 @@ READING_ID = ("sensor_id", "entry_uid", "date_time")
 
 def with_sensor(readings: DataFrame) -> DataFrame:
     """The rows that name their sensor."""
-    return readings.where("sensor_id IS NOT NULL")
+    return readings.where(F.isnotnull("sensor_id"))
 
 
 def station_districts(stations: DataFrame) -> DataFrame:
     """``sensor_id`` and ``district`` of the stations that have one."""
-    return stations.where("district IS NOT NULL").select("sensor_id", "district")
+    return stations.where(F.isnotnull("district")).select("sensor_id", "district")
 
 
 def valid_values(readings: DataFrame, limits: Limits, measures: Iterable[str] = MEASURES) -> DataFrame:
-    """Each reading's identity and the given measures, with null in place of every invalid value."""
-    return readings.selectExpr(*READING_ID, *(f"{limits.valid(name)} AS {MEASURES[name]}" for name in measures))
-
-
-def distinct_valid_values(readings: DataFrame, limits: Limits, measures: Iterable[str] = MEASURES) -> DataFrame:
-    """:func:`valid_values` of the readings that name their sensor, with replayed rows counted once."""
-    return valid_values(with_sensor(readings), limits, measures).distinct()
-
-
-def stacked(values: Mapping[str, str], label: str, value: str = "value") -> str:
-    """A generator that gives one row per entry: its key in column ``label`` and its expression's value."""
-    pairs = ", ".join(f"{text(name)}, {expression}" for name, expression in values.items())
-    return f"stack({len(values)}, {pairs}) AS ({label}, {value})"
+    """The identity and given measures of each reading that names its sensor, with invalid values as null."""
+    return with_sensor(readings).select(*READING_ID, *(limits.valid(name).alias(MEASURES[name]) for name in measures))
 
 
 def one_row_per_value(rows: DataFrame, keep: Iterable[str], measures: Iterable[str], label: str) -> DataFrame:
     """Unpivot measure columns into ``label`` and ``value``, leaving out nulls."""
-    columns = {name: MEASURES[name] for name in measures}
-    return rows.selectExpr(*keep, stacked(columns, label)).where("value IS NOT NULL")
+    return rows.select(*keep, stacked({name: MEASURES[name] for name in measures}, label)).where(F.isnotnull("value"))
 
 
-def by_sensor_hour(readings: DataFrame) -> GroupedData:
+def by_sensor_hour(readings: DataFrame, *more_keys: ColumnOrName) -> GroupedData:
     """Group readings by ``sensor_id`` and ``hour_start``.
 
     Spark aggregates within each input split before it shuffles, so however busy a sensor is, it ends up
     with one row per hour. Windows over a sensor's hours are therefore bounded by the calendar.
     """
-    return readings.groupBy("sensor_id", *named(hour_start=clock_hour("date_time")))
+    return readings.withColumn("hour_start", clock_hour("date_time")).groupBy("sensor_id", "hour_start", *more_keys)
+
+
+def by_sensor_day(rows: DataFrame, time: str) -> GroupedData:
+    """Group rows by ``sensor_id`` and the ``reading_date`` of a time column."""
+    return rows.groupBy("sensor_id", day_of(time).alias("reading_date"))
+
+
+def hours_with(condition: Column) -> Column:
+    """An aggregate over one day's readings: in how many clock hours one of them meets ``condition``.
+
+    Each hour sets a bit, which counts them without a second shuffle for distinct hours.
+    """
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("date_time"))
+    return F.bit_count(F.bit_or(F.when(condition, hour_bit).otherwise(0)))
 
 
 def hourly_means(readings: DataFrame, limits: Limits, measures: Iterable[str]) -> DataFrame:
     """The mean valid value per sensor and hour, under the readings table's column names."""
-    means = {MEASURES[name]: f"avg({limits.valid(name)})" for name in measures}
-    return by_sensor_hour(with_sensor(readings)).agg(*named(**means))
+    means = (F.avg(limits.valid(name)).alias(MEASURES[name]) for name in measures)
+    return by_sensor_hour(with_sensor(readings)).agg(*means)
 
 
-def pick_one(rows: DataFrame, keys: Iterable[str], *, greatest: str = "", least: str = "", **totals: str) -> DataFrame:
-    """One whole row per key: the one with the ``greatest`` or the ``least`` of a list of expressions.
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The first ``count`` rows of every key, with their ``place``.
 
-    It is an aggregation rather than a window, so a key with very many rows is reduced before the shuffle.
-    ``totals`` adds further aggregates over all of the key's rows.
+    Spark keeps only that many per key in each task before it shuffles, so a key with very many rows costs
+    no more than another. It does so for counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    keys = list(keys)
-    others = ", ".join(f"`{column}`" for column in rows.columns if column not in keys)
-    chosen = f"{'max_by' if greatest else 'min_by'}(struct({others}), struct({greatest or least}))"
-    columns = [column if column in keys else f"_chosen.`{column}`" for column in rows.columns]
-    return rows.groupBy(*keys).agg(*named(_chosen=chosen, **totals)).selectExpr(*columns, *totals)
+    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return placed.where(F.col("place") <= count)
+
+
+def first_row(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """One whole row per key, the first in the given order."""
+    return first_rows(rows, keys, order, 1).drop("place")

@@ -6,126 +6,164 @@ A sensor's score for clock hour H uses its NO2 and SO2 maxima in H, and its CO a
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from airgauge.functions.aqi import SCORE_COLUMNS, Scheme, overall_aqi
-from airgauge.functions.clock import add_hours, clock_hour, hour_number
-from airgauge.functions.expressions import named, wall_time
+from airgauge.functions.aqi import SCORE_COLUMNS, UNHEALTHY_ABOVE, Scheme, overall_aqi
+from airgauge.functions.clock import HOUR, period_number, wall_time
 from airgauge.functions.identity import score_hash
+from airgauge.functions.measures import POLLUTANTS
 from airgauge.operators.readings import by_sensor_hour, with_sensor
 from airgauge.sources.schemas import SCORES
 
 LOOKBACK_HOURS = 10
 
-MAXIMA = {f"max_{name}": f"max(data_{name})" for name in ("no2", "so2", "co", "o3")}
-MEANS = {"temp_avg": "avg(temp)", "humidity_avg": "avg(humidity)"}
+# The column of each pollutant's maximum in an hour, and the column that its hourly score comes from.
+MAXIMA = {"NO2": "max_no2", "SO2": "max_so2", "CO": "max_co", "O3": "max_o3"}
+SCORED_MAXIMA = {**MAXIMA, "CO": "lookback_co", "O3": "lookback_o3"}
+
+WEATHER = ("temp", "humidity")
 
 # Totals of an hour's readings, in a form in which parts of the hour can be added up later. The "inner"
 # maxima leave out readings exactly on the hour, which the oldest hour of a look-back does not include.
-PAST_THE_HOUR = f"date_time > {clock_hour('date_time')}"
-HOUR_TOTALS = {
-    **MAXIMA,
-    "inner_co": f"max(CASE WHEN {PAST_THE_HOUR} THEN data_co END)",
-    "inner_o3": f"max(CASE WHEN {PAST_THE_HOUR} THEN data_o3 END)",
-    "temp_sum": "sum(temp)",
-    "temp_count": "count(temp)",
-    "humidity_sum": "sum(humidity)",
-    "humidity_count": "count(humidity)",
-}
-HOUR_TOTALS_SCHEMA = {
-    "sensor_id": "string",
-    "hour_start": "timestamp_ntz",
-    **dict.fromkeys((*MAXIMA, "inner_co", "inner_o3"), "float"),
-    "temp_sum": "double",
-    "temp_count": "bigint",
-    "humidity_sum": "double",
-    "humidity_count": "bigint",
-}
-COMBINED_TOTALS = {
-    name: f"sum({name})" if name.endswith(("_sum", "_count")) else f"max({name})" for name in HOUR_TOTALS
-}
-SCORED_MAXIMA = {"no2": "max_no2", "so2": "max_so2", "co": "lookback_co", "o3": "lookback_o3"}
+PEAK_TOTALS = dict.fromkeys((*MAXIMA.values(), "inner_co", "inner_o3"), "float")
+ADDED_TOTALS = {"temp_sum": "double", "temp_count": "bigint", "humidity_sum": "double", "humidity_count": "bigint"}
+HOUR_TOTALS = {"sensor_id": "string", "hour_start": "timestamp_ntz", **PEAK_TOTALS, **ADDED_TOTALS}
 
 
-def lookback_readings(readings: DataFrame, hour: datetime | None, hours: int = LOOKBACK_HOURS) -> DataFrame:
-    """The readings in the look-back of ``hour``. Both bounds are constants, so they reach the scan."""
-    start = wall_time(hour)
-    return readings.where(f"date_time > {add_hours(start, -hours)} AND date_time < {add_hours(start, 1)}")
+def _value(name: str, only: Column | None) -> Column:
+    return F.col(name) if only is None else F.when(only, F.col(name))
+
+
+def maxima(only: Column | None = None) -> list[Column]:
+    """Aggregates for the pollutants' :data:`MAXIMA`, over all readings or ``only`` some."""
+    return [F.max(_value(POLLUTANTS[name], only)).alias(column) for name, column in MAXIMA.items()]
+
+
+def weather_means(only: Column | None = None) -> list[Column]:
+    """Aggregates for ``temp_avg`` and ``humidity_avg``, over all readings or ``only`` some."""
+    return [F.avg(_value(name, only)).alias(f"{name}_avg") for name in WEATHER]
+
+
+def is_past_the_hour() -> Column:
+    """False for a reading exactly at its ``hour_start``."""
+    return F.col("date_time") > F.col("hour_start")
+
+
+def peak_totals() -> list[Column]:
+    """Aggregates for :data:`PEAK_TOTALS`, which is all that scores need."""
+    inner = is_past_the_hour()
+    return [*maxima(), *(F.max(_value(f"data_{name}", inner)).alias(f"inner_{name}") for name in ("co", "o3"))]
+
+
+def all_totals() -> list[Column]:
+    """Aggregates for :data:`HOUR_TOTALS`."""
+    sums = (F.sum(name).alias(f"{name}_sum") for name in WEATHER)
+    return [*peak_totals(), *sums, *(F.count(name).alias(f"{name}_count") for name in WEATHER)]
+
+
+def combined_totals() -> dict[str, Column]:
+    """Aggregates, by column name, that add up the totals of several parts of an hour."""
+    return {name: F.max(name) for name in PEAK_TOTALS} | {name: F.sum(name) for name in ADDED_TOTALS}
+
+
+def hour_peaks(readings: DataFrame) -> DataFrame:
+    """:data:`PEAK_TOTALS` per named sensor and clock hour."""
+    return by_sensor_hour(with_sensor(readings)).agg(*peak_totals())
 
 
 def hour_totals(readings: DataFrame) -> DataFrame:
-    """:data:`HOUR_TOTALS` per sensor and clock hour."""
-    return by_sensor_hour(readings).agg(*named(**HOUR_TOTALS))
+    """:data:`HOUR_TOTALS` per named sensor and clock hour."""
+    return by_sensor_hour(with_sensor(readings)).agg(*all_totals())
 
 
-def over_hours(first: int, last: int) -> str:
-    """The window over a sensor's rows from ``first`` to ``last`` hours after a row's ``hour_no``."""
-    start, end = (f"{-hours} PRECEDING" if hours < 0 else f"{hours} FOLLOWING" for hours in (first, last))
-    return f"OVER (PARTITION BY sensor_id ORDER BY hour_no RANGE BETWEEN {start} AND {end})"
+def lookback_readings(readings: DataFrame, hour: datetime | None, hours: int = LOOKBACK_HOURS) -> DataFrame:
+    """The readings in the look-back of ``hour``. Both bounds are constants, so they reach the scan."""
+    start, time = wall_time(hour), F.col("date_time")
+    return readings.where((time > start - hours * HOUR) & (time < start + HOUR))
 
 
 def with_hour_no(hours: DataFrame) -> DataFrame:
     """Add ``hour_no``, the running number of ``hour_start``, which :func:`over_hours` orders by."""
-    return hours.selectExpr("*", f"{hour_number('hour_start')} AS hour_no")
+    return hours.withColumn("hour_no", period_number("hour_start", HOUR))
+
+
+def sensor_hours_in_order() -> WindowSpec:
+    """The window over a sensor's hours, oldest first."""
+    return Window.partitionBy("sensor_id").orderBy("hour_no")
+
+
+def over_hours(first: int, last: int) -> WindowSpec:
+    """The window over a sensor's rows from ``first`` to ``last`` hours after a row's ``hour_no``."""
+    return sensor_hours_in_order().rangeBetween(first, last)
 
 
-def with_lookback(totals: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame:
+def with_lookback(totals: DataFrame) -> DataFrame:
     """Add ``hour_no`` and the CO and O3 maxima over each hour's look-back to hour totals."""
-    maxima = (
-        f"greatest(max_{name}, max(max_{name}) {over_hours(1 - hours, -1)}, "
-        f"max(inner_{name}) {over_hours(-hours, -hours)}) AS lookback_{name}"
-        for name in ("co", "o3")
-    )
-    return with_hour_no(totals).selectExpr("*", *maxima)
+    between, oldest = over_hours(1 - LOOKBACK_HOURS, -1), over_hours(-LOOKBACK_HOURS, -LOOKBACK_HOURS)
+
+    def lookback(name: str) -> Column:
+        return F.greatest(f"max_{name}", F.max(f"max_{name}").over(between), F.max(f"inner_{name}").over(oldest))
 
+    return with_hour_no(totals).withColumns({"lookback_co": lookback("co"), "lookback_o3": lookback("o3")})
 
-def with_scores(rows: DataFrame, scheme: Scheme, **concentrations: str) -> DataFrame:
-    """Add the four pollutant scores and ``general_aqi`` for the given ``no2``, ``so2``, ``co`` and ``o3``."""
-    scored = rows.select("*", *named(**scheme.scores(**concentrations)))
-    return scored.selectExpr("*", f"{overall_aqi()} AS general_aqi")
+
+def with_scores(rows: DataFrame, scheme: Scheme, concentrations: dict[str, str]) -> DataFrame:
+    """Add the four pollutant scores and ``general_aqi``, given the column of each pollutant."""
+    return rows.withColumns(scheme.scores(concentrations)).withColumn("general_aqi", overall_aqi())
 
 
 def score_readings(readings: DataFrame, scheme: Scheme) -> DataFrame:
     """Add the scores of each reading's own values."""
-    return with_scores(readings, scheme, no2="data_no2", so2="data_so2", co="data_co", o3="data_o3")
+    return with_scores(readings, scheme, POLLUTANTS)
 
 
 def score_totals(totals: DataFrame, scheme: Scheme) -> DataFrame:
     """Add look-back maxima, scores and means to hour totals."""
-    means = (f"try_divide({name}_sum, {name}_count) AS {name}_avg" for name in ("temp", "humidity"))
-    return with_scores(with_lookback(totals).selectExpr("*", *means), scheme, **SCORED_MAXIMA)
+    means = {f"{name}_avg": F.try_divide(f"{name}_sum", f"{name}_count") for name in WEATHER}
+    return with_scores(with_lookback(totals).withColumns(means), scheme, SCORED_MAXIMA)
 
 
 def hourly_scores(readings: DataFrame, scheme: Scheme) -> DataFrame:
     """Score every hour of every sensor in one pass: an aggregation, then a window over the hours."""
-    return score_totals(hour_totals(with_sensor(readings)), scheme)
+    return score_totals(hour_totals(readings), scheme)
 
 
 def hourly_aqi(readings: DataFrame, scheme: Scheme) -> DataFrame:
     """``sensor_id``, ``hour_start``, ``hour_no`` and the overall score ``aqi`` of every sensor-hour."""
-    hours = with_lookback(hour_totals(with_sensor(readings)))
-    aqi = overall_aqi(scheme.scores(**SCORED_MAXIMA).values())
-    return hours.selectExpr("sensor_id", "hour_start", "hour_no", f"{aqi} AS aqi")
+    hours = with_lookback(hour_peaks(readings))
+    return hours.select("sensor_id", "hour_start", "hour_no", scheme.aqi(SCORED_MAXIMA).alias("aqi"))
+
+
+def unhealthy_hours(hourly: DataFrame) -> DataFrame:
+    """The unhealthy rows of :func:`hourly_aqi`; consecutive ones of a sensor share a ``spell`` number."""
+    spell = F.col("hour_no") - F.row_number().over(sensor_hours_in_order())
+    return hourly.where(F.col("aqi") > UNHEALTHY_ABOVE).withColumn("spell", spell)
 
 
 def score_hour(readings: DataFrame, hour: datetime | None, scheme: Scheme) -> DataFrame:
     """Score one hour for the sensors that reported in it, with a single aggregation and no join."""
-    in_hour = f"FILTER (WHERE date_time >= {wall_time(hour)})"
-    of_hour = {name: f"{total} {in_hour}" for name, total in {**MAXIMA, **MEANS, "readings": "count(*)"}.items()}
+    in_hour = F.col("date_time") >= wall_time(hour)
     sensors = (
         lookback_readings(readings, hour)
         .groupBy("sensor_id")
-        .agg(*named(**of_hour, lookback_co="max(data_co)", lookback_o3="max(data_o3)", hour_start=wall_time(hour)))
-        .where("readings > 0")
+        .agg(
+            wall_time(hour).alias("hour_start"),
+            F.bool_or(in_hour).alias("reported"),
+            *maxima(in_hour),
+            *weather_means(in_hour),
+            F.max("data_co").alias("lookback_co"),
+            F.max("data_o3").alias("lookback_o3"),
+        )
     )
-    return with_scores(sensors, scheme, **SCORED_MAXIMA)
+    return with_scores(sensors.where("reported"), scheme, SCORED_MAXIMA)
 
 
-def window_labels(hour: str) -> dict[str, str]:
+def window_labels(hour: Column) -> dict[str, Column]:
     """The three times that label a scored hour. Despite its name, ``measure_window_end`` is its start."""
     return {
-        "measure_window_start_1hr": add_hours(hour, -1),
-        "measure_window_start_8hr": add_hours(hour, -8),
+        "measure_window_start_1hr": hour - HOUR,
+        "measure_window_start_8hr": hour - 8 * HOUR,
         "measure_window_end": hour,
     }
 
@@ -135,18 +173,11 @@ def as_score_rows(scored: DataFrame, *leading: str) -> DataFrame:
 
     Readings without a sensor cannot be scored: their row stays, but is empty and has an AQI of 0.
     """
-
-    def known(value: str) -> str:
-        return f"CASE WHEN sensor_id IS NOT NULL THEN {value} END"
-
-    rows = scored.select(
-        *leading,
-        "sensor_id",
-        *named(
-            **window_labels(known("hour_start")),
-            **{column: f"float({known(column)})" for column in SCORE_COLUMNS.values()},
-            **{column: known(column) for column in MEANS},
-            general_aqi=overall_aqi(map(known, SCORE_COLUMNS.values())),
-        ),
-    )
-    return rows.select(*leading, *named(**{**{name: name for name in SCORES}, "entry_uid": score_hash()}))
+    known = F.isnotnull("sensor_id")
+    columns = {
+        **window_labels(_value("hour_start", known)),
+        **{name: _value(name, known).cast("float") for name in SCORE_COLUMNS.values()},
+        **{f"{name}_avg": _value(f"{name}_avg", known) for name in WEATHER},
+        "general_aqi": F.zeroifnull(_value("general_aqi", known)),
+    }
+    return scored.withColumns(columns).withColumn("entry_uid", score_hash()).select(*leading, *SCORES)

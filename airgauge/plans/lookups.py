@@ -1,14 +1,15 @@
 """Questions about single readings: their scores, the newest ones and the hours leading up to those."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import SCORE_COLUMNS, range_of
-from airgauge.functions.clock import add_hours, hour_number
-from airgauge.functions.expressions import named, wall_time
-from airgauge.operators.readings import READING_ID, by_sensor_hour, pick_one, with_sensor
+from airgauge.functions.clock import HOUR, period_number, wall_time
+from airgauge.operators.joins import lookup_join
+from airgauge.operators.readings import READING_ID, by_sensor_hour, first_row, with_sensor
 from airgauge.operators.scoring import score_readings
-from airgauge.operators.skew import salted_join
 from airgauge.sources.dataset import Dataset
+from airgauge.sources.scratch import materialize
 
 
 def recent_history(readings: DataFrame, hours: int = 8) -> DataFrame:
@@ -17,54 +18,52 @@ def recent_history(readings: DataFrame, hours: int = 8) -> DataFrame:
     A sensor without such readings gives one row in which only ``latest_hour`` is set.
     """
 
-    def leads_up(time: str) -> str:
-        return f"{time} >= {add_hours('latest_hour', -hours)} AND {time} <= latest_hour"
+    def leads_up(time: str) -> Column:
+        return F.col(time).between(F.col("latest_hour") - hours * HOUR, F.col("latest_hour"))
 
     readings = with_sensor(readings)
-    sensors = (
+    sensors = materialize(
         by_sensor_hour(readings)
-        .agg(*named(first_time="min(date_time)"))
-        .selectExpr("*", "max(hour_start) OVER (PARTITION BY sensor_id) AS latest_hour")
+        .agg(F.min("date_time").alias("first_time"))
+        .withColumn("latest_hour", F.max("hour_start").over(Window.partitionBy("sensor_id")))
         .groupBy("sensor_id", "latest_hour")
-        .agg(*named(has_history=f"bool_or({leads_up('first_time')})"))
+        .agg(F.bool_or(leads_up("first_time")).alias("has_history"))
     )
-    history = salted_join(readings, sensors, ["sensor_id"], "entry_uid, date_time").where(leads_up("date_time"))
-    return history.unionByName(sensors.where("NOT has_history"), allowMissingColumns=True).drop("has_history")
+    history = lookup_join(readings, sensors, ["sensor_id"]).where(leads_up("date_time"))
+    return history.unionByName(sensors.where(~F.col("has_history")), allowMissingColumns=True).drop("has_history")
 
 
 def reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each reading on its own: four pollutant scores, the overall AQI and its range."""
     data = Dataset(spark, data_dir)
-    return score_readings(data.readings, data.scheme()).selectExpr(
-        *READING_ID, *SCORE_COLUMNS.values(), "general_aqi", f"{range_of('general_aqi')} AS aqi_range"
+    return score_readings(data.readings, data.scheme()).select(
+        *READING_ID, *SCORE_COLUMNS.values(), "general_aqi", range_of("general_aqi").alias("aqi_range")
     )
 
 
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each sensor's newest stored reading; ties go to the greatest ``entry_uid``."""
-    return pick_one(Dataset(spark, data_dir).readings, ["sensor_id"], greatest="date_time, entry_uid")
+    return first_row(Dataset(spark, data_dir).readings, ["sensor_id"], F.desc("date_time"), F.desc("entry_uid"))
 
 
 def station_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell when each sensor first and last reported, and by how many clock hours it trails the network."""
     data = Dataset(spark, data_dir)
-    newest = wall_time(data.latest_time)
+    newest, last_seen = wall_time(data.latest_time), F.max("date_time")
     return (
         with_sensor(data.readings)
         .groupBy("sensor_id")
         .agg(
-            *named(
-                first_seen="min(date_time)",
-                last_seen="max(date_time)",
-                readings="count(*)",
-                network_last_seen=newest,
-                hours_behind=f"int({hour_number(newest)} - {hour_number('max(date_time)')})",
-            )
+            F.min("date_time").alias("first_seen"),
+            last_seen.alias("last_seen"),
+            F.count("*").alias("readings"),
+            newest.alias("network_last_seen"),
+            (period_number(newest, HOUR) - period_number(last_seen, HOUR)).cast("int").alias("hours_behind"),
         )
     )
 
 
 def recent_history_join(spark: SparkSession, data_dir: str, hours: int = 8) -> DataFrame:
     """Fetch each sensor's CO and O3 readings of the eight hours before its own latest hour."""
-    history = recent_history(Dataset(spark, data_dir).readings, hours)
+    history = recent_history(Dataset(spark, data_dir).readings.select(*READING_ID, "data_co", "data_o3"), hours)
     return history.select("sensor_id", "latest_hour", "entry_uid", "date_time", "data_co", "data_o3")

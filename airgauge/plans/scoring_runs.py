@@ -2,23 +2,25 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import SCORE_COLUMNS, Scheme
-from airgauge.functions.clock import add_hours
-from airgauge.functions.expressions import named, wall_time
+from airgauge.functions.clock import HOUR, wall_time
 from airgauge.operators.readings import by_sensor_hour
 from airgauge.operators.scoring import (
     LOOKBACK_HOURS,
     MAXIMA,
-    MEANS,
     as_score_rows,
     hourly_scores,
     lookback_readings,
+    maxima,
     score_hour,
+    weather_means,
     window_labels,
 )
 from airgauge.sources.dataset import Dataset
+from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import SCORES, conform
 from airgauge.sources.scratch import work_folder
 from airgauge.sources.tables import AppendTable, Table, VersionedTable, new_commit
@@ -27,8 +29,9 @@ ROLLUP = {
     "sensor_id": "string",
     "ms_time": "timestamp_ntz",
     "measure_window_end": "timestamp_ntz",
-    **dict.fromkeys(MAXIMA, "float"),
-    **dict.fromkeys(MEANS, "double"),
+    **dict.fromkeys(MAXIMA.values(), "float"),
+    "temp_avg": "double",
+    "humidity_avg": "double",
     "measure_window_start_1hr": "timestamp_ntz",
     "measure_window_start_8hr": "timestamp_ntz",
     "max_co_8hrs": "float",
@@ -37,9 +40,9 @@ ROLLUP = {
 }
 
 
-def keyed_scores_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A scores table with one row per sensor and hour, and one partition per day."""
-    return VersionedTable(spark, path, SCORES, partition="date(measure_window_end)")
+def hourly_scores_table(home: Folder) -> VersionedTable:
+    """The scores table under ``home`` that has one row per sensor and hour."""
+    return VersionedTable(home / "hourly_scores", SCORES, by_day="measure_window_end")
 
 
 def run_scoring(readings: DataFrame, hour: datetime | None, scheme: Scheme, scores: Table, commit: str) -> None:
@@ -52,15 +55,15 @@ def roll_up(readings: DataFrame, hour: datetime | None, lookback_hours: int = LO
 
     Despite their names, ``max_co_8hrs`` and ``max_o3_8hrs`` cover the sensor's whole look-back.
     """
-    hours = by_sensor_hour(lookback_readings(readings, hour, lookback_hours)).agg(*named(**MAXIMA, **MEANS))
-    return hours.select(
-        "*",
-        *named(
-            ms_time=add_hours(wall_time(hour), -lookback_hours),
-            **window_labels("hour_start"),
-            max_co_8hrs="max(max_co) OVER (PARTITION BY sensor_id)",
-            max_o3_8hrs="max(max_o3) OVER (PARTITION BY sensor_id)",
-        ),
+    hours = by_sensor_hour(lookback_readings(readings, hour, lookback_hours)).agg(*maxima(), *weather_means())
+    sensor = Window.partitionBy("sensor_id")
+    return hours.withColumns(
+        {
+            "ms_time": wall_time(hour) - lookback_hours * HOUR,
+            **window_labels(F.col("hour_start")),
+            "max_co_8hrs": F.max("max_co").over(sensor),
+            "max_o3_8hrs": F.max("max_o3").over(sensor),
+        }
     )
 
 
@@ -69,8 +72,8 @@ def processed_data(
 ) -> DataFrame:
     """Score one hour, by default the latest, for every sensor reporting in it, and append the rows."""
     data = Dataset(spark, data_dir)
-    scores, commit = AppendTable(spark, work_folder(spark, output) / "scores", SCORES), new_commit()
-    run_scoring(data.readings, hour or data.latest_hour, data.scheme(), scores, commit)
+    scores, commit = AppendTable(work_folder(spark, output) / "scores", SCORES), new_commit()
+    run_scoring(data.readings, data.current_hour(hour), data.scheme(), scores, commit)
     return scores.read_commit(commit)
 
 
@@ -83,15 +86,14 @@ def hourly_rollup(
 ) -> DataFrame:
     """Show what a scoring run sees: each sensor's hours in the look-back, with maxima, means and scores."""
     data = Dataset(spark, data_dir)
-    scores = data.scheme().scores(no2="max_no2", so2="max_so2", co="max_co_8hrs", o3="max_o3_8hrs")
-    hours = roll_up(data.readings, hour or data.latest_hour, lookback_hours)
-    rollup = conform(hours.select("*", *named(**scores)), ROLLUP)
-    return rollup.orderBy("measure_window_end", "sensor_id", ascending=[False, True]) if newest_first else rollup
+    scores = data.scheme().scores({**MAXIMA, "CO": "max_co_8hrs", "O3": "max_o3_8hrs"})
+    rollup = conform(roll_up(data.readings, data.current_hour(hour), lookback_hours).withColumns(scores), ROLLUP)
+    return rollup.orderBy(F.desc("measure_window_end"), "sensor_id") if newest_first else rollup
 
 
 def aqi_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every stored sensor-hour as a run at the end of that hour would have, and store the scores."""
     data = Dataset(spark, data_dir)
-    scores = keyed_scores_table(spark, work_folder(spark, output) / "hourly_scores")
+    scores = hourly_scores_table(work_folder(spark, output))
     scores.replace(as_score_rows(hourly_scores(data.readings, data.scheme())), new_commit())
     return scores.read()

@@ -3,17 +3,18 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import SCORE_COLUMNS, range_of
-from airgauge.functions.clock import LOCAL_ZONE, add_hours, clock_hour, to_local
-from airgauge.functions.expressions import named, text, wall_time
+from airgauge.functions.clock import HOUR, LOCAL_ZONE, clock_hour, to_local, wall_time
+from airgauge.functions.columns import is_missing
 from airgauge.functions.measures import MEASURES
-from airgauge.operators.decode import decode, parse_bodies, stored_values, with_entry_uid
-from airgauge.operators.readings import READING_ID, with_sensor
+from airgauge.operators.decode import Clock, decode, parse_bodies, stored_values, with_entry_uid
+from airgauge.operators.readings import READING_ID
 from airgauge.operators.scoring import (
     LOOKBACK_HOURS,
     SCORED_MAXIMA,
-    hour_totals,
+    hour_peaks,
     hourly_aqi,
     hourly_scores,
     lookback_readings,
@@ -24,17 +25,16 @@ from airgauge.sources.dataset import Dataset
 from airgauge.sources.schemas import READINGS
 
 
-def decode_readings(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE, clock: str = "arrival") -> DataFrame:
+def decode_readings(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE, clock: Clock = "arrival") -> DataFrame:
     """Decode the stored hub messages into readings in one batch, on the arrival or the device clock."""
     return with_entry_uid(decode(Dataset(spark, data_dir).messages, zone, clock)).select("message_id", *READINGS)
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the values that ingest stores for each message, and which of them it filled in with 0."""
-    filled = ", ".join(f"CASE WHEN {name} IS NULL OR isnan({name}) THEN {text(name)} END" for name in MEASURES)
+    filled = F.concat_ws(",", *(F.when(is_missing(name), name) for name in MEASURES))
     parsed = parse_bodies(Dataset(spark, data_dir).messages, device_time=False)
-    flagged = parsed.selectExpr("message_id", "sensor_id", f"concat_ws(',', {filled}) AS filled", *MEASURES)
-    return stored_values(flagged)
+    return stored_values(parsed.select("message_id", "sensor_id", filled.alias("filled"), *MEASURES))
 
 
 def local_time(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -43,14 +43,17 @@ def local_time(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> Da
     return parse_bodies(Dataset(spark, data_dir).messages, measures=False).select(
         "message_id",
         "enqueued_time",
-        *named(date_time=arrival, hour_start=clock_hour(arrival), device_local_time=to_local("device_time", zone)),
+        arrival.alias("date_time"),
+        clock_hour(arrival).alias("hour_start"),
+        to_local("device_time", zone).alias("device_local_time"),
     )
 
 
 def reading_uid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash every stored reading again, to find rows that changed after they were ingested."""
     stored = Dataset(spark, data_dir).readings.withColumnRenamed("entry_uid", "stored_uid")
-    return with_entry_uid(stored).selectExpr(*READING_ID, "stored_uid", "entry_uid = stored_uid AS intact")
+    intact = F.col("entry_uid") == F.col("stored_uid")
+    return with_entry_uid(stored).select(*READING_ID, "stored_uid", intact.alias("intact"))
 
 
 def lookback_filter(
@@ -58,38 +61,37 @@ def lookback_filter(
 ) -> DataFrame:
     """List the stored readings that a scoring run for one hour takes into account."""
     data = Dataset(spark, data_dir)
-    return lookback_readings(data.readings, hour or data.latest_hour, lookback_hours)
+    return lookback_readings(data.readings, data.current_hour(hour), lookback_hours)
 
 
 def latest_hour(spark: SparkSession, data_dir: str, hour: datetime | None = None) -> DataFrame:
     """List the sensors that reported in the current hour, and when each last did."""
     data = Dataset(spark, data_dir)
-    start = wall_time(hour or data.latest_hour)
-    end = add_hours(start, 1)
+    start, time = wall_time(data.current_hour(hour)), F.col("date_time")
     return (
-        data.readings.where(f"date_time >= {start} AND date_time < {end}")
+        data.readings.where((time >= start) & (time < start + HOUR))
         .groupBy("sensor_id")
-        .agg(*named(window_start=start, window_end=end, max_date_time="max(date_time)"))
+        .agg(start.alias("window_start"), (start + HOUR).alias("window_end"), F.max(time).alias("max_date_time"))
     )
 
 
 def station_window_max(spark: SparkSession, data_dir: str, hour: datetime | None = None) -> DataFrame:
     """Set each hour's CO and O3 maxima beside the sensor's maxima over the whole current look-back."""
     data = Dataset(spark, data_dir)
-    hours = roll_up(data.readings, hour or data.latest_hour)
+    hours = roll_up(data.readings, data.current_hour(hour))
     return hours.select("sensor_id", "hour_start", "max_co", "max_o3", "max_co_8hrs", "max_o3_8hrs")
 
 
 def trailing_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the CO and O3 maxima of every stored sensor-hour beside those of that hour's look-back."""
-    hours = with_lookback(hour_totals(with_sensor(Dataset(spark, data_dir).readings)))
+    hours = with_lookback(hour_peaks(Dataset(spark, data_dir).readings))
     return hours.select("sensor_id", "hour_start", "max_co", "max_o3", "lookback_co", "lookback_o3")
 
 
 def _pollutant_series(data: Dataset, pollutant: str) -> DataFrame:
-    scored_value = f"{SCORED_MAXIMA[pollutant.lower()]} AS concentration"
+    concentration = F.col(SCORED_MAXIMA[pollutant]).alias("concentration")
     hours = hourly_scores(data.readings, data.scheme())
-    return hours.selectExpr("sensor_id", "hour_start", scored_value, SCORE_COLUMNS[pollutant])
+    return hours.select("sensor_id", "hour_start", concentration, SCORE_COLUMNS[pollutant])
 
 
 def no2_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,16 +117,15 @@ def o3_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
 def aqi_scores(spark: SparkSession, data_dir: str, scheme: str = "legacy") -> DataFrame:
     """Give the four pollutant scores of every sensor-hour side by side, under any scheme."""
     data = Dataset(spark, data_dir)
-    hours = hourly_scores(data.readings, data.scheme(scheme))
-    return hours.select("sensor_id", "hour_start", *SCORE_COLUMNS.values())
+    return hourly_scores(data.readings, data.scheme(scheme)).select("sensor_id", "hour_start", *SCORE_COLUMNS.values())
 
 
 def general_aqi(spark: SparkSession, data_dir: str, scheme: str = "legacy") -> DataFrame:
     """Give the overall AQI of every sensor-hour, the series that the reports build on."""
     data = Dataset(spark, data_dir)
-    return hourly_aqi(data.readings, data.scheme(scheme)).selectExpr("sensor_id", "hour_start", "aqi AS general_aqi")
+    return hourly_aqi(data.readings, data.scheme(scheme)).drop("hour_no").withColumnRenamed("aqi", "general_aqi")
 
 
 def aqi_range(spark: SparkSession, data_dir: str, scheme: str = "legacy") -> DataFrame:
     """Class every sensor-hour into the AQI ranges 1 to 6."""
-    return general_aqi(spark, data_dir, scheme).selectExpr("*", f"{range_of('general_aqi')} AS aqi_range")
+    return general_aqi(spark, data_dir, scheme).withColumn("aqi_range", range_of("general_aqi"))

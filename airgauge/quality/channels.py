@@ -1,62 +1,84 @@
 """Faults of single sensor channels: frozen values and spikes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import named
+from airgauge.functions.clock import HOUR, day_of
+from airgauge.functions.columns import any_of, next_value, previous_value, stacked
 from airgauge.functions.measures import MEASURES, POLLUTANTS, Limits
-from airgauge.operators.readings import READING_ID, one_row_per_value, stacked, valid_values, with_sensor
-from airgauge.operators.skew import (
-    in_ranges,
-    magnitude_bucket,
-    nearest_rank,
-    order_statistics,
-    salted_join,
-    with_chunk,
-)
+from airgauge.operators.groups import Groups, by_group_size
+from airgauge.operators.readings import READING_ID, valid_values, with_sensor
 from airgauge.sources.dataset import Dataset
-from airgauge.sources.scratch import materialize
-
-
-def _chunk_runs(readings: DataFrame, limits: Limits) -> DataFrame:
-    """Runs of equal valid values within each chunk of a sensor's series, numbered from 1 per measure."""
-    order = ("sensor_id", "date_time", "entry_uid")
-    series = "PARTITION BY sensor_id, chunk ORDER BY date_time, entry_uid"
-    columns = MEASURES.values()
-    changes = (f"NOT {name} <=> lag({name}) IGNORE NULLS OVER ({series}) AS {name}_differs" for name in columns)
-    numbered = (
-        f"struct({name} AS stuck_value, count_if({name} IS NOT NULL AND {name}_differs) OVER ({series}) AS run) AS {name}"
-        for name in columns
-    )
+
+
+def _runs_in_chunks(chunks: DataFrame) -> DataFrame:
+    """Runs of equal values within each chunk of a sensor's series; ``at_edge`` marks its first and last.
+
+    All six channels share one sort, and a run is reported by the row that ends it.
+    """
+    series = Window.partitionBy("sensor_id", "chunk").orderBy("date_time", "entry_uid")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def neighbors(name: str) -> Column:
+        return F.struct(
+            F.col(name).alias("value"),
+            F.count(name).over(so_far).alias("position"),
+            previous_value(name, series).alias("before"),
+            next_value(name, series).alias("after"),
+        )
+
+    def ending_run(name: str) -> Column:
+        value, position, before, after = (F.col(name)[field] for field in ("value", "position", "before", "after"))
+        starts, ends = (value.isNotNull() & ~value.eqNullSafe(other) for other in (before, after))
+        first_position = F.max(F.when(starts, position)).over(so_far)
+        run = F.struct(
+            value.alias("stuck_value"),
+            F.max(F.when(starts, F.col("date_time"))).over(so_far).alias("first_time"),
+            (position - first_position + 1).alias("readings"),
+            position.alias("position"),
+            ((first_position == 1) | after.isNull()).alias("at_edge"),
+        )
+        return F.when(ends, run)
+
+    row = ["sensor_id", "chunk", "date_time"]
     return (
-        with_chunk(in_ranges(valid_values(with_sensor(readings), limits), *order).distinct())
-        .selectExpr("*", *changes)
-        .selectExpr("sensor_id", "chunk", "date_time", *numbered)
-        .selectExpr("sensor_id", "chunk", "date_time", stacked(MEASURES, "measure"))
-        .where("value.stuck_value IS NOT NULL")
-        .groupBy("sensor_id", "chunk", "measure", "value.run", "value.stuck_value")
-        .agg(*named(first_time="min(date_time)", last_time="max(date_time)", readings="count(*)"))
+        chunks.withColumns({name: neighbors(name) for name in MEASURES.values()})
+        .withColumns({name: ending_run(name) for name in MEASURES.values()})
+        .select(*row, stacked(MEASURES, "measure"))
+        .select(*row, "measure", "value.*")
+        .withColumnRenamed("date_time", "last_time")
     )
 
 
 def frozen_runs(readings: DataFrame, limits: Limits, min_readings: int = 6, min_hours: int = 3) -> DataFrame:
     """Long runs of one exact value in a channel; invalid values and outages neither join nor break them.
 
-    A run inside a chunk is complete and gets a ``lane`` of its own. Only the first and last run of each
-    chunk are brought together per channel, to join those that carry on across chunks.
+    A run may carry on across chunks. To join its parts, a channel's long runs, of which the calendar allows
+    only so many, are brought together with the two at the edges of each chunk.
     """
-    is_long = f"readings >= {min_readings} AND last_time >= first_time + INTERVAL {min_hours} HOURS"
-    is_inner = "run > 1 AND run < max(run) OVER (PARTITION BY sensor_id, chunk, measure)"
-    lane = "OVER (PARTITION BY sensor_id, measure, lane ORDER BY chunk, run)"
+    is_long = (F.col("readings") >= min_readings) & (F.col("last_time") >= F.col("first_time") + min_hours * HOUR)
+    channel = Window.partitionBy("sensor_id", "measure").orderBy("chunk", "position")
+    carries_on = (F.col("chunk") != F.lag("chunk").over(channel)) & (
+        F.col("stuck_value") == F.lag("stuck_value").over(channel)
+    )
+
+    def find(values: DataFrame, sensors: Groups) -> DataFrame:
+        chunks = sensors.in_chunks(sensors.gather(values).distinct(), "date_time", "entry_uid")
+        return _runs_in_chunks(chunks).where(F.col("at_edge") | is_long)
+
     return (
-        _chunk_runs(readings, limits)
-        .selectExpr("*", f"CASE WHEN {is_inner} THEN struct(chunk, run) END AS lane")
-        .where(f"lane IS NULL OR {is_long}")
-        .selectExpr("*", f"stuck_value <> lag(stuck_value) {lane} AS differs")
-        .selectExpr("*", f"count_if(differs) {lane} AS whole_run")
-        .groupBy("sensor_id", "measure", "lane", "whole_run", "stuck_value")
-        .agg(*named(first_time="min(first_time)", last_time="max(last_time)", readings="sum(readings)"))
+        by_group_size(valid_values(readings, limits), ["sensor_id"], find)
+        .withColumn("is_new", ~carries_on)
+        .withColumn("run", F.count_if("is_new").over(channel))
+        .groupBy("sensor_id", "measure", "run")
+        .agg(
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.max("stuck_value").alias("stuck_value"),
+            F.sum("readings").alias("readings"),
+        )
         .where(is_long)
-        .select("sensor_id", "measure", "first_time", "last_time", "stuck_value", "readings")
+        .drop("run")
     )
 
 
@@ -65,21 +87,29 @@ def spikes(readings: DataFrame, deviations: float = 10, min_values: int = 10) ->
 
     Nulls and zeros are skipped, but error codes stay in: they are the spikes that distort scores most.
     """
-    group = ["sensor_id", "day", "pollutant"]
-    non_zero = (f"nullif({MEASURES[name]}, 0F) AS {MEASURES[name]}" for name in POLLUTANTS)
-    once = with_sensor(readings).selectExpr(*READING_ID, *non_zero).distinct()
-    values = one_row_per_value(once, [*READING_ID, "date(date_time) AS day"], POLLUTANTS, "pollutant")
-
-    middles = order_statistics(values, group, {"middle": nearest_rank(50)}, magnitude_bucket())
-    middles = materialize(middles.where(f"total >= {min_values}").selectExpr(*group, "double(middle) AS day_median"))
-    distances = salted_join(values.select(*group, "date_time", "value"), middles, group, "date_time, value").selectExpr(
-        *group, "day_median", "abs(value - day_median) AS value"
-    )
-    spreads = order_statistics(distances, [*group, "day_median"], {"day_mad": nearest_rank(50)}, magnitude_bucket())
+    columns = POLLUTANTS.values()
+
+    def is_spike(name: str) -> Column:
+        return (F.col(f"{name}_mad") > 0) & (F.col(f"{name}_off") > deviations * F.col(f"{name}_mad"))
+
+    def finding(name: str) -> Column:
+        fields = {"observed": name, "day_median": f"{name}_median", "day_mad": f"{name}_mad"}
+        return F.when(is_spike(name), F.struct(*(F.col(column).alias(field) for field, column in fields.items())))
+
+    def measure(values: DataFrame, days: Groups) -> DataFrame:
+        once = days.gather(values).distinct()
+        centred = days.with_lower_medians(once, {f"{name}_median": name for name in columns}, min_values)
+        off = centred.withColumns({f"{name}_off": F.abs(F.col(name) - F.col(f"{name}_median")) for name in columns})
+        return days.with_lower_medians(off, {f"{name}_mad": f"{name}_off" for name in columns})
+
+    non_zero = (F.when(F.col(name) != 0, F.col(name)).alias(name) for name in columns)
+    dated = with_sensor(readings).select(*READING_ID, day_of("date_time").alias("day"), *non_zero)
     return (
-        salted_join(values, spreads.where("day_mad > 0"), group, "entry_uid, date_time")
-        .where(f"abs(value - day_median) > {deviations} * day_mad")
-        .selectExpr(*READING_ID, "pollutant", "value AS observed", "day_median", "day_mad")
+        by_group_size(dated, ["sensor_id", "day"], measure)
+        .where(any_of(map(is_spike, columns)))
+        .select(*READING_ID, stacked({name: finding(column) for name, column in POLLUTANTS.items()}, "pollutant"))
+        .where(F.isnotnull("value"))
+        .select(*READING_ID, "pollutant", "value.*")
     )
 
 

@@ -2,12 +2,13 @@
 
 import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from airgauge.functions.clock import micros_between
-from airgauge.functions.expressions import named, wall_time
+from airgauge.functions.clock import HOUR, day_of, seconds_between, wall_time
+from airgauge.functions.columns import aliased
 from airgauge.functions.measures import POLLUTANTS, Limits
-from airgauge.operators.readings import by_sensor_hour, with_sensor
+from airgauge.operators.readings import by_sensor_day, by_sensor_hour, hours_with, valid_values, with_sensor
 from airgauge.sources.dataset import Dataset
 
 COMPLETE_FROM_HOURS = 18
@@ -15,24 +16,18 @@ COMPLETE_FROM_HOURS = 18
 
 def completeness(stations: DataFrame, readings: DataFrame, limits: Limits) -> DataFrame:
     """Hours with data per registered station and date since its installation, silent days included."""
-    first, last = map(wall_time, readings.selectExpr("min(date_time)", "max(date_time)").first())
-    calendar = (
-        stations.selectExpr("sensor_id", f"greatest(date({first}), date(installed_at)) AS since")
-        .where(f"since <= date({last})")
-        .selectExpr("sensor_id", f"explode(sequence(since, date({last}))) AS reading_date")
-    )
-    valid = {f"{name.lower()}_hours": f"count({limits.valid(name)}) > 0" for name in POLLUTANTS}
-    days = (
-        by_sensor_hour(with_sensor(readings))
-        .agg(*named(**valid))
-        .groupBy("sensor_id", *named(reading_date="date(hour_start)"))
-        .agg(*named(hours_reported="count(*)", **{name: f"count_if({name})" for name in valid}))
-    )
-    counts = (f"int(coalesce({name}, 0)) AS {name}" for name in ("hours_reported", *valid))
+    first, last = (day_of(wall_time(time)) for time in readings.agg(F.min("date_time"), F.max("date_time")).first())
+    since = F.greatest(first, day_of("installed_at"))
+    dates = F.explode(F.sequence(since, last)).alias("reading_date")
+    calendar = stations.where(since <= last).select("sensor_id", dates)
+
+    valid_hours = {f"{name.lower()}_hours": hours_with(F.isnotnull(column)) for name, column in POLLUTANTS.items()}
+    counts = {"hours_reported": hours_with(F.lit(True)), **valid_hours}
+    days = by_sensor_day(valid_values(readings, limits, POLLUTANTS), "date_time").agg(*aliased(counts))
     return (
         calendar.join(days, ["sensor_id", "reading_date"], "left")
-        .selectExpr("sensor_id", "reading_date", *counts)
-        .selectExpr("*", f"least({', '.join(valid)}) >= {COMPLETE_FROM_HOURS} AS complete")
+        .fillna(0, list(counts))
+        .withColumn("complete", F.least(*valid_hours) >= COMPLETE_FROM_HOURS)
     )
 
 
@@ -43,40 +38,44 @@ def outages(readings: DataFrame, hours: int) -> DataFrame:
     """
     if hours < 1:
         raise ValueError("an outage must last at least an hour")
-    newest = wall_time(readings.selectExpr("max(date_time)").first()[0])
+    newest = wall_time(readings.agg(F.max("date_time")).first()[0])
+    resumed = F.lead("first_time").over(Window.partitionBy("sensor_id").orderBy("hour_start"))
+    seconds = seconds_between("gap_start", "gap_end")
     return (
         by_sensor_hour(with_sensor(readings))
-        .agg(*named(first_time="min(date_time)", gap_start="max(date_time)"))
-        .selectExpr("*", "lead(first_time) OVER (PARTITION BY sensor_id ORDER BY hour_start) AS resumed")
-        .selectExpr("*", f"coalesce(resumed, {newest}) AS gap_end")
-        .where(f"gap_end > gap_start + INTERVAL {hours} HOURS")
-        .select(
-            "sensor_id",
-            "gap_start",
-            "gap_end",
-            *named(gap_seconds=f"{micros_between('gap_start', 'gap_end')} / 1e6", ongoing="resumed IS NULL"),
-        )
+        .agg(F.min("date_time").alias("first_time"), F.max("date_time").alias("gap_start"))
+        .withColumns({"gap_end": F.coalesce(resumed, newest), "ongoing": resumed.isNull()})
+        .where(F.col("gap_end") > F.col("gap_start") + hours * HOUR)
+        .select("sensor_id", "gap_start", "gap_end", seconds.alias("gap_seconds"), "ongoing")
     )
 
 
 def reconcile_ids(stations: DataFrame, readings: DataFrame, messages: DataFrame) -> DataFrame:
     """Every id in the registry, the readings or the hub, with the registered id that it may be a slip for."""
-    sightings = (
-        stations.selectExpr("sensor_id", "true AS registered", "0L AS stored_rows", "0L AS messages")
-        .union(readings.selectExpr("sensor_id", "false", "1L", "0L"))
-        .union(messages.select("device_id", "message_id").distinct().selectExpr("device_id", "false", "0L", "1L"))
+    registered = stations.select("sensor_id", F.lit(True).alias("registered"))
+    stored = with_sensor(readings).groupBy("sensor_id").agg(F.count("*").alias("stored_rows"))
+    heard = (
+        with_sensor(messages.withColumnRenamed("device_id", "sensor_id"))
+        .groupBy("sensor_id")
+        .agg(F.count_distinct("message_id").alias("messages"))
+    )
+    folded = F.translate(F.trim("sensor_id"), string.ascii_uppercase, string.ascii_lowercase)
+    matches = stations.groupBy(folded.alias("folded")).agg(F.min("sensor_id").alias("match"))
+    is_unregistered = F.isnull("registered")
+    status = (
+        F.when(is_unregistered, "unregistered")
+        .when(F.col("messages") > 0, "active")
+        .when(F.col("stored_rows") > 0, "stopped")
+        .otherwise("never_seen")
     )
-    folded = f"translate(trim(sensor_id), '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS folded"
-    suggestions = stations.selectExpr("sensor_id", folded).groupBy("folded").agg(*named(match="min(sensor_id)"))
-    status = """CASE WHEN NOT registered THEN 'unregistered' WHEN messages > 0 THEN 'active'
-                     WHEN stored_rows > 0 THEN 'stopped' ELSE 'never_seen' END"""
+    suggestion = F.when(is_unregistered, F.col("match"))
     return (
-        with_sensor(sightings)
-        .groupBy("sensor_id")
-        .agg(*named(registered="bool_or(registered)", stored_rows="sum(stored_rows)", messages="sum(messages)"))
-        .selectExpr("*", folded)
-        .join(suggestions, "folded", "left")
-        .select("sensor_id", "stored_rows", "messages", *named(status=status, suggested_id="if(registered, NULL, match)"))
+        registered.join(stored, "sensor_id", "full")
+        .join(heard, "sensor_id", "full")
+        .fillna(0, ["stored_rows", "messages"])
+        .withColumn("folded", folded)
+        .join(matches, "folded", "left")
+        .select("sensor_id", "stored_rows", "messages", status.alias("status"), suggestion.alias("suggested_id"))
     )
 
 

@@ -1,64 +1,85 @@
 """What devices send and how it reaches the hub."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airgauge.functions.clock import clock_hour, micros_between
-from airgauge.functions.expressions import is_finite, named, text, texts
+from airgauge.functions.clock import clock_hour, seconds_between
+from airgauge.functions.columns import first_match, is_finite, is_missing, stacked
 from airgauge.functions.measures import MEASURES
-from airgauge.operators.decode import BODY_TEXT, parse_bodies
-from airgauge.operators.readings import pick_one, stacked, with_sensor
-from airgauge.operators.skew import nearest_rank, order_statistics
+from airgauge.operators.decode import body_text, parse_bodies, with_json_object
+from airgauge.operators.groups import Groups, by_group_size, nearest_rank
+from airgauge.operators.readings import first_row, with_sensor
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.schemas import BODY
 
 LATE_AFTER_SECONDS = 600
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The JSON type of a value by its first character, once every string has been made to begin with a space.
+_TYPE_BY_INITIAL = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_TEXTS_BY_KEY = "map<string, string>"
 
 
 def top_level_keys(messages: DataFrame) -> DataFrame:
     """One row per message and top-level ``json_key`` of its body, with the value's ``json_type``.
 
-    Read into a map of texts, ``1.5`` and ``"1.5"`` look alike. Every string in the body therefore gets a
-    ``$`` in front first, after which a value's first character gives away its type.
+    Read into a map of texts, ``1.5`` and ``"1.5"`` look alike. Values are therefore read from a copy of the
+    body with a space after every quote, which changes nothing but the content of strings.
     """
-    marked = rf"""regexp_replace({BODY_TEXT}, {text(_JSON_STRING)}, r'"\$$1"')"""
-    json_type = """CASE WHEN value IS NULL THEN 'null' ELSE CASE left(value, 1)
-        WHEN '$' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END END"""
-    message = ("message_id", "device_id", "enqueued_time")
-    # Keys are listed last to first, so that the last of a repeated key is the one found.
+    spaced = F.replace(body_text(), F.lit('"'), F.lit('" '))
+    values = F.map_values(F.from_json(spaced, _TEXTS_BY_KEY))
+    keys, key, initial = F.col("keys"), F.col("json_key"), F.substring("value", 1, 1)
+    is_last_of_key = F.size(keys) - F.array_position(F.reverse(keys), key) == F.col("place")
+    json_type = first_match(
+        [(F.isnull("value"), "null"), *((initial == start, name) for start, name in _TYPE_BY_INITIAL.items())]
+    )
     return (
-        parse_bodies(messages, device_time=False, measures=False)
-        .where("is_object")
-        .selectExpr(*message, f"reverse(map_entries(from_json({marked}, 'map<string, string>'))) AS entries")
-        .selectExpr(*message, "entries.key AS keys", f"transform(entries.value, value -> {json_type}) AS types")
-        .distinct()
-        .selectExpr("*", "explode(array_distinct(keys)) AS key")
-        .selectExpr(*message, "substr(key, 2) AS json_key", "types[array_position(keys, key) - 1] AS json_type")
+        with_json_object(messages, "sent", body_text(), _TEXTS_BY_KEY)
+        .where(F.isnotnull("sent"))
+        .withColumn("keys", F.map_keys("sent"))
+        .withColumn("all_differ", F.size(F.array_distinct(keys)) == F.size(keys))
+        .select("*", F.posexplode(values).alias("place", "value"))
+        .withColumn("json_key", F.get(keys, "place"))
+        .where(F.col("all_differ") | is_last_of_key)
+        .select(*messages.columns, key, json_type.otherwise("number").alias("json_type"))
+    )
+
+
+def key_usage(messages: DataFrame) -> DataFrame:
+    """How many messages and devices use each key with each type of value, and since when."""
+    once = messages.select("message_id", "device_id", "enqueued_time", "body").distinct()
+    return (
+        top_level_keys(once)
+        .groupBy("json_key", "json_type")
+        .agg(
+            F.col("json_key").isin(*BODY).alias("declared"),
+            F.count("*").alias("messages"),
+            F.count_distinct("device_id").alias("devices"),
+            F.min("enqueued_time").alias("first_seen"),
+            F.max("enqueued_time").alias("last_seen"),
+        )
     )
 
 
 def delays(messages: DataFrame) -> DataFrame:
     """Per sender, exact statistics of arrival time minus device time, in seconds."""
-    delay = f"{micros_between('device_time', 'enqueued_time')} AS value"
-    # Wrapped in a struct, a missing sender is an ordinary join key.
-    once = parse_bodies(messages, measures=False).selectExpr("message_id", "device_id", delay).distinct()
-    keyed = once.selectExpr("struct(device_id) AS sender", "value")
-    totals = keyed.groupBy("sender").agg(
-        *named(
-            messages="count(*)",
-            timed="count(value)",
-            min="min(value)",
-            max="max(value)",
-            late=f"count_if(value > {LATE_AFTER_SECONDS * 10**6})",
-            ahead="count_if(value < 0)",
+    delay = F.col("delay")
+    positions = {"min": lambda _: F.lit(1), "median": nearest_rank(50), "p95": nearest_rank(95), "max": nearest_rank(100)}
+
+    def summarize(sent: DataFrame, senders: Groups) -> DataFrame:
+        timed = parse_bodies(sent, measures=False).withColumn("delay", seconds_between("device_time", "enqueued_time"))
+        once = senders.gather(timed.select("device_id", "message_id", delay)).distinct()
+        counts = once.groupBy(F.col("device_id").alias("sender")).agg(
+            F.count("*").alias("messages"),
+            F.count(delay).alias("timed"),
+            F.count_if(delay > LATE_AFTER_SECONDS).alias("late"),
+            F.count_if(delay < 0).alias("ahead"),
         )
-    )
-    positions = {"median": nearest_rank(50), "p95": nearest_rank(95)}
-    ranks = order_statistics(keyed.where("value IS NOT NULL"), ["sender"], positions, bucket="value div 10000000")
-    seconds = (f"`{name}` / 1e6 AS {name}_delay_s" for name in ("min", "median", "p95", "max"))
-    return totals.join(ranks, "sender", "left").selectExpr("sender.device_id", "messages", "timed", *seconds, "late", "ahead")
+        ranks = senders.order_statistics(once, ["delay"], **positions)
+        return ranks.join(counts, F.col("device_id").eqNullSafe(F.col("sender")))
+
+    seconds = (delay[name].alias(f"{name}_delay_s") for name in positions)
+    summary = by_group_size(messages, ["device_id"], summarize)
+    return summary.select("device_id", "messages", "timed", *seconds, "late", "ahead")
 
 
 def throughput(messages: DataFrame) -> DataFrame:
@@ -67,71 +88,55 @@ def throughput(messages: DataFrame) -> DataFrame:
     A resent message is one that is not the first with its sender and body. Counting the first ones per
     hour and subtracting avoids joining every copy of a body back to its original.
     """
-    shard_hour = ["shard", *named(hour_start=clock_hour("enqueued_time"))]
-    load = (
-        messages.groupBy(*shard_hour, *named(minute="minute(enqueued_time)"))
-        .agg(*named(rows="count(*)", bytes="sum(coalesce(length(body), 0))"))
-        .groupBy("shard", "hour_start")
-        .agg(*named(deliveries="sum(rows)", body_bytes="sum(bytes)", peak_minute="max(rows)"))
-    )
-    content = "CASE WHEN device_id IS NOT NULL THEN unhex(sha2(body, 256)) END AS content"
-    hashed = messages.selectExpr("message_id", "shard", "enqueued_time", "device_id", content)
-    comparable = "device_id IS NOT NULL AND body IS NOT NULL AS comparable"
-    distinct = (
-        messages.selectExpr("message_id", "shard", "enqueued_time", comparable)
-        .distinct()
-        .groupBy(*shard_hour)
-        .agg(*named(messages="count(*)", comparable="count_if(comparable)"))
-    )
-    originals = (
-        pick_one(hashed.where("content IS NOT NULL"), ["device_id", "content"], least="enqueued_time, message_id")
-        .groupBy(*shard_hour)
-        .agg(*named(originals="count(*)"))
+    # A message without a sender or a body resends nothing, so its own id stands in for its content.
+    digest = F.when(F.isnotnull("device_id"), F.sha2("body", 256))
+    content = F.coalesce(digest, F.col("message_id").cast("string")).alias("content")
+    size = F.zeroifnull(F.length("body")).alias("bytes")
+    once = messages.groupBy("message_id", "shard", "enqueued_time", "device_id", content, size).count()
+
+    shard_hour = ["shard", clock_hour("enqueued_time").alias("hour_start")]
+    minutes = once.groupBy(*shard_hour, F.minute("enqueued_time")).agg(
+        F.sum("count").alias("deliveries"),
+        F.count("*").alias("messages"),
+        F.sum(F.col("count") * F.col("bytes")).alias("body_bytes"),
     )
-    resent = "comparable - coalesce(originals, 0) AS resent"
-    return (
-        load.join(distinct, ["shard", "hour_start"])
-        .join(originals, ["shard", "hour_start"], "left")
-        .selectExpr("shard", "hour_start", "deliveries", "messages", resent, "body_bytes", "peak_minute")
+    totals = (F.sum(name).alias(name) for name in ("deliveries", "messages", "body_bytes"))
+    hours = minutes.groupBy("shard", "hour_start").agg(*totals, F.max("deliveries").alias("peak_minute"))
+    originals = first_row(once, ["device_id", "content"], "enqueued_time", "message_id").groupBy(*shard_hour).count()
+    resent = F.col("messages") - F.zeroifnull("count")
+    return hours.join(originals, ["shard", "hour_start"], "left").select(
+        "shard", "hour_start", "deliveries", "messages", resent.alias("resent"), "body_bytes", "peak_minute"
     )
 
 
 def fill_effect(messages: DataFrame) -> DataFrame:
     """Per sensor and measure, the mean of what was sent beside the mean with zeros for what was not."""
 
-    def effect(value: str) -> str:
-        missing = f"{value} IS NULL OR isnan({value})"
-        return f"""struct(
-            count(*) AS messages,
-            count_if({missing}) AS missing,
-            count_if({value} = 0) AS sent_zero,
-            count_if(abs({value}) = double('inf')) AS infinite,
-            avg(CASE WHEN {is_finite(value)} THEN {value} END) AS mean_sent,
-            avg(CASE WHEN {missing} THEN 0F WHEN {is_finite(value)} THEN {value} END) AS mean_filled)"""
+    def effect(value: Column) -> Column:
+        missing, finite = is_missing(value), is_finite(value)
+        return F.struct(
+            F.count("*").alias("messages"),
+            F.count_if(missing).alias("missing"),
+            F.count_if(value == 0).alias("sent_zero"),
+            F.count_if(~missing & ~finite).alias("infinite"),
+            F.avg(F.when(finite, value)).alias("mean_sent"),
+            F.avg(F.when(finite, value).when(missing, 0.0)).alias("mean_filled"),
+        )
 
     return (
         with_sensor(parse_bodies(messages, device_time=False))
-        .selectExpr("message_id", "sensor_id", *(f"float({name}) AS {name}" for name in MEASURES))
+        .select("message_id", "sensor_id", *(F.col(name).cast("float") for name in MEASURES))
         .distinct()
         .groupBy("sensor_id")
-        .agg(*named(**{name: effect(name) for name in MEASURES}))
-        .selectExpr("sensor_id", stacked({name: name for name in MEASURES}, "measure"))
+        .agg(*(effect(F.col(name)).alias(name) for name in MEASURES))
+        .select("sensor_id", stacked({name: name for name in MEASURES}, "measure"))
         .select("sensor_id", "measure", "value.*")
     )
 
 
 def payload_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys and value types that devices really send, declared or not, to catch schema drift."""
-    keys = top_level_keys(Dataset(spark, data_dir).messages)
-    return keys.groupBy("json_key", "json_type").agg(
-        *named(
-            declared=f"json_key IN ({texts(BODY)})",
-            messages="count(*)",
-            devices="count(DISTINCT device_id)",
-            first_seen="min(enqueued_time)",
-            last_seen="max(enqueued_time)",
-        )
-    )
+    return key_usage(Dataset(spark, data_dir).messages)
 
 
 def delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:

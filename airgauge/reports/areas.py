@@ -1,27 +1,20 @@
 """Reports that compare the stations of a district or region."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import UNHEALTHY_ABOVE
-from airgauge.functions.expressions import named
+from airgauge.operators.readings import first_rows
 from airgauge.operators.scoring import hourly_aqi
 from airgauge.reports.sensors import sensor_days
 from airgauge.sources.dataset import Dataset
 
 
 def worst_stations(hourly: DataFrame, stations: DataFrame, places: int) -> DataFrame:
-    """The stations with the most unhealthy hours per region and date.
-
-    Spark applies the limit on ``place`` within every task before the shuffle, so a large region is cheap.
-    """
-    ranking = "PARTITION BY region, reading_date ORDER BY bad_hours DESC, max_aqi DESC, sensor_id"
-    return (
-        sensor_days(hourly)
-        .where("bad_hours > 0")
-        .join(stations.select("sensor_id", "region"), "sensor_id")
-        .selectExpr("region", "reading_date", f"row_number() OVER ({ranking}) AS place", "sensor_id", "bad_hours", "max_aqi")
-        .where(f"place <= {places}")
-    )
+    """The registered stations with the most unhealthy hours per region and date."""
+    days = sensor_days(hourly).where(F.col("bad_hours") > 0).join(stations.select("sensor_id", "region"), "sensor_id")
+    worst = first_rows(days, ["region", "reading_date"], [F.desc("bad_hours"), F.desc("max_aqi"), "sensor_id"], places)
+    return worst.select("region", "reading_date", "place", "sensor_id", "bad_hours", "max_aqi")
 
 
 def area_summary(hourly: DataFrame, stations: DataFrame) -> DataFrame:
@@ -30,27 +23,29 @@ def area_summary(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     Sensors are first counted per AQI value, so the exact median needs only that histogram, even for the
     whole network.
     """
-    area = "hour_start, area_level, region, district"
-    level = "CASE WHEN grouping(region) = 1 THEN 'network' WHEN grouping(district) = 1 THEN 'region' ELSE 'district' END"
-    columns = ["hour_start", "aqi", "region", "district"]
-    return (
+    level = F.when(F.grouping("region") == 1, "network").when(F.grouping("district") == 1, "region")
+    cell = ["hour_start", "aqi", "region", "district"]
+    histogram = (
         hourly.join(stations.select("sensor_id", "region", "district"), "sensor_id", "left")
-        .groupingSets([columns, columns[:3], columns[:2]], *columns)
-        .agg(*named(area_level=level, sensors="count(*)", first_sensor="min(sensor_id)"))
-        .selectExpr(
-            "*",
-            f"2 * sum(sensors) OVER (PARTITION BY {area} ORDER BY aqi) >= sum(sensors) OVER (PARTITION BY {area})"
-            " AS reaches_middle",
+        .groupingSets([cell, cell[:3], cell[:2]], *cell)
+        .agg(
+            level.otherwise("district").alias("area_level"),
+            F.count("*").alias("sensors"),
+            F.min("sensor_id").alias("first_sensor"),
         )
-        .groupBy(*area.split(", "))
+    )
+    area = ["hour_start", "area_level", "region", "district"]
+    in_area, sensors, aqi = Window.partitionBy(*area), F.col("sensors"), F.col("aqi")
+    reaches_middle = 2 * F.sum(sensors).over(in_area.orderBy(aqi)) >= F.sum(sensors).over(in_area)
+    return (
+        histogram.withColumn("upper_half", F.when(reaches_middle, aqi))
+        .groupBy(*area)
         .agg(
-            *named(
-                sensors="sum(sensors)",
-                sensors_over_100=f"sum(if(aqi > {UNHEALTHY_ABOVE}, sensors, 0))",
-                median_aqi="min(aqi) FILTER (WHERE reaches_middle)",
-                max_aqi="max(aqi)",
-                worst_sensor="max_by(first_sensor, aqi)",
-            )
+            F.sum(sensors).alias("sensors"),
+            F.sum(F.when(aqi > UNHEALTHY_ABOVE, sensors).otherwise(0)).alias("sensors_over_100"),
+            F.min("upper_half").alias("median_aqi"),
+            F.max(aqi).alias("max_aqi"),
+            F.max_by("first_sensor", aqi).alias("worst_sensor"),
         )
     )
 

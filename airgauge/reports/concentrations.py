@@ -1,79 +1,99 @@
 """Statistics of the measured concentrations themselves. Only valid values count."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import correlation, double, named
+from airgauge.functions.columns import correlation, stacked
 from airgauge.functions.measures import MEASURES, POLLUTANTS, Limits
+from airgauge.operators.groups import Groups, by_group_size, nearest_rank
 from airgauge.operators.readings import (
-    by_sensor_hour,
-    distinct_valid_values,
+    by_sensor_day,
     hourly_means,
+    hours_with,
     one_row_per_value,
-    with_sensor,
+    valid_values,
 )
-from airgauge.operators.skew import magnitude_bucket, nearest_rank, order_statistics
 from airgauge.sources.dataset import Dataset
 
 # The concentration at which each pollutant's index reaches 100.
-COMPLIANCE_LIMITS = {"CO": 9.4, "O3": 0.07, "NO2": 100, "SO2": 75}
+COMPLIANCE_LIMITS = {"CO": 9.4, "O3": 0.07, "NO2": 100.0, "SO2": 75.0}
+
+_SATURDAY = 5
 
 
 def exceedances(readings: DataFrame, limits: Limits) -> DataFrame:
     """Hours and days over the compliance limit, and the highest and fourth-highest daily maximum."""
-    maxima = {MEASURES[name]: f"max({limits.valid(name)})" for name in POLLUTANTS}
-    hours = by_sensor_hour(with_sensor(readings)).agg(*named(**maxima))
-    limit = " ".join(f"WHEN '{name}' THEN {double(level)}" for name, level in COMPLIANCE_LIMITS.items())
+
+    def day_summary(name: str) -> Column:
+        value = F.col(POLLUTANTS[name])
+        return F.struct(
+            hours_with(value.isNotNull()).alias("hours"),
+            hours_with(value > COMPLIANCE_LIMITS[name]).alias("hours_over"),
+            F.max(value).alias("peak"),
+        )
+
+    peaks = F.sort_array(F.collect_list("value.peak"), asc=False)
     return (
-        one_row_per_value(hours.repartition("sensor_id"), ["sensor_id", "hour_start"], POLLUTANTS, "pollutant")
-        .groupBy("sensor_id", "pollutant", *named(day="date(hour_start)"))
-        .agg(*named(hours="count(*)", over=f"count_if(value > CASE pollutant {limit} END)", peak="max(value)"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY sensor_id, pollutant ORDER BY peak DESC) AS place")
+        by_sensor_day(valid_values(readings, limits, POLLUTANTS), "date_time")
+        .agg(*(day_summary(name).alias(name) for name in POLLUTANTS))
+        .select("sensor_id", stacked({name: name for name in POLLUTANTS}, "pollutant"))
+        .where(F.col("value.hours") > 0)
         .groupBy("sensor_id", "pollutant")
         .agg(
-            *named(
-                hours_measured="sum(hours)",
-                hours_over="sum(`over`)",
-                days_over="count_if(`over` > 0)",
-                highest="max(peak)",
-                fourth_highest="max(peak) FILTER (WHERE place = 4)",
-            )
+            F.sum("value.hours").alias("hours_measured"),
+            F.sum("value.hours_over").alias("hours_over"),
+            F.count_if(F.col("value.hours_over") > 0).alias("days_over"),
+            F.get(peaks, 0).alias("highest"),
+            F.get(peaks, 3).alias("fourth_highest"),
         )
     )
 
 
 def daily_cycle(readings: DataFrame, stations: DataFrame, limits: Limits) -> DataFrame:
     """Levels by kind of site, weekend and hour of day. Every sensor-hour weighs the same."""
-    hours = hourly_means(readings, limits, POLLUTANTS).join(stations.select("sensor_id", "site_type"), "sensor_id", "left")
+    sites = stations.select("sensor_id", "site_type")
+    hours = hourly_means(readings, limits, POLLUTANTS).join(sites, "sensor_id", "left")
+    weekend = F.weekday("hour_start") >= _SATURDAY
     return (
         one_row_per_value(hours, ["site_type", "hour_start"], POLLUTANTS, "pollutant")
-        .groupBy("site_type", *named(weekend="weekday(hour_start) >= 5", hour_of_day="hour(hour_start)"), "pollutant")
-        .agg(*named(sensor_hours="count(*)", mean_level="avg(value)", max_level="max(value)"))
+        .groupBy("site_type", weekend.alias("weekend"), F.hour("hour_start").alias("hour_of_day"), "pollutant")
+        .agg(F.count("*").alias("sensor_hours"), F.avg("value").alias("mean_level"), F.max("value").alias("max_level"))
     )
 
 
-def exact_percentiles(readings: DataFrame, limits: Limits, percents: tuple[int, ...] = (50, 90, 98)) -> DataFrame:
+def exact_percentiles(readings: DataFrame, limits: Limits, percents: Sequence[int] = (50, 90, 98)) -> DataFrame:
     """Nearest-rank percentiles per sensor and pollutant, exact however many readings a sensor has."""
-    values = one_row_per_value(distinct_valid_values(readings, limits, POLLUTANTS), ["sensor_id"], POLLUTANTS, "pollutant")
     positions = {f"p{percent}": nearest_rank(percent) for percent in percents}
-    ranked = order_statistics(values, ["sensor_id", "pollutant"], positions, magnitude_bucket())
-    return ranked.withColumnRenamed("total", "readings")
 
+    def rank(values: DataFrame, sensors: Groups) -> DataFrame:
+        return sensors.order_statistics(sensors.gather(values).distinct(), list(POLLUTANTS.values()), **positions)
 
-def correlations(readings: DataFrame, limits: Limits, min_readings: int = 3) -> DataFrame:
-    """The correlation of each of the fifteen pairs of measures per sensor, all in one aggregation."""
+    ranked = by_group_size(valid_values(readings, limits, POLLUTANTS), ["sensor_id"], rank)
+    return (
+        one_row_per_value(ranked, ["sensor_id"], POLLUTANTS, "pollutant")
+        .select("sensor_id", "pollutant", "value.*")
+        .withColumnRenamed("total", "readings")
+    )
 
-    def pair(first: str, second: str) -> str:
-        a, b = MEASURES[first], MEASURES[second]
-        return (
-            f"struct('{first}' AS measure_a, '{second}' AS measure_b, "
-            f"count({a}, {b}) AS readings, {correlation(a, b)} AS correlation)"
-        )
 
-    pairs = ", ".join(pair(*names) for names in combinations(MEASURES, 2))
-    sensors = distinct_valid_values(readings, limits).groupBy("sensor_id").agg(*named(pairs=f"array({pairs})"))
-    return sensors.selectExpr("sensor_id", "inline(pairs)").where(f"readings >= {min_readings}")
+def correlations(readings: DataFrame, limits: Limits, min_readings: int = 3) -> DataFrame:
+    """The correlation of each of the fifteen pairs of measures per sensor, over the readings that have both."""
+    pairs = list(combinations(MEASURES, 2))
+    values = (column for n, (a, b) in enumerate(pairs) for column in (F.lit(n), MEASURES[a], MEASURES[b]))
+    names_a, names_b = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
+    return (
+        valid_values(readings, limits)
+        .distinct()
+        .select("sensor_id", F.stack(F.lit(len(pairs)), *values).alias("pair", "a", "b"))
+        .dropna()
+        .groupBy("sensor_id", "pair")
+        .agg(F.count("*").alias("readings"), correlation("a", "b").alias("correlation"))
+        .where(F.col("readings") >= min_readings)
+        .select("sensor_id", names_a.alias("measure_a"), names_b.alias("measure_b"), "readings", "correlation")
+    )
 
 
 def exceedance_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,115 +1,138 @@
 """Reports on each sensor's hourly AQI. Scoring leaves the hours partitioned by sensor, and these reuse that."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from airgauge.functions.aqi import SCORE_COLUMNS, UNHEALTHY_ABOVE, overall_aqi, range_of
-from airgauge.functions.expressions import named
-from airgauge.operators.readings import by_sensor_hour, with_sensor
+from airgauge.functions.aqi import SCORE_COLUMNS, UNHEALTHY_ABOVE, Scheme, range_of
+from airgauge.functions.columns import first_match
+from airgauge.operators.readings import by_sensor_day, by_sensor_hour, with_sensor
 from airgauge.operators.scoring import (
     SCORED_MAXIMA,
-    hour_totals,
+    hour_peaks,
     hourly_aqi,
     hourly_scores,
+    maxima,
     over_hours,
+    unhealthy_hours,
     with_hour_no,
     with_lookback,
 )
 from airgauge.sources.dataset import Dataset
 
-_EARLIEST_PEAK = "max_by(hour_start, struct(aqi, -hour_no))"
+MEAN_NEEDS_HOURS = 6
+
+
+def _earliest_peak() -> Column:
+    return F.max_by("hour_start", F.struct("aqi", -F.col("hour_no")))
 
 
 def sensor_days(hourly: DataFrame) -> DataFrame:
     """Hourly AQI summed up per sensor and local date."""
-    return hourly.groupBy("sensor_id", *named(reading_date="date(hour_start)")).agg(
-        *named(
-            hours="int(count(*))",
-            bad_hours=f"int(count_if(aqi > {UNHEALTHY_ABOVE}))",
-            max_aqi="max(aqi)",
-            mean_aqi="avg(aqi)",
-            peak_hour=_EARLIEST_PEAK,
-        )
+    return by_sensor_day(hourly, "hour_start").agg(
+        F.count("*").cast("int").alias("hours"),
+        F.count_if(F.col("aqi") > UNHEALTHY_ABOVE).cast("int").alias("bad_hours"),
+        F.max("aqi").alias("max_aqi"),
+        F.avg("aqi").alias("mean_aqi"),
+        _earliest_peak().alias("peak_hour"),
+    )
+
+
+def daily_report(hourly: DataFrame) -> DataFrame:
+    """:func:`sensor_days` with the change of the peak since the calendar day before, if that has one."""
+    by_date = Window.partitionBy("sensor_id").orderBy("reading_date")
+    follows = F.lag("reading_date").over(by_date) == F.date_sub("reading_date", 1)
+    change = F.col("max_aqi").cast("bigint") - F.lag("max_aqi").over(by_date)
+    return sensor_days(hourly).drop("bad_hours").withColumn("aqi_change", F.when(follows, change))
+
+
+def hours_by_range(scored: DataFrame) -> DataFrame:
+    """The number and share of a sensor's hours per AQI range and leading pollutant."""
+    leading = first_match((F.zeroifnull(score) == F.col("general_aqi"), name) for name, score in SCORE_COLUMNS.items())
+    return (
+        scored.groupBy("sensor_id", range_of("general_aqi").alias("aqi_range"), leading.alias("pollutant"))
+        .agg(F.count("*").alias("hours"))
+        .withColumn("share", F.col("hours") / F.sum("hours").over(Window.partitionBy("sensor_id")))
     )
 
 
-def unhealthy_hours(hourly: DataFrame) -> DataFrame:
-    """The unhealthy sensor-hours; consecutive ones of a sensor share a ``spell`` number."""
-    spell = "hour_no - row_number() OVER (PARTITION BY sensor_id ORDER BY hour_no)"
-    return hourly.where(f"aqi > {UNHEALTHY_ABOVE}").selectExpr("*", f"{spell} AS spell")
+def episodes(hourly: DataFrame, min_hours: int) -> DataFrame:
+    """Runs of a sensor's consecutive unhealthy hours. An hour without readings ends a run."""
+    spells = unhealthy_hours(hourly).groupBy("sensor_id", "spell")
+    summed = spells.agg(
+        F.min("hour_start").alias("first_hour"),
+        F.max("hour_start").alias("last_hour"),
+        F.count("*").cast("int").alias("hours"),
+        F.max("aqi").alias("peak_aqi"),
+        F.avg("aqi").alias("mean_aqi"),
+        _earliest_peak().alias("peak_hour"),
+    )
+    return summed.where(F.col("hours") >= min_hours).drop("spell")
+
+
+def eight_hour_scores(readings: DataFrame, scheme: Scheme) -> DataFrame:
+    """CO and O3 over each sensor-hour and the seven clock hours before it."""
+    window = over_hours(-7, 0)
+
+    def mean_of_means(name: str) -> Column:
+        return F.when(F.count(name).over(window) >= MEAN_NEEDS_HOURS, F.avg(name).over(window))
+
+    means = (F.avg("data_co").alias("mean_co"), F.avg("data_o3").alias("mean_o3"))
+    trailing = with_hour_no(by_sensor_hour(with_sensor(readings)).agg(*maxima(), *means)).select(
+        "sensor_id",
+        "hour_start",
+        F.count("*").over(window).cast("int").alias("hours_covered"),
+        F.max("max_co").over(window).alias("max_co_8h"),
+        F.max("max_o3").over(window).alias("max_o3_8h"),
+        mean_of_means("mean_co").alias("mean_co_8h"),
+        mean_of_means("mean_o3").alias("mean_o3_8h"),
+    )
+    return trailing.withColumns({"co_aqi": scheme.score("CO", "max_co_8h"), "o3_aqi": scheme.score("O3", "max_o3_8h")})
+
+
+def compare_schemes(readings: DataFrame, in_force: Scheme, proposed: Scheme) -> DataFrame:
+    """Per sensor, how its hourly AQI differs under two schemes. Both score the same pass over the readings."""
+    legacy, revised = F.col("legacy"), F.col("revised")
+    return (
+        with_lookback(hour_peaks(readings))
+        .withColumns({"legacy": in_force.aqi(SCORED_MAXIMA), "revised": proposed.aqi(SCORED_MAXIMA)})
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("hours"),
+            F.count_if(revised > legacy).alias("raised"),
+            F.count_if(revised < legacy).alias("lowered"),
+            F.count_if(legacy > UNHEALTHY_ABOVE).alias("legacy_over_100"),
+            F.count_if(revised > UNHEALTHY_ABOVE).alias("revised_over_100"),
+            F.max(legacy).alias("legacy_peak"),
+            F.max(revised).alias("revised_peak"),
+        )
+    )
 
 
 def daily_station_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each sensor's daily peak and mean AQI, the hour of the peak and its change from the day before."""
     data = Dataset(spark, data_dir)
-    by_date = "OVER (PARTITION BY sensor_id ORDER BY reading_date)"
-    follows = f"lag(reading_date) {by_date} = date_sub(reading_date, 1)"
-    change = f"CASE WHEN {follows} THEN bigint(max_aqi) - lag(max_aqi) {by_date} END AS aqi_change"
-    return sensor_days(hourly_aqi(data.readings, data.scheme())).drop("bad_hours").selectExpr("*", change)
+    return daily_report(hourly_aqi(data.readings, data.scheme()))
 
 
 def aqi_range_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the hours that each sensor spent in each AQI range, by the pollutant that set the score."""
     data = Dataset(spark, data_dir)
-    leading = " ".join(f"WHEN coalesce({column}, 0) THEN '{name}'" for name, column in SCORE_COLUMNS.items())
-    return (
-        hourly_scores(data.readings, data.scheme())
-        .groupBy("sensor_id", *named(aqi_range=range_of("general_aqi"), pollutant=f"CASE general_aqi {leading} END"))
-        .agg(*named(hours="count(*)"))
-        .selectExpr("*", "hours / sum(hours) OVER (PARTITION BY sensor_id) AS share")
-    )
+    return hours_by_range(hourly_scores(data.readings, data.scheme()))
 
 
 def pollution_episodes(spark: SparkSession, data_dir: str, min_hours: int = 3) -> DataFrame:
     """List each sensor's unbroken spells of unhealthy air that last three hours or more."""
     data = Dataset(spark, data_dir)
-    spells = unhealthy_hours(hourly_aqi(data.readings, data.scheme())).groupBy("sensor_id", "spell")
-    episodes = spells.agg(
-        *named(
-            first_hour="min(hour_start)",
-            last_hour="max(hour_start)",
-            hours="int(count(*))",
-            peak_aqi="max(aqi)",
-            mean_aqi="avg(aqi)",
-            peak_hour=_EARLIEST_PEAK,
-        )
-    )
-    return episodes.where(f"hours >= {min_hours}").drop("spell")
+    return episodes(hourly_aqi(data.readings, data.scheme()), min_hours)
 
 
 def eight_hour_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give true eight-hour CO and O3 maxima, scores and means; a mean needs six of the eight hours."""
     data = Dataset(spark, data_dir)
-    scheme, window = data.scheme(), over_hours(-7, 0)
-    hours = by_sensor_hour(with_sensor(data.readings)).agg(
-        *named(max_co="max(data_co)", max_o3="max(data_o3)", mean_co="avg(data_co)", mean_o3="avg(data_o3)")
-    )
-    trailing = with_hour_no(hours).selectExpr(
-        "sensor_id",
-        "hour_start",
-        f"int(count(*) {window}) AS hours_covered",
-        *(f"max({name}) {window} AS {name}_8h" for name in ("max_co", "max_o3")),
-        *(f"if(count({name}) {window} >= 6, avg({name}) {window}, NULL) AS {name}_8h" for name in ("mean_co", "mean_o3")),
-    )
-    return trailing.select("*", *named(co_aqi=scheme.score("CO", "max_co_8h"), o3_aqi=scheme.score("O3", "max_o3_8h")))
+    return eight_hour_scores(data.readings, data.scheme())
 
 
 def band_revision_impact(spark: SparkSession, data_dir: str, proposed: str = "revised") -> DataFrame:
     """Score the history under the legacy and the revised bands at once, and compare them per sensor."""
     data = Dataset(spark, data_dir)
-    legacy, revised = (overall_aqi(data.scheme(name).scores(**SCORED_MAXIMA).values()) for name in ("legacy", proposed))
-    return (
-        with_lookback(hour_totals(with_sensor(data.readings)))
-        .select("sensor_id", *named(legacy=legacy, revised=revised))
-        .groupBy("sensor_id")
-        .agg(
-            *named(
-                hours="count(*)",
-                raised="count_if(revised > legacy)",
-                lowered="count_if(revised < legacy)",
-                legacy_over_100=f"count_if(legacy > {UNHEALTHY_ABOVE})",
-                revised_over_100=f"count_if(revised > {UNHEALTHY_ABOVE})",
-                legacy_peak="max(legacy)",
-                revised_peak="max(revised)",
-            )
-        )
-    )
+    return compare_schemes(data.readings, data.scheme(), data.scheme(proposed))

@@ -1,9 +1,9 @@
 """Regular hourly series from irregular readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from airgauge.functions.clock import add_hours
-from airgauge.functions.expressions import named
+from airgauge.functions.clock import HOUR
 from airgauge.functions.measures import MEASURES, Limits
 from airgauge.operators.readings import hourly_means, one_row_per_value
 from airgauge.operators.scoring import with_hour_no
@@ -13,20 +13,21 @@ from airgauge.sources.dataset import Dataset
 def fill_gaps(readings: DataFrame, limits: Limits, max_gap_hours: int) -> DataFrame:
     """Every hour of each series. A measured hour brings along the gap after it, so no calendar is joined."""
     hours = with_hour_no(hourly_means(readings, limits, MEASURES)).repartition("sensor_id")
-    series = "OVER (PARTITION BY sensor_id, measure ORDER BY hour_no)"
-    is_short = f"span <= {max_gap_hours + 1}"
+    series = Window.partitionBy("sensor_id", "measure").orderBy("hour_no")
+    value, span, step = F.col("value"), F.col("span"), F.col("step")
+    is_measured, is_short_gap = step == 0, span <= max_gap_hours + 1
+    on_the_line = value + (F.col("next_value") - value) * step / span
     return (
         one_row_per_value(hours, ["sensor_id", "hour_start", "hour_no"], MEASURES, "measure")
-        .selectExpr("*", f"coalesce(lead(hour_no) {series} - hour_no, 1) AS span", f"lead(value) {series} - value AS rise")
-        .selectExpr("*", "explode(sequence(0, span - 1)) AS step")
+        .withColumn("span", F.coalesce(F.lead("hour_no").over(series) - F.col("hour_no"), F.lit(1)))
+        .withColumn("next_value", F.lead(value).over(series))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), span - 1)))
         .select(
             "sensor_id",
             "measure",
-            *named(
-                hour_start=add_hours("hour_start", "step"),
-                hourly_value=f"CASE WHEN step = 0 THEN value WHEN {is_short} THEN value + rise * step / span END",
-                origin=f"CASE WHEN step = 0 THEN 'measured' WHEN {is_short} THEN 'interpolated' ELSE 'missing' END",
-            ),
+            (F.col("hour_start") + step * F.lit(HOUR)).alias("hour_start"),
+            F.when(is_measured, value).when(is_short_gap, on_the_line).alias("hourly_value"),
+            F.when(is_measured, "measured").when(is_short_gap, "interpolated").otherwise("missing").alias("origin"),
         )
     )
 

@@ -1,9 +1,10 @@
 """Stratified samples of readings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import named
-from airgauge.operators.readings import with_sensor
+from airgauge.functions.clock import day_of
+from airgauge.operators.readings import first_rows, with_sensor
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.schemas import READINGS
 
@@ -11,14 +12,13 @@ from airgauge.sources.schemas import READINGS
 def sample_days(readings: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Up to ``size`` distinct readings per sensor and date, each with the ``weight`` it stands for.
 
-    The readings with the smallest hashes are drawn, which is fair and repeatable. Spark keeps only the
-    best ``size`` of a group in every task before it shuffles, so a busy sensor costs no more than others.
+    The readings with the smallest hashes are drawn, which is fair and does not depend on row order.
     """
-    once = with_sensor(readings).distinct().selectExpr("*", "date(date_time) AS day")
-    weights = once.groupBy("sensor_id", "day").agg(*named(weight=f"count(*) / least(count(*), {size})"))
-    lottery = f"PARTITION BY sensor_id, day ORDER BY xxhash64({seed}, entry_uid, date_time), entry_uid, date_time"
-    drawn = once.selectExpr("*", f"row_number() OVER ({lottery}) AS draw").where(f"draw <= {size}")
-    return drawn.join(weights, ["sensor_id", "day"]).select(*READINGS, "weight")
+    stratum, identity = ["sensor_id", "day"], ["entry_uid", "date_time"]
+    once = with_sensor(readings).distinct().withColumn("day", day_of("date_time"))
+    weights = once.groupBy(*stratum).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
+    drawn = first_rows(once, stratum, [F.xxhash64(F.lit(seed), *identity), *identity], size)
+    return drawn.join(weights, stratum).select(*READINGS, "weight")
 
 
 def station_day_sample(spark: SparkSession, data_dir: str, size: int = 12, seed: int = 0) -> DataFrame:

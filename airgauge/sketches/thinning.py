@@ -3,131 +3,134 @@
 A series is cut greedily into *stretches* whose values lie within the tolerance of one another; no cut
 has fewer. The two ends of each stretch would do, and lines that reach further save more points still.
 
-A long series is split into chunks, and a stretch may run on from one chunk into the next. Each chunk
-therefore first reports the few places where a stretch from before could end. One pass over those reports
+A series too long for one task is split into chunks, and a stretch may run on from one into the next. Each
+chunk therefore first reports the few places where a stretch from before could end. One pass over those reports
 tells every chunk where its own first stretch begins, and the chunks are then thinned independently.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from math import inf
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from airgauge.functions.clock import epoch_micros
-from airgauge.functions.expressions import named
+from airgauge.operators.groups import Groups, by_group_size
+from airgauge.operators.joins import lookup_join
 from airgauge.operators.readings import with_sensor
-from airgauge.operators.skew import in_ranges, with_chunk
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 
-_REPORT = "sensor_id string, chunk int, position long, value double, open_low double, open_high double"
-_HANDOVER = "sensor_id string, chunk int, first_start long, ends_stretch boolean"
+_POINTS = "sensor_id string, date_time timestamp_ntz, value float"
+_REPORTS = "sensor_id string, chunk int, position long, value double, open_low double, open_high double"
+_HANDOVERS = "sensor_id string, chunk int, first_start long, ends_stretch boolean"
 _NO_START = -1
 
 
-def _stretch_end(values: Sequence[float], start: int, tolerance: float) -> int:
-    """The last position of the longest stretch from ``start``."""
-    low = high = values[start]
-    for position in range(start + 1, len(values)):
-        low, high = min(low, values[position]), max(high, values[position])
-        if high - low > tolerance:
-            return position - 1
-    return len(values) - 1
-
-
-def _farthest_line_end(times: Sequence[int], values: Sequence[float], start: int, tolerance: float) -> int:
-    """The last position to which a line from ``start`` passes safely within the tolerance of all between."""
-    margin, lowest, highest, farthest = tolerance * (1 - 1e-9), -inf, inf, start + 1
-    for position in range(start + 1, len(values)):
-        run, rise = times[position] - times[start], values[position] - values[start]
-        if lowest <= rise / run <= highest:
-            farthest = position
-        lowest, highest = max(lowest, (rise - margin) / run), min(highest, (rise + margin) / run)
-        if lowest > highest:
-            break
-    return farthest
-
-
-def _last_start(values: Sequence[float], start: int, tolerance: float, known: dict[int, int]) -> int:
-    """Where the last stretch begins if one begins at ``start``; ``known`` remembers earlier answers."""
-    passed = []
-    while start not in known and (end := _stretch_end(values, start, tolerance)) < len(values) - 1:
-        passed.append(start)
-        start = end + 1
-    known.update(dict.fromkeys([*passed, start], known.get(start, start)))
-    return known[start]
-
-
-def _report(tolerance: float, chunk: pd.DataFrame) -> pd.DataFrame:
-    """An earlier stretch can only end at a new extreme of the chunk's first stretch, or just after it."""
-    chunk = chunk.sort_values("instant", ignore_index=True)
-    series = chunk["value"].to_numpy(float)
-    values, known = series.tolist(), {}
-    head = series[: _stretch_end(values, 0, tolerance) + 2]
-    spread = np.maximum.accumulate(head) - np.minimum.accumulate(head)
-    positions = np.flatnonzero(np.diff(spread, prepend=-1.0) > 0)
-    last_starts = [_last_start(values, int(position), tolerance, known) for position in positions]
-    lows, highs = (extreme.accumulate(series[::-1])[::-1][last_starts] for extreme in (np.minimum, np.maximum))
-    report = chunk.loc[positions, ["sensor_id", "chunk"]]
-    return report.assign(position=positions, value=series[positions], open_low=lows, open_high=highs)
-
-
-def _hand_over(tolerance: float, reports: pd.DataFrame) -> pd.DataFrame:
-    """Follow the open stretch through a sensor's chunks."""
-    low, high, starts = -inf, inf, {}
-    for place in reports.sort_values(["chunk", "position"]).itertuples():
-        if starts.setdefault(place.chunk, _NO_START) == _NO_START:
-            low, high = min(low, place.value), max(high, place.value)
-            if high - low > tolerance:
-                starts[place.chunk], low, high = place.position, place.open_low, place.open_high
-    chunks = pd.DataFrame({"sensor_id": reports["sensor_id"].iat[0], "chunk": starts.keys(), "first_start": starts.values()})
-    return chunks.assign(ends_stretch=chunks["first_start"].shift(-1, fill_value=0) == 0)
-
-
-def _thin(tolerance: float, chunk: pd.DataFrame) -> pd.DataFrame:
-    """Keep the first and the last stretch end that fall in the chunk, and as few points between as it takes."""
-    chunk = chunk.sort_values("instant", ignore_index=True)
-    times, values = chunk["instant"].tolist(), chunk["value"].tolist()
-    start, ends_stretch = int(chunk["first_start"].iat[0]), chunk["ends_stretch"].iat[0]
-    if start == _NO_START:
-        kept = [len(values) - 1] if ends_stretch else []
-    else:
-        if not ends_stretch:
-            del values[_last_start(values, start, tolerance, {}) + 1 :]
-        kept = [max(start - 1, 0)]
-        while (anchor := kept[-1]) < len(values) - 1:
-            kept.append(max(_stretch_end(values, anchor, tolerance), _farthest_line_end(times, values, anchor, tolerance)))
-    return chunk.loc[kept, ["sensor_id", "date_time", "value"]]
-
-
-def thin_series(points: DataFrame, tolerance: float) -> DataFrame:
-    """A subset of ``points``, which hold one float ``value`` per ``sensor_id`` and ``date_time``."""
-    timed = points.selectExpr("*", f"{epoch_micros('date_time')} AS instant")
-    chunks = materialize(with_chunk(in_ranges(timed, "sensor_id", "instant")))
-    # At most one sensor straddles each border between partitions, which bounds both broadcasts.
-    straddling = chunks.groupBy("sensor_id").agg(*named(split="min(chunk) < max(chunk)")).where("split")
-    handovers = (
-        chunks.join(F.broadcast(straddling), "sensor_id", "left_semi")
-        .groupBy("sensor_id", "chunk")
-        .applyInPandas(partial(_report, tolerance), _REPORT)
-        .groupBy("sensor_id")
-        .applyInPandas(partial(_hand_over, tolerance), _HANDOVER)
-    )
-    return (
-        chunks.join(F.broadcast(handovers), ["sensor_id", "chunk"], "left")
-        .fillna({"first_start": 0, "ends_stretch": True})
-        .groupBy("sensor_id", "chunk")
-        .applyInPandas(partial(_thin, tolerance), "sensor_id string, date_time timestamp_ntz, value float")
-    )
+@dataclass(frozen=True)
+class _Thinner:
+    """The steps that run inside tasks, each on one chunk or on one sensor's reports."""
+
+    tolerance: float
+
+    def report(self, chunk: pd.DataFrame) -> pd.DataFrame:
+        """An earlier stretch can only end at a new extreme of the chunk's first stretch, or just after it."""
+        chunk = chunk.sort_values("date_time", ignore_index=True)
+        series = chunk["value"].to_numpy(float)
+        values, known = series.tolist(), {}
+        head = series[: self._stretch_end(values, 0) + 2]
+        spread = np.maximum.accumulate(head) - np.minimum.accumulate(head)
+        positions = np.flatnonzero(np.diff(spread, prepend=-1.0) > 0)
+        last_starts = [self._last_start(values, int(position), known) for position in positions]
+        lows, highs = (extreme.accumulate(series[::-1])[::-1][last_starts] for extreme in (np.minimum, np.maximum))
+        places = chunk.loc[positions, ["sensor_id", "chunk"]]
+        return places.assign(position=positions, value=series[positions], open_low=lows, open_high=highs)
+
+    def hand_over(self, reports: pd.DataFrame) -> pd.DataFrame:
+        """Follow the open stretch through a sensor's chunks."""
+        low, high, starts = -inf, inf, {}
+        for place in reports.sort_values(["chunk", "position"]).itertuples():
+            if starts.setdefault(place.chunk, _NO_START) == _NO_START:
+                low, high = min(low, place.value), max(high, place.value)
+                if high - low > self.tolerance:
+                    starts[place.chunk], low, high = place.position, place.open_low, place.open_high
+        chunks = pd.DataFrame(starts.items(), columns=["chunk", "first_start"])
+        ends_stretch = chunks["first_start"].shift(-1, fill_value=0) == 0
+        return chunks.assign(sensor_id=reports["sensor_id"].iat[0], ends_stretch=ends_stretch)
+
+    def thin(self, chunk: pd.DataFrame) -> pd.DataFrame:
+        """Keep the first and the last stretch end that fall in the chunk, and as few points between as it takes."""
+        chunk = chunk.sort_values("date_time", ignore_index=True)
+        times, values = chunk["date_time"].astype("int64").tolist(), chunk["value"].tolist()
+        start, ends_stretch = int(chunk["first_start"].iat[0]), chunk["ends_stretch"].iat[0]
+        if start == _NO_START:
+            kept = [len(values) - 1] if ends_stretch else []
+        else:
+            if not ends_stretch:
+                del values[self._last_start(values, start, {}) + 1 :]
+            kept = [max(start - 1, 0)]
+            while (anchor := kept[-1]) < len(values) - 1:
+                kept.append(max(self._stretch_end(values, anchor), self._line_end(times, values, anchor)))
+        return chunk.loc[kept, ["sensor_id", "date_time", "value"]]
+
+    def _stretch_end(self, values: Sequence[float], start: int) -> int:
+        """The last position of the longest stretch from ``start``."""
+        low = high = values[start]
+        for position in range(start + 1, len(values)):
+            low, high = min(low, values[position]), max(high, values[position])
+            if high - low > self.tolerance:
+                return position - 1
+        return len(values) - 1
+
+    def _line_end(self, times: Sequence[int], values: Sequence[float], start: int) -> int:
+        """The last position to which a line from ``start`` passes safely within the tolerance of all between."""
+        margin, lowest, highest, farthest = self.tolerance * (1 - 1e-9), -inf, inf, start + 1
+        for position in range(start + 1, len(values)):
+            run, rise = times[position] - times[start], values[position] - values[start]
+            if lowest <= rise / run <= highest:
+                farthest = position
+            lowest, highest = max(lowest, (rise - margin) / run), min(highest, (rise + margin) / run)
+            if lowest > highest:
+                break
+        return farthest
+
+    def _last_start(self, values: Sequence[float], start: int, known: dict[int, int]) -> int:
+        """Where the last stretch begins if one begins at ``start``; ``known`` remembers earlier answers."""
+        passed = []
+        while start not in known and (end := self._stretch_end(values, start)) < len(values) - 1:
+            passed.append(start)
+            start = end + 1
+        known.update(dict.fromkeys([*passed, start], known.get(start, start)))
+        return known[start]
+
+
+def _apply(groups: GroupedData, step: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Spark would count a method's ``self`` as a parameter and pass it the group's key as well."""
+    return groups.applyInPandas(lambda rows: step(rows), schema)
+
+
+def thin_series(readings: DataFrame, tolerance: float) -> DataFrame:
+    """Thin each ``sensor_id``'s series of the greatest float ``value`` per ``date_time``."""
+    thinner, chunk = _Thinner(tolerance), ["sensor_id", "chunk"]
+
+    def thin(values: DataFrame, sensors: Groups) -> DataFrame:
+        points = sensors.gather(values).groupBy("sensor_id", "date_time").agg(F.max("value").alias("value"))
+        chunks = sensors.in_chunks(points, "date_time")
+        if sensors.are_split:
+            reports = _apply(chunks.groupBy(*chunk), thinner.report, _REPORTS)
+            handovers = materialize(_apply(reports.groupBy("sensor_id"), thinner.hand_over, _HANDOVERS))
+            chunks = lookup_join(chunks, handovers, chunk)
+        else:
+            chunks = chunks.withColumns({"first_start": F.lit(0), "ends_stretch": F.lit(True)})
+        return _apply(chunks.groupBy(*chunk), thinner.thin, _POINTS)
+
+    return by_group_size(readings, ["sensor_id"], thin)
 
 
 def series_compression(spark: SparkSession, data_dir: str, tolerance_ppb: float = 10.0) -> DataFrame:
     """Thin each sensor's NO2 series for charts and long-term storage, staying within 10 ppb of every point."""
     data = Dataset(spark, data_dir)
-    valid = with_sensor(data.readings).selectExpr("sensor_id", "date_time", f"{data.limits.valid('NO2')} AS value")
-    points = valid.where("value IS NOT NULL").groupBy("sensor_id", "date_time").agg(*named(value="max(value)"))
-    return thin_series(points, tolerance_ppb).withColumnRenamed("value", "no2")
+    valid = with_sensor(data.readings).select("sensor_id", "date_time", data.limits.valid("NO2").alias("value"))
+    return thin_series(valid.where(F.isnotnull("value")), tolerance_ppb).withColumnRenamed("value", "no2")

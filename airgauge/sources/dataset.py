@@ -4,11 +4,13 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import Band, Scheme
 from airgauge.functions.clock import hour_of
 from airgauge.functions.measures import Limits
 from airgauge.sources import schemas
+from airgauge.sources.folder import Folder
 from airgauge.sources.tables import AppendTable
 
 MAX_SETTINGS_ROWS = 1000
@@ -19,11 +21,11 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = Folder(spark, folder)
 
-    def path(self, table: str) -> str:
+    def location(self, table: str) -> Folder:
         """Where a table lies."""
-        return f"{self.folder}/{table}.parquet"
+        return self.folder / f"{table}.parquet"
 
     @cached_property
     def messages(self) -> DataFrame:
@@ -38,7 +40,7 @@ class Dataset:
     @cached_property
     def readings_table(self) -> AppendTable:
         """Stored readings, for streaming jobs that read a fresh stretch of them in every batch."""
-        return AppendTable(self.spark, self.path("iot_data"), schemas.READINGS)
+        return AppendTable(self.location("iot_data"), schemas.READINGS)
 
     @cached_property
     def score_history(self) -> DataFrame:
@@ -63,24 +65,27 @@ class Dataset:
 
     def scheme(self, name: str = "legacy") -> Scheme:
         """One of the scoring schemes in the bands table."""
-        return Scheme(Band(*(row[field] for field in Band._fields)) for row in self._bands if row.scheme == name)
+        bands = [Band(*(row[field] for field in Band._fields)) for row in self._bands if row.scheme == name]
+        if not bands:
+            raise ValueError(f"aqi_bands has no scheme {name!r}")
+        return Scheme(bands)
 
     @cached_property
     def latest_time(self) -> datetime | None:
         """The time of the newest stored reading; None if there is none."""
-        return self.readings.selectExpr("max(date_time)").first()[0]
+        return self.readings.agg(F.max("date_time")).first()[0]
 
-    @property
-    def latest_hour(self) -> datetime | None:
-        """The clock hour of the newest stored reading, which batch jobs take as "now"."""
-        return self.latest_time and hour_of(self.latest_time)
+    def current_hour(self, now: datetime | None = None) -> datetime | None:
+        """The clock hour of the local time ``now``, by default that of the newest stored reading."""
+        now = now or self.latest_time
+        return now and hour_of(now)
 
     @cached_property
     def _bands(self) -> list[Row]:
         return self._settings("aqi_bands", schemas.BANDS)
 
     def _read(self, table: str, schema: schemas.Schema) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(schema)).parquet(self.path(table))
+        return self.spark.read.schema(schemas.ddl(schema)).parquet(self.location(table).path, recursiveFileLookup=True)
 
     def _settings(self, table: str, schema: schemas.Schema) -> list[Row]:
         rows = self._read(table, schema).take(MAX_SETTINGS_ROWS + 1)

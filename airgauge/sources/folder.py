@@ -1,10 +1,14 @@
-"""Folder operations on whichever file system Spark is set up to reach."""
+"""Folders on whichever file system Spark is set up to reach."""
+
+import uuid
+from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder whose entries are named by paths relative to it.
+    """A folder that need not exist yet; ``folder / "name"`` gives one below it.
 
     Like streaming checkpoints, the tables built on this class need renames to be atomic.
     """
@@ -12,54 +16,68 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._entry().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def __truediv__(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        self._published: set[str] = set()
 
-    def _entry(self, name: str = ""):
-        return self._hadoop_path(self / name)
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
 
-    def exists(self, name: str = "") -> bool:
-        """Whether the entry, by default the folder itself, is there."""
-        return self._files.exists(self._entry(name))
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        return self._files.exists(self._hadoop_path)
 
-    def names(self, name: str = "", prefix: str = "") -> list[str]:
-        """The sorted names in a subfolder that begin with ``prefix``; none if it is missing."""
-        if not self.exists(name):
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names in the folder that begin with ``prefix``; none if it is missing."""
+        if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._entry(name)))
-        return sorted(entry for entry in found if entry.startswith(prefix))
+        found = (status.getPath().getName() for status in self._files.listStatus(self._hadoop_path))
+        return sorted(name for name in found if name.startswith(prefix))
 
     def size(self) -> int:
-        """The bytes held by all files below the path."""
-        return self._files.getContentSummary(self._entry()).getLength()
+        """The bytes held by all files at or below the path."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
 
-    def make(self, name: str = "") -> None:
-        """Create a subfolder unless it exists."""
-        self._files.mkdirs(self._entry(name))
+    def make(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._hadoop_path)
+
+    def new_temporary(self) -> "Folder":
+        """Create a new subfolder that goes away when the Spark application ends."""
+        made = self / f"airgauge-{uuid.uuid4().hex}"
+        made.make()
+        made._files.deleteOnExit(made._hadoop_path)
+        return made
 
-    def write_text(self, name: str, content: str) -> None:
-        """Create a small file; fails if it exists."""
-        stream = self._files.create(self._entry(name), False)
+    def new_staging(self) -> "Folder":
+        """An unused place in the folder that Spark's readers skip, in which to prepare an entry."""
+        return self / f"_staged-{uuid.uuid4().hex}"
+
+    def publish(self, staged: "Folder", name: str) -> None:
+        """Make a finished entry appear in the folder at once, under a name that must be free."""
+        target = self / name
+        if target.exists() or not self._files.rename(staged._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not publish {staged.path} as {target.path}")
+        self._published.add(name)
+
+    def publish_text(self, name: str, content: str) -> None:
+        """Make a small new file appear in the folder at once."""
+        staged = self.new_staging()
+        stream = self._files.create(staged._hadoop_path, False)
         try:
             stream.write(bytearray(content.encode()))
         finally:
             stream.close()
+        self.publish(staged, name)
 
-    def publish(self, staged: str, name: str) -> None:
-        """Give a finished entry its final name, which must be free."""
-        if self.exists(name) or not self._files.rename(self._entry(staged), self._entry(name)):
-            raise OSError(f"could not publish {self / staged} as {self / name}")
+    def withdraw(self, names: Iterable[str]) -> None:
+        """Remove those of the entries that this very object published. All others are left alone."""
+        for name in self._published.intersection(names):
+            self._files.delete((self / name)._hadoop_path, True)
+            self._published.remove(name)
 
-    def discard(self, name: str) -> None:
-        """Remove a subfolder that the caller created earlier in this run."""
-        self._files.delete(self._entry(name), True)
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    def make_temporary(self, name: str) -> None:
-        """Create a new subfolder that goes away when the Spark application ends."""
-        if self.exists(name):
-            raise FileExistsError(self / name)
-        self.make(name)
-        self._files.deleteOnExit(self._entry(name))
+    @cached_property
+    def _files(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())

@@ -1,13 +1,13 @@
 """Streams of hub messages: a live subscription, or the replay of a stored log in arrival order."""
 
 import math
-import uuid
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from airgauge.functions.clock import as_wall_time, epoch_micros
-from airgauge.functions.expressions import named
+from airgauge.functions.clock import MICROSECOND, as_wall_time, wall_time, whole_periods
 from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import MESSAGES, conform, ddl
 
@@ -17,26 +17,21 @@ FILE_FORMATS = ("parquet", "orc", "json")
 KAFKA_COLUMNS = {
     "message_id": "`offset` * 65536 + `partition`",
     "shard": "`partition`",
-    "enqueued_time": as_wall_time("`timestamp`"),
-    "device_id": "string(key)",
+    "enqueued_time": "`timestamp`",
+    "device_id": "key",
     "body": "value",
 }
 
-# Use as ``enqueued_time`` to date messages by the micro-batch that reads them, not by the hub's clock.
-INGEST_CLOCK = as_wall_time("current_timestamp()")
-
 REPLAY_BYTES_PER_CORE = 64 << 20
 
 
 def subscribe(
-    spark: SparkSession,
-    source_format: str,
-    options: Mapping[str, str],
-    columns: Mapping[str, str] | None = None,
+    spark: SparkSession, source_format: str, options: Mapping[str, str], columns: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Messages from any installed streaming source; addresses and credentials go in ``options``.
 
-    ``columns`` gives an expression for each message column that the source names differently.
+    ``columns`` gives a SQL expression for each message column that the source names differently. With
+    ``{"enqueued_time": "current_timestamp()"}``, messages are dated by the micro-batch that reads them.
     """
     reader = spark.readStream.format(source_format).options(**options)
     if source_format in FILE_FORMATS:
@@ -45,54 +40,60 @@ def subscribe(
 
 
 def as_messages(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """A source's records in the message schema."""
-    return conform(records.select(*named(**{name: columns.get(name, name) for name in MESSAGES})), MESSAGES)
+    """A source's records in the message schema, with their arrival time in UTC."""
+    messages = records.select(*(F.expr(columns.get(name, name)).alias(name) for name in MESSAGES))
+    if isinstance(messages.schema["enqueued_time"].dataType, TimestampType):
+        messages = messages.withColumn("enqueued_time", as_wall_time("enqueued_time"))
+    return conform(messages, MESSAGES)
 
 
 class LogReplay:
     """Streams a stored message log, whose rows may lie in any order, in order of arrival.
 
     A log that the cluster can take in one micro-batch is streamed where it lies. A larger one is first
-    split into consecutive slices of time, which bounds the state that a batch can open. ``slices``
-    sets their number instead.
+    copied to ``home`` in consecutive slices of time, which bounds the state that a batch can open.
+    ``slices`` sets their number instead.
     """
 
-    def __init__(self, spark: SparkSession, log: str, work_path: str, slices: int | None = None, at_least: int = 1):
-        self._spark = spark
+    def __init__(self, log: Folder, home: Folder, slices: int | None = None, at_least: int = 1):
+        self._spark = log.spark
         self._log = log
-        self._folder = Folder(spark, work_path)
-        batch_bytes = REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        self._slices = slices or max(at_least, math.ceil(Folder(spark, log).size() / batch_bytes))
-        self._in_place = self._slices == 1 and not self._folder.exists("waiting")
+        self._home = home
+        self._waiting, self._released = home / "waiting", home / "released"
+        batch_bytes = REPLAY_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        self._slices = slices or max(at_least, math.ceil(log.size() / batch_bytes))
+        if not home.exists() and self._slices == 1:
+            home.publish_text("in_place", log.path)
+        # A resumed job must meet the files that its checkpoint lists, so the first choice stays in force.
+        self._in_place = (home / "in_place").exists()
 
     def stream(self) -> DataFrame:
         """The messages that have been released so far, as a stream."""
         reader = self._spark.readStream.schema(ddl(MESSAGES)).option("recursiveFileLookup", True)
-        if self._in_place:
-            # The file source takes a single file only in the form of a pattern.
-            parent, slash, name = self._log.rpartition("/")
-            return reader.parquet(f"{parent}{slash}{{{name}}}")
-        self._folder.make("released")
-        return reader.parquet(self._folder / "released")
+        if not self._in_place:
+            return reader.parquet(self._released.path)
+        # The file source takes a single file only in the form of a pattern.
+        parent, slash, name = self._log.path.rpartition("/")
+        return reader.parquet(f"{parent}{slash}{{{name}}}")
 
     def releases(self) -> Iterator[bool]:
         """Release one more slice for each step, and tell whether it was the last."""
         waiting = [] if self._in_place else self._waiting_slices()
         for name in waiting:
-            self._folder.publish(f"waiting/{name}", f"released/{name}")
+            self._released.publish(self._waiting / name, name)
             if name != waiting[-1]:
                 yield False
         yield True
 
     def _waiting_slices(self) -> list[str]:
-        self._folder.make("released")
-        if not self._folder.exists("waiting"):
-            log = self._spark.read.schema(ddl(MESSAGES)).parquet(self._log)
-            arrival = epoch_micros("enqueued_time")
-            first, last = log.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
-            number = f"({arrival} - {first}) div {(last - first) // self._slices + 1}"
-            sliced = log.selectExpr("*", f"lpad(string({number}), 9, '0') AS slice")
-            staged = f"_staged-{uuid.uuid4().hex}"
-            sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(self._folder / staged)
-            self._folder.publish(staged, "waiting")
-        return self._folder.names("waiting", prefix="slice=")
+        if not self._waiting.exists():
+            self._released.make()
+            log = self._spark.read.schema(ddl(MESSAGES)).parquet(self._log.path, recursiveFileLookup=True)
+            first, last = log.agg(F.min("enqueued_time"), F.max("enqueued_time")).first()
+            length = (last - first) // self._slices + MICROSECOND if first else MICROSECOND
+            number = whole_periods(F.col("enqueued_time") - wall_time(first), length)
+            sliced = log.withColumn("slice", F.lpad(number.cast("string"), 9, "0")).hint("rebalance", "slice")
+            staged = self._home.new_staging()
+            sliced.write.partitionBy("slice").parquet(staged.path)
+            self._home.publish(staged, "waiting")
+        return self._waiting.names(prefix="slice=")

@@ -1,22 +1,20 @@
 """Intermediate results on shared storage, where losing an executor cannot take them away."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airgauge.session import is_local
 from airgauge.sources.folder import Folder
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="airgauge-"))
     return context.getCheckpointDir()
@@ -24,24 +22,14 @@ def _shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, path: str | None = None) -> Folder:
     """The caller's folder, or else a new one under ``spark.checkpoint.dir`` for this application's life."""
-    if path is None:
-        root, name = Folder(spark, _shared_root(spark)), f"airgauge-{uuid.uuid4().hex}"
-        root.make_temporary(name)
-        path = root / name
-    return Folder(spark, path)
+    return Folder(spark, path) if path else Folder(spark, _shared_root(spark)).new_temporary()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, write them to shared scratch space and go on from the written table."""
-    path = work_folder(rows.sparkSession) / "rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Any]:
-    """:func:`materialize`, and the value of one aggregate expression over the written rows."""
-    written = materialize(rows)
-    return written, written.selectExpr(aggregate).first()[0]
+    table = work_folder(rows.sparkSession) / "rows"
+    rows.write.parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 
 
 @contextmanager

@@ -11,9 +11,10 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import texts, wall_time
+from airgauge.functions.clock import day_of, wall_time
 from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import Schema, conform, ddl, no_rows
 from airgauge.sources.scratch import cached
@@ -45,50 +46,49 @@ def check_commit(commit: str) -> str:
 
 
 class _FileTable:
-    """``partition`` is an expression with few values, such as a date, that splits a write into folders."""
+    """``by_day`` names a time column whose date splits every write into ``day=`` folders."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        partition: str | None = None,
-        file_format: str = "parquet",
-        **write_options: str,
+        self, folder: Folder, schema: Schema, by_day: str | None = None, file_format: str = "parquet", **options: str
     ):
-        self.spark = spark
-        self.folder = Folder(spark, path)
+        self.spark = folder.spark
+        self.folder = folder
         self.schema = schema
-        self._part = partition and f"coalesce(string({partition}), 'none') AS part"
+        self._by_day = by_day
         self._format = file_format
-        self._write_options = write_options
+        self._write_options = options
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall in."""
-        return [row.part for row in rows.selectExpr(self._part).distinct().collect()]
+    def _day(self) -> Column:
+        return F.coalesce(day_of(self._by_day).cast("string"), F.lit("none")).alias("day")
+
+    def _days_of(self, rows: DataFrame) -> list[str]:
+        """The calendar bounds how many there can be."""
+        return [row.day for row in rows.select(self._day()).distinct().collect()]
 
     def _publish(self, rows: DataFrame, name: str) -> None:
         rows = conform(rows, self.schema)
-        if self._part:
-            writer = rows.selectExpr("*", self._part).hint("rebalance", "part").write.partitionBy("part")
+        if self._by_day:
+            # Unlike repartitioning by day, rebalancing splits a large day over many tasks.
+            writer = rows.select("*", self._day()).hint("rebalance", "day").write.partitionBy("day")
         else:
             writer = rows.write
-        staged = f"_staged-{uuid.uuid4().hex}"
-        writer.save(self.folder / staged, self._format, **self._write_options)
+        staged = self.folder.new_staging()
+        writer.save(staged.path, self._format, **self._write_options)
         self.folder.publish(staged, name)
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _load(self, folders: list[Folder]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self.schema)
+        paths = [folder.path for folder in folders]
         return self.spark.read.load(paths, self._format, ddl(self.schema), recursiveFileLookup=True)
 
 
 class AppendTable(_FileTable):
-    """An append-only table with one folder per commit. Unpartitioned, it can adopt existing files."""
+    """An append-only table with one folder per commit. Unless split by day, it can adopt existing files."""
 
     def holds(self, commit: str) -> bool:
         """Whether an append with this commit id has succeeded."""
-        return self.folder.exists(f"commit={check_commit(commit)}")
+        return (self.folder / f"commit={check_commit(commit)}").exists()
 
     def append(self, rows: DataFrame, commit: str) -> None:
         """Add the rows, unless an append with this commit id has already succeeded."""
@@ -96,14 +96,18 @@ class AppendTable(_FileTable):
             self._publish(rows, f"commit={commit}")
 
     def append_new(self, rows: DataFrame, key: str, commit: str) -> None:
-        """Add those rows whose ``key`` the table lacks. Equal keys must fall in the same partition."""
-        if not self.holds(commit):
-            stored = self._read_partitions(self.partitions_of(rows)) if self._part else self.read()
-            self._publish(rows.join(stored.select(key), key, "left_anti"), f"commit={commit}")
+        """Add those rows whose ``key`` the table lacks. Rows with equal keys must fall on the same day."""
+        if self.holds(commit) or not self.folder.exists():
+            self.append(rows, commit)
+        elif self._by_day:
+            with cached(rows):
+                self.append(rows.join(self._read_days(self._days_of(rows)).select(key), key, "left_anti"), commit)
+        else:
+            self.append(rows.join(self.read().select(key), key, "left_anti"), commit)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._load([self.folder.path] if self.folder.exists() else [])
+        return self._load([self.folder] if self.folder.exists() else [])
 
     def read_commit(self, commit: str) -> DataFrame:
         """The rows that one commit added."""
@@ -111,31 +115,24 @@ class AppendTable(_FileTable):
 
     def read_between(self, column: str, after: datetime, before: datetime | None = None) -> DataFrame:
         """The rows whose time in ``column`` lies strictly between the bounds."""
-        upper = f" AND {column} < {wall_time(before)}" if before else ""
-        return self.read().where(f"{column} > {wall_time(after)}{upper}")
+        rows = self.read().where(F.col(column) > wall_time(after))
+        return rows.where(F.col(column) < wall_time(before)) if before else rows
 
-    def _read_partitions(self, parts: Collection[str]) -> DataFrame:
-        if not parts or not self.folder.exists():
-            return no_rows(self.spark, self.schema)
-        with_folders = ddl({**self.schema, "commit": "string", "part": "string"})
-        stored = self.spark.read.load(self.folder.path, self._format, with_folders)
-        return stored.where(f"part IN ({texts(parts)})").drop("commit", "part")
+    def _read_days(self, days: list[str]) -> DataFrame:
+        with_folders = ddl({**self.schema, "commit": "string", "day": "string"})
+        return self.spark.read.load(self.folder.path, self._format, with_folders).where(F.col("day").isin(days))
 
 
 class VersionedTable(_FileTable):
     """A table, with a single writer, whose rows can change.
 
-    Each write adds a numbered folder that holds the whole table or the partitions that changed; readers
-    take the newest copy of each partition. Superseded versions are removed only if this object wrote
-    them, and only after ``VERSIONS_KEPT`` further writes, so that running readers can finish.
+    Each write adds a folder ``v<number>-<extent>-<commit>`` that holds the ``full`` table or the ``days`` that
+    changed; readers take the newest copy of each day. A superseded version is removed only if it was written
+    in this run, and only after ``VERSIONS_KEPT`` further writes, so that running readers can finish.
     """
 
     VERSIONS_KEPT = 5
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self._written: set[str] = set()
-
     def holds(self, commit: str) -> bool:
         """Whether a version written with this commit id is present."""
         return check_commit(commit) in (version.split("-", 2)[2] for version in self._versions())
@@ -146,16 +143,16 @@ class VersionedTable(_FileTable):
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table now, for readers that do not use this class."""
-        return [self.folder / name for name in self._live(self._versions()).values()]
+        return [(self.folder / name).path for name in self._live(self._versions()).values()]
 
     def superseded_folders(self) -> list[str]:
         """Versions that the table no longer needs, for an operator or a lifecycle rule to remove."""
-        return [self.folder / name for name in self._superseded(self._versions())]
+        return [(self.folder / name).path for name in self._superseded(self._versions())]
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or some of its partitions; later writes do not change the result."""
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or some of its days, given as ``YYYY-MM-DD``."""
         live = self._live(self._versions())
-        return self._load([self.folder / name for part, name in live.items() if parts is None or part in parts])
+        return self._load([self.folder / name for day, name in live.items() if days is None or day in days])
 
     def replace(self, rows: DataFrame, commit: str) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -163,50 +160,53 @@ class VersionedTable(_FileTable):
             self._add_version(rows, "full", commit)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], commit: str) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``."""
+        """Rewrite the days that ``changes`` touch as ``combine(stored, changes)``."""
         if self.holds(commit):
             return
-        if not self._part or not self.exists():
+        if not self._by_day or not self.exists():
             self._add_version(combine(self.read(), changes), "full", commit)
             return
         with cached(changes):
-            if parts := self.partitions_of(changes):
-                self._add_version(combine(self.read(parts), changes), "part", commit)
+            if days := self._days_of(changes):
+                self._add_version(combine(self.read(days), changes), "days", commit)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], commit: str) -> None:
         """Insert ``rows``, one per key, in place of stored rows with equal keys; null equals null."""
 
         def newer_wins(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
-            return stored.join(changes, same_key, "left_anti").unionByName(conform(changes, self.schema))
+            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
+            kept = stored.alias("stored").join(changes.alias("changed"), same_key, "left_anti")
+            return kept.unionByName(conform(changes, self.schema))
 
         self.merge(rows, newer_wins, commit)
 
     def _versions(self) -> list[str]:
-        return [name for name in self.folder.names() if re.match(r"v\d{10}-(full|part)-", name)]
+        return [name for name in self.folder.names() if re.match(r"v\d{10}-(full|days)-", name)]
 
     def _live(self, versions: list[str]) -> dict[str, str]:
-        if not self._part:
+        """Where the newest copy of each day lies."""
+        if not self._by_day:
             return {"all": version for version in versions[-1:]}
         live: dict[str, str] = {}
         for version in reversed(versions):
-            for name in self.folder.names(version, prefix="part="):
-                live.setdefault(name.removeprefix("part="), f"{version}/{name}")
-            if version.split("-")[1] == "full":
+            for name in (self.folder / version).names(prefix="day="):
+                live.setdefault(name.removeprefix("day="), f"{version}/{name}")
+            if _is_full(version):
                 break
         return live
 
     def _superseded(self, versions: list[str]) -> list[str]:
         needed = {name.split("/")[0] for name in self._live(versions).values()}
-        needed.update([version for version in versions if version.split("-")[1] == "full"][-1:])
+        needed.update(list(filter(_is_full, versions))[-1:])
         return [version for version in versions if version not in needed]
 
     def _add_version(self, rows: DataFrame, extent: str, commit: str) -> None:
         versions = self._versions()
-        number = int(versions[-1].split("-")[0][1:]) + 1 if versions else 0
-        name = f"v{number:010d}-{extent}-{commit}"
-        self._publish(rows, name)
-        self._written.add(name)
-        for version in self._written.intersection(self._superseded([*versions, name][: -self.VERSIONS_KEPT])):
-            self.folder.discard(version)
-            self._written.remove(version)
+        number = int(versions[-1].split("-")[0].removeprefix("v")) + 1 if versions else 0
+        versions.append(f"v{number:010d}-{extent}-{commit}")
+        self._publish(rows, versions[-1])
+        self.folder.withdraw(self._superseded(versions[: -self.VERSIONS_KEPT]))
+
+
+def _is_full(version: str) -> bool:
+    return version.split("-")[1] == "full"

@@ -3,32 +3,30 @@
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import named
-from airgauge.functions.geo import AXES
-from airgauge.operators.skew import salted_join
+from airgauge.operators.joins import salted_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import work_folder
 from airgauge.sources.tables import AppendTable
-from airgauge.spatial.neighborhood import NEIGHBOR_KM, Neighborhood, other_position
+from airgauge.spatial.neighborhood import NEIGHBOR_KM, Neighborhood
 
 CHAINS = {"sensor_id": "string", "hops": "int", "anchor_id": "string"}
 
 
 def _next_ring(ring: DataFrame, inner: DataFrame, neighborhood: Neighborhood) -> DataFrame:
     """The neighbours of ``ring`` outside ``inner``, each with the smallest anchor that a neighbour offers."""
-    spots = (
+    best_offer = F.min("anchor_id").alias("anchor_id")
+    # A station that reaches all of a patch needs only the patch's best offer, not that of each spot in it.
+    spot = ["other_patch", "other_position"]
+    offers = (
         ring.join(neighborhood.members, "sensor_id")
-        .groupBy("patch", *AXES)
-        .agg(*named(anchor_id="min(anchor_id)"))
-        .selectExpr("patch AS other_patch", "false AS whole", "anchor_id", *other_position())
+        .groupingSets([spot, spot[:1]], *spot)
+        .agg(best_offer, (F.grouping("other_position") == 1).alias("whole"))
     )
-    # A station that reaches all of a patch needs only the patch's best offer, not each spot's.
-    patches = spots.groupBy("other_patch").agg(*named(whole="true", anchor_id="min(anchor_id)"))
-    offers = spots.unionByName(patches, allowMissingColumns=True)
     waiting = neighborhood.reach.join(inner, "sensor_id", "left_anti")
-    heard = salted_join(waiting, offers, ["other_patch", "whole"], "sensor_id").where(f"whole OR {neighborhood.is_near()}")
-    return heard.groupBy("sensor_id").agg(*named(anchor_id="min(anchor_id)"))
+    heard = salted_join(waiting, offers, ["other_patch", "whole"]).where(F.col("whole") | neighborhood.is_near())
+    return heard.groupBy("sensor_id").agg(best_offer)
 
 
 def shortest_chains(anchors: DataFrame, neighborhood: Neighborhood) -> DataFrame:
@@ -37,21 +35,21 @@ def shortest_chains(anchors: DataFrame, neighborhood: Neighborhood) -> DataFrame
     Each ring is written out once. Its neighbours can lie only in itself, the ring before or the next one,
     so a step never reads more than two rings.
     """
-    spark = anchors.sparkSession
-    rings = AppendTable(spark, work_folder(spark) / "rings", CHAINS)
-    found, previous = anchors.selectExpr("sensor_id", "sensor_id AS anchor_id"), rings.read()
+    rings = AppendTable(work_folder(anchors.sparkSession) / "rings", CHAINS)
+    found, previous = anchors.withColumn("anchor_id", F.col("sensor_id")), rings.read()
     for hops in count():
-        rings.append(found.selectExpr("*", f"{hops} AS hops"), str(hops))
+        rings.append(found.withColumn("hops", F.lit(hops)), str(hops))
         ring = rings.read_commit(str(hops))
         if ring.isEmpty():
-            return rings.read()
+            break
         found, previous = _next_ring(ring, ring.union(previous), neighborhood), ring
+    return rings.read()
 
 
 def analyzer_hops(spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOR_KM) -> DataFrame:
     """Find each station's shortest chain of 2 km links to a station with a working analyzer."""
     data = Dataset(spark, data_dir)
     stations = data.stations.select("sensor_id")
-    working = data.analyzer_hours.where("quality_flag = 'ok'").select("sensor_id").distinct()
+    working = data.analyzer_hours.where(F.col("quality_flag") == "ok").select("sensor_id").distinct()
     chains = shortest_chains(stations.join(working, "sensor_id"), Neighborhood(data.stations, radius_km))
     return stations.join(chains, "sensor_id", "left")

@@ -1,16 +1,13 @@
 """Pollution events: unhealthy sensor-hours that touch in time or, within an hour, in space."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import named
-from airgauge.functions.geo import AXES
 from airgauge.operators.components import connected_components
-from airgauge.operators.scoring import hourly_aqi
-from airgauge.reports.sensors import unhealthy_hours
+from airgauge.operators.scoring import hourly_aqi, unhealthy_hours
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
-from airgauge.spatial.neighborhood import NEIGHBOR_KM, Neighborhood, other_position
+from airgauge.spatial.neighborhood import NEIGHBOR_KM, Neighborhood
 
 
 def _links(hours: DataFrame, neighborhood: Neighborhood) -> DataFrame:
@@ -20,38 +17,43 @@ def _links(hours: DataFrame, neighborhood: Neighborhood) -> DataFrame:
     representative if any unhealthy station there is its neighbour, so links grow with the number of
     sensor-hours and not with its square.
     """
-    present = hours.join(neighborhood.members, "sensor_id").withColumnRenamed("patch", "other_patch")
-    representatives = materialize(present.groupBy("hour_start", "other_patch").agg(*named(b="min(node)")))
-    candidates = hours.join(neighborhood.reach, "sensor_id").join(representatives, ["hour_start", "other_patch"])
-    spots = present.selectExpr("hour_start AS spot_hour", "other_patch AS spot_patch", *other_position()).distinct()
-    has_neighbor = F.expr(f"hour_start = spot_hour AND other_patch = spot_patch AND {neighborhood.is_near()}")
-    in_doubt = candidates.where("NOT whole").groupBy("hour_start", "other_patch", "b", *AXES).agg(*named(node="min(node)"))
-    confirmed = in_doubt.join(spots, has_neighbor, "left_semi")
-    return candidates.where("whole").selectExpr("node AS a", "b").union(confirmed.select("node", "b"))
+    patch_hour = ["hour_start", "other_patch"]
+    present = hours.join(neighborhood.members, "sensor_id")
+    spots = materialize(present.groupBy(*patch_hour, "other_position").agg(F.min("node").alias("b")))
+    representatives = spots.groupBy(*patch_hour).agg(F.min("b").alias("b"))
+    candidates = hours.join(neighborhood.reach, "sensor_id").join(representatives, patch_hour)
+
+    certain = candidates.where("whole").select(F.col("node").alias("a"), "b")
+    in_doubt = candidates.where(~F.col("whole")).groupBy(*patch_hour, "b", "position").agg(F.min("node").alias("a"))
+    same_patch_hour = [F.col(f"doubt.{name}") == F.col(f"spot.{name}") for name in patch_hour]
+    confirmed = in_doubt.alias("doubt").join(spots.alias("spot"), [*same_patch_hour, neighborhood.is_near()], "semi")
+    return certain.union(confirmed.select("a", "b"))
 
 
 def find_events(hourly: DataFrame, neighborhood: Neighborhood) -> DataFrame:
     """One row per event. A sensor's consecutive hours form one node of the graph from the start."""
-    spell_id = "min(row_id) OVER (PARTITION BY sensor_id, spell) AS node"
-    numbered = unhealthy_hours(hourly).selectExpr("*", "monotonically_increasing_id() AS row_id")
-    hours = materialize(numbered.selectExpr("sensor_id", "hour_start", "aqi", spell_id))
-    return (
+    numbered = unhealthy_hours(hourly).withColumn("row_id", F.monotonically_increasing_id())
+    node = F.min("row_id").over(Window.partitionBy("sensor_id", "spell"))
+    hours = materialize(numbered.select("sensor_id", "hour_start", "aqi", node.alias("node")))
+    sensors = (
         hours.join(connected_components(_links(hours, neighborhood)), "node", "left")
-        .groupBy(*named(event="coalesce(component, node)"), "sensor_id")
-        .agg(*named(since="min(hour_start)", until="max(hour_start)", hours="count(*)", peak="max(aqi)"))
-        .groupBy("event")
+        .groupBy(F.coalesce("component", "node").alias("event"), "sensor_id")
         .agg(
-            *named(
-                first_hour="min(since)",
-                first_sensor="min_by(sensor_id, struct(since, sensor_id))",
-                last_hour="max(until)",
-                sensors="count(*)",
-                sensor_hours="sum(hours)",
-                peak_aqi="max(peak)",
-            )
+            F.min("hour_start").alias("since"),
+            F.max("hour_start").alias("until"),
+            F.count("*").alias("hours"),
+            F.max("aqi").alias("peak"),
         )
-        .drop("event")
     )
+    events = sensors.groupBy("event").agg(
+        F.min("since").alias("first_hour"),
+        F.min_by("sensor_id", F.struct("since", "sensor_id")).alias("first_sensor"),
+        F.max("until").alias("last_hour"),
+        F.count("*").alias("sensors"),
+        F.sum("hours").alias("sensor_hours"),
+        F.max("peak").alias("peak_aqi"),
+    )
+    return events.drop("event")
 
 
 def pollution_events(spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOR_KM) -> DataFrame:

@@ -2,9 +2,9 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import double, named
 from airgauge.functions.geo import EARTH_RADIUS_KM, distance_km, position
 from airgauge.operators.scoring import hourly_aqi
 from airgauge.sources.dataset import Dataset
@@ -13,49 +13,50 @@ from airgauge.spatial.neighborhood import NEIGHBOR_KM, located
 CELLS_PER_DEGREE = 100
 NEAREST_KM = 0.1
 
+_HALF_TURN = 180 * CELLS_PER_DEGREE
 _SPOT = ["latitude", "longitude"]
 
 
+def _cells_around(degrees: str, reach: Column | float) -> Column:
+    ends = (F.col(degrees) - reach, F.col(degrees) + reach)
+    return F.sequence(*(F.floor(end * CELLS_PER_DEGREE).cast("int") for end in ends))
+
+
 def cell_weights(spots: DataFrame, radius_km: float) -> DataFrame:
     """The grid cells whose centre lies within the radius of each spot, with the spot's ``weight`` there.
 
     Each spot lists the cells of its own bounding box. Columns wrap around at the date line, and a circle
     that holds a pole spans all of them.
     """
-    angle, half_turn = radius_km / EARTH_RADIUS_KM, 180 * CELLS_PER_DEGREE
-
-    def cells_around(degrees: str, reach: str) -> str:
-        return "sequence({}, {})".format(*(f"int(floor(({degrees} {sign} {reach}) * {CELLS_PER_DEGREE}))" for sign in "-+"))
-
-    rows = cells_around("latitude", double(math.degrees(angle)))
-    sine, parallel = double(math.sin(angle)), "cos(radians(latitude))"
-    columns = (
-        f"CASE WHEN {parallel} > {sine} THEN {cells_around('longitude', f'degrees(asin({sine} / {parallel}))')} "
-        f"ELSE sequence({-half_turn}, {half_turn - 1}) END"
-    )
-    centre = (f"({index} + 0.5D) / {CELLS_PER_DEGREE}" for index in ("cell_row", "cell_col"))
+    angle, parallel = radius_km / EARTH_RADIUS_KM, F.cos(F.radians("latitude"))
+    some_columns = _cells_around("longitude", F.degrees(F.asin(math.sin(angle) / parallel)))
+    all_columns = F.sequence(F.lit(-_HALF_TURN), F.lit(_HALF_TURN - 1))
+    centre = position(*((F.col(index) + 0.5) / CELLS_PER_DEGREE for index in ("cell_row", "cell_col")))
     return (
-        spots.selectExpr("*", f"explode({rows}) AS cell_row")
-        .where(f"cell_row >= {-half_turn // 2} AND cell_row < {half_turn // 2}")
-        .selectExpr("*", f"explode({columns}) AS unwrapped")
-        .selectExpr("*", f"pmod(unwrapped + {half_turn}, {2 * half_turn}) - {half_turn} AS cell_col")
-        .select("*", *named(**position(*_SPOT), **position(*centre, prefix="cell_")))
-        .selectExpr("*", f"{distance_km('', 'cell_')} AS km")
-        .where(f"km <= {double(radius_km)}")
-        .selectExpr(*_SPOT, "cell_row", "cell_col", f"1 / pow(greatest(km, {double(NEAREST_KM)}), 2) AS weight")
+        spots.withColumn("cell_row", F.explode(_cells_around("latitude", math.degrees(angle))))
+        .where(F.col("cell_row").between(-_HALF_TURN // 2, _HALF_TURN // 2 - 1))
+        .withColumn("cell_col", F.explode(F.when(parallel > math.sin(angle), some_columns).otherwise(all_columns)))
+        .withColumn("cell_col", F.pmod(F.col("cell_col") + _HALF_TURN, 2 * _HALF_TURN) - _HALF_TURN)
+        .withColumn("km", distance_km(position(*_SPOT), centre))
+        .where(F.col("km") <= radius_km)
+        .select(*_SPOT, "cell_row", "cell_col", (1 / F.greatest("km", F.lit(NEAREST_KM)) ** 2).alias("weight"))
     )
 
 
 def interpolate(hourly: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
     """The weighted AQI per hour and cell. Stations on one spot are added up before they are spread out."""
     places = located(stations).select("sensor_id", *_SPOT)
+    weight, sensors = F.col("weight"), F.col("sensors")
     return (
         hourly.join(places, "sensor_id")
         .groupBy("hour_start", *_SPOT)
-        .agg(*named(sensors="count(*)", aqi_sum="sum(aqi)"))
+        .agg(F.count("*").alias("sensors"), F.sum("aqi").alias("aqi_sum"))
         .join(cell_weights(places.select(*_SPOT).distinct(), radius_km), _SPOT)
         .groupBy("hour_start", "cell_row", "cell_col")
-        .agg(*named(sensors="int(sum(sensors))", aqi="sum(weight * aqi_sum) / sum(weight * sensors)"))
+        .agg(
+            F.sum(sensors).cast("int").alias("sensors"),
+            (F.sum(weight * F.col("aqi_sum")) / F.sum(weight * sensors)).alias("aqi"),
+        )
     )
 
 

@@ -1,44 +1,49 @@
 """Comparing what neighbouring stations measure."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import correlation, named
+from airgauge.functions.clock import HOUR, period_number
+from airgauge.functions.columns import correlation
 from airgauge.operators.readings import hourly_means
-from airgauge.operators.scoring import with_hour_no
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 from airgauge.spatial.neighborhood import NEIGHBOR_KM, Neighborhood
 
 MIN_SHARED_HOURS = 24
 
-_HOURS_PER_BLOCK = 168
+
+def _day_arrays(hours: DataFrame) -> DataFrame:
+    """Per sensor and ``day``, its number of ``hours`` and their 24 ``levels``, null where there is none."""
+    by_hour = F.map_from_entries(F.collect_list(F.struct(F.hour("hour_start"), "value")))
+    days = hours.groupBy("sensor_id", period_number("hour_start", 24 * HOUR).alias("day")).agg(by_hour.alias("by_hour"))
+    levels = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda hour: F.try_element_at("by_hour", hour))
+    return days.select("sensor_id", "day", F.size("by_hour").alias("hours"), levels.alias("levels"))
 
 
 def compare_neighbors(hours: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
     """The agreement of the hourly ``value`` of every two neighbours that share enough hours.
 
-    Series travel in arrays of a week, so a pair is shuffled once per week and not once per hour. Stations
+    Series travel in arrays of a day, so a pair is shuffled once per day and not once per hour. Stations
     with too few hours to qualify are never paired.
     """
-    in_slots = f"transform(sequence(0L, {_HOURS_PER_BLOCK - 1}L), slot -> try_element_at(by_slot, slot)) AS levels"
-    blocks = materialize(
-        with_hour_no(hours)
-        .groupBy("sensor_id", *named(block=f"hour_no div {_HOURS_PER_BLOCK}"))
-        .agg(*named(by_slot=f"map_from_entries(collect_list(struct(hour_no % {_HOURS_PER_BLOCK}, value)))"))
-        .selectExpr("sensor_id", "block", "size(by_slot) AS hours", in_slots)
-    )
-    qualified = blocks.groupBy("sensor_id").agg(*named(hours="sum(hours)")).where(f"hours >= {MIN_SHARED_HOURS}")
+    days = materialize(_day_arrays(hours))
+    qualified = days.groupBy("sensor_id").agg((F.sum("hours") >= MIN_SHARED_HOURS).alias("enough")).where("enough")
+    pairs = Neighborhood(stations.join(qualified, "sensor_id", "left_semi"), radius_km).pairs()
+    # Pairs are small but each brings much work, so they are spread over all cores whatever their size.
+    spread = pairs.repartition(hours.sparkSession.sparkContext.defaultParallelism, "sensor_a", "sensor_b")
     return (
-        Neighborhood(stations.join(qualified, "sensor_id", "left_semi"), radius_km)
-        .pairs()
-        .hint("rebalance")
-        .join(blocks.selectExpr("sensor_id AS sensor_a", "block", "levels AS a"), "sensor_a")
-        .join(blocks.selectExpr("sensor_id AS sensor_b", "block", "levels AS b"), ["sensor_b", "block"])
-        .selectExpr("sensor_a", "sensor_b", "distance_km", "inline(arrays_zip(a, b))")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("sensor_a", "sensor_b", "distance_km")
-        .agg(*named(shared_hours="count(*)", correlation=correlation("a", "b"), mean_abs_difference="avg(abs(a - b))"))
-        .where(f"shared_hours >= {MIN_SHARED_HOURS}")
+        spread.join(days.drop("hours").toDF("sensor_a", "day", "a"), "sensor_a")
+        .join(days.drop("hours").toDF("sensor_b", "day", "b"), ["sensor_b", "day"])
+        .select(*pairs.columns, F.inline(F.arrays_zip("a", "b")))
+        .dropna(subset=["a", "b"])
+        .groupBy(*pairs.columns)
+        .agg(
+            F.count("*").alias("shared_hours"),
+            correlation("a", "b").alias("correlation"),
+            F.avg(F.abs(F.col("a") - F.col("b"))).alias("mean_abs_difference"),
+        )
+        .where(F.col("shared_hours") >= MIN_SHARED_HOURS)
     )
 
 
@@ -46,4 +51,4 @@ def neighbor_correlation(spark: SparkSession, data_dir: str, radius_km: float =
     """Compare the hourly NO2 of stations within 2 km, to find redundant or disagreeing ones."""
     data = Dataset(spark, data_dir)
     hours = hourly_means(data.readings, data.limits, ["NO2"]).withColumnRenamed("data_no2", "value")
-    return compare_neighbors(hours.where("value IS NOT NULL"), data.stations, radius_km)
+    return compare_neighbors(hours.dropna(), data.stations, radius_km)

@@ -7,11 +7,11 @@ whose stations a place can reach in part.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from airgauge.functions.expressions import double, named
-from airgauge.functions.geo import AXES, chord_km, distance_km, position
-from airgauge.operators.skew import salted_join
+from airgauge.functions.geo import AXES, chord_km, distance_km, length, position
+from airgauge.operators.joins import lookup_join
 from airgauge.sources.scratch import materialize
 
 NEIGHBOR_KM = 2.0
@@ -22,55 +22,63 @@ _MARGIN = 1e-6
 
 def located(stations: DataFrame) -> DataFrame:
     """The stations that have both coordinates."""
-    return stations.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    return stations.where(F.isnotnull("latitude") & F.isnotnull("longitude"))
 
 
-def other_position() -> list[str]:
-    """A position's columns under the names that :meth:`Neighborhood.is_near` expects of the other side."""
-    return [f"{axis} AS other_{axis}" for axis in AXES]
+def _block(axis: str, shift: int = 0) -> Column:
+    """Blocks are four patches wide. A neighbour is at most two patches away, and so in one of two blocks."""
+    return F.shiftright(F.col("patch")[axis] + shift, 2)
+
+
+def _patches_in_reach(members: DataFrame, chord: float) -> DataFrame:
+    """Compare each station with the box around the stations of every patch nearby."""
+    boxes = members.groupBy("patch").agg(
+        F.struct(*(F.min(f"position.{axis}").alias(axis) for axis in AXES)).alias("low"),
+        F.struct(*(F.max(f"position.{axis}").alias(axis) for axis in AXES)).alias("high"),
+    )
+    for axis in AXES:
+        boxes = boxes.withColumn(f"block_{axis}", F.explode(F.sequence(_block(axis, -2), _block(axis, 2))))
+
+    own_block = {f"block_{axis}": _block(axis) for axis in AXES}
+    here, low, high = F.col("position"), F.col("low"), F.col("high")
+    beyond = [(low[axis] - here[axis], here[axis] - high[axis]) for axis in AXES]
+    nearest = length([F.greatest(*sides, F.lit(0.0)) for sides in beyond])
+    farthest = length([F.least(*sides) for sides in beyond])
+    return (
+        members.withColumns(own_block)
+        .join(boxes.withColumnRenamed("patch", "other_patch"), list(own_block))
+        .where(nearest <= chord * (1 + _MARGIN))
+        .select("sensor_id", "position", "other_patch", (farthest <= chord * (1 - _MARGIN)).alias("whole"))
+    )
 
 
 class Neighborhood:
     """An index of stations by place.
 
-    ``members`` has each located station's ``sensor_id``, position and ``patch``. ``reach`` has, for each
-    station, every ``other_patch`` that may hold a neighbour; it is ``whole`` if all its stations are such.
+    ``members`` has each located station's ``sensor_id``, ``other_position`` and ``other_patch``, named as its
+    neighbours see them. ``reach`` has each station's own ``position`` and every ``other_patch`` that may hold
+    a neighbour; the patch is ``whole`` if all its stations are such.
     """
 
     def __init__(self, stations: DataFrame, radius_km: float = NEIGHBOR_KM):
         self.radius_km = radius_km
         chord = chord_km(radius_km)
-        side = chord / math.sqrt(3) * (1 - 2 * _MARGIN)
-        patch = "struct(" + ", ".join(f"floor({axis} / {double(side)}) AS {axis}" for axis in AXES) + ") AS patch"
-        places = located(stations).select("sensor_id", *named(**position("latitude", "longitude")))
-        self.members = places.selectExpr("*", patch)
-
-        # A neighbour is at most two patches away along each axis, and so within two blocks of four patches.
-        boxes = self.members.groupBy("patch").agg(
-            *named(**{f"{end}_{axis}": f"{end}({axis})" for axis in AXES for end in ("min", "max")})
-        )
-        for axis in AXES:
-            blocks = f"sequence(shiftright(patch.{axis} - 2, 2), shiftright(patch.{axis} + 2, 2))"
-            boxes = boxes.selectExpr("*", f"explode({blocks}) AS block_{axis}")
-        own_block = {f"block_{axis}": f"shiftright(patch.{axis}, 2)" for axis in AXES}
-        nearest = " + ".join(f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D), 2)" for axis in AXES)
-        farthest = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in AXES)
-        self.reach = materialize(
-            self.members.select("*", *named(**own_block))
-            .join(boxes.withColumnRenamed("patch", "other_patch"), list(own_block))
-            .where(f"sqrt({nearest}) <= {double(chord * (1 + _MARGIN))}")
-            .selectExpr(*self.members.columns, "other_patch", f"sqrt({farthest}) <= {double(chord * (1 - _MARGIN))} AS whole")
-        )
+        side = chord / math.sqrt(len(AXES)) * (1 - 2 * _MARGIN)
+        patch = F.struct(*(F.floor(F.col("position")[axis] / side).alias(axis) for axis in AXES))
+        places = located(stations).select("sensor_id", position("latitude", "longitude").alias("position"))
+        members = materialize(places.withColumn("patch", patch))
+        self.members = members.withColumnsRenamed({"position": "other_position", "patch": "other_patch"})
+        self.reach = materialize(_patches_in_reach(members, chord))
 
-    def is_near(self) -> str:
-        """True if a position and an :func:`other_position` are within the radius."""
-        return f"{distance_km('', 'other_')} <= {double(self.radius_km)}"
+    def is_near(self) -> Column:
+        """True if ``position`` and ``other_position`` are within the radius."""
+        return distance_km("position", "other_position") <= self.radius_km
 
     def pairs(self) -> DataFrame:
         """Every two neighbours once, with ``distance_km``. Only for results that list the pairs themselves."""
-        others = self.members.selectExpr("sensor_id AS sensor_b", "patch AS other_patch", *other_position())
+        near = lookup_join(self.reach, self.members.withColumnRenamed("sensor_id", "sensor_b"), ["other_patch"])
         return (
-            salted_join(self.reach, others, ["other_patch"], "sensor_id")
-            .where(f"sensor_id < sensor_b AND {self.is_near()}")
-            .selectExpr("sensor_id AS sensor_a", "sensor_b", f"{distance_km('', 'other_')} AS distance_km")
+            near.withColumnRenamed("sensor_id", "sensor_a")
+            .where((F.col("sensor_a") < F.col("sensor_b")) & self.is_near())
+            .select("sensor_a", "sensor_b", distance_km("position", "other_position").alias("distance_km"))
         )

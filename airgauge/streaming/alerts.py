@@ -1,14 +1,14 @@
 """Alerts with hysteresis: raised when a sensor's AQI passes 150, cleared only at 100 or less."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import UNHEALTHY_ABOVE, Scheme
 from airgauge.functions.clock import LOCAL_ZONE
-from airgauge.functions.expressions import named
+from airgauge.functions.measures import POLLUTANTS
 from airgauge.operators.decode import decode
+from airgauge.operators.groups import running_totals
 from airgauge.operators.readings import with_sensor
-from airgauge.operators.scoring import score_readings
-from airgauge.operators.skew import in_ranges, with_chunk
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.scratch import cached, work_folder
@@ -26,95 +26,61 @@ ALERTS = {
     "peak_aqi": "int",
 }
 
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
-def _pieces(messages: DataFrame) -> DataFrame:
-    """Cut each chunk of a sensor's messages after every clearing message, and sum up the pieces.
-
-    ``held`` counts the messages that would keep an earlier alert open, ``readings`` those from the piece's
-    own first raising message on. A piece without one matters only at the head of its chunk.
-    """
-    raises, clears = f"aqi > {RAISE_ABOVE}", f"aqi <= {UNHEALTHY_ABOVE}"
-    arrival = "PARTITION BY sensor_id, chunk ORDER BY enqueued_time, message_id"
-    return (
-        with_chunk(in_ranges(messages, "sensor_id", "enqueued_time", "message_id"))
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({arrival}) AS position",
-            f"count_if({clears}) OVER ({arrival} {_EARLIER}) AS piece",
-            f"last(CASE WHEN {raises} THEN true WHEN {clears} THEN false END, true) OVER ({arrival}) AS alerted",
-        )
-        .where(f"piece = 0 OR alerted OR {clears}")
-        .groupBy("sensor_id", "chunk", "piece")
-        .agg(
-            *named(
-                raised_by="min_by(message_id, position) FILTER (WHERE alerted)",
-                raised_at="min_by(date_time, position) FILTER (WHERE alerted)",
-                cleared_at=f"max(date_time) FILTER (WHERE {clears})",
-                readings="count_if(alerted)",
-                peak_aqi="max(aqi)",
-                held=f"count_if(NOT {clears})",
-            )
-        )
-        .where("piece = 0 OR readings > 0")
-    )
-
 
 def advance_alerts(open_alerts: DataFrame, messages: DataFrame) -> DataFrame:
     """The alerts that were open before ``messages`` or are raised by them, as they stand afterwards.
 
-    Only pieces at the edge of a chunk are brought together per sensor. An alert that begins and ends
-    within a chunk gets a ``lane`` of its own, so a busy sensor's messages never meet in one task.
+    Clearing messages cut a sensor's messages into spells, and a spell's alert runs from its first raising
+    message to its end. Running totals find both, so no task has to step through a busy sensor's messages.
+    An open alert takes part as one message that stands for all it has counted and, having no arrival time,
+    comes first.
     """
-    before = open_alerts.selectExpr("*", "-1 AS chunk", "0L AS piece", "readings AS held")
-    in_order = f"ORDER BY chunk, piece {_EARLIER}"
-    return (
-        before.unionByName(_pieces(messages))
-        .selectExpr("*", "CASE WHEN piece > 0 AND cleared_at IS NOT NULL THEN raised_by END AS lane")
-        .selectExpr("*", f"count(cleared_at) OVER (PARTITION BY sensor_id, lane {in_order}) AS spell")
-        .selectExpr("*", f"count(raised_by) OVER (PARTITION BY sensor_id, lane, spell {in_order}) > 0 AS was_open")
-        .groupBy("sensor_id", "lane", "spell")
-        .agg(
-            *named(
-                raised_by="max(raised_by) FILTER (WHERE NOT was_open)",
-                raised_at="max(raised_at) FILTER (WHERE NOT was_open)",
-                cleared_at="max(cleared_at)",
-                readings="sum(if(was_open, held, readings))",
-                peak_aqi="max(peak_aqi)",
-                is_new="min(chunk) >= 0",
-            )
-        )
-        .where("raised_by IS NOT NULL")
-        .select(*ALERTS, "is_new")
+    as_message = {"raised_by": "message_id", "raised_at": "date_time", "peak_aqi": "aqi", "readings": "weight"}
+    earlier = open_alerts.drop("cleared_at").withColumnsRenamed(as_message)
+    steps = earlier.unionByName(messages.withColumn("weight", F.lit(1)), allowMissingColumns=True)
+
+    weight, counted = F.col("weight"), F.col("counted")
+    raises, clears = F.col("aqi") > RAISE_ABOVE, F.col("aqi") <= UNHEALTHY_ABOVE
+    numbered = running_totals(
+        steps, ["sensor_id"], ["enqueued_time", "message_id"], counted=weight, clearings=clears.cast("int")
     )
+    counted_before_raise = F.when(raises, counted - weight)
+    spells = numbered.groupBy("sensor_id", (F.col("clearings") - clears.cast("int")).alias("spell")).agg(
+        F.min_by("message_id", counted_before_raise).alias("raised_by"),
+        F.min_by("date_time", counted_before_raise).alias("raised_at"),
+        F.max(F.when(clears, F.col("date_time"))).alias("cleared_at"),
+        (F.max(F.when(~clears, counted)) - F.min(counted_before_raise)).alias("readings"),
+        F.max("aqi").alias("peak_aqi"),
+        F.bool_and(F.isnotnull("enqueued_time")).alias("is_new"),
+    )
+    return spells.where(F.col("peak_aqi") > RAISE_ABOVE).drop("spell")
 
 
 class Alerts(StreamJob):
     """Appends a ``raised`` and later a ``cleared`` event per alert, and keeps the open ones in a table."""
 
+    keeps_batch = True
+
     def __init__(self, home: Folder, scheme: Scheme, zone: str = LOCAL_ZONE):
         super().__init__(home)
-        self.events = AppendTable(home.spark, home / "alert_events", {"event": "string", **ALERTS})
-        self.open_alerts = VersionedTable(home.spark, home / "open_alerts", ALERTS)
+        self.events = AppendTable(home / "alert_events", {"event": "string", **ALERTS})
+        self.open_alerts = VersionedTable(home / "open_alerts", ALERTS)
         self.scheme = scheme
         self.zone = zone
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        scored = score_readings(with_sensor(decode(messages, self.zone)), self.scheme)
-        return first_deliveries(
-            scored.selectExpr("sensor_id", "enqueued_time", "message_id", "date_time", "general_aqi AS aqi")
-        )
+        scored = with_sensor(decode(messages, self.zone)).withColumn("aqi", self.scheme.aqi(POLLUTANTS))
+        return first_deliveries(scored.select("sensor_id", "enqueued_time", "message_id", "date_time", "aqi"))
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        happened = "array(CASE WHEN is_new THEN 'raised' END, CASE WHEN cleared_at IS NOT NULL THEN 'cleared' END)"
+        happened = F.array(F.when(F.col("is_new"), "raised"), F.when(F.isnotnull("cleared_at"), "cleared"))
         with cached(advance_alerts(self.open_alerts.read(), batch)) as alerts:
-            self.events.append(alerts.selectExpr("*", f"explode(array_compact({happened})) AS event"), commit)
-            self.open_alerts.replace(alerts.where("cleared_at IS NULL"), commit)
+            self.events.append(alerts.withColumn("event", F.explode(F.array_compact(happened))), commit)
+            self.open_alerts.replace(alerts.where(F.isnull("cleared_at")), commit)
 
     def read(self) -> DataFrame:
         """Every alert so far in its latest state."""
-        return self.events.read().where("event = 'cleared'").drop("event").unionByName(self.open_alerts.read())
+        return self.events.read().where(F.col("event") == "cleared").drop("event").unionByName(self.open_alerts.read())
 
 
 def stream_aqi_alerts(

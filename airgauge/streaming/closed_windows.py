@@ -1,22 +1,21 @@
 """Scores that are written once, when the watermark shows that their hour or day is complete."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgauge.functions.aqi import UNHEALTHY_ABOVE, Scheme, overall_aqi
-from airgauge.functions.clock import LOCAL_ZONE, as_wall_time
-from airgauge.functions.expressions import named, wall_time
+from airgauge.functions.aqi import UNHEALTHY_ABOVE, Scheme
+from airgauge.functions.clock import HOUR, LOCAL_ZONE, as_wall_time, clock_hour, day_of, wall_time
+from airgauge.functions.columns import aliased
 from airgauge.operators.decode import decode
 from airgauge.operators.readings import with_sensor
 from airgauge.operators.scoring import (
-    COMBINED_TOTALS,
     HOUR_TOTALS,
-    HOUR_TOTALS_SCHEMA,
     LOOKBACK_HOURS,
     MAXIMA,
+    all_totals,
+    combined_totals,
     hour_totals,
+    maxima,
     score_totals,
 )
 from airgauge.sources.dataset import Dataset
@@ -42,11 +41,15 @@ DAILY_SCORES = {
 }
 
 
-def _closed_hours(messages: DataFrame, zone: str, lateness: str, totals: dict[str, str]) -> DataFrame:
-    """Rows without a sensor stay in: Spark would move a filter on them in front of the watermark, and
-    neither unreadable messages nor the closing tick could then advance it."""
-    readings = with_watermark(decode(messages, zone), "date_time", lateness)
-    return readings.groupBy("sensor_id", F.window("event_time", "1 hour")).agg(*named(**totals))
+def _closed_hours(messages: DataFrame, zone: str, lateness: str, totals: list[Column]) -> DataFrame:
+    """Totals per sensor and hourly ``window``.
+
+    Rows without a sensor stay in: Spark would move a filter on them in front of the watermark, and neither
+    unreadable messages nor the closing tick could then advance it.
+    """
+    readings = decode(messages, zone).withColumn("hour_start", clock_hour("date_time"))
+    hours = with_watermark(readings, "date_time", lateness).groupBy("sensor_id", F.window("event_time", "1 hour"))
+    return hours.agg(*totals)
 
 
 class FinalScores(ClosingJob):
@@ -56,59 +59,60 @@ class FinalScores(ClosingJob):
     the last ten closed hours, which the job carries along.
     """
 
+    keeps_batch = True
+
     def __init__(self, home: Folder, stored: Table, scheme: Scheme, zone: str = LOCAL_ZONE):
         super().__init__(home)
-        self.scores = AppendTable(home.spark, home / "final_scores", FINAL_SCORES)
+        self.scores = AppendTable(home / "final_scores", FINAL_SCORES)
         self.stored = stored
         self.scheme = scheme
         self.zone = zone
-        self._carried = VersionedTable(home.spark, home / "recent_totals", HOUR_TOTALS_SCHEMA)
+        self._carried = VersionedTable(home / "recent_totals", HOUR_TOTALS)
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        hours = _closed_hours(messages, self.zone, "10 minutes", HOUR_TOTALS)
-        return hours.selectExpr("sensor_id", f"{as_wall_time('window.start')} AS hour_start", *HOUR_TOTALS)
+        hours = _closed_hours(messages, self.zone, "10 minutes", all_totals())
+        return hours.withColumn("hour_start", as_wall_time("window.start")).select(*HOUR_TOTALS)
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        first, last = batch.selectExpr("min(hour_start)", "max(hour_start)").first()
-        lookback = timedelta(hours=LOOKBACK_HOURS)
+        first, last = batch.agg(F.min("hour_start"), F.max("hour_start")).first()
+        lookback = LOOKBACK_HOURS * HOUR
         closed, carried = with_sensor(batch), self._carried.read()
-        stored = with_sensor(self.stored.read_between("date_time", first - lookback, last + timedelta(hours=1)))
         totals = (
-            carried.unionByName(hour_totals(stored))
-            .unionByName(closed.selectExpr("*", "true AS due"), allowMissingColumns=True)
+            carried.unionByName(hour_totals(self.stored.read_between("date_time", first - lookback, last + HOUR)))
+            .unionByName(closed.withColumn("due", F.lit(True)), allowMissingColumns=True)
             .repartition("sensor_id")
             .groupBy("sensor_id", "hour_start")
-            .agg(*named(**COMBINED_TOTALS, due="bool_or(due)"))
+            .agg(*aliased(combined_totals()), F.bool_or("due").alias("due"))
         )
         scored = score_totals(totals, self.scheme).where("due")
         self.scores.append(scored.withColumnRenamed("hour_start", "measure_window_end"), commit)
-        self._carried.replace(carried.unionByName(closed).where(f"hour_start > {wall_time(last - lookback)}"), commit)
+        in_reach = F.col("hour_start") > wall_time(last - lookback)
+        self._carried.replace(carried.unionByName(closed).where(in_reach), commit)
 
 
 class DailyScores(ClosingJob):
     """Chains two windows: closed hours are scored on their own maxima and then summed up per local day."""
 
+    keeps_batch = True
+
     def __init__(self, home: Folder, scheme: Scheme, zone: str = LOCAL_ZONE):
         super().__init__(home)
-        self.days = AppendTable(home.spark, home / "daily_scores", DAILY_SCORES)
+        self.days = AppendTable(home / "daily_scores", DAILY_SCORES)
         self.scheme = scheme
         self.zone = zone
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        aqi = overall_aqi(self.scheme.scores(no2="max_no2", so2="max_so2", co="max_co", o3="max_o3").values())
         return (
-            _closed_hours(messages, self.zone, "59 minutes", MAXIMA)
-            .selectExpr("sensor_id", "window", f"{aqi} AS aqi")
+            _closed_hours(messages, self.zone, "59 minutes", maxima())
+            .withColumn("aqi", self.scheme.aqi(MAXIMA))
             .groupBy("sensor_id", F.window("window", "1 day"))
             .agg(
-                *named(
-                    hours="count(*)",
-                    hours_over_100=f"count_if(aqi > {UNHEALTHY_ABOVE})",
-                    max_aqi="max(aqi)",
-                    mean_aqi="avg(aqi)",
-                )
+                F.count("*").alias("hours"),
+                F.count_if(F.col("aqi") > UNHEALTHY_ABOVE).alias("hours_over_100"),
+                F.max("aqi").alias("max_aqi"),
+                F.avg("aqi").alias("mean_aqi"),
             )
-            .selectExpr("*", f"date({as_wall_time('window.start')}) AS reading_date")
+            .withColumn("reading_date", day_of(as_wall_time("window.start")))
         )
 
     def write(self, batch: DataFrame, commit: str) -> None:

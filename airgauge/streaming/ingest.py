@@ -1,13 +1,14 @@
 """Ingest: four ways to turn the message stream into stored readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airgauge.functions.clock import LOCAL_ZONE
-from airgauge.functions.expressions import is_finite
+from airgauge.functions.clock import LOCAL_ZONE, day_of
+from airgauge.functions.columns import any_of, is_finite
 from airgauge.functions.measures import MEASURES, POLLUTANTS, Limits
 from airgauge.operators.decode import as_readings, decode, parse_bodies, with_entry_uid
-from airgauge.operators.readings import pick_one
+from airgauge.operators.readings import first_row
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import MESSAGES, READINGS, conform, ddl
@@ -17,7 +18,7 @@ from airgauge.streaming.job import Job, StreamJob, replay_log
 
 TRACED_READINGS = {**READINGS, "message_id": "bigint"}
 ACCEPTED = {**TRACED_READINGS, "body_bytes": "int"}
-QUARANTINE = {**MESSAGES, "sensor_id": "string", "verdict": "string"}
+QUARANTINE = {**MESSAGES, "sensor_id": "string", "verdict": "string", "body_bytes": "int"}
 ARCHIVE = {
     "message_id": "bigint",
     "device_time": "timestamp_ntz",
@@ -38,10 +39,6 @@ class Ingest(StreamJob):
     def plan(self, messages: DataFrame) -> DataFrame:
         return messages.select("enqueued_time", "body")
 
-    def take(self, batch: DataFrame, commit: str) -> None:
-        """The batch is read only once, so it is not worth caching."""
-        self.write(batch, commit)
-
     def write(self, batch: DataFrame, commit: str) -> None:
         self.readings.append(with_entry_uid(decode(batch, self.zone)), commit)
 
@@ -55,70 +52,75 @@ class DeduplicatingIngest(StreamJob):
 
     def __init__(self, home: Folder, zone: str = LOCAL_ZONE):
         super().__init__(home)
-        self.readings = AppendTable(home.spark, home / "readings", TRACED_READINGS, partition="date(date_time)")
+        self.readings = AppendTable(home / "readings", TRACED_READINGS, by_day="date_time")
         self.zone = zone
 
     def plan(self, messages: DataFrame) -> DataFrame:
         return with_entry_uid(decode(messages, self.zone, "device")).select(*TRACED_READINGS, "enqueued_time")
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        first_arrivals = pick_one(batch, ["entry_uid"], least="enqueued_time, message_id")
-        self.readings.append_new(first_arrivals, "entry_uid", commit)
+        self.readings.append_new(first_row(batch, ["entry_uid"], "enqueued_time", "message_id"), "entry_uid", commit)
 
 
-def verdict(limits: Limits) -> str:
+def verdict(limits: Limits) -> Column:
     """The first fault of a parsed message, or ``accepted``."""
-    faults = {
-        "empty_body": "coalesce(length(body), 0) = 0",
-        "not_json": "NOT is_object",
-        "no_device": "coalesce(sensor_id, '') = ''",
-        "no_pollutant": f"coalesce({', '.join(POLLUTANTS)}) IS NULL",
-        "not_finite": " OR ".join(f"NOT {is_finite(name)}" for name in MEASURES),
-        "out_of_range": " OR ".join(f"NOT {limits.within(name, name)}" for name in MEASURES),
-    }
-    return "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in faults.items()) + " ELSE 'accepted' END"
+    return (
+        F.when(F.zeroifnull(F.length("body")) == 0, "empty_body")
+        .when(~F.col("is_object"), "not_json")
+        .when(F.isnull("sensor_id") | (F.col("sensor_id") == ""), "no_device")
+        .when(F.coalesce(*POLLUTANTS).isNull(), "no_pollutant")
+        .when(any_of(~is_finite(name) for name in MEASURES), "not_finite")
+        .when(any_of(~limits.within(name, name) for name in MEASURES), "out_of_range")
+        .otherwise("accepted")
+    )
 
 
 class ValidatingIngest(StreamJob):
     """Stores each message once: decoded if it is sound, otherwise untouched in quarantine with the reason."""
 
+    keeps_batch = True
+
     def __init__(self, home: Folder, limits: Limits, zone: str = LOCAL_ZONE):
         super().__init__(home)
-        self.readings = AppendTable(home.spark, home / "readings", ACCEPTED, partition="date(date_time)")
-        self.quarantine = AppendTable(home.spark, home / "quarantine", QUARANTINE, partition="date(enqueued_time)")
+        self.readings = AppendTable(home / "readings", ACCEPTED, by_day="date_time")
+        self.quarantine = AppendTable(home / "quarantine", QUARANTINE, by_day="enqueued_time")
         self.limits = limits
         self.zone = zone
 
     def plan(self, messages: DataFrame) -> DataFrame:
         parsed = parse_bodies(messages, device_time=False)
-        judged = parsed.selectExpr("*", f"{verdict(self.limits)} AS verdict", "length(body) AS body_bytes")
-        readings = as_readings(judged, "enqueued_time", self.zone)
-        kept = [column for column in readings.columns if column != "body"]
-        return readings.selectExpr(*kept, "CASE WHEN verdict <> 'accepted' THEN body END AS body")
+        judged = parsed.withColumns({"verdict": verdict(self.limits), "body_bytes": F.length("body")})
+        rejected_body = F.when(F.col("verdict") != "accepted", F.col("body"))
+        return as_readings(judged, "enqueued_time", self.zone).withColumn("body", rejected_body)
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        accepted = batch.where("verdict = 'accepted'").select(*(name for name in ACCEPTED if name != "entry_uid"))
-        self.readings.append_new(with_entry_uid(accepted.distinct()), "message_id", commit)
-        rejected = batch.where("verdict <> 'accepted'").select(*QUARANTINE)
-        self.quarantine.append_new(rejected.distinct(), "message_id", commit)
+        is_accepted = F.col("verdict") == "accepted"
+        accepted = batch.where(is_accepted).drop("shard", "device_id", "body").distinct()
+        self.readings.append_new(with_entry_uid(accepted), "message_id", commit)
+        self.quarantine.append_new(batch.where(~is_accepted).select(*QUARANTINE).distinct(), "message_id", commit)
 
     def verdicts(self) -> DataFrame:
         """Both outputs together: what became of every message."""
-        accepted = self.readings.read().selectExpr("message_id", "'accepted' AS verdict", "sensor_id", "body_bytes")
-        return accepted.union(self.quarantine.read().selectExpr("message_id", "verdict", "sensor_id", "length(body)"))
+        columns = ["message_id", "verdict", "sensor_id", "body_bytes"]
+        accepted = self.readings.read().withColumn("verdict", F.lit("accepted"))
+        return accepted.select(columns).union(self.quarantine.read().select(columns))
 
 
 class Archive(Job):
     """Keeps the values as they were sent, in one folder per UTC device date, through Spark's file sink."""
 
+    def __init__(self, home: Folder):
+        super().__init__(home)
+        self.folder = home / "archive"
+
     def start(self, messages: DataFrame, **trigger) -> StreamingQuery:
         sent = parse_bodies(messages).withColumnsRenamed({name: name.lower() for name in POLLUTANTS})
-        rows = conform(sent.selectExpr("*", "date(device_time) AS reading_date"), ARCHIVE)
-        return self.writer(rows, trigger).start(self.home / "archive", "parquet", partitionBy="reading_date")
+        rows = conform(sent.withColumn("reading_date", day_of("device_time")), ARCHIVE)
+        return self.writer(rows, trigger).start(self.folder.path, "parquet", partitionBy="reading_date")
 
     def read(self) -> DataFrame:
         """The archive's committed files."""
-        return self.home.spark.read.schema(ddl(ARCHIVE)).parquet(self.home / "archive")
+        return self.home.spark.read.schema(ddl(ARCHIVE)).parquet(self.folder.path)
 
 
 def stream_ingest(
@@ -126,7 +128,7 @@ def stream_ingest(
 ) -> DataFrame:
     """Decode the message stream and append every reading to a readings table."""
     home = work_folder(spark, output)
-    job = Ingest(home, AppendTable(spark, home / "readings", READINGS))
+    job = Ingest(home, AppendTable(home / "readings", READINGS))
     replay_log(Dataset(spark, data_dir), job, slices)
     return job.readings.read()
 

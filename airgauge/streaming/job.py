@@ -1,28 +1,27 @@
 """What all streaming jobs share: checkpoints, replay-safe commit ids and a way to end the input."""
 
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from concurrent.futures import Future
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airgauge.functions.clock import as_event_time
-from airgauge.functions.expressions import wall_time
+from airgauge.functions.columns import ColumnOrName
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.hub import LogReplay
 from airgauge.sources.scratch import cached
 
 END_OF_INPUT = datetime(9000, 1, 1)
-BEFORE_END_OF_INPUT = f"enqueued_time < {wall_time(END_OF_INPUT)}"
 
 
-def with_watermark(rows: DataFrame, time: str, lateness: str) -> DataFrame:
+def with_watermark(rows: DataFrame, time: ColumnOrName, lateness: str) -> DataFrame:
     """Add ``event_time`` for a wall time and let rows lag behind its greatest value by ``lateness``."""
-    return rows.selectExpr("*", f"{as_event_time(time)} AS event_time").withWatermark("event_time", lateness)
+    return rows.withColumn("event_time", as_event_time(time)).withWatermark("event_time", lateness)
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -50,11 +49,11 @@ class Job(ABC):
             query.stop()
 
     def end_input(self) -> None:
-        """Declare that no message will follow those available now. Most jobs have nothing to do then."""
+        """Declare that no message will follow the next micro-batch. Most jobs have nothing to do then."""
 
     def writer(self, stream: DataFrame, trigger: dict) -> DataStreamWriter:
         """A writer for ``stream`` that records its progress in the job's checkpoint."""
-        writer = stream.writeStream.option("checkpointLocation", self.home / "checkpoint")
+        writer = stream.writeStream.option("checkpointLocation", (self.home / "checkpoint").path)
         return writer.trigger(**trigger) if trigger else writer
 
 
@@ -63,10 +62,17 @@ class StreamJob(Job):
 
     A batch gets the same commit id whenever it is replayed, and tables ignore commits they hold, so every
     write happens exactly once. A job that carries state in a table must write that table last.
+
+    With ``keeps_batch``, a batch is computed once and in full before it is written, and skipped if empty.
+    Plans with stateful operators require that, and a ``write`` that reads the batch often gains from it.
     """
 
     output_mode = "append"
-    before_batch: Callable[[DataFrame], None] | None = None
+    keeps_batch = False
+
+    def __init__(self, home: Folder):
+        super().__init__(home)
+        self.before_batch: list[Callable[[DataFrame], None]] = []
 
     @abstractmethod
     def plan(self, messages: DataFrame) -> DataFrame:
@@ -76,24 +82,24 @@ class StreamJob(Job):
     def write(self, batch: DataFrame, commit: str) -> None:
         """Store the results of one micro-batch."""
 
-    def take(self, batch: DataFrame, commit: str) -> None:
-        """Compute a batch once and in full, as stateful operators require, and write it unless it is empty."""
-        with cached(batch):
-            if batch.count():
-                self.write(batch, commit)
-
     def start(self, messages: DataFrame, **trigger) -> StreamingQuery:
+        # The query's id, which survives restarts, is known only once its first batch may already be running.
         query_id: Future[str] = Future()
-
-        def on_batch(batch: DataFrame, number: int) -> None:
-            if self.before_batch:
-                self.before_batch(batch)
-            self.take(batch, f"{query_id.result()}-{number}")
-
-        query = self.writer(self.plan(messages), trigger).outputMode(self.output_mode).foreachBatch(on_batch).start()
+        writer = self.writer(self.plan(messages), trigger).outputMode(self.output_mode)
+        query = writer.foreachBatch(lambda batch, number: self._take(batch, f"{query_id.result()}-{number}")).start()
         query_id.set_result(query.id)
         return query
 
+    def _take(self, batch: DataFrame, commit: str) -> None:
+        for prepare in self.before_batch:
+            prepare(batch)
+        if not self.keeps_batch:
+            self.write(batch, commit)
+            return
+        with cached(batch):
+            if batch.count():
+                self.write(batch, commit)
+
 
 class ClosingJob(StreamJob):
     """A job that holds results back until the stream's clock has passed them.
@@ -102,22 +108,24 @@ class ClosingJob(StreamJob):
     dated ``END_OF_INPUT``, without a body, over a side stream. The job is finished for good after that.
     """
 
+    def __init__(self, home: Folder):
+        super().__init__(home)
+        self._ticks = home / "ticks"
+
     def end_input(self) -> None:
-        if not self.home.exists("ticks/end"):
-            staged = f"ticks/_{uuid.uuid4().hex}"
-            self.home.write_text(staged, END_OF_INPUT.isoformat())
-            self.home.publish(staged, "ticks/end")
+        if "end" not in self._ticks.names():
+            self._ticks.publish_text("end", END_OF_INPUT.isoformat())
 
     def start(self, messages: DataFrame, **trigger) -> StreamingQuery:
-        self.home.make("ticks")
-        ticks = messages.sparkSession.readStream.text(self.home / "ticks")
-        dated = ticks.selectExpr("CAST(value AS timestamp_ntz) AS enqueued_time")
+        self._ticks.make()
+        ticks = messages.sparkSession.readStream.text(self._ticks.path)
+        dated = ticks.select(F.col("value").cast("timestamp_ntz").alias("enqueued_time"))
         return super().start(messages.unionByName(dated, allowMissingColumns=True), **trigger)
 
 
 def replay_log(data: Dataset, job: Job, slices: int | None = None) -> None:
     """Run a job over the stored message log to its end, stopping and resuming it between slices."""
-    replay = LogReplay(data.spark, data.path("hub_messages"), job.home / "replay", slices)
+    replay = LogReplay(data.location("hub_messages"), job.home / "replay", slices)
     for is_last in replay.releases():
         if is_last:
             job.end_input()

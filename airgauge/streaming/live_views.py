@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import Scheme
-from airgauge.functions.clock import LOCAL_ZONE, add_hours, as_event_time, as_wall_time, to_local
-from airgauge.functions.expressions import named, wall_time
+from airgauge.functions.clock import HOUR, LOCAL_ZONE, as_event_time, as_wall_time, to_local, wall_time
 from airgauge.functions.measures import Limits
 from airgauge.operators.decode import decode, parse_bodies
+from airgauge.operators.joins import lookup_join
 from airgauge.operators.readings import station_districts
 from airgauge.operators.scoring import as_score_rows, score_hour
-from airgauge.operators.skew import salted_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import SCORES
@@ -23,7 +22,6 @@ from airgauge.streaming.job import StreamJob, replay_log, with_watermark
 LATENESS = "1 minute"
 
 _WINDOW = {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz"}
-_WINDOW_BOUNDS = {"window_start": as_wall_time("window.start"), "window_end": as_wall_time("window.end")}
 
 LAST_HEARD = {
     **_WINDOW,
@@ -38,6 +36,7 @@ class _LiveView(StreamJob):
     """Upserts every changed row into ``view``. The watermark releases a window's state once it closes."""
 
     output_mode = "update"
+    keeps_batch = True
 
     def __init__(self, home: Folder, view: VersionedTable, keys: list[str], zone: str):
         super().__init__(home)
@@ -53,19 +52,23 @@ class _LiveView(StreamJob):
         self.view.upsert(batch, self._keys, commit)
 
 
+def _with_window_bounds(windows: DataFrame) -> DataFrame:
+    bounds = {"window_start": as_wall_time("window.start"), "window_end": as_wall_time("window.end")}
+    return windows.withColumns(bounds).drop("window")
+
+
 def _last_heard(arrivals: DataFrame) -> DataFrame:
     senders = parse_bodies(arrivals, device_time=False, measures=False)
-    hours = senders.groupBy(F.window("event_time", "1 hour"), "sensor_id")
-    return hours.agg(*named(max_date_time=as_wall_time("max(event_time)"))).select(
-        "sensor_id", "max_date_time", *named(**_WINDOW_BOUNDS, max_timestamp_trunc=_WINDOW_BOUNDS["window_start"])
-    )
+    latest = as_wall_time(F.max("event_time")).alias("max_date_time")
+    hours = _with_window_bounds(senders.groupBy(F.window("event_time", "1 hour"), "sensor_id").agg(latest))
+    return hours.withColumn("max_timestamp_trunc", F.col("window_start"))
 
 
 class LastHeard(_LiveView):
     """When each sensor was last heard from in each clock hour."""
 
     def __init__(self, home: Folder, zone: str = LOCAL_ZONE):
-        view = VersionedTable(home.spark, home / "last_heard", LAST_HEARD, partition="date(window_start)")
+        view = VersionedTable(home / "last_heard", LAST_HEARD, by_day="window_start")
         super().__init__(home, view, ["window_start", "sensor_id"], zone)
 
     def plan(self, messages: DataFrame) -> DataFrame:
@@ -75,15 +78,17 @@ class LastHeard(_LiveView):
 class LiveScores(_LiveView):
     """Matches the sensors heard in ``hour`` with their scores from a snapshot of the stored readings."""
 
-    def __init__(self, home: Folder, readings: DataFrame, hour: datetime | None, scheme: Scheme, zone: str = LOCAL_ZONE):
-        super().__init__(home, VersionedTable(home.spark, home / "live_scores", SCORES), ["sensor_id"], zone)
+    def __init__(
+        self, home: Folder, readings: DataFrame, hour: datetime | None, scheme: Scheme, zone: str = LOCAL_ZONE
+    ):
+        super().__init__(home, VersionedTable(home / "live_scores", SCORES), ["sensor_id"], zone)
         self.hour = hour
         self._snapshot = materialize(score_hour(readings, hour, scheme))
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        start, end = as_event_time(wall_time(self.hour)), as_event_time(add_hours(wall_time(self.hour), 1))
-        heard = _last_heard(self.arrivals(messages).where(f"event_time >= {start} AND event_time < {end}"))
-        return heard.join(self._snapshot, "sensor_id", "left")
+        start, time = wall_time(self.hour), F.col("event_time")
+        in_hour = self.arrivals(messages).where((time >= as_event_time(start)) & (time < as_event_time(start + HOUR)))
+        return _last_heard(in_hour).join(self._snapshot, "sensor_id", "left")
 
     def write(self, batch: DataFrame, commit: str) -> None:
         super().write(as_score_rows(batch), commit)
@@ -93,21 +98,18 @@ class DistrictMaxima(_LiveView):
     """The greatest valid CO and O3 values per district over eight hours, in windows an hour apart."""
 
     def __init__(self, home: Folder, stations: DataFrame, limits: Limits, zone: str = LOCAL_ZONE):
-        view = VersionedTable(home.spark, home / "district_maxima", DISTRICT_MAXIMA, partition="date(window_start)")
+        view = VersionedTable(home / "district_maxima", DISTRICT_MAXIMA, by_day="window_start")
         super().__init__(home, view, ["district", "window_start"], zone)
         self.districts = station_districts(stations)
         self.limits = limits
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        readings = decode(self.arrivals(messages), self.zone).select(
-            "message_id", "sensor_id", "event_time", *named(co=self.limits.valid("CO"), o3=self.limits.valid("O3"))
-        )
-        return (
-            salted_join(readings, self.districts, ["sensor_id"], "message_id")
+        valid = (self.limits.valid("CO").alias("co"), self.limits.valid("O3").alias("o3"))
+        readings = decode(self.arrivals(messages), self.zone).select("message_id", "sensor_id", "event_time", *valid)
+        return _with_window_bounds(
+            lookup_join(readings, self.districts, ["sensor_id"])
             .groupBy("district", F.window("event_time", "8 hours", "1 hour"))
-            .agg(*named(readings="count(*)", max_co="max(co)", max_o3="max(o3)"))
-            .select("*", *named(**_WINDOW_BOUNDS))
-            .drop("window")
+            .agg(F.count("*").alias("readings"), F.max("co").alias("max_co"), F.max("o3").alias("max_o3"))
         )
 
 
@@ -129,7 +131,7 @@ def stream_static_join(
 ) -> DataFrame:
     """Keep a live view of the stored scores of the sensors heard on the stream in the current hour."""
     data = Dataset(spark, data_dir)
-    job = LiveScores(work_folder(spark, output), data.readings, hour or data.latest_hour, data.scheme())
+    job = LiveScores(work_folder(spark, output), data.readings, data.current_hour(hour), data.scheme())
     replay_log(data, job, slices)
     return job.view.read()
 

@@ -1,13 +1,14 @@
 """Telling real NO2 peaks from sensor faults by whether other stations of the district see them too."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from airgauge.functions.clock import LOCAL_ZONE, epoch_micros, hour_number
-from airgauge.functions.expressions import named
+from airgauge.functions.clock import LOCAL_ZONE, MICROSECOND, MINUTE, period_number, wall_time
 from airgauge.functions.measures import Limits
 from airgauge.operators.decode import decode
+from airgauge.operators.groups import Groups, by_group_size
+from airgauge.operators.joins import lookup_join
 from airgauge.operators.readings import station_districts
-from airgauge.operators.skew import running_total, salted_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.scratch import cached, work_folder
@@ -15,9 +16,7 @@ from airgauge.sources.tables import AppendTable, VersionedTable
 from airgauge.streaming.job import ClosingJob, replay_log
 
 PEAK_ABOVE_PPB = 100
-
-_MINUTE = 60_000_000
-_REACH = 30 * _MINUTE
+REACH = 30 * MINUTE
 
 _PEAK = {
     "message_id": "bigint",
@@ -26,32 +25,36 @@ _PEAK = {
     "date_time": "timestamp_ntz",
     "data_no2": "float",
 }
-_TIMED_PEAK = {**_PEAK, "instant": "bigint"}
+_TIMED_PEAK = {**_PEAK, "enqueued_time": "timestamp_ntz"}
 VERDICTS = {**_PEAK, "witnesses": "int", "confirmed": "boolean"}
 
 
+def _with_vouching_sensors(peaks: DataFrame, districts: Groups) -> DataFrame:
+    peaks, time = districts.gather(peaks), F.col("enqueued_time")
+    vouched_until = F.lag("ends").over(Window.partitionBy("district", "sensor_id").orderBy("ends"))
+    steps = F.stack(F.lit(2), "starts", F.lit(1), "ends", F.lit(-1)).alias("enqueued_time", "change")
+    changes = (
+        peaks.groupBy("district", "sensor_id", period_number(time, 2 * REACH).alias("slot"))
+        .agg((F.min(time) - REACH).alias("starts"), (F.max(time) + (REACH + MICROSECOND)).alias("ends"))
+        .withColumn("starts", F.greatest("starts", vouched_until))
+        .select("district", "sensor_id", steps)
+    )
+    # A change has no message id, so it comes before the peaks of its instant.
+    timeline = peaks.withColumn("change", F.lit(0)).unionByName(changes, allowMissingColumns=True)
+    counted = districts.with_running_totals(timeline, [time, "message_id", "sensor_id"], vouching=F.col("change"))
+    return counted.where(F.isnotnull("message_id")).drop("change")
+
+
 def with_witnesses(peaks: DataFrame) -> DataFrame:
-    """Count, for each peak, the district's other sensors with a peak within 30 minutes of its ``instant``.
+    """Count, for each peak, the district's other sensors with a peak within 30 minutes of it.
 
-    Peaks are never paired up. A sensor vouches for the time around its peaks, and within one clock hour
+    Peaks are never paired up. A sensor vouches for the time around its peaks, and within a slot of one hour
     that time has no holes. Each such stretch adds 1 to its district where it starts and takes it back where
     it ends, so a running total gives the sensors that vouch for any instant, the peak's own among them.
     """
-    vouched_until = "lag(ends) OVER (PARTITION BY district, sensor_id ORDER BY ends)"
-    changes = (
-        peaks.groupBy("district", "sensor_id", *named(hour=hour_number("date_time")))
-        .agg(*named(starts=f"min(instant) - {_REACH}", ends=f"max(instant) + {_REACH} + 1"))
-        .selectExpr("district", f"greatest(starts, {vouched_until}) AS starts", "ends")
-        .selectExpr("district", "stack(2, starts, 1, ends, -1) AS (instant, change)")
-    )
-    timeline = (
-        changes.union(peaks.selectExpr("district", "instant", "0"))
-        .groupBy("district", "instant")
-        .agg(*named(change="sum(change)"))
-    )
-    vouching = running_total(timeline, ["district"], "instant", "change", bucket=f"instant div {_MINUTE}")
-    counts = vouching.selectExpr("district", "instant", "int(running - 1) AS witnesses", "running > 1 AS confirmed")
-    return salted_join(peaks, counts, ["district", "instant"], "message_id")
+    others = (F.col("vouching") - 1).cast("int")
+    counted = by_group_size(peaks, ["district"], _with_vouching_sensors)
+    return counted.withColumns({"witnesses": others, "confirmed": others > 0}).drop("vouching")
 
 
 class PeakConfirmation(ClosingJob):
@@ -59,27 +62,27 @@ class PeakConfirmation(ClosingJob):
 
     def __init__(self, home: Folder, stations: DataFrame, limits: Limits, zone: str = LOCAL_ZONE):
         super().__init__(home)
-        self.verdicts = AppendTable(home.spark, home / "verdicts", VERDICTS)
-        self.recent_peaks = VersionedTable(home.spark, home / "recent_peaks", {**_TIMED_PEAK, "judged": "boolean"})
+        self.verdicts = AppendTable(home / "verdicts", VERDICTS)
+        self.recent_peaks = VersionedTable(home / "recent_peaks", {**_TIMED_PEAK, "judged": "boolean"})
         self.districts = station_districts(stations)
         self.limits = limits
         self.zone = zone
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        instant = f"{epoch_micros('enqueued_time')} AS instant"
-        return decode(messages, self.zone).selectExpr("message_id", "sensor_id", "date_time", "data_no2", instant)
+        return messages.select("message_id", "enqueued_time", "body")
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        clock = batch.selectExpr("max(instant)").first()[0]
-        is_due = f"instant < {clock - _REACH}"
-        high = batch.where(f"{self.limits.valid('NO2')} > {PEAK_ABOVE_PPB}")
-        arrived = salted_join(high, self.districts, ["sensor_id"], "message_id").selectExpr("*", "false AS judged")
+        time, judged = F.col("enqueued_time"), F.col("judged")
+        clock = wall_time(batch.agg(F.max(time)).first()[0])
+        is_due = time < clock - REACH
+        high = decode(batch, self.zone).where(self.limits.valid("NO2") > PEAK_ABOVE_PPB)
+        arrived = lookup_join(high, self.districts, ["sensor_id"]).select(*_TIMED_PEAK, F.lit(False).alias("judged"))
         # A copy of a message arrives while the first is still among the recent peaks, and merges with it.
         known = self.recent_peaks.read().unionByName(arrived).groupBy(*_TIMED_PEAK)
-        with cached(known.agg(*named(judged="bool_or(judged)"))) as peaks:
-            self.verdicts.append(with_witnesses(peaks).where(f"NOT judged AND {is_due}"), commit)
-            can_match = peaks.where(f"instant >= {clock - 2 * _REACH}")
-            self.recent_peaks.replace(can_match.selectExpr(*_TIMED_PEAK, f"judged OR {is_due} AS judged"), commit)
+        with cached(known.agg(F.bool_or(judged).alias("judged"))) as peaks:
+            self.verdicts.append(with_witnesses(peaks).where(is_due & ~judged), commit)
+            can_match = peaks.where(time >= clock - 2 * REACH)
+            self.recent_peaks.replace(can_match.withColumn("judged", judged | is_due), commit)
 
 
 def stream_confirmed_exceedance(

@@ -1,14 +1,14 @@
 """The service: ingest and scheduled scoring side by side, on one stream and on existing tables."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airgauge.functions.aqi import LEGACY, Scheme
 from airgauge.functions.clock import LOCAL_ZONE, clock_hour
-from airgauge.functions.expressions import named, text
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.hub import LogReplay
@@ -38,33 +38,32 @@ class Service:
         zone: str = LOCAL_ZONE,
         run_minutes: float = RUN_MINUTES,
     ):
-        spark = home.spark
-        self._earlier = AppendTable(spark, home / "readings_before_stream", READINGS)
+        self._earlier = AppendTable(home / "readings_before_stream", READINGS)
         self._lock = threading.Lock()
-        self.ingest = Ingest(Folder(spark, home / "ingest"), readings, zone)
-        self.scoring = ScheduledScoring(
-            Folder(spark, home / "scoring"), self._earlier, scores, scheme, zone, run_minutes
-        )
-        self.ingest.before_batch = self.scoring.before_batch = self._set_aside_earlier_readings
+        self.ingest = Ingest(home / "ingest", readings, zone)
+        self.scoring = ScheduledScoring(home / "scoring", self._earlier, scores, scheme, zone, run_minutes)
+        for job in (self.ingest, self.scoring):
+            job.before_batch.append(self._set_aside_earlier_readings)
 
     def serve(self, messages: DataFrame, ingest_every: str = "1 minute", check_runs_every: str = "5 minutes") -> None:
         """Run until a job is stopped or fails; then stop the other too, and raise the failure."""
-        self._run(messages, {"processingTime": ingest_every}, {"processingTime": check_runs_every}, any)
+        self._run(messages, {"processingTime": ingest_every}, {"processingTime": check_runs_every}, ends_with=any)
 
     def catch_up(self, messages: DataFrame) -> None:
         """Process all messages available now, then stop. A failure of either job is raised."""
-        self._run(messages, {"availableNow": True}, {"availableNow": True}, all)
+        self._run(messages, {"availableNow": True}, {"availableNow": True}, ends_with=all)
 
     def end_input(self) -> None:
-        """Declare that no message will follow those available now, so that the last run takes place."""
+        """Declare that no message will follow the next micro-batch, so that the last run takes place."""
         self.scoring.end_input()
 
-    def _run(self, messages: DataFrame, ingest_trigger: dict, scoring_trigger: dict, is_over: Callable) -> None:
+    def _run(self, messages: DataFrame, ingest: dict, scoring: dict, ends_with: Callable[[Iterable], bool]) -> None:
         queries: list[StreamingQuery] = []
         try:
-            queries.append(self.ingest.start(messages, **ingest_trigger))
-            queries.append(self.scoring.start(messages, **scoring_trigger))
-            while not is_over([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+            queries.append(self.ingest.start(messages, **ingest))
+            queries.append(self.scoring.start(messages, **scoring))
+            # Waiting on each in turn raises a failure of one while the other is still running.
+            while not ends_with([query.awaitTermination(_POLL_SECONDS) for query in queries]):
                 pass
         finally:
             for query in queries:
@@ -72,7 +71,7 @@ class Service:
 
     def _set_aside_earlier_readings(self, batch: DataFrame) -> None:
         with self._lock:
-            if not self._earlier.holds("start") and (first := batch.selectExpr("min(enqueued_time)").first()[0]):
+            if not self._earlier.holds("start") and (first := batch.agg(F.min("enqueued_time")).first()[0]):
                 reachable = self.ingest.readings.read_between("date_time", self.scoring.lookback_start(first))
                 self._earlier.append(reachable, "start")
 
@@ -81,12 +80,14 @@ def census(readings: DataFrame, scores: DataFrame) -> DataFrame:
     """Rows, sensors and the peak NO2 or AQI per hour of both tables, to compare two runs cheaply."""
 
     def count(rows: DataFrame, name: str, time: str, level: str) -> DataFrame:
-        hours = rows.groupBy(*named(table_name=text(name), hour_start=clock_hour(time)))
-        return hours.agg(*named(row_count="count(*)", sensors="count(DISTINCT sensor_id)", peak=f"max(double({level}))"))
+        return rows.groupBy(F.lit(name).alias("table_name"), clock_hour(time).alias("hour_start")).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("sensor_id").alias("sensors"),
+            F.max(F.col(level).cast("double")).alias("peak"),
+        )
 
-    return count(readings, "readings", "date_time", "data_no2").union(
-        count(scores, "scores", "measure_window_end", "general_aqi")
-    )
+    of_readings = count(readings, "readings", "date_time", "data_no2")
+    return of_readings.union(count(scores, "scores", "measure_window_end", "general_aqi"))
 
 
 def ingest_and_score_service(
@@ -94,11 +95,10 @@ def ingest_and_score_service(
 ) -> DataFrame:
     """Rehearse the service on copies of the tables, stop and restart it midway, and take a census."""
     data, home = Dataset(spark, data_dir), work_folder(spark, output)
-    readings = AppendTable(spark, home / "readings", READINGS)
-    scores = AppendTable(spark, home / "scores", SCORE_HISTORY)
+    readings, scores = AppendTable(home / "readings", READINGS), AppendTable(home / "scores", SCORE_HISTORY)
     readings.append(data.readings, "existing")
     scores.append(data.score_history, "existing")
-    replay = LogReplay(spark, data.path("hub_messages"), home / "replay", slices, at_least=2)
+    replay = LogReplay(data.location("hub_messages"), home / "replay", slices, at_least=2)
     for is_last in replay.releases():
         service = Service(home, readings, scores, data.scheme(), zone)
         if is_last:

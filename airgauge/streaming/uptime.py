@@ -1,18 +1,18 @@
 """Each device's spells of being online."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from airgauge.functions.clock import epoch_micros
-from airgauge.functions.expressions import named, wall_time
+from airgauge.functions.clock import MINUTE, period_number, wall_time
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.scratch import cached, work_folder
 from airgauge.sources.tables import AppendTable, VersionedTable
 from airgauge.streaming.job import StreamJob, first_deliveries, replay_log
 
-SILENT_AFTER_MINUTES = 90
+SILENT_AFTER = 90 * MINUTE
 
 SESSIONS = {
     "device_id": "string",
@@ -23,28 +23,29 @@ SESSIONS = {
 }
 
 
-def advance_sessions(open_sessions: DataFrame, messages: DataFrame, clock: datetime, gap_minutes: int) -> DataFrame:
+def advance_sessions(open_sessions: DataFrame, messages: DataFrame, clock: datetime, gap: timedelta) -> DataFrame:
     """Extend the open sessions by ``messages`` and mark those that have gone silent by ``clock``.
 
     No gap fits inside a slot of its own length, so messages are first reduced to one row per device and
     slot. Only those rows are sorted, however many messages a device sends.
     """
-    gap = f"INTERVAL {gap_minutes} MINUTES"
+    time, start, end = F.col("enqueued_time"), F.col("session_start"), F.col("session_end")
     slots = (
-        messages.where("device_id IS NOT NULL")
-        .groupBy("device_id", *named(slot=f"floor({epoch_micros('enqueued_time')} / {gap_minutes * 60e6}D)"))
-        .agg(*named(session_start="min(enqueued_time)", session_end="max(enqueued_time)", messages="count(*)"))
+        messages.where(F.isnotnull("device_id"))
+        .groupBy("device_id", period_number(time, gap).alias("slot"))
+        .agg(F.min(time).alias("session_start"), F.max(time).alias("session_end"), F.count("*").alias("messages"))
     )
-    in_order = "PARTITION BY device_id ORDER BY session_start, session_end"
-    heard_until = f"max(session_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_order = Window.partitionBy("device_id").orderBy(start, end)
+    heard_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         open_sessions.drop("went_silent")
         .unionByName(slots.drop("slot"))
-        .selectExpr("*", f"session_start > {heard_until} + {gap} AS after_gap")
-        .selectExpr("*", f"count_if(after_gap) OVER ({in_order}) AS session")
+        .withColumn("after_gap", start > heard_until + gap)
+        .withColumn("session", F.count_if("after_gap").over(in_order))
         .groupBy("device_id", "session")
-        .agg(*named(session_start="min(session_start)", session_end="max(session_end)", messages="sum(messages)"))
-        .selectExpr("*", f"{wall_time(clock)} > session_end + {gap} AS went_silent")
+        .agg(F.min(start).alias("session_start"), F.max(end).alias("session_end"), F.sum("messages").alias("messages"))
+        .withColumn("went_silent", wall_time(clock) > end + gap)
+        .drop("session")
     )
 
 
@@ -54,20 +55,26 @@ class Uptime(StreamJob):
     Spark's session windows would hide the sessions that are still going on; these stay readable in ``online``.
     """
 
-    def __init__(self, home: Folder, gap_minutes: int = SILENT_AFTER_MINUTES):
+    keeps_batch = True
+
+    def __init__(self, home: Folder, gap: timedelta = SILENT_AFTER):
         super().__init__(home)
-        self.silences = AppendTable(home.spark, home / "ended_sessions", SESSIONS)
-        self.online = VersionedTable(home.spark, home / "open_sessions", SESSIONS)
-        self.gap_minutes = gap_minutes
+        self.silences = AppendTable(home / "ended_sessions", SESSIONS)
+        self.online = VersionedTable(home / "open_sessions", SESSIONS)
+        self.gap = gap
 
     def plan(self, messages: DataFrame) -> DataFrame:
         return first_deliveries(messages.select("message_id", "device_id", "enqueued_time"))
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        clock = batch.selectExpr("max(enqueued_time)").first()[0]
-        with cached(advance_sessions(self.online.read(), batch, clock, self.gap_minutes)) as sessions:
+        clock = batch.agg(F.max("enqueued_time")).first()[0]
+        with cached(advance_sessions(self.online.read(), batch, clock, self.gap)) as sessions:
             self.silences.append(sessions.where("went_silent"), commit)
-            self.online.replace(sessions.where("NOT went_silent"), commit)
+            self.online.replace(sessions.where(~F.col("went_silent")), commit)
+
+    def read(self) -> DataFrame:
+        """Every session so far, ended or not."""
+        return self.silences.read().unionByName(self.online.read())
 
 
 def stream_uptime_sessions(
@@ -76,4 +83,4 @@ def stream_uptime_sessions(
     """Track each device's spells of being online, and notice 90 minutes of silence."""
     job = Uptime(work_folder(spark, output))
     replay_log(Dataset(spark, data_dir), job, slices)
-    return job.silences.read().union(job.online.read())
+    return job.read()

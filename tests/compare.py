@@ -1,57 +1,65 @@
 """Comparing results with one another and with their SQL definitions."""
 
-import math
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airgauge.catalog import Query, sql_definition
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return pa.table(connection.sql(statement).arrow())
 
 
-def _order(row: tuple) -> tuple:
-    """Exact values decide first, so that rounding cannot pair the wrong rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+def sql_frame(statement: str, data_dir: str | Path) -> pd.DataFrame:
+    """:func:`run_sql` for pandas."""
+    return run_sql(statement, data_dir).to_pandas()
 
 
-def _same(actual, expected) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or math.isnan(actual) and math.isnan(expected)
-    return actual == expected
+def _in_order(result: DataFrame | pa.Table) -> pa.Table:
+    """Exact values decide first, so that rounding cannot pair the wrong rows."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    sortable = (field for field in table.schema if not pa.types.is_nested(field.type))
+    fields = sorted(sortable, key=lambda field: field.type == pa.float64())
+    return table.sort_by([(field.name, "ascending") for field in fields])
 
 
-def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
-    """A result's rows as tuples, in a fixed order."""
-    if isinstance(result, DataFrame):
-        result = result.toArrow()
-    if isinstance(result, pa.Table):
-        result = zip(*(column.to_pylist() for column in result.columns))
-    return sorted(map(tuple, result), key=_order)
+def _agree(actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> np.ndarray:
+    if actual.type != pa.float64():
+        return np.array([a == b for a, b in zip(actual.to_pylist(), expected.to_pylist())])
+    close = np.isclose(actual.to_numpy(), expected.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+    return close & (actual.is_null().to_numpy() == expected.is_null().to_numpy())
 
 
-def assert_same_rows(actual, expected) -> None:
-    """Both hold the same rows equally often, in any order and with doubles equal up to rounding."""
-    actual, expected = rows_of(actual), rows_of(expected)
-    for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"\n   got {got}\nwanted {wanted}"
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Both have the same columns, types and rows, in any row order and with doubles equal up to rounding."""
+    actual, expected = _in_order(actual), _in_order(expected)
+    columns = [list(zip(table.schema.names, table.schema.types)) for table in (actual, expected)]
+    assert columns[0] == columns[1], f"\n   got {columns[0]}\nwanted {columns[1]}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            wrong = np.flatnonzero(~_agree(actual[name], expected[name]))
+            got, wanted = (table.take(wrong[:1]).to_pylist() for table in (actual, expected))
+            assert not len(wrong), f"{name} differs in {len(wrong)} rows\n   got {got}\nwanted {wanted}"
 
 
-def assert_matches_definition(result: DataFrame, job: Query, data_dir: str) -> None:
-    """The result has the columns, types and rows that the job's SQL definition gives."""
-    actual, expected = result.toArrow(), run_sql(sql_definition(job), data_dir)
-    columns = [list(zip(table.schema.names, table.schema.types)) for table in (actual, expected)]
-    assert columns[0] == columns[1], f"\n   got {columns[0]}\nwanted {columns[1]}"
-    assert_same_rows(actual, expected)
+def assert_matches_definition(result: DataFrame, job: Query, data_dir: str | Path) -> None:
+    """The result is what the job's SQL definition gives."""
+    assert_same_table(result, run_sql(sql_definition(job), data_dir))
+
+
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    """A small result holds exactly these rows, in any order."""
+    got, wanted = Counter(map(tuple, actual.collect())), Counter(expected)
+    assert got == wanted, f"\nsurplus {list((got - wanted).elements())}\nmissing {list((wanted - got).elements())}"
