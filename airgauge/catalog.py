@@ -21,6 +21,11 @@ def jobs() -> dict[str, Query]:
     return {name: getattr(package, name) for package in PACKAGES for name in package.__all__}
 
 
+def summary(job: Query) -> str:
+    """What a job does, in one line."""
+    return inspect.getdoc(job).splitlines()[0]
+
+
 def sql_definition(job: Query) -> str | None:
     """A DuckDB statement for the job's result, written for clarity and not for scale; None if there is none.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airgauge.functions.clock import HOUR, wall_time
 from airgauge.functions.measures import Limits
 from airgauge.models.linear import LinearModel, fit_regression
-from airgauge.operators.readings import by_sensor_hour, valid_values
+from airgauge.operators.readings import analyzer_levels, by_sensor_hour, valid_values
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 
@@ -22,12 +22,6 @@ _SMALL_ERROR_PPB = 3.0
 _CONDITIONS = ("temp", "humidity", "data_o3")
 
 
-def analyzer_levels(analyzer_hours: DataFrame, *columns: str) -> DataFrame:
-    """Per station and hour, the mean of the distinct sound values that its analyzer issued in each column."""
-    sound = analyzer_hours.where(F.col("quality_flag") == "ok").groupBy("sensor_id", "hour_start")
-    return sound.agg(*(F.try_divide(F.sum_distinct(name), F.count_distinct(name)).alias(name) for name in columns))
-
-
 def _sensor_hours(readings: DataFrame, limits: Limits) -> DataFrame:
     """Hourly means, and a ``level`` of NO2 without the hour's top value if that is twice the others' mean."""
     mean, top = F.avg("data_no2"), F.max("data_no2")
@@ -59,7 +53,7 @@ def calibrate(
     The correction is linear in the level, weather, ozone and device model. Each fit weighs an hour down by
     its error under the previous one, so that remaining spikes and bad labels have little say.
     """
-    labels = analyzer_levels(analyzer_hours, "ref_no2").withColumnRenamed("ref_no2", "label_no2")
+    labels = analyzer_levels(analyzer_hours, ["NO2"]).drop("pollutant").withColumnRenamed("true_level", "label_no2")
     hours = materialize(
         _sensor_hours(readings, limits)
         .join(stations.select("sensor_id", "device_model"), "sensor_id", "left")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from airgauge.functions.columns import aliased, sum_of
 from airgauge.functions.measures import POLLUTANTS, Limits
+from airgauge.operators.groups import distinct_by_group
 from airgauge.operators.joins import lookup_join
-from airgauge.operators.readings import READING_ID, valid_values
+from airgauge.operators.readings import READING_ID, valid_values, with_short_uid
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 
@@ -33,8 +34,9 @@ def ozone_response(readings: DataFrame, limits: Limits, min_readings: int = 30)
         # A perfect fit can leave a rounding error below zero.
         "rmse": F.sqrt(F.abs(oo - temp_slope * ot - humidity_slope * oh)),
     }
-    complete = valid_values(readings, limits, ["O3", "temperature", "humidity"]).dropna().distinct()
-    return complete.groupBy("sensor_id").agg(*aliased(fit)).where(F.col("readings") >= min_readings)
+    complete = valid_values(readings, limits, ["O3", "temperature", "humidity"]).dropna()
+    once = distinct_by_group(with_short_uid(complete), ["sensor_id"])
+    return once.groupBy("sensor_id").agg(*aliased(fit)).where(F.col("readings") >= min_readings)
 
 
 def _mix_models(complete: DataFrame, min_readings: int) -> DataFrame:
@@ -59,7 +61,7 @@ def anomaly_scores(readings: DataFrame, limits: Limits, min_readings: int = 50)
     With the covariance matrix factored once per sensor, a reading's distance is a sum of four squares and
     cannot come out negative.
     """
-    complete = materialize(valid_values(readings, limits, POLLUTANTS).dropna().distinct())
+    complete = materialize(distinct_by_group(valid_values(readings, limits, POLLUTANTS).dropna(), ["sensor_id"]))
     rows = lookup_join(complete, materialize(_mix_models(complete, min_readings)), ["sensor_id"])
     for i, name in enumerate(_MIX):
         expected = F.col(f"mean_{i}") + sum(F.col(f"factor_{i}_{k}") * F.col(f"surprise_{k}") for k in range(i))

@@ -192,3 +192,12 @@ def by_group_size(
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **amounts: Column) -> DataFrame:
     """:meth:`Groups.with_running_totals` by whichever method suits each group."""
     return by_group_size(rows, keys, lambda part, groups: groups.with_running_totals(part, order, **amounts))
+
+
+def distinct_by_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``distinct`` that keeps each ordinary group in one partition.
+
+    A plain ``distinct`` scatters a group over all partitions, so that a later aggregation per group finds
+    nothing to combine and shuffles every row again.
+    """
+    return by_group_size(rows, keys, lambda part, groups: groups.gather(part).distinct())

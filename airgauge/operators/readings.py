@@ -22,11 +22,27 @@ def station_districts(stations: DataFrame) -> DataFrame:
     return stations.where(F.isnotnull("district")).select("sensor_id", "district")
 
 
+def analyzer_levels(analyzer_hours: DataFrame, pollutants: Iterable[str]) -> DataFrame:
+    """Per station, hour and ``pollutant``, the ``true_level``: the mean of the distinct sound analyzer values."""
+    key = ["sensor_id", "hour_start"]
+    sound = analyzer_hours.where(F.col("quality_flag") == "ok")
+    values = sound.select(*key, stacked({name: f"ref_{name.lower()}" for name in pollutants}, "pollutant"))
+    return values.dropna().distinct().groupBy(*key, "pollutant").agg(F.avg("value").alias("true_level"))
+
+
 def valid_values(readings: DataFrame, limits: Limits, measures: Iterable[str] = MEASURES) -> DataFrame:
     """The identity and given measures of each reading that names its sensor, with invalid values as null."""
     return with_sensor(readings).select(*READING_ID, *(limits.valid(name).alias(MEASURES[name]) for name in measures))
 
 
+def with_short_uid(readings: DataFrame) -> DataFrame:
+    """Replace ``entry_uid`` by a 64-bit hash of it, which more than halves the shuffle that removes replays.
+
+    The hash only has to tell apart rows that already agree in their sensor, time and values.
+    """
+    return readings.withColumn("entry_uid", F.xxhash64("entry_uid"))
+
+
 def one_row_per_value(rows: DataFrame, keep: Iterable[str], measures: Iterable[str], label: str) -> DataFrame:
     """Unpivot measure columns into ``label`` and ``value``, leaving out nulls."""
     return rows.select(*keep, stacked({name: MEASURES[name] for name in measures}, label)).where(F.isnotnull("value"))

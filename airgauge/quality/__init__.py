@@ -1,11 +1,15 @@
 """Checks on the network itself: its messages, its coverage and its sensor channels."""
 
+from airgauge.quality.accuracy import analyzer_agreement
 from airgauge.quality.channels import spike_outliers, stuck_channels
+from airgauge.quality.clocks import device_clock_offsets
 from airgauge.quality.coverage import registry_reconcile, reporting_gaps, station_completeness
 from airgauge.quality.messages import delivery_delay, hub_throughput, payload_key_audit, zero_fill_bias
 
 __all__ = [
+    "analyzer_agreement",
     "delivery_delay",
+    "device_clock_offsets",
     "hub_throughput",
     "payload_key_audit",
     "registry_reconcile",

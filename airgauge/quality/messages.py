@@ -7,10 +7,11 @@ from airgauge.functions.clock import clock_hour, seconds_between
 from airgauge.functions.columns import first_match, is_finite, is_missing, stacked
 from airgauge.functions.measures import MEASURES
 from airgauge.operators.decode import body_text, parse_bodies, with_json_object
-from airgauge.operators.groups import Groups, by_group_size, nearest_rank
+from airgauge.operators.groups import Groups, by_group_size, distinct_by_group, nearest_rank
 from airgauge.operators.readings import first_row, with_sensor
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.schemas import BODY
+from airgauge.sources.scratch import materialize
 
 LATE_AFTER_SECONDS = 600
 
@@ -46,7 +47,7 @@ def top_level_keys(messages: DataFrame) -> DataFrame:
 
 def key_usage(messages: DataFrame) -> DataFrame:
     """How many messages and devices use each key with each type of value, and since when."""
-    once = messages.select("message_id", "device_id", "enqueued_time", "body").distinct()
+    once = distinct_by_group(messages.select("message_id", "device_id", "enqueued_time", "body"), ["device_id"])
     return (
         top_level_keys(once)
         .groupBy("json_key", "json_type")
@@ -63,23 +64,23 @@ def key_usage(messages: DataFrame) -> DataFrame:
 def delays(messages: DataFrame) -> DataFrame:
     """Per sender, exact statistics of arrival time minus device time, in seconds."""
     delay = F.col("delay")
-    positions = {"min": lambda _: F.lit(1), "median": nearest_rank(50), "p95": nearest_rank(95), "max": nearest_rank(100)}
-
-    def summarize(sent: DataFrame, senders: Groups) -> DataFrame:
-        timed = parse_bodies(sent, measures=False).withColumn("delay", seconds_between("device_time", "enqueued_time"))
-        once = senders.gather(timed.select("device_id", "message_id", delay)).distinct()
-        counts = once.groupBy(F.col("device_id").alias("sender")).agg(
-            F.count("*").alias("messages"),
-            F.count(delay).alias("timed"),
-            F.count_if(delay > LATE_AFTER_SECONDS).alias("late"),
-            F.count_if(delay < 0).alias("ahead"),
-        )
-        ranks = senders.order_statistics(once, ["delay"], **positions)
-        return ranks.join(counts, F.col("device_id").eqNullSafe(F.col("sender")))
-
-    seconds = (delay[name].alias(f"{name}_delay_s") for name in positions)
-    summary = by_group_size(messages, ["device_id"], summarize)
-    return summary.select("device_id", "messages", "timed", *seconds, "late", "ahead")
+    timed = parse_bodies(messages, measures=False).withColumn("delay", seconds_between("device_time", "enqueued_time"))
+    once = materialize(timed.select("device_id", "message_id", delay).distinct().drop("message_id"))
+    totals = once.groupBy(F.col("device_id").alias("sender")).agg(
+        F.count("*").alias("messages"),
+        F.count(delay).alias("timed"),
+        F.min(delay).alias("min_delay_s"),
+        F.max(delay).alias("max_delay_s"),
+        F.count_if(delay > LATE_AFTER_SECONDS).alias("late"),
+        F.count_if(delay < 0).alias("ahead"),
+    )
+    positions = {"median_delay_s": nearest_rank(50), "p95_delay_s": nearest_rank(95)}
+    ranks = by_group_size(once, ["device_id"], lambda rows, groups: groups.order_statistics(rows, ["delay"], **positions))
+    return (
+        ranks.select("device_id", "delay.*")
+        .join(totals, F.col("device_id").eqNullSafe(F.col("sender")))
+        .select("device_id", "messages", "timed", "min_delay_s", *positions, "max_delay_s", "late", "ahead")
+    )
 
 
 def throughput(messages: DataFrame) -> DataFrame:
@@ -88,13 +89,8 @@ def throughput(messages: DataFrame) -> DataFrame:
     A resent message is one that is not the first with its sender and body. Counting the first ones per
     hour and subtracting avoids joining every copy of a body back to its original.
     """
-    # A message without a sender or a body resends nothing, so its own id stands in for its content.
-    digest = F.when(F.isnotnull("device_id"), F.sha2("body", 256))
-    content = F.coalesce(digest, F.col("message_id").cast("string")).alias("content")
-    size = F.zeroifnull(F.length("body")).alias("bytes")
-    once = messages.groupBy("message_id", "shard", "enqueued_time", "device_id", content, size).count()
-
     shard_hour = ["shard", clock_hour("enqueued_time").alias("hour_start")]
+    once = messages.groupBy("message_id", "shard", "enqueued_time", F.zeroifnull(F.length("body")).alias("bytes")).count()
     minutes = once.groupBy(*shard_hour, F.minute("enqueued_time")).agg(
         F.sum("count").alias("deliveries"),
         F.count("*").alias("messages"),
@@ -102,7 +98,11 @@ def throughput(messages: DataFrame) -> DataFrame:
     )
     totals = (F.sum(name).alias(name) for name in ("deliveries", "messages", "body_bytes"))
     hours = minutes.groupBy("shard", "hour_start").agg(*totals, F.max("deliveries").alias("peak_minute"))
-    originals = first_row(once, ["device_id", "content"], "enqueued_time", "message_id").groupBy(*shard_hour).count()
+
+    # A message without a sender or a body resends nothing, so its own id stands in for its content.
+    digest = F.when(F.isnotnull("device_id"), F.unhex(F.sha2("body", 256)))
+    hashed = messages.withColumn("content", F.coalesce(digest, F.col("message_id").cast("string").cast("binary")))
+    originals = first_row(hashed, ["content", "device_id"], "enqueued_time", "message_id").groupBy(*shard_hour).count()
     resent = F.col("messages") - F.zeroifnull("count")
     return hours.join(originals, ["shard", "hour_start"], "left").select(
         "shard", "hour_start", "deliveries", "messages", resent.alias("resent"), "body_bytes", "peak_minute"
@@ -123,10 +123,13 @@ def fill_effect(messages: DataFrame) -> DataFrame:
             F.avg(F.when(finite, value).when(missing, 0.0)).alias("mean_filled"),
         )
 
+    def sent_values(deliveries: DataFrame, senders: Groups) -> DataFrame:
+        parsed = with_sensor(parse_bodies(deliveries, device_time=False))
+        narrowed = (F.col(name).cast("float") for name in MEASURES)
+        return senders.gather(parsed.select("message_id", "device_id", "sensor_id", *narrowed)).distinct()
+
     return (
-        with_sensor(parse_bodies(messages, device_time=False))
-        .select("message_id", "sensor_id", *(F.col(name).cast("float") for name in MEASURES))
-        .distinct()
+        by_group_size(messages, ["device_id"], sent_values)
         .groupBy("sensor_id")
         .agg(*(effect(F.col(name)).alias(name) for name in MEASURES))
         .select("sensor_id", stacked({name: name for name in MEASURES}, "measure"))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from airgauge.functions.columns import correlation, stacked
 from airgauge.functions.measures import MEASURES, POLLUTANTS, Limits
-from airgauge.operators.groups import Groups, by_group_size, nearest_rank
+from airgauge.operators.groups import Groups, by_group_size, distinct_by_group, nearest_rank
 from airgauge.operators.readings import (
     by_sensor_day,
     hourly_means,
     hours_with,
     one_row_per_value,
     valid_values,
+    with_short_uid,
 )
 from airgauge.sources.dataset import Dataset
 
@@ -71,7 +72,7 @@ def exact_percentiles(readings: DataFrame, limits: Limits, percents: Sequence[in
     def rank(values: DataFrame, sensors: Groups) -> DataFrame:
         return sensors.order_statistics(sensors.gather(values).distinct(), list(POLLUTANTS.values()), **positions)
 
-    ranked = by_group_size(valid_values(readings, limits, POLLUTANTS), ["sensor_id"], rank)
+    ranked = by_group_size(with_short_uid(valid_values(readings, limits, POLLUTANTS)), ["sensor_id"], rank)
     return (
         one_row_per_value(ranked, ["sensor_id"], POLLUTANTS, "pollutant")
         .select("sensor_id", "pollutant", "value.*")
@@ -85,8 +86,7 @@ def correlations(readings: DataFrame, limits: Limits, min_readings: int = 3) ->
     values = (column for n, (a, b) in enumerate(pairs) for column in (F.lit(n), MEASURES[a], MEASURES[b]))
     names_a, names_b = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
     return (
-        valid_values(readings, limits)
-        .distinct()
+        distinct_by_group(with_short_uid(valid_values(readings, limits)), ["sensor_id"])
         .select("sensor_id", F.stack(F.lit(len(pairs)), *values).alias("pair", "a", "b"))
         .dropna()
         .groupBy("sensor_id", "pair")

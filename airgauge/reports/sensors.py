@@ -23,7 +23,8 @@ MEAN_NEEDS_HOURS = 6
 
 
 def _earliest_peak() -> Column:
-    return F.max_by("hour_start", F.struct("aqi", -F.col("hour_no")))
+    """Both criteria go into one number, because ordering by a struct would rule out hash aggregation."""
+    return F.max_by("hour_start", F.col("aqi") * 2**31 - F.col("hour_no"))
 
 
 def sensor_days(hourly: DataFrame) -> DataFrame:

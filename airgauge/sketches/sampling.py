@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge.functions.clock import day_of
+from airgauge.operators.groups import distinct_by_group
 from airgauge.operators.readings import first_rows, with_sensor
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.schemas import READINGS
@@ -15,7 +16,7 @@ def sample_days(readings: DataFrame, size: int, seed: int = 0) -> DataFrame:
     The readings with the smallest hashes are drawn, which is fair and does not depend on row order.
     """
     stratum, identity = ["sensor_id", "day"], ["entry_uid", "date_time"]
-    once = with_sensor(readings).distinct().withColumn("day", day_of("date_time"))
+    once = distinct_by_group(with_sensor(readings).withColumn("day", day_of("date_time")), stratum)
     weights = once.groupBy(*stratum).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
     drawn = first_rows(once, stratum, [F.xxhash64(F.lit(seed), *identity), *identity], size)
     return drawn.join(weights, stratum).select(*READINGS, "weight")

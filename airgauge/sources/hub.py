@@ -24,6 +24,9 @@ KAFKA_COLUMNS = {
 
 REPLAY_BYTES_PER_CORE = 64 << 20
 
+# A task writes one file per slice that it holds rows of. Beyond this many, a shuffle is the lesser cost.
+MAX_FILES_PER_TASK = 16
+
 
 def subscribe(
     spark: SparkSession, source_format: str, options: Mapping[str, str], columns: Mapping[str, str] | None = None
@@ -92,7 +95,9 @@ class LogReplay:
             first, last = log.agg(F.min("enqueued_time"), F.max("enqueued_time")).first()
             length = (last - first) // self._slices + MICROSECOND if first else MICROSECOND
             number = whole_periods(F.col("enqueued_time") - wall_time(first), length)
-            sliced = log.withColumn("slice", F.lpad(number.cast("string"), 9, "0")).hint("rebalance", "slice")
+            sliced = log.withColumn("slice", F.lpad(number.cast("string"), 9, "0"))
+            if self._slices > MAX_FILES_PER_TASK:
+                sliced = sliced.hint("rebalance", "slice")
             staged = self._home.new_staging()
             sliced.write.partitionBy("slice").parquet(staged.path)
             self._home.publish(staged, "waiting")
