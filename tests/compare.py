@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airgauge.catalog import Query, sql_definition
+from airgauge.functions.measures import MEASURES
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -21,9 +22,18 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(statement).arrow())
 
 
-def sql_frame(statement: str, data_dir: str | Path) -> pd.DataFrame:
-    """:func:`run_sql` for pandas."""
-    return run_sql(statement, data_dir).to_pandas()
+def read_table(data_dir: str | Path, name: str) -> pd.DataFrame:
+    """One of the folder's tables."""
+    return pd.read_parquet(Path(data_dir) / f"{name}.parquet")
+
+
+def valid_readings(data_dir: str | Path) -> pd.DataFrame:
+    """The stored readings, with NaN in place of every invalid value."""
+    readings = read_table(data_dir, "iot_data")
+    for limits in read_table(data_dir, "measure_limits").itertuples():
+        values = readings[MEASURES[limits.measure]]
+        readings[values.name] = values.where((values != 0) & values.between(limits.valid_min, limits.valid_max))
+    return readings
 
 
 def _in_order(result: DataFrame | pa.Table) -> pa.Table:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from airgauge.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, start_session
 from airgauge.sources.folder import Folder
+from tests.network import write_awkward_network, write_network
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,25 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_network(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_network(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def any_data(request: pytest.FixtureRequest) -> str:
+    """Run a test on the sample tables, and on the awkward ones as if they were large."""
+    if request.param == "sample":
+        return str(request.getfixturevalue("sample_data") / "sf0.01")
+    request.getfixturevalue("as_if_large")
+    return request.getfixturevalue("awkward_data")
+
+
 @pytest.fixture
 def home(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path / "home"))
