@@ -46,5 +46,6 @@ def test_the_backfill_equals_one_run_per_hour_and_can_be_repeated(spark, data, h
 
 def test_the_rollup_takes_its_look_back_and_lists_the_newest_hour_first(spark, data):
     rollup = hourly_rollup(spark, data, lookback_hours=2).collect()
-    assert [(row.measure_window_end.hour, row.sensor_id) for row in rollup] == [(12, "a"), (11, "a"), (11, "stopped")]
+    listed = [(row.measure_window_end.hour, row.sensor_id) for row in rollup]
+    assert listed == [(12, None), (12, "a"), (11, "a"), (11, "stopped")]
     assert {(row.ms_time, row.max_co_8hrs) for row in rollup} == {(at(10), 1.5)}
