@@ -69,7 +69,8 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
         run_service(spark, read_settings(arguments.settings), arguments.once)
         return
     job = jobs()[arguments.job]
-    result = job(spark, arguments.data_dir, **{option.name: getattr(arguments, option.name) for option in _options(job)})
+    options = {option.name: getattr(arguments, option.name) for option in _options(job)}
+    result = job(spark, arguments.data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

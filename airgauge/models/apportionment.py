@@ -107,7 +107,8 @@ def apportion(hours: DataFrame) -> DataFrame:
     return (
         scaled.select(*others, amounts(F.struct(*_COLUMNS)).alias("amounts"))
         .select(*others, "amounts.*")
-        .select(*others, sum_of(FIRST_GUESS).alias("explained"), stacked({name: name for name in FIRST_GUESS}, "source"))
+        .withColumn("explained", sum_of(FIRST_GUESS))
+        .select(*others, "explained", stacked({name: name for name in FIRST_GUESS}, "source"))
         .select(
             *others,
             "source",

@@ -1,206 +1,102 @@
-"""Telling failing sensors from real local pollution.
-
-Air moves a sensor's channels together, and often its neighbours too; a fault moves one channel alone. The
-job learns from the whole network how the channels move together, and blames on the instrument only what
-neither the district nor the sensor's other channels explain.
+"""Telling failing sensors from real local pollution, by the evidence of their channels.
 
 =================== ==================================================================================
-``silent``          the sensor has stopped reporting
+``silent``          a registered station has stopped reporting, or never began
 ``dropout``         a channel that has worked gives only zeros, nulls or error codes for hours
 ``frozen``          a channel repeats one value for hours
-``drift``           a channel's unexplained level has shifted far more than is usual in the network
+``drift``           a channel has moved steadily or for good, far more than is usual in the network
 ``local_pollution`` no fault, but hours well above the district that other channels bear out
 ``healthy``         none of these
 =================== ==================================================================================
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgauge.functions.clock import HOUR, wall_time, whole_periods
-from airgauge.functions.columns import ColumnOrName, aliased, as_column, first_match, stacked, sum_of
+from airgauge.functions.clock import HOUR, clock_hour, wall_time, whole_periods
+from airgauge.functions.columns import aliased, first_match
 from airgauge.functions.measures import POLLUTANTS, Limits
+from airgauge.models.fault_evidence import channel_evidence
 from airgauge.operators.decode import decode
 from airgauge.operators.groups import running_totals
-from airgauge.operators.joins import lookup_join
-from airgauge.operators.readings import by_sensor_hour, with_sensor
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 
 SILENT_FROM_HOURS = 12
-BROKEN_FROM_HOURS = 6
-DRIFT_FROM_HOURS = 24
 
-# A drift is this many times the network's median shift in its pollutant, and at least a tenth of the level.
-DRIFT_FROM_USUAL_SHIFTS = 5
+# A change is a drift if it explains most of a channel's daily levels, and is many times the scatter of the
+# network's median sensor in that pollutant and at least about a tenth of the level.
+DRIFT_FROM_FIT = 0.8
+DRIFT_FROM_USUAL_SCATTERS = 6
 SMALLEST_DRIFT = 0.1
 
-# Natural logarithms: an hour of local pollution is about twice the expected level, and no single hour
-# counts for more than about e times that level when learning.
-POLLUTED_FROM = 0.7
-LARGEST_SURPRISE = 1.0
-
-_SENSOR_HOUR = ("sensor_id", "district", "hour_start")
-
-
-def _channel() -> WindowSpec:
-    return Window.partitionBy("sensor_id", "measure").orderBy("hour_start")
-
-
-def _earlier() -> WindowSpec:
-    return _channel().rowsBetween(Window.unboundedPreceding, -1)
 
+def _fault(ongoing: Column | bool, severity: Column, diagnosis: Column | str, measure: Column, onset: Column) -> Column:
+    """Faults compare by their first fields: one that is still going on, then one that spoils more hours."""
+    ranked_by = {"ongoing": F.lit(ongoing), "severity": severity.cast("double")}
+    return F.struct(*aliased({**ranked_by, "diagnosis": F.lit(diagnosis), "measure": measure, "onset": onset}))
 
-def _sensor_hours(readings: DataFrame, stations: DataFrame, limits: Limits) -> DataFrame:
-    """Per pollutant, the hour's *anomaly*: its log level against the sensor's usual one at that time of day.
 
-    ``<pollutant>_only`` is the hour's value if it had just one.
-    """
-    time_of_day = Window.partitionBy("sensor_id", F.hour("hour_start"))
-    totals = {}
-    for name in POLLUTANTS:
-        value = limits.valid(name)
-        totals |= {name: F.avg(F.log(value)), f"{name}_only": F.when(F.min(value) == F.max(value), F.min(value))}
-    return (
-        by_sensor_hour(with_sensor(readings))
-        .agg(*aliased(totals))
-        .withColumns({name: F.col(name) - F.avg(name).over(time_of_day) for name in POLLUTANTS})
-        .join(stations.select("sensor_id", "district"), "sensor_id", "left")
+def _drift_threshold(evidence: DataFrame) -> Column:
+    measure = F.col("measure")
+    usual = evidence.agg(*(F.percentile_approx(F.when(measure == name, F.col("scatter")), 0.5) for name in POLLUTANTS))
+    return first_match(
+        (measure == name, max(DRIFT_FROM_USUAL_SCATTERS * (scatter or 0), SMALLEST_DRIFT))
+        for name, scatter in zip(POLLUTANTS, usual.first())
     )
 
 
-def _against_district(hours: DataFrame) -> DataFrame:
-    """Take the mean anomaly of the district's other stations, if there are any, off each sensor's."""
-
-    def local(name: str) -> Column:
-        others = F.try_divide(F.col(f"{name}_sum") - F.col(name), F.col(f"{name}_count") - 1)
-        own = F.col(name) - F.zeroifnull(others)
-        return F.sign(own) * F.least(F.abs(own), F.lit(LARGEST_SURPRISE))
-
-    district_hour = ["district", "hour_start"]
-    sums = {f"{name}_sum": F.sum(name) for name in POLLUTANTS}
-    counts = {f"{name}_count": F.count(name) for name in POLLUTANTS}
-    districts = materialize(hours.groupBy(*district_hour).agg(*aliased(sums | counts)))
-    return lookup_join(hours, districts, district_hour, "left").withColumns({name: local(name) for name in POLLUTANTS})
-
-
-def _channel_hours(local: DataFrame) -> DataFrame:
-    """Regress each channel's local anomaly on the sensor's other three, over the whole network."""
-    moments = local.agg(*(F.zeroifnull(F.avg(F.zeroifnull(F.col(a) * F.col(b)))) for a in POLLUTANTS for b in POLLUTANTS))
-    precision = np.linalg.inv(np.reshape(moments.first(), (len(POLLUTANTS), -1)) + 1e-6 * np.eye(len(POLLUTANTS)))
-    weights = dict(zip(POLLUTANTS, (precision / precision.diagonal()[:, None]).tolist()))
-
-    def channel(name: str) -> Column:
-        others = (weight * F.zeroifnull(other) for other, weight in zip(POLLUTANTS, weights[name]) if other != name)
-        unexplained = sum_of([name, *others]).alias("unexplained")
-        return F.struct(F.col(name).alias("anomaly"), unexplained, F.col(f"{name}_only").alias("only_value"))
-
-    channels = local.select(*_SENSOR_HOUR, *(channel(name).alias(name) for name in POLLUTANTS)).repartition("sensor_id")
-    long = channels.select(*_SENSOR_HOUR, stacked({name: name for name in POLLUTANTS}, "measure"))
-    return long.select(*_SENSOR_HOUR, "measure", "value.*")
-
-
-def _with_broken_spells(channel_hours: DataFrame) -> DataFrame:
-    """Add ``broken`` to each hour that belongs to a long spell of dropout or of one frozen value."""
-    has_worked = F.count("anomaly").over(_earlier()) > 0
-    symptom = F.when(F.isnull("anomaly") & has_worked, "dropout").when(F.isnotnull("only_value"), "frozen")
-    state = F.struct("symptom", "only_value")
-    spell_starts = ~state.eqNullSafe(F.lag(state).over(_channel()))
-    first_position, onset = (F.max(F.when(spell_starts, F.col(name))).over(_channel()) for name in ("position", "hour_start"))
-    spell = F.struct(
-        F.lead("hour_start").over(_channel()).isNull().alias("ongoing"),
-        F.col("spell_hours").alias("hours"),
-        "onset",
-        "symptom",
+def _gravest_channel_faults(evidence: DataFrame) -> DataFrame:
+    """A drifting channel makes the others look off the opposite way, but by less, so the largest drift is blamed."""
+    measure, broken, change = F.col("measure"), F.col("broken"), F.col("change")
+    spell = _fault(
+        ongoing=broken.ongoing, severity=broken.hours, diagnosis=broken.symptom, measure=measure, onset=broken.onset
     )
-    return (
-        channel_hours.withColumns({"symptom": symptom, "position": F.row_number().over(_channel())})
-        .withColumns({"spell_hours": F.col("position") - first_position + 1, "onset": onset})
-        .withColumn("broken", F.when(F.isnotnull("symptom") & (F.col("spell_hours") >= BROKEN_FROM_HOURS), spell))
+    spoilt = whole_periods(F.col("last_hour") + HOUR - change.onset, HOUR) * F.least(change.size, F.lit(1))
+    drift = _fault(ongoing=True, severity=spoilt, diagnosis="drift", measure=measure, onset=change.onset)
+    drifts = (change.fit >= DRIFT_FROM_FIT) & (change.size >= _drift_threshold(evidence))
+    gravest = F.greatest(F.max(F.when(broken.isNotNull(), spell)), F.max_by(drift, F.when(drifts, change.size)))
+    return evidence.groupBy("sensor_id").agg(
+        gravest.alias("fault"),
+        F.max("polluted_hours").alias("local_pollution_hours"),
+        F.max("last_hour").alias("last_hour"),
     )
 
 
-def _with_level_shifts(channel_hours: DataFrame) -> DataFrame:
-    """Add ``split``: how well each hour divides the channel's unexplained level in two, and by what shift."""
-    whole = _channel().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hours_before, sum_before = F.count("unexplained").over(_earlier()), F.sum("unexplained").over(_earlier())
-    hours_after, sum_after = F.count("unexplained").over(whole) - hours_before, F.sum("unexplained").over(whole) - sum_before
-    shift = F.try_divide(sum_after, hours_after) - F.try_divide(sum_before, hours_before)
-    split = F.struct(
-        (shift**2 * hours_before * hours_after).alias("fit"),
-        F.col("hour_start").alias("onset"),
-        F.abs(shift).alias("shift"),
-        hours_after.alias("hours"),
-    )
-    is_candidate = F.isnotnull("anomaly") & (F.least(hours_before, hours_after) >= DRIFT_FROM_HOURS)
-    return channel_hours.withColumn("split", F.when(is_candidate, split))
-
-
-def _channel_evidence(channel_hours: DataFrame) -> DataFrame:
-    """Per channel, its worst broken spell, its clearest level shift and its hours of real local pollution."""
-    is_polluted = (F.col("anomaly") > POLLUTED_FROM) & (F.col("unexplained") < F.col("anomaly") / 2)
-    channels = _with_broken_spells(_with_level_shifts(channel_hours)).groupBy("sensor_id", "measure", "district")
-    return channels.agg(
-        F.max("broken").alias("broken"),
-        F.max("split").alias("split"),
-        F.count_if(is_polluted).alias("polluted_hours"),
-        F.max("hour_start").alias("last_hour"),
-    )
-
-
-def _fault(
-    diagnosis: Column, measure: ColumnOrName, onset: ColumnOrName, ongoing: Column, severity: Column
-) -> Column:
-    """Faults compare by their first fields: one that is still going on, then one that spoils more hours."""
-    fields = {"ongoing": ongoing, "severity": severity.cast("double"), "diagnosis": diagnosis}
-    return F.struct(*aliased(fields | {"measure": as_column(measure), "onset": as_column(onset)}))
-
-
-def _findings(evidence: DataFrame) -> DataFrame:
-    """Each sensor's gravest fault. What counts as drift is learned from the shifts of all sensors."""
-    measure, shift, last_hour = F.col("measure"), F.col("split.shift"), F.col("last_hour")
-    medians = (F.percentile_approx(F.when(measure == name, shift), 0.5) for name in POLLUTANTS)
-    newest_hour, *usual_shifts = evidence.agg(F.max(last_hour), *medians).first()
-    drift_from = first_match(
-        (measure == name, max(DRIFT_FROM_USUAL_SHIFTS * (usual or 0), SMALLEST_DRIFT))
-        for name, usual in zip(POLLUTANTS, usual_shifts)
-    )
-
-    silence, broken, lasts = whole_periods(wall_time(newest_hour) - last_hour, HOUR), F.col("broken"), F.lit(True)
-    silent = _fault(F.lit("silent"), F.lit(None).cast("string"), last_hour + HOUR, lasts, silence)
-    faulty = _fault(broken.symptom, measure, broken.onset, broken.ongoing, broken.hours)
-    drifting = _fault(F.lit("drift"), measure, "split.onset", lasts, F.col("split.hours") * F.least(shift, F.lit(1)))
-    gravest = F.greatest(
-        F.when(silence >= SILENT_FROM_HOURS, silent),
-        F.when(broken.isNotNull(), faulty),
-        F.when(shift > drift_from, drifting),
-    )
-    sensors = evidence.groupBy("sensor_id", "district").agg(
-        F.max(gravest).alias("fault"), F.max("polluted_hours").alias("local_pollution_hours")
-    )
-    without_fault = F.when(F.col("local_pollution_hours") > 0, "local_pollution").otherwise("healthy")
-    return sensors.select(
-        "sensor_id",
-        "district",
-        F.coalesce("fault.diagnosis", without_fault).alias("diagnosis"),
-        *(f"fault.{field}" for field in ("measure", "onset", "ongoing", "severity")),
-        "local_pollution_hours",
-    )
+def _silence(evidence: DataFrame) -> Column:
+    """A station that was never heard has been silent since its installation, as far as the readings go back."""
+    oldest, newest = map(wall_time, evidence.agg(F.min("first_hour"), F.max("last_hour")).first())
+    since = F.coalesce(F.col("last_hour") + HOUR, F.greatest(clock_hour("installed_at"), oldest))
+    hours = whole_periods(newest + HOUR - since, HOUR)
+    fault = _fault(ongoing=True, severity=hours, diagnosis="silent", measure=F.lit(None).cast("string"), onset=since)
+    return F.when(F.col("registered") & (hours >= SILENT_FROM_HOURS), fault)
 
 
 def diagnose(readings: DataFrame, stations: DataFrame, limits: Limits) -> DataFrame:
-    """One row per sensor with its ``diagnosis``.
+    """One row per registered or reporting sensor with its ``diagnosis``.
 
     A fault comes with its ``measure``, its ``onset``, whether it is ``ongoing`` and a ``severity`` in hours
     of data spoilt. ``visit_rank`` orders the faulty sensors from 1, ongoing faults first.
     """
-    hours = materialize(_sensor_hours(readings, stations, limits))
-    evidence = materialize(_channel_evidence(_channel_hours(_against_district(hours))))
-    sensors = _findings(evidence).withColumn("is_faulty", F.isnotnull("onset"))
+    evidence = materialize(channel_evidence(readings, stations, limits))
+    registry = stations.select("sensor_id", "district", "installed_at", F.lit(True).alias("registered"))
+    without_fault = F.when(F.col("local_pollution_hours") > 0, "local_pollution").otherwise("healthy")
+    sensors = materialize(
+        _gravest_channel_faults(evidence)
+        .join(registry, "sensor_id", "full")
+        .withColumn("fault", F.greatest("fault", _silence(evidence)))
+        .select(
+            "sensor_id",
+            "district",
+            F.coalesce("fault.diagnosis", without_fault).alias("diagnosis"),
+            *(f"fault.{field}" for field in ("measure", "onset", "ongoing", "severity")),
+            F.zeroifnull("local_pollution_hours").alias("local_pollution_hours"),
+            F.isnotnull("fault").alias("is_faulty"),
+        )
+    )
     most_urgent_first = [F.desc("ongoing"), F.desc("severity"), "sensor_id"]
-    ranked = running_totals(sensors, ["is_faulty"], most_urgent_first, visit_rank=F.lit(1))
-    return ranked.withColumn("visit_rank", F.when(F.col("is_faulty"), F.col("visit_rank"))).drop("is_faulty")
+    ranked = running_totals(sensors.where("is_faulty"), ["is_faulty"], most_urgent_first, visit_rank=F.lit(1))
+    return ranked.unionByName(sensors.where(~F.col("is_faulty")), allowMissingColumns=True).drop("is_faulty")
 
 
 def sensor_fault_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Both models learn only from hours up to 30 hours before the newest, outcomes inc
 the hours after that. Every feature comes from a window that ends with the hour of issue.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import UNHEALTHY_ABOVE, Scheme, overall_aqi
@@ -21,7 +21,9 @@ MAX_AQI = 500
 SITE_TYPES = ("traffic", "urban", "industrial", "rural")
 
 # For the risk of an exceedance, levels are capped just above it, so that error codes cannot dominate the fit.
+# Levels close below it get a slope of their own.
 _MAX_RISK_LEVEL = UNHEALTHY_ABOVE + 20
+_CLOSE_FROM = UNHEALTHY_ABOVE - 30
 
 
 def _scored_hours(readings: DataFrame, scheme: Scheme) -> DataFrame:
@@ -72,34 +74,42 @@ def forecast_aqi(readings: DataFrame, scheme: Scheme) -> DataFrame:
     )
 
 
+def _with_outlook(hours: DataFrame) -> DataFrame:
+    """Add the hour's own ``level``, its ``rise``, and the level ``projected`` along the sensor's daily cycle."""
+    level = F.col("level")
+    at_this_time_of_day = Window.partitionBy("sensor_id", F.hour("hour_start")).orderBy("hour_no")
+    usual_peak_ahead = F.max("usual").over(over_hours(-23, HORIZON_HOURS - 24))
+    projected = F.coalesce(level * F.try_divide(usual_peak_ahead, "usual"), level)
+    rise = F.zeroifnull(level - F.avg(level).over(over_hours(-2, -1)))
+    return (
+        hours.withColumn("level", clip(F.greatest("passing", "lingering"), 0, _MAX_RISK_LEVEL))
+        .withColumn("usual", F.avg(level).over(at_this_time_of_day))
+        .withColumns({"rise": rise, "projected": clip(projected, 0, _MAX_RISK_LEVEL)})
+    )
+
+
 def risk_of_exceedance(readings: DataFrame, stations: DataFrame, scheme: Scheme) -> DataFrame:
-    """Classify acceptable hours by the sensor's recent air, its district's, its kind of site and the time."""
-    level, age, so_far = F.col("level"), F.col("age"), sensor_hours_in_order()
-    own = {
-        "rise": F.zeroifnull(level - F.avg(level).over(over_hours(-2, -1))),
-        "yesterday": F.coalesce(F.max(level).over(over_hours(-23, HORIZON_HOURS - 24)), level),
-        "day_before": F.coalesce(F.max(level).over(over_hours(-47, HORIZON_HOURS - 48)), level),
-        "day_mean": F.avg(level).over(over_hours(-23, 0)),
-        "usual": F.avg(level).over(so_far),
-        "bad_share": F.avg((level > UNHEALTHY_ABOVE).cast("int")).over(so_far),
-    }
-    exceeded = F.max("aqi").over(over_hours(1, HORIZON_HOURS)) > UNHEALTHY_ABOVE
+    """Classify acceptable hours by the sensor's outlook, its district's air, its kind of site and the time."""
+    age, district_hour = F.col("age"), ["district", "hour_no"]
     hours = _with_age(
-        _scored_hours(readings, scheme)
-        .withColumn("level", clip(F.greatest("passing", "lingering"), 0, _MAX_RISK_LEVEL))
-        .withColumns({**own, "exceeded": exceeded})
+        _with_outlook(_scored_hours(readings, scheme))
+        .withColumn("exceeded", F.max("aqi").over(over_hours(1, HORIZON_HOURS)) > UNHEALTHY_ABOVE)
         .join(stations.select("sensor_id", "district", "site_type"), "sensor_id", "left")
     )
-
-    shared, district_hour = ("level", "rise", "yesterday"), ["district", "hour_no"]
-    districts = hours.groupBy(*district_hour).agg(*(F.avg(name).alias(f"district_{name}") for name in shared))
+    districts = hours.groupBy(*district_hour).agg(
+        F.avg("rise").alias("district_rise"),
+        F.avg((F.col("level") > UNHEALTHY_ABOVE).cast("int")).alias("district_unhealthy"),
+    )
     acceptable = hours.where((F.col("aqi") <= UNHEALTHY_ABOVE) & F.isnotnull("exceeded"))
     cases = lookup_join(acceptable, materialize(districts), district_hour, "left")
     features = [
         "aqi",
         "level",
-        *own,
-        *(F.coalesce(f"district_{name}", name) for name in shared),
+        "rise",
+        "projected",
+        *(F.greatest(name, F.lit(_CLOSE_FROM)) for name in ("level", "projected")),
+        F.coalesce("district_rise", "rise"),
+        F.zeroifnull("district_unhealthy"),
         *(F.col("site_type").eqNullSafe(site_type) for site_type in SITE_TYPES),
         *daily_cycle("hour_start"),
     ]

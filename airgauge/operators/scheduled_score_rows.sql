@@ -43,7 +43,7 @@ SELECT run_time,
                  WHEN x = 0 OR (abs(x::double) >= 1e-3 AND abs(x::double) < 1e7) THEN x::varchar
                  ELSE regexp_replace(printf('%.8e', x::varchar::double), '(\.\d+?)0*e\+?(-?)0*', '\1E\2')
             END), '_'),
-        humidity_avg, temp_avg)) AS entry_uid,
+        replace(replace(concat_ws('_', humidity_avg, temp_avg), 'inf', 'Infinity'), 'nan', 'NaN'))) AS entry_uid,
     sensor_id
 FROM scored
 UNION ALL BY NAME

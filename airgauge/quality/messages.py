@@ -75,7 +75,7 @@ def delays(messages: DataFrame) -> DataFrame:
         F.count_if(delay < 0).alias("ahead"),
     )
     positions = {"median_delay_s": nearest_rank(50), "p95_delay_s": nearest_rank(95)}
-    ranks = by_group_size(once, ["device_id"], lambda rows, groups: groups.order_statistics(rows, ["delay"], **positions))
+    ranks = by_group_size(once, ["device_id"], lambda rows, by: by.order_statistics(rows, ["delay"], **positions))
     return (
         ranks.select("device_id", "delay.*")
         .join(totals, F.col("device_id").eqNullSafe(F.col("sender")))
@@ -90,7 +90,8 @@ def throughput(messages: DataFrame) -> DataFrame:
     hour and subtracting avoids joining every copy of a body back to its original.
     """
     shard_hour = ["shard", clock_hour("enqueued_time").alias("hour_start")]
-    once = messages.groupBy("message_id", "shard", "enqueued_time", F.zeroifnull(F.length("body")).alias("bytes")).count()
+    size = F.zeroifnull(F.length("body")).alias("bytes")
+    once = messages.groupBy("message_id", "shard", "enqueued_time", size).count()
     minutes = once.groupBy(*shard_hour, F.minute("enqueued_time")).agg(
         F.sum("count").alias("deliveries"),
         F.count("*").alias("messages"),

@@ -144,7 +144,7 @@ def _awkward_readings(draw: random.Random) -> list[dict]:
         reading(draw.choice([*_SENDERS, None]), _awkward_time(draw, -70, 100), **_awkward_measures(draw))
         for _ in range(1800)
     ]
-    rows += [reading("frozen", at(0, 30 * n), NO2=None if n % 5 == 4 else 33 + n // 20, CO=1 + n % 2) for n in range(50)]
+    rows += [reading("frozen", at(n / 2), NO2=None if n % 5 == 4 else 33 + n // 20, CO=1 + n % 2) for n in range(50)]
     rows += [reading("once", at(-60, 5)), reading("a", at(30, 5), NO2=400)]
     return rows + draw.sample(rows, 60) + [reading(None, at(29), **dict.fromkeys(CLEAN_AIR, 0))] * 50
 

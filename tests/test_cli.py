@@ -70,9 +70,9 @@ def test_the_example_settings_take_their_secrets_from_the_environment(monkeypatc
 
 @pytest.mark.parametrize(
     ("keys", "complaint"),
-    [(["home", "source"], "lacks readings, scores"), (["home", "source", "readings", "scores", "zon"], "unknown.* zon")],
+    [("home source", "lacks readings, scores"), ("home source readings scores zon", "unknown settings zon")],
 )
 def test_faulty_settings_are_refused(tmp_path, keys, complaint):
-    (tmp_path / "service.toml").write_text("\n".join(f'{key} = ""' for key in keys))
+    (tmp_path / "service.toml").write_text("\n".join(f'{key} = ""' for key in keys.split()))
     with pytest.raises(ValueError, match=complaint):
         read_settings(tmp_path / "service.toml")

@@ -101,8 +101,8 @@ def test_each_of_few_distinct_profiles_gets_its_own_cluster(spark, tmp_path, sha
 
 def test_the_forecast_beats_persistence(spark, sample_data):
     tested = run(models.aqi_forecast, spark, sample_data / "sf0.1").dropna()
-    forecast, persistence = (np.linalg.norm(tested[name] - tested["actual_aqi"]) for name in ("forecast_aqi", "current_aqi"))
-    assert forecast <= 0.9 * persistence
+    actual = tested["actual_aqi"]
+    assert np.linalg.norm(tested["forecast_aqi"] - actual) <= 0.9 * np.linalg.norm(tested["current_aqi"] - actual)
 
 
 def test_the_risk_ranks_exceedances_first(spark, sample_data):
@@ -167,8 +167,8 @@ def test_calibration_covers_every_hour_and_ignores_held_out_labels(spark, awkwar
 def test_imputation_halves_the_error_of_the_sensor_median(spark, sample_data, any_size, scale):
     observed = run(models.channel_imputation, spark, sample_data / scale).dropna()
     median = observed.groupby("sensor_id")["observed_co"].transform("median")
-    estimated, guessed = ((guess - observed["observed_co"]).abs().mean() for guess in (observed["estimated_co"], median))
-    assert estimated <= 0.5 * guessed
+    actual = observed["observed_co"]
+    assert (observed["estimated_co"] - actual).abs().mean() <= 0.5 * (median - actual).abs().mean()
 
 
 def test_imputation_covers_every_reading_without_its_own_value(spark, awkward_data, tmp_path):
@@ -210,31 +210,40 @@ def test_apportionment_recovers_planted_sources(spark, tmp_path):
 
 
 def test_diagnosis_tells_planted_faults_from_real_pollution(spark, tmp_path):
-    draw, hours, onset = np.random.default_rng(11), np.arange(240), 150
-    names = ["drifting", "frozen", "dropout", "stopped", "near_a_fire", *(f"sound{n}" for n in range(20))]
-    weather = np.exp(draw.normal(0, 0.3, (len(hours), 1)))
+    draw, hours, onset = np.random.default_rng(11), 336, 150
+    names = ["shifted", "creeping", "frozen", "dropout", "stopped", "near_a_fire", *(f"sound{n}" for n in range(20))]
+    weather = draw.normal(0, 0.3, (hours, 1))
     air = {
-        name: [1.5, 0.02, 20, 4] * weather * np.exp(draw.normal(0, 0.15, (240, 1)) + draw.normal(0, 0.03, (240, 4)))
+        name: [1.5, 0.02, 20, 4] * np.exp(weather + draw.normal(0, 0.15, (hours, 1)) + draw.normal(0, 0.03, (hours, 4)))
         for name in names
     }
-    air["drifting"][onset:, 2] *= 1.6
+    # A plume of SO2 reaches all stations in the last days, but unevenly.
+    for name in names:
+        air[name][-100:, 3] += draw.uniform(5, 60)
+    air["shifted"][onset:, 2] *= 1.8
+    air["creeping"][onset:, 1] *= np.linspace(1, 0.65, hours - onset)
     air["frozen"][onset : onset + 20, 0] = 1.25
     air["dropout"][onset:, 3] = 0
-    air["stopped"] = air["stopped"][:onset]
+    air["stopped"] = air["stopped"][: onset + 1]
     air["near_a_fire"][onset : onset + 12] *= 2.6
     readings = [
         reading(name, at(hour), **dict(zip(POLLUTANTS, row))) for name in names for hour, row in enumerate(air[name])
     ]
-    data = write_network(tmp_path, iot_data=readings, stations=map(station, names))
+    stations = [*map(station, names), station("never_heard", installed_at=at(onset + 2))]
+    data = write_network(tmp_path, iot_data=[*readings, reading("mistyped", at(0))], stations=stations)
     result = run(models.sensor_fault_diagnosis, spark, data).set_index("sensor_id")
 
     faults = result.dropna(subset="visit_rank").sort_values("visit_rank")
     assert list(faults[["diagnosis", "measure", "ongoing", "visit_rank"]].itertuples(name=None)) == [
         ("dropout", "dropout", "SO2", True, 1),
         ("stopped", "silent", None, True, 2),
-        ("drifting", "drift", "NO2", True, 3),
-        ("frozen", "frozen", "CO", False, 4),
+        ("never_heard", "silent", None, True, 3),
+        ("shifted", "drift", "NO2", True, 4),
+        ("creeping", "drift", "O3", True, 5),
+        ("frozen", "frozen", "CO", False, 6),
     ]
-    assert (faults["onset"] - at(onset)).abs().max() <= 3 * HOUR
+    # Drifts are fitted to daily levels, so their onset is known only to the day.
+    slack = faults["diagnosis"].map(lambda diagnosis: 24 * HOUR if diagnosis == "drift" else 3 * HOUR)
+    assert ((faults["onset"] - at(onset)).abs() <= slack).all()
     assert result.loc["near_a_fire", "diagnosis"] == "local_pollution"
     assert set(result.filter(like="sound", axis=0)["diagnosis"]) == {"healthy"}
