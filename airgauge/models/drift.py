@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from airgauge.functions.measures import Limits
 from airgauge.operators.groups import Groups, by_group_size, nearest_rank
-from airgauge.operators.joins import lookup_join
 from airgauge.operators.readings import by_sensor_day, station_districts
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from airgauge.functions.clock import day_of
 from airgauge.functions.columns import aliased, stacked, sum_of
 from airgauge.functions.measures import POLLUTANTS, Limits
-from airgauge.operators.joins import lookup_join
 from airgauge.operators.readings import by_sensor_hour, with_sensor
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.scratch import materialize
 
 BROKEN_FROM_HOURS = 6
@@ -49,7 +49,10 @@ def _sensor_hours(readings: DataFrame, stations: DataFrame, limits: Limits) -> D
 
 
 def _against_district(hours: DataFrame) -> DataFrame:
-    """Take the mean of the district's other stations, if there are any, off each sensor's level."""
+    """Take the mean of the district's other stations, if there are any, off each sensor's level.
+
+    In a district of only a few stations, one that drifts can thus make the others seem to drift the opposite way.
+    """
     district_hour, totals, columns = ["district", "hour_start"], {}, {}
     for name in POLLUTANTS:
         totals |= {f"{name}_sum": F.sum(name), f"{name}_count": F.count(name)}

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from airgauge.functions.aqi import UNHEALTHY_ABOVE, Scheme, overall_aqi
 from airgauge.functions.columns import clip
 from airgauge.models.linear import daily_cycle, fit_classifier, fit_regression
-from airgauge.operators.joins import lookup_join
 from airgauge.operators.scoring import LOOKBACK_HOURS, hourly_scores, over_hours, sensor_hours_in_order
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from airgauge.functions.columns import aliased, sum_of
 from airgauge.functions.measures import POLLUTANTS, Limits
 from airgauge.operators.groups import distinct_by_group
-from airgauge.operators.joins import lookup_join
 from airgauge.operators.readings import READING_ID, valid_values, with_short_uid
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from airgauge.functions.columns import aliased
 from airgauge.operators.groups import Groups, by_group_size
-from airgauge.operators.joins import lookup_join
 from airgauge.operators.readings import hourly_means, station_districts
+from airgauge.operators.skew import lookup_join
 from airgauge.session import MAX_GROUP_ROWS
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.schemas import no_rows
 from airgauge.sources.scratch import materialize
 
@@ -61,14 +62,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = materialize(_simple(edges))
-    while not edges.isEmpty():
-        merged = materialize(_merge_once(edges, seed=len(merges)))
-        merges.append(merged)
-        contracted = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
-        edges = materialize(_simple(contracted, "new_a", "new_b"))
+    while size := edges.count():
+        merges.append(materialize(_merge_once(edges, seed=len(merges))))
+        for end in ("a", "b"):
+            edges = lookup_join(edges, merges[-1].toDF(end, f"new_{end}"), [end], at_most=2 * size)
+        edges = materialize(_simple(edges, "new_a", "new_b"))
 
-    labels = no_rows(edges.sparkSession, {"node": "bigint", "component": "bigint"})
+    labels = merges.pop() if merges else no_rows(edges.sparkSession, {"node": "bigint", "component": "bigint"})
     for merged in reversed(merges):
-        later = merged.join(labels.toDF("component", "final"), "component", "left")
-        labels = later.select("node", F.coalesce("final", "component").alias("component"))
+        later = lookup_join(merged, labels.toDF("component", "final"), ["component"], "left")
+        labels = materialize(later.select("node", F.coalesce("final", "component").alias("component")))
     return labels

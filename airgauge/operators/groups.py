@@ -13,13 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airgauge.functions.columns import ColumnOrName, stacked
-from airgauge.operators.joins import lookup_join
-from airgauge.session import MAX_GROUP_ROWS
+from airgauge.operators.skew import hot_groups, lookup_join
 from airgauge.sources.scratch import materialize
 
-# With more hot groups than this, they are not listed: all groups are treated as hot.
-MAX_LISTED_GROUPS = 1000
-
 # Gives a position in ascending order, counted from 1, for a number of values.
 Position = Callable[[Column], Column]
 
@@ -177,15 +173,9 @@ def by_group_size(
 
     Counting reads only the key columns, so pass ``rows`` before any costly step.
     """
-    max_rows = max_rows or MAX_GROUP_ROWS.of(rows.sparkSession)
-    group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).count()
-    hot = [row.group for row in sizes.where(F.col("count") > max_rows).take(MAX_LISTED_GROUPS + 1)]
-    if not hot:
-        return compute(rows, WholeGroups(keys))
-    if len(hot) > MAX_LISTED_GROUPS:
-        return compute(rows, SplitGroups(keys))
-    is_hot = group.isin(hot)
+    is_hot = hot_groups(rows, keys, max_rows)
+    if isinstance(is_hot, bool):
+        return compute(rows, SplitGroups(keys) if is_hot else WholeGroups(keys))
     return compute(rows.where(~is_hot), WholeGroups(keys)).unionByName(compute(rows.where(is_hot), SplitGroups(keys)))
 
 

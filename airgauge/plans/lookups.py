@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import SCORE_COLUMNS, range_of
 from airgauge.functions.clock import HOUR, period_number, wall_time
-from airgauge.operators.joins import lookup_join
 from airgauge.operators.readings import READING_ID, by_sensor_hour, first_row, with_sensor
 from airgauge.operators.scoring import score_readings
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 

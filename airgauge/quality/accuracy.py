@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from airgauge.functions.columns import correlation
 from airgauge.functions.measures import POLLUTANTS, Limits
-from airgauge.operators.joins import lookup_join
 from airgauge.operators.readings import analyzer_levels, hourly_means, one_row_per_value
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 

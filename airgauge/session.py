@@ -23,11 +23,9 @@ class Limit(NamedTuple):
 MAX_GROUP_ROWS = Limit("spark.airgauge.maxGroupRows", 200_000)
 MAX_BROADCAST_ROWS = Limit("spark.airgauge.maxBroadcastRows", 500_000)
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With a class loader per session, every streaming query would compile its generated code again.
@@ -35,11 +33,17 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-LOCAL_SETTINGS = {
-    # On a local disk, the default manager starts several shell commands for every checkpoint file.
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# On a local disk, the usual manager starts several shell commands for every checkpoint file.
+LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
+
+# The open windows of a large network do not fit in the executors' heaps.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -49,10 +53,15 @@ def is_local(master: str | None) -> bool:
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on ``master``, by default the one that ``spark-submit`` names. ``settings`` take precedence."""
-    settings = {**SETTINGS, **(LOCAL_SETTINGS if is_local(master) else {}), **(settings or {})}
-    builder = SparkSession.builder.appName("airgauge").config(map=settings)
+    """A session on ``master``, by default the one that ``spark-submit`` names.
+
+    ``settings`` take precedence over all others, and the local or cluster defaults fill in only what is unset.
+    """
+    builder = SparkSession.builder.appName("airgauge").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark.sparkContext.master) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    context = spark.sparkContext
+    on_one_machine = {**LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    for key, value in (on_one_machine if is_local(context.master) else CLUSTER_DEFAULTS).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark

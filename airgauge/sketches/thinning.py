@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge.operators.groups import Groups, by_group_size
-from airgauge.operators.joins import lookup_join
 from airgauge.operators.readings import with_sensor
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgauge.operators.joins import salted_join
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import work_folder
 from airgauge.sources.tables import AppendTable
@@ -14,7 +14,7 @@ from airgauge.spatial.neighborhood import NEIGHBOR_KM, Neighborhood
 CHAINS = {"sensor_id": "string", "hops": "int", "anchor_id": "string"}
 
 
-def _next_ring(ring: DataFrame, inner: DataFrame, neighborhood: Neighborhood) -> DataFrame:
+def _next_ring(ring: DataFrame, ring_size: int, inner: DataFrame, neighborhood: Neighborhood) -> DataFrame:
     """The neighbours of ``ring`` outside ``inner``, each with the smallest anchor that a neighbour offers."""
     best_offer = F.min("anchor_id").alias("anchor_id")
     # A station that reaches all of a patch needs only the patch's best offer, not that of each spot in it.
@@ -24,9 +24,9 @@ def _next_ring(ring: DataFrame, inner: DataFrame, neighborhood: Neighborhood) ->
         .groupingSets([spot, spot[:1]], *spot)
         .agg(best_offer, (F.grouping("other_position") == 1).alias("whole"))
     )
-    waiting = neighborhood.reach.join(inner, "sensor_id", "left_anti")
-    heard = salted_join(waiting, offers, ["other_patch", "whole"]).where(F.col("whole") | neighborhood.is_near())
-    return heard.groupBy("sensor_id").agg(best_offer)
+    heard = lookup_join(neighborhood.reach, offers, ["other_patch", "whole"], at_most=2 * ring_size)
+    reached = heard.where(F.col("whole") | neighborhood.is_near()).groupBy("sensor_id").agg(best_offer)
+    return reached.join(inner, "sensor_id", "left_anti")
 
 
 def shortest_chains(anchors: DataFrame, neighborhood: Neighborhood) -> DataFrame:
@@ -40,9 +40,9 @@ def shortest_chains(anchors: DataFrame, neighborhood: Neighborhood) -> DataFrame
     for hops in count():
         rings.append(found.withColumn("hops", F.lit(hops)), str(hops))
         ring = rings.read_commit(str(hops))
-        if ring.isEmpty():
+        if not (size := ring.count()):
             break
-        found, previous = _next_ring(ring, ring.union(previous), neighborhood), ring
+        found, previous = _next_ring(ring, size, ring.union(previous), neighborhood), ring
     return rings.read()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgauge.functions.geo import AXES, chord_km, distance_km, length, position
-from airgauge.operators.joins import lookup_join
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.scratch import materialize
 
 NEIGHBOR_KM = 2.0
@@ -25,28 +25,28 @@ def located(stations: DataFrame) -> DataFrame:
     return stations.where(F.isnotnull("latitude") & F.isnotnull("longitude"))
 
 
-def _block(axis: str, shift: int = 0) -> Column:
+def _block(patch_index: Column) -> Column:
     """Blocks are four patches wide. A neighbour is at most two patches away, and so in one of two blocks."""
-    return F.shiftright(F.col("patch")[axis] + shift, 2)
+    return F.shiftright(patch_index, 2)
 
 
 def _patches_in_reach(members: DataFrame, chord: float) -> DataFrame:
     """Compare each station with the box around the stations of every patch nearby."""
-    boxes = members.groupBy("patch").agg(
+    boxes = members.groupBy(F.col("patch").alias("other_patch")).agg(
         F.struct(*(F.min(f"position.{axis}").alias(axis) for axis in AXES)).alias("low"),
         F.struct(*(F.max(f"position.{axis}").alias(axis) for axis in AXES)).alias("high"),
     )
     for axis in AXES:
-        boxes = boxes.withColumn(f"block_{axis}", F.explode(F.sequence(_block(axis, -2), _block(axis, 2))))
+        index = F.col("other_patch")[axis]
+        boxes = boxes.withColumn(f"block_{axis}", F.explode(F.sequence(_block(index - 2), _block(index + 2))))
 
-    own_block = {f"block_{axis}": _block(axis) for axis in AXES}
+    own_block = {f"block_{axis}": _block(F.col("patch")[axis]) for axis in AXES}
     here, low, high = F.col("position"), F.col("low"), F.col("high")
     beyond = [(low[axis] - here[axis], here[axis] - high[axis]) for axis in AXES]
     nearest = length([F.greatest(*sides, F.lit(0.0)) for sides in beyond])
     farthest = length([F.least(*sides) for sides in beyond])
     return (
-        members.withColumns(own_block)
-        .join(boxes.withColumnRenamed("patch", "other_patch"), list(own_block))
+        lookup_join(members.withColumns(own_block), boxes, list(own_block), at_most=2 ** len(AXES) * members.count())
         .where(nearest <= chord * (1 + _MARGIN))
         .select("sensor_id", "position", "other_patch", (farthest <= chord * (1 - _MARGIN)).alias("whole"))
     )

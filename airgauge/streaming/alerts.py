@@ -1,5 +1,7 @@
 """Alerts with hysteresis: raised when a sensor's AQI passes 150, cleared only at 100 or less."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.scratch import cached, work_folder
 from airgauge.sources.tables import AppendTable, VersionedTable
-from airgauge.streaming.job import StreamJob, first_deliveries, replay_log
+from airgauge.streaming.deliveries import OncePerMessageJob
+from airgauge.streaming.job import replay_log
 
 RAISE_ABOVE = 150
 
@@ -56,11 +59,9 @@ def advance_alerts(open_alerts: DataFrame, messages: DataFrame) -> DataFrame:
     return spells.where(F.col("peak_aqi") > RAISE_ABOVE).drop("spell")
 
 
-class Alerts(StreamJob):
+class Alerts(OncePerMessageJob):
     """Appends a ``raised`` and later a ``cleared`` event per alert, and keeps the open ones in a table."""
 
-    keeps_batch = True
-
     def __init__(self, home: Folder, scheme: Scheme, zone: str = LOCAL_ZONE):
         super().__init__(home)
         self.events = AppendTable(home / "alert_events", {"event": "string", **ALERTS})
@@ -70,11 +71,11 @@ class Alerts(StreamJob):
 
     def plan(self, messages: DataFrame) -> DataFrame:
         scored = with_sensor(decode(messages, self.zone)).withColumn("aqi", self.scheme.aqi(POLLUTANTS))
-        return first_deliveries(scored.select("sensor_id", "enqueued_time", "message_id", "date_time", "aqi"))
+        return scored.select("sensor_id", "enqueued_time", "message_id", "date_time", "aqi")
 
-    def write(self, batch: DataFrame, commit: str) -> None:
+    def advance(self, messages: DataFrame, clock: datetime, commit: str) -> None:
         happened = F.array(F.when(F.col("is_new"), "raised"), F.when(F.isnotnull("cleared_at"), "cleared"))
-        with cached(advance_alerts(self.open_alerts.read(), batch)) as alerts:
+        with cached(advance_alerts(self.open_alerts.read(), messages)) as alerts:
             self.events.append(alerts.withColumn("event", F.explode(F.array_compact(happened))), commit)
             self.open_alerts.replace(alerts.where(F.isnull("cleared_at")), commit)
 

@@ -24,12 +24,6 @@ def with_watermark(rows: DataFrame, time: ColumnOrName, lateness: str) -> DataFr
     return rows.withColumn("event_time", as_event_time(time)).withWatermark("event_time", lateness)
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once. Its copies share its arrival time, so ten minutes of state recognise them all."""
-    timed = with_watermark(messages, "enqueued_time", "10 minutes")
-    return timed.dropDuplicates(["message_id", "event_time"]).drop("event_time")
-
-
 class Job(ABC):
     """A resumable query over hub messages. ``home`` is its own folder, for its checkpoint and tables."""
 
@@ -61,7 +55,7 @@ class StreamJob(Job):
     """A job in two parts: :meth:`plan` is the streaming query, and :meth:`write` stores each of its batches.
 
     A batch gets the same commit id whenever it is replayed, and tables ignore commits they hold, so every
-    write happens exactly once. A job that carries state in a table must write that table last.
+    write happens exactly once. A job that carries state in a table must write it after all that depends on it.
 
     With ``keeps_batch``, a batch is computed once and in full before it is written, and skipped if empty.
     Plans with stateful operators require that, and a ``write`` that reads the batch often gains from it.

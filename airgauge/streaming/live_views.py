@@ -9,9 +9,9 @@ from airgauge.functions.aqi import Scheme
 from airgauge.functions.clock import HOUR, LOCAL_ZONE, as_event_time, as_wall_time, to_local, wall_time
 from airgauge.functions.measures import Limits
 from airgauge.operators.decode import decode, parse_bodies
-from airgauge.operators.joins import lookup_join
 from airgauge.operators.readings import station_districts
 from airgauge.operators.scoring import as_score_rows, score_hour
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import SCORES

@@ -7,8 +7,8 @@ from airgauge.functions.clock import LOCAL_ZONE, MICROSECOND, MINUTE, period_num
 from airgauge.functions.measures import Limits
 from airgauge.operators.decode import decode
 from airgauge.operators.groups import Groups, by_group_size
-from airgauge.operators.joins import lookup_join
 from airgauge.operators.readings import station_districts
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.scratch import cached, work_folder

@@ -10,7 +10,8 @@ from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.scratch import cached, work_folder
 from airgauge.sources.tables import AppendTable, VersionedTable
-from airgauge.streaming.job import StreamJob, first_deliveries, replay_log
+from airgauge.streaming.deliveries import OncePerMessageJob
+from airgauge.streaming.job import replay_log
 
 SILENT_AFTER = 90 * MINUTE
 
@@ -49,14 +50,12 @@ def advance_sessions(open_sessions: DataFrame, messages: DataFrame, clock: datet
     )
 
 
-class Uptime(StreamJob):
+class Uptime(OncePerMessageJob):
     """Appends a session to ``silences`` as soon as any traffic on the hub shows that its device fell silent.
 
     Spark's session windows would hide the sessions that are still going on; these stay readable in ``online``.
     """
 
-    keeps_batch = True
-
     def __init__(self, home: Folder, gap: timedelta = SILENT_AFTER):
         super().__init__(home)
         self.silences = AppendTable(home / "ended_sessions", SESSIONS)
@@ -64,11 +63,10 @@ class Uptime(StreamJob):
         self.gap = gap
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return first_deliveries(messages.select("message_id", "device_id", "enqueued_time"))
+        return messages.select("message_id", "device_id", "enqueued_time")
 
-    def write(self, batch: DataFrame, commit: str) -> None:
-        clock = batch.agg(F.max("enqueued_time")).first()[0]
-        with cached(advance_sessions(self.online.read(), batch, clock, self.gap)) as sessions:
+    def advance(self, messages: DataFrame, clock: datetime, commit: str) -> None:
+        with cached(advance_sessions(self.online.read(), messages, clock, self.gap)) as sessions:
             self.silences.append(sessions.where("went_silent"), commit)
             self.online.replace(sessions.where(~F.col("went_silent")), commit)
 

@@ -8,9 +8,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from airgauge.operators import groups
+from airgauge.operators import skew
 from airgauge.operators.groups import SplitGroups, by_group_size, distinct_by_group, nearest_rank, running_totals
-from airgauge.operators.joins import lookup_join
+from airgauge.operators.skew import lookup_join, salted_join
 from airgauge.session import MAX_GROUP_ROWS
 from tests.compare import assert_rows
 
@@ -80,7 +80,7 @@ def test_only_hot_groups_are_split(rows):
 
 
 def test_all_groups_are_split_if_too_many_are_hot_to_list(rows, monkeypatch):
-    monkeypatch.setattr(groups, "MAX_LISTED_GROUPS", 2)
+    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 2)
     assert split_keys(rows, 10) == set(values_by_key())
 
 
@@ -92,6 +92,14 @@ def test_a_split_group_is_spread_over_chunks_in_order(rows, as_if_large):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_join(spark, rows, any_size, how):
+@pytest.mark.parametrize("join", [lookup_join, salted_join])
+def test_joins_equal_a_plain_join(spark, rows, any_limit, join, how):
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("single", 3), (None, 4)], "key string, found int")
-    assert_rows(lookup_join(rows, lookup, ["key"], how), map(tuple, rows.join(lookup, "key", how).collect()))
+    assert_rows(join(rows, lookup, ["key"], how), map(tuple, rows.join(lookup, "key", how).collect()))
+
+
+def test_a_salted_join_spreads_only_the_hot_keys(rows, as_if_large, configure):
+    configure({MAX_GROUP_ROWS.key: 150})
+    joined = salted_join(rows, rows.select("key").distinct(), ["key"]).withColumn("task", F.spark_partition_id())
+    tasks = joined.groupBy("key").agg(F.count_distinct("task"))
+    assert_rows(tasks, [("hot", 4), ("a", 1), ("single", 1), ("without_values", 1)])

@@ -4,7 +4,6 @@ import random
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from airgauge import sketches
@@ -20,7 +19,8 @@ def test_quantiles_lie_near_their_rank(spark, any_data):
     exact = {}
     for name, column in POLLUTANTS.items():
         values = readings[column].dropna()
-        exact |= {(name, day): own for day, own in values.groupby(readings["date_time"].dt.date)} | {(name, None): values}
+        exact[name, None] = values
+        exact |= {(name, day): own for day, own in values.groupby(readings["date_time"].dt.date)}
     result = sketches.approx_daily_quantiles(spark, any_data).collect()
     assert len(result) == len(exact)
     for row in result:
@@ -51,12 +51,14 @@ def test_weekly_counts_outlive_the_readings(spark, tmp_path, home):
 
 
 def test_chatty_devices_are_found_among_more_devices_than_counters(spark, tmp_path):
-    senders = ["gateway"] * 10_000 + ["chatty"] * 300 + ["lively"] * 239 + [f"d{n}" for n in range(19_461)] + [None] * 500
+    senders = ["gateway"] * 10_000 + ["chatty"] * 300 + ["lively"] * 239 + [None] * 500
+    senders += [f"quiet{n}" for n in range(19_461)]
     random.Random(8).shuffle(senders)
     data = write_network(tmp_path, hub_messages=[delivery(n, name, at(1), None) for n, name in enumerate(senders)])
     result = sketches.approx_chatty_devices(spark, data).collect()
     assert {row.day_rows for row in result} == {30_000}
-    assert {row.device_id: row.deliveries for row in result} == pytest.approx({"gateway": 10_000, "chatty": 300}, abs=60)
+    counts = {row.device_id: row.deliveries for row in result}
+    assert counts == pytest.approx({"gateway": 10_000, "chatty": 300}, abs=60)
 
 
 def test_the_sample_is_balanced_weighted_and_unchanged(spark, any_data):
@@ -107,5 +109,5 @@ def test_thinned_series_stay_close_with_few_points(spark, any_data):
 def test_thinning_keeps_its_promise_across_many_chunks(spark, tmp_path, as_if_large, configure, step):
     configure({"spark.sql.shuffle.partitions": 16})
     walks = 1000 + np.random.default_rng(9).normal(0, step, (3, 200)).cumsum(axis=1).round()
-    readings = [reading(f"s{n}", at(0, minute), NO2=value) for n, walk in enumerate(walks) for minute, value in enumerate(walk)]
+    readings = [reading(f"s{n}", at(0, minute), NO2=value) for (n, minute), value in np.ndenumerate(walks)]
     assert_thinned_well(spark, write_network(tmp_path, iot_data=readings))

@@ -48,7 +48,9 @@ def test_neighbours_are_found_anywhere_on_earth(spark, area):
 @pytest.mark.parametrize("job", [analyzer_hops, pollution_events])
 def test_chains_through_a_scattered_network(spark, tmp_path, job):
     draw, stations = random.Random(6), scattered(150, (14.5, 14.63), (-90.6, -90.47))
-    readings = [reading(s["sensor_id"], at(hour), NO2=draw.choice([20, 20, 20, 200])) for s in stations for hour in range(5)]
+    readings = [
+        reading(s["sensor_id"], at(hour), NO2=draw.choice([20, 20, 20, 200])) for s in stations for hour in range(5)
+    ]
     data = write_network(tmp_path, stations=stations, iot_data=readings, analyzer_hours=map(analyzer, ["s007", "s100"]))
     assert_matches_definition(job(spark, data), job, data)
 
