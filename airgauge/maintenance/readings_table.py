@@ -71,7 +71,7 @@ def readings_merge(spark: SparkSession, data_dir: str, output: str | None = None
     data = Dataset(spark, data_dir)
     table = AppendTable(work_folder(spark, output) / "readings", READINGS)
     merge_readings(table, data.readings)
-    merge_readings(table, with_entry_uid(decode(data.messages)))
+    merge_readings(table, with_entry_uid(decode(data.messages_to_decode)))
     return table.read()
 
 

@@ -71,5 +71,5 @@ def late_arrival_rescore(spark: SparkSession, data_dir: str, output: str | None
     data, table = Dataset(spark, data_dir), hourly_aqi_table(work_folder(spark, output))
     if not table.exists():
         table.replace(hourly_aqi(data.readings, data.scheme()), new_commit())
-    arrived = decode(data.messages, clock="device").select("message_id", "sensor_id", "date_time", *VALUES).distinct()
-    return rescore(table, data.readings, arrived, data.scheme())
+    delivered = decode(data.messages_to_decode, clock="device").select("message_id", "sensor_id", "date_time", *VALUES)
+    return rescore(table, data.readings, delivered.distinct(), data.scheme())

@@ -12,8 +12,7 @@ from airgauge.sources.dataset import Dataset
 
 def _under_any_case(key: str) -> Column:
     """The text of the body's first non-null value whose key differs from ``key`` at most in case."""
-    matches = F.filter("entries", lambda entry: (F.lower(entry["key"]) == key.lower()) & entry["value"].isNotNull())
-    return F.get(matches, 0)["value"]
+    return F.get("entries.value", (F.array_position("lowered_keys", key.lower()) - 1).cast("int"))
 
 
 def salvage(messages: DataFrame, limits: Limits, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -36,7 +35,8 @@ def salvage(messages: DataFrame, limits: Limits, zone: str = LOCAL_ZONE) -> Data
 
     return (
         with_json_object(incomplete, "sent", body_text(), "map<string, string>")
-        .withColumn("entries", F.map_entries("sent"))
+        .withColumn("entries", F.filter(F.map_entries("sent"), lambda entry: entry["value"].isNotNull()))
+        .withColumn("lowered_keys", F.transform("entries.key", F.lower))
         .select(
             "message_id",
             F.coalesce("sensor_id", _under_any_case("deviceId")).alias("sensor_id"),
@@ -50,4 +50,4 @@ def salvage(messages: DataFrame, limits: Limits, zone: str = LOCAL_ZONE) -> Data
 def salvaged_readings(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """List the values that ingest replaced by 0 only because of a key's case or quotes around a number."""
     data = Dataset(spark, data_dir)
-    return salvage(data.messages, data.limits, zone)
+    return salvage(data.messages_to_decode, data.limits, zone)

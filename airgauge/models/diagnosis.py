@@ -103,5 +103,5 @@ def sensor_fault_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnose every sensor from stored and newly arrived readings, date its fault and rank it for a visit."""
     data = Dataset(spark, data_dir)
     columns = ["sensor_id", "date_time", *POLLUTANTS.values()]
-    readings = data.readings.select(columns).union(decode(data.messages).select(columns))
+    readings = data.readings.select(columns).union(decode(data.messages_to_decode).select(columns))
     return diagnose(readings, data.stations, data.limits)

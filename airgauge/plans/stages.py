@@ -27,20 +27,21 @@ from airgauge.sources.schemas import READINGS
 
 def decode_readings(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE, clock: Clock = "arrival") -> DataFrame:
     """Decode the stored hub messages into readings in one batch, on the arrival or the device clock."""
-    return with_entry_uid(decode(Dataset(spark, data_dir).messages, zone, clock)).select("message_id", *READINGS)
+    readings = decode(Dataset(spark, data_dir).messages_to_decode, zone, clock)
+    return with_entry_uid(readings).select("message_id", *READINGS)
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the values that ingest stores for each message, and which of them it filled in with 0."""
     filled = F.concat_ws(",", *(F.when(is_missing(name), name) for name in MEASURES))
-    parsed = parse_bodies(Dataset(spark, data_dir).messages, device_time=False)
+    parsed = parse_bodies(Dataset(spark, data_dir).messages_to_decode, device_time=False)
     return stored_values(parsed.select("message_id", "sensor_id", filled.alias("filled"), *MEASURES))
 
 
 def local_time(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Show each message's arrival and device time on the local clock, and the hour it counts toward."""
     arrival = to_local("enqueued_time", zone)
-    return parse_bodies(Dataset(spark, data_dir).messages, measures=False).select(
+    return parse_bodies(Dataset(spark, data_dir).messages_to_decode, measures=False).select(
         "message_id",
         "enqueued_time",
         arrival.alias("date_time"),

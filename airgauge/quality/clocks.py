@@ -42,4 +42,4 @@ def clock_offsets(messages: DataFrame) -> DataFrame:
 
 def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each device's clock error per day, apart from delivery delays, so that it can be corrected."""
-    return clock_offsets(Dataset(spark, data_dir).messages)
+    return clock_offsets(Dataset(spark, data_dir).messages_to_decode)

@@ -145,7 +145,7 @@ def payload_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare device time with arrival time per device, to find bad clocks and size a lateness allowance."""
-    return delays(Dataset(spark, data_dir).messages)
+    return delays(Dataset(spark, data_dir).messages_to_decode)
 
 
 def hub_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,4 +155,4 @@ def hub_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far storing 0 for missing values pulls each sensor's means."""
-    return fill_effect(Dataset(spark, data_dir).messages)
+    return fill_effect(Dataset(spark, data_dir).messages_to_decode)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 
-class Limit(NamedTuple):
+class RowLimit(NamedTuple):
     """A number of rows beyond which a job changes its method. Results do not depend on it."""
 
     key: str
@@ -20,8 +20,8 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-MAX_GROUP_ROWS = Limit("spark.airgauge.maxGroupRows", 200_000)
-MAX_BROADCAST_ROWS = Limit("spark.airgauge.maxBroadcastRows", 500_000)
+MAX_GROUP_ROWS = RowLimit("spark.airgauge.maxGroupRows", 200_000)
+MAX_BROADCAST_ROWS = RowLimit("spark.airgauge.maxBroadcastRows", 500_000)
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",

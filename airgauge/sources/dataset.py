@@ -11,6 +11,7 @@ from airgauge.functions.clock import hour_of
 from airgauge.functions.measures import Limits
 from airgauge.sources import schemas
 from airgauge.sources.folder import Folder
+from airgauge.sources.hub import spread_for_decoding
 from airgauge.sources.tables import AppendTable
 
 MAX_SETTINGS_ROWS = 1000
@@ -32,6 +33,11 @@ class Dataset:
         """Raw deliveries from the hub."""
         return self._read("hub_messages", schemas.MESSAGES)
 
+    @cached_property
+    def messages_to_decode(self) -> DataFrame:
+        """The same deliveries, partitioned for jobs that parse every body."""
+        return spread_for_decoding(self.messages, self.location("hub_messages").size())
+
     @cached_property
     def readings(self) -> DataFrame:
         """Stored readings."""

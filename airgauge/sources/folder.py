@@ -40,13 +40,6 @@ class Folder:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._hadoop_path)
 
-    def new_temporary(self) -> "Folder":
-        """Create a new subfolder that goes away when the Spark application ends."""
-        made = self / f"airgauge-{uuid.uuid4().hex}"
-        made.make()
-        made._files.deleteOnExit(made._hadoop_path)
-        return made
-
     def new_staging(self) -> "Folder":
         """An unused place in the folder that Spark's readers skip, in which to prepare an entry."""
         return self / f"_staged-{uuid.uuid4().hex}"
@@ -81,3 +74,17 @@ class Folder:
     @cached_property
     def _files(self):
         return self._hadoop_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+
+class TemporaryFolder(Folder):
+    """A newly created folder in ``parent``, which goes away at the latest when the Spark application ends."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/airgauge-{uuid.uuid4().hex}")
+        self.make()
+        self._files.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._hadoop_path, True)
+        self._files.cancelDeleteOnExit(self._hadoop_path)

@@ -24,6 +24,10 @@ KAFKA_COLUMNS = {
 
 REPLAY_BYTES_PER_CORE = 64 << 20
 
+# Spark makes no split smaller than the first size, but decoding the second is already worth a task.
+_SPLIT_BYTES = 4 << 20
+_DECODING_TASK_BYTES = 256 << 10
+
 # A task writes one file per slice that it holds rows of. Beyond this many, a shuffle is the lesser cost.
 MAX_FILES_PER_TASK = 16
 
@@ -50,6 +54,13 @@ def as_messages(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return conform(messages, MESSAGES)
 
 
+def spread_for_decoding(messages: DataFrame, stored_bytes: int) -> DataFrame:
+    """Deal out the messages of a log that is too small to give every core a split; a larger one stays put."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored_bytes // _DECODING_TASK_BYTES)
+    return messages.repartition(tasks) if tasks > math.ceil(stored_bytes / _SPLIT_BYTES) else messages
+
+
 class LogReplay:
     """Streams a stored message log, whose rows may lie in any order, in order of arrival.
 
@@ -64,7 +75,8 @@ class LogReplay:
         self._home = home
         self._waiting, self._released = home / "waiting", home / "released"
         batch_bytes = REPLAY_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
-        self._slices = slices or max(at_least, math.ceil(log.size() / batch_bytes))
+        self._log_bytes = log.size()
+        self._slices = slices or max(at_least, math.ceil(self._log_bytes / batch_bytes))
         if not home.exists() and self._slices == 1:
             home.publish_text("in_place", log.path)
         # A resumed job must meet the files that its checkpoint lists, so the first choice stays in force.
@@ -72,12 +84,11 @@ class LogReplay:
 
     def stream(self) -> DataFrame:
         """The messages that have been released so far, as a stream."""
-        reader = self._spark.readStream.schema(ddl(MESSAGES)).option("recursiveFileLookup", True)
-        if not self._in_place:
-            return reader.parquet(self._released.path)
         # The file source takes a single file only in the form of a pattern.
         parent, slash, name = self._log.path.rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        path = f"{parent}{slash}{{{name}}}" if self._in_place else self._released.path
+        messages = self._spark.readStream.schema(ddl(MESSAGES)).parquet(path, recursiveFileLookup=True)
+        return spread_for_decoding(messages, self._log_bytes // self._slices)
 
     def releases(self) -> Iterator[bool]:
         """Release one more slice for each step, and tell whether it was the last."""

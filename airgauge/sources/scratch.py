@@ -2,34 +2,48 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airgauge.session import is_local
-from airgauge.sources.folder import Folder
+from airgauge.sources.folder import Folder, TemporaryFolder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
-def _shared_root(spark: SparkSession) -> str:
+
+def _shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return root
+        return Folder(spark, root)
     if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="airgauge-"))
-    return context.getCheckpointDir()
+    return Folder(spark, context.getCheckpointDir())
 
 
 def work_folder(spark: SparkSession, path: str | None = None) -> Folder:
     """The caller's folder, or else a new one under ``spark.checkpoint.dir`` for this application's life."""
-    return Folder(spark, path) if path else Folder(spark, _shared_root(spark)).new_temporary()
+    return Folder(spark, path) if path else TemporaryFolder(_shared_root(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, write them to shared scratch space and go on from the written table."""
-    table = work_folder(rows.sparkSession) / "rows"
-    rows.write.parquet(table.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+    folder = TemporaryFolder(_shared_root(rows.sparkSession))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    table = (folder / "rows").path
+    rows.write.parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove what :func:`materialize` writes in the block when that ends, as a job that runs for ever must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 @contextmanager

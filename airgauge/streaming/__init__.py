@@ -1,9 +1,9 @@
 """Structured Streaming jobs over the hub's messages.
 
-Each job is a class that can be started on any message stream, and a function of ``(spark, data_dir)`` that
-runs it over the stored message log. Those functions take two options: ``output``, the folder for tables
-and checkpoints, from which a second call resumes; and ``slices``, the number of parts in which the log is
-replayed, with a stop and a restart after each.
+Each job is a class, which can be started on any live message stream, and a function of ``(spark, data_dir)``,
+which replays the stored message log through it to the end. The functions take two options: ``output``, the
+folder for tables and checkpoints, from which a second call resumes an interrupted replay; and ``slices``, the
+number of parts in which the log is replayed, with a stop and a restart after each.
 """
 
 from airgauge.streaming.alerts import stream_aqi_alerts

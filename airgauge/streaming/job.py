@@ -14,7 +14,7 @@ from airgauge.functions.columns import ColumnOrName
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.hub import LogReplay
-from airgauge.sources.scratch import cached
+from airgauge.sources.scratch import cached, short_lived_scratch
 
 END_OF_INPUT = datetime(9000, 1, 1)
 
@@ -84,6 +84,7 @@ class StreamJob(Job):
         query_id.set_result(query.id)
         return query
 
+    @short_lived_scratch()
     def _take(self, batch: DataFrame, commit: str) -> None:
         for prepare in self.before_batch:
             prepare(batch)

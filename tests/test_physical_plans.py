@@ -8,6 +8,7 @@ from airgauge import plans, quality, reports, spatial
 from airgauge.functions.aqi import LEGACY
 from airgauge.operators.scoring import as_score_rows, score_hour
 from airgauge.sources.dataset import Dataset
+from airgauge.sources.hub import spread_for_decoding
 from tests.network import at
 
 
@@ -36,6 +37,12 @@ def test_decoding_parses_each_body_once_and_shuffles_nothing(spark, awkward_data
     assert (plan.count("from_json"), nodes(plan, "Exchange")) == (1, 0)
 
 
+@pytest.mark.parametrize(("stored_bytes", "shuffles"), [(1 << 10, 0), (1 << 20, 1), (1 << 40, 0)])
+def test_only_a_log_with_too_few_splits_is_spread(spark, awkward_data, plan_of, stored_bytes, shuffles):
+    spread = spread_for_decoding(Dataset(spark, awkward_data).messages, stored_bytes)
+    assert nodes(plan_of(spread), "Exchange") == shuffles
+
+
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [

@@ -9,7 +9,7 @@ from airgauge.sources import dataset
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import ddl
-from airgauge.sources.scratch import materialize, work_folder
+from airgauge.sources.scratch import materialize, short_lived_scratch, work_folder
 from airgauge.sources.tables import AppendTable, VersionedTable
 from tests.compare import assert_rows
 from tests.network import at, write_table
@@ -110,6 +110,14 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, frame):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_short_lived_scratch_removes_only_what_the_block_wrote(spark, frame):
+    before = materialize(frame(A))
+    with short_lived_scratch():
+        (file,) = materialize(frame(B)).inputFiles()
+    assert not Folder(spark, file).exists()
+    assert_rows(before.union(materialize(frame(B))), [A, B])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
