@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from airgauge import plans, quality, reports, spatial
+from airgauge import plans, quality, reports, sketches, spatial
 from airgauge.functions.aqi import LEGACY
 from airgauge.operators.scoring import as_score_rows, score_hour
 from airgauge.sources.dataset import Dataset
@@ -64,6 +64,11 @@ def test_work_per_sensor_reuses_its_partitioning(spark, awkward_data, plan_of, j
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("job", [sketches.approx_daily_quantiles, sketches.approx_chatty_devices, plans.general_aqi])
+def test_wide_columns_are_read_only_where_needed(spark, awkward_data, plan_of, job):
+    assert not re.search("ReadSchema: .*(entry_uid|body)", plan_of(job(spark, awkward_data)))
+
+
 @pytest.mark.parametrize("job", [plans.latest_reading, reports.worst_stations_daily])
 def test_rankings_are_cut_before_the_shuffle(spark, awkward_data, plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, awkward_data)))

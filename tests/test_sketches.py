@@ -9,19 +9,20 @@ import pytest
 from airgauge import sketches
 from airgauge.functions.measures import POLLUTANTS
 from airgauge.sketches.sampling import sample_days
+from airgauge.sketches.summaries import chatty_devices
 from airgauge.sources.dataset import Dataset
 from tests.compare import assert_rows, assert_same_table, read_table, valid_readings
 from tests.network import at, delivery, reading, write_network
 
 
-def test_quantiles_lie_near_their_rank(spark, any_data):
-    readings = valid_readings(any_data)
+def assert_quantiles_near_their_rank(spark, data):
+    readings = valid_readings(data)
     exact = {}
     for name, column in POLLUTANTS.items():
         values = readings[column].dropna()
         exact[name, None] = values
         exact |= {(name, day): own for day, own in values.groupby(readings["date_time"].dt.date)}
-    result = sketches.approx_daily_quantiles(spark, any_data).collect()
+    result = sketches.approx_daily_quantiles(spark, data).collect()
     assert len(result) == len(exact)
     for row in result:
         values = exact[row.pollutant, row.reading_date]
@@ -31,6 +32,19 @@ def test_quantiles_lie_near_their_rank(spark, any_data):
             assert first <= last and first - slack <= share * len(values) <= last + slack
 
 
+def test_quantiles_lie_near_their_rank(spark, any_data):
+    assert_quantiles_near_their_rank(spark, any_data)
+
+
+def test_quantiles_of_far_more_values_than_a_sketch_holds(spark, sample_data):
+    assert_quantiles_near_their_rank(spark, str(sample_data / "sf0.1"))
+
+
+def test_a_pollutant_without_valid_values_has_no_quantiles(spark, tmp_path):
+    readings = [reading("a", at(0), SO2=0), reading("a", at(24))]
+    assert_quantiles_near_their_rank(spark, write_network(tmp_path, iot_data=readings))
+
+
 def test_distinct_counts_are_within_five_percent(spark, any_data):
     readings = read_table(any_data, "iot_data")
     days = readings["date_time"].dt.date
@@ -50,12 +64,23 @@ def test_weekly_counts_outlive_the_readings(spark, tmp_path, home):
     assert_rows(counts.select("sensors", "sensors_7d"), [(2, 2), (2, 3)])
 
 
-def test_chatty_devices_are_found_among_more_devices_than_counters(spark, tmp_path):
+def test_chatty_devices_are_reported_with_close_counts(spark, any_data):
+    messages = read_table(any_data, "hub_messages")
+    exact = messages.groupby([messages["enqueued_time"].dt.date, "device_id"]).size()
+    day_rows = exact.groupby(level=0).transform("sum")
+    result = {tuple(row[:2]): row for row in sketches.approx_chatty_devices(spark, any_data).collect()}
+    assert set(exact.index[exact >= 0.01 * day_rows]) <= set(result) <= set(exact.index[exact >= 0.008 * day_rows])
+    for key, row in result.items():
+        assert row.day_rows == day_rows[key] and abs(row.deliveries - exact[key]) <= 0.002 * row.day_rows
+
+
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_chatty_devices_are_found_among_more_devices_than_counters(spark, tmp_path, tasks):
     senders = ["gateway"] * 10_000 + ["chatty"] * 300 + ["lively"] * 239 + [None] * 500
     senders += [f"quiet{n}" for n in range(19_461)]
     random.Random(8).shuffle(senders)
     data = write_network(tmp_path, hub_messages=[delivery(n, name, at(1), None) for n, name in enumerate(senders)])
-    result = sketches.approx_chatty_devices(spark, data).collect()
+    result = chatty_devices(Dataset(spark, data).messages.repartition(tasks)).collect()
     assert {row.day_rows for row in result} == {30_000}
     counts = {row.device_id: row.deliveries for row in result}
     assert counts == pytest.approx({"gateway": 10_000, "chatty": 300}, abs=60)
