@@ -3,17 +3,18 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from airgauge.catalog import Query, jobs, summary
-from airgauge.deployment import read_settings, run_service
+from airgauge.deployment import read_settings, read_toml, run_service
 from airgauge.session import start_session
 
 _OPTION_HELP = {
     "hour": "the local hour to treat as the current one (default: that of the newest reading)",
+    "options": "TOML file of JDBC options such as user and password; ${NAME} is read from the environment",
     "output": "folder for the job's tables and checkpoints (default: scratch space that ends with the run)",
     "slices": "replay the message log in this many parts (default: by its size)",
 }
@@ -29,6 +30,8 @@ def _parsing(annotation: type) -> dict:
     if typing.get_origin(annotation) is typing.Literal:
         return {"choices": typing.get_args(annotation)}
     kind = next(iter(typing.get_args(annotation)), annotation)
+    if typing.get_origin(kind) is Mapping:
+        return {"type": read_toml, "metavar": "FILE"}
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction}
     return {"type": datetime.fromisoformat if kind is datetime else kind}
@@ -81,8 +84,7 @@ def main(command_line: Sequence[str] | None = None) -> None:
     """Run the command; a failed job ends the process with its error."""
     arguments = build_parser().parse_args(command_line)
     if arguments.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:29}{summary(job)}")
+        print("".join(f"{name:29}{summary(job)}\n" for name, job in jobs().items()), end="")
         return
     with start_session(arguments.master) as spark:
         execute(spark, arguments)

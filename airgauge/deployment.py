@@ -36,9 +36,14 @@ def _with_variables(value: Any) -> Any:
     return re.sub(r"\$\{(\w+)\}", _variable, value) if isinstance(value, str) else value
 
 
+def read_toml(path: str | Path) -> Settings:
+    """A file's settings, with each ``${NAME}`` taken from the environment so that it need hold no secrets."""
+    return _with_variables(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+
+
 def read_settings(path: str | Path) -> Settings:
-    """The file's settings, with each ``${NAME}`` taken from the environment so that it need hold no secrets."""
-    settings = _with_variables(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+    """The service's settings; a missing or misspelt one is an error."""
+    settings = read_toml(path)
     if missing := _REQUIRED - settings.keys():
         raise ValueError(f"{path} lacks {', '.join(sorted(missing))}")
     if unknown := settings.keys() - _REQUIRED - _OPTIONAL:

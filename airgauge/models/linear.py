@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +48,11 @@ def _examples(rows: DataFrame, features: Sequence[ColumnOrName], label: ColumnOr
 def fit_regression(
     rows: DataFrame, features: Sequence[ColumnOrName], label: Column, weight: Column | float = 1.0
 ) -> LinearModel:
-    """Weighted least squares by the normal equations, with a slight ridge. Without rows, the model predicts 0."""
+    """Weighted least squares in a single pass, with a slight ridge. Without rows, the model predicts 0."""
     if rows.isEmpty():
         return LinearModel()
     examples = _examples(rows, features, label, F.lit(weight).alias("weight"))
-    fitted = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight").fit(examples)
+    fitted = GeneralizedLinearRegression(family="gaussian", regParam=1e-3, weightCol="weight").fit(examples)
     return LinearModel(fitted.intercept, fitted.coefficients.toArray().tolist(), features)
 
 

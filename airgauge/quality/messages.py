@@ -23,22 +23,25 @@ _TEXTS_BY_KEY = "map<string, string>"
 def top_level_keys(messages: DataFrame) -> DataFrame:
     """One row per message and top-level ``json_key`` of its body, with the value's ``json_type``.
 
-    Read into a map of texts, ``1.5`` and ``"1.5"`` look alike. Values are therefore read from a copy of the
-    body with a space after every quote, which changes nothing but the content of strings.
+    Read into a map of texts, ``1.5`` and ``"1.5"`` look alike. The body is therefore read with a space after
+    every quote, which changes nothing but the content of strings. Keys lose that space again; only a body with
+    escapes, whose keys could hold further quotes, is read a second time for them.
     """
     spaced = F.replace(body_text(), F.lit('"'), F.lit('" '))
-    values = F.map_values(F.from_json(spaced, _TEXTS_BY_KEY))
+    sent_keys = F.when(body_text().contains("\\"), F.map_keys(F.from_json(body_text(), _TEXTS_BY_KEY))).otherwise(
+        F.transform(F.map_keys("sent"), lambda spaced_key: F.substr(spaced_key, F.lit(2)))
+    )
     keys, key, initial = F.col("keys"), F.col("json_key"), F.substring("value", 1, 1)
     is_last_of_key = F.size(keys) - F.array_position(F.reverse(keys), key) == F.col("place")
     json_type = first_match(
         [(F.isnull("value"), "null"), *((initial == start, name) for start, name in _TYPE_BY_INITIAL.items())]
     )
     return (
-        with_json_object(messages, "sent", body_text(), _TEXTS_BY_KEY)
+        with_json_object(messages, "sent", spaced, _TEXTS_BY_KEY)
         .where(F.isnotnull("sent"))
-        .withColumn("keys", F.map_keys("sent"))
+        .withColumn("keys", sent_keys)
         .withColumn("all_differ", F.size(F.array_distinct(keys)) == F.size(keys))
-        .select("*", F.posexplode(values).alias("place", "value"))
+        .select("*", F.posexplode(F.map_values("sent")).alias("place", "value"))
         .withColumn("json_key", F.get(keys, "place"))
         .where(F.col("all_differ") | is_last_of_key)
         .select(*messages.columns, key, json_type.otherwise("number").alias("json_type"))

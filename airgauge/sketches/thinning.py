@@ -79,9 +79,10 @@ class _Thinner:
         """The last position of the longest stretch from ``start``."""
         low = high = values[start]
         for position in range(start + 1, len(values)):
-            low, high = min(low, values[position]), max(high, values[position])
-            if high - low > self.tolerance:
-                return position - 1
+            if not low <= values[position] <= high:
+                low, high = min(low, values[position]), max(high, values[position])
+                if high - low > self.tolerance:
+                    return position - 1
         return len(values) - 1
 
     def _line_end(self, times: Sequence[int], values: Sequence[float], start: int) -> int:
@@ -91,7 +92,10 @@ class _Thinner:
             run, rise = times[position] - times[start], values[position] - values[start]
             if lowest <= rise / run <= highest:
                 farthest = position
-            lowest, highest = max(lowest, (rise - margin) / run), min(highest, (rise + margin) / run)
+            if (slope := (rise - margin) / run) > lowest:
+                lowest = slope
+            if (slope := (rise + margin) / run) < highest:
+                highest = slope
             if lowest > highest:
                 break
         return farthest

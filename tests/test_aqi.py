@@ -3,7 +3,7 @@
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import pytest
 
 from airgauge.functions.aqi import LEGACY, Scheme, overall_aqi, range_of
@@ -48,7 +48,7 @@ def test_missing_values_score_zero_and_overflows_score_null(spark):
 @pytest.mark.parametrize("pollutant", POLLUTANTS)
 def test_built_in_and_stored_bands_agree_with_plain_arithmetic(spark, sample_data, pollutant):
     stored = Dataset(spark, sample_data / "sf0.001").scheme()
-    values = pd.DataFrame({"x": np.float32(10 ** np.random.default_rng(1).uniform(-3, 4, 5000))})
+    values = pa.table({"x": np.float32(10 ** np.random.default_rng(1).uniform(-3, 4, 5000))})
     scored = spark.createDataFrame(values).select("x", LEGACY.score(pollutant, "x"), stored.score(pollutant, "x"))
     for x, built_in, from_table in scored.collect():
         assert built_in == from_table == plain_score(pollutant, x)

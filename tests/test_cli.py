@@ -33,6 +33,15 @@ def test_a_job_takes_its_parameters_as_options(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "saved")).select("measure_window_end"), [(at(2),), (at(3),)])
 
 
+def test_database_options_come_from_a_file(spark, tmp_path, capsys):
+    # The user name is made up for this test.
+    (tmp_path / "login.toml").write_text('user = "tester"')
+    data, url = write_network(tmp_path, iot_data=[reading("roof", at(1))]), in_process_database(spark)
+    command(spark, "run", "database_roundtrip", data, "--url", url, "--options", tmp_path / "login.toml")
+    assert "roof" in capsys.readouterr().out
+    assert spark.read.jdbc(url, "tester.iot_data").count() == 1
+
+
 def test_the_service_runs_from_a_settings_file(spark, tmp_path, monkeypatch):
     # The credentials are made up for this test.
     monkeypatch.setenv("DB_USER", "tester")

@@ -6,7 +6,7 @@ import math
 from datetime import datetime
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -105,7 +105,7 @@ def test_floats_are_written_in_their_shortest_form(spark):
         return f"{digits}E{int(exponent)}"
 
     values = np.float32([1e7, 1e10, 2**31, 3.4028235e38, *10 ** np.random.default_rng(2).uniform(-6, 12, 20_000)])
-    written = spark.createDataFrame(pd.DataFrame({"x": values})).select(float_text(F.col("x"))).collect()
+    written = spark.createDataFrame(pa.table({"x": values})).select(float_text(F.col("x"))).collect()
     assert [text for (text,) in written] == [shortest(value) for value in values]
 
 
