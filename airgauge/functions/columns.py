@@ -27,6 +27,11 @@ def sum_of(terms: Iterable[ColumnOrName]) -> Column:
     return reduce(operator.add, map(as_column, terms))
 
 
+def array_sum(values: ColumnOrName) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if one of the conditions is."""
     return reduce(operator.or_, conditions)

@@ -44,8 +44,9 @@ class TieredReadings:
     def expire(self, readings: DataFrame, keep_days: int = 2) -> None:
         """Keep the latest date of ``readings`` and ``keep_days`` before it raw, and summarise the rest.
 
-        ``readings`` may be the raw table itself, with or without newer rows. Summaries are written first
-        and by key, so a run that is interrupted or repeated loses no day and counts none twice.
+        ``readings`` may be the raw table itself, with or without newer rows, but must hold each of its days in
+        full. Summaries are written first and by key, so a run that is interrupted or repeated loses no day and
+        counts none twice.
         """
         latest = readings.agg(F.max("date_time")).first()[0]
         if latest is None:

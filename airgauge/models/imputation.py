@@ -1,52 +1,72 @@
-"""Estimating a reading's CO from its other channels and the sensor's readings around it."""
+"""Estimating a reading's CO from its other channels and the sensor's readings around it.
+
+A gateway interleaves the readings of many probes, so the nearest reading in time need not come from the same
+air. Neighbours are therefore weighed by how closely their other pollutants match. A learned correction then
+moves their CO by as much as the remaining differences suggest. All levels are natural logarithms.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airgauge.functions.columns import clip, next_value, previous_value
-from airgauge.functions.measures import MEASURES, Limits
+from airgauge.functions.columns import array_sum, clip, sum_of
+from airgauge.functions.measures import POLLUTANTS, Limits
 from airgauge.models.linear import fit_regression
 from airgauge.operators.groups import Groups, by_group_size
 from airgauge.operators.readings import READING_ID, valid_values
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 
-_USED = ("CO", "NO2", "SO2")
-_CHANNELS = [MEASURES[name] for name in _USED]
+NEIGHBORS_PER_SIDE = 3
+
+_OTHERS = ("data_no2", "data_so2", "data_o3")
+
+# The squared distance that noise alone puts between two readings of the same air.
+_NOISE = 0.02
+
+# A spike counts for no more than this difference, in a fit or in an estimate.
+_LARGEST_DIFFERENCE = 0.5
+
 
-# The natural logarithm of the largest factor by which a spike can move a fit or an estimate.
-_LARGEST_DEPARTURE = 0.5
+def _compared(neighbor: Column, step: Column) -> Column:
+    """A neighbour's weight and CO, and by how much the reading's other channels exceed the neighbour's."""
+    differences = [F.zeroifnull(F.col("levels")[name] - neighbor[name]).alias(name) for name in _OTHERS]
+    distance = _NOISE + sum_of(difference**2 for difference in differences)
+    weight = 1 / (distance**2 * F.abs(step))
+    return F.struct(weight.alias("weight"), neighbor["data_co"].alias("data_co"), *differences)
 
 
-def _departure(value: str, base: str) -> Column:
-    """The bounded log ratio of two levels; 0 if either is missing."""
-    return clip(F.zeroifnull(F.log(F.try_divide(value, base))), -_LARGEST_DEPARTURE, _LARGEST_DEPARTURE)
+def _weighted_mean(field: str) -> Column:
+    total = F.aggregate("neighbors", F.lit(0.0), lambda so_far, neighbor: so_far + neighbor.weight * neighbor[field])
+    return F.try_divide(total, "weights")
 
 
 def _with_surroundings(readings: DataFrame, sensors: Groups) -> DataFrame:
-    """Add each channel's level ``around`` a distinct reading, from the nearest valid value on either side.
+    """Each distinct reading's CO, the weighted ``co_around`` it, and by how much its other channels differ.
 
-    At the ends of a series, or of a chunk of a very long one, there is only one side.
+    At the ends of a series, or of a chunk of a very long one, neighbours lie on one side only.
     """
     series = Window.partitionBy("sensor_id", "chunk").orderBy("date_time", "entry_uid")
-    levels = {}
-    for name in _CHANNELS:
-        before, after = previous_value(name, series), next_value(name, series)
-        levels[f"{name}_around"] = F.coalesce((before + after) / 2, before, after)
-        levels[f"{name}_lower_side"] = F.least(before, after)
-    chunks = sensors.in_chunks(sensors.gather(readings).distinct(), "date_time", "entry_uid")
-    return chunks.withColumns(levels).drop("chunk")
+    steps = [step for step in range(-NEIGHBORS_PER_SIDE, NEIGHBORS_PER_SIDE + 1) if step]
+    compared = F.zip_with("neighbors", F.lit(steps), _compared)
+    differences = (_weighted_mean(name).alias(f"{name}_difference") for name in _OTHERS)
+    return (
+        sensors.in_chunks(sensors.gather(readings).distinct(), "date_time", "entry_uid")
+        .withColumn("levels", F.struct(*(F.log(name).alias(name) for name in POLLUTANTS.values())))
+        .withColumn("neighbors", F.array(*(F.lead("levels", step).over(series) for step in steps)))
+        .withColumn("neighbors", F.filter(compared, lambda neighbor: neighbor.data_co.isNotNull()))
+        .withColumn("weights", array_sum("neighbors.weight"))
+        .select(*READING_ID, "data_co", "data_no2", _weighted_mean("data_co").alias("co_around"), *differences)
+    )
 
 
 def _estimator(known: DataFrame) -> Column:
     """CO departs from its surroundings as the other channels do; without any, it follows NO2."""
-    features = [_departure(name, f"{name}_around") for name in _CHANNELS[1:]]
-    features += [_departure(f"{name}_lower_side", f"{name}_around") for name in _CHANNELS]
-    surrounded = known.where(F.isnotnull("data_co_around"))
-    model = fit_regression(surrounded, features, _departure("data_co", "data_co_around"))
+    around, bounds = F.col("co_around"), (-_LARGEST_DIFFERENCE, _LARGEST_DIFFERENCE)
+    features = [clip(f"{name}_difference", *bounds) for name in _OTHERS]
+    departure = fit_regression(known.where(around.isNotNull()), features, clip(F.log("data_co") - around, *bounds))
     geometric_means = (F.exp(F.avg(F.log(level))) for level in (F.try_divide("data_co", "data_no2"), "data_co"))
     per_no2, typical = known.agg(*geometric_means).first()
-    return F.coalesce(F.col("data_co_around") * F.exp(model.value()), F.col("data_no2") * per_no2, F.lit(typical))
+    return F.coalesce(F.exp(around + departure.value()), F.col("data_no2") * per_no2, F.lit(typical))
 
 
 def impute_co(readings: DataFrame, limits: Limits) -> DataFrame:
@@ -55,7 +75,7 @@ def impute_co(readings: DataFrame, limits: Limits) -> DataFrame:
     Sensors fall in two halves, and each half is estimated by a model of the other. A reading's own CO thus
     has no way into its estimate, and the error on observed readings is an honest measure.
     """
-    rows = materialize(by_group_size(valid_values(readings, limits, _USED), ["sensor_id"], _with_surroundings))
+    rows = materialize(by_group_size(valid_values(readings, limits, POLLUTANTS), ["sensor_id"], _with_surroundings))
     known, in_first_half = rows.where(F.isnotnull("data_co")), F.xxhash64("sensor_id") < 0
     from_first, from_second = _estimator(known.where(in_first_half)), _estimator(known.where(~in_first_half))
     estimate = limits.clip("CO", F.when(in_first_half, from_second).otherwise(from_first))

@@ -3,10 +3,10 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgauge.functions.columns import ColumnOrName
+from airgauge.functions.columns import array_sum
 from airgauge.functions.measures import Limits
 from airgauge.operators.readings import with_sensor
 from airgauge.sources.dataset import Dataset
@@ -16,10 +16,6 @@ _HOURS = 24
 _ATTEMPTS = 20
 
 
-def _array_sum(values: ColumnOrName) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def daily_profiles(readings: DataFrame, limits: Limits) -> DataFrame:
     """The ``profile`` of each sensor that covers all hours of the day: their mean NO2, scaled to a mean of 1."""
     return (
@@ -29,7 +25,7 @@ def daily_profiles(readings: DataFrame, limits: Limits) -> DataFrame:
         .where(F.isnotnull("level"))
         .groupBy("sensor_id")
         .agg(F.sort_array(F.collect_list(F.struct("hour", "level")))["level"].alias("levels"))
-        .withColumn("mean", _array_sum("levels") / _HOURS)
+        .withColumn("mean", array_sum("levels") / _HOURS)
         .where((F.size("levels") == _HOURS) & (F.col("mean") > 0))
         .select("sensor_id", F.transform("levels", lambda level: level / F.col("mean")).alias("profile"))
     )
@@ -52,7 +48,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.select("sensor_id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
     assigned = _assign(profiles.withColumn("features", array_to_vector("profile")), clusters)
     means = assigned.groupBy("cluster_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    distance = F.sqrt(_array_sum(F.zip_with("profile", "mean", lambda own, mean: (own - mean) ** 2)))
+    distance = F.sqrt(array_sum(F.zip_with("profile", "mean", lambda own, mean: (own - mean) ** 2)))
     # The broadcast has one row per cluster.
     return assigned.join(F.broadcast(means), "cluster_no").select("sensor_id", "cluster_no", distance.alias("distance"))
 

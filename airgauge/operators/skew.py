@@ -1,5 +1,6 @@
 """Finding the keys that hold too many rows for one task, and joins that stay spread out despite them."""
 
+import logging
 from collections.abc import Sequence
 from typing import Literal
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from airgauge.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 
+log = logging.getLogger(__name__)
+
 JoinType = Literal["inner", "left"]
 
 MAX_LISTED_GROUPS = 1000
@@ -27,7 +30,10 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
     group = F.xxhash64(*keys)
     sizes = rows.groupBy(group.alias("group")).count()
     hot = sizes.where(F.col("count") > (max_rows or MAX_GROUP_ROWS.of(rows.sparkSession))).take(MAX_LISTED_GROUPS + 1)
-    return group.isin([row.group for row in hot]) if 0 < len(hot) <= MAX_LISTED_GROUPS else bool(hot)
+    if not hot:
+        return False
+    log.info("at least %d groups of %s are too large for one task", len(hot), keys)
+    return group.isin([row.group for row in hot]) if len(hot) <= MAX_LISTED_GROUPS else True
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
@@ -51,4 +57,5 @@ def lookup_join(
     """
     if (at_most or lookup.count()) <= MAX_BROADCAST_ROWS.of(lookup.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    log.info("the lookup by %s is too large to broadcast", keys)
     return salted_join(rows, lookup, keys, how)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 class RowLimit(NamedTuple):
-    """A number of rows beyond which a job changes its method. Results do not depend on it."""
+    """A number of rows beyond which a job changes to a method that suits larger data."""
 
     key: str
     default: int

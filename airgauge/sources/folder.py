@@ -1,11 +1,14 @@
 """Folders on whichever file system Spark is set up to reach."""
 
+import logging
 import uuid
 from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder that need not exist yet; ``folder / "name"`` gives one below it.
@@ -50,6 +53,7 @@ class Folder:
         if target.exists() or not self._files.rename(staged._hadoop_path, target._hadoop_path):
             raise OSError(f"could not publish {staged.path} as {target.path}")
         self._published.add(name)
+        log.info("published %s", target.path)
 
     def publish_text(self, name: str, content: str) -> None:
         """Make a small new file appear in the folder at once."""

@@ -47,7 +47,8 @@ class Job(ABC):
 
     def writer(self, stream: DataFrame, trigger: dict) -> DataStreamWriter:
         """A writer for ``stream`` that records its progress in the job's checkpoint."""
-        writer = stream.writeStream.option("checkpointLocation", (self.home / "checkpoint").path)
+        named = stream.writeStream.queryName(f"{type(self).__name__} at {self.home.path}")
+        writer = named.option("checkpointLocation", (self.home / "checkpoint").path)
         return writer.trigger(**trigger) if trigger else writer
 
 

@@ -12,6 +12,8 @@ from airgauge.plans import general_aqi
 from tests.compare import read_table, valid_readings
 from tests.network import at, reading, station, write_network
 
+pytestmark = pytest.mark.slow
+
 HOUR = pd.Timedelta(hours=1)
 MIX = list(POLLUTANTS.values())
 
@@ -163,14 +165,24 @@ def test_calibration_covers_every_hour_and_ignores_held_out_labels(spark, awkwar
     assert again.set_index(key)["calibrated_no2"].to_dict() == pytest.approx(result["calibrated_no2"].to_dict())
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_imputation_halves_the_error_of_the_sensor_median(spark, sample_data, any_size, scale):
-    observed = run(models.channel_imputation, spark, sample_data / scale).dropna()
-    median = observed.groupby("sensor_id")["observed_co"].transform("median")
-    actual = observed["observed_co"]
+def assert_imputation_halves_the_error_of_the_sensor_median(spark, data):
+    observed = run(models.channel_imputation, spark, data).dropna()
+    median, actual = observed.groupby("sensor_id")["observed_co"].transform("median"), observed["observed_co"]
     assert (observed["estimated_co"] - actual).abs().mean() <= 0.5 * (median - actual).abs().mean()
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_imputation_is_accurate(spark, sample_data, any_size, scale):
+    assert_imputation_halves_the_error_of_the_sensor_median(spark, sample_data / scale)
+
+
+def test_imputation_is_accurate_behind_a_gateway_that_mixes_its_probes(spark, sample_data, tmp_path):
+    data = sample_data / "sf0.01"
+    readings = read_table(data, "iot_data")
+    readings.loc[::3, "sensor_id"] = "gateway"
+    assert_imputation_halves_the_error_of_the_sensor_median(spark, copy_with(data, tmp_path, iot_data=readings))
+
+
 def test_imputation_covers_every_reading_without_its_own_value(spark, awkward_data, tmp_path):
     key = ["entry_uid", "date_time"]
     result = run(models.channel_imputation, spark, awkward_data).set_index(key).sort_index()

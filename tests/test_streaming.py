@@ -1,6 +1,6 @@
 """What the streaming jobs show while their stream is still running."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from itertools import count
 
 import pytest
@@ -14,7 +14,7 @@ from airgauge.sources.tables import AppendTable
 from airgauge.streaming.alerts import Alerts
 from airgauge.streaming.closed_windows import DailyScores, FinalScores
 from airgauge.streaming.device_time import ClosingRollup, CurrentConditions, RevisingRollup
-from airgauge.streaming.ingest import Archive, DeduplicatingIngest, ValidatingIngest
+from airgauge.streaming.ingest import Archive, DeduplicatingIngest, Ingest, ValidatingIngest
 from airgauge.streaming.live_views import LastHeard
 from airgauge.streaming.peaks import PeakConfirmation
 from airgauge.streaming.scheduled_scoring import RUN_SCORES, ScheduledScoring
@@ -191,6 +191,14 @@ def test_a_failure_of_either_job_ends_the_service(spark, hub, home, stored, monk
     assert not spark.streams.active
 
 
+def test_messages_can_be_dated_by_the_batch_that_reads_them(spark, hub, home, tmp_path):
+    job = Ingest(home, AppendTable(home / "readings", READINGS), zone="UTC")
+    hub.send(message(1, "a", at(1)), message(2, "b", at(2)))
+    job.catch_up(subscribe(spark, "parquet", {"path": str(tmp_path / "hub")}, {"enqueued_time": "current_timestamp()"}))
+    (time,) = {row.date_time for row in job.readings.read().collect()}
+    assert abs(datetime.now(UTC) - time.replace(tzinfo=UTC)) < timedelta(minutes=5)
+
+
 def test_kafka_records_become_messages_dated_in_utc(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     records = spark.sql(

@@ -10,6 +10,8 @@ from airgauge import streaming
 from airgauge.sources.folder import Folder
 from tests.compare import assert_matches_definition
 
+pytestmark = pytest.mark.slow
+
 # The write of each table after which to crash: the second, when there is state to lose, unless there is only one.
 CRASH_AFTER_WRITE = dict.fromkeys(sorted(set(streaming.__all__) - {"archive_by_date"}), 2)
 CRASH_AFTER_WRITE |= {"stream_daily_aqi": 1, "stream_static_join": 1}
