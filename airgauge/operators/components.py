@@ -22,7 +22,7 @@ from airgauge.sources.scratch import materialize
 _BATCHES_AT_ONCE = 100
 
 
-def _lowest_linked(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_linked(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     """For each of the nodes 0, 1, ..., the lowest one that the edges from ``a`` to ``b`` link it with."""
     lowest = np.arange(nodes)
     while not np.array_equal(lowest[a], lowest[b]):
@@ -39,7 +39,7 @@ def _local_choices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends, draws = edges[["a", "b"]].to_numpy().ravel(), edges[["draw_a", "draw_b"]].to_numpy().ravel()
         nodes = pd.unique(ends[np.argsort(draws)])
         a, b = pd.Index(nodes).get_indexer(ends).reshape(-1, 2).T
-        yield pd.DataFrame({"node": nodes, "other": nodes[_lowest_linked(a, b, len(nodes))]})
+        yield pd.DataFrame({"node": nodes, "other": nodes[lowest_linked(a, b, len(nodes))]})
 
 
 def _merge_once(edges: DataFrame, seed: int) -> DataFrame:

@@ -1,15 +1,18 @@
 """Intermediate results on shared storage, where losing an executor cannot take them away."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airgauge.session import is_local
+from airgauge.session import is_local, session_setting
 from airgauge.sources.folder import Folder, TemporaryFolder
 
+# Once a table is written, nothing needs the shuffles that led to it. Spark would keep them until a garbage collection.
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -34,7 +37,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
     table = (folder / "rows").path
-    rows.write.parquet(table)
+    with session_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        rows.write.parquet(table)
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
@@ -46,6 +50,13 @@ def short_lived_scratch() -> Iterator[None]:
         yield
 
 
+def only_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the scratch tables that it wrote on the way."""
+    outside = copy_context()
+    with short_lived_scratch():
+        return outside.run(materialize, compute())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several actions of a block. Lost blocks are recomputed from their lineage."""
