@@ -4,11 +4,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airgauge.llm import quality
+from airgauge.llm import pii, quality
 from airgauge.llm.corpus import read_table
 from airgauge.llm.decontamination import find_contamination
 from airgauge.llm.html_text import extract_main_text
+from airgauge.llm.licenses import scan_licenses
 from airgauge.llm.mixing import cyclic_weights, plan_mix
+from airgauge.llm.quotations import link_replies, transcripts
+from airgauge.llm.repeats import remove_repeated_passages
 from airgauge.llm.similarity import similarity_classes
 from airgauge.llm.tokens import read_token_blocks, token_digest, write_token_blocks
 from airgauge.sources.scratch import work_folder
@@ -57,6 +60,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_table(spark, data_dir, "documents"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, found by a detector that is fitted on the built-in examples."""
+    detector = pii.fit_detector(pii.labelled_examples(spark))
+    return pii.span_digest(pii.find_personal_data(read_table(spark, data_dir, "documents"), detector))
+
+
 def quality_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every document's measurements and failure bits, with the verdicts of the base and the current policy."""
     judged = quality.apply_policy(quality.store_ledger(read_table(spark, data_dir, "documents"), output))
@@ -68,3 +77,18 @@ def quality_ledger(spark: SparkSession, data_dir: str, output: str | None = None
 def quality_rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each quality rule, how many documents fail it and how many it alone rejects."""
     return quality.rule_ablation(quality.store_ledger(read_table(spark, data_dir, "documents")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that occur earlier in the corpus."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in reply order and chat markup, without quotations."""
+    return transcripts(link_replies(read_table(spark, data_dir, "conversations")))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, with the evidence."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
