@@ -31,7 +31,7 @@ BLOCKS = (
 # Beyond this many, shards grow in size. It bounds the table of their starts, which readers broadcast.
 MAX_SHARDS = 500_000
 
-_TOKENIZED_AT_ONCE = 4 << 20
+_TOKENIZED_AT_ONCE = 1 << 20
 
 _Documents = tuple[pa.Array, np.ndarray, np.ndarray]
 
@@ -61,7 +61,7 @@ def write_token_blocks(
     tokenizer_file: str,
     end_id: int = 0,
     block_ids: int = 1 << 21,
-    shard_bytes: int = 160 << 20,
+    shard_bytes: int = 64 << 20,
 ) -> None:
     """Tokenize every text, append ``end_id``, and write the ids in ascending ``doc_id`` order to a new folder.
 

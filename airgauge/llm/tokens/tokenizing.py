@@ -1,4 +1,4 @@
-"""Token ids from the ``tokenizers`` library, which is asked only once for each word that a task meets."""
+"""Token ids from the ``tokenizers`` library, which is not asked again for words that a task remembers."""
 
 import json
 import os
@@ -12,8 +12,7 @@ from tokenizers import Tokenizer
 
 from airgauge.llm.batches import WHITE_SPACE, Spans, Texts, byte_set, offsets_of, ranges
 
-MAX_REMEMBERED_BYTES = 160 << 20
-_BYTES_PER_ENTRY = 120
+MAX_REMEMBERED_BYTES = 48 << 20
 
 # How byte-level vocabularies write the space.
 _SPACE = "Ġ"
@@ -52,6 +51,10 @@ def _pieces(texts: Texts) -> Spans:
     return texts.spans(edges[inside], edges[1:][inside[:-1]])
 
 
+def _entry_bytes(piece: str) -> int:
+    return 120 + 2 * len(piece)
+
+
 class RememberingTokenizer:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, within bounded memory."""
 
@@ -82,15 +85,20 @@ class RememberingTokenizer:
 
     def _look_up(self, pieces: list[str]) -> list[bytes]:
         if self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+            self._forget_latest()
         packed = list(map(self._known.get, pieces))
         unknown = [place for place, ids in enumerate(packed) if ids is None]
         self._learn_words([piece for place in unknown if (piece := pieces[place])[:1] == " " and piece[1:].isalpha()])
         for place in unknown:
             packed[place] = self._known.get(pieces[place]) or self._learn(pieces[place])
-        self._known_bytes += sum(_BYTES_PER_ENTRY + 2 * len(pieces[place]) for place in unknown)
+        self._known_bytes += sum(_entry_bytes(pieces[place]) for place in unknown)
         return packed
 
+    def _forget_latest(self) -> None:
+        """Frequent words are met early, so the latest ones are the least likely to come again."""
+        while self._known_bytes > MAX_REMEMBERED_BYTES * 3 // 4:
+            self._known_bytes -= _entry_bytes(self._known.popitem()[0])
+
     def _learn(self, piece: str) -> bytes:
         self._known[piece] = array("H", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         return self._known[piece]
