@@ -1,15 +1,13 @@
 """The main text of web pages, found by the distribution of text over blocks of lines.
 
-Stripping the markup leaves one line per block of text, and blank lines where the layout moves on to another box.
-Menus, forms and the like leave only blank lines. The lengths of the lines are summed over a sliding window: the
-article begins where that sum surges and ends where it dives to nothing. Pages are independent, so nothing is
-shuffled.
+The lengths of a stripped page's lines are summed over a sliding window. The article begins where that sum surges
+and ends where it dives to nothing. Pages are independent, so nothing is shuffled.
 """
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from collections import Counter
+from collections.abc import Callable
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -17,183 +15,103 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_BOXES = set("article aside body center div footer form header main nav section table".split())
-_BLOCKS = _BOXES | set(
-    "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
-    "summary td th tr ul".split()
-)
-_ENDED_BY_THEIR_LIKE = set("a dd dt li option p td th tr".split())
-_NEVER_TEXT = set(
-    "aside audio button canvas dialog footer iframe menu nav noscript object script select style svg template "
-    "textarea title video".split()
-)
+from airgauge.llm.html_lines import Element, Line, stripped_lines
+
+# How many times its text counts if a stretch follows a headline, and again if it lies in an ``article`` element.
+_MARKED_WEIGHT = 8
 
-# Words in a class, id or role that mark the furniture around an article.
-_FURNITURE = re.compile(
-    r"(?<![a-z])(ads?|advert[a-z]*|alert|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo"
-    r"|cookies?|copyright|dialog|disqus|foot|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice"
-    r"|pager|pagination|popup|promo|related|replies|reply|share|sharing|side|sidebar|signup|social|sponsor[a-z]*"
-    r"|subscribe|toolbar|topbar|widget)(?![a-z])"
+_COMMENTS_HEADING = re.compile(
+    r"(?i)(\d+ )?((reader |user )?comments?|responses|replies|kommentare|commentaires|comentarios|leave a (reply|comment))"
+    r"( \(\d+\))?:?"
 )
-_HEADER = re.compile(r"(?<![a-z])(header|logo|masthead|banner)(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
-
-
-@dataclass
-class _Element:
-    """An element, with what it inherits from those around it. ``box`` identifies its kind of place in the layout."""
-
-    tag: str = ""
-    parent: "_Element | None" = None
-    box: int = 0
-    article: int = 0
-    in_main: bool = False
-    in_link: bool = False
-    in_header: bool = False
-    in_title: bool = False
-    hidden: bool = False
-    furniture: bool = False
-    wraps_content: bool = False
-
-
-class _Line(NamedTuple):
-    text: str
-    unlinked: int
-    blanks_before: int
-    element: _Element
-
-
-class _Stripper(HTMLParser):
-    """Collects the pieces of text of each block. End tags may be missing or stray."""
-
-    def __init__(self):
-        super().__init__()
-        self.elements = [_Element()]
-        self.open = self.elements[:]
-        self.open_tags: dict[str, int] = {}
-        self.blocks: list[tuple[int, list[tuple[str, _Element]]]] = [(0, [])]
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and tag != "br" and self.open_tags.get("p"):
-            self.handle_endtag("p")
-        if tag in _ENDED_BY_THEIR_LIKE and self.open[-1].tag == tag:
-            self.handle_endtag(tag)
-        if tag in _BLOCKS:
-            self.blocks.append((int(tag in _BOXES), []))
-        if tag not in _VOID:
-            self.open.append(self._element(tag, {name: value or "" for name, value in attrs}))
-            self.elements.append(self.open[-1])
-            self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self.blocks.append((2 * (tag in _BOXES), []))
-        wanted = self.open_tags.get(tag, 0) - 1
-        while 0 <= wanted < self.open_tags[tag]:
-            self.open_tags[self.open.pop().tag] -= 1
-
-    def handle_data(self, data: str) -> None:
-        if not self.open[-1].hidden:
-            self.blocks[-1][1].append((data, self.open[-1]))
-
-    def _element(self, tag: str, attrs: dict[str, str]) -> _Element:
-        parent = self.open[-1]
-        named = attrs and tag not in ("html", "body", "main")
-        names = f"{attrs.get('class', '')} {attrs.get('id', '')} {attrs.get('role', '')}" if named else ""
-        names = _CAMEL_HUMP.sub(" ", names).lower()
-        in_header = parent.in_header or tag == "header" or (tag in _BOXES and bool(_HEADER.search(names)))
-        hidden = tag in _NEVER_TEXT or "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
-        is_main = tag == "main" or attrs.get("role") == "main"
-        return _Element(
-            tag,
-            parent,
-            box=hash((parent.box, tag, attrs.get("class") or attrs.get("id"))) if tag in _BOXES else parent.box,
-            article=parent.article or (len(self.elements) if tag == "article" else 0),
-            in_main=parent.in_main or is_main,
-            in_link=parent.in_link or (tag == "a" and "href" in attrs),
-            in_header=in_header and not is_main,
-            in_title=parent.in_title or tag == "h1",
-            hidden=parent.hidden or hidden,
-            furniture=tag == "form" or bool(_FURNITURE.search(names)),
-            wraps_content=is_main or (tag == "h1" and not parent.hidden and (bool(parent.article) or not in_header)),
-        )
-
-
-def _strip_markup(html: str) -> Iterator[_Line]:
-    """The blocks of text outside the page's furniture. What wraps the title is no furniture, whatever its name."""
-    page = _Stripper()
-    page.feed(html.replace("<![", "<! ["))
-    page.close()
-    for element in page.elements[:0:-1]:
-        element.parent.wraps_content |= element.wraps_content
-    for element in page.elements[1:]:
-        element.furniture = element.parent.furniture or (element.furniture and not element.wraps_content)
-    blanks = 0
-    for more_blanks, pieces in page.blocks:
-        blanks += more_blanks
-        shown = [(data, at) for data, at in pieces if not at.furniture and (not at.in_header or _is_headline(at))]
-        if shown and (text := " ".join("".join(data for data, _ in shown).split())):
-            unlinked = sum(len(data.strip(" \t\r\n|·•›»/,")) for data, at in shown if at.in_title or not at.in_link)
-            if not any(at.in_link for _, at in shown):
-                unlinked = len(text)
-            if 5 * unlinked >= len(text):
-                yield _Line(text, unlinked, blanks, shown[0][1])
-                blanks = 0
-
-
-def _is_headline(element: _Element) -> bool:
-    return element.in_title and (bool(element.article) or element.in_main)
-
-
-def _stretches(lines: list[_Line], window: int) -> list[tuple[list[_Line], int]]:
-    """The lines between each rise of the window sums from nothing and their next dive, with the peak between."""
+
+
+class _Stretch(NamedTuple):
+    """The lines from a rise of the window sums to their next dive, with the ``peak`` between."""
+
+    places: range
+    peak: int
+
+
+def _stretches(lines: list[Line], window: int) -> list[_Stretch]:
+    """Blank lines within one box or one ``article`` element, such as those that an advert leaves, do not count."""
     steps = [window]
-    for before, line in zip(lines, lines[1:]):
-        article = line.element.article
-        unbroken = article == before.element.article and (article or line.element.box == before.element.box)
-        steps.append(1 if unbroken or before.element.in_title else 1 + min(line.blanks_before, window))
+    for before, line in pairwise(lines):
+        unbroken = (line.element.article or line.element.box) is (before.element.article or before.element.box)
+        steps.append(1 if unbroken else 1 + min(line.blanks_before, window))
     places = np.cumsum(steps)
     lengths = np.zeros(places[-1] + window + 1, np.int64)
-    lengths[places] = [line.unlinked for line in lines]
+    lengths[places] = [line.length for line in lines]
     sums = np.convolve(lengths, np.ones(window, np.int64), "valid")
     edges = np.flatnonzero(np.diff(sums > 0)).reshape(-1, 2) + 1
-    return [(lines[slice(*np.searchsorted(places, edge))], sums[slice(*edge)].max()) for edge in edges]
+    return [_Stretch(range(*np.searchsorted(places, edge)), sums[slice(*edge)].max()) for edge in edges]
+
+
+def _headline_before(lines: list[Line], place: int, within: int) -> Line | None:
+    """The headline above a line, if fewer than ``within`` characters lie between them."""
+    for earlier in range(place - 1, -1, -1):
+        if lines[earlier].element.in_headline:
+            return lines[earlier]
+        if (within := within - lines[earlier].length) <= 0:
+            break
+    return None
+
+
+def _belongs_with(body: list[Line]) -> Callable[[Element], bool]:
+    """A test for being laid out like most of ``body``: in its article, in its box, or in a box that looks the same."""
+    mass = Counter()
+    for line in body:
+        mass[line.element.box] += line.length
+    home = max(mass, key=lambda box: (box.article is not None, mass[box]))
+    if home.article:
+        return lambda element: element.article is home.article
+    has_likes = home.names or home.tag == "section" or [line.element.block for line in body] == [home]
+    return lambda element: element.box is home or (has_likes and home.tag != "td" and element.kind == home.kind)
+
+
+def _without_insertions(lines: list[Line]) -> list[Line]:
+    """End at a heading that announces comments, and leave out bare text in boxes that lie between paragraphs."""
+    lines = list(takewhile(lambda line: line.element.block.tag == "p" or not _COMMENTS_HEADING.fullmatch(line.text), lines))
+    paragraphs = [line for line in lines if line.element.block.tag == "p"]
+    if 2 * sum(line.length for line in paragraphs) <= sum(line.length for line in lines):
+        return lines
+    boxes = {line.element.box for line in paragraphs}
+    return [line for line in lines if line.element.block.tag != "div" or line.element.box in boxes]
 
 
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """One page's article. See :func:`extract_main_text`."""
-    lines = list(_strip_markup(html))
-    lines = [line for line in lines if line.element.in_main] or lines
+    lines = list(stripped_lines(html))
     if not lines:
         return ""
-    stretches = _stretches(lines, window)
+    if any(line.element.in_main for line in lines):
+        lines = [line for line in lines if line.element.in_main or line.element.in_headline]
 
-    def claim(stretch: tuple[list[_Line], int]) -> tuple[bool, bool, int]:
-        members, peak = stretch
-        titles = [line for line in members if line.element.in_title]
-        marks = bool(titles) + any(line.element.article for line in members)
-        mass = sum(line.unlinked for line in members) * 4**marks
-        return any(line.element.article for line in titles), bool(marks or peak >= surge), mass
+    def body_of(stretch: _Stretch) -> list[int]:
+        return [place for place in stretch.places if not lines[place].element.in_headline] or [stretch.places[0]]
 
-    body, _ = max(stretches, key=claim)
-    home = max(body, key=lambda line: line.unlinked).element
-    kept = (
-        line.text
-        for members, _ in stretches
-        if any((line.element.box, line.element.article) == (home.box, home.article) for line in members)
-        for line in members
-    )
-    return "\n".join(kept)
+    def claim(stretch: _Stretch) -> tuple[bool, bool, int]:
+        body, in_articles = body_of(stretch), [lines[place] for place in stretch.places if lines[place].element.article]
+        marks = bool(in_articles) + any(_headline_before(lines, place, surge) for place in body[:window])
+        weighted = sum(lines[place].length for place in body) * _MARKED_WEIGHT**marks
+        return any(line.element.in_headline for line in in_articles), marks > 0 or stretch.peak >= surge, weighted
+
+    stretches = _stretches(lines, window)
+    belongs = _belongs_with([lines[place] for place in body_of(max(stretches, key=claim))])
+    own = [place for place, line in enumerate(lines) if belongs(line.element)]
+    resumed = (stretch.places for stretch in stretches if any(belongs(lines[place].element) for place in stretch.places))
+    article = [lines[place] for places in resumed for place in places if own[0] <= place <= own[-1]]
+    if not any(line.element.in_headline for line in article) and (headline := _headline_before(lines, own[0], surge)):
+        article.insert(0, headline)
+    return "\n".join(line.text for line in _without_insertions(article))
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
     """``page_id``, ``url``, the article as ``text`` and its ``n_chars``, for every row of ``pages``.
 
     Line lengths are summed over ``window`` lines, and a stretch surges if such a sum reaches ``surge`` characters.
-    The article is the surging stretch with the most text, a title or ``article`` element counting in its favour,
-    and it resumes in other stretches that lie in the same kind of box. If none surges, the longest is taken.
+    The article is the surging stretch with the most text, a headline or ``article`` element counting in its favour.
+    It resumes after a dive if a later stretch is laid out the same way. If none surges, the longest is taken.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
     feeds. Null, empty and text-free pages give the empty text. Pages of any length or depth are read whole. Null
