@@ -131,7 +131,8 @@ def _consistency(slots: Column) -> Column:
     def surplus(bindings: Column, side: str) -> Column:
         return F.size(bindings) - F.size(F.array_distinct(bindings[side]))
 
-    numbers, others = F.filter(slots, lambda slot: slot.kind == NUMBER), F.filter(slots, lambda slot: slot.kind != NUMBER)
+    numbers = F.filter(slots, lambda slot: slot.kind == NUMBER)
+    others = F.filter(slots, lambda slot: slot.kind != NUMBER)
     clashes = F.greatest(surplus(others, "was"), surplus(others, "now")) + surplus(numbers, "was") / 2
     return 1 - clashes / F.greatest(F.size(slots), F.lit(1))
 

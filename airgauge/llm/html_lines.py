@@ -106,7 +106,8 @@ class _Page(HTMLParser):
 
     def _element(self, tag: str, attrs: dict[str, str]) -> Element:
         parent = self._open[-1]
-        names = " ".join(attrs[name] for name in ("class", "id", "role") if name in attrs and tag not in ("html", "body"))
+        naming = () if tag in ("html", "body") else ("class", "id", "role")
+        names = " ".join(attrs[name] for name in naming if name in attrs)
         words = _CAMEL_HUMP.sub(" ", names).lower()
         is_main = tag == "main" or attrs.get("role") == "main"
         new = Element(tag, attrs.get("class") or names, parent)
@@ -115,8 +116,10 @@ class _Page(HTMLParser):
         new.article = parent.article or (new if tag == "article" else None)
         new.in_main = parent.in_main or is_main
         new.in_link = parent.in_link or (tag == "a" and "href" in attrs)
-        new.in_header = not is_main and (parent.in_header or tag == "header" or (tag == "div" and bool(_HEADER.search(words))))
-        new.hidden = parent.hidden or tag in _NEVER_TEXT or "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
+        is_header = tag == "header" or (tag == "div" and bool(_HEADER.search(words)))
+        new.in_header = (parent.in_header or is_header) and not is_main
+        is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
+        new.hidden = parent.hidden or tag in _NEVER_TEXT or is_hidden
         new.furniture = tag == "form" or bool(_FURNITURE.search(words))
         new.wraps_content = is_main or (new.in_headline and not new.hidden)
         if tag in _BLOCKS and parent.block.tag == "td" and parent.table:
@@ -148,7 +151,8 @@ def stripped_lines(html: str) -> Iterator[Line]:
         shown = [(data, at) for data, at in pieces if not at.furniture and (not at.in_header or at.in_headline)]
         if shown and (text := " ".join("".join(data for data, _ in shown).split())):
             unlinked = [data for data, at in shown if at.in_headline or not at.in_link]
-            length = len(text) if len(unlinked) == len(shown) else sum(len(data.strip(" \t\r\n|·•›»/,")) for data in unlinked)
+            has_links = len(unlinked) < len(shown)
+            length = sum(len(data.strip(" \t\r\n|·•›»/,")) for data in unlinked) if has_links else len(text)
             if 5 * length >= len(text):
                 yield Line(text, length, blanks, shown[0][1])
                 blanks = 0

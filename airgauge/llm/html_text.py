@@ -21,8 +21,8 @@ from airgauge.llm.html_lines import Element, Line, stripped_lines
 _MARKED_WEIGHT = 8
 
 _COMMENTS_HEADING = re.compile(
-    r"(?i)(\d+ )?((reader |user )?comments?|responses|replies|kommentare|commentaires|comentarios|leave a (reply|comment))"
-    r"( \(\d+\))?:?"
+    r"(?i)(\d+ )?((reader |user )?comments?|responses|replies|kommentare|commentaires|comentarios"
+    r"|leave a (reply|comment))( \(\d+\))?:?"
 )
 
 
@@ -69,9 +69,13 @@ def _belongs_with(body: list[Line]) -> Callable[[Element], bool]:
     return lambda element: element.box is home or (has_likes and home.tag != "td" and element.kind == home.kind)
 
 
+def _announces_comments(line: Line) -> bool:
+    return line.element.block.tag in ("h2", "h3", "h4", "h5", "div") and bool(_COMMENTS_HEADING.fullmatch(line.text))
+
+
 def _without_insertions(lines: list[Line]) -> list[Line]:
     """End at a heading that announces comments, and leave out bare text in boxes that lie between paragraphs."""
-    lines = list(takewhile(lambda line: line.element.block.tag == "p" or not _COMMENTS_HEADING.fullmatch(line.text), lines))
+    lines = list(takewhile(lambda line: not _announces_comments(line), lines))
     paragraphs = [line for line in lines if line.element.block.tag == "p"]
     if 2 * sum(line.length for line in paragraphs) <= sum(line.length for line in lines):
         return lines
@@ -99,7 +103,7 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     stretches = _stretches(lines, window)
     belongs = _belongs_with([lines[place] for place in body_of(max(stretches, key=claim))])
     own = [place for place, line in enumerate(lines) if belongs(line.element)]
-    resumed = (stretch.places for stretch in stretches if any(belongs(lines[place].element) for place in stretch.places))
+    resumed = (places for places, _ in stretches if any(belongs(lines[place].element) for place in places))
     article = [lines[place] for places in resumed for place in places if own[0] <= place <= own[-1]]
     if not any(line.element.in_headline for line in article) and (headline := _headline_before(lines, own[0], surge)):
         article.insert(0, headline)

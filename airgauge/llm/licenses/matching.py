@@ -107,4 +107,5 @@ class Matcher:
                 first, end = found["first_word"], found["last_word"] + 1
                 unclaimed[first:end] = [None] * (end - first)
                 if len(wording) >= EXACT_BELOW_WORDS or _NEGATIONS.isdisjoint(words[max(0, first - 2) : first]):
-                    yield found | {"license": template.license, "category": template.category, "rank": rank, "saved": saved}
+                    named = {"license": template.license, "category": template.category}
+                    yield found | named | {"rank": rank, "saved": saved}

@@ -19,7 +19,7 @@ from airgauge.operators.skew import lookup_join
 from airgauge.sources.scratch import materialize, only_result
 
 # Beginnings of words around which a license may be stated. Every template must hold one.
-CUES = r"licen[cs]|copyright|rights|permission|redistribut|warrant|domain|commons|unlicense|apache|(cc|bsd|mpl|[al]?gpl)"
+CUES = r"licen[cs]|copyright|rights|permission|redistribut|warrant|domain|commons|unlicense|apache|cc|bsd|mpl|[al]?gpl"
 
 _BLOCKS = "doc_key long, block string, starts array<int>, ends array<int>"
 _EVIDENCE = "verdict string, rank int, saved int, similarity double, missing array<string>, added array<string>"
@@ -44,7 +44,7 @@ def _block_shape(templates: Sequence[Template]) -> tuple[int, int]:
 
 
 def candidate_blocks(texts: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """The normalised words around each cluster of cues as a ``block``, with their ``starts`` and ``ends`` in the text."""
+    """The normalised words around each cluster of cues as a ``block``, with their ``starts`` and ``ends``."""
     margin, overlap = _block_shape(templates)
     schema = to_arrow_schema(StructType.fromDDL(_BLOCKS))
 
@@ -112,7 +112,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     scanned = texts.drop("text").join(only_result(lambda: _by_document(texts, templates)), "doc_key", "left")
     order = F.array(*map(F.lit, CATEGORIES[:-1]))
     strictest = F.array_max(
-        F.transform("findings", lambda found: F.struct(F.array_position(order, found.category), found.license, found.category))
+        F.transform("findings", lambda it: F.struct(F.array_position(order, it.category), it.license, it.category))
     ).cast("struct<strictness: long, license: string, category: string>")
     return scanned.select(
         *("doc_id", strictest["license"].alias("license"), strictest["category"].alias("category")),

@@ -23,7 +23,7 @@ class Tree(NamedTuple):
 
     def sql(self, features: str) -> str:
         """The same for an array column."""
-        bits = (f"IF({features}[{index}] > {limit}, {1 << bit}, 0)" for bit, (index, limit) in enumerate(self.questions))
+        bits = (f"IF({features}[{at}] > {limit}, {1 << bit}, 0)" for bit, (at, limit) in enumerate(self.questions))
         return f"CAST(split('{','.join(map(repr, self.leaves))}', ',') AS ARRAY<DOUBLE>)[{' + '.join(bits)}]"
 
 

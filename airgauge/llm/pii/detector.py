@@ -69,10 +69,12 @@ def _with_spans(docs: DataFrame, detector: Detector) -> DataFrame:
     texts = keyed_texts(docs)
     base = F.col("base")
     scored = propose(texts).withColumn("probability", F.when(base, 1.0).otherwise(detector.probability()))
-    accepted = scored.where(base | (F.col("probability") > detector.threshold()))
-    widest_first = Window.partitionBy("doc_key").orderBy("start", F.desc("end"), F.desc(base), F.desc("probability"), "kind")
-    reached = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
-    selected = accepted.withColumn("reached", F.zeroifnull(reached)).where("base OR end > reached")
+    judged = scored.withColumn("accepted", base | (F.col("probability") > detector.threshold()))
+    widest_first = ("start", F.desc("end"), F.desc(base), F.desc("probability"), "kind")
+    earlier = Window.partitionBy("doc_key").orderBy(*widest_first).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.zeroifnull(F.max(F.when(F.col("accepted"), F.col("end"))).over(earlier))
+    # Filtering comes after the window. Before it, Spark would copy all features into each question of each tree.
+    selected = judged.withColumn("reached", reached).where("accepted AND (base OR end > reached)")
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("rank")
     span = F.struct("kind", "start", "end", "base", "probability").alias("span")
     ordered = F.sort_array(F.collect_list(F.struct("start", rank, span)))["span"]
@@ -118,7 +120,10 @@ def span_digest(found: DataFrame) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.base & (span.kind == kind)))
+
     base = F.filter("spans", lambda span: span.base)
-    counts = ((F.size(base) - F.size(F.array_remove(base.kind, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS)
+    counts = (count(kind).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS)
     digest = F.sha2(joined(base), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, joined(F.col("spans")).alias("spans"))

@@ -11,7 +11,10 @@ from airgauge.llm.pii.candidates import AMOUNT_WORDS, CUES, HARMLESS_CUES, digit
 TELLING_FORMATS = {
     "email": ("***** [at] ****** [dot] ***", "****.*****(at)*****.com", "***** at ***** dot com", "**** @ *****.org"),
     "ip": ("2001:%%%:%%%%:%%%%:%%%%:%%%%:%%%:%%%%", "2001:%%%::%%%%:%%%:%%%%", "fe80::%%%%:%%%%:%%%%:%%%%"),
-    "card": ("4##############!", "5### #### #### ###!", "4###-####-####-###!", "4###.####.####.###!", "37############!"),
+    "card": (
+        *("4##############!", "37############!"),
+        *("5### #### #### ###!", "4###-####-####-###!", "4###.####.####.###!"),
+    ),
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##", "1-###-###-####"),
     "national_id": ("###-##-####",),
     "iban": ("DE?? #### #### #### #### ##", "GB??ABCD##############", "FR?? #### #### #### #### #### ###"),

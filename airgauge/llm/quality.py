@@ -178,7 +178,7 @@ def rule_ablation(ledger: DataFrame, policy: Policy = CURRENT, rules: Sequence[R
     The ledger is first reduced to one row per combination of failure bits.
     """
     combinations = ledger.groupBy("failed_rules").agg(F.count("*").alias("docs"), F.sum("n_words").alias("words"))
-    flags = [F.struct(F.lit(rule.name).alias("rule"), F.lit(1 << rule.bit).cast("long").alias("flag")) for rule in rules]
+    flags = [F.struct(F.lit(rule.name).alias("rule"), F.expr(f"{1 << rule.bit}L AS flag")) for rule in rules]
     flag = F.col("flag")
     fails = F.col("failed_rules").bitwiseAND(flag) != 0
     decides = fails & (policy.violations().bitwiseAND(F.bitwise_not(flag)) == 0)

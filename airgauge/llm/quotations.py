@@ -59,7 +59,8 @@ def _quoted_parents(messages: DataFrame, order: DataFrame) -> DataFrame:
     quotes = materialize(quotes.select("conversation", "key", "level", "passage", "chars").join(numbers, "key"))
     quoted_in = materialize(quotes.select("conversation").distinct())
     said = _passages(lookup_join(messages, quoted_in, ["conversation"]), _own_text(F.col("text")))
-    originals = said.select("key", "passage").join(numbers, "key").groupBy("passage").agg(F.min("message").alias("parent"))
+    said = said.select("key", "passage").join(numbers, "key")
+    originals = said.groupBy("passage").agg(F.min("message").alias("parent"))
 
     votes = lookup_join(quotes, materialize(originals), ["passage"]).where("parent < message")
     votes = votes.groupBy("message", "level", "parent").agg(F.sum("chars").alias("chars"))

@@ -106,7 +106,8 @@ def _sparse_suffixes(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     def shared_positions() -> DataFrame:
         seeds = materialize(texts.mapInArrow(partial(_seeds, settings), "prefix long, doc_key long, position int"))
         shared = materialize(seeds.groupBy("prefix").count().where("count > 1").select("prefix"))
-        return lookup_join(seeds, shared, ["prefix"]).groupBy("doc_key").agg(F.collect_set("position").alias("positions"))
+        by_document = lookup_join(seeds, shared, ["prefix"]).groupBy("doc_key")
+        return by_document.agg(F.collect_set("position").alias("positions"))
 
     wanted = texts.withColumn("doc_order", doc_order()).join(only_result(shared_positions), "doc_key")
     return materialize(wanted.mapInArrow(partial(_suffixes, settings), _SUFFIXES))
@@ -124,7 +125,8 @@ def _split_at_pivots(crowd: DataFrame, groups: int, settings: RepeatSettings) ->
     """
     pivots = crowd.groupBy("prefix").agg(F.min(F.struct(*_CORPUS_ORDER, "behind", "ahead")).alias("pivot"))
     behind, ahead, left, right = map(F.col, ("behind", "ahead", "left", "right"))
-    extents = {"left": _common_prefix(behind, F.col("pivot.behind")), "right": _common_prefix(ahead, F.col("pivot.ahead"))}
+    pivot = F.col("pivot")
+    extents = {"left": _common_prefix(behind, pivot.behind), "right": _common_prefix(ahead, pivot.ahead)}
     compared = materialize(lookup_join(crowd, pivots, ["prefix"], at_most=groups).withColumns(extents))
 
     def match(of: str, is_later: bool) -> Column:
@@ -134,8 +136,8 @@ def _split_at_pivots(crowd: DataFrame, groups: int, settings: RepeatSettings) ->
 
     def part(words: Column, extent: Column, side: str, keep_behind: Column, keep_ahead: Column) -> Column:
         prefix = F.xxhash64("prefix", F.lit(side), extent, F.get(words, extent)).alias("prefix")
-        kept = F.struct(prefix, F.slice(behind, 1, keep_behind).alias("behind"), F.slice(ahead, 1, keep_ahead).alias("ahead"))
-        return F.when(F.size(words) > extent, kept)
+        cut = F.slice(behind, 1, keep_behind).alias("behind"), F.slice(ahead, 1, keep_ahead).alias("ahead")
+        return F.when(F.size(words) > extent, F.struct(prefix, *cut))
 
     is_other = F.struct(*_CORPUS_ORDER) != F.struct(*(f"pivot.{name}" for name in _CORPUS_ORDER))
     matching = compared.where(is_other & (left + right >= settings.reach))
@@ -144,7 +146,8 @@ def _split_at_pivots(crowd: DataFrame, groups: int, settings: RepeatSettings) ->
         part(ahead, right, "right", spare - right, F.size(ahead)),
         part(behind, left, "left", F.size(behind), F.least(right, spare - left)),
     )
-    still_open = compared.select(*_CORPUS_ORDER, F.inline(parts)).where(F.size(behind) + F.size(ahead) >= settings.reach)
+    holds_a_window = F.size(behind) + F.size(ahead) >= settings.reach
+    still_open = compared.select(*_CORPUS_ORDER, F.inline(parts)).where(holds_a_window)
     return matching.select(F.inline(F.array(match("", True), match("pivot.", False)))), still_open
 
 
@@ -200,7 +203,8 @@ def _matches(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
         sortable.append(sized.where("count IS NULL").drop("count"))
         with_pivots, suffixes = _split_at_pivots(sized.where("count IS NOT NULL").drop("count"), groups, settings)
         matches.append(with_pivots)
-    ordered = reduce(DataFrame.unionByName, sortable, suffixes).repartition("prefix").sortWithinPartitions("prefix", "ahead")
+    grouped = reduce(DataFrame.unionByName, sortable, suffixes).repartition("prefix")
+    ordered = grouped.sortWithinPartitions("prefix", "ahead")
     found = reduce(DataFrame.unionByName, matches, ordered.mapInArrow(partial(_compare_neighbours, settings), _MATCHES))
     return found.groupBy("doc_key").agg(F.collect_set(F.struct("start", "end", "is_later")).alias("matches"))
 
@@ -227,7 +231,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stays[ranges(words.start[first], up_to - words.start[first])] = stays[texts.offsets[1:] - 1] = False
         lost = np.bincount(owner, up_to - words.start[first], len(batch)).astype(np.int64) + 1
         offsets = (texts.offsets - np.concatenate([[0], np.cumsum(lost)])).astype(np.int32)
-        spans = pa.StructArray.from_arrays([first - words.first[owner], last + 1 - words.first[owner]], ["start", "end"])
+        spans = pa.StructArray.from_arrays(np.array([first, last + 1]) - words.first[owner], ["start", "end"])
+        kept = pa.StringArray.from_buffers(len(batch), pa.py_buffer(offsets), pa.py_buffer(texts.bytes[stays]))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -235,7 +240,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "repeated_words": words.sum_by_text(_covered(starts, ends, len(words.start))),
                 "removed_words": words.sum_by_text(removed),
                 "removed_spans": list_array(spans, np.bincount(owner, minlength=len(batch))),
-                "text": pa.StringArray.from_buffers(len(batch), pa.py_buffer(offsets), pa.py_buffer(texts.bytes[stays])),
+                "text": kept,
             }
         )
 

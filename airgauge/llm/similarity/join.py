@@ -59,8 +59,9 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         )
     )
-    totals = sets.where("n_links > 0").groupBy("component").agg(F.min("first").alias("head"), F.sum("copies").alias("n"))
-    grouped = materialize(lookup_join(sets, materialize(totals), ["component"]).select("set_id", "head", "n", "n_links"))
+    classes = sets.where("n_links > 0").groupBy("component")
+    totals = materialize(classes.agg(F.min("first").alias("head"), F.sum("copies").alias("n")))
+    grouped = materialize(lookup_join(sets, totals, ["component"]).select("set_id", "head", "n", "n_links"))
     head = F.coalesce("head", F.struct(doc_order().alias("order"), "doc_key", "doc_id"))
     return lookup_join(signed.select("doc_id", "doc_key", "set_id"), grouped, ["set_id"], "left").select(
         *("doc_id", "doc_key"),

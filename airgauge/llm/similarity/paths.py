@@ -86,7 +86,7 @@ def _split(sets: DataFrame, runs: range, threshold: float, limit: int) -> tuple[
 
 
 def final_buckets(sets: DataFrame, threshold: float, recall: float, limit: int) -> DataFrame:
-    """Repeat runs until a pair at the threshold shares a bucket with probability ``recall``; more similar pairs exceed it.
+    """Repeat runs until a pair at the threshold, or above, shares a bucket with a probability of ``recall``.
 
     Gives a row of ``path`` and ``set_id`` for each member of a bucket. A bucket has up to ``limit`` members, unless
     they are all alike: then ``crowd`` holds their number.

@@ -23,13 +23,15 @@ LAYOUTS = {
     "unnamed boxes": f"""<div class=a>{MENU}</div><div class=b>{OTHER}</div><div class=c><h1>Title</h1><p>{A}</p>
         <h2>Ok</h2><p>{B}</p><p>{C}</p></div><div class=d><div class=e>{OTHER}</div><div class=e>{OTHER}</div></div>""",
     "one box per paragraph": f"""<div class=x>{OTHER}</div><div class=t><h1><a href=/>Title</a></h1></div>
-        <div class=p>{A}</div><div class=q>Buy now</div><div class=p>Ok</div><div class=p>{B}</div><div class=p>{C}</div>
+        <div class=p>{A}</div><div class=q>Buy now</div><div class=p>Ok</div>
+        <div class=p>{B}</div><div class=p>{C}</div>
         <div class=y>{OTHER}</div>""",
     "all inside a form": f"""<form><div class="has-sidebar"><div id=x><h1>Title</h1>{A}<br>Ok<br><br>{B}<hr>{C}</div>
         <div class="rightSidebar">{OTHER * 9}</div></div></form>""",
     "layout table": f"""<table><tr><td colspan=3>Welcome to our site</td></tr><tr><td>{MENU}</td><td><h1>Title</h1>
         <p>{A}<p>Ok<p>{B}<p>{C}</td><td>{OTHER}</td></tr><tr><td>Imprint</td></tr></table>""",
-    "teasers": f"""<article><h1>Title</h1><p>{A}<p>Ok<p>{B}<p>{C}</article><article><h3>More</h3>{OTHER * 30}</article>""",
+    "teasers": f"""<article><h1>Title</h1><p>{A}<p>Ok<p>{B}<p>{C}</article>
+        <article><h3>More</h3>{OTHER * 30}</article>""",
     "boxes without attributes": f"""<div>{MENU}</div><div>{OTHER}</div><div><h1>Title</h1><p>{A}<p>Ok<p>{B}<p>{C}</div>
         <div><p>{OTHER}</p></div><div>Imprint</div>""",
     "comments in the article's box": f"""<div class=post><h1>Title</h1><p>{A}<p>Ok<p>{B}<p>{C}<h3>3 Comments</h3>
@@ -75,7 +77,8 @@ def test_nulls_repeats_clashing_columns_and_no_rows(spark):
 def test_sample_pages_give_the_blocks_of_their_article(spark, sample_data):
     def article(page):
         blocks = re.split("</?p>|</?h1>|<br>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, texts))
 
     pages = read_table(sample_data / "sf0.01", "pages")
     found = queries.page_texts(spark, str(sample_data / "sf0.01")).select("page_id", "text")

@@ -69,6 +69,7 @@ def test_the_sample_has_the_licenses_of_its_notices(spark, sample_data):
         "all rights reserved": "all-rights-reserved",
     }
     docs = read_table(sample_data / "sf0.01", "documents")
-    expected = (next((name for notice, name in notices.items() if notice in text), None) for text in docs.text.str.lower())
+    texts = docs.text.str.lower()
+    expected = (next((name for notice, name in notices.items() if notice in text), None) for text in texts)
     found = queries.license_scan(spark, str(sample_data / "sf0.01")).select("doc_id", "license")
     assert_rows(found, zip(docs.doc_id, expected))

@@ -64,7 +64,7 @@ def test_queries(spark, corpus, name):
 def test_every_decision_takes_effect(spark, tmp_path):
     rows = [(0, A), (1, f"{A} more"), (2, "too short"), (3, f"{B} {ITEM}")]
     rows = [(*row, "en", "heavy") for row in rows] + [(n, prose(60, n), "en", "light") for n in range(10, 16)]
-    stored = sorted(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).collect(), key=lambda row: row.start)
+    stored = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).orderBy("start").collect()
     assert [min(row.doc_id, 10) for row in stored] == [0, 0, 0, 10, 10, 10, 10]
     assert [row.start for row in stored] == [0, *(row.start + row.n_tokens for row in stored[:-1])]
 

@@ -21,7 +21,8 @@ def test_quotes_link_replies_and_go(spark):
         "Shall we move the meeting to Tuesday? The room is taken on Monday.",
         "Unrelated: who has the projector key?",
         "Tuesday is fine with me, thanks.",
-        "On Monday, Kim wrote:\n\n> > shall we move the\n> > meeting to tuesday?\n> Tuesday is fine with me, thanks.\n\nGood.",
+        "On Monday, Kim wrote:\n\n> > shall we move the\n> > meeting to tuesday?\n"
+        "> Tuesday is fine with me, thanks.\n\nGood.",
         "> Unrelated: who has the projector key?\nI do:\n```\n> Tuesday is fine with me, thanks.\n```\nso 2 > 1",
         "> Nobody here ever said this.",
     )
@@ -67,4 +68,5 @@ def test_nulls_ties_repeats_long_texts_clashing_columns_and_no_rows(spark):
 def test_conversations_without_quotes_keep_their_turn_order(spark, sample_data):
     turns = read_table(sample_data / "sf0.01", "conversations").sort_values("turn")
     expected = ("<|" + turns.role + "|>\n" + turns.text + "<|end|>").groupby(turns.conv_id).agg("\n".join)
-    assert_rows(queries.chat_transcripts(spark, str(sample_data / "sf0.01")).select("conv_id", "text"), expected.items())
+    found = queries.chat_transcripts(spark, str(sample_data / "sf0.01"))
+    assert_rows(found.select("conv_id", "text"), expected.items())

@@ -59,7 +59,7 @@ def test_a_full_memory_changes_no_id(both_tokenizers, monkeypatch):
 
 @pytest.mark.parametrize(
     "ids",
-    [[0], [65535] * 3, [7] * 90_000, DRAW.integers(0, 65536, 513), DRAW.zipf(1.3, 300_001) % 65536, [1, 2, 1, 3] * 9999],
+    [[0], [65535] * 3, [7] * 90_000, DRAW.integers(65536, size=513), DRAW.zipf(1.3, 300_001), [1, 2, 1, 3] * 9999],
     ids=["one", "highest", "constant", "uniform", "skewed", "periodic"],
 )
 def test_a_block_survives_the_round_trip(ids):
