@@ -14,9 +14,15 @@ from airgauge.session import start_session
 
 _OPTION_HELP = {
     "hour": "the local hour to treat as the current one (default: that of the newest reading)",
+    "input_ended": "write what is still held back and close the job; switch it off while the log may grow",
     "options": "TOML file of JDBC options such as user and password; ${NAME} is read from the environment",
     "output": "folder for the job's tables and checkpoints (default: scratch space that ends with the run)",
     "slices": "replay the message log in this many parts (default: by its size)",
+    "source": "TOML file with the format and options of a live source to read in place of the stored log",
+    **dict.fromkeys(
+        ("target", "readings_target", "scores_target"),
+        "TOML file with the table to write: a path, or a database's url, name and options",
+    ),
 }
 
 

@@ -3,25 +3,21 @@
 import os
 import re
 import tomllib
-from collections.abc import Mapping
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from airgauge.functions.aqi import LEGACY
-from airgauge.sources.database import DatabaseTable
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
-from airgauge.sources.hub import subscribe
-from airgauge.sources.schemas import READINGS, SCORE_HISTORY, Schema
-from airgauge.sources.tables import AppendTable, Table
-from airgauge.streaming.service import Service
-
-Settings = Mapping[str, Any]
+from airgauge.sources.hub import open_source
+from airgauge.sources.schemas import READINGS, SCORE_HISTORY
+from airgauge.sources.targets import Settings, open_table
+from airgauge.streaming.live_service import RUN_LOG, LiveService
 
 _REQUIRED = {"home", "source", "readings", "scores"}
-_OPTIONAL = {"zone", "run_minutes", "bands", "triggers"}
+_OPTIONAL = {"zone", "run_minutes", "bands", "run_log", "triggers"}
 
 
 def _variable(placeholder: re.Match) -> str:
@@ -51,24 +47,18 @@ def read_settings(path: str | Path) -> Settings:
     return settings
 
 
-def open_table(spark: SparkSession, settings: Settings, schema: Schema) -> Table:
-    """A folder of Parquet files if the settings give a ``path``, and otherwise a database table."""
-    if "path" in settings:
-        return AppendTable(Folder(spark, settings["path"]), schema)
-    return DatabaseTable(spark, schema=schema, **settings)
-
-
 def run_service(spark: SparkSession, settings: Settings, once: bool = False) -> None:
-    """Run ingest and scoring until one of them ends, or ``once`` over the messages that are waiting."""
-    bands, source = settings.get("bands"), settings["source"]
-    service = Service(
-        Folder(spark, settings["home"]),
+    """Ingest and score until the service is stopped or fails, or ``once`` over the messages that are waiting."""
+    home, bands = Folder(spark, settings["home"]), settings.get("bands")
+    service = LiveService(
+        home,
         open_table(spark, settings["readings"], READINGS),
         open_table(spark, settings["scores"], SCORE_HISTORY),
+        open_table(spark, settings.get("run_log", {"path": (home / "run_log").path}), RUN_LOG),
         Dataset(spark, bands["data_dir"]).scheme(bands["scheme"]) if bands else LEGACY,
         **{name: settings[name] for name in ("zone", "run_minutes") if name in settings},
     )
-    messages = subscribe(spark, source["format"], source.get("options", {}), source.get("columns"))
+    messages = open_source(spark, settings["source"])
     if once:
         service.catch_up(messages)
     else:

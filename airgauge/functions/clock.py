@@ -85,3 +85,13 @@ def hour_of(moment: datetime) -> datetime:
 def local_of(utc: datetime, zone: str = LOCAL_ZONE) -> datetime:
     """:func:`to_local` for a Python value."""
     return utc.replace(tzinfo=UTC).astimezone(ZoneInfo(zone)).replace(tzinfo=None)
+
+
+def utc_of(local: datetime, zone: str = LOCAL_ZONE) -> datetime:
+    """:func:`to_utc` for a Python value."""
+    return local.replace(tzinfo=ZoneInfo(zone)).astimezone(UTC).replace(tzinfo=None)
+
+
+def utc_now() -> datetime:
+    """The wall clock, in UTC."""
+    return datetime.now(UTC).replace(tzinfo=None)

@@ -2,6 +2,7 @@
 
 from airgauge.maintenance.feed import station_feed_export
 from airgauge.maintenance.readings_table import readings_merge, readings_retention
+from airgauge.maintenance.rebuild import readings_rebuild
 from airgauge.maintenance.rescore import late_arrival_rescore
 from airgauge.maintenance.salvage import salvaged_readings
 from airgauge.maintenance.scores_table import scores_compact, scores_reconcile, scores_upsert
@@ -9,6 +10,7 @@ from airgauge.maintenance.scores_table import scores_compact, scores_reconcile,
 __all__ = [
     "late_arrival_rescore",
     "readings_merge",
+    "readings_rebuild",
     "readings_retention",
     "salvaged_readings",
     "scores_compact",

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import Scheme
-from airgauge.functions.clock import HOUR, period_number, wall_time
+from airgauge.functions.clock import HOUR, period_number, utc_now, wall_time
 from airgauge.operators.scoring import LOOKBACK_HOURS, hourly_aqi, lookback_readings
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
+from airgauge.sources.schemas import conform, ddl
 from airgauge.sources.scratch import work_folder
-from airgauge.sources.tables import VersionedTable, new_commit
 
 FEED_HOURS = 24
 
+_HOURS_NEEDED = FEED_HOURS - 1 + LOOKBACK_HOURS
+
 DOCUMENTS = {
     "sensor_id": "string",
     "district": "string",
@@ -26,14 +28,22 @@ DOCUMENTS = {
 }
 
 
-def feed_table(home: Folder) -> VersionedTable:
-    """JSON lines in numbered folders; a finished export replaces the previous one in a single step."""
-    return VersionedTable(home / "feed", DOCUMENTS, file_format="json", ignoreNullFields="false")
+def publish_feed(documents: DataFrame, home: Folder) -> Folder:
+    """Write JSON lines and put them at the fixed path ``home/feed`` once they are complete.
+
+    The export that they replace moves to ``home/earlier_feeds``, for an operator or a lifecycle rule to expire.
+    """
+    staged, feed = home.new_staging(), home / "feed"
+    conform(documents, DOCUMENTS).write.json(staged.path, ignoreNullFields=False)
+    if feed.exists():
+        (home / "earlier_feeds").publish(feed, f"until-{utc_now():%Y%m%dT%H%M%S%f}")
+    home.publish(staged, "feed")
+    return feed
 
 
 def station_documents(stations: DataFrame, readings: DataFrame, as_of: datetime | None, scheme: Scheme) -> DataFrame:
     """Each station with its 24 hourly AQI values up to ``as_of``, read from only the hours that they need."""
-    recent = lookback_readings(readings, as_of, FEED_HOURS - 1 + LOOKBACK_HOURS)
+    recent = lookback_readings(readings, as_of, _HOURS_NEEDED)
     series = (
         hourly_aqi(recent, scheme)
         .withColumn("age", period_number(wall_time(as_of), HOUR) - F.col("hour_no"))
@@ -52,6 +62,7 @@ def station_documents(stations: DataFrame, readings: DataFrame, as_of: datetime
 
 def station_feed_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each station's place, current AQI and last 24 hours as JSON lines, and read them back."""
-    data, feed = Dataset(spark, data_dir), feed_table(work_folder(spark, output))
-    feed.replace(station_documents(data.stations, data.readings, data.current_hour(), data.scheme()), new_commit())
-    return feed.read()
+    data = Dataset(spark, data_dir)
+    as_of = data.current_hour()
+    documents = station_documents(data.stations, data.readings_up_to(as_of, _HOURS_NEEDED), as_of, data.scheme())
+    return spark.read.json(publish_feed(documents, work_folder(spark, output)).path, ddl(DOCUMENTS))

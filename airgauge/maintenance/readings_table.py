@@ -1,8 +1,10 @@
 """Upkeep of the readings table: merging messages in without copies, and expiring old days."""
 
-from datetime import datetime, time, timedelta
+import logging
+from collections.abc import Collection
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge.functions.clock import day_of, wall_time
@@ -15,6 +17,8 @@ from airgauge.sources.schemas import READINGS
 from airgauge.sources.scratch import work_folder
 from airgauge.sources.tables import AppendTable, VersionedTable, new_commit
 
+log = logging.getLogger(__name__)
+
 _DAY_TOTALS = {
     "readings": "bigint",
     **dict.fromkeys(("max_co", "max_o3", "max_no2", "max_so2"), "float"),
@@ -34,26 +38,50 @@ def summarize_days(readings: DataFrame) -> DataFrame:
     return by_sensor_day(readings, "date_time").agg(F.count("*").alias("readings"), *maxima(), *weather_means())
 
 
+def _rows_per_day(rows: DataFrame, day: Column, count: Column) -> dict[date, int]:
+    """One number for each day that the table covers."""
+    return dict(rows.groupBy(day).agg(count).collect())
+
+
+def _on_days(readings: DataFrame, days: Collection[date]) -> DataFrame:
+    """The constant bounds let the scan skip the other days' files."""
+    bounds = wall_time(datetime.combine(min(days), time.min)), wall_time(datetime.combine(max(days), time.max))
+    return readings.where(F.col("date_time").between(*bounds) & day_of("date_time").isin(*days))
+
+
 class TieredReadings:
     """Recent days as raw readings and older ones as daily summaries, in two tables under ``home``."""
 
     def __init__(self, home: Folder):
-        self.raw = VersionedTable(home / "readings", READINGS)
+        self.raw = VersionedTable(home / "readings", READINGS, by_day="date_time")
         self.summaries = VersionedTable(home / "day_summaries", DAY_SUMMARIES, by_day="reading_date")
 
     def expire(self, readings: DataFrame, keep_days: int = 2) -> None:
         """Keep the latest date of ``readings`` and ``keep_days`` before it raw, and summarise the rest.
 
         ``readings`` may be the raw table itself, with or without newer rows, but must hold each of its days in
-        full. Summaries are written first and by key, so a run that is interrupted or repeated loses no day and
-        counts none twice.
+        full. Readings are only ever added, so a day is written just if its tier holds another number of them.
+        Summaries are written first and by key, so a run that is interrupted or repeated loses no day and counts
+        none twice. Expired days leave the raw table at once; :meth:`expired_folders` tells what can be deleted.
         """
-        latest = readings.agg(F.max("date_time")).first()[0]
-        if latest is None:
+        day, rows = day_of("date_time"), F.count("*")
+        if not (given := _rows_per_day(readings, day, rows)):
             return
-        is_expired = F.col("date_time") < wall_time(datetime.combine(latest.date() - timedelta(keep_days), time.min))
-        self.summaries.upsert(summarize_days(readings.where(is_expired)), ["sensor_id", "reading_date"], new_commit())
-        self.raw.replace(readings.where(~is_expired), new_commit())
+        first_raw = max(given) - timedelta(keep_days)
+        summarized = _rows_per_day(self.summaries.read(), F.col("reading_date"), F.sum("readings"))
+        if expired := [each for each in given if each < first_raw and given[each] != summarized.get(each)]:
+            summaries = summarize_days(_on_days(readings, expired))
+            self.summaries.upsert(summaries, ["sensor_id", "reading_date"], new_commit())
+        raw = _rows_per_day(self.raw.read(), day, rows)
+        if changed := [each for each in given if each >= first_raw and given[each] != raw.get(each)]:
+            new = _on_days(readings.select(*READINGS), changed)
+            self.raw.merge(new, lambda stored, days: stored.where(~day.isin(changed)).union(days), new_commit())
+        self.raw.keep_from(first_raw, new_commit())
+        log.info("these folders are no longer needed: %s", self.expired_folders())
+
+    def expired_folders(self) -> list[str]:
+        """The folders of both tiers that an operator or a lifecycle rule can delete."""
+        return self.raw.superseded_folders() + self.summaries.superseded_folders()
 
     def daily_view(self) -> DataFrame:
         """One row per sensor and day over both tiers; a day that is in both counts as summarised."""

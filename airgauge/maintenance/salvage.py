@@ -15,38 +15,39 @@ def _under_any_case(key: str) -> Column:
     return F.get("entries.value", (F.array_position("lowered_keys", key.lower()) - 1).cast("int"))
 
 
-def salvage(messages: DataFrame, limits: Limits, zone: str = LOCAL_ZONE) -> DataFrame:
-    """One row per message and measure that strict decoding loses but that is plainly there and within limits.
+def _is_incomplete() -> Column:
+    return F.col("is_object") & any_of(map(F.isnull, ["sensor_id", *MEASURES]))
+
 
-    Such a value stands under a key in the wrong case, or is a number in quotes. Only the few messages that
-    lack a value are read a second time.
+def with_recovered(parsed: DataFrame, limits: Limits) -> DataFrame:
+    """Fill in a ``sensor_id`` under a key in the wrong case, and add ``<measure>_recovered`` for each lost value.
+
+    Such a value stands under a key in the wrong case, or is a number in quotes, and lies within the limits. Only
+    the few messages that lack a field are read a second time.
     """
-    message = ["message_id", "enqueued_time"]
-    incomplete = (
-        parse_bodies(messages, device_time=False)
-        .where(F.col("is_object") & any_of(map(F.isnull, MEASURES)))
-        .select(*message, "body", "sensor_id", *MEASURES)
-        .distinct()
-    )
 
     def recovered(name: str) -> Column:
         value = _under_any_case(name).try_cast("double")
         return F.when(F.isnull(name) & limits.within(name, value), value.cast("float"))
 
     return (
-        with_json_object(incomplete, "sent", body_text(), "map<string, string>")
+        with_json_object(parsed, "sent", F.when(_is_incomplete(), body_text()), "map<string, string>")
         .withColumn("entries", F.filter(F.map_entries("sent"), lambda entry: entry["value"].isNotNull()))
         .withColumn("lowered_keys", F.transform("entries.key", F.lower))
-        .select(
-            "message_id",
-            F.coalesce("sensor_id", _under_any_case("deviceId")).alias("sensor_id"),
-            to_local("enqueued_time", zone).alias("date_time"),
-            stacked({name: recovered(name) for name in MEASURES}, "measure"),
-        )
-        .dropna()
+        .withColumn("sensor_id", F.coalesce("sensor_id", _under_any_case("deviceId")))
+        .withColumns({f"{name}_recovered": recovered(name) for name in MEASURES})
+        .drop("sent", "entries", "lowered_keys")
     )
 
 
+def salvage(messages: DataFrame, limits: Limits, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One row per message and measure that strict decoding loses but that :func:`with_recovered` finds."""
+    incomplete = parse_bodies(messages, device_time=False).where(_is_incomplete()).distinct()
+    values = stacked({name: f"{name}_recovered" for name in MEASURES}, "measure")
+    local_time = to_local("enqueued_time", zone).alias("date_time")
+    return with_recovered(incomplete, limits).select("message_id", "sensor_id", local_time, values).dropna()
+
+
 def salvaged_readings(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """List the values that ingest replaced by 0 only because of a key's case or quotes around a number."""
     data = Dataset(spark, data_dir)

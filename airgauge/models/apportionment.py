@@ -3,10 +3,13 @@
 Pollutants are measured in multiples of their network mean. A source's *signature* is its mix of the four,
 summing to 1, and every sensor-hour is explained as a non-negative amount of each signature.
 
-Signatures depend only on the mixes that occur. Spark therefore reduces all sensor-hours to a histogram of
-mixes with a fixed number of cells, which replaces one pass over the data per iteration by one in all.
+Four pollutants alone cannot tell four sources apart, since any signatures that enclose the mixes fit them. So a source
+is *anchored* where the network allows: its signature is what its own kind of site or time of day has in excess of
+the background. The other signatures are learned from what that leaves. They depend only on the mixes that occur, so
+Spark reduces all sensor-hours to a histogram of mixes with a fixed number of cells.
 """
 
+from collections.abc import Mapping
 from itertools import combinations
 
 import numpy as np
@@ -31,6 +34,14 @@ FIRST_GUESS = {
 # Each share is cut into this many steps, so the histogram has at most 41**3 cells.
 MIX_STEPS = 40
 
+RUSH_HOURS = (6, 7, 8, 9, 16, 17, 18, 19)
+SUNNY_HOURS = (11, 12, 13, 14, 15)
+NIGHT_HOURS = (23, 0, 1, 2, 3)
+
+# An anchor needs this many sensor-hours on either side, and this excess, in network means, of its main pollutant.
+MIN_ANCHOR_HOURS = 48
+MIN_ANCHOR_EXCESS = 0.2
+
 _ITERATIONS = 30
 _PULL = 0.02
 _COLUMNS = list(POLLUTANTS.values())
@@ -64,18 +75,46 @@ def mix_histogram(scaled: DataFrame) -> np.ndarray:
     return np.array(sorted(sums.collect())).reshape(-1, len(_COLUMNS))
 
 
-def learn_signatures(sums: np.ndarray) -> np.ndarray:
+def _contrasts() -> dict[str, tuple[Column, Column]]:
+    """For each source that can be anchored, the sensor-hours that it marks and those that are its background."""
+    site, hour = F.col("site_type"), F.hour("hour_start")
+    background, rush = site.isin("urban", "rural"), hour.isin(*RUSH_HOURS)
+    return {
+        "traffic": ((site == "traffic") & rush, background & rush),
+        "industry": ((site == "industrial") & ~rush, background & ~rush),
+        "photochemical": (background & hour.isin(*SUNNY_HOURS), background & hour.isin(*NIGHT_HOURS)),
+    }
+
+
+def anchored_signatures(scaled: DataFrame) -> dict[str, np.ndarray]:
+    """The signatures that contrasts reveal. Levels are geometric means, so that plumes and spikes have little say."""
+
+    def typical(hours: Column) -> Column:
+        levels = F.array(*(F.zeroifnull(F.exp(F.avg(F.when(hours, F.log(name))))) for name in _COLUMNS))
+        return F.when(F.count_if(hours) >= MIN_ANCHOR_HOURS, levels)
+
+    levels = scaled.agg(*(F.array(*map(typical, sides)).alias(source) for source, sides in _contrasts().items()))
+    signatures = {}
+    for source, (marked, background) in levels.first().asDict().items():
+        if marked and background:
+            excess = np.maximum(np.subtract(marked, background), 0)
+            if excess[np.argmax(FIRST_GUESS[source])] >= MIN_ANCHOR_EXCESS:
+                signatures[source] = excess / excess.sum()
+    return signatures
+
+
+def learn_signatures(sums: np.ndarray, anchored: Mapping[str, np.ndarray]) -> np.ndarray:
     """Alternating least squares on the histogram of mixes, each cell weighed by its total pollution.
 
-    Any signatures that enclose the mixes would fit them. A slight pull toward the mixes in which a source
-    is strong picks the tightest such set.
+    The ``anchored`` signatures stay as they are. A slight pull toward the mixes in which a source is strong picks,
+    for the others, the tightest set that encloses the mixes.
     """
-    signatures = np.array(list(FIRST_GUESS.values()))
+    signatures = np.array([anchored.get(name, guess) for name, guess in FIRST_GUESS.items()])
     mixes, weights = sums / sums.sum(axis=1, keepdims=True), sums.sum(axis=1)
     for _ in range(_ITERATIONS):
         amounts = best_amounts(mixes, signatures)
-        for source, amount in enumerate(amounts.T):
-            if strength := weights @ amount**2:
+        for source, (name, amount) in enumerate(zip(FIRST_GUESS, amounts.T)):
+            if name not in anchored and (strength := weights @ amount**2):
                 refit = signatures[source] + (weights * amount) @ (mixes - amounts @ signatures) / strength
                 typical = np.average(mixes, axis=0, weights=weights * (amount / amount.max()) ** 4)
                 pulled = np.maximum((1 - _PULL) * refit + _PULL * typical, 0)
@@ -84,20 +123,24 @@ def learn_signatures(sums: np.ndarray) -> np.ndarray:
 
 
 def apportion(hours: DataFrame) -> DataFrame:
-    """One row per sensor-hour of mean pollutant levels and ``source``.
+    """One row per ``source`` for each sensor-hour of mean pollutant levels and ``site_type``.
 
     ``share`` is the source's part of the hour's explained pollution, and ``co`` to ``so2`` are its
     contributions in the pollutants' own units. ``signature_co`` to ``signature_so2`` repeat its signature.
+    ``residual`` is by how much all sources together miss the hour's levels, as a part of those.
     """
     hours = materialize(hours.where(F.greatest(*_COLUMNS) > 0))
     means = [mean or 1.0 for mean in hours.agg(*(F.avg(F.abs(name)) for name in _COLUMNS)).first()]
     relative = {name: F.when(F.col(name) < 0, 0).otherwise(F.col(name)) / mean for name, mean in zip(_COLUMNS, means)}
     scaled = hours.withColumns(relative)
-    signatures = learn_signatures(mix_histogram(scaled))
+    signatures = learn_signatures(mix_histogram(scaled), anchored_signatures(scaled))
 
-    @F.pandas_udf(", ".join(f"{source} double" for source in FIRST_GUESS))
-    def amounts(levels: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(best_amounts(levels.to_numpy(float), signatures), columns=list(FIRST_GUESS))
+    @F.pandas_udf(", ".join(f"{source} double" for source in (*FIRST_GUESS, "residual")))
+    def amounts(hours: pd.DataFrame) -> pd.DataFrame:
+        levels = hours.to_numpy(float)
+        found = best_amounts(levels, signatures)
+        residual = np.nansum(np.abs(levels - found @ signatures), axis=1) / np.nansum(levels, axis=1)
+        return pd.DataFrame(found, columns=list(FIRST_GUESS)).assign(residual=residual)
 
     def part_of_source(index: int) -> Column:
         return F.map_from_arrays(F.lit(list(FIRST_GUESS)), F.lit(signatures[:, index].tolist()))[F.col("source")]
@@ -108,13 +151,14 @@ def apportion(hours: DataFrame) -> DataFrame:
         scaled.select(*others, amounts(F.struct(*_COLUMNS)).alias("amounts"))
         .select(*others, "amounts.*")
         .withColumn("explained", sum_of(FIRST_GUESS))
-        .select(*others, "explained", stacked({name: name for name in FIRST_GUESS}, "source"))
+        .select(*others, "explained", "residual", stacked({name: name for name in FIRST_GUESS}, "source"))
         .select(
             *others,
             "source",
             F.try_divide("value", "explained").alias("share"),
             *((F.col("value") * part * mean).alias(name) for (name, part), mean in zip(parts.items(), means)),
             *(part.alias(f"signature_{name}") for name, part in parts.items()),
+            "residual",
         )
     )
 

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from airgauge.functions.clock import HOUR, wall_time
 from airgauge.functions.measures import Limits
-from airgauge.models.linear import LinearModel, fit_regression
+from airgauge.models.linear import fit_regression
 from airgauge.operators.readings import analyzer_levels, by_sensor_hour, valid_values
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 
 HELD_OUT_HOURS = 24
 
-# The commonest device models get an offset and a gain of their own; any others share the general fit.
-MODELS_FITTED = 32
+# A model's own offset and gain are held back as if it had this much weight of hours that need neither.
+_PRIOR_WEIGHT = 1.0
+_TYPICAL_LEVEL_PPB = 20.0
 
-_REWEIGHTINGS = 2
+_REWEIGHTINGS = 3
 _SMALL_ERROR_PPB = 3.0
 _CONDITIONS = ("temp", "humidity", "data_o3")
 
@@ -36,13 +38,21 @@ def _sensor_hours(readings: DataFrame, limits: Limits) -> DataFrame:
     )
 
 
-def _features(known: DataFrame) -> list[Column]:
-    by_use = known.dropna(subset="device_model").groupBy("device_model").count()
-    commonest = by_use.orderBy(F.desc("count"), "device_model").take(MODELS_FITTED)
-    is_model = [F.col("device_model").eqNullSafe(row.device_model).cast("int") for row in commonest]
-    level = F.col("level")
-    conditions = [*map(F.zeroifnull, _CONDITIONS), *map(F.isnull, _CONDITIONS)]
-    return [level, *conditions, *is_model, *(level * flag for flag in is_model)]
+def _hardware_fits(known: DataFrame, residual: Column) -> DataFrame:
+    """For every device model, the ``offset`` and ``gain`` that explain a residual best, by weighted least squares."""
+    weight, level = F.col("weight"), F.col("level")
+    ones, levels = F.sum(weight) + _PRIOR_WEIGHT, F.sum(weight * level)
+    squares = F.sum(weight * level**2) + _PRIOR_WEIGHT * _TYPICAL_LEVEL_PPB**2
+    residuals, products = F.sum(weight * residual), F.sum(weight * level * residual)
+    gain = (ones * products - levels * residuals) / (ones * squares - levels**2)
+    models = known.dropna(subset="device_model").groupBy("device_model")
+    return materialize(models.agg(((residuals - gain * levels) / ones).alias("offset"), gain.alias("gain")))
+
+
+def _with_hardware(hours: DataFrame, fits: DataFrame) -> DataFrame:
+    """Add the correction for the device model as ``hardware``; it is 0 for a model without labels."""
+    joined = lookup_join(hours, fits, ["device_model"], "left")
+    return joined.withColumn("hardware", F.zeroifnull(F.col("offset") + F.col("gain") * F.col("level")))
 
 
 def calibrate(
@@ -50,8 +60,9 @@ def calibrate(
 ) -> DataFrame:
     """Calibrated NO2 for every sensor-hour. Labels of the day up to ``newest_hour`` are kept for testing.
 
-    The correction is linear in the level, weather, ozone and device model. Each fit weighs an hour down by
-    its error under the previous one, so that remaining spikes and bad labels have little say.
+    The correction is linear in the level, weather and ozone, plus an offset and a gain for every device model. The
+    two parts are fitted in turn. Each time, an hour is weighed down by its error under the previous fit, so that
+    remaining spikes and bad labels have little say.
     """
     labels = analyzer_levels(analyzer_hours, ["NO2"]).drop("pollutant").withColumnRenamed("true_level", "label_no2")
     hours = materialize(
@@ -61,12 +72,17 @@ def calibrate(
         .withColumn("held_out", F.col("hour_start") > wall_time(newest_hour) - HELD_OUT_HOURS * HOUR)
     )
     known = hours.where(F.isnotnull("label_no2") & ~F.col("held_out"))
-    features, needed, correction = _features(known), F.col("label_no2") - F.col("level"), LinearModel()
+    features = ["level", *map(F.zeroifnull, _CONDITIONS), *map(F.isnull, _CONDITIONS)]
+    needed, hardware, general = F.col("label_no2") - F.col("level"), F.col("hardware"), F.lit(0.0)
+    fitted = known.withColumn("hardware", F.lit(0.0))
     for _ in range(_REWEIGHTINGS):
-        weight = 1 / F.greatest(F.abs(needed - correction.value()), F.lit(_SMALL_ERROR_PPB))
-        correction = fit_regression(known, features, needed, weight)
-    calibrated = limits.clip("NO2", F.col("level") + correction.value()).alias("calibrated_no2")
-    return hours.select("sensor_id", "hour_start", "raw_no2", "label_no2", "held_out", calibrated)
+        error = F.abs(needed - general - hardware)
+        weighed = fitted.withColumn("weight", 1 / F.greatest(error, F.lit(_SMALL_ERROR_PPB)))
+        general = fit_regression(weighed, features, needed - hardware, F.col("weight")).value()
+        fits = _hardware_fits(weighed, needed - general)
+        fitted = _with_hardware(known, fits)
+    calibrated = limits.clip("NO2", F.col("level") + general + hardware).alias("calibrated_no2")
+    return _with_hardware(hours, fits).select("sensor_id", "hour_start", "raw_no2", "label_no2", "held_out", calibrated)
 
 
 def no2_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

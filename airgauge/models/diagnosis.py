@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airgauge.functions.clock import HOUR, clock_hour, wall_time, whole_periods
 from airgauge.functions.columns import aliased, first_match
-from airgauge.functions.measures import POLLUTANTS, Limits
+from airgauge.functions.measures import MEASURES, POLLUTANTS, Limits
 from airgauge.models.fault_evidence import channel_evidence
 from airgauge.operators.decode import decode
 from airgauge.operators.groups import running_totals
@@ -102,6 +102,6 @@ def diagnose(readings: DataFrame, stations: DataFrame, limits: Limits) -> DataFr
 def sensor_fault_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnose every sensor from stored and newly arrived readings, date its fault and rank it for a visit."""
     data = Dataset(spark, data_dir)
-    columns = ["sensor_id", "date_time", *POLLUTANTS.values()]
+    columns = ["sensor_id", "date_time", *MEASURES.values()]
     readings = data.readings.select(columns).union(decode(data.messages_to_decode).select(columns))
     return diagnose(readings, data.stations, data.limits)

@@ -1,10 +1,10 @@
 """How fast each NO2 cell moves away from the other stations of its district."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge.functions.measures import Limits
-from airgauge.operators.groups import Groups, by_group_size, nearest_rank
+from airgauge.operators.groups import by_group_size, nearest_rank
 from airgauge.operators.readings import by_sensor_day, station_districts
 from airgauge.operators.skew import lookup_join
 from airgauge.sources.dataset import Dataset
@@ -14,46 +14,35 @@ MIN_STATIONS = 3
 MIN_DAYS = 3
 
 _DISTRICT_DAY = ["district", "reading_date"]
+_STATION = ["sensor_id", "district"]
 
 
-def _median_of(ordered: str) -> Column:
-    size = F.size(ordered)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+def _medians(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Per group, the ``total`` of a column's values and their ``median``, the mean of the middle two if need be."""
+    positions = {"low": nearest_rank(50), "high": lambda total: F.shiftright(total, 1) + 1}
+    middles = by_group_size(rows, keys, lambda part, groups: groups.order_statistics(part, [column], **positions))
+    ranks = F.col(column)
+    return middles.select(*keys, f"{column}.total", ((ranks["low"] + ranks["high"]) / 2).alias("median"))
 
 
-def _typical_levels(levels: DataFrame, groups: Groups) -> DataFrame:
-    middles = groups.order_statistics(levels, ["level"], low=nearest_rank(50), high=lambda n: F.shiftright(n, 1) + 1)
-    median = (F.col("level.low") + F.col("level.high")) / 2
-    return middles.where(F.col("level.total") >= MIN_STATIONS).select(*_DISTRICT_DAY, median.alias("typical"))
-
-
-def _slopes(series: Column) -> Column:
-    def to_later_days(earlier: Column, index: Column) -> Column:
-        later_days = F.slice(series, index + 2, F.size(series))
-        return F.transform(later_days, lambda later: (later.excess - earlier.excess) / (later.day - earlier.day))
-
-    return F.flatten(F.transform(series, to_later_days))
+def _slopes(excesses: DataFrame) -> DataFrame:
+    """A row for every two dates of a station, which the calendar bounds however much the station reports."""
+    later = excesses.withColumnsRenamed({"day": "later_day", "excess": "later_excess"})
+    slope = (F.col("later_excess") - F.col("excess")) / (F.col("later_day") - F.col("day"))
+    return excesses.join(later, _STATION).where("later_day > day").select(*_STATION, slope.alias("slope"))
 
 
 def drift(readings: DataFrame, stations: DataFrame, limits: Limits) -> DataFrame:
-    """The Theil-Sen slope of each station's daily excess over its district's median.
-
-    Slopes between dates are formed inside one array per station, whose size depends on the calendar alone
-    and not on how much the station reports or how large its district is.
-    """
+    """The Theil-Sen slope of each station's daily excess over its district's median."""
     means = by_sensor_day(readings, "date_time").agg(F.avg(limits.valid("NO2")).alias("level"))
     levels = materialize(means.dropna().join(station_districts(stations), "sensor_id"))
-    typical = materialize(by_group_size(levels, _DISTRICT_DAY, _typical_levels))
-    point = F.struct(F.unix_date("reading_date").alias("day"), (F.col("level") - F.col("typical")).alias("excess"))
-    return (
-        lookup_join(levels, typical, _DISTRICT_DAY)
-        .groupBy("sensor_id", "district")
-        .agg(F.count("*").cast("int").alias("days"), F.sort_array(F.collect_list(point)).alias("series"))
-        .where(F.col("days") >= MIN_DAYS)
-        .withColumns({"excesses": F.sort_array("series.excess"), "slopes": F.sort_array(_slopes(F.col("series")))})
-        .withColumns({"median_excess": _median_of("excesses"), "drift_per_day": _median_of("slopes")})
-        .drop("series", "excesses", "slopes")
-    )
+    typical = materialize(_medians(levels, _DISTRICT_DAY, "level").where(F.col("total") >= MIN_STATIONS))
+    point = F.unix_date("reading_date").alias("day"), (F.col("level") - F.col("median")).alias("excess")
+    excesses = materialize(lookup_join(levels, typical, _DISTRICT_DAY).select(*_STATION, *point))
+    offsets = _medians(excesses, _STATION, "excess").where(F.col("total") >= MIN_DAYS)
+    offsets = offsets.selectExpr(*_STATION, "int(total) AS days", "median AS median_excess")
+    drifts = _medians(_slopes(excesses), _STATION, "slope").select(*_STATION, F.col("median").alias("drift_per_day"))
+    return offsets.join(drifts, _STATION)
 
 
 def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:

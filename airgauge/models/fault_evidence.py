@@ -1,9 +1,10 @@
 """What each sensor channel's history says about its health.
 
 Air moves a sensor's channels together, and often its neighbours too; a fault moves one channel alone. A
-channel's *anomaly* is its log level against the sensor's usual one at that time of day, less that of the
-district's other stations. How the channels' anomalies move together is learned from the whole network, and
-only what the sensor's other channels leave *unexplained* is blamed on the instrument.
+channel's *anomaly* is its log level against the sensor's usual one at that time of day, less the median of
+its district's stations. How the channels' anomalies move together is learned from the whole network, and
+only what the sensor's other channels leave *unexplained* is blamed on the instrument. Humidity and temperature are
+checked only for dropouts and frozen values.
 """
 
 import numpy as np
@@ -12,13 +13,17 @@ from pyspark.sql import functions as F
 
 from airgauge.functions.clock import day_of
 from airgauge.functions.columns import aliased, stacked, sum_of
-from airgauge.functions.measures import POLLUTANTS, Limits
+from airgauge.functions.measures import MEASURES, POLLUTANTS, Limits
+from airgauge.operators.groups import by_group_size, nearest_rank
 from airgauge.operators.readings import by_sensor_hour, with_sensor
 from airgauge.operators.skew import lookup_join
 from airgauge.sources.scratch import materialize
 
 BROKEN_FROM_HOURS = 6
 
+# Of fewer stations, one cannot tell which departs from the others.
+MIN_STATIONS = 3
+
 # A day's level needs this many calm hours, and a change must last for this many such days to be seen.
 CALM_HOURS_PER_DAY = 6
 CHANGE_FROM_DAYS = 4
@@ -37,9 +42,10 @@ def _sensor_hours(readings: DataFrame, stations: DataFrame, limits: Limits) -> D
     """Each pollutant's log level against the usual one; ``<pollutant>_only`` is the value of a constant hour."""
     time_of_day = Window.partitionBy("sensor_id", F.hour("hour_start"))
     totals = {}
-    for name in POLLUTANTS:
+    for name in MEASURES:
         value = limits.valid(name)
-        totals |= {name: F.avg(F.log(value)), f"{name}_only": F.when(F.min(value) == F.max(value), F.min(value))}
+        level = F.avg(F.log(value) if name in POLLUTANTS else value)
+        totals |= {name: level, f"{name}_only": F.when(F.min(value) == F.max(value), F.min(value))}
     return (
         by_sensor_hour(with_sensor(readings))
         .agg(*aliased(totals))
@@ -49,19 +55,23 @@ def _sensor_hours(readings: DataFrame, stations: DataFrame, limits: Limits) -> D
 
 
 def _against_district(hours: DataFrame) -> DataFrame:
-    """Take the mean of the district's other stations, if there are any, off each sensor's level.
+    """Take the district's median off each sensor's level. Unlike a mean, it does not follow one drifting cell."""
+    district_hour, columns = ["district", "hour_start"], {}
+    middles = {"low": nearest_rank(50), "high": lambda total: F.shiftright(total, 1) + 1}
+
+    def median(name: str) -> Column:
+        ranks = F.col(name)
+        return F.when(ranks["total"] >= MIN_STATIONS, (ranks["low"] + ranks["high"]) / 2).alias(f"{name}_around")
 
-    In a district of only a few stations, one that drifts can thus make the others seem to drift the opposite way.
-    """
-    district_hour, totals, columns = ["district", "hour_start"], {}, {}
     for name in POLLUTANTS:
-        totals |= {f"{name}_sum": F.sum(name), f"{name}_count": F.count(name)}
-        others = F.zeroifnull(F.try_divide(F.col(f"{name}_sum") - F.col(name), F.col(f"{name}_count") - 1))
-        own = F.col(name) - others
+        around = F.zeroifnull(f"{name}_around")
+        own = F.col(name) - around
         columns[name] = F.sign(own) * F.least(F.abs(own), F.lit(LARGEST_ANOMALY))
-        columns[f"{name}_calm"] = others <= CALM_UP_TO
-    districts = materialize(hours.groupBy(*district_hour).agg(*aliased(totals)))
-    return lookup_join(hours, districts, district_hour, "left").withColumns(columns).drop(*totals)
+        columns[f"{name}_calm"] = around <= CALM_UP_TO
+    placed = hours.dropna(subset="district")
+    districts = by_group_size(placed, district_hour, lambda rows, by: by.order_statistics(rows, POLLUTANTS, **middles))
+    medians = materialize(districts.select(*district_hour, *map(median, POLLUTANTS)))
+    return lookup_join(hours, medians, district_hour, "left").withColumns(columns)
 
 
 def _residual_weights(anomalies: DataFrame) -> dict[str, list[float]]:
@@ -75,16 +85,21 @@ def _residual_weights(anomalies: DataFrame) -> dict[str, list[float]]:
 def _channel_hours(anomalies: DataFrame) -> DataFrame:
     weights = _residual_weights(anomalies)
 
-    def channel(name: str) -> Column:
+    def unexplained(name: str) -> Column:
         others = (weight * F.zeroifnull(other) for other, weight in zip(POLLUTANTS, weights[name]) if other != name)
+        return sum_of([name, *others])
+
+    def channel(name: str) -> Column:
+        nothing, is_pollutant = F.lit(None).cast("double"), name in POLLUTANTS
         return F.struct(
-            F.col(name).alias("anomaly"),
-            sum_of([name, *others]).alias("unexplained"),
+            F.isnotnull(name).alias("works"),
             F.col(f"{name}_only").alias("only_value"),
-            F.col(f"{name}_calm").alias("calm"),
+            (F.col(name) if is_pollutant else nothing).alias("anomaly"),
+            (unexplained(name) if is_pollutant else nothing).alias("unexplained"),
+            (F.col(f"{name}_calm") if is_pollutant else F.lit(False)).alias("calm"),
         )
 
-    channels = stacked({name: channel(name) for name in POLLUTANTS}, "measure")
+    channels = stacked({name: channel(name) for name in MEASURES}, "measure")
     by_sensor = anomalies.repartition("sensor_id").select("sensor_id", "hour_start", channels)
     return by_sensor.select(*_CHANNEL, "hour_start", "value.*")
 
@@ -92,8 +107,8 @@ def _channel_hours(anomalies: DataFrame) -> DataFrame:
 def _with_broken_spells(channel_hours: DataFrame) -> DataFrame:
     """Add ``broken`` to each hour that lies deep in a spell of dropout or of one frozen value."""
     hours = Window.partitionBy(*_CHANNEL).orderBy("hour_start")
-    has_worked = F.count("anomaly").over(hours) > 0
-    symptom = F.when(F.isnull("anomaly") & has_worked, "dropout").when(F.isnotnull("only_value"), "frozen")
+    has_worked = F.bool_or("works").over(hours)
+    symptom = F.when(~F.col("works") & has_worked, "dropout").when(F.isnotnull("only_value"), "frozen")
     goes_on = (F.col("symptom") == F.lag("symptom").over(hours)) & (
         F.col("only_value").eqNullSafe(F.lag("only_value").over(hours))
     )
@@ -153,7 +168,7 @@ def _with_changes(channel_days: DataFrame) -> DataFrame:
 
 
 def channel_evidence(readings: DataFrame, stations: DataFrame, limits: Limits) -> DataFrame:
-    """One row per sensor and pollutant ``measure``.
+    """One row per sensor and ``measure``.
 
     It holds the worst ``broken`` spell, the best-fitting ``change`` of the daily level and that level's
     ``scatter``, the ``polluted_hours`` that other channels bear out, and the first and last hour with readings.

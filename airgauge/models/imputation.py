@@ -43,16 +43,17 @@ def _weighted_mean(field: str) -> Column:
 def _with_surroundings(readings: DataFrame, sensors: Groups) -> DataFrame:
     """Each distinct reading's CO, the weighted ``co_around`` it, and by how much its other channels differ.
 
-    At the ends of a series, or of a chunk of a very long one, neighbours lie on one side only.
+    At the ends of a series, neighbours lie on one side only.
     """
     series = Window.partitionBy("sensor_id", "chunk").orderBy("date_time", "entry_uid")
     steps = [step for step in range(-NEIGHBORS_PER_SIDE, NEIGHBORS_PER_SIDE + 1) if step]
     compared = F.zip_with("neighbors", F.lit(steps), _compared)
     differences = (_weighted_mean(name).alias(f"{name}_difference") for name in _OTHERS)
     return (
-        sensors.in_chunks(sensors.gather(readings).distinct(), "date_time", "entry_uid")
+        sensors.in_overlapping_chunks(sensors.gather(readings).distinct(), NEIGHBORS_PER_SIDE, "date_time", "entry_uid")
         .withColumn("levels", F.struct(*(F.log(name).alias(name) for name in POLLUTANTS.values())))
         .withColumn("neighbors", F.array(*(F.lead("levels", step).over(series) for step in steps)))
+        .where("own")
         .withColumn("neighbors", F.filter(compared, lambda neighbor: neighbor.data_co.isNotNull()))
         .withColumn("weights", array_sum("neighbors.weight"))
         .select(*READING_ID, "data_co", "data_no2", _weighted_mean("data_co").alias("co_around"), *differences)

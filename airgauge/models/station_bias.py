@@ -43,8 +43,7 @@ def _solve_in_task(observed: pd.DataFrame) -> pd.DataFrame:
 
     bias, direction, previous_size = np.zeros(len(names)), 0.0, 1.0
     residual = excess(observed["y"].to_numpy())
-    # Iterations are cheap here, so they go well past the tolerance.
-    while np.abs(residual).max() > TOLERANCE_PPB / 1000:
+    while np.abs(residual).max() > TOLERANCE_PPB:
         size = residual @ (residual / (hours + 1))
         direction = residual / (hours + 1) + size / previous_size * direction
         effect = direction + excess(direction[station])

@@ -1,5 +1,6 @@
 """From hub messages to readings. Every function here works on batches and on streams."""
 
+import uuid
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,12 @@ _NON_FINITE = ("NaN", "INF", "Infinity")
 _QUOTED_NON_FINITE = rf'("(?:{"|".join(MEASURES)})"\s*:)\s*"[+-]?(?:{"|".join(_NON_FINITE)})"'
 _OVERFLOWING_EPOCH = r'"TIMESTAMP"\s*:\s*-?[1-9]\d{12,}+(?![.eE])'
 
+# A numeric id stands for its JSON text, which Spark would rewrite (7.50 as 7.5) unless it is put in quotes.
+_NUMERIC_ID = r'("deviceId"\s*:\s*)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+
+# Marks both ends of the wrapper in which bodies are parsed. No sender can know it, so no body can imitate them.
+_WRAPPER_MARK = f"_{uuid.uuid4().hex[:16]}"
+
 # Device times must stay within the years 1 to 9999 in every time zone.
 _EPOCH_SECONDS = (-62_135_510_400, 253_402_214_399)
 
@@ -38,13 +45,15 @@ def body_text() -> Column:
 def with_json_object(rows: DataFrame, name: str, text: Column, json_type: str) -> DataFrame:
     """Add column ``name``: ``text`` read as a struct or map, or null unless it is exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first object, so the text is read inside a wrapper whose end is
-    reached only if nothing follows. A generator parses it once; a projection would be copied into later filters.
+    ``from_json`` ignores whatever follows the first object, so the text is read as the first element of an array
+    whose second must be a marked one. A generator parses it once; a projection would be copied into later filters.
+    A struct type must have the field ``deviceId``.
     """
-    wrapped = F.concat(F.lit('{"_objects":['), text, F.lit('],"_reached_end":true}'))
-    parsed = F.from_json(wrapped, f"_objects array<{json_type}>, _reached_end boolean", _JSON_OPTIONS)
-    only_object = F.when(F.col("_reached_end") & (F.size("_objects") == 1), F.get("_objects", 0))
-    return rows.select("*", F.inline(F.array(parsed))).withColumn(name, only_object).drop("_objects", "_reached_end")
+    mark = _WRAPPER_MARK
+    wrapped = F.concat(F.lit(f'{{"{mark}":['), text, F.lit(f',{{"deviceId":"{mark}"}}]}}'))
+    parsed = F.from_json(wrapped, f"{mark} array<{json_type}>", _JSON_OPTIONS)
+    only_object = F.when((F.size(mark) == 2) & (F.get(mark, 1)["deviceId"] == mark), F.get(mark, 0))
+    return rows.select("*", F.inline(F.array(parsed))).withColumn(name, only_object).drop(mark)
 
 
 def parse_bodies(messages: DataFrame, *, device_time: bool = True, measures: bool = True) -> DataFrame:
@@ -66,6 +75,7 @@ def parse_bodies(messages: DataFrame, *, device_time: bool = True, measures: boo
         keys.append("TIMESTAMP")
         instant = sent["TIMESTAMP"]
         columns["device_time"] = F.when(F.unix_seconds(instant).between(*_EPOCH_SECONDS), as_wall_time(instant))
+    text = F.regexp_replace(text, _NUMERIC_ID, '$1"$2"')
     fields = ddl({key: BODY[key] for key in keys})
     parsed = with_json_object(messages.withColumn("_text", body_text()), "_sent", text, f"struct<{fields}>")
     return parsed.withColumns(columns).drop("_text", "_sent")

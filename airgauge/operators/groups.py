@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airgauge.functions.columns import ColumnOrName, stacked
-from airgauge.operators.skew import hot_groups, lookup_join
+from airgauge.operators.skew import HotGroups, lookup_join
+from airgauge.session import MAX_GROUP_ROWS, shuffle_partitions
 from airgauge.sources.scratch import materialize
 
 # Gives a position in ascending order, counted from 1, for a number of values.
 Position = Callable[[Column], Column]
 
+# The rows of split groups that one task sorts.
+_RANGE_ROWS = 1_000_000
+
 
 def nearest_rank(percent: int) -> Position:
     """The position ``ceiling(percent * total / 100)``."""
@@ -29,6 +33,10 @@ def _up_to_row(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _before_row(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 class Groups(ABC):
     """Operations on the groups of rows that agree in ``keys``; null is a value like any other."""
 
@@ -45,10 +53,18 @@ class Groups(ABC):
     def in_chunks(self, rows: DataFrame, *order: ColumnOrName) -> DataFrame:
         """Add ``chunk``, which numbers consecutive stretches of a group that each fit in a task."""
 
+    @abstractmethod
+    def in_overlapping_chunks(self, rows: DataFrame, margin: int, *order: ColumnOrName) -> DataFrame:
+        """Like :meth:`in_chunks`, with copies of the ``margin`` rows on either side, which are not its ``own``."""
+
     @abstractmethod
     def with_running_totals(self, rows: DataFrame, order: Sequence[ColumnOrName], **amounts: Column) -> DataFrame:
         """Add each amount's sum over the group's rows up to and including the row. Amounts are never null."""
 
+    @abstractmethod
+    def with_earlier_maxima(self, rows: DataFrame, order: Sequence[ColumnOrName], **values: Column) -> DataFrame:
+        """Add each value's maximum over the group's rows before the row; null if there is none."""
+
     @abstractmethod
     def order_statistics(self, rows: DataFrame, columns: Sequence[str], **positions: Position) -> DataFrame:
         """Per group and column, a struct of its ``total`` of non-null values and the value at each position.
@@ -73,7 +89,14 @@ class WholeGroups(Groups):
         return rows.repartition(*self.keys)
 
     def in_chunks(self, rows: DataFrame, *order: ColumnOrName) -> DataFrame:
-        return rows.withColumn("chunk", F.lit(0))
+        return rows.withColumn("chunk", F.lit(0).cast("bigint"))
+
+    def in_overlapping_chunks(self, rows: DataFrame, margin: int, *order: ColumnOrName) -> DataFrame:
+        return self.in_chunks(rows).withColumn("own", F.lit(True))
+
+    def with_earlier_maxima(self, rows: DataFrame, order: Sequence[ColumnOrName], **values: Column) -> DataFrame:
+        earlier = _before_row(Window.partitionBy(*self.keys).orderBy(*order))
+        return rows.withColumns({name: F.max(value).over(earlier) for name, value in values.items()})
 
     def with_running_totals(self, rows: DataFrame, order: Sequence[ColumnOrName], **amounts: Column) -> DataFrame:
         so_far = _up_to_row(Window.partitionBy(*self.keys).orderBy(*order))
@@ -99,36 +122,42 @@ class WholeGroups(Groups):
 
 
 class SplitGroups(Groups):
-    """For groups of any size: no task gets more than a range of a group's rows."""
+    """For groups of any size, with about ``total`` rows in all: no task gets more than a range of a group's rows."""
 
     are_split = True
 
+    def __init__(self, keys: Sequence[str], total: int = 0):
+        super().__init__(keys)
+        self._total = total
+
     def gather(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def in_chunks(self, rows: DataFrame, *order: ColumnOrName) -> DataFrame:
-        # Ranges are sampled anew by every action, so they are fixed by writing them out.
-        return materialize(rows.repartitionByRange(*self.keys, *order).withColumn("chunk", F.spark_partition_id()))
+        in_order = self._in_ranges(rows, order).sortWithinPartitions(*self.keys, *order)
+        chunk = F.call_function("div", F.monotonically_increasing_id(), F.lit(MAX_GROUP_ROWS.of(rows.sparkSession)))
+        return materialize(in_order.withColumn("chunk", chunk))
+
+    def in_overlapping_chunks(self, rows: DataFrame, margin: int, *order: ColumnOrName) -> DataFrame:
+        def chunk(shift: int) -> Column:
+            return F.floor((F.col("_place") + shift) / MAX_GROUP_ROWS.of(rows.sparkSession))
+
+        placed = self.with_running_totals(rows, order, _place=F.lit(1))
+        copies = placed.withColumn("chunk", F.explode(F.sequence(chunk(-margin), chunk(margin))))
+        return copies.withColumn("own", F.col("chunk") == chunk(0)).drop("_place")
 
     def with_running_totals(self, rows: DataFrame, order: Sequence[ColumnOrName], **amounts: Column) -> DataFrame:
-        chunks = self._with_group(self.in_chunks(rows, *order))
-        earlier = Window.partitionBy("_group").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            chunks.groupBy("_group", "chunk")
-            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-            .select("_group", "chunk", *(F.sum(name).over(earlier).alias(name) for name in amounts))
-            .dropna()
-        )
-        so_far = _up_to_row(Window.partitionBy("_group", "chunk").orderBy(*order))
-        # Only one group can run on into each chunk, so the broadcast has at most one row per partition.
-        return (
-            chunks.join(F.broadcast(carried), ["_group", "chunk"], "left")
-            .withColumns({name: F.zeroifnull(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()})
-            .drop("_group", "chunk")
-        )
+        so_far = _up_to_row(Window.partitionBy("_group", "_range").orderBy(*order))
+        totals = {name: F.zeroifnull(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+        return self._with_carried(rows, order, F.sum, amounts).withColumns(totals).drop("_group", "_range")
+
+    def with_earlier_maxima(self, rows: DataFrame, order: Sequence[ColumnOrName], **values: Column) -> DataFrame:
+        earlier = _before_row(Window.partitionBy("_group", "_range").orderBy(*order))
+        maxima = {name: F.greatest(name, F.max(value).over(earlier)) for name, value in values.items()}
+        return self._with_carried(rows, order, F.max, values).withColumns(maxima).drop("_group", "_range")
 
     def order_statistics(self, rows: DataFrame, columns: Sequence[str], **positions: Position) -> DataFrame:
-        series = SplitGroups([*self.keys, "column"])
+        series = SplitGroups([*self.keys, "column"], self._total * len(columns))
         counts = materialize(
             rows.select(*self.keys, stacked({name: name for name in columns}, "column"))
             .groupBy(*series.keys, "value")
@@ -154,6 +183,27 @@ class SplitGroups(Groups):
         medians = (lower_median(source).alias(name) for name, source in sources.items())
         return self._attach(rows, middles.select(*self.keys, *medians))
 
+    def _in_ranges(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+        """Ranges are sampled anew by every action, so whatever is derived from them must be written out."""
+        count = max(shuffle_partitions(rows.sparkSession), -(-self._total // _RANGE_ROWS))
+        return rows.repartitionByRange(count, *self.keys, *order)
+
+    def _with_carried(
+        self, rows: DataFrame, order: Sequence[ColumnOrName], total: Callable[..., Column], values: Mapping[str, Column]
+    ) -> DataFrame:
+        """Cut the rows into ranges, and add each value's ``total`` over the group's earlier ranges."""
+        numbered = self._in_ranges(rows, order).withColumn("_range", F.spark_partition_id())
+        ranges = self._with_group(materialize(numbered))
+        earlier = _before_row(Window.partitionBy("_group").orderBy("_range"))
+        carried = (
+            ranges.groupBy("_group", "_range")
+            .agg(*(total(value).alias(name) for name, value in values.items()))
+            .withColumns({name: total(name).over(earlier) for name in values})
+            .withColumn("_runs_on", F.count("*").over(earlier) > 0)
+        )
+        # Only one group can run on into each range, so the broadcast has at most one row per partition.
+        return ranges.join(F.broadcast(carried.where("_runs_on").drop("_runs_on")), ["_group", "_range"], "left")
+
     def _with_group(self, rows: DataFrame) -> DataFrame:
         """Inside a struct, null keys are equal to one another in a join."""
         return rows.withColumn("_group", F.struct(*self.keys))
@@ -173,10 +223,12 @@ def by_group_size(
 
     Counting reads only the key columns, so pass ``rows`` before any costly step.
     """
-    is_hot = hot_groups(rows, keys, max_rows)
-    if isinstance(is_hot, bool):
-        return compute(rows, SplitGroups(keys) if is_hot else WholeGroups(keys))
-    return compute(rows.where(~is_hot), WholeGroups(keys)).unionByName(compute(rows.where(is_hot), SplitGroups(keys)))
+    hot = HotGroups(rows, keys, max_rows)
+    if not hot.total:
+        return compute(rows, WholeGroups(keys))
+    sized = hot.with_sizes(rows, "_size")
+    whole = compute(sized.where("_size IS NULL").drop("_size"), WholeGroups(keys))
+    return whole.unionByName(compute(sized.where("_size IS NOT NULL").drop("_size"), SplitGroups(keys, hot.total)))
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **amounts: Column) -> DataFrame:

@@ -98,14 +98,16 @@ def over_hours(first: int, last: int) -> WindowSpec:
     return sensor_hours_in_order().rangeBetween(first, last)
 
 
-def with_lookback(totals: DataFrame) -> DataFrame:
-    """Add ``hour_no`` and the CO and O3 maxima over each hour's look-back to hour totals."""
+def peak_before_hour(name: str) -> Column:
+    """The maximum of "co" or "o3" over that part of a look-back which precedes the row's ``hour_no``."""
     between, oldest = over_hours(1 - LOOKBACK_HOURS, -1), over_hours(-LOOKBACK_HOURS, -LOOKBACK_HOURS)
+    return F.greatest(F.max(f"max_{name}").over(between), F.max(f"inner_{name}").over(oldest))
 
-    def lookback(name: str) -> Column:
-        return F.greatest(f"max_{name}", F.max(f"max_{name}").over(between), F.max(f"inner_{name}").over(oldest))
 
-    return with_hour_no(totals).withColumns({"lookback_co": lookback("co"), "lookback_o3": lookback("o3")})
+def with_lookback(totals: DataFrame) -> DataFrame:
+    """Add ``hour_no`` and the CO and O3 maxima over each hour's look-back to hour totals."""
+    peaks = {f"lookback_{name}": F.greatest(f"max_{name}", peak_before_hour(name)) for name in ("co", "o3")}
+    return with_hour_no(totals).withColumns(peaks)
 
 
 def with_scores(rows: DataFrame, scheme: Scheme, concentrations: dict[str, str]) -> DataFrame:

@@ -7,55 +7,90 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airgauge.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from airgauge.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, STREAM_SALTS, shuffle_partitions
+from airgauge.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-JoinType = Literal["inner", "left"]
+JoinType = Literal["inner", "left", "left_semi"]
 
+# Up to this many hot groups are written into the plan. More are joined as a table, with the same result.
 MAX_LISTED_GROUPS = 1000
 
-# The number of tasks that share a key's rows if it is known to be hot, and if any key might be.
-SALTS_PER_HOT_KEY = 256
-SALTS_PER_ANY_KEY = 16
-
-
-def hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> Column | bool:
-    """A condition on ``keys`` that holds for every group of more than ``max_rows`` rows.
+# Salts fall on tasks at random, so a hot key gets several for each task that it should fill.
+_SALTS_PER_TASK = 16
+
+
+class HotGroups:
+    """The groups of ``rows`` that have more than ``max_rows`` rows; ``total`` counts the rows of them all."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None):
+        self.max_rows = max_rows or MAX_GROUP_ROWS.of(rows.sparkSession)
+        self._group = F.xxhash64(*keys)
+        sizes = rows.groupBy(self._group.alias("_hot_group")).agg(F.count("*").alias("_hot_rows"))
+        hot = sizes.where(F.col("_hot_rows") > self.max_rows)
+        self._listed, self._table = dict(hot.take(MAX_LISTED_GROUPS + 1)), None
+        count, self.total = len(self._listed), sum(self._listed.values())
+        if count > MAX_LISTED_GROUPS:
+            hot = materialize(hot)
+            count, self.total = hot.agg(F.count("*"), F.sum("_hot_rows")).first()
+            self._table = F.broadcast(hot) if count <= MAX_BROADCAST_ROWS.of(rows.sparkSession) else hot
+        if count:
+            log.info("%d groups of %s are too large for one task", count, keys)
+
+    def with_sizes(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add to any rows with the keys the column ``name``: the size of their group if that is hot, else null."""
+        if self._table is not None:
+            joined = rows.join(self._table, self._group == F.col("_hot_group"), "left")
+            return joined.drop("_hot_group").withColumnRenamed("_hot_rows", name)
+        entries = ", ".join(f"{group}L, {size}L" for group, size in self._listed.items())
+        sizes = F.expr(f"CAST(map({entries}) AS MAP<BIGINT, BIGINT>)")
+        return rows.withColumn(name, F.when(self._group.isin(list(self._listed)), sizes[self._group]))
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType, also: Column | None) -> DataFrame:
+    if also is None:
+        return rows.join(lookup, list(keys), how)
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    same = (F.col(key) == F.col(other) for key, other in theirs.items())
+    return rows.join(lookup.withColumnsRenamed(theirs), [*same, also], how).drop(*theirs.values())
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner", also: Column | None = None
+) -> DataFrame:
+    """Deal the rows of each hot key out over tasks in proportion to their number, and copy its lookup to each.
 
-    It is False if there is no such group, and True if there are too many to list or ``rows`` is a stream.
+    A stream cannot be counted, so all its keys get the same number of salts. Spark's size estimates overlook the
+    copies, so the hint keeps it from broadcasting them.
     """
+    spark = rows.sparkSession
     if rows.isStreaming:
-        return True
-    group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).count()
-    hot = sizes.where(F.col("count") > (max_rows or MAX_GROUP_ROWS.of(rows.sparkSession))).take(MAX_LISTED_GROUPS + 1)
-    if not hot:
-        return False
-    log.info("at least %d groups of %s are too large for one task", len(hot), keys)
-    return group.isin([row.group for row in hot]) if len(hot) <= MAX_LISTED_GROUPS else True
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
-    """Deal the rows of each hot key out over many tasks by their hash, and copy only that key's lookup to each.
-
-    Spark's size estimates overlook the copies, so the hint keeps it from broadcasting them.
-    """
-    is_hot = hot_groups(rows, keys)
-    salts = F.when(F.lit(is_hot), SALTS_PER_ANY_KEY if is_hot is True else SALTS_PER_HOT_KEY).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        salts = F.lit(STREAM_SALTS.of(spark))
+    else:
+        hot = HotGroups(rows, keys)
+        rows, lookup = hot.with_sizes(rows, "_size"), hot.with_sizes(lookup, "_size")
+        tasks = F.least(F.zeroifnull("_size") / hot.max_rows, F.lit(shuffle_partitions(spark)))
+        salts = F.greatest(F.ceil(_SALTS_PER_TASK * tasks), F.lit(1)).cast("int")
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts)).drop("_size")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_size")
+    return _join(dealt, copies.hint("merge"), [*keys, "_salt"], how, also).drop("_salt")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner", at_most: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: JoinType = "inner",
+    at_most: int | None = None,
+    also: Column | None = None,
 ) -> DataFrame:
     """Broadcast a lookup if it is small, which leaves ``rows`` unshuffled, and use :func:`salted_join` if not.
 
-    The lookup is counted, and so should be a stored table, unless ``at_most`` bounds its number of rows.
+    The lookup is counted, and so should be a stored table, unless ``at_most`` bounds its number of rows. Rows match
+    if their ``keys`` are equal and the condition ``also`` holds.
     """
     if (at_most or lookup.count()) <= MAX_BROADCAST_ROWS.of(lookup.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+        return _join(rows, F.broadcast(lookup), keys, how, also)
     log.info("the lookup by %s is too large to broadcast", keys)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, also)

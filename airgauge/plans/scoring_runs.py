@@ -73,7 +73,8 @@ def processed_data(
     """Score one hour, by default the latest, for every sensor reporting in it, and append the rows."""
     data = Dataset(spark, data_dir)
     scores, commit = AppendTable(work_folder(spark, output) / "scores", SCORES), new_commit()
-    run_scoring(data.readings, data.current_hour(hour), data.scheme(), scores, commit)
+    hour = data.current_hour(hour)
+    run_scoring(data.readings_up_to(hour, LOOKBACK_HOURS), hour, data.scheme(), scores, commit)
     return scores.read_commit(commit)
 
 
@@ -87,7 +88,9 @@ def hourly_rollup(
     """Show what a scoring run sees: each sensor's hours in the look-back, with maxima, means and scores."""
     data = Dataset(spark, data_dir)
     scores = data.scheme().scores({**MAXIMA, "CO": "max_co_8hrs", "O3": "max_o3_8hrs"})
-    rollup = conform(roll_up(data.readings, data.current_hour(hour), lookback_hours).withColumns(scores), ROLLUP)
+    hour = data.current_hour(hour)
+    hours = roll_up(data.readings_up_to(hour, lookback_hours), hour, lookback_hours)
+    rollup = conform(hours.withColumns(scores), ROLLUP)
     return rollup.orderBy(F.desc("measure_window_end"), "sensor_id") if newest_first else rollup
 
 

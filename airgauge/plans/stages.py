@@ -62,15 +62,17 @@ def lookback_filter(
 ) -> DataFrame:
     """List the stored readings that a scoring run for one hour takes into account."""
     data = Dataset(spark, data_dir)
-    return lookback_readings(data.readings, data.current_hour(hour), lookback_hours)
+    hour = data.current_hour(hour)
+    return lookback_readings(data.readings_up_to(hour, lookback_hours), hour, lookback_hours)
 
 
 def latest_hour(spark: SparkSession, data_dir: str, hour: datetime | None = None) -> DataFrame:
     """List the sensors that reported in the current hour, and when each last did."""
     data = Dataset(spark, data_dir)
-    start, time = wall_time(data.current_hour(hour)), F.col("date_time")
+    hour = data.current_hour(hour)
+    start, time = wall_time(hour), F.col("date_time")
     return (
-        data.readings.where((time >= start) & (time < start + HOUR))
+        data.readings_up_to(hour, 0)
         .groupBy("sensor_id")
         .agg(start.alias("window_start"), (start + HOUR).alias("window_end"), F.max(time).alias("max_date_time"))
     )
@@ -79,7 +81,8 @@ def latest_hour(spark: SparkSession, data_dir: str, hour: datetime | None = None
 def station_window_max(spark: SparkSession, data_dir: str, hour: datetime | None = None) -> DataFrame:
     """Set each hour's CO and O3 maxima beside the sensor's maxima over the whole current look-back."""
     data = Dataset(spark, data_dir)
-    hours = roll_up(data.readings, data.current_hour(hour))
+    hour = data.current_hour(hour)
+    hours = roll_up(data.readings_up_to(hour, LOOKBACK_HOURS), hour)
     return hours.select("sensor_id", "hour_start", "max_co", "max_o3", "max_co_8hrs", "max_o3_8hrs")
 
 

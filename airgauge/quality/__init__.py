@@ -5,6 +5,7 @@ from airgauge.quality.channels import spike_outliers, stuck_channels
 from airgauge.quality.clocks import device_clock_offsets
 from airgauge.quality.coverage import registry_reconcile, reporting_gaps, station_completeness
 from airgauge.quality.messages import delivery_delay, hub_throughput, payload_key_audit, zero_fill_bias
+from airgauge.quality.validation import validated_history
 
 __all__ = [
     "analyzer_agreement",
@@ -17,5 +18,6 @@ __all__ = [
     "spike_outliers",
     "station_completeness",
     "stuck_channels",
+    "validated_history",
     "zero_fill_bias",
 ]

@@ -1,5 +1,7 @@
 """Faults of single sensor channels: frozen values and spikes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from airgauge.operators.readings import READING_ID, valid_values, with_sensor
 from airgauge.sources.dataset import Dataset
 
 
-def _runs_in_chunks(chunks: DataFrame) -> DataFrame:
+def _runs_in_chunks(chunks: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """Runs of equal values within each chunk of a sensor's series; ``at_edge`` marks its first and last.
 
-    All six channels share one sort, and a run is reported by the row that ends it.
+    All channels share one sort, and a run is reported by the row that ends it.
     """
     series = Window.partitionBy("sensor_id", "chunk").orderBy("date_time", "entry_uid")
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -34,23 +36,30 @@ def _runs_in_chunks(chunks: DataFrame) -> DataFrame:
         run = F.struct(
             value.alias("stuck_value"),
             F.max(F.when(starts, F.col("date_time"))).over(so_far).alias("first_time"),
+            F.last(F.when(starts, F.col("entry_uid")), ignorenulls=True).over(so_far).alias("first_uid"),
             (position - first_position + 1).alias("readings"),
             position.alias("position"),
             ((first_position == 1) | after.isNull()).alias("at_edge"),
         )
         return F.when(ends, run)
 
-    row = ["sensor_id", "chunk", "date_time"]
+    row = ["sensor_id", "chunk", "date_time", "entry_uid"]
     return (
-        chunks.withColumns({name: neighbors(name) for name in MEASURES.values()})
-        .withColumns({name: ending_run(name) for name in MEASURES.values()})
-        .select(*row, stacked(MEASURES, "measure"))
+        chunks.withColumns({name: neighbors(name) for name in measures.values()})
+        .withColumns({name: ending_run(name) for name in measures.values()})
+        .select(*row, stacked(measures, "measure"))
         .select(*row, "measure", "value.*")
-        .withColumnRenamed("date_time", "last_time")
+        .withColumnsRenamed({"date_time": "last_time", "entry_uid": "last_uid"})
     )
 
 
-def frozen_runs(readings: DataFrame, limits: Limits, min_readings: int = 6, min_hours: int = 3) -> DataFrame:
+def frozen_runs(
+    readings: DataFrame,
+    limits: Limits,
+    measures: Mapping[str, str] = MEASURES,
+    min_readings: int = 6,
+    min_hours: int = 3,
+) -> DataFrame:
     """Long runs of one exact value in a channel; invalid values and outages neither join nor break them.
 
     A run may carry on across chunks. To join its parts, a channel's long runs, of which the calendar allows
@@ -64,10 +73,10 @@ def frozen_runs(readings: DataFrame, limits: Limits, min_readings: int = 6, min_
 
     def find(values: DataFrame, sensors: Groups) -> DataFrame:
         chunks = sensors.in_chunks(sensors.gather(values).distinct(), "date_time", "entry_uid")
-        return _runs_in_chunks(chunks).where(F.col("at_edge") | is_long)
+        return _runs_in_chunks(chunks, measures).where(F.col("at_edge") | is_long)
 
     return (
-        by_group_size(valid_values(readings, limits), ["sensor_id"], find)
+        by_group_size(valid_values(readings, limits, measures), ["sensor_id"], find)
         .withColumn("is_new", ~carries_on)
         .withColumn("run", F.count_if("is_new").over(channel))
         .groupBy("sensor_id", "measure", "run")
@@ -76,37 +85,49 @@ def frozen_runs(readings: DataFrame, limits: Limits, min_readings: int = 6, min_
             F.max("last_time").alias("last_time"),
             F.max("stuck_value").alias("stuck_value"),
             F.sum("readings").alias("readings"),
+            F.min_by("first_uid", "chunk").alias("first_uid"),
+            F.max_by("last_uid", "chunk").alias("last_uid"),
         )
         .where(is_long)
         .drop("run")
     )
 
 
-def spikes(readings: DataFrame, deviations: float = 10, min_values: int = 10) -> DataFrame:
-    """Values further from their sensor's median of the day than ``deviations`` median absolute deviations.
+def with_day_levels(readings: DataFrame, min_values: int = 10) -> DataFrame:
+    """Each distinct reading with a sensor, with its ``day`` and how each pollutant compares with the sensor's that day.
 
-    Nulls and zeros are skipped, but error codes stay in: they are the spikes that distort scores most.
+    ``<column>_median`` is the day's median, ``<column>_off`` the value's distance from it, and ``<column>_mad`` the
+    median of those distances. Nulls and zeros are skipped, but error codes stay in: they distort scores most.
     """
     columns = POLLUTANTS.values()
 
-    def is_spike(name: str) -> Column:
-        return (F.col(f"{name}_mad") > 0) & (F.col(f"{name}_off") > deviations * F.col(f"{name}_mad"))
+    def measure(values: DataFrame, days: Groups) -> DataFrame:
+        once = days.gather(values).distinct().withColumns({f"{name}_sent": F.nullifzero(name) for name in columns})
+        centred = days.with_lower_medians(once, {f"{name}_median": f"{name}_sent" for name in columns}, min_values)
+        distances = {f"{name}_off": F.abs(F.col(f"{name}_sent") - F.col(f"{name}_median")) for name in columns}
+        off = centred.withColumns(distances)
+        return days.with_lower_medians(off, {f"{name}_mad": f"{name}_off" for name in columns})
+
+    return by_group_size(with_sensor(readings).withColumn("day", day_of("date_time")), ["sensor_id", "day"], measure)
+
+
+def is_spike(column: str, deviations: float = 10) -> Column:
+    """After :func:`with_day_levels`, whether a value lies over ``deviations`` median absolute deviations out."""
+    return (F.col(f"{column}_mad") > 0) & (F.col(f"{column}_off") > deviations * F.col(f"{column}_mad"))
+
+
+def spikes(readings: DataFrame, deviations: float = 10, min_values: int = 10) -> DataFrame:
+    """One row for each reading and pollutant for which :func:`is_spike` holds."""
+    columns = POLLUTANTS.values()
 
     def finding(name: str) -> Column:
         fields = {"observed": name, "day_median": f"{name}_median", "day_mad": f"{name}_mad"}
-        return F.when(is_spike(name), F.struct(*(F.col(column).alias(field) for field, column in fields.items())))
-
-    def measure(values: DataFrame, days: Groups) -> DataFrame:
-        once = days.gather(values).distinct()
-        centred = days.with_lower_medians(once, {f"{name}_median": name for name in columns}, min_values)
-        off = centred.withColumns({f"{name}_off": F.abs(F.col(name) - F.col(f"{name}_median")) for name in columns})
-        return days.with_lower_medians(off, {f"{name}_mad": f"{name}_off" for name in columns})
+        found = F.struct(*(F.col(column).alias(field) for field, column in fields.items()))
+        return F.when(is_spike(name, deviations), found)
 
-    non_zero = (F.when(F.col(name) != 0, F.col(name)).alias(name) for name in columns)
-    dated = with_sensor(readings).select(*READING_ID, day_of("date_time").alias("day"), *non_zero)
     return (
-        by_group_size(dated, ["sensor_id", "day"], measure)
-        .where(any_of(map(is_spike, columns)))
+        with_day_levels(readings.select(*READING_ID, *columns), min_values)
+        .where(any_of(is_spike(name, deviations) for name in columns))
         .select(*READING_ID, stacked({name: finding(column) for name, column in POLLUTANTS.items()}, "pollutant"))
         .where(F.isnotnull("value"))
         .select(*READING_ID, "pollutant", "value.*")
@@ -116,7 +137,7 @@ def spikes(readings: DataFrame, deviations: float = 10, min_values: int = 10) ->
 def stuck_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find channels that froze on one value for at least six readings and three hours."""
     data = Dataset(spark, data_dir)
-    return frozen_runs(data.readings, data.limits)
+    return frozen_runs(data.readings, data.limits).drop("first_uid", "last_uid")
 
 
 def spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

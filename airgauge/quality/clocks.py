@@ -13,8 +13,8 @@ _HOUR_SECONDS = 3600
 _LARGEST_ZONE_HOURS = 14
 
 
-def clock_offsets(messages: DataFrame) -> DataFrame:
-    """Per sender and UTC day, the seconds by which its clock is ``ahead``, and what that suggests.
+def clock_offsets(parsed: DataFrame) -> DataFrame:
+    """Per sender of parsed messages and UTC day, the seconds that its clock is ``ahead``, and what that suggests.
 
     Delivery can only make a clock look slow, so each hour's fastest message shows the clock best. The median
     over a day's hours then ignores backlogs and single jumps. A clock that is off by whole hours is likely
@@ -30,8 +30,7 @@ def clock_offsets(messages: DataFrame) -> DataFrame:
         .otherwise("drifted")
     )
     return (
-        parse_bodies(messages, measures=False)
-        .dropna(subset=["device_id", "device_time"])
+        parsed.dropna(subset=["device_id", "device_time"])
         .groupBy("device_id", clock_hour("enqueued_time").alias("arrival_hour"))
         .agg(F.max(seconds_between("enqueued_time", "device_time")).alias("ahead_s"))
         .groupBy("device_id", day_of("arrival_hour").alias("arrival_date"))
@@ -42,4 +41,4 @@ def clock_offsets(messages: DataFrame) -> DataFrame:
 
 def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each device's clock error per day, apart from delivery delays, so that it can be corrected."""
-    return clock_offsets(Dataset(spark, data_dir).messages_to_decode)
+    return clock_offsets(parse_bodies(Dataset(spark, data_dir).messages_to_decode, measures=False))

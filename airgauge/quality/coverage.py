@@ -50,6 +50,13 @@ def outages(readings: DataFrame, hours: int) -> DataFrame:
     )
 
 
+def with_suggested_id(ids: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add the smallest registered id that equals ``sensor_id`` but for ASCII case and surrounding spaces."""
+    folded = F.translate(F.trim("sensor_id"), string.ascii_uppercase, string.ascii_lowercase)
+    matches = stations.groupBy(folded.alias("folded")).agg(F.min("sensor_id").alias("suggested_id"))
+    return ids.withColumn("folded", folded).join(matches, "folded", "left").drop("folded")
+
+
 def reconcile_ids(stations: DataFrame, readings: DataFrame, messages: DataFrame) -> DataFrame:
     """Every id in the registry, the readings or the hub, with the registered id that it may be a slip for."""
     registered = stations.select("sensor_id", F.lit(True).alias("registered"))
@@ -59,8 +66,6 @@ def reconcile_ids(stations: DataFrame, readings: DataFrame, messages: DataFrame)
         .groupBy("sensor_id")
         .agg(F.count_distinct("message_id").alias("messages"))
     )
-    folded = F.translate(F.trim("sensor_id"), string.ascii_uppercase, string.ascii_lowercase)
-    matches = stations.groupBy(folded.alias("folded")).agg(F.min("sensor_id").alias("match"))
     is_unregistered = F.isnull("registered")
     status = (
         F.when(is_unregistered, "unregistered")
@@ -68,15 +73,10 @@ def reconcile_ids(stations: DataFrame, readings: DataFrame, messages: DataFrame)
         .when(F.col("stored_rows") > 0, "stopped")
         .otherwise("never_seen")
     )
-    suggestion = F.when(is_unregistered, F.col("match"))
-    return (
-        registered.join(stored, "sensor_id", "full")
-        .join(heard, "sensor_id", "full")
-        .fillna(0, ["stored_rows", "messages"])
-        .withColumn("folded", folded)
-        .join(matches, "folded", "left")
-        .select("sensor_id", "stored_rows", "messages", status.alias("status"), suggestion.alias("suggested_id"))
-    )
+    suggestion = F.when(is_unregistered, F.col("suggested_id")).alias("suggested_id")
+    ids = registered.join(stored, "sensor_id", "full").join(heard, "sensor_id", "full")
+    ids = with_suggested_id(ids.fillna(0, ["stored_rows", "messages"]), stations)
+    return ids.select("sensor_id", "stored_rows", "messages", status.alias("status"), suggestion)
 
 
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

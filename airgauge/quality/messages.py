@@ -7,7 +7,7 @@ from airgauge.functions.clock import clock_hour, seconds_between
 from airgauge.functions.columns import first_match, is_finite, is_missing, stacked
 from airgauge.functions.measures import MEASURES
 from airgauge.operators.decode import body_text, parse_bodies, with_json_object
-from airgauge.operators.groups import Groups, by_group_size, distinct_by_group, nearest_rank
+from airgauge.operators.groups import Groups, by_group_size, nearest_rank
 from airgauge.operators.readings import first_row, with_sensor
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.schemas import BODY
@@ -20,8 +20,8 @@ _TYPE_BY_INITIAL = {" ": "string", "{": "object", "[": "array", "t": "boolean",
 _TEXTS_BY_KEY = "map<string, string>"
 
 
-def top_level_keys(messages: DataFrame) -> DataFrame:
-    """One row per message and top-level ``json_key`` of its body, with the value's ``json_type``.
+def _with_outline(messages: DataFrame) -> DataFrame:
+    """Replace each body that is a JSON object by its top-level ``keys`` and the ``initials`` of their values.
 
     Read into a map of texts, ``1.5`` and ``"1.5"`` look alike. The body is therefore read with a space after
     every quote, which changes nothing but the content of strings. Keys lose that space again; only a body with
@@ -31,28 +31,37 @@ def top_level_keys(messages: DataFrame) -> DataFrame:
     sent_keys = F.when(body_text().contains("\\"), F.map_keys(F.from_json(body_text(), _TEXTS_BY_KEY))).otherwise(
         F.transform(F.map_keys("sent"), lambda spaced_key: F.substr(spaced_key, F.lit(2)))
     )
-    keys, key, initial = F.col("keys"), F.col("json_key"), F.substring("value", 1, 1)
+    initials = F.transform(F.map_values("sent"), lambda value: F.substring(value, 1, 1))
+    objects = with_json_object(messages, "sent", spaced, _TEXTS_BY_KEY).where(F.isnotnull("sent"))
+    return objects.withColumns({"keys": sent_keys, "initials": initials}).drop("body", "sent")
+
+
+def _one_row_per_key(outlines: DataFrame) -> DataFrame:
+    keys, key, initial = F.col("keys"), F.col("json_key"), F.col("initial")
     is_last_of_key = F.size(keys) - F.array_position(F.reverse(keys), key) == F.col("place")
     json_type = first_match(
-        [(F.isnull("value"), "null"), *((initial == start, name) for start, name in _TYPE_BY_INITIAL.items())]
+        [(initial.isNull(), "null"), *((initial == start, name) for start, name in _TYPE_BY_INITIAL.items())]
     )
     return (
-        with_json_object(messages, "sent", spaced, _TEXTS_BY_KEY)
-        .where(F.isnotnull("sent"))
-        .withColumn("keys", sent_keys)
-        .withColumn("all_differ", F.size(F.array_distinct(keys)) == F.size(keys))
-        .select("*", F.posexplode(F.map_values("sent")).alias("place", "value"))
+        outlines.withColumn("all_differ", F.size(F.array_distinct(keys)) == F.size(keys))
+        .select("*", F.posexplode("initials").alias("place", "initial"))
         .withColumn("json_key", F.get(keys, "place"))
         .where(F.col("all_differ") | is_last_of_key)
-        .select(*messages.columns, key, json_type.otherwise("number").alias("json_type"))
+        .select(*outlines.drop("keys", "initials").columns, key, json_type.otherwise("number").alias("json_type"))
     )
 
 
+def top_level_keys(messages: DataFrame) -> DataFrame:
+    """One row per message and top-level ``json_key`` of its body, with the value's ``json_type``."""
+    return _one_row_per_key(_with_outline(messages))
+
+
 def key_usage(messages: DataFrame) -> DataFrame:
-    """How many messages and devices use each key with each type of value, and since when."""
-    once = distinct_by_group(messages.select("message_id", "device_id", "enqueued_time", "body"), ["device_id"])
+    """How many messages and devices use each key with each type of value, and since when. No body is shuffled."""
+    sent = messages.select("message_id", "device_id", "enqueued_time", "body")
+    once = by_group_size(sent, ["device_id"], lambda rows, senders: senders.gather(_with_outline(rows)).distinct())
     return (
-        top_level_keys(once)
+        _one_row_per_key(once)
         .groupBy("json_key", "json_type")
         .agg(
             F.col("json_key").isin(*BODY).alias("declared"),

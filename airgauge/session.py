@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 
 class RowLimit(NamedTuple):
-    """A number of rows beyond which a job changes to a method that suits larger data."""
+    """A number of rows that steers how a job is carried out, but not its result."""
 
     key: str
     default: int
@@ -24,6 +24,9 @@ class RowLimit(NamedTuple):
 MAX_GROUP_ROWS = RowLimit("spark.airgauge.maxGroupRows", 200_000)
 MAX_BROADCAST_ROWS = RowLimit("spark.airgauge.maxBroadcastRows", 500_000)
 
+# The copies of each row of a lookup that is too large to broadcast to a stream, whose hot keys are unknown.
+STREAM_SALTS = RowLimit("spark.airgauge.streamSalts", 16)
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -53,6 +56,11 @@ def is_local(master: str | None) -> bool:
     return master is not None and (master == "local" or master.startswith("local["))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle should feed: as many as configured, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one of the session's settings for the length of a block."""

@@ -3,9 +3,10 @@
 A series is cut greedily into *stretches* whose values lie within the tolerance of one another; no cut
 has fewer. The two ends of each stretch would do, and lines that reach further save more points still.
 
-A series too long for one task is split into chunks, and a stretch may run on from one into the next. Each
+Every series is taken in chunks of a fixed number of points, and a stretch may run on from one into the next. Each
 chunk therefore first reports the few places where a stretch from before could end. One pass over those reports
-tells every chunk where its own first stretch begins, and the chunks are then thinned independently.
+tells every chunk where its own first stretch begins, and the chunks are then thinned independently. The chunks of
+an ordinary series share a task and those of a very long one do not, which makes no difference to the result.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,9 +24,11 @@ from airgauge.operators.skew import lookup_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 
+CHUNK_POINTS = 50_000
+
 _POINTS = "sensor_id string, date_time timestamp_ntz, value float"
-_REPORTS = "sensor_id string, chunk int, position long, value double, open_low double, open_high double"
-_HANDOVERS = "sensor_id string, chunk int, first_start long, ends_stretch boolean"
+_REPORTS = "sensor_id string, chunk long, position long, value double, open_low double, open_high double"
+_HANDOVERS = "sensor_id string, chunk long, first_start long, ends_stretch boolean"
 _NO_START = -1
 
 
@@ -34,6 +37,16 @@ class _Thinner:
     """The steps that run inside tasks, each on one chunk or on one sensor's reports."""
 
     tolerance: float
+    chunk_points: int
+
+    def thin_whole(self, series: pd.DataFrame) -> pd.DataFrame:
+        """All three steps for a series that fits in the task."""
+        series = series.sort_values("date_time", ignore_index=True)
+        if len(series) <= self.chunk_points:
+            return self.thin(series.assign(first_start=0, ends_stretch=True))
+        series["chunk"] = series.index // self.chunk_points
+        handovers = self.hand_over(pd.concat(self.report(chunk) for _, chunk in series.groupby("chunk")))
+        return pd.concat(self.thin(chunk) for _, chunk in series.merge(handovers).groupby("chunk"))
 
     def report(self, chunk: pd.DataFrame) -> pd.DataFrame:
         """An earlier stretch can only end at a new extreme of the chunk's first stretch, or just after it."""
@@ -115,26 +128,27 @@ def _apply(groups: GroupedData, step: Callable[[pd.DataFrame], pd.DataFrame], sc
     return groups.applyInPandas(lambda rows: step(rows), schema)
 
 
-def thin_series(readings: DataFrame, tolerance: float) -> DataFrame:
+def thin_series(readings: DataFrame, tolerance: float, chunk_points: int = CHUNK_POINTS) -> DataFrame:
     """Thin each ``sensor_id``'s series of the greatest float ``value`` per ``date_time``."""
-    thinner, chunk = _Thinner(tolerance), ["sensor_id", "chunk"]
+    thinner, chunk = _Thinner(tolerance, chunk_points), ["sensor_id", "chunk"]
 
     def thin(values: DataFrame, sensors: Groups) -> DataFrame:
         points = sensors.gather(values).groupBy("sensor_id", "date_time").agg(F.max("value").alias("value"))
-        chunks = sensors.in_chunks(points, "date_time")
-        if sensors.are_split:
-            reports = _apply(chunks.groupBy(*chunk), thinner.report, _REPORTS)
-            handovers = materialize(_apply(reports.groupBy("sensor_id"), thinner.hand_over, _HANDOVERS))
-            chunks = lookup_join(chunks, handovers, chunk)
-        else:
-            chunks = chunks.withColumns({"first_start": F.lit(0), "ends_stretch": F.lit(True)})
-        return _apply(chunks.groupBy(*chunk), thinner.thin, _POINTS)
+        if not sensors.are_split:
+            return _apply(points.groupBy("sensor_id"), thinner.thin_whole, _POINTS)
+        numbered = sensors.with_running_totals(points, ["date_time"], chunk=F.lit(1))
+        chunks = materialize(numbered.withColumn("chunk", F.expr(f"(chunk - 1) DIV {chunk_points}")))
+        reports = _apply(chunks.groupBy(*chunk), thinner.report, _REPORTS)
+        handovers = materialize(_apply(reports.groupBy("sensor_id"), thinner.hand_over, _HANDOVERS))
+        return _apply(lookup_join(chunks, handovers, chunk).groupBy(*chunk), thinner.thin, _POINTS)
 
     return by_group_size(readings, ["sensor_id"], thin)
 
 
-def series_compression(spark: SparkSession, data_dir: str, tolerance_ppb: float = 10.0) -> DataFrame:
+def series_compression(
+    spark: SparkSession, data_dir: str, tolerance_ppb: float = 10.0, chunk_points: int = CHUNK_POINTS
+) -> DataFrame:
     """Thin each sensor's NO2 series for charts and long-term storage, staying within 10 ppb of every point."""
     data = Dataset(spark, data_dir)
     valid = with_sensor(data.readings).select("sensor_id", "date_time", data.limits.valid("NO2").alias("value"))
-    return thin_series(valid.where(F.isnotnull("value")), tolerance_ppb).withColumnRenamed("value", "no2")
+    return thin_series(valid.where(F.isnotnull("value")), tolerance_ppb, chunk_points).withColumnRenamed("value", "no2")

@@ -4,10 +4,9 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import Band, Scheme
-from airgauge.functions.clock import hour_of
+from airgauge.functions.clock import HOUR, MICROSECOND, hour_of
 from airgauge.functions.measures import Limits
 from airgauge.sources import schemas
 from airgauge.sources.folder import Folder
@@ -45,8 +44,14 @@ class Dataset:
 
     @cached_property
     def readings_table(self) -> AppendTable:
-        """Stored readings, for streaming jobs that read a fresh stretch of them in every batch."""
-        return AppendTable(self.location("iot_data"), schemas.READINGS)
+        """Stored readings by span of time. If they lie in a folder per day, only a span's own days are read."""
+        return AppendTable(self.location("iot_data"), schemas.READINGS, by_day="date_time")
+
+    def readings_up_to(self, hour: datetime | None, hours_before: int) -> DataFrame:
+        """The stored readings of a clock hour, and those from ``hours_before`` its start on; none without an hour."""
+        if hour is None:
+            return schemas.no_rows(self.spark, schemas.READINGS)
+        return self.readings_table.read_between("date_time", hour - hours_before * HOUR - MICROSECOND, hour + HOUR)
 
     @cached_property
     def score_history(self) -> DataFrame:
@@ -79,7 +84,7 @@ class Dataset:
     @cached_property
     def latest_time(self) -> datetime | None:
         """The time of the newest stored reading; None if there is none."""
-        return self.readings.agg(F.max("date_time")).first()[0]
+        return self.readings_table.latest()
 
     def current_hour(self, now: datetime | None = None) -> datetime | None:
         """The clock hour of the local time ``now``, by default that of the newest stored reading."""

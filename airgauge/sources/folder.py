@@ -22,7 +22,9 @@ class Folder:
         self._published: set[str] = set()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        below = Folder(self.spark, f"{self.path}/{name}")
+        below._files = self._files
+        return below
 
     def exists(self) -> bool:
         """Whether anything lies at the path."""
@@ -39,9 +41,18 @@ class Folder:
         """The bytes held by all files at or below the path."""
         return self._files.getContentSummary(self._hadoop_path).getLength()
 
+    def text(self) -> str:
+        """The content of the small file at the path."""
+        stream = self._files.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def make(self) -> None:
         """Create the folder unless it exists."""
-        self._files.mkdirs(self._hadoop_path)
+        if not self.exists():
+            self._files.mkdirs(self._hadoop_path)
 
     def new_staging(self) -> "Folder":
         """An unused place in the folder that Spark's readers skip, in which to prepare an entry."""
@@ -50,6 +61,7 @@ class Folder:
     def publish(self, staged: "Folder", name: str) -> None:
         """Make a finished entry appear in the folder at once, under a name that must be free."""
         target = self / name
+        self.make()
         if target.exists() or not self._files.rename(staged._hadoop_path, target._hadoop_path):
             raise OSError(f"could not publish {staged.path} as {target.path}")
         self._published.add(name)

@@ -1,9 +1,12 @@
 """Streams of hub messages: a live subscription, or the replay of a stored log in arrival order."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from functools import cached_property
+from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -37,8 +40,8 @@ def subscribe(
 ) -> DataFrame:
     """Messages from any installed streaming source; addresses and credentials go in ``options``.
 
-    ``columns`` gives a SQL expression for each message column that the source names differently. With
-    ``{"enqueued_time": "current_timestamp()"}``, messages are dated by the micro-batch that reads them.
+    ``columns`` gives a SQL expression for each message column that the source names differently. Only ``body`` is
+    required: messages without an arrival time are dated by the micro-batch that reads them.
     """
     reader = spark.readStream.format(source_format).options(**options)
     if source_format in FILE_FORMATS:
@@ -46,12 +49,24 @@ def subscribe(
     return as_messages(reader.load(), {**(KAFKA_COLUMNS if source_format == "kafka" else {}), **(columns or {})})
 
 
+def open_source(spark: SparkSession, settings: Mapping[str, Any]) -> DataFrame:
+    """:func:`subscribe` by settings that give the ``format``, and perhaps ``options`` and ``columns``."""
+    return subscribe(spark, settings["format"], settings.get("options", {}), settings.get("columns"))
+
+
 def as_messages(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """A source's records in the message schema, with their arrival time in UTC."""
-    messages = records.select(*(F.expr(columns.get(name, name)).alias(name) for name in MESSAGES))
+    """A source's records in the message schema, with their arrival time in UTC. A missing id is a hash of the rest."""
+
+    def given(name: str) -> Column:
+        return F.expr(columns.get(name, name if name == "body" or name in records.columns else "NULL")).alias(name)
+
+    messages = records.select(*map(given, MESSAGES))
     if isinstance(messages.schema["enqueued_time"].dataType, TimestampType):
         messages = messages.withColumn("enqueued_time", as_wall_time("enqueued_time"))
-    return conform(messages, MESSAGES)
+    arrival = F.coalesce("enqueued_time", as_wall_time(F.current_timestamp()))
+    message_id = F.coalesce("message_id", F.xxhash64(arrival, "device_id", "body"))
+    stand_ins = {"message_id": message_id, "shard": F.zeroifnull("shard"), "enqueued_time": arrival}
+    return conform(messages, MESSAGES).withColumns(stand_ins)
 
 
 def spread_for_decoding(messages: DataFrame, stored_bytes: int) -> DataFrame:
@@ -62,54 +77,81 @@ def spread_for_decoding(messages: DataFrame, stored_bytes: int) -> DataFrame:
 
 
 class LogReplay:
-    """Streams a stored message log, whose rows may lie in any order, in order of arrival.
+    """Streams a stored message log, and on every later call the files that have been added to it since.
 
-    A log that the cluster can take in one micro-batch is streamed where it lies. A larger one is first
-    copied to ``home`` in consecutive slices of time, which bounds the state that a batch can open.
-    ``slices`` sets their number instead.
+    The log is streamed where it lies if the job needs no order, or if the cluster can take it in one micro-batch.
+    Otherwise its rows, which may lie in any order, are first copied to ``home`` in consecutive slices of arrival
+    time, which bounds the state that a batch can open. ``slices`` sets their number instead.
     """
 
-    def __init__(self, log: Folder, home: Folder, slices: int | None = None, at_least: int = 1):
+    def __init__(self, log: Folder, home: Folder, slices: int | None = None, at_least: int = 1, in_order: bool = True):
         self._spark = log.spark
         self._log = log
         self._home = home
         self._waiting, self._released = home / "waiting", home / "released"
-        batch_bytes = REPLAY_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        self._slices, self._at_least, self._in_order = slices, at_least, in_order
+        self._batch_bytes = REPLAY_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
         self._log_bytes = log.size()
-        self._slices = slices or max(at_least, math.ceil(self._log_bytes / batch_bytes))
-        if not home.exists() and self._slices == 1:
+        if not self._waiting.exists() and not (home / "in_place").exists() and self._slices_for(self._log_bytes) == 1:
             home.publish_text("in_place", log.path)
         # A resumed job must meet the files that its checkpoint lists, so the first choice stays in force.
         self._in_place = (home / "in_place").exists()
+        if (home / "sealed").exists() and not set(self._files) <= set((home / "sealed").text().splitlines()):
+            raise ValueError(f"{log.path} has grown since its input was declared ended; see the option input_ended")
 
     def stream(self) -> DataFrame:
         """The messages that have been released so far, as a stream."""
         # The file source takes a single file only in the form of a pattern.
         parent, slash, name = self._log.path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}" if self._in_place else self._released.path
-        messages = self._spark.readStream.schema(ddl(MESSAGES)).parquet(path, recursiveFileLookup=True)
-        return spread_for_decoding(messages, self._log_bytes // self._slices)
-
-    def releases(self) -> Iterator[bool]:
-        """Release one more slice for each step, and tell whether it was the last."""
-        waiting = [] if self._in_place else self._waiting_slices()
-        for name in waiting:
-            self._released.publish(self._waiting / name, name)
-            if name != waiting[-1]:
-                yield False
-        yield True
-
-    def _waiting_slices(self) -> list[str]:
-        if not self._waiting.exists():
-            self._released.make()
-            log = self._spark.read.schema(ddl(MESSAGES)).parquet(self._log.path, recursiveFileLookup=True)
-            first, last = log.agg(F.min("enqueued_time"), F.max("enqueued_time")).first()
-            length = (last - first) // self._slices + MICROSECOND if first else MICROSECOND
-            number = whole_periods(F.col("enqueued_time") - wall_time(first), length)
-            sliced = log.withColumn("slice", F.lpad(number.cast("string"), 9, "0"))
-            if self._slices > MAX_FILES_PER_TASK:
-                sliced = sliced.hint("rebalance", "slice")
-            staged = self._home.new_staging()
-            sliced.write.partitionBy("slice").parquet(staged.path)
-            self._home.publish(staged, "waiting")
-        return self._waiting.names(prefix="slice=")
+        reader = self._spark.readStream.schema(ddl(MESSAGES))
+        if not self._in_order:
+            reader = reader.option("maxBytesPerTrigger", self._batch_bytes)
+        messages = reader.parquet(path, recursiveFileLookup=True)
+        return spread_for_decoding(messages, self._log_bytes // self._slices_for(self._log_bytes))
+
+    def waiting_slices(self) -> list[Folder]:
+        """Slice the files that have not been taken yet, and list all slices that are still to be released."""
+        if self._in_place:
+            return []
+        self._released.make()
+        intakes = [self._waiting / name for name in self._waiting.names("intake-")]
+        taken = {file for intake in intakes for file in (intake / "_sources").text().splitlines()}
+        if new := sorted(set(self._files) - taken):
+            intakes.append(self._take_in(new, f"intake-{len(intakes):09d}"))
+        return [intake / name for intake in intakes for name in intake.names("slice=")]
+
+    def release(self, waiting: Folder) -> None:
+        """Let the stream see a slice, which must be the first that is waiting."""
+        *_, intake, name = waiting.path.split("/")
+        (self._released / intake).publish(waiting, name)
+
+    def seal(self) -> None:
+        """Declare that the log has ended. A later replay in this home raises an error if it finds new files."""
+        if not (self._home / "sealed").exists():
+            self._home.publish_text("sealed", "\n".join(self._files))
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self._spark.read.schema(ddl(MESSAGES)).parquet(*paths, recursiveFileLookup=True)
+
+    @cached_property
+    def _files(self) -> list[str]:
+        return [unquote(file) for file in self._read(self._log.path).inputFiles()]
+
+    def _slices_for(self, size: int) -> int:
+        return self._slices or max(self._at_least, math.ceil(size / self._batch_bytes) if self._in_order else 1)
+
+    def _take_in(self, files: list[str], name: str) -> Folder:
+        """The slices and the list of the files that they come from appear together, in one rename."""
+        messages, slices = self._read(*files), self._slices_for(self._log_bytes * len(files) // len(self._files))
+        first, last = messages.agg(F.min("enqueued_time"), F.max("enqueued_time")).first()
+        length = (last - first) // slices + MICROSECOND if first else MICROSECOND
+        number = whole_periods(F.col("enqueued_time") - wall_time(first), length)
+        sliced = messages.withColumn("slice", F.lpad(number.cast("string"), 9, "0"))
+        if slices > MAX_FILES_PER_TASK:
+            sliced = sliced.hint("rebalance", "slice")
+        staged = self._waiting.new_staging()
+        sliced.write.partitionBy("slice").parquet(staged.path)
+        staged.publish_text("_sources", "\n".join(files))
+        self._waiting.publish(staged, name)
+        return self._waiting / name

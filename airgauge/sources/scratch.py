@@ -4,8 +4,9 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from airgauge.session import is_local, session_setting
 from airgauge.sources.folder import Folder, TemporaryFolder
@@ -17,13 +18,13 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def _shared_root(spark: SparkSession) -> Folder:
+    """The session's checkpoint folder. Only in local mode may the machine's temporary folder stand in for it."""
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return Folder(spark, root)
     if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="airgauge-"))
-    return Folder(spark, context.getCheckpointDir())
+    return Folder(spark, Path(tempfile.gettempdir()).resolve().as_uri())
 
 
 def work_folder(spark: SparkSession, path: str | None = None) -> Folder:
@@ -31,17 +32,29 @@ def work_folder(spark: SparkSession, path: str | None = None) -> Folder:
     return Folder(spark, path) if path else TemporaryFolder(_shared_root(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, write them to shared scratch space and go on from the written table."""
-    folder = TemporaryFolder(_shared_root(rows.sparkSession))
+def _new_table(spark: SparkSession) -> Folder:
+    folder = TemporaryFolder(_shared_root(spark))
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
-    table = (folder / "rows").path
+    return folder / "rows"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, write them to shared scratch space and go on from the written table."""
+    table = _new_table(rows.sparkSession).path
     with session_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         rows.write.parquet(table)
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
+def materialize_parts(rows: DataFrame, number: Column) -> dict[int, DataFrame]:
+    """Like :func:`materialize`, with a table of its own for each value of the whole ``number`` that occurs."""
+    table = _new_table(rows.sparkSession)
+    rows.withColumn("part", number).hint("rebalance", "part").write.partitionBy("part").parquet(table.path)
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return {int(name.removeprefix("part=")): reader.parquet((table / name).path) for name in table.names("part=")}
+
+
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
     """Remove what :func:`materialize` writes in the block when that ends, as a job that runs for ever must."""

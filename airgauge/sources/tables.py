@@ -8,17 +8,23 @@ point can therefore simply run again.
 import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airgauge.functions.clock import day_of, wall_time
+from airgauge.functions.clock import MICROSECOND, day_of, wall_time
 from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import Schema, conform, ddl, no_rows
 from airgauge.sources.scratch import cached
 
+# Devices' clocks choose some dates. Those outside this range share its ends' folders, which bounds their number.
+FIRST_DAY, LAST_DAY = date(1970, 1, 1), date(2099, 12, 31)
+
+# How the folder of one local date may be named in a table that another tool wrote.
+_DAY_FOLDER = re.compile(r"(?:day|date|reading_date)=(\d{4}-\d\d-\d\d|none)")
+
 
 class Table(Protocol):
     """What ingest and scoring need of a table, whether it lives in files or in a database."""
@@ -45,55 +51,70 @@ def check_commit(commit: str) -> str:
     return commit
 
 
+def folder_day(day: date) -> str:
+    """The ``YYYY-MM-DD`` under which a date's rows are kept."""
+    return min(max(day, FIRST_DAY), LAST_DAY).isoformat()
+
+
 class _FileTable:
-    """``by_day`` names a time column whose date splits every write into ``day=`` folders."""
+    """``by_day`` names a time column whose date splits every write into ``day=`` folders.
+
+    With ``gathers_days``, a write is shuffled so that each day gets few files. Writes of a day or two need not be.
+    """
 
-    def __init__(
-        self, folder: Folder, schema: Schema, by_day: str | None = None, file_format: str = "parquet", **options: str
-    ):
+    def __init__(self, folder: Folder, schema: Schema, by_day: str | None = None, gathers_days: bool = True):
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
         self._by_day = by_day
-        self._format = file_format
-        self._write_options = options
+        self._gathers_days = gathers_days
 
     def _day(self) -> Column:
-        return F.coalesce(day_of(self._by_day).cast("string"), F.lit("none")).alias("day")
+        day = F.least(F.greatest(day_of(self._by_day), F.lit(FIRST_DAY)), F.lit(LAST_DAY))
+        return F.when(F.isnull(self._by_day), "none").otherwise(day.cast("string")).alias("day")
 
     def _days_of(self, rows: DataFrame) -> list[str]:
-        """The calendar bounds how many there can be."""
         return [row.day for row in rows.select(self._day()).distinct().collect()]
 
-    def _publish(self, rows: DataFrame, name: str) -> None:
-        rows = conform(rows, self.schema)
-        if self._by_day:
-            # Unlike repartitioning by day, rebalancing splits a large day over many tasks.
-            writer = rows.select("*", self._day()).hint("rebalance", "day").write.partitionBy("day")
-        else:
-            writer = rows.write
-        staged = self.folder.new_staging()
-        writer.save(staged.path, self._format, **self._write_options)
-        self.folder.publish(staged, name)
-
-    def _load(self, folders: list[Folder]) -> DataFrame:
-        if not folders:
+    def _stage(self, rows: DataFrame, **below_day: str) -> Folder:
+        """Write rows to a hidden folder. Within each day, ``below_day`` adds a further level of folders."""
+        rows, staged = conform(rows, self.schema), self.folder.new_staging()
+        if not self._by_day:
+            rows.write.parquet(staged.path)
+            return staged
+        dated = rows.select("*", self._day(), *(F.lit(value).alias(name) for name, value in below_day.items()))
+        # Unlike repartitioning by day, rebalancing splits a large day over many tasks.
+        dated = dated.hint("rebalance", "day") if self._gathers_days else dated
+        dated.write.partitionBy("day", *below_day).parquet(staged.path)
+        return staged
+
+    def _load(self, names: Collection[str]) -> DataFrame:
+        if not names:
             return no_rows(self.spark, self.schema)
-        paths = [folder.path for folder in folders]
-        return self.spark.read.load(paths, self._format, ddl(self.schema), recursiveFileLookup=True)
+        paths = ((self.folder / name).path for name in names)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths, recursiveFileLookup=True)
 
 
 class AppendTable(_FileTable):
-    """An append-only table with one folder per commit. Unless split by day, it can adopt existing files."""
+    """An append-only table with one folder per commit. It adopts any files that its folder already holds.
+
+    Split by day, it is laid out as ``day=<date>/commit=<id>``, so reading a span of time lists only that span's
+    days. A commit is then decided by one rename into ``_commits``, from where its days move into place one by one.
+    If a crash comes between, repeating the append moves the rest.
+    """
 
     def holds(self, commit: str) -> bool:
-        """Whether an append with this commit id has succeeded."""
-        return (self.folder / f"commit={check_commit(commit)}").exists()
+        """Whether an append with this commit id has been decided."""
+        return (self._commits() / f"commit={check_commit(commit)}").exists()
 
     def append(self, rows: DataFrame, commit: str) -> None:
         """Add the rows, unless an append with this commit id has already succeeded."""
+        name = f"commit={commit}"
         if not self.holds(commit):
-            self._publish(rows, f"commit={commit}")
+            self._commits().publish(self._stage(rows, commit=commit), name)
+        for day in self._days_in(name):
+            if (waiting := self._commits() / name / day / name).exists():
+                (self.folder / day).publish(waiting, name)
 
     def append_new(self, rows: DataFrame, key: str, commit: str) -> None:
         """Add those rows whose ``key`` the table lacks. Rows with equal keys must fall on the same day."""
@@ -101,34 +122,60 @@ class AppendTable(_FileTable):
             self.append(rows, commit)
         elif self._by_day:
             with cached(rows):
-                self.append(rows.join(self._read_days(self._days_of(rows)).select(key), key, "left_anti"), commit)
+                days = set(self._days_of(rows))
+                self.append(rows.join(self._read_days(lambda day: day in days).select(key), key, "left_anti"), commit)
         else:
             self.append(rows.join(self.read().select(key), key, "left_anti"), commit)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._load([self.folder] if self.folder.exists() else [])
+        return self._load([""] if self.folder.exists() else [])
 
     def read_commit(self, commit: str) -> DataFrame:
         """The rows that one commit added."""
-        return self._load([self.folder / f"commit={commit}"])
+        name = f"commit={commit}"
+        return self._load([f"{day}/{name}" for day in self._days_in(name)] if self._by_day else [name])
 
     def read_between(self, column: str, after: datetime, before: datetime | None = None) -> DataFrame:
         """The rows whose time in ``column`` lies strictly between the bounds."""
-        rows = self.read().where(F.col(column) > wall_time(after))
+        first, last = folder_day(after.date()), folder_day(((before or datetime.max) - MICROSECOND).date())
+        rows = self._read_days(lambda day: first <= day <= last) if column == self._by_day else self.read()
+        rows = rows.where(F.col(column) > wall_time(after))
         return rows.where(F.col(column) < wall_time(before)) if before else rows
 
-    def _read_days(self, days: list[str]) -> DataFrame:
-        with_folders = ddl({**self.schema, "commit": "string", "day": "string"})
-        return self.spark.read.load(self.folder.path, self._format, with_folders).where(F.col("day").isin(days))
+    def latest(self) -> datetime | None:
+        """The greatest time in the column that the table is split by, read from the newest day that has rows."""
+        for newest in sorted(set(self._entries().values()) - {None, "none"}, reverse=True):
+            latest = self._read_days(lambda day: day == newest).agg(F.max(self._by_day)).first()[0]
+            if latest and folder_day(latest.date()) >= newest:
+                return latest
+        return self.read().agg(F.max(self._by_day)).first()[0]
+
+    def _commits(self) -> Folder:
+        return self.folder / "_commits" if self._by_day else self.folder
+
+    def _days_in(self, commit_name: str) -> list[str]:
+        return (self._commits() / commit_name).names("day=") if self._by_day else []
+
+    def _entries(self) -> dict[str, str | None]:
+        """What lies in the table's folder, each with its day, or with None if it may hold any."""
+        visible = (name for name in self.folder.names() if not name.startswith(("_", ".")))
+        return {name: (dated := _DAY_FOLDER.fullmatch(name)) and dated[1] for name in visible}
+
+    def _read_days(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        entries = self._entries()
+        if not any(entries.values()):
+            return self.read()
+        return self._load([name for name, day in entries.items() if day is None or is_wanted(day)])
 
 
 class VersionedTable(_FileTable):
     """A table, with a single writer, whose rows can change.
 
     Each write adds a folder ``v<number>-<extent>-<commit>`` that holds the ``full`` table or the ``days`` that
-    changed; readers take the newest copy of each day. A superseded version is removed only if it was written
-    in this run, and only after ``VERSIONS_KEPT`` further writes, so that running readers can finish.
+    changed, or that only tells ``from`` which date on the table goes on. Readers take the newest copy of each day.
+    A superseded version is removed only if it was written in this run, and only after ``VERSIONS_KEPT`` further
+    writes, so that running readers can finish.
     """
 
     VERSIONS_KEPT = 5
@@ -146,29 +193,39 @@ class VersionedTable(_FileTable):
         return [(self.folder / name).path for name in self._live(self._versions()).values()]
 
     def superseded_folders(self) -> list[str]:
-        """Versions that the table no longer needs, for an operator or a lifecycle rule to remove."""
-        return [(self.folder / name).path for name in self._superseded(self._versions())]
+        """Versions, and days within others, that the table no longer needs, for an operator to remove."""
+        versions = self._versions()
+        whole, live = self._superseded(versions), set(self._live(versions).values())
+        days = (f"{name}/{day}" for name in versions if name not in whole for day in (self.folder / name).names("day="))
+        return [(self.folder / name).path for name in (*whole, *days) if name not in live]
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its days, given as ``YYYY-MM-DD``."""
-        live = self._live(self._versions())
-        return self._load([self.folder / name for day, name in live.items() if days is None or day in days])
+        return self._load([name for day, name in self._live(self._versions()).items() if days is None or day in days])
+
+    def keep_from(self, day: date, commit: str) -> None:
+        """Take the days before ``day`` out of the table without rewriting any other."""
+        first = folder_day(day)
+        if any(stored < first for stored in self._live(self._versions())):
+            staged = self.folder.new_staging()
+            staged.make()
+            self._add_version(staged, f"from{first.replace('-', '')}", commit)
 
     def replace(self, rows: DataFrame, commit: str) -> None:
         """Make ``rows`` the whole content of the table."""
         if not self.holds(commit):
-            self._add_version(rows, "full", commit)
+            self._add_version(self._stage(rows), "full", commit)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], commit: str) -> None:
         """Rewrite the days that ``changes`` touch as ``combine(stored, changes)``."""
         if self.holds(commit):
             return
         if not self._by_day or not self.exists():
-            self._add_version(combine(self.read(), changes), "full", commit)
+            self._add_version(self._stage(combine(self.read(), changes)), "full", commit)
             return
         with cached(changes):
             if days := self._days_of(changes):
-                self._add_version(combine(self.read(days), changes), "days", commit)
+                self._add_version(self._stage(combine(self.read(days), changes)), "days", commit)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], commit: str) -> None:
         """Insert ``rows``, one per key, in place of stored rows with equal keys; null equals null."""
@@ -181,32 +238,41 @@ class VersionedTable(_FileTable):
         self.merge(rows, newer_wins, commit)
 
     def _versions(self) -> list[str]:
-        return [name for name in self.folder.names() if re.match(r"v\d{10}-(full|days)-", name)]
+        return [name for name in self.folder.names() if re.match(r"v\d{10}-(full|days|from\d{8})-", name)]
 
     def _live(self, versions: list[str]) -> dict[str, str]:
         """Where the newest copy of each day lies."""
         if not self._by_day:
             return {"all": version for version in versions[-1:]}
         live: dict[str, str] = {}
+        first = ""
         for version in reversed(versions):
             for name in (self.folder / version).names(prefix="day="):
-                live.setdefault(name.removeprefix("day="), f"{version}/{name}")
-            if _is_full(version):
+                if (day := name.removeprefix("day=")) >= first:
+                    live.setdefault(day, f"{version}/{name}")
+            if (extent := _extent(version)) == "full":
                 break
+            if extent != "days":
+                first = max(first, date.fromisoformat(extent.removeprefix("from")).isoformat())
         return live
 
     def _superseded(self, versions: list[str]) -> list[str]:
+        """A version that hides older ones is needed although no day lives in it."""
         needed = {name.split("/")[0] for name in self._live(versions).values()}
-        needed.update(list(filter(_is_full, versions))[-1:])
+        for version in reversed(versions):
+            if _extent(version) != "days":
+                needed.add(version)
+            if _extent(version) == "full":
+                break
         return [version for version in versions if version not in needed]
 
-    def _add_version(self, rows: DataFrame, extent: str, commit: str) -> None:
+    def _add_version(self, staged: Folder, extent: str, commit: str) -> None:
         versions = self._versions()
         number = int(versions[-1].split("-")[0].removeprefix("v")) + 1 if versions else 0
         versions.append(f"v{number:010d}-{extent}-{commit}")
-        self._publish(rows, versions[-1])
+        self.folder.publish(staged, versions[-1])
         self.folder.withdraw(self._superseded(versions[: -self.VERSIONS_KEPT]))
 
 
-def _is_full(version: str) -> bool:
-    return version.split("-")[1] == "full"
+def _extent(version: str) -> str:
+    return version.split("-")[1]

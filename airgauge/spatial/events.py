@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airgauge.operators.components import connected_components
 from airgauge.operators.scoring import hourly_aqi, unhealthy_hours
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 from airgauge.spatial.neighborhood import NEIGHBOR_KM, Neighborhood
@@ -21,12 +22,12 @@ def _links(hours: DataFrame, neighborhood: Neighborhood) -> DataFrame:
     present = hours.join(neighborhood.members, "sensor_id")
     spots = materialize(present.groupBy(*patch_hour, "other_position").agg(F.min("node").alias("b")))
     representatives = spots.groupBy(*patch_hour).agg(F.min("b").alias("b"))
-    candidates = hours.join(neighborhood.reach, "sensor_id").join(representatives, patch_hour)
+    count = spots.count()
+    candidates = lookup_join(hours.join(neighborhood.reach, "sensor_id"), representatives, patch_hour, at_most=count)
 
     certain = candidates.where("whole").select(F.col("node").alias("a"), "b")
     in_doubt = candidates.where(~F.col("whole")).groupBy(*patch_hour, "b", "position").agg(F.min("node").alias("a"))
-    same_patch_hour = [F.col(f"doubt.{name}") == F.col(f"spot.{name}") for name in patch_hour]
-    confirmed = in_doubt.alias("doubt").join(spots.alias("spot"), [*same_patch_hour, neighborhood.is_near()], "semi")
+    confirmed = lookup_join(in_doubt, spots.drop("b"), patch_hour, "left_semi", count, neighborhood.is_near())
     return certain.union(confirmed.select("a", "b"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airgauge.functions.clock import HOUR, period_number
 from airgauge.functions.columns import correlation
 from airgauge.operators.readings import hourly_means
+from airgauge.session import shuffle_partitions
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.scratch import materialize
 from airgauge.spatial.neighborhood import NEIGHBOR_KM, Neighborhood
@@ -30,8 +31,8 @@ def compare_neighbors(hours: DataFrame, stations: DataFrame, radius_km: float) -
     days = materialize(_day_arrays(hours))
     qualified = days.groupBy("sensor_id").agg((F.sum("hours") >= MIN_SHARED_HOURS).alias("enough")).where("enough")
     pairs = Neighborhood(stations.join(qualified, "sensor_id", "left_semi"), radius_km).pairs()
-    # Pairs are small but each brings much work, so they are spread over all cores whatever their size.
-    spread = pairs.repartition(hours.sparkSession.sparkContext.defaultParallelism, "sensor_a", "sensor_b")
+    # Pairs are small but each brings much work, so they are spread whatever their size, as the next join needs them.
+    spread = pairs.repartition(shuffle_partitions(hours.sparkSession), "sensor_a")
     return (
         spread.join(days.drop("hours").toDF("sensor_a", "day", "a"), "sensor_a")
         .join(days.drop("hours").toDF("sensor_b", "day", "b"), ["sensor_b", "day"])

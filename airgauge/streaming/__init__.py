@@ -1,23 +1,32 @@
 """Structured Streaming jobs over the hub's messages.
 
 Each job is a class, which can be started on any live message stream, and a function of ``(spark, data_dir)``,
-which replays the stored message log through it to the end. The functions take two options: ``output``, the
-folder for tables and checkpoints, from which a second call resumes an interrupted replay; and ``slices``, the
-number of parts in which the log is replayed, with a stop and a restart after each.
+which replays the stored message log through it. The functions share these options:
+
+``output``       the folder for tables and checkpoints. A second call resumes there, and takes in any files that
+                 were added to the log since.
+``slices``       the number of micro-batches in which new files are replayed.
+``input_ended``  only for jobs that hold results back until their time has passed. By default those are written at
+                 the end, which closes the job: new input is then an error. Pass False while the log may still grow.
+``source``       settings of a live source to read in place of the log, where a job offers it.
+``target``       settings of a folder or database table to write to, credentials included, where a job offers it.
 """
 
 from airgauge.streaming.alerts import stream_aqi_alerts
 from airgauge.streaming.closed_windows import stream_daily_aqi, stream_final_aqi
 from airgauge.streaming.device_time import stream_current_conditions, stream_hourly_upsert, stream_late_data
 from airgauge.streaming.ingest import archive_by_date, ingest_quarantine, stream_device_time_dedup, stream_ingest
+from airgauge.streaming.live_service import database_scoring_service
 from airgauge.streaming.live_views import stream_latest_hour, stream_sliding_maxima, stream_static_join
 from airgauge.streaming.peaks import stream_confirmed_exceedance
 from airgauge.streaming.scheduled_scoring import stream_processed
+from airgauge.streaming.score_changes import stream_live_score_changes
 from airgauge.streaming.service import ingest_and_score_service
 from airgauge.streaming.uptime import stream_uptime_sessions
 
 __all__ = [
     "archive_by_date",
+    "database_scoring_service",
     "ingest_and_score_service",
     "ingest_quarantine",
     "stream_aqi_alerts",
@@ -30,6 +39,7 @@ __all__ = [
     "stream_ingest",
     "stream_late_data",
     "stream_latest_hour",
+    "stream_live_score_changes",
     "stream_processed",
     "stream_sliding_maxima",
     "stream_static_join",

@@ -120,20 +120,20 @@ class DailyScores(ClosingJob):
 
 
 def stream_final_aqi(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None, input_ended: bool = True
 ) -> DataFrame:
     """Score every sensor-hour of the stream exactly once, when the hour is complete."""
     data = Dataset(spark, data_dir)
     job = FinalScores(work_folder(spark, output), data.readings_table, data.scheme())
-    replay_log(data, job, slices)
+    replay_log(data, job, slices, input_ended)
     return job.scores.read()
 
 
 def stream_daily_aqi(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None, input_ended: bool = True
 ) -> DataFrame:
     """Sum up each sensor's hourly scores from the stream into one row per finished day."""
     data = Dataset(spark, data_dir)
     job = DailyScores(work_folder(spark, output), data.scheme())
-    replay_log(data, job, slices)
+    replay_log(data, job, slices, input_ended)
     return job.days.read()

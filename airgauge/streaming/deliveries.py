@@ -6,36 +6,38 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airgauge.functions.clock import MINUTE, wall_time
+from airgauge.functions.clock import MICROSECOND
 from airgauge.sources.folder import Folder
-from airgauge.sources.scratch import cached
-from airgauge.sources.tables import VersionedTable
+from airgauge.sources.scratch import cached, materialize
+from airgauge.sources.tables import AppendTable
 from airgauge.streaming.job import StreamJob
 
-REMEMBERED_FOR = 10 * MINUTE
-
 _DELIVERY = {"message_id": "bigint", "enqueued_time": "timestamp_ntz"}
 
 
 class OncePerMessageJob(StreamJob):
     """Passes only first deliveries on to :meth:`advance`. The plan must keep the id and the arrival time.
 
-    Copies share their arrival time, so remembering the last ten minutes' ids recognises them all. Spark's own
-    streaming deduplication would shuffle every copy of a message to one task, and drop messages out of order.
+    Copies share their arrival time, so a batch is checked against just the stored ids of its own span of time,
+    however late a copy comes. Spark's own streaming deduplication would shuffle every copy of a message to one
+    task, and drop messages out of order.
     """
 
     def __init__(self, home: Folder):
         super().__init__(home)
-        self._recent = VersionedTable(home / "recent_deliveries", _DELIVERY)
+        self._delivered = AppendTable(home / "deliveries", _DELIVERY, by_day="enqueued_time", gathers_days=False)
 
     @abstractmethod
     def advance(self, messages: DataFrame, clock: datetime, commit: str) -> None:
         """Store the results of a batch's new messages, the latest of which arrived at ``clock``."""
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        recent = self._recent.read()
-        with cached(batch.distinct().join(recent, list(_DELIVERY), "left_anti")) as new:
+        with cached(batch.distinct()) as once:
+            first, last = once.agg(F.min("enqueued_time"), F.max("enqueued_time")).first()
+            if first is None:
+                return
+            known = self._delivered.read_between("enqueued_time", first - MICROSECOND, last + MICROSECOND)
+            new = once if known.isEmpty() else materialize(once.join(known, list(_DELIVERY), "left_anti"))
             if clock := new.agg(F.max("enqueued_time")).first()[0]:
                 self.advance(new, clock, commit)
-                seen = recent.unionByName(new.select(*_DELIVERY))
-                self._recent.replace(seen.where(F.col("enqueued_time") >= wall_time(clock - REMEMBERED_FOR)), commit)
+                self._delivered.append(new, commit)

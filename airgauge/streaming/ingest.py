@@ -14,7 +14,8 @@ from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import MESSAGES, READINGS, conform, ddl
 from airgauge.sources.scratch import work_folder
 from airgauge.sources.tables import AppendTable, Table
-from airgauge.streaming.job import Job, StreamJob, replay_log
+from airgauge.sources.targets import Settings, open_table
+from airgauge.streaming.job import Job, StreamJob, replay_log, take_in
 
 TRACED_READINGS = {**READINGS, "message_id": "bigint"}
 ACCEPTED = {**TRACED_READINGS, "body_bytes": "int"}
@@ -31,6 +32,8 @@ ARCHIVE = {
 class Ingest(StreamJob):
     """Appends one reading per message, dated by its arrival. Nothing is shuffled and no state is kept."""
 
+    needs_arrival_order = False
+
     def __init__(self, home: Folder, readings: Table, zone: str = LOCAL_ZONE):
         super().__init__(home)
         self.readings = readings
@@ -79,6 +82,7 @@ class ValidatingIngest(StreamJob):
     """Stores each message once: decoded if it is sound, otherwise untouched in quarantine with the reason."""
 
     keeps_batch = True
+    needs_arrival_order = False
 
     def __init__(self, home: Folder, limits: Limits, zone: str = LOCAL_ZONE):
         super().__init__(home)
@@ -109,6 +113,8 @@ class ValidatingIngest(StreamJob):
 class Archive(Job):
     """Keeps the values as they were sent, in one folder per UTC device date, through Spark's file sink."""
 
+    needs_arrival_order = False
+
     def __init__(self, home: Folder):
         super().__init__(home)
         self.folder = home / "archive"
@@ -124,12 +130,17 @@ class Archive(Job):
 
 
 def stream_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    slices: int | None = None,
+    source: Settings | None = None,
+    target: Settings | None = None,
 ) -> DataFrame:
     """Decode the message stream and append every reading to a readings table."""
     home = work_folder(spark, output)
-    job = Ingest(home, AppendTable(home / "readings", READINGS))
-    replay_log(Dataset(spark, data_dir), job, slices)
+    job = Ingest(home, open_table(spark, target or {"path": (home / "readings").path}, READINGS))
+    take_in(Dataset(spark, data_dir), job, source, slices)
     return job.readings.read()
 
 

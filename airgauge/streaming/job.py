@@ -13,8 +13,9 @@ from airgauge.functions.clock import as_event_time
 from airgauge.functions.columns import ColumnOrName
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
-from airgauge.sources.hub import LogReplay
+from airgauge.sources.hub import LogReplay, open_source
 from airgauge.sources.scratch import cached, short_lived_scratch
+from airgauge.sources.targets import Settings
 
 END_OF_INPUT = datetime(9000, 1, 1)
 
@@ -27,6 +28,8 @@ def with_watermark(rows: DataFrame, time: ColumnOrName, lateness: str) -> DataFr
 class Job(ABC):
     """A resumable query over hub messages. ``home`` is its own folder, for its checkpoint and tables."""
 
+    needs_arrival_order = True
+
     def __init__(self, home: Folder):
         self.home = home
 
@@ -42,9 +45,6 @@ class Job(ABC):
         finally:
             query.stop()
 
-    def end_input(self) -> None:
-        """Declare that no message will follow the next micro-batch. Most jobs have nothing to do then."""
-
     def writer(self, stream: DataFrame, trigger: dict) -> DataStreamWriter:
         """A writer for ``stream`` that records its progress in the job's checkpoint."""
         named = stream.writeStream.queryName(f"{type(self).__name__} at {self.home.path}")
@@ -101,7 +101,8 @@ class ClosingJob(StreamJob):
     """A job that holds results back until the stream's clock has passed them.
 
     Only a message moves that clock. To flush the last results, :meth:`end_input` sends the job one tick
-    dated ``END_OF_INPUT``, without a body, over a side stream. The job is finished for good after that.
+    dated ``END_OF_INPUT``, without a body, over a side stream. Once it has caught up with that, the job is closed:
+    it could only drop a further message, so such a message makes it fail.
     """
 
     def __init__(self, home: Folder):
@@ -109,20 +110,59 @@ class ClosingJob(StreamJob):
         self._ticks = home / "ticks"
 
     def end_input(self) -> None:
-        if "end" not in self._ticks.names():
+        """Declare that no message will follow the next micro-batch."""
+        if not (self._ticks / "end").exists():
             self._ticks.publish_text("end", END_OF_INPUT.isoformat())
 
     def start(self, messages: DataFrame, **trigger) -> StreamingQuery:
+        if (self.home / "closed").exists():
+            refusal = F.raise_error(f"the job at {self.home.path} was given a message after its input had ended")
+            messages = messages.where(F.when(F.isnotnull("message_id"), refusal).isNull())
         self._ticks.make()
         ticks = messages.sparkSession.readStream.text(self._ticks.path)
         dated = ticks.select(F.col("value").cast("timestamp_ntz").alias("enqueued_time"))
         return super().start(messages.unionByName(dated, allowMissingColumns=True), **trigger)
 
+    def catch_up(self, messages: DataFrame) -> None:
+        super().catch_up(messages)
+        self.close_if_ended()
+
+    def close_if_ended(self) -> None:
+        """To be called when the job has caught up."""
+        if (self._ticks / "end").exists() and not (self.home / "closed").exists():
+            self.home.publish_text("closed", "")
+
 
-def replay_log(data: Dataset, job: Job, slices: int | None = None) -> None:
-    """Run a job over the stored message log to its end, stopping and resuming it between slices."""
-    replay = LogReplay(data.location("hub_messages"), job.home / "replay", slices)
-    for is_last in replay.releases():
-        if is_last:
-            job.end_input()
-        job.catch_up(replay.stream())
+def replay_log(data: Dataset, job: Job, slices: int | None = None, input_ended: bool = True) -> None:
+    """Run a job over those messages of the stored log that it has not seen yet.
+
+    With ``input_ended``, a :class:`ClosingJob` then writes what it holds back and is closed. Without, it keeps that
+    for the next call. Other jobs can always go on.
+    """
+    log = data.location("hub_messages")
+    replay = LogReplay(log, job.home / "replay", slices, in_order=job.needs_arrival_order)
+    waiting = replay.waiting_slices()
+    if len(waiting) > 1:
+        query = job.start(replay.stream())
+        try:
+            for each in waiting[:-1]:
+                query.processAllAvailable()
+                replay.release(each)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    # The last slice is released while no query runs, so the closing tick cannot overtake it.
+    if waiting:
+        replay.release(waiting[-1])
+    if input_ended and isinstance(job, ClosingJob):
+        replay.seal()
+        job.end_input()
+    job.catch_up(replay.stream())
+
+
+def take_in(data: Dataset, job: Job, source: Settings | None, slices: int | None = None) -> None:
+    """Run a job over the messages that wait at the caller's ``source``, or else over the stored log."""
+    if source:
+        job.catch_up(open_source(data.spark, source))
+    else:
+        replay_log(data, job, slices)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import Scheme
-from airgauge.functions.clock import HOUR, LOCAL_ZONE, as_event_time, as_wall_time, to_local, wall_time
+from airgauge.functions.clock import HOUR, LOCAL_ZONE, as_wall_time, to_local, utc_of, wall_time
 from airgauge.functions.measures import Limits
 from airgauge.operators.decode import decode, parse_bodies
 from airgauge.operators.readings import station_districts
-from airgauge.operators.scoring import as_score_rows, score_hour
+from airgauge.operators.scoring import LOOKBACK_HOURS, as_score_rows, score_hour
 from airgauge.operators.skew import lookup_join
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
@@ -76,7 +76,10 @@ class LastHeard(_LiveView):
 
 
 class LiveScores(_LiveView):
-    """Matches the sensors heard in ``hour`` with their scores from a snapshot of the stored readings."""
+    """Matches the sensors heard in ``hour`` with their scores from a snapshot of the stored readings.
+
+    For a view that moves on with the hour, see :class:`~airgauge.streaming.score_changes.ScoreChanges`.
+    """
 
     def __init__(
         self, home: Folder, readings: DataFrame, hour: datetime | None, scheme: Scheme, zone: str = LOCAL_ZONE
@@ -86,8 +89,8 @@ class LiveScores(_LiveView):
         self._snapshot = materialize(score_hour(readings, hour, scheme))
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        start, time = wall_time(self.hour), F.col("event_time")
-        in_hour = self.arrivals(messages).where((time >= as_event_time(start)) & (time < as_event_time(start + HOUR)))
+        start, end = (wall_time(self.hour and utc_of(self.hour + n * HOUR, self.zone)) for n in (0, 1))
+        in_hour = self.arrivals(messages.where((F.col("enqueued_time") >= start) & (F.col("enqueued_time") < end)))
         return _last_heard(in_hour).join(self._snapshot, "sensor_id", "left")
 
     def write(self, batch: DataFrame, commit: str) -> None:
@@ -131,7 +134,8 @@ def stream_static_join(
 ) -> DataFrame:
     """Keep a live view of the stored scores of the sensors heard on the stream in the current hour."""
     data = Dataset(spark, data_dir)
-    job = LiveScores(work_folder(spark, output), data.readings, data.current_hour(hour), data.scheme())
+    hour = data.current_hour(hour)
+    job = LiveScores(work_folder(spark, output), data.readings_up_to(hour, LOOKBACK_HOURS), hour, data.scheme())
     replay_log(data, job, slices)
     return job.view.read()
 

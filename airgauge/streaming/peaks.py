@@ -86,10 +86,10 @@ class PeakConfirmation(ClosingJob):
 
 
 def stream_confirmed_exceedance(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None, input_ended: bool = True
 ) -> DataFrame:
     """Confirm each NO2 peak on the stream if another station of its district has one within 30 minutes."""
     data = Dataset(spark, data_dir)
     job = PeakConfirmation(work_folder(spark, output), data.stations, data.limits)
-    replay_log(data, job, slices)
+    replay_log(data, job, slices, input_ended)
     return job.verdicts.read()

@@ -1,4 +1,4 @@
-"""The service: ingest and scheduled scoring side by side, on one stream and on existing tables."""
+"""Ingest and scheduled scoring as two queries side by side, on one stream in arrival order and on existing tables."""
 
 import threading
 from collections.abc import Callable, Iterable
@@ -11,12 +11,13 @@ from airgauge.functions.aqi import LEGACY, Scheme
 from airgauge.functions.clock import LOCAL_ZONE, clock_hour
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
-from airgauge.sources.hub import LogReplay
+from airgauge.sources.hub import LogReplay, open_source
 from airgauge.sources.schemas import READINGS, SCORE_HISTORY
 from airgauge.sources.scratch import work_folder
 from airgauge.sources.tables import AppendTable, Table
+from airgauge.sources.targets import Settings, open_table
 from airgauge.streaming.ingest import Ingest
-from airgauge.streaming.scheduled_scoring import RUN_MINUTES, ScheduledScoring
+from airgauge.streaming.scheduled_scoring import RUN_MINUTES, ScheduledScoring, lookback_start
 
 _POLL_SECONDS = 0.2
 
@@ -26,7 +27,8 @@ class Service:
 
     Either job may be ahead of the other. Scoring already counts the stream's readings itself, so it must
     not find them again in ``readings``. Before the first write, the service therefore sets aside the
-    stored readings that a look-back can still reach, and scoring reads those.
+    stored readings that a look-back can still reach, and scoring reads those. Where others write to the table
+    too, use :class:`~airgauge.streaming.live_service.LiveService`.
     """
 
     def __init__(
@@ -52,6 +54,7 @@ class Service:
     def catch_up(self, messages: DataFrame) -> None:
         """Process all messages available now, then stop. A failure of either job is raised."""
         self._run(messages, {"availableNow": True}, {"availableNow": True}, ends_with=all)
+        self.scoring.close_if_ended()
 
     def end_input(self) -> None:
         """Declare that no message will follow the next micro-batch, so that the last run takes place."""
@@ -72,7 +75,7 @@ class Service:
     def _set_aside_earlier_readings(self, batch: DataFrame) -> None:
         with self._lock:
             if not self._earlier.holds("start") and (first := batch.agg(F.min("enqueued_time")).first()[0]):
-                reachable = self.ingest.readings.read_between("date_time", self.scoring.lookback_start(first))
+                reachable = self.ingest.readings.read_between("date_time", lookback_start(first, self.scoring.zone))
                 self._earlier.append(reachable, "start")
 
 
@@ -91,17 +94,36 @@ def census(readings: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def ingest_and_score_service(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None, zone: str = LOCAL_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    slices: int | None = None,
+    zone: str = LOCAL_ZONE,
+    input_ended: bool = True,
+    source: Settings | None = None,
+    readings_target: Settings | None = None,
+    scores_target: Settings | None = None,
 ) -> DataFrame:
     """Rehearse the service on copies of the tables, stop and restart it midway, and take a census."""
     data, home = Dataset(spark, data_dir), work_folder(spark, output)
-    readings, scores = AppendTable(home / "readings", READINGS), AppendTable(home / "scores", SCORE_HISTORY)
+    readings = open_table(spark, readings_target or {"path": (home / "readings").path}, READINGS)
+    scores = open_table(spark, scores_target or {"path": (home / "scores").path}, SCORE_HISTORY)
     readings.append(data.readings, "existing")
     scores.append(data.score_history, "existing")
-    replay = LogReplay(data.location("hub_messages"), home / "replay", slices, at_least=2)
-    for is_last in replay.releases():
-        service = Service(home, readings, scores, data.scheme(), zone)
-        if is_last:
-            service.end_input()
-        service.catch_up(replay.stream())
+    service = Service(home, readings, scores, data.scheme(), zone)
+    if source:
+        messages = open_source(spark, source)
+        service.catch_up(messages)
+    else:
+        replay = LogReplay(data.location("hub_messages"), home / "replay", slices, at_least=2)
+        waiting, messages = replay.waiting_slices(), replay.stream()
+        for number, each in enumerate(waiting):
+            if number:
+                service.catch_up(messages)
+            replay.release(each)
+        if input_ended:
+            replay.seal()
+    if input_ended:
+        service.end_input()
+    service.catch_up(messages)
     return census(readings.read(), scores.read())
