@@ -6,8 +6,9 @@ sixteen, and of those only the ones whose seed occurs twice. Each carries the wo
 reverse, those ``behind`` it, as far as the windows that picked it reach. Spark sorts the suffixes; comparing
 neighbours gives the extent of each match to the right, and it is then extended word by word to the left.
 
-Suffixes of a seed that is too frequent for one task are first split against a pivot, as in a multikey quicksort,
-which settles the pivot's copies at once. The result is that of comparing all windows, but for hash collisions.
+Equal suffixes that meet in one batch of texts are settled there, and only the earliest goes on. Those of a seed that
+is still too frequent for one task are split against a pivot, as in a multikey quicksort. The result is that of
+comparing all windows, but for hash collisions.
 """
 
 from collections.abc import Iterator
@@ -32,6 +33,7 @@ _RESULT = (
     "removed_spans array<struct<start: long, end: long>>, text string"
 )
 _CORPUS_ORDER = ("doc_order", "doc_key", "position")
+_COMBINED_BYTES = 2 << 20
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -81,27 +83,51 @@ def _seeds(settings: RepeatSettings, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.record_batch({"prefix": found.seed, "doc_key": keys, "position": found.position})
 
 
+def _ranks(origins: np.ndarray) -> np.ndarray:
+    """Number rows of :data:`_CORPUS_ORDER` in that order, equal ones alike."""
+    by_origin, ranks = np.lexsort(origins.T[::-1]), np.zeros(len(origins), np.int64)
+    ranks[by_origin[1:]] = np.cumsum(np.diff(origins[by_origin], axis=0).any(axis=1))
+    return ranks
+
+
+def _occurrences(contents: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, whether one with the same content comes earlier, and whether one comes later."""
+    kind, kinds = pd.factorize(contents)
+    earliest, latest = np.full(len(kinds), ranks.max(initial=0)), np.zeros(len(kinds), np.int64)
+    np.minimum.at(earliest, kind, ranks)
+    np.maximum.at(latest, kind, ranks)
+    return ranks > earliest[kind], ranks < latest[kind]
+
+
 def _suffixes(settings: RepeatSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    """The wanted suffixes. One that has an equal in its batch is also a match, and if it is the later, only that."""
+    for batch in text_slices(batches, _COMBINED_BYTES):
         found, positions = _Minimisers(batch["text"], settings), batch["positions"]
         places = found.words.first[positions.value_parent_indices()] + positions.flatten().to_numpy()
         wanted = np.searchsorted(found.place, places)
-        owners, behind, ahead = found.owner[wanted], found.behind[wanted], found.ahead[wanted]
-        words = found.hashes.astype(np.int32)
+        owners, position = found.owner[wanted], found.position[wanted]
+        behind, ahead = found.behind[wanted], found.ahead[wanted]
+        origins = [batch["doc_order"].take(owners), batch["doc_key"].take(owners), position]
+        windows = window_hashes(found.hashes, settings.min_words)
+        outermost = windows[places - behind], windows[places + ahead - settings.reach]
+        contents = scramble(outermost[0] + ahead.view(np.uint64)) + outermost[1]
+        is_later, has_later = _occurrences(contents, _ranks(np.column_stack(origins)))
+        words, n_behind, n_ahead = found.hashes.astype(np.int32), behind * ~is_later, ahead * ~is_later
         yield pa.record_batch(
             {
                 "prefix": found.seed[wanted],
-                "doc_order": batch["doc_order"].take(owners),
-                "doc_key": batch["doc_key"].take(owners),
-                "position": found.position[wanted],
-                "behind": list_array(words[-ranges(1 - places, behind)], behind),
-                "ahead": list_array(words[ranges(places + settings.seed_words, ahead)], ahead),
+                **dict(zip(_CORPUS_ORDER, origins)),
+                "behind": list_array(words[-ranges(1 - places, n_behind)], n_behind),
+                "ahead": list_array(words[ranges(places + settings.seed_words, n_ahead)], n_ahead),
+                "start": (position - behind).astype(np.int32),
+                "end": (position + settings.seed_words + ahead).astype(np.int32),
+                "is_later": pa.array(is_later, mask=~(is_later | has_later)),
             }
         )
 
 
-def _sparse_suffixes(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The suffixes at minimisers whose seed occurs more than once; ``prefix`` is the seed's hash."""
+def _sparse_suffixes(texts: DataFrame, settings: RepeatSettings) -> tuple[DataFrame, DataFrame]:
+    """The matches within batches, and the other suffixes whose seed, hashed as ``prefix``, occurs more than once."""
 
     def shared_positions() -> DataFrame:
         seeds = materialize(texts.mapInArrow(partial(_seeds, settings), "prefix long, doc_key long, position int"))
@@ -110,7 +136,10 @@ def _sparse_suffixes(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
         return by_document.agg(F.collect_set("position").alias("positions"))
 
     wanted = texts.withColumn("doc_order", doc_order()).join(only_result(shared_positions), "doc_key")
-    return materialize(wanted.mapInArrow(partial(_suffixes, settings), _SUFFIXES))
+    schema = f"{_SUFFIXES}, start int, end int, is_later boolean"
+    found = materialize(wanted.mapInArrow(partial(_suffixes, settings), schema))
+    matches = found.where("is_later IS NOT NULL").select("doc_key", "start", "end", "is_later")
+    return matches, found.where("is_later IS NOT TRUE").drop("start", "end", "is_later")
 
 
 def _common_prefix(a: Column, b: Column) -> Column:
@@ -128,27 +157,25 @@ def _split_at_pivots(crowd: DataFrame, groups: int, settings: RepeatSettings) ->
     pivot = F.col("pivot")
     extents = {"left": _common_prefix(behind, pivot.behind), "right": _common_prefix(ahead, pivot.ahead)}
     compared = materialize(lookup_join(crowd, pivots, ["prefix"], at_most=groups).withColumns(extents))
+    is_other = F.struct(*_CORPUS_ORDER) != F.struct(*(f"pivot.{name}" for name in _CORPUS_ORDER))
 
-    def match(of: str, is_later: bool) -> Column:
+    def match(of: str, is_later: bool) -> DataFrame:
         position = F.col(f"{of}position")
-        start, end = position - left, position + settings.seed_words + right
-        return F.struct(f"{of}doc_key", start.alias("start"), end.alias("end"), F.lit(is_later).alias("is_later"))
+        span = (position - left).alias("start"), (position + settings.seed_words + right).alias("end")
+        matching = compared.where(is_other & (left + right >= settings.reach))
+        return matching.select(f"{of}doc_key", *span, F.lit(is_later).alias("is_later"))
 
-    def part(words: Column, extent: Column, side: str, keep_behind: Column, keep_ahead: Column) -> Column:
+    def part(words: Column, extent: Column, side: str, keep_behind: Column, keep_ahead: Column) -> DataFrame:
         prefix = F.xxhash64("prefix", F.lit(side), extent, F.get(words, extent)).alias("prefix")
-        cut = F.slice(behind, 1, keep_behind).alias("behind"), F.slice(ahead, 1, keep_ahead).alias("ahead")
-        return F.when(F.size(words) > extent, F.struct(prefix, *cut))
+        lengths = {"behind": keep_behind, "ahead": keep_ahead}
+        kept = (F.slice(name, 1, F.greatest(length, F.lit(0))).alias(name) for name, length in lengths.items())
+        parted = compared.where(F.size(words) > extent).select(prefix, *_CORPUS_ORDER, *kept)
+        return parted.where(F.size(behind) + F.size(ahead) >= settings.reach)
 
-    is_other = F.struct(*_CORPUS_ORDER) != F.struct(*(f"pivot.{name}" for name in _CORPUS_ORDER))
-    matching = compared.where(is_other & (left + right >= settings.reach))
     spare = settings.reach - 1
-    parts = F.array(
-        part(ahead, right, "right", spare - right, F.size(ahead)),
-        part(behind, left, "left", F.size(behind), F.least(right, spare - left)),
-    )
-    holds_a_window = F.size(behind) + F.size(ahead) >= settings.reach
-    still_open = compared.select(*_CORPUS_ORDER, F.inline(parts)).where(holds_a_window)
-    return matching.select(F.inline(F.array(match("", True), match("pivot.", False)))), still_open
+    differs_right = part(ahead, right, "right", spare - right, F.size(ahead))
+    differs_left = part(behind, left, "left", F.size(behind), F.least(right, spare - left))
+    return match("", True).union(match("pivot.", False)), differs_right.union(differs_left)
 
 
 def _as_matrix(lists: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -167,21 +194,14 @@ def _compare_neighbours(settings: RepeatSettings, batches: Iterator[pa.RecordBat
         common = np.concatenate([[-1], (ahead[1:] != ahead[:-1]).argmax(axis=1)])
         common[offsets[:-1]] = -1
         origins = np.column_stack([batch[name].to_numpy() for name in _CORPUS_ORDER])
-        by_origin = np.lexsort(origins.T[::-1])
-        rank = np.zeros(len(batch), np.int64)
-        rank[by_origin[1:]] = np.cumsum(np.diff(origins[by_origin], axis=0).any(axis=1))
+        ranks = _ranks(origins)
 
         is_later, has_later = np.zeros((2, len(batch), reach + 1), bool)
         left_words = np.zeros(len(batch), np.uint64)
         for left in range(reach + 1):
             agreeing_run = np.cumsum(common < reach - left).view(np.uint64)
             rows = np.flatnonzero((left <= n_behind) & (reach - left <= n_ahead))
-            passage, passages = pd.factorize((agreeing_run + left_words)[rows])
-            earliest, latest = np.full(len(passages), len(batch)), np.zeros(len(passages), np.int64)
-            np.minimum.at(earliest, passage, rank[rows])
-            np.maximum.at(latest, passage, rank[rows])
-            is_later[rows, left] = rank[rows] > earliest[passage]
-            has_later[rows, left] = rank[rows] < latest[passage]
+            is_later[rows, left], has_later[rows, left] = _occurrences((agreeing_run + left_words)[rows], ranks[rows])
             left_words = scramble(left_words + behind[:, left].view(np.uint64))
 
         for later, windows in ((True, is_later), (False, has_later & ~is_later)):
@@ -194,7 +214,8 @@ def _compare_neighbours(settings: RepeatSettings, batches: Iterator[pa.RecordBat
 
 def _matches(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     """For each document with repeats, overlapping ranges of words that ``is_later`` tells from first occurrences."""
-    suffixes, sortable, matches = _sparse_suffixes(texts, settings), [], []
+    within_batches, suffixes = _sparse_suffixes(texts, settings)
+    sortable, matches = [], [within_batches]
     while True:
         crowded = materialize(suffixes.groupBy("prefix").count().where(F.col("count") > settings.group_limit))
         if not (groups := crowded.count()):

@@ -35,7 +35,8 @@ def test_the_sample_loses_exactly_its_repeated_windows(spark, sample_data):
 
 
 @pytest.mark.parametrize("group_limit", [100_000, 40], ids=["sorted", "split at pivots"])
-def test_texts_full_of_chance_repeats(spark, group_limit):
+def test_texts_full_of_chance_repeats(spark, configure, group_limit):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
     draw = random.Random(0)
     texts = [" ".join(draw.choices("aaabbé", k=draw.randrange(60))) for _ in range(150)]
     texts += [*ODD_TEXTS, "x " * 200, "p q r\n" * 40, *[prose(12, 0)] * 60]
