@@ -10,8 +10,10 @@ Only DataFrame operations are used. The texts are read once, and sources are row
 many or hold most of the corpus.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,13 +24,16 @@ from airgauge.operators.skew import lookup_join
 from airgauge.sources.scratch import materialize, only_result
 
 _MAX_NEWTON_STEPS = 30
-_TOLERANCE = 1e-4
+_TOLERANCE = 1e-3
+_LONGEST_LEVEL_STEP = 5
 
-# A small price on the tilt keeps it finite where the covariates cannot be balanced.
+# Where the covariates cannot be balanced, a small price on the tilt and a bound keep the rates from degenerating.
 _RIDGE = 1e-3
+_STEEPEST_TILT = 1.0
 
-# Rounding looks at single documents in only one of this many strata of each source.
-_STRATA = 1 << 16
+# Rounding cuts each source into this many strata, and the deciding one again, until that has no more documents.
+_STRATA = 256
+_FINEST_STRATA = _STRATA**6
 
 
 @dataclass(frozen=True)
@@ -73,6 +78,10 @@ def _targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
         per_weight = raised
 
 
+def _vector(values: list[Column]) -> Column:
+    return F.array(*values).cast("array<double>")
+
+
 def _solve(matrix: list[list[float]], right: list[float]) -> list[float]:
     """Solve a small positive definite system by elimination."""
     rows = [[*row, value] for row, value in zip(matrix, right)]
@@ -82,6 +91,16 @@ def _solve(matrix: list[list[float]], right: list[float]) -> list[float]:
     return [row[-1] for row in rows]
 
 
+class _Point(NamedTuple):
+    """A trial solution with the dual's value there, and the Newton step from it. ``change`` is that step's size."""
+
+    objective: float
+    tilt: list[float]
+    tilt_step: list[float]
+    sources: DataFrame
+    change: float
+
+
 class _Dual:
     """The dual problem over ``cells``, the ``words`` per source and values of the covariates.
 
@@ -100,80 +119,106 @@ class _Dual:
 
     def rate(self) -> Column:
         """A document's expected copies. A source that is left out or taken to its limit has no choice."""
-        tilted = F.exp(sum_of(["level", *(x * tilt for x, tilt in zip(self.centred, self.tilt))]))
         fixed = F.when(F.col("target") > 0, self.max_repeats).otherwise(0)
-        return F.when(self.is_free, F.least(tilted, F.lit(self.max_repeats))).otherwise(fixed)
+        return F.when(self.is_free, F.least(F.exp(self._exponent()), F.lit(self.max_repeats))).otherwise(fixed)
 
     def minimise(self, sources: DataFrame) -> DataFrame:
-        """Find the tilt, and return the sources with their ``level``."""
-        count = sources.count()
-        sources = sources.withColumn("level", F.ln(F.try_divide("target", "source_size")))
+        """Find the tilt, and return the sources with their ``level``. A step that overshoots is tried again shorter."""
+        count, best, share = sources.count(), None, 1.0
+        sources = sources.withColumn("level", F.zeroifnull(F.ln(F.try_divide("target", "source_size"))))
         for _ in range(_MAX_NEWTON_STEPS if count else 0):
-            sources, change = self._step(sources, count)
-            if change < _TOLERANCE:
+            point = self._evaluate(sources, count)
+            best, share = (best, share / 3) if best and point.objective > best.objective else (point, 1.0)
+            self.tilt = [tilt + share * step for tilt, step in zip(best.tilt, best.tilt_step)]
+            stepped = best.sources.withColumn("level", F.col("level") + share * F.col("level_step"))
+            sources = stepped.select(*sources.columns)
+            if share * best.change < _TOLERANCE:
                 break
         return sources
 
+    def _exponent(self) -> Column:
+        return sum_of(["level", *(x * tilt for x, tilt in zip(self.centred, self.tilt))])
+
     def _moments(self, sources: DataFrame, count: int) -> DataFrame:
-        """Each source's part of the gradient (``excess``, ``drift``) and of the Hessian (``mass``, ``h1``, ``h2``)."""
-        taken = F.col("words") * self.rate()
-        movable = F.when(self.is_free & (self.rate() < self.max_repeats), taken).otherwise(0.0)
+        """Each source's part of the ``objective``, its gradient (``excess``, ``drift``) and its Hessian (the rest)."""
+        taken, beyond_cap = F.col("words") * self.rate(), self._exponent() - math.log(self.max_repeats)
+        is_movable = self.is_free & (beyond_cap < 0)
+        movable = F.when(is_movable, taken).otherwise(0.0)
         by_source = lookup_join(self.cells, sources, ["source_key"], at_most=count).groupBy(*sources.columns)
         return by_source.agg(
+            (F.sum(taken + (taken - movable) * beyond_cap) - F.col("level") * F.col("target")).alias("objective"),
             (F.sum(taken) - F.col("target")).alias("excess"),
-            F.array(*(F.sum(taken * x) for x in self.centred)).cast("array<double>").alias("drift"),
             F.greatest(F.sum(movable), _RIDGE * F.sum(taken), F.lit(_RIDGE)).alias("mass"),
-            F.array(*(F.sum(movable * x) for x in self.centred)).cast("array<double>").alias("h1"),
-            F.array(*(F.sum(movable * x * y) for x in self.centred for y in self.centred))
-            .cast("array<double>")
-            .alias("h2"),
+            _vector([F.sum(taken * x) for x in self.centred]).alias("drift"),
+            _vector([F.sum(movable * x) for x in self.centred]).alias("h1"),
+            _vector([F.sum(movable * x * y) for x in self.centred for y in self.centred]).alias("h2"),
         )
 
-    def _step(self, sources: DataFrame, count: int) -> tuple[DataFrame, float]:
-        """One Newton step, shortened if it is long. Also gives the largest change that it called for."""
+    def _evaluate(self, sources: DataFrame, count: int) -> _Point:
         moments = materialize(self._moments(sources, count))
         excess, drift, mass, h1, h2 = map(F.col, ("excess", "drift", "mass", "h1", "h2"))
-        size = len(self.tilt)
-        axes = range(size)
+        axes = range(len(self.tilt))
         totals = moments.agg(
-            F.array(*(F.sum(drift[i] - h1[i] * excess / mass) for i in axes)).alias("gradient"),
-            F.array(*(F.sum(h2[i * size + j] - h1[i] * h1[j] / mass) for i in axes for j in axes)).alias("hessian"),
+            F.sum("objective").alias("objective"),
+            _vector([F.sum(drift[i] - h1[i] * excess / mass) for i in axes]).alias("gradient"),
+            _vector([F.sum(h2[i * len(axes) + j] - h1[i] * h1[j] / mass) for i in axes for j in axes]).alias("hessian"),
             F.max(F.abs(excess) / F.greatest("target", F.lit(1))).alias("miss"),
         ).first()
-        hessian = [[totals.hessian[i * size + j] + self.ridge * (i == j) for j in axes] for i in axes]
-        step = _solve(hessian, [-totals.gradient[i] - self.ridge * self.tilt[i] for i in axes])
-        longest = max(map(abs, step), default=0.0)
-        share = 1 / max(1.0, 2 * longest)
-        self.tilt = [tilt + share * change for tilt, change in zip(self.tilt, step)]
-        level_step = -sum_of([excess, *(h1[i] * share * step[i] for i in axes)]) / mass
-        stepped = moments.withColumn("level", F.col("level") + clip(level_step, -1, 1))
-        return stepped.select(*sources.columns), max(longest, totals.miss)
+        hessian = [[totals.hessian[i * len(axes) + j] + self.ridge * (i == j) for j in axes] for i in axes]
+        newton = _solve(hessian, [-totals.gradient[i] - self.ridge * self.tilt[i] for i in axes])
+        step = [max(-_STEEPEST_TILT, min(_STEEPEST_TILT, self.tilt[i] + newton[i])) - self.tilt[i] for i in axes]
+        level_step = -sum_of([excess, *(h1[i] * step[i] for i in axes)]) / mass
+        return _Point(
+            objective=totals.objective + self.ridge * sum(tilt**2 for tilt in self.tilt) / 2,
+            tilt=self.tilt,
+            tilt_step=step,
+            sources=moments.withColumn("level_step", clip(level_step, -_LONGEST_LEVEL_STEP, _LONGEST_LEVEL_STEP)),
+            change=max([totals.miss, *map(abs, step)]),
+        )
+
+
+def _deciding_strata(rated: DataFrame) -> tuple[DataFrame, int]:
+    """Per source, the stratum of ``priority`` in which its target is reached, and the words still ``wanted`` there.
+
+    The strata are numbered by ``border``. Also gives their number, which grows until each border one is small.
+    """
+    size, whole = F.col("size"), F.col("whole")
+    sources = rated.groupBy("source_key").agg((F.max("target") - F.sum(size * whole)).alias("wanted"))
+    borders, strata, largest = materialize(sources.withColumn("border", F.lit(0))), 1, _STRATA + 1
+    while largest > _STRATA and strata < _FINEST_STRATA:
+        inside = lookup_join(rated, borders, ["source_key"]).where(_stratum(strata) == F.col("border"))
+        strata *= _STRATA
+        histogram = inside.groupBy("source_key", "wanted", _stratum(strata).alias("border"))
+        histogram = histogram.agg(F.sum(size).alias("words"), F.count("*").alias("docs"))
+        before = F.sum("words").over(Window.partitionBy("source_key").orderBy("border")) - F.col("words")
+        reached = histogram.withColumn("wanted", F.col("wanted") - before).where("wanted > 0").groupBy("source_key")
+        last = reached.agg(F.max(F.struct("border", "wanted", "docs")).alias("last"))
+        borders = materialize(last.select("source_key", "last.*"))
+        largest = borders.agg(F.max("docs")).first()[0] or 0
+    return borders, strata
+
+
+def _stratum(strata: int) -> Column:
+    return F.floor(F.col("priority") * strata)
 
 
 def _rounded(rated: DataFrame) -> DataFrame:
     """Add ``copies``: the expected ones rounded down, and one more for the documents that come first in their source.
 
-    The order is that of Pareto sampling, so a document's chance is close to the fraction that it lost. A histogram
-    of the order finds the stratum in which the target is reached, and only that stratum is sorted.
+    The order is that of Pareto sampling, so a document's chance is close to the fraction that it lost. Histograms
+    of the order find the stratum in which the target is reached, and only that stratum is sorted.
     """
     size, expected = F.col("size"), F.col("rate") * F.col("rows")
     fraction, draw = expected - F.floor(expected), (F.pmod(F.xxhash64("row_key"), F.lit(1 << 50)) + 0.5) / (1 << 50)
     priority = draw * (1 - fraction) / (draw * (1 - fraction) + (1 - draw) * fraction)
-    stratum = F.when((fraction > 0) & (size > 0), F.floor(priority * _STRATA))
-    rated = rated.withColumns({"whole": F.floor(expected), "priority": priority, "stratum": stratum})
-
-    strata = rated.groupBy("source_key", "target", "stratum").agg(
-        F.sum(size * F.col("whole")).alias("sure"), F.sum(F.when(F.isnotnull("stratum"), size)).alias("open")
-    )
-    source = Window.partitionBy("source_key")
-    up_to = F.sum("sure").over(source) + F.sum("open").over(source.orderBy("stratum"))
-    strata = strata.withColumn("wanted", F.col("target") - (up_to - F.col("open"))).where("wanted > 0")
-    borders = strata.groupBy("source_key").agg(F.max("stratum").alias("border"), F.min("wanted").alias("wanted"))
-    placed = lookup_join(rated, materialize(borders), ["source_key"], "left")
-
-    on_border = F.coalesce(F.col("stratum") == F.col("border"), F.lit(False))
-    midpoint = F.sum(size).over(source.orderBy("priority", "row_key")) - size / 2
-    decided = placed.where(~on_border).withColumn("extra", F.col("stratum") < F.col("border"))
+    order = {"whole": F.floor(expected), "priority": F.when((fraction > 0) & (size > 0), priority)}
+    rated = materialize(rated.withColumns(order))
+    borders, strata = _deciding_strata(rated)
+    placed = lookup_join(rated, borders, ["source_key"], "left")
+
+    on_border = F.coalesce(_stratum(strata) == F.col("border"), F.lit(False))
+    midpoint = F.sum(size).over(Window.partitionBy("source_key").orderBy("priority", "row_key")) - size / 2
+    decided = placed.where(~on_border).withColumn("extra", _stratum(strata) < F.col("border"))
     decided = decided.unionByName(placed.where(on_border).withColumn("extra", midpoint <= F.col("wanted")))
     return decided.withColumn("copies", F.when(size > 0, F.col("whole") + F.when(F.col("extra"), 1).otherwise(0)))
 
