@@ -42,6 +42,7 @@ NIGHT_HOURS = (23, 0, 1, 2, 3)
 MIN_ANCHOR_HOURS = 48
 MIN_ANCHOR_EXCESS = 0.2
 
+_HIGHEST_ANCHOR_LEVEL = 5
 _ITERATIONS = 30
 _PULL = 0.02
 _COLUMNS = list(POLLUTANTS.values())
@@ -87,10 +88,11 @@ def _contrasts() -> dict[str, tuple[Column, Column]]:
 
 
 def anchored_signatures(scaled: DataFrame) -> dict[str, np.ndarray]:
-    """The signatures that contrasts reveal. Levels are geometric means, so that plumes and spikes have little say."""
+    """The signatures that contrasts reveal. Levels are capped, so that plumes and spikes have little say."""
 
     def typical(hours: Column) -> Column:
-        levels = F.array(*(F.zeroifnull(F.exp(F.avg(F.when(hours, F.log(name))))) for name in _COLUMNS))
+        capped = (F.when(hours & F.isnotnull(name), F.least(name, F.lit(_HIGHEST_ANCHOR_LEVEL))) for name in _COLUMNS)
+        levels = F.array(*(F.zeroifnull(F.avg(level)) for level in capped))
         return F.when(F.count_if(hours) >= MIN_ANCHOR_HOURS, levels)
 
     levels = scaled.agg(*(F.array(*map(typical, sides)).alias(source) for source, sides in _contrasts().items()))
@@ -113,10 +115,11 @@ def learn_signatures(sums: np.ndarray, anchored: Mapping[str, np.ndarray]) -> np
     mixes, weights = sums / sums.sum(axis=1, keepdims=True), sums.sum(axis=1)
     for _ in range(_ITERATIONS):
         amounts = best_amounts(mixes, signatures)
+        unexplained = mixes - (amounts * [name in anchored for name in FIRST_GUESS]) @ signatures
         for source, (name, amount) in enumerate(zip(FIRST_GUESS, amounts.T)):
             if name not in anchored and (strength := weights @ amount**2):
                 refit = signatures[source] + (weights * amount) @ (mixes - amounts @ signatures) / strength
-                typical = np.average(mixes, axis=0, weights=weights * (amount / amount.max()) ** 4)
+                typical = np.average(unexplained, axis=0, weights=weights * (amount / amount.max()) ** 4)
                 pulled = np.maximum((1 - _PULL) * refit + _PULL * typical, 0)
                 signatures[source] = pulled / pulled.sum()
     return signatures

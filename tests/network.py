@@ -72,6 +72,11 @@ def station(sensor_id: str, latitude: float | None = 14.6, longitude: float | No
     return {"sensor_id": sensor_id, **place, "site_type": "urban", "device_model": "m1", **details}
 
 
+def analyzer_hour(sensor_id: str, hour: datetime, no2: float) -> dict:
+    """A sound hour of the analyzer beside a station."""
+    return {"sensor_id": sensor_id, "hour_start": hour, "ref_no2": no2, "quality_flag": "ok"}
+
+
 def stored_score(sensor_id: str | None, hour: datetime | None, aqi: int, temp_avg: float = 20.0) -> dict:
     """A row that an earlier scoring run appended."""
     row = {"sensor_id": sensor_id, "measure_window_end": hour, "general_aqi": str(aqi), "temp_avg": temp_avg}

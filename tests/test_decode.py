@@ -37,6 +37,7 @@ def test_only_exactly_one_json_object_counts(spark):
     objects = ["{}", ' {"CO":1}\r\n', '{"CO":"x"}', '{"note":"} {"}', '{"a":{"b":[{}]}}']
     others = [None, "", " ", "null", "7", '"a"', "text", "[]", '[{"CO":1}]', '{"CO":1', '{"CO":1,}', "{'CO':1}"]
     trailing = ['{"CO":1}x', '{"CO":1}}', '{"CO":1}]', '{"CO":1}]}', '{"CO":1}{"CO":2}', '{"CO":1},{"CO":2}']
+    trailing += ['{"deviceId":"a","CO":5}],"x":[1', '{"CO":1},{}]}', '{}],"_objects":[{"CO":1}']
     not_utf8 = [b'{"CO":1,"a":"\xff"}', '{"CO":1}'.encode("utf-16")]
     rejected = dict.fromkeys([*others, *trailing, *not_utf8])
     assert_parses(spark, "is_object", dict.fromkeys(objects, True) | dict.fromkeys(rejected, False))
@@ -51,6 +52,7 @@ def test_a_measure_must_be_a_bare_number_under_its_exact_key(spark):
 
 def test_the_sensor_id_is_kept_as_sent(spark):
     ids = {'"Ñu "': "Ñu ", '""': "", "7": "7", "true": "true", '"NaN"': "NaN", "null": None}
+    ids |= {"7.50": "7.50", " 1e3 ": "1e3", "-0": "-0", "07": None, "7.": None}
     assert_parses(spark, "sensor_id", {f'{{"deviceId":{sent}}}': sensor_id for sent, sensor_id in ids.items()})
 
 

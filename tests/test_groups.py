@@ -49,6 +49,14 @@ def test_running_totals(rows, any_limit):
     assert_rows(totals, expected)
 
 
+def test_earlier_maxima(rows, any_limit):
+    def earlier(key, place, _):
+        return max((value for other, _, value in ROWS[:place] if other == key and value is not None), default=None)
+
+    found = by_group_size(rows, ["key"], lambda part, by: by.with_earlier_maxima(part, ["place"], top=F.col("value")))
+    assert_rows(found, [(*row, earlier(*row)) for row in ROWS])
+
+
 def test_order_statistics(rows, any_limit):
     percents = (1, 7, 50, 98, 100)
     positions = {f"p{percent}": nearest_rank(percent) for percent in percents}
@@ -79,9 +87,9 @@ def test_only_hot_groups_are_split(rows):
     assert split_keys(rows, 150) == {"hot"}
 
 
-def test_all_groups_are_split_if_too_many_are_hot_to_list(rows, monkeypatch):
+def test_only_hot_groups_are_split_even_if_they_are_too_many_to_list(rows, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 2)
-    assert split_keys(rows, 10) == set(values_by_key())
+    assert split_keys(rows, 10) == {"hot", "a", None}
 
 
 def test_a_split_group_is_spread_over_chunks_in_order(rows, as_if_large):
@@ -91,6 +99,12 @@ def test_a_split_group_is_spread_over_chunks_in_order(rows, as_if_large):
     assert max(map(chunks.count, chunks)) < len(chunks) / 3
 
 
+def test_chunks_keep_to_the_row_limit_under_adaptive_execution(rows, configure):
+    configure({MAX_GROUP_ROWS.key: 20})
+    chunked = by_group_size(rows, ["key"], lambda part, keys: keys.in_chunks(part, "place"))
+    assert chunked.groupBy("key", "chunk").count().agg(F.max("count")).first()[0] == 20
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("join", [lookup_join, salted_join])
 def test_joins_equal_a_plain_join(spark, rows, any_limit, join, how):
@@ -103,3 +117,10 @@ def test_a_salted_join_spreads_only_the_hot_keys(rows, as_if_large, configure):
     joined = salted_join(rows, rows.select("key").distinct(), ["key"]).withColumn("task", F.spark_partition_id())
     tasks = joined.groupBy("key").agg(F.count_distinct("task"))
     assert_rows(tasks, [("hot", 4), ("a", 1), ("single", 1), ("without_values", 1)])
+
+
+def test_a_salted_join_can_test_more_than_keys_and_join_its_hot_keys(spark, rows, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 1)
+    lookup = spark.createDataFrame([("hot", 25), ("hot", 28), ("single", 0)], "key string, bar int")
+    found = lookup_join(rows, lookup, ["key"], "left_semi", also=F.col("value") > F.col("bar"))
+    assert_rows(found, [row for row in ROWS if row[0] == "single" or (row[0] == "hot" and (row[2] or 0) > 25)])

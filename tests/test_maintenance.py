@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from airgauge import maintenance
-from airgauge.maintenance.feed import feed_table
+from airgauge import maintenance, quality
 from airgauge.maintenance.readings_table import TieredReadings
+from airgauge.maintenance.rebuild import RebuiltLog
 from airgauge.maintenance.rescore import hourly_aqi_table
+from airgauge.quality.validation import ValidatedRecord
 from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import READINGS, SCORE_HISTORY, ddl
 from airgauge.sources.tables import VersionedTable
@@ -21,9 +22,11 @@ from tests.network import at, delivery, message, reading, station, stored_score,
     [
         maintenance.late_arrival_rescore,
         maintenance.readings_merge,
+        maintenance.readings_rebuild,
         maintenance.readings_retention,
         maintenance.scores_compact,
         maintenance.scores_upsert,
+        quality.validated_history,
     ],
 )
 def test_an_interrupted_or_repeated_run_ends_the_same(spark, awkward_data, home, monkeypatch, job):
@@ -54,7 +57,10 @@ def test_retention_goes_on_from_its_own_raw_table(spark, home):
 
     tiers = TieredReadings(home)
     tiers.expire(days(0, 0, 1, 2, 3))
+    raw, summaries = tiers.raw.current_folders(), tiers.summaries.current_folders()
     tiers.expire(tiers.raw.read().union(days(4)))
+    assert tiers.raw.current_folders()[1:] == raw[1:] and tiers.summaries.current_folders()[1:] == summaries
+    assert tiers.expired_folders() == raw[:1]
     assert_rows(tiers.raw.read().select("date_time"), [(at(48),), (at(72),), (at(96),)])
     assert_rows(tiers.daily_view().select("tier", "readings"), [("summary", 2), ("summary", 1), *[("raw", 1)] * 3])
 
@@ -73,7 +79,8 @@ def test_a_new_export_replaces_the_feed(spark, tmp_path, home):
         tables = {"stations": [station(name, district=None)], "iot_data": [reading(name, at(5))]}
         data = write_network(tmp_path / str(number), **tables)
         maintenance.station_feed_export(spark, data, home.path)
-    (folder,) = feed_table(home).current_folders()
+    folder = (home / "feed").path
+    assert spark.read.json(folder).count() == 1
     (line,) = (line for file in Path(folder).glob("*.json") for line in file.read_text("utf-8").splitlines())
     document = json.loads(line)
     assert (document["sensor_id"], document["district"], document["aqi_24h"]) == ("ñu", None, [None] * 23 + [18])
@@ -84,3 +91,32 @@ def test_salvage_takes_only_believable_values_that_ingest_lost(spark, tmp_path):
     bodies = [b'{"DEVICEID":"a","co":2.5,"no2":"9999","O3":0.5}', b'{"deviceId":"b","SO2":"7","CO":"n/a"}', b'{"co":1}']
     data = write_network(tmp_path, hub_messages=[delivery(n, "x", at(1), body) for n, body in enumerate(bodies)] * 2)
     assert_rows(maintenance.salvaged_readings(spark, data), [(0, "a", at(1), "CO", 2.5), (1, "b", at(1), "SO2", 7)])
+
+
+def test_a_rebuild_repairs_readings_and_accounts_for_every_other_message(spark, tmp_path, home):
+    # The device's clock is an hour fast. The malformed bodies are made up for this test.
+    sound = message(1, "A ", at(1), sent=at(2), CO=0, NO2=9999)
+    messages = [sound, sound, message(2, "A ", at(1, 30), sent=at(2, 10)), message(3, "A ", at(1, 40), sent=at(-9000))]
+    others = [(4, sound["body"], "copy"), (5, b"text", "no_sensor"), (5, b"text", "no_sensor")]
+    messages += [delivery(n, None, at(3), body) for n, body, _ in [*others, (6, b'{"deviceid":"x","co":"2.5"}', None)]]
+    data = write_network(tmp_path, hub_messages=messages, stations=[station("a")])
+    assert_rows(
+        maintenance.readings_rebuild(spark, data, home.path).drop("data_o3", "data_so2", "humidity", "temp"),
+        [
+            (1, "a", at(1), "device", 0, None),
+            (2, "a", at(1, 10), "device", 1.5, 20),
+            (3, "a", at(1, 40), "arrival", 1.5, 20),
+            (6, "x", at(3), "arrival", 2.5, None),
+        ],
+    )
+    assert_rows(RebuiltLog(home).left_out.read().select("message_id", "body", "reason"), others[:2])
+
+
+def test_validation_stores_cleaned_readings_and_rejected_values(spark, tmp_path, home):
+    frozen = [reading("a", at(hour), CO=1 + hour, O3=0.01 + hour / 100, SO2=hour - 1) for hour in range(6)]
+    quality.validated_history(spark, write_network(tmp_path, iot_data=frozen), home.path)
+    record = ValidatedRecord(home)
+    cleaned = record.readings.read().select("data_no2", "data_so2")
+    assert_rows(cleaned, [(None, so2) for so2 in (None, None, 1, 2, 3, 4)])
+    rejected = [("SO2", -1, "out_of_range"), ("SO2", 0, "missing"), *[("NO2", 20, "stuck")] * 6]
+    assert_rows(record.rejected.read().select("pollutant", "value", "flag"), rejected)

@@ -9,8 +9,9 @@ import pytest
 from airgauge import models
 from airgauge.functions.measures import POLLUTANTS
 from airgauge.plans import general_aqi
-from tests.compare import read_table, valid_readings
-from tests.network import at, reading, station, write_network
+from airgauge.session import MAX_GROUP_ROWS
+from tests.compare import assert_same_table, read_table, valid_readings
+from tests.network import CLEAN_AIR, analyzer_hour, at, reading, station, write_network
 
 pytestmark = pytest.mark.slow
 
@@ -165,6 +166,24 @@ def test_calibration_covers_every_hour_and_ignores_held_out_labels(spark, awkwar
     assert again.set_index(key)["calibrated_no2"].to_dict() == pytest.approx(result["calibrated_no2"].to_dict())
 
 
+def test_every_one_of_forty_device_models_is_corrected(spark, tmp_path):
+    names = [f"m{number:02}" for number in range(40)]
+    truth = {(name, hour): 20.0 + 7 * hour % 40 for name in names for hour in range(72)}
+    sent = {(name, hour): 1.5 * level + 9 if name == "m39" else level for (name, hour), level in truth.items()}
+    readings = [reading(name, at(hour), NO2=level) for (name, hour), level in sent.items()]
+    labels = [analyzer_hour(name, at(hour), level) for (name, hour), level in truth.items()]
+    stations = [station(name, device_model=name) for name in names]
+    data = write_network(tmp_path, iot_data=readings, analyzer_hours=labels, stations=stations)
+    tested = run(models.no2_calibration, spark, data).query("held_out")
+    assert (tested["calibrated_no2"] - tested["label_no2"]).abs().max() < 1.5
+
+
+def test_imputation_is_the_same_when_sensors_are_split(spark, awkward_data, configure):
+    whole = models.channel_imputation(spark, awkward_data).toArrow()
+    configure({MAX_GROUP_ROWS.key: 7})
+    assert_same_table(models.channel_imputation(spark, awkward_data), whole)
+
+
 def assert_imputation_halves_the_error_of_the_sensor_median(spark, data):
     observed = run(models.channel_imputation, spark, data).dropna()
     median, actual = observed.groupby("sensor_id")["observed_co"].transform("median"), observed["observed_co"]
@@ -221,6 +240,37 @@ def test_apportionment_recovers_planted_sources(spark, tmp_path):
     assert result.loc["without_so2"].query("source == 'industry'")["share"].tolist() == [0]
 
 
+def test_traffic_that_emits_co_is_not_booked_as_smoke(spark, tmp_path):
+    draw, exhaust = np.random.default_rng(12), np.array([2, 0, 30, 0])
+    sites = {f"{kind}{number}": kind for kind in ("traffic", "urban", "rural") for number in range(2)}
+
+    def air(kind, hour):
+        cars = {"traffic": 1, "urban": 0.3, "rural": 0.05}[kind] * (3 if hour % 24 in (7, 8, 17, 18) else 1)
+        fire = 3 * (kind == "rural" and 48 <= hour < 53)
+        return (cars * exhaust + [0.02 + fire, 0.02, 1 + 40 * (draw.random() < 0.1), 3]) * draw.uniform(0.95, 1.05, 4)
+
+    levels = {(name, hour): air(kind, hour) for name, kind in sites.items() for hour in range(120)}
+    readings = [reading(name, at(hour), **dict(zip(POLLUTANTS, row))) for (name, hour), row in levels.items()]
+    data = write_network(tmp_path, iot_data=readings, stations=[station(name, site_type=sites[name]) for name in sites])
+    result = run(models.source_apportionment, spark, data)
+    co = result.groupby(["site_type", "source"])["co"].sum()
+    assert co["traffic", "traffic"] > 0.85 * co["traffic"].sum() and co["rural", "smoke"] > 0.3 * co["rural"].sum()
+    assert result["residual"].median() < 0.05
+
+
+def test_one_drifting_cell_among_four_and_a_frozen_hygrometer_are_blamed_alone(spark, tmp_path):
+    draw, hours = np.random.default_rng(13), 336
+    weather = draw.normal(0, 0.2, (hours, 1))
+    air = {name: list(CLEAN_AIR.values()) * np.exp(weather + draw.normal(0, 0.03, (hours, 6))) for name in "abcd"}
+    air["a"][:, 2] += np.linspace(0, 36, hours)
+    air["b"][100:112, 4] = 55
+    readings = [reading(name, at(h), **dict(zip(CLEAN_AIR, row))) for name in air for h, row in enumerate(air[name])]
+    data = write_network(tmp_path, iot_data=readings, stations=map(station, air))
+    result = run(models.sensor_fault_diagnosis, spark, data)
+    found = sorted(result[["sensor_id", "diagnosis", "measure"]].itertuples(index=False, name=None))
+    assert found == [("a", "drift", "NO2"), ("b", "frozen", "humidity"), ("c", "healthy", None), ("d", "healthy", None)]
+
+
 def test_diagnosis_tells_planted_faults_from_real_pollution(spark, tmp_path):
     draw, hours, onset = np.random.default_rng(11), 336, 150
     names = ["shifted", "creeping", "frozen", "dropout", "stopped", "near_a_fire", *(f"sound{n}" for n in range(20))]
@@ -239,7 +289,9 @@ def test_diagnosis_tells_planted_faults_from_real_pollution(spark, tmp_path):
     air["stopped"] = air["stopped"][: onset + 1]
     air["near_a_fire"][onset : onset + 12] *= 2.6
     readings = [
-        reading(name, at(hour), **dict(zip(POLLUTANTS, row))) for name in names for hour, row in enumerate(air[name])
+        reading(name, at(hour), humidity=40 + hour % 24, temperature=30 - hour % 24, **dict(zip(POLLUTANTS, row)))
+        for name in names
+        for hour, row in enumerate(air[name])
     ]
     stations = [*map(station, names), station("never_heard", installed_at=at(onset + 2))]
     data = write_network(tmp_path, iot_data=[*readings, reading("mistyped", at(0))], stations=stations)

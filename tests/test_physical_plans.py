@@ -1,14 +1,19 @@
 """The properties of the plans on which their speed on a large cluster depends."""
 
 import re
+import shutil
 
 import pytest
 
-from airgauge import plans, quality, reports, sketches, spatial
+from airgauge import models, plans, quality, reports, sketches, spatial
 from airgauge.functions.aqi import LEGACY
 from airgauge.operators.scoring import as_score_rows, score_hour
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.hub import spread_for_decoding
+from airgauge.sources.schemas import READINGS
+from airgauge.sources.tables import AppendTable
+from airgauge.sources.targets import open_table
+from tests.compare import assert_matches_definition
 from tests.network import at
 
 
@@ -77,3 +82,37 @@ def test_rankings_are_cut_before_the_shuffle(spark, awkward_data, plan_of, job):
 @pytest.mark.parametrize("job", [plans.recent_history_join, quality.station_completeness, spatial.aqi_map_grid])
 def test_large_joins_are_neither_broadcast_nor_products(spark, awkward_data, as_if_large, plan_of, job):
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(job(spark, awkward_data)))
+
+
+@pytest.mark.parametrize("job", [plans.processed_data, plans.hourly_rollup, plans.lookback_filter])
+def test_a_look_back_opens_only_its_own_days(spark, awkward_data, tmp_path, monkeypatch, job):
+    folder = shutil.copytree(awkward_data, tmp_path / "by_day", ignore=shutil.ignore_patterns("iot_data*"))
+    as_ingest_writes = open_table(spark, {"path": str(folder / "iot_data.parquet")}, READINGS)
+    as_ingest_writes.append(Dataset(spark, awkward_data).readings, "all")
+    load, opened = AppendTable._load, set()
+
+    def watch(table, names):
+        rows = load(table, names)
+        opened.update(re.findall(r"day=([\d-]+)", " ".join(rows.inputFiles())))
+        return rows
+
+    monkeypatch.setattr(AppendTable, "_load", watch)
+    monkeypatch.delattr(Dataset, "readings")
+    assert_matches_definition(job(spark, str(folder)), job, awkward_data)
+    assert opened == {"2024-03-04", "2024-03-05"}
+
+
+def test_the_key_audit_shuffles_no_body(spark, awkward_data, plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(quality.payload_key_audit(spark, awkward_data)))
+    assert shuffled and "body" not in "".join(shuffled)
+
+
+def test_drift_forms_no_array_of_all_pairs(spark, awkward_data, as_if_large, plan_of):
+    assert "flatten" not in plan_of(models.sensor_drift(spark, awkward_data))
+
+
+def test_neighbour_pairs_are_shuffled_once_per_join(spark, awkward_data, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(spatial.neighbor_correlation(spark, awkward_data))
+    keys = [re.sub(r"#\d+L?", "", found) for found in re.findall(r"hashpartitioning\((\S+?),", plan)]
+    assert sorted(keys) == ["sensor_a"] * 3 + ["sensor_b"] * 2

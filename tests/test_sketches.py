@@ -8,6 +8,7 @@ import pytest
 
 from airgauge import sketches
 from airgauge.functions.measures import POLLUTANTS
+from airgauge.session import MAX_GROUP_ROWS
 from airgauge.sketches.sampling import sample_days
 from airgauge.sketches.summaries import chatty_devices
 from airgauge.sources.dataset import Dataset
@@ -114,9 +115,9 @@ def fewest_stretches(values, tolerance):
     return count
 
 
-def assert_thinned_well(spark, data):
+def assert_thinned_well(spark, data, **options):
     series = valid_readings(data).groupby(["sensor_id", "date_time"])["data_no2"].max().dropna().astype(float)
-    result = sketches.series_compression(spark, data).toArrow().to_pandas()
+    result = sketches.series_compression(spark, data, **options).toArrow().to_pandas()
     thinned = result.set_index(["sensor_id", "date_time"], verify_integrity=True)["no2"].astype(float).sort_index()
     assert thinned.equals(series[thinned.index])
     for sensor_id in series.index.unique("sensor_id"):
@@ -124,6 +125,7 @@ def assert_thinned_well(spark, data):
         assert (kept.index[0], kept.index[-1]) == (points.index[0], points.index[-1])
         assert np.abs(np.interp(points.index.asi8, kept.index.asi8, kept) - points).max() <= 10 + 1e-9
         assert len(kept) <= 2 * fewest_stretches(points.tolist(), 10)
+    return thinned
 
 
 def test_thinned_series_stay_close_with_few_points(spark, any_data):
@@ -135,4 +137,7 @@ def test_thinning_keeps_its_promise_across_many_chunks(spark, tmp_path, as_if_la
     configure({"spark.sql.shuffle.partitions": 16})
     walks = 1000 + np.random.default_rng(9).normal(0, step, (3, 200)).cumsum(axis=1).round()
     readings = [reading(f"s{n}", at(0, minute), NO2=value) for (n, minute), value in np.ndenumerate(walks)]
-    assert_thinned_well(spark, write_network(tmp_path, iot_data=readings))
+    data = write_network(tmp_path, iot_data=readings)
+    split = assert_thinned_well(spark, data, chunk_points=13)
+    configure({MAX_GROUP_ROWS.key: MAX_GROUP_ROWS.default})
+    assert split.equals(assert_thinned_well(spark, data, chunk_points=13))

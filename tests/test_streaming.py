@@ -1,5 +1,7 @@
 """What the streaming jobs show while their stream is still running."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
 
@@ -8,20 +10,23 @@ from pyspark.errors import StreamingQueryException
 
 from airgauge.functions.aqi import LEGACY
 from airgauge.functions.measures import Limits
-from airgauge.sources.hub import KAFKA_COLUMNS, as_messages, subscribe
+from airgauge.sources.folder import Folder
+from airgauge.sources.hub import KAFKA_COLUMNS, LogReplay, as_messages, subscribe
 from airgauge.sources.schemas import MESSAGES, READINGS, SCORE_HISTORY, STATIONS, ddl
 from airgauge.sources.tables import AppendTable
 from airgauge.streaming.alerts import Alerts
 from airgauge.streaming.closed_windows import DailyScores, FinalScores
 from airgauge.streaming.device_time import ClosingRollup, CurrentConditions, RevisingRollup
 from airgauge.streaming.ingest import Archive, DeduplicatingIngest, Ingest, ValidatingIngest
-from airgauge.streaming.live_views import LastHeard
+from airgauge.streaming.live_service import RUN_LOG, LiveService
+from airgauge.streaming.live_views import LastHeard, LiveScores
 from airgauge.streaming.peaks import PeakConfirmation
 from airgauge.streaming.scheduled_scoring import RUN_SCORES, ScheduledScoring
+from airgauge.streaming.score_changes import ScoreChanges
 from airgauge.streaming.service import Service
 from airgauge.streaming.uptime import Uptime
 from tests.compare import assert_rows
-from tests.network import RANGES, at, delivery, message, reading, station, write_table
+from tests.network import RANGES, UTC_OFFSET, at, delivery, message, reading, station, write_table
 
 
 class Hub:
@@ -195,8 +200,8 @@ def test_messages_can_be_dated_by_the_batch_that_reads_them(spark, hub, home, tm
     job = Ingest(home, AppendTable(home / "readings", READINGS), zone="UTC")
     hub.send(message(1, "a", at(1)), message(2, "b", at(2)))
     job.catch_up(subscribe(spark, "parquet", {"path": str(tmp_path / "hub")}, {"enqueued_time": "current_timestamp()"}))
-    (time,) = {row.date_time for row in job.readings.read().collect()}
-    assert abs(datetime.now(UTC) - time.replace(tzinfo=UTC)) < timedelta(minutes=5)
+    (dated,) = {row.date_time for row in job.readings.read().collect()}
+    assert abs(datetime.now(UTC) - dated.replace(tzinfo=UTC)) < timedelta(minutes=5)
 
 
 def test_kafka_records_become_messages_dated_in_utc(spark, configure):
@@ -206,3 +211,94 @@ def test_kafka_records_become_messages_dated_in_utc(spark, configure):
         "binary('a') AS key, binary('[]') AS value"
     )
     assert_rows(as_messages(records, KAFKA_COLUMNS), [(5 * 65536 + 2, 2, at(12), "a", b"[]")])
+
+
+def test_a_source_needs_to_give_only_the_body(spark):
+    (row,) = as_messages(spark.sql("SELECT '{}' AS body"), {}).collect()
+    assert row.body == b"{}" and None not in (row.message_id, row.shard)
+    assert abs(datetime.now(UTC) - row.enqueued_time.replace(tzinfo=UTC)) < timedelta(minutes=5)
+
+
+def test_a_closed_job_fails_on_a_further_message(hub, home):
+    job = DailyScores(home, LEGACY)
+    job.end_input()
+    hub.feed(job, message(1, "a", at(1)))
+    with pytest.raises(StreamingQueryException, match="after its input had ended"):
+        hub.feed(job, message(2, "a", at(2)))
+
+
+def test_a_copy_delivered_days_later_still_counts_once(hub, home):
+    job, first = Uptime(home), message(1, "a", at(1))
+    hub.feed(job, first, message(2, "b", at(100)))
+    hub.feed(job, first, message(3, "b", at(101)))
+    assert_rows(job.read().select("device_id", "messages"), [("a", 1), ("b", 2)])
+
+
+def test_scheduled_scoring_outlasts_messages_out_of_order(hub, home, stored):
+    scores = AppendTable(home / "scores", RUN_SCORES)
+    job = ScheduledScoring(home, stored, scores, LEGACY)
+    hub.feed(job, message(1, "a", at(10, 5)), message(2, "b", at(10, 56)), message(3, "next_year", at(9000)))
+    hub.feed(job, message(4, "lagging", at(10, 54)), message(5, "a", at(10, 54)), message(6, "c", at(11, 10)))
+    hub.feed(job, message(7, "d", at(12, 10)))
+    expected = [(at(10, 55), "a"), (at(10, 55), "lagging"), (at(11, 45), "c")]
+    assert_rows(scores.read().select("run_time", "sensor_id"), expected)
+
+
+def test_the_live_hour_reaches_the_scan(spark, hub, home, stored, tmp_path, capsys):
+    hub.send(message(1, "a", at(5)))
+    replay = LogReplay(Folder(spark, str(tmp_path / "hub")), home / "replay")
+    query = LiveScores(home, stored.read(), at(1), LEGACY).start(replay.stream(), availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    assert "GreaterThanOrEqual(enqueued_time,2024-03-04T07:00)" in capsys.readouterr().out.split("PushedFilters")[1]
+
+
+def test_the_score_view_moves_on_with_the_hour(hub, home, stored):
+    job, shown = ScoreChanges(home, stored, LEGACY), ["sensor_id", "hour_start", "no2_aqi", "co_aqi"]
+    hub.send(message(1, "a", at(10, 5), NO2=54), message(2, "a", at(10, 6)), message(3, "b", at(10, 7)))
+    query = job.start(hub.stream)
+    try:
+        query.processAllAvailable()
+        assert_rows(job.view().select(shown), [("a", at(10), 51, 101), ("b", at(10), 18, 17)])
+        hub.send(message(4, "a", at(10, 8)), message(5, "a", at(11)), message(6, "a", at(21)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.view().select(shown), [("a", at(21), 18, 17)])
+    assert_rows(job.changes.read().select("message_id", "general_aqi"), [(1, 101), (3, 18), (5, 18), (6, 18)])
+    assert_rows(job.open_hours.read().select("hour_start"), [(at(11),), (at(21),)])
+
+
+def test_the_live_service_runs_by_the_wall_clock(spark, hub, home, stored):
+    scores, runs, clock = AppendTable(home / "scores", RUN_SCORES), AppendTable(home / "runs", RUN_LOG), [at(10, 6)]
+    service = LiveService(home, stored, scores, runs, now=lambda: clock[-1] + UTC_OFFSET)
+
+    def wait_for(table, rows):
+        deadline = time.monotonic() + 90
+        while table.read().count() < rows:
+            assert time.monotonic() < deadline and not serving.done(), serving.done() and serving.exception()
+            time.sleep(0.5)
+
+    hub.send(message(1, "a", at(10, 5)), message(2, "next_year", at(9000)))
+    with ThreadPoolExecutor() as pool:
+        serving = pool.submit(service.serve, hub.stream, ingest_every="1 second", lateness_seconds=60)
+        try:
+            wait_for(stored, 3)
+            stored.append(spark.createDataFrame([reading("a", at(10), NO2=361.0)], ddl(READINGS)), "other_writer")
+            clock.append(at(10, 55, 59))
+            hub.send(message(3, "just_in_time", at(10, 54)))
+            wait_for(stored, 5)
+            clock.append(at(10, 56))
+            wait_for(runs, 1)
+            hub.send(message(4, "lagging", at(10, 54)))
+            wait_for(stored, 6)
+            clock.append(at(12, 36))
+            wait_for(runs, 3)
+        finally:
+            service.stop()
+    serving.result()
+    expected = [(at(10, 55), "a", 151), (at(10, 55), "just_in_time", 18), (at(11, 45), "lagging", 18)]
+    assert_rows(scores.read().select("run_time", "sensor_id", "general_aqi"), expected)
+    silent = (at(12, 35), 0, 4, 0, 0, None, None)
+    logged = [(at(10, 55), 2, 4, 0, 2, 151, 84.5), (at(11, 45), 1, 4, 0, 1, 18, 18), silent]
+    assert_rows(runs.read(), logged)

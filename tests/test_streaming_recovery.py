@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airgauge import streaming
+from airgauge.sources.database import DatabaseTable, in_process_database
 from airgauge.sources.folder import Folder
 from tests.compare import assert_matches_definition
 
@@ -19,7 +20,7 @@ CRASH_AFTER_WRITE |= {"stream_daily_aqi": 1, "stream_static_join": 1}
 
 def restart_until_done(run):
     """The result of ``run``, and how often it crashed before."""
-    for crashes in range(5):
+    for crashes in range(12):
         try:
             return run(), crashes
         except StreamingQueryException as failure:
@@ -50,3 +51,19 @@ def test_the_archive_skips_a_batch_that_it_wrote_but_did_not_record(spark, awkwa
     for record in Path(home.path, "checkpoint", "commits").glob("*1*"):
         record.unlink()
     assert_matches_definition(job(spark, awkward_data, output=home.path, slices=2), job, awkward_data)
+
+
+def test_ingest_into_a_database_survives_a_crash(spark, awkward_data, home, monkeypatch):
+    # The user name is made up for this test.
+    target = {"url": in_process_database(spark), "name": "readings", "options": {"user": "tester"}, "saturates": True}
+    job, append = streaming.stream_ingest, DatabaseTable.append
+
+    def append_then_crash(table, rows, commit):
+        append(table, rows, commit)
+        monkeypatch.undo()
+        raise RuntimeError("power cut")
+
+    monkeypatch.setattr(DatabaseTable, "append", append_then_crash)
+    result, crashes = restart_until_done(lambda: job(spark, awkward_data, home.path, slices=2, target=target))
+    assert crashes == 1
+    assert_matches_definition(result, job, awkward_data)

@@ -1,5 +1,7 @@
 """File tables and scratch space."""
 
+import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -46,6 +48,19 @@ def test_a_failed_append_shows_nothing_and_can_be_retried(home, frame):
     assert_rows(table.read(), [A, B])
 
 
+def test_a_span_of_time_reads_only_its_own_days_and_adopted_files(home, frame):
+    table, far = AppendTable(home, SCHEMA, by_day="time"), [("c", datetime(year, 1, 1), 4) for year in (2500, 9000)]
+    write_table(Path(home.path) / "old.parquet", SCHEMA, [dict(zip(SCHEMA, B))])
+    table.append(frame(A, B, UNDATED, *far), "new")
+    assert home.names("day=") == ["day=2024-03-04", "day=2024-03-05", "day=2099-12-31", "day=none"]
+    between = table.read_between("time", at(25), at(48))
+    assert re.findall(r"day=[\w-]+", " ".join(between.inputFiles())) == ["day=2024-03-05"]
+    assert_rows(between, [B, B])
+    assert_rows(table.read_between("time", datetime(3000, 1, 1)), far[1:])
+    assert_rows(table.read_commit("new"), [A, B, UNDATED, *far])
+    assert table.latest() == datetime(9000, 1, 1)
+
+
 def test_existing_files_are_adopted(home, frame):
     write_table(Path(home.path) / "old.parquet", SCHEMA, [dict(zip(SCHEMA, A))])
     AppendTable(home, SCHEMA).append(frame(B), "new")
