@@ -16,6 +16,7 @@ from airgauge.llm.corpus import keyed_texts
 from airgauge.llm.licenses.matching import Matcher, normal_words
 from airgauge.llm.licenses.wordings import CATEGORIES, TEMPLATES, Template
 from airgauge.operators.skew import lookup_join
+from airgauge.session import shuffle_partitions
 from airgauge.sources.scratch import materialize, only_result
 
 # Beginnings of words around which a license may be stated. Every template must hold one.
@@ -76,7 +77,9 @@ def confirmed_findings(blocks: DataFrame, templates: Sequence[Template]) -> Data
             rows = [{"block_key": key, **found} for key, block in pairs for found in matcher.findings(block.split(" "))]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return blocks.select("block_key", "block").distinct().mapInArrow(judge, _FINDINGS)
+    # Blocks are small but each brings much work, so they are spread over all tasks whatever their size.
+    spread = blocks.select("block_key", "block").distinct().repartition(shuffle_partitions(blocks.sparkSession))
+    return spread.mapInArrow(judge, _FINDINGS)
 
 
 def _by_document(texts: DataFrame, templates: Sequence[Template]) -> DataFrame:
