@@ -45,6 +45,7 @@ MIN_ANCHOR_EXCESS = 0.2
 _HIGHEST_ANCHOR_LEVEL = 5
 _ITERATIONS = 30
 _PULL = 0.02
+_SMALL_RESIDUAL = 0.05
 _COLUMNS = list(POLLUTANTS.values())
 
 
@@ -109,12 +110,14 @@ def learn_signatures(sums: np.ndarray, anchored: Mapping[str, np.ndarray]) -> np
     """Alternating least squares on the histogram of mixes, each cell weighed by its total pollution.
 
     The ``anchored`` signatures stay as they are. A slight pull toward the mixes in which a source is strong picks,
-    for the others, the tightest set that encloses the mixes.
+    for the others, the tightest set that encloses the mixes. Cells that fit badly count less, so that an unknown
+    source does not leak into the known ones.
     """
     signatures = np.array([anchored.get(name, guess) for name, guess in FIRST_GUESS.items()])
-    mixes, weights = sums / sums.sum(axis=1, keepdims=True), sums.sum(axis=1)
+    mixes, totals = sums / sums.sum(axis=1, keepdims=True), sums.sum(axis=1)
     for _ in range(_ITERATIONS):
         amounts = best_amounts(mixes, signatures)
+        weights = totals / np.maximum(np.abs(mixes - amounts @ signatures).sum(axis=1), _SMALL_RESIDUAL)
         unexplained = mixes - (amounts * [name in anchored for name in FIRST_GUESS]) @ signatures
         for source, (name, amount) in enumerate(zip(FIRST_GUESS, amounts.T)):
             if name not in anchored and (strength := weights @ amount**2):

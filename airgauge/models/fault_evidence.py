@@ -7,6 +7,8 @@ only what the sensor's other channels leave *unexplained* is blamed on the instr
 checked only for dropouts and frozen values.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,24 +56,30 @@ def _sensor_hours(readings: DataFrame, stations: DataFrame, limits: Limits) -> D
     )
 
 
-def _against_district(hours: DataFrame) -> DataFrame:
-    """Take the district's median off each sensor's level. Unlike a mean, it does not follow one drifting cell."""
-    district_hour, columns = ["district", "hour_start"], {}
+def _with_district_medians(hours: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each column's median over the district that hour as ``<column>_around``; 0 if it has too few stations."""
+    district_hour = ["district", "hour_start"]
     middles = {"low": nearest_rank(50), "high": lambda total: F.shiftright(total, 1) + 1}
 
     def median(name: str) -> Column:
         ranks = F.col(name)
         return F.when(ranks["total"] >= MIN_STATIONS, (ranks["low"] + ranks["high"]) / 2).alias(f"{name}_around")
 
+    placed = hours.dropna(subset="district")
+    districts = by_group_size(placed, district_hour, lambda rows, by: by.order_statistics(rows, columns, **middles))
+    medians = materialize(districts.select(*district_hour, *map(median, columns)))
+    return lookup_join(hours, medians, district_hour, "left").fillna(0, [f"{name}_around" for name in columns])
+
+
+def _against_district(hours: DataFrame) -> DataFrame:
+    """Take the district's median off each sensor's level. Unlike a mean, it does not follow one drifting cell."""
+    columns = {}
     for name in POLLUTANTS:
-        around = F.zeroifnull(f"{name}_around")
+        around = F.col(f"{name}_around")
         own = F.col(name) - around
         columns[name] = F.sign(own) * F.least(F.abs(own), F.lit(LARGEST_ANOMALY))
         columns[f"{name}_calm"] = around <= CALM_UP_TO
-    placed = hours.dropna(subset="district")
-    districts = by_group_size(placed, district_hour, lambda rows, by: by.order_statistics(rows, POLLUTANTS, **middles))
-    medians = materialize(districts.select(*district_hour, *map(median, POLLUTANTS)))
-    return lookup_join(hours, medians, district_hour, "left").withColumns(columns)
+    return _with_district_medians(hours, list(POLLUTANTS)).withColumns(columns)
 
 
 def _residual_weights(anomalies: DataFrame) -> dict[str, list[float]]:
@@ -83,6 +91,7 @@ def _residual_weights(anomalies: DataFrame) -> dict[str, list[float]]:
 
 
 def _channel_hours(anomalies: DataFrame) -> DataFrame:
+    """What is unexplained is centred once more: among few stations, a drifting cell may itself be the median."""
     weights = _residual_weights(anomalies)
 
     def unexplained(name: str) -> Column:
@@ -90,17 +99,19 @@ def _channel_hours(anomalies: DataFrame) -> DataFrame:
         return sum_of([name, *others])
 
     def channel(name: str) -> Column:
-        nothing, is_pollutant = F.lit(None).cast("double"), name in POLLUTANTS
+        nothing, is_pollutant, rest = F.lit(None).cast("double"), name in POLLUTANTS, f"{name}_rest"
         return F.struct(
             F.isnotnull(name).alias("works"),
             F.col(f"{name}_only").alias("only_value"),
             (F.col(name) if is_pollutant else nothing).alias("anomaly"),
-            (unexplained(name) if is_pollutant else nothing).alias("unexplained"),
+            (F.col(rest) - F.col(f"{rest}_around") if is_pollutant else nothing).alias("unexplained"),
             (F.col(f"{name}_calm") if is_pollutant else F.lit(False)).alias("calm"),
         )
 
     channels = stacked({name: channel(name) for name in MEASURES}, "measure")
-    by_sensor = anomalies.repartition("sensor_id").select("sensor_id", "hour_start", channels)
+    rests = {f"{name}_rest": unexplained(name) for name in POLLUTANTS}
+    centred = _with_district_medians(anomalies.withColumns(rests), list(rests))
+    by_sensor = centred.repartition("sensor_id").select("sensor_id", "hour_start", channels)
     return by_sensor.select(*_CHANNEL, "hour_start", "value.*")
 
 
