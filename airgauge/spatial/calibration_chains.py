@@ -1,49 +1,102 @@
-"""How a calibration can be passed from the analyzers along chains of neighbouring stations."""
+"""How a calibration can be passed from the analyzers along chains of neighbouring stations.
 
-from itertools import count
+Links are stored in *tiles*, compact areas with a bounded number of links. A pass follows every chain that improved in
+the pass before to the edge of its tile, so passes grow with the tiles that a chain crosses and not with its hops.
+Links out of a crowded patch would be too many to list; a chain leaves such a patch by one hop in each pass.
+"""
 
+from collections import defaultdict
+from heapq import heappop, heappush
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airgauge.functions.geo import AXES
 from airgauge.operators.skew import lookup_join
+from airgauge.session import MAX_GROUP_ROWS
 from airgauge.sources.dataset import Dataset
-from airgauge.sources.scratch import work_folder
-from airgauge.sources.tables import AppendTable
+from airgauge.sources.schemas import ddl
+from airgauge.sources.scratch import materialize, only_result
 from airgauge.spatial.neighborhood import NEIGHBOR_KM, Neighborhood
 
 CHAINS = {"sensor_id": "string", "hops": "int", "anchor_id": "string"}
 
+# A patch with more stations than this is crowded.
+MAX_LISTED_STATIONS = 32
+
+# Links are sorted by nested cubes whose sides are 2 to these powers, in patches.
+_CUBE_BITS = (10, 8, 6, 4, 2)
+
+
+def _tiled_links(neighborhood: Neighborhood, crowded: DataFrame) -> DataFrame:
+    """Each link from a ``source`` outside the crowded patches to a ``sensor_id``, with its ``tile``."""
+    sources = neighborhood.members.join(crowded, "other_patch", "left_anti").withColumnRenamed("sensor_id", "source")
+    near = lookup_join(neighborhood.reach, sources, ["other_patch"], at_most=neighborhood.size)
+    links = near.where((F.col("source") != F.col("sensor_id")) & neighborhood.is_near())
+    place = [*(F.shiftright(F.col("other_patch")[axis], bits) for bits in _CUBE_BITS for axis in AXES), "sensor_id"]
+    tile = F.expr(f"monotonically_increasing_id() DIV {MAX_GROUP_ROWS.of(links.sparkSession)}").alias("tile")
+    by_place = links.repartitionByRange(*place).sortWithinPartitions(*place)
+    return materialize(by_place.select(tile, "source", "sensor_id"))
+
 
-def _next_ring(ring: DataFrame, ring_size: int, inner: DataFrame, neighborhood: Neighborhood) -> DataFrame:
-    """The neighbours of ``ring`` outside ``inner``, each with the smallest anchor that a neighbour offers."""
-    best_offer = F.min("anchor_id").alias("anchor_id")
+def _follow_links(tile: pd.DataFrame) -> pd.DataFrame:
+    """Dijkstra's search through one tile, from the sources that come with a chain."""
+    onward = defaultdict(list)
+    for source, station in zip(tile.source, tile.sensor_id):
+        onward[source].append(station)
+    starts = tile.dropna(subset="hops").drop_duplicates("source")
+    queue, chains = sorted(zip(starts.hops.astype(int), starts.anchor_id, starts.source)), {}
+    while queue:
+        hops, anchor, station = heappop(queue)
+        if station not in chains:
+            chains[station] = (station, hops, anchor)
+            for neighbor in onward[station]:
+                heappush(queue, (hops + 1, anchor, neighbor))
+    return pd.DataFrame(chains.values(), columns=list(CHAINS))
+
+
+def _through_tiles(improved: DataFrame, count: int, links: DataFrame) -> DataFrame:
+    """The chains that continue the ``count`` improved ones inside the tiles where those end."""
+    starts = improved.withColumnRenamed("sensor_id", "source")
+    active = lookup_join(links, starts, ["source"], "left_semi", count).select("tile").distinct()
+    tiles = lookup_join(links.join(active, "tile", "left_semi"), starts, ["source"], "left", count)
+    return tiles.groupBy("tile").applyInPandas(_follow_links, ddl(CHAINS))
+
+
+def _out_of_crowds(improved: DataFrame, count: int, neighborhood: Neighborhood, reach: DataFrame) -> DataFrame:
+    """The chains that continue the ``count`` improved ones by one hop, for the rows of ``reach`` into crowds."""
+    best = F.min(F.struct("hops", "anchor_id")).alias("best")
     # A station that reaches all of a patch needs only the patch's best offer, not that of each spot in it.
     spot = ["other_patch", "other_position"]
     offers = (
-        ring.join(neighborhood.members, "sensor_id")
+        improved.join(neighborhood.members, "sensor_id")
         .groupingSets([spot, spot[:1]], *spot)
-        .agg(best_offer, (F.grouping("other_position") == 1).alias("whole"))
+        .agg(best, (F.grouping("other_position") == 1).alias("whole"))
     )
-    heard = lookup_join(neighborhood.reach, offers, ["other_patch", "whole"], at_most=2 * ring_size)
-    reached = heard.where(F.col("whole") | neighborhood.is_near()).groupBy("sensor_id").agg(best_offer)
-    return reached.join(inner, "sensor_id", "left_anti")
+    heard = lookup_join(reach, offers, ["other_patch", "whole"], at_most=2 * count)
+    reached = heard.where(F.col("whole") | neighborhood.is_near()).groupBy("sensor_id").agg(F.min("best").alias("best"))
+    return reached.select("sensor_id", (F.col("best.hops") + 1).alias("hops"), "best.anchor_id")
 
 
 def shortest_chains(anchors: DataFrame, neighborhood: Neighborhood) -> DataFrame:
-    """Breadth-first search from all anchors at once, until no further station is reached.
-
-    Each ring is written out once. Its neighbours can lie only in itself, the ring before or the next one,
-    so a step never reads more than two rings.
-    """
-    rings = AppendTable(work_folder(anchors.sparkSession) / "rings", CHAINS)
-    found, previous = anchors.withColumn("anchor_id", F.col("sensor_id")), rings.read()
-    for hops in count():
-        rings.append(found.withColumn("hops", F.lit(hops)), str(hops))
-        ring = rings.read_commit(str(hops))
-        if not (size := ring.count()):
-            break
-        found, previous = _next_ring(ring, size, ring.union(previous), neighborhood), ring
-    return rings.read()
+    """For each station that can reach an anchor, the fewest ``hops`` and the smallest ``anchor_id`` at that many."""
+    patches = neighborhood.members.groupBy("other_patch").count()
+    crowded = materialize(patches.where(F.col("count") > MAX_LISTED_STATIONS).drop("count"))
+    links = _tiled_links(neighborhood, crowded)
+    if crowds := crowded.count():
+        into_crowds = materialize(lookup_join(neighborhood.reach, crowded, ["other_patch"], "left_semi", crowds))
+
+    chains = materialize(anchors.selectExpr("sensor_id", "0 AS hops", "sensor_id AS anchor_id", "true AS improved"))
+    while count := (improved := chains.where("improved").drop("improved")).count():
+        offers = _through_tiles(improved, count, links)
+        if crowds:
+            offers = offers.union(_out_of_crowds(improved, count, neighborhood, into_crowds))
+        # False sorts first, so an offer that only equals the known chain is no improvement.
+        both = chains.withColumn("improved", F.lit(False)).union(offers.withColumn("improved", F.lit(True)))
+        best = both.groupBy("sensor_id").agg(F.min(F.struct("hops", "anchor_id", "improved")).alias("best"))
+        chains = materialize(best.select("sensor_id", "best.*"))
+    return chains.drop("improved")
 
 
 def analyzer_hops(spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOR_KM) -> DataFrame:
@@ -51,5 +104,6 @@ def analyzer_hops(spark: SparkSession, data_dir: str, radius_km: float = NEIGHBO
     data = Dataset(spark, data_dir)
     stations = data.stations.select("sensor_id")
     working = data.analyzer_hours.where(F.col("quality_flag") == "ok").select("sensor_id").distinct()
-    chains = shortest_chains(stations.join(working, "sensor_id"), Neighborhood(data.stations, radius_km))
+    anchors = stations.join(working, "sensor_id")
+    chains = only_result(lambda: shortest_chains(anchors, Neighborhood(data.stations, radius_km)))
     return stations.join(chains, "sensor_id", "left")

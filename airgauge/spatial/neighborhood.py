@@ -30,7 +30,7 @@ def _block(patch_index: Column) -> Column:
     return F.shiftright(patch_index, 2)
 
 
-def _patches_in_reach(members: DataFrame, chord: float) -> DataFrame:
+def _patches_in_reach(members: DataFrame, count: int, chord: float) -> DataFrame:
     """Compare each station with the box around the stations of every patch nearby."""
     boxes = members.groupBy(F.col("patch").alias("other_patch")).agg(
         F.struct(*(F.min(f"position.{axis}").alias(axis) for axis in AXES)).alias("low"),
@@ -46,7 +46,7 @@ def _patches_in_reach(members: DataFrame, chord: float) -> DataFrame:
     nearest = length([F.greatest(*sides, F.lit(0.0)) for sides in beyond])
     farthest = length([F.least(*sides) for sides in beyond])
     return (
-        lookup_join(members.withColumns(own_block), boxes, list(own_block), at_most=2 ** len(AXES) * members.count())
+        lookup_join(members.withColumns(own_block), boxes, list(own_block), at_most=2 ** len(AXES) * count)
         .where(nearest <= chord * (1 + _MARGIN))
         .select("sensor_id", "position", "other_patch", (farthest <= chord * (1 - _MARGIN)).alias("whole"))
     )
@@ -57,7 +57,7 @@ class Neighborhood:
 
     ``members`` has each located station's ``sensor_id``, ``other_position`` and ``other_patch``, named as its
     neighbours see them. ``reach`` has each station's own ``position`` and every ``other_patch`` that may hold
-    a neighbour; the patch is ``whole`` if all its stations are such.
+    a neighbour; the patch is ``whole`` if all its stations are such. ``size`` is the number of members.
     """
 
     def __init__(self, stations: DataFrame, radius_km: float = NEIGHBOR_KM):
@@ -68,7 +68,8 @@ class Neighborhood:
         places = located(stations).select("sensor_id", position("latitude", "longitude").alias("position"))
         members = materialize(places.withColumn("patch", patch))
         self.members = members.withColumnsRenamed({"position": "other_position", "patch": "other_patch"})
-        self.reach = materialize(_patches_in_reach(members, chord))
+        self.size = members.count()
+        self.reach = materialize(_patches_in_reach(members, self.size, chord))
 
     def is_near(self) -> Column:
         """True if ``position`` and ``other_position`` are within the radius."""

@@ -4,12 +4,14 @@ import math
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 
 from airgauge.operators.components import connected_components
+from airgauge.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from airgauge.sources.schemas import STATIONS, ddl
-from airgauge.spatial import analyzer_hops, aqi_map_grid, pollution_events
+from airgauge.spatial import analyzer_hops, aqi_map_grid, calibration_chains, pollution_events
 from airgauge.spatial.neighborhood import Neighborhood
 from tests.compare import assert_matches_definition, assert_rows
 from tests.network import at, reading, station, write_network
@@ -55,6 +57,23 @@ def test_chains_through_a_scattered_network(spark, tmp_path, job):
     assert_matches_definition(job(spark, data), job, data)
 
 
+def test_a_long_chain_takes_few_passes_and_a_tie_goes_to_the_smaller_anchor(spark, tmp_path):
+    line = [station(f"s{number:03}", 0.015 * number, 0.0) for number in range(401)]
+    data = write_network(tmp_path, stations=line, analyzer_hours=map(analyzer, ["s000", "s400"]))
+    with patch.object(calibration_chains, "materialize", wraps=calibration_chains.materialize) as writes:
+        found = analyzer_hops(spark, data)
+    assert_rows(found, [(f"s{n:03}", min(n, 400 - n), "s000" if n <= 200 else "s400") for n in range(401)])
+    assert writes.call_count < 10
+
+
+def test_chains_cross_tiles_and_crowds(spark, tmp_path, configure):
+    configure({MAX_GROUP_ROWS.key: 200, MAX_BROADCAST_ROWS.key: 100})
+    crowd = [station(f"c{number:02}", 14.53 + number * 1e-6, -90.57) for number in range(70)]
+    stations = [*scattered(60, (14.5, 14.56), (-90.6, -90.54)), *crowd]
+    data = write_network(tmp_path, stations=stations, analyzer_hours=map(analyzer, ["s007", "s030"]))
+    assert_matches_definition(analyzer_hops(spark, data), analyzer_hops, data)
+
+
 def test_a_crowd_of_stations_is_not_compared_pairwise(spark, tmp_path):
     crowd = scattered(1000, (14.6, 14.6001), (-90.5, -90.4999))
     assert Neighborhood(spark.createDataFrame(crowd, ddl(STATIONS))).reach.count() <= 8 * len(crowd)
