@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airgauge.functions.columns import any_of, first_match
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "national_id", "iban", "birth_date", "address", "device")
+KINDS = (*BASE_KINDS, "national_id", "iban", "birth_date", "address", "device", "secret", "name")
 
 
 class Generator(NamedTuple):
@@ -30,6 +30,20 @@ class Generator(NamedTuple):
 _AT, _DOT = r"(?: ?[\[(](?i:at)[\])] ?| (?i:at) | @ )", r"(?: ?[\[(](?i:dot)[\])] ?| (?i:dot) |\.)"
 _STREETS = "Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Boulevard|Blvd|Court|Way"
 
+# How private keys, signed web tokens and the access keys of well-known services begin.
+_KEY_PREFIXES = ("-----BEGIN", "AIza", "AKIA", "eyJ", "ghp_", "github_pat_", "sk-", "sk_live_", "xoxb-", "xoxp-")
+_KEY_PREFIX = f"(?:{'|'.join(_KEY_PREFIXES)})"
+_KEY_CHAR = r"[\w+/!#$%&*-]"
+_MIXED_KEY = rf"(?={_KEY_CHAR}{{8}})(?={_KEY_CHAR}{{0,63}}?\d)(?={_KEY_CHAR}{{0,63}}?[A-Za-z]){_KEY_CHAR}++"
+_KEY_TAIL = r"(?:\.[\w-]{10,}+){0,2}={0,2}"
+
+# Words that stand before a person's name. After a title, a single word is a name too.
+_TITLES = ("mr", "mrs", "ms", "dr", "prof", "herr", "frau", "mme", "señor", "señora")
+_NAME_CUES = (*_TITLES, "name", "dear", "regards", "sincerely", "signed", "patient")
+_PROPER = r"\p{Lu}\p{Ll}{1,24}+"
+_FULL_NAME = rf"{_PROPER}(?:(?: \p{{Lu}}\.)?[ -]{_PROPER}){{1,2}}"
+_TITLED_NAME = rf"(?<=\b(?i:{'|'.join(_TITLES)})\.? ){_PROPER}"
+
 GENERATORS = (
     Generator(
         "email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", True, ("@",)
@@ -51,6 +65,18 @@ GENERATORS = (
     Generator("birth_date", r"\d(?<!\w\d)(?:\d{3}-\d\d-\d\d|\d?[./]\d\d?[./]\d{4})(?!\w)"),
     Generator("address", rf"\d(?<!\w\d)\d{{0,4}}+(?: [A-Z][a-z]{{1,20}}+){{1,3}} (?:{_STREETS})(?!\w)"),
     Generator("device", r"(?<![\w:-])[0-9A-Fa-f]{2}(?:[:-][0-9A-Fa-f]{2}){5}(?![\w:-])"),
+    Generator("secret", rf"(?<!{_KEY_CHAR}){_MIXED_KEY}{_KEY_TAIL}"),
+    Generator("secret", rf"(?<![\w-]){_KEY_PREFIX}[\w-]{{16,}}+{_KEY_TAIL}", triggers=_KEY_PREFIXES),
+    Generator(
+        "secret",
+        r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----[\w\s+/=\\]++-----END [A-Z ]{0,12}PRIVATE KEY-----",
+        triggers=("PRIVATE KEY",),
+    ),
+    Generator(
+        "name",
+        rf"(?=\p{{Lu}})\b(?!(?i:{'|'.join(_NAME_CUES)})\b)(?:{_FULL_NAME}|{_TITLED_NAME})\b",
+        triggers=(*_NAME_CUES, *map(str.title, _NAME_CUES), "NAME"),
+    ),
 )
 
 # Words that announce each kind, and words that announce numbers which identify nobody.
@@ -64,6 +90,8 @@ CUES = {
     "birth_date": ("born", "birth", "dob", "birthday"),
     "address": ("address", "lives at", "deliver to"),
     "device": ("mac", "device", "adapter"),
+    "secret": ("password", "passwd", "pwd", "secret", "token", "key", "apikey", "bearer"),
+    "name": _NAME_CUES,
 }
 HARMLESS_CUES = ("order", "invoice", "isbn", "version", "serial", "tracking", "part", "build", "ticket", "sku", "total")
 AMOUNT_WORDS = ("usd", "eur", "dollars", "people", "units", "km", "kg", "bytes")
@@ -113,7 +141,7 @@ def _features() -> dict[str, Column]:
     value, before, digits = F.col("value"), F.lower("before"), F.length("digits")
 
     def announced_by(cues: tuple[str, ...]) -> Column:
-        return before.rlike(rf"\b(?:{'|'.join(cues)})\b[^0-9\n]{{0,16}}$")
+        return before.rlike(rf"(?:\b|_)(?:{'|'.join(cues)})(?:\b|_)[^0-9\n]{{0,16}}$")
 
     return {
         **{f"is_{kind}": F.col("kind") == kind for kind in KINDS},
@@ -129,6 +157,7 @@ def _features() -> dict[str, Column]:
         "has_point": value.contains("."),
         "has_space": value.contains(" "),
         "common_domain": value.rlike(r"(?i)\W(?:com|org|net|edu|gov|io|uk)$"),
+        "key_prefix": value.rlike(rf"(?s)^{_KEY_PREFIX}.{{16}}"),
         "own_cue": first_match((F.col("kind") == kind, announced_by(cues)) for kind, cues in CUES.items()),
         "harmless_cue": announced_by(HARMLESS_CUES),
         "amount_follows": F.lower("after").rlike(rf"^ ?(?:{'|'.join(AMOUNT_WORDS)})\b"),

@@ -1,13 +1,15 @@
 """Made-up labelled sentences, from which a detector can learn where no annotated texts are at hand."""
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge.functions.columns import first_match
 from airgauge.llm.pii.candidates import AMOUNT_WORDS, CUES, HARMLESS_CUES, digits_of, iban_remainder, luhn_remainder
 
-# In the formats, # is a digit, % a hexadecimal digit, * a letter, ! a Luhn digit and ?? an IBAN's check digits.
-# These are personal by their look alone, unless a harmless cue announces them.
+# In the formats, # is a digit, % a hexadecimal digit, * a letter, ^ a capital, ~ any letter or digit, ! a Luhn digit
+# and ?? an IBAN's check digits. These are personal by their look alone, unless a harmless cue announces them.
 TELLING_FORMATS = {
     "email": ("***** [at] ****** [dot] ***", "****.*****(at)*****.com", "***** at ***** dot com", "**** @ *****.org"),
     "ip": ("2001:%%%:%%%%:%%%%:%%%%:%%%%:%%%:%%%%", "2001:%%%::%%%%:%%%:%%%%", "fe80::%%%%:%%%%:%%%%:%%%%"),
@@ -20,6 +22,11 @@ TELLING_FORMATS = {
     "iban": ("DE?? #### #### #### #### ##", "GB??ABCD##############", "FR?? #### #### #### #### #### ###"),
     "address": ("## M**** Street", "#### N**** H*** Road", "# O** Avenue"),
     "device": ("%%:%%:%%:%%:%%:%%", "%%-%%-%%-%%-%%-%%"),
+    "secret": (
+        *("AKIA" + 16 * "^", "AKIA" + 4 * "^^#^", "ghp_" + 36 * "~", "sk-" + 48 * "~", "xoxb-###########-" + 24 * "~"),
+        ".".join(("eyJ" + 33 * "~", "eyJ" + 60 * "~", 43 * "~")),
+        "\n".join(("-----BEGIN PRIVATE KEY-----", 64 * "~", 40 * "~", "-----END PRIVATE KEY-----")),
+    ),
 }
 
 # These are personal only after a cue of their kind.
@@ -28,6 +35,8 @@ AMBIGUOUS_FORMATS = {
     "phone": ("##########", "### ### ####", "###-####", "0###/#######", "###########"),
     "national_id": ("#########", "### ## ####"),
     "birth_date": ("19##-0#-1#", "1#.0#.19##", "#/2#/19##", "200#-1#-2#"),
+    "secret": (32 * "%", 40 * "%", "#" + 23 * "~", 20 * "~" + "/#" + 20 * "~" + "==", "^*****##$", "*******#"),
+    "name": ("^*** ^*****", "^***** ^. ^****", "^** ^****-^******", "^*****"),
 }
 
 # These never are.
@@ -37,6 +46,13 @@ HARMLESS_FORMATS = (
     *("#### #### #### ####", "AB##CDEF####GH", "XY## #### #### ####", "**** at *** dot ******", "*** at *** dot ***"),
 )
 
+_ALPHABETS = {
+    "#": string.digits,
+    "%": string.digits + "abcdef",
+    "*": string.ascii_lowercase,
+    "^": string.ascii_uppercase,
+    "~": string.ascii_letters + string.digits,
+}
 _FILLERS = ("", "we saw", "here is", "and then", "see", "it was noted that", "result:", "from the list,")
 _CONNECTORS = (" ", ": ", " is ", " no. ", " number ")
 _ENDINGS = ("", ".", " and so on.", ", thanks", " as before", "\n")
@@ -51,10 +67,9 @@ def _one_of(options: tuple[str, ...], salt: str) -> Column:
 
 
 def _filled(character: Column, place: Column) -> Column:
-    alphabets = {"#": "0123456789", "%": "0123456789abcdef", "*": "abcdefghijklmnopqrstuvwxyz"}
     cases = (
         (character == mark, F.substring(F.lit(alphabet), _draw(len(alphabet), place) + 1, 1))
-        for mark, alphabet in alphabets.items()
+        for mark, alphabet in _ALPHABETS.items()
     )
     return first_match(cases).otherwise(character)
 

@@ -75,6 +75,27 @@ def test_context_and_format_decide_what_is_redacted(spark, detector):
     assert [row.text for row in found] == [*redacted.values(), *harmless]
 
 
+def test_secrets_and_names_are_told_from_hashes_and_places(spark, detector):
+    # These keys and passwords are made up for the test and open nothing.
+    digest = hashlib.sha1(b"made up").hexdigest()
+    redacted = {
+        f'token = "{digest}" as before': 'token = "[SECRET]" as before',
+        f"export API_KEY={digest.upper()}": "export API_KEY=[SECRET]",
+        "my password is Sample42$, keep it": "my password is [SECRET], keep it",
+        f"use AKIA{'MADEUPXY' * 2} or ghp_{'MadeUp123' * 4}": "use [SECRET] or [SECRET]",
+        f"-----BEGIN RSA PRIVATE KEY-----\n{'MadeUp12' * 20}\n-----END RSA PRIVATE KEY-----": "[SECRET]",
+        "Dear Kim Sample, thanks": "Dear [NAME], thanks",
+        "my name is Zoë A. Muster and I saw Dr. Example": "my name is [NAME] and I saw Dr. [NAME]",
+    }
+    harmless = [
+        f"fixed in commit {digest}",
+        "the password is required for model XR2000plus",
+        "The name of the long river that runs past New York is well known",
+    ]
+    found = in_id_order(pii.redact(documents(spark, [*redacted, *harmless]), detector))
+    assert [row.text for row in found] == [*redacted.values(), *harmless]
+
+
 def test_unseen_examples_are_labelled_accurately(spark, detector):
     unseen = pii.labelled_examples(spark, 10_000).join(pii.labelled_examples(spark), "text", "left_anti")
     truth = unseen.select(F.xxhash64("text").alias("doc_id"), "text", "spans").collect()
