@@ -5,7 +5,8 @@ normalised and hashed, and joined with the same hashes of what the conversation'
 replies to the one that its outermost quotation comes from. Deeper levels tell what that one replied to, should it
 not quote anything itself. Any other message replies to the turn before it.
 
-Only DataFrame operations are used, and none gathers a conversation, so one may hold most of the table.
+Only DataFrame operations are used, and none gathers a conversation, so one may hold most of the table. The order
+is worked out on hashes alone. Texts are shuffled once, into their transcript, and twice only in long conversations.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airgauge.llm.corpus import numbered, text_or_empty
 from airgauge.operators.skew import lookup_join
+from airgauge.session import MAX_BROADCAST_ROWS
 from airgauge.sources.scratch import materialize, only_result
 
 # Shorter passages, such as "Thanks.", do not tell who is quoted.
@@ -100,7 +102,7 @@ def _walk(tree: DataFrame) -> DataFrame:
 
 
 def _reply_order(messages: DataFrame) -> DataFrame:
-    slim = messages.select("conversation", "turn", "key").distinct()
+    slim = messages.select("conversation", "conv_id", "turn", "key").distinct()
     order = numbered(slim, ["conversation", F.asc_nulls_last("turn"), "key"], "message")
     linked = materialize(order.join(_quoted_parents(messages, order), "message", "left"))
     message, first = F.col("message"), F.col("first")
@@ -117,7 +119,7 @@ def _reply_order(messages: DataFrame) -> DataFrame:
     )
     placed = tree.join(_walk(materialize(tree.where("branches").select("message", "parent"))), "message", "left")
     return placed.select(
-        "key",
+        *("conv_id", "key"),
         F.coalesce(F.col("size") - F.col("left"), message - first).alias("position"),
         F.coalesce("depth", message - first).alias("depth"),
         (message - first).alias("number"),
@@ -126,12 +128,28 @@ def _reply_order(messages: DataFrame) -> DataFrame:
     )
 
 
-def link_replies(conversations: DataFrame) -> DataFrame:
+def _with_parts(messages: DataFrame, places: DataFrame, part_messages: int) -> DataFrame:
+    """Add each message's ``part``. A conversation with few rows lies wholly in part 0, which needs no shuffle."""
+
+    def looked_up(rows: DataFrame) -> DataFrame:
+        later = places.where("part > 0").select("key", "part")
+        return rows.dropDuplicates(["key"]).join(later, "key", "left").withColumn("part", F.zeroifnull("part"))
+
+    sizes = messages.groupBy("conversation").count()
+    long = materialize(sizes.where(F.col("count") > part_messages).drop("count"))
+    if long.count() > MAX_BROADCAST_ROWS.of(messages.sparkSession):
+        return looked_up(messages)
+    short = messages.join(F.broadcast(long), "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    return short.unionByName(looked_up(messages.join(F.broadcast(long), "conversation", "left_semi")))
+
+
+def link_replies(conversations: DataFrame, part_messages: int = 128) -> DataFrame:
     """One row per message of ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``), without its quotations.
 
     ``number`` counts a conversation's messages from 0 by turn, and ``reply_to`` is the number of the one answered.
     ``link`` says how that is known: "quote", "nested_quote" or "order". ``position`` counts them in reply order,
     where each message is followed by all that descends from it, and ``depth`` is the distance from the first.
+    Every ``part_messages`` positions form a ``part``, and the result is partitioned by conversation and part.
 
     A passage that several messages hold is taken from the earliest. A quotation without an earlier source is
     removed but links nothing. Null texts are empty, and long ones are read whole. Null ids form one conversation,
@@ -142,22 +160,27 @@ def link_replies(conversations: DataFrame) -> DataFrame:
     null_safe = (F.isnull("conv_id"), "conv_id")
     key = F.xxhash64(*null_safe, F.isnull("turn"), "turn", F.isnull("role"), "role", "text")
     messages = messages.withColumns({"conversation": F.xxhash64(*null_safe), "key": key})
-    placed = messages.dropDuplicates(["key"]).join(only_result(lambda: _reply_order(messages)), "key")
-    structure = ("position", "number", "reply_to", "link", "depth")
-    return placed.select("conv_id", *structure, "turn", "role", _own_text(F.col("text")).alias("text"))
+    places = only_result(lambda: _reply_order(messages))
+    places = places.withColumn("part", F.expr(f"position DIV {int(part_messages)}"))
+    # A join would partition by the message, and the transcripts would have to shuffle all texts again.
+    halves = _with_parts(messages, places, part_messages).unionByName(places, allowMissingColumns=True)
+    columns = ("position", "number", "reply_to", "link", "depth", "turn", "role", "text")
+    by_message = halves.repartition("conv_id", "part").groupBy("conv_id", "part", "key")
+    placed = by_message.agg(*(F.first(name, ignorenulls=True).alias(name) for name in columns))
+    return placed.drop("key").withColumn("text", _own_text(F.col("text")))
 
 
-def transcripts(linked: DataFrame, part_messages: int = 128) -> DataFrame:
+def transcripts(linked: DataFrame) -> DataFrame:
     """Conversations from :func:`link_replies`: their ``messages`` in reply order and their ``text`` in chat markup.
 
-    A long conversation runs on in further rows, numbered by ``part``, of ``part_messages`` each. A message with no
-    words of its own is listed but not rendered, and a null role is rendered as "unknown".
+    A long conversation runs on in further rows, one for each ``part``. A message with no words of its own is listed
+    but not rendered, and a null role is rendered as "unknown".
     """
     role = F.coalesce("role", F.lit("unknown"))
     rendered = F.when(F.col("text") != "", F.concat(F.lit("<|"), role, F.lit("|>\n"), "text", F.lit("<|end|>")))
     about = F.struct("position", "number", "reply_to", "link", "depth", "turn", "role")
     entries = F.sort_array(F.collect_list(F.struct(about.alias("about"), rendered.alias("text")))).alias("entries")
-    parts = linked.groupBy("conv_id", F.expr(f"position DIV {int(part_messages)}").alias("part")).agg(entries)
+    parts = linked.groupBy("conv_id", "part").agg(entries)
     return parts.select(
         *("conv_id", "part"),
         F.size("entries").alias("n_messages"),

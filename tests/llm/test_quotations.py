@@ -56,7 +56,7 @@ def test_nulls_ties_repeats_long_texts_clashing_columns_and_no_rows(spark):
     rows = [(None, None, None, "last"), (None, 7, "user", None), *[(None, 3, "user", long)] * 2]
     rows += [(None, 9, "user", f"> {long}\nok"), (2, 0, "user", "tie"), (2, 0, "system", "tie")]
     chat = table(spark, rows, f"{MESSAGES}, key string, message string, position string")
-    parts = transcripts(link_replies(chat), part_messages=3).select("conv_id", "part", "n_messages", "text").collect()
+    parts = transcripts(link_replies(chat, part_messages=3)).select("conv_id", "part", "n_messages", "text").collect()
     assert sorted(tuple(part[1:]) for part in parts if part.conv_id is None) == [
         (0, 3, f"<|user|>\n{long}<|end|>\n<|user|>\nok<|end|>"),
         (1, 1, "<|unknown|>\nlast<|end|>"),
@@ -65,6 +65,14 @@ def test_nulls_ties_repeats_long_texts_clashing_columns_and_no_rows(spark):
     assert_rows(transcripts(link_replies(chat.limit(0))), [])
 
 
+def test_transcripts_add_no_shuffle_and_repeats_in_a_short_conversation_count_once(spark):
+    linked = link_replies(table(spark, [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, 1, None, "yes")], MESSAGES))
+    rendered = transcripts(linked)
+    before, after = (rows._jdf.queryExecution().executedPlan().toString() for rows in (linked, rendered))
+    assert after.count("Exchange hashpartitioning") == before.count("Exchange hashpartitioning")
+    assert_rows(rendered.select("n_messages", "text"), [(2, "<|user|>\nhi<|end|>\n<|unknown|>\nyes<|end|>")])
+
+
 def test_conversations_without_quotes_keep_their_turn_order(spark, sample_data):
     turns = read_table(sample_data / "sf0.01", "conversations").sort_values("turn")
     expected = ("<|" + turns.role + "|>\n" + turns.text + "<|end|>").groupby(turns.conv_id).agg("\n".join)
