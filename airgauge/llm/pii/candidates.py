@@ -139,9 +139,11 @@ def _is_valid() -> Column:
 
 def _features() -> dict[str, Column]:
     value, before, digits = F.col("value"), F.lower("before"), F.length("digits")
+    # A point after a shorter word may mark an abbreviation, such as "tel." or "prof.".
+    opens_sentence = before.rlike(r"\p{L}{5}[.!?]\s+$")
 
     def announced_by(cues: tuple[str, ...]) -> Column:
-        return before.rlike(rf"(?:\b|_)(?:{'|'.join(cues)})(?:\b|_)[^0-9\n]{{0,16}}$")
+        return ~opens_sentence & before.rlike(rf"(?:\b|_)(?:{'|'.join(cues)})(?:\b|_)[^0-9\n]{{0,16}}$")
 
     return {
         **{f"is_{kind}": F.col("kind") == kind for kind in KINDS},

@@ -36,7 +36,10 @@ AMBIGUOUS_FORMATS = {
     "national_id": ("#########", "### ## ####"),
     "birth_date": ("19##-0#-1#", "1#.0#.19##", "#/2#/19##", "200#-1#-2#"),
     "secret": (32 * "%", 40 * "%", "#" + 23 * "~", 20 * "~" + "/#" + 20 * "~" + "==", "^*****##$", "*******#"),
-    "name": ("^*** ^*****", "^***** ^. ^****", "^** ^****-^******", "^*****"),
+    "name": (
+        *("^*****", "^*** ^*****", "^***** ^. ^****", "^** ^****-^******"),
+        *("^********* ^***********", "^******* ^***** ^*********"),
+    ),
 }
 
 # These never are.

@@ -91,6 +91,8 @@ def test_secrets_and_names_are_told_from_hashes_and_places(spark, detector):
         f"fixed in commit {digest}",
         "the password is required for model XR2000plus",
         "The name of the long river that runs past New York is well known",
+        "its name was never printed in the Intercontinental Encyclopedia",
+        "we miss our dear friends.\nNew York is far",
     ]
     found = in_id_order(pii.redact(documents(spark, [*redacted, *harmless]), detector))
     assert [row.text for row in found] == [*redacted.values(), *harmless]
