@@ -150,9 +150,9 @@ def _features() -> dict[str, Column]:
         "valid": F.col("valid"),
         "length": F.length(value),
         "n_digits": digits,
-        "n_groups": F.regexp_count(value, F.lit(r"\w+")),
-        "first_group": F.length(F.regexp_extract(value, r"^\w*", 0)),
-        "last_group": F.length(F.regexp_extract(F.reverse(value), r"^\w*", 0)),
+        "n_groups": F.regexp_count(value, F.lit(r"(?U)\w+")),
+        "first_group": F.length(F.regexp_extract(value, r"(?U)^\w*", 0)),
+        "last_group": F.length(F.regexp_extract(F.reverse(value), r"(?U)^\w*", 0)),
         "first_digit": F.ascii("digits"),
         "has_brackets": value.rlike(r"[\[(]"),
         "has_hyphen": value.contains("-"),

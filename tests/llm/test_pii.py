@@ -93,6 +93,7 @@ def test_secrets_and_names_are_told_from_hashes_and_places(spark, detector):
         "The name of the long river that runs past New York is well known",
         "its name was never printed in the Intercontinental Encyclopedia",
         "we miss our dear friends.\nNew York is far",
+        "it has a name that few readers know.\nBiblioteca Politécnica",
     ]
     found = in_id_order(pii.redact(documents(spark, [*redacted, *harmless]), detector))
     assert [row.text for row in found] == [*redacted.values(), *harmless]
