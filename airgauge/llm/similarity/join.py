@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airgauge.llm.corpus import doc_order, keyed_rows, keyed_texts
 from airgauge.llm.similarity.paths import final_buckets
 from airgauge.llm.similarity.shingles import signed_sets
-from airgauge.llm.similarity.tiles import in_tiles, promising_members, verified_links
+from airgauge.llm.similarity.tiles import in_tiles, promising_members, verified_links, within_bytes
 from airgauge.operators.components import connected_components
 from airgauge.operators.skew import lookup_join
 from airgauge.sources.scratch import materialize, only_result
@@ -19,22 +19,26 @@ class JoinSettings:
     """Two documents are linked if their sets of ``shingle_words``-grams have a similarity of ``threshold`` or more.
 
     ``recall`` is the least chance of finding a link right at the threshold. Buckets of up to ``bucket_limit``
-    different sets are compared by brute force; larger ones are split or tiled, so the limit loses nothing.
+    different sets are compared by brute force; larger ones are split or tiled, so the limit loses nothing. Nor does
+    ``tile_bytes``, which is about the most text that a task compares at once.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     recall: float = 0.999
     bucket_limit: int = 1000
+    tile_bytes: int = 16 << 20
 
     def __post_init__(self):
-        if not (self.shingle_words > 0 and 0 < self.threshold <= 1 and 0 < self.recall < 1 and self.bucket_limit > 1):
+        sizes_fit = self.shingle_words > 0 and self.bucket_limit > 1 and self.tile_bytes > 0
+        if not (sizes_fit and 0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError(f"out of range: {self}")
 
 
 def _links(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     buckets = final_buckets(sets, settings.threshold, settings.recall, settings.bucket_limit)
-    wanted = materialize(promising_members(in_tiles(buckets, sets, settings.bucket_limit), settings.threshold))
+    promising = promising_members(in_tiles(buckets, sets, settings.bucket_limit), settings.threshold)
+    wanted = materialize(within_bytes(promising, settings.tile_bytes))
     places = F.collect_list(F.struct(*wanted.drop("doc_key").columns)).alias("places")
     fetched = texts.join(wanted.groupBy("doc_key").agg(places), "doc_key").dropDuplicates(["doc_key"])
     return verified_links(fetched.select("text", F.inline("places")), settings.shingle_words, settings.threshold)
@@ -45,7 +49,7 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     signed = materialize(signed_sets(texts, settings.shingle_words).dropDuplicates(["doc_key"]))
     first = F.min(F.struct(doc_order().alias("order"), "doc_key", "doc_id")).alias("first")
     alike = (F.any_value(name).alias(name) for name in ("signature", "sketch"))
-    sets = signed.groupBy("set_id").agg(F.count("*").alias("copies"), first, *alike)
+    sets = signed.groupBy("set_id").agg(F.count("*").alias("copies"), F.max("bytes").alias("bytes"), first, *alike)
     sets = materialize(sets.withColumn("doc_key", F.col("first.doc_key")))
 
     links = only_result(lambda: _links(texts, sets, settings))

@@ -5,12 +5,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from airgauge.llm.batches import Texts, list_array, offsets_of, ranges, scramble, text_slices, window_hashes
 
 SIGNATURE_TOKENS = 128
 
+_SIGNED = "doc_id long, doc_key long, bytes long, set_id long, signature array<int>, sketch binary"
+
 _PERMUTATIONS = scramble(np.arange(1, SIGNATURE_TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -37,7 +40,7 @@ def signed_sets(texts: DataFrame, width: int) -> DataFrame:
     """For each of the keyed texts, a hash of its set as ``set_id``, and the set's MinHash ``signature``.
 
     Two signatures agree at a place with a probability equal to the sets' Jaccard similarity. ``sketch`` holds one
-    byte of each place.
+    byte of each place, and ``bytes`` is the size of the text.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,10 +53,11 @@ def signed_sets(texts: DataFrame, width: int) -> DataFrame:
                 {
                     "doc_id": batch["doc_id"],
                     "doc_key": batch["doc_key"],
+                    "bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
                     "set_id": np.add.reduceat(shingles, starts).view(np.int64),
                     "signature": list_array(signatures.ravel(), np.full(len(batch), SIGNATURE_TOKENS)),
                     "sketch": [row.tobytes() for row in signatures.astype(np.uint8)],
                 }
             )
 
-    return texts.mapInArrow(sign, "doc_id long, doc_key long, set_id long, signature array<int>, sketch binary")
+    return texts.mapInArrow(sign, _SIGNED)

@@ -2,7 +2,7 @@
 
 A small bucket is one tile. A crowded one is cut into blocks, and every two blocks form a tile. A pair that shares
 several buckets belongs to the one with the lowest path, so it is verified and counted once. A tile reports only each
-set's number of links and a spanning forest.
+set's number of links and a spanning forest. Before texts are fetched, tiles of long ones are cut again by bytes.
 """
 
 from collections.abc import Iterator
@@ -39,7 +39,24 @@ def in_tiles(buckets: DataFrame, sets: DataFrame, limit: int) -> DataFrame:
         F.xxhash64("path", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
         F.signum(F.col("block") - F.col("other")).cast("byte").alias("side"),
         F.filter("buckets.path", lambda path: path < F.col("path")).alias("earlier"),
-        *("set_id", "doc_key", "copies", "sketch"),
+        *("set_id", "doc_key", "copies", "bytes", "sketch"),
+    )
+
+
+def within_bytes(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """Cut each side of a tile into pieces of half of ``tile_bytes``, and make a tile of every two that face each other.
+
+    The new tiles hold the same pairs, each once. A piece exceeds its size by less than its last text.
+    """
+    before = F.sum("bytes").over(Window.partitionBy("tile", "side").orderBy("set_id")) - F.col("bytes")
+    piece, other = F.col("piece"), F.col("other")
+    cut = members.repartition("tile").withColumn("piece", F.struct("side", F.floor(2 * before / tile_bytes).alias("n")))
+    cut = cut.withColumn("pieces", F.collect_set(piece).over(Window.partitionBy("tile")))
+    faced = cut.withColumn("other", F.explode(F.filter("pieces", lambda each: each.side == -F.col("side"))))
+    return faced.select(
+        F.xxhash64("tile", F.least(piece, other), F.greatest(piece, other)).alias("tile"),
+        F.when(piece < other, -1).when(piece > other, 1).otherwise(0).cast("byte").alias("side"),
+        *members.drop("tile", "side", "bytes").columns,
     )
 
 

@@ -2,12 +2,15 @@
 
 import random
 import re
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
 from airgauge.llm import queries
 from airgauge.llm.similarity import JoinSettings, drop_near_duplicates, similarity_classes
 from airgauge.llm.similarity.paths import expected_recall
+from airgauge.llm.similarity.tiles import within_bytes
 from tests.compare import assert_rows, read_table
 from tests.llm.texts import ODD_TEXTS, documents, prose, table, words
 
@@ -34,7 +37,8 @@ def test_the_sample_has_exactly_the_links_of_brute_force(spark, sample_data):
     assert_rows(queries.near_duplicate_classes(spark, str(sample_data / "sf0.001")), brute_force(texts))
 
 
-def test_crowds_chains_and_odd_texts_when_buckets_are_split_and_tiled(spark):
+@pytest.mark.parametrize("tile_bytes", [JoinSettings.tile_bytes, 5000])
+def test_crowds_chains_and_odd_texts_when_buckets_are_split_and_tiled(spark, tile_bytes):
     chain, long = words(140, "chain"), prose(40_000, "long")
     texts = [
         *ODD_TEXTS,
@@ -46,7 +50,25 @@ def test_crowds_chains_and_odd_texts_when_buckets_are_split_and_tiled(spark):
     ]
     expected = [*brute_force(texts), (len(texts), len(texts), 1, 2, True), (len(texts) + 1, len(texts), 1, 2, False)]
     docs = documents(spark, [*texts, long, f"start {long}"])
-    assert_rows(similarity_classes(docs, JoinSettings(bucket_limit=16)), expected)
+    assert_rows(similarity_classes(docs, JoinSettings(bucket_limit=16, tile_bytes=tile_bytes)), expected)
+
+
+def test_tiles_of_long_texts_are_cut_to_size_and_keep_each_pair_once(spark):
+    def by_tile(rows):
+        tiles = defaultdict(list)
+        for tile, side, set_id, *_ in rows:
+            tiles[tile].append((set_id, side))
+        return [sorted(members) for members in tiles.values()]
+
+    def pairs(rows):
+        together = (pair for tile in by_tile(rows) for pair in combinations(tile, 2))
+        return sorted((a, b) for (a, side), (b, other_side) in together if side == -other_side)
+
+    sizes = [0, 0, *random.Random(0).choices(range(300), k=88)]
+    rows = [(int(n >= 40), 0 if n < 40 else (-1) ** n, n, size) for n, size in enumerate(sizes)]
+    cut = within_bytes(table(spark, rows, "tile long, side byte, set_id long, bytes long"), 1000).collect()
+    assert pairs(cut) == pairs(rows)
+    assert max(sum(sizes[set_id] for set_id, _ in tile) for tile in by_tile(cut)) < 1000 + 2 * max(sizes)
 
 
 def test_one_row_of_each_class_stays_and_null_ids_rank_last(spark):
