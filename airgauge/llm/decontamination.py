@@ -2,11 +2,12 @@
 
 Items and documents become templates (see ``templates``), and their windows of tokens are joined by hash. Matches
 with one offset between document and item form an alignment, which binds each slot value of the item to one of the
-document. A re-parameterised question renames consistently: if Tom becomes Ann, he does so everywhere. Alignments
+document. A re-parameterised question renames consistently: Tom, once Ann, is Ann everywhere. Alignments
 that do not are discarded, and the rest decide how much of the item the document holds.
 
-A bit table of fixed size drops nearly all windows that cannot match before they become rows, so the corpus is read
-once and only likely matches are shuffled.
+A Bloom filter of bounded size drops nearly all windows that cannot match before they become rows, so the corpus is
+read once and only likely matches are shuffled. Equal texts take part as one, on both sides, so copies of a document
+are never paired with copies of an item.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,14 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgauge.llm.batches import list_array, ranges, text_slices, window_hashes
-from airgauge.llm.corpus import keyed_rows, keyed_texts, text_or_empty
+from airgauge.llm.bloom import BloomFilter
+from airgauge.llm.corpus import text_or_empty
 from airgauge.llm.templates import NUMBER, WORD, Template, canonical_views
 from airgauge.operators.skew import lookup_join
 from airgauge.sources.scratch import materialize, only_result
 
-# The bit table takes 8 MB. With a larger benchmark more windows pass it and go on to the exact join.
-_FILTER_BITS = 1 << 26
-
 _WINDOWS = "key long, view int, window long, position int, tokens int, values array<long>, kinds array<byte>"
 
 
@@ -76,6 +75,14 @@ class _Windows:
         )
 
 
+def _text_key() -> Column:
+    return F.xxhash64(text_or_empty())
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select(_text_key().alias("key"), text_or_empty().alias("text"))
+
+
 def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[_Windows]:
     for batch in text_slices(batches):
         for view, template in enumerate(canonical_views(batch["text"])):
@@ -89,36 +96,22 @@ def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
             for width in range(min(settings.min_item_tokens, settings.window), settings.window + 1):
                 yield windows.rows(np.flatnonzero(widths == width), windows.hashes(width), width)
 
-    items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
-    items = items.withColumn("key", F.xxhash64("item_id", "text"))
-    windows = items.mapInArrow(all_windows, _WINDOWS).join(items.select("key", "item_id"), "key")
+    windows = _texts(benchmark).distinct().mapInArrow(all_windows, _WINDOWS)
     return windows.withColumnsRenamed({name: f"item_{name}" for name in ("key", "position", "tokens", "values")})
 
 
-def _bit_table(windows: DataFrame) -> np.ndarray:
-    """One bit per value of the windows' low bits, gathered as at most one row per 64 bits of the table."""
-    bit = F.pmod("window", F.lit(_FILTER_BITS))
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    words = windows.groupBy(F.shiftright(bit, 6).alias("place")).agg(F.bit_or(flag).alias("bits")).toArrow()
-    table = np.zeros(_FILTER_BITS // 64, "<i8")
-    table[words["place"].to_numpy()] = words["bits"].to_numpy()
-    return table.view(np.uint8)
-
-
 def _likely_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
     widths: Sequence[int] = item_windows.agg(F.collect_set(F.size("kinds"))).first()[0]
-    table = docs.sparkSession.sparkContext.broadcast(_bit_table(item_windows))
+    known = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(item_windows, "window"))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in _views(batches):
             for width in widths:
                 hashes = windows.hashes(width)
-                found = table.value.take((hashes & (_FILTER_BITS - 1)) >> 3)
-                starts = np.flatnonzero(found)
-                yield windows.rows(starts[(found[starts] >> (hashes[starts] & 7)) & 1 == 1], hashes, width)
+                yield windows.rows(known.value.passing(hashes), hashes, width)
 
-    texts = keyed_texts(docs).select(F.col("doc_key").alias("key"), "text")
-    return texts.mapInArrow(probe, _WINDOWS).drop("tokens", "kinds").withColumnRenamed("key", "doc_key")
+    likely = _texts(docs).mapInArrow(probe, _WINDOWS).drop("tokens", "kinds")
+    return materialize(likely.withColumnRenamed("key", "text_key").distinct())
 
 
 def _consistency(slots: Column) -> Column:
@@ -138,7 +131,7 @@ def _consistency(slots: Column) -> Column:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    """One row for each item that a document holds."""
+    """One row for each item's text that a document's text holds."""
     items = materialize(_item_windows(benchmark, settings))
     hits = lookup_join(_likely_windows(docs, items), items, ["view", "window"])
     tokens = F.arrays_zip(F.col("kinds").alias("kind"), F.col("item_values").alias("was"), F.col("values").alias("now"))
@@ -146,7 +139,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) ->
     # A window that is mostly slots, such as a row of a table, says nothing unless its values agree too.
     hits = hits.where((3 * F.size("slots") < 2 * F.size("kinds")) | (F.col("values") == F.col("item_values")))
 
-    pair = ["doc_key", "item_key", "item_id", "view", "item_tokens"]
+    pair = ["text_key", "item_key", "view", "item_tokens"]
     covered = F.sequence("item_position", F.col("item_position") + F.size("kinds") - 1)
     alignments = hits.groupBy(*pair, F.col("position") - F.col("item_position")).agg(
         F.array_distinct(F.flatten(F.collect_set(covered))).alias("covered"),
@@ -168,8 +161,14 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) ->
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     best = F.max(F.struct("coverage", "verbatim", "matched_tokens", "slot_consistency")).alias("best")
-    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    return only_result(lambda: _matches(docs, benchmark, settings).groupBy("doc_key").agg(item_ids, best))
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("item_ids")
+
+    def by_text() -> DataFrame:
+        ids = materialize(benchmark.groupBy(_text_key().alias("item_key")).agg(F.collect_set("item_id").alias("ids")))
+        named = lookup_join(_matches(docs, benchmark, settings), ids, ["item_key"])
+        return named.groupBy("text_key").agg(item_ids, best)
+
+    return only_result(by_text)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
@@ -183,7 +182,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSet
     listed. Other columns are ignored. An empty benchmark leaves all documents clean, and no documents give no rows.
     """
     found = _contaminated(docs, benchmark, settings)
-    return lookup_join(keyed_texts(docs).drop("text"), found, ["doc_key"], "left").select(
+    keyed = docs.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"))
+    return lookup_join(keyed, found, ["text_key"], "left").select(
         "doc_id",
         F.col("best").isNotNull().alias("contaminated"),
         F.zeroifnull("best.coverage").alias("coverage"),
@@ -196,5 +196,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSet
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`find_contamination` finds clean."""
-    found = _contaminated(docs, benchmark, settings).select("doc_key", F.lit(True).alias("contaminated"))
-    return lookup_join(keyed_rows(docs), found, ["doc_key"], "left").where("contaminated IS NULL").select("row.*")
+    found = _contaminated(docs, benchmark, settings).select("text_key", F.lit(True).alias("contaminated"))
+    keyed = docs.select(_text_key().alias("text_key"), F.struct("*").alias("row"))
+    return lookup_join(keyed, found, ["text_key"], "left").where("contaminated IS NULL").select("row.*")

@@ -47,6 +47,12 @@ def test_odd_items_and_a_leak_at_the_end_of_a_very_long_text(spark):
     assert [row[:2] for row in found] == [(True, [1, 2]), (True, []), *[(False, [])] * 8]
 
 
+def test_many_copies_of_a_document_meet_many_copies_of_an_item(spark):
+    items = benchmark(spark, *enumerate([ITEM] * 5000))
+    found = find_contamination(documents(spark, [f"Here it is. {ITEM}"] * 5000), items)
+    assert_rows(found.selectExpr("size(item_ids) AS items").groupBy("items").count(), [(5000, 5000)])
+
+
 def test_an_empty_benchmark_leaves_everything(spark):
     assert_rows(drop_contaminated(documents(spark, [ITEM, None]), benchmark(spark)), [(0, ITEM), (1, None)])
 
