@@ -12,6 +12,9 @@ from airgauge.llm.corpus import keyed_texts, text_or_empty
 from airgauge.llm.pii.boosting import Tree, fit_calibration, fit_trees, logistic
 from airgauge.llm.pii.candidates import BASE_KINDS, KINDS, propose
 
+# Finding a place in a string means walking up to it, so texts are cut into chunks of this length for redaction.
+_CHUNK_CHARS = 256
+
 
 class Detector(NamedTuple):
     """Boosted trees, the line that calibrates their sum, and the probability from which each kind is redacted."""
@@ -66,6 +69,7 @@ def fit_detector(
 
 
 def _with_spans(docs: DataFrame, detector: Detector) -> DataFrame:
+    """The keyed texts with their ``spans``, and for each span how far those before it have ``reached``."""
     texts = keyed_texts(docs)
     base = F.col("base")
     scored = propose(texts).withColumn("probability", F.when(base, 1.0).otherwise(detector.probability()))
@@ -77,8 +81,8 @@ def _with_spans(docs: DataFrame, detector: Detector) -> DataFrame:
     selected = judged.withColumn("reached", reached).where("accepted AND (base OR end > reached)")
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("rank")
     span = F.struct("kind", "start", "end", "base", "probability").alias("span")
-    ordered = F.sort_array(F.collect_list(F.struct("start", rank, span)))["span"]
-    found = selected.groupBy("doc_key").agg(ordered.alias("spans"))
+    ordered = F.sort_array(F.collect_list(F.struct("start", rank, span, "reached")))
+    found = selected.groupBy("doc_key").agg(ordered["span"].alias("spans"), ordered["reached"].alias("reached"))
     return texts.join(found, "doc_key", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -95,23 +99,31 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     return _with_spans(docs, detector).select("doc_id", "spans")
 
 
+def _between(chunks: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` up to ``end`` of the text that was cut into ``chunks``."""
+    skipped, length = (start % _CHUNK_CHARS).cast("int"), (end - start).cast("int")
+    first, count = F.floor(start / _CHUNK_CHARS) + 1, F.ceil((skipped + length) / _CHUNK_CHARS)
+    return F.substring(F.array_join(F.slice(chunks, first.cast("int"), count.cast("int")), ""), skipped + 1, length)
+
+
 def redact(docs: DataFrame, detector: Detector) -> DataFrame:
     """Like :func:`find_personal_data`, with the ``text`` in which a tag such as ``[EMAIL]`` stands for each span.
 
-    Spans that overlap share the tag of the first. A null text becomes the empty one.
+    Spans that overlap share the tag of the first, or of the widest if they start together. A null text becomes the
+    empty one. The time grows with the length of a text, however many spans it has.
     """
-
-    def append(done: Column, span: Column) -> Column:
-        plain = F.substring("text", (done.at + 1).cast("int"), (span.start - done.at).cast("int"))
-        more = F.when(span.start >= done.at, F.concat(plain, F.lit("["), F.upper(span.kind), F.lit("]"))).otherwise("")
-        return F.struct(F.concat(done.text, more).alias("text"), F.greatest(done.at, span.end).alias("at"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done.text, F.substr("text", (done.at + 1).cast("int")))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    redacted = F.aggregate("spans", nothing, append, finish)
-    return _with_spans(docs, detector).select("doc_id", redacted.alias("text"), "spans")
+    chunks = F.col("chunks")
+
+    def tagged(span: Column, reached: Column) -> Column:
+        tag = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
+        return F.when(span.start >= reached, F.concat(_between(chunks, reached, span.start), tag))
+
+    # As the output of a generator, the chunks are made once per text and not once per span.
+    cut = F.explode(F.array(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)))
+    rest = F.substr("text", (F.array_max("spans.end") + 1).cast("int"))
+    redacted = F.concat(F.array_join(F.zip_with("spans", "reached", tagged), ""), rest)
+    chunked = _with_spans(docs, detector).withColumn("chunks", cut)
+    return chunked.select("doc_id", F.coalesce(redacted, "text").alias("text"), "spans")
 
 
 def span_digest(found: DataFrame) -> DataFrame:

@@ -113,6 +113,12 @@ def test_very_long_runs_need_neither_stack_nor_quadratic_time(spark, detector):
     assert [row.spans for row in in_id_order(found)] == [f"email:{len(text) - 15}:{len(text)}" for text in texts]
 
 
+def test_a_very_long_text_full_of_spans_is_redacted_whole(spark, detector):
+    gaps = [f" {'é😀' * (number % 300)}\n" for number in range(10_000)]
+    [found] = pii.redact(documents(spark, ["kim@example.org".join(["", *gaps, ""])]), detector).collect()
+    assert found.text.split("[EMAIL]") == ["", *gaps, ""]
+
+
 def test_nulls_repeats_clashing_columns_and_no_rows(spark, detector):
     rows = [(1, "a@b.cd", "x"), (1, "a@b.cd", "y"), (1, " 1.2.3.4", None), (None, "a@b.cd", "x"), (2, None, "x")]
     docs = table(spark, rows, "doc_id long, text string, spans string")
