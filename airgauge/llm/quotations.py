@@ -20,6 +20,8 @@ from airgauge.sources.scratch import materialize, only_result
 # Shorter passages, such as "Thanks.", do not tell who is quoted.
 MIN_PASSAGE_CHARS = 12
 
+_END_OF_TURN = "<|end|>"
+
 _FENCED_CODE = r"^```(?s:.*?)^```"
 _QUOTE_MARKS = r"^(?:[ \t]*+>)++"
 _ATTRIBUTION = r"^.{0,200}?\b(?:wrote|writes|said|schrieb[^:\n]{0,80}|a écrit|escribió) ?:\s*\n"
@@ -170,20 +172,39 @@ def link_replies(conversations: DataFrame, part_messages: int = 128) -> DataFram
     return placed.drop("key").withColumn("text", _own_text(F.col("text")))
 
 
+def _harmless(words: Column) -> Column:
+    """The words with a space inside anything that looks like chat markup, so that no message can forge a turn."""
+    return F.replace(words, F.lit("<|"), F.lit("< |"))
+
+
 def transcripts(linked: DataFrame) -> DataFrame:
     """Conversations from :func:`link_replies`: their ``messages`` in reply order and their ``text`` in chat markup.
 
-    A long conversation runs on in further rows, one for each ``part``. A message with no words of its own is listed
-    but not rendered, and a null role is rendered as "unknown".
+    Each message's words lie in ``text`` from its ``start`` up to its ``end``, in code points from 0, which lets a
+    trainer mask roles. A long conversation runs on in further rows, one for each ``part``. A message with no words of
+    its own is listed without a place and not rendered, a null role is rendered as "unknown", and ``<|`` in a role or
+    a message becomes ``< |``.
     """
-    role = F.coalesce("role", F.lit("unknown"))
-    rendered = F.when(F.col("text") != "", F.concat(F.lit("<|"), role, F.lit("|>\n"), "text", F.lit("<|end|>")))
-    about = F.struct("position", "number", "reply_to", "link", "depth", "turn", "role")
-    entries = F.sort_array(F.collect_list(F.struct(about.alias("about"), rendered.alias("text")))).alias("entries")
-    parts = linked.groupBy("conv_id", "part").agg(entries)
+    opening = F.concat(F.lit("<|"), _harmless(F.coalesce("role", F.lit("unknown"))), F.lit("|>\n"))
+    rendered = F.when(F.col("text") != "", F.concat(opening, "text", F.lit(_END_OF_TURN)))
+    turns = linked.withColumn("text", _harmless(F.col("text"))).withColumn("rendered", rendered)
+    entry = F.struct(
+        F.struct("position", "number", "reply_to", "link", "depth", "turn", "role").alias("about"),
+        F.length(opening).alias("opening"),
+        F.length("rendered").alias("length"),
+        "rendered",
+    )
+
+    def placed(each: Column, index: Column) -> Column:
+        earlier = F.slice("entries.length", 1, index)
+        before = F.aggregate(earlier, F.lit(0), lambda total, length: total + F.coalesce(length + 1, F.lit(0)))
+        start = F.when(each["length"].isNotNull(), before + each["opening"])
+        return each["about"].withField("start", start).withField("end", before + each["length"] - len(_END_OF_TURN))
+
+    parts = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return parts.select(
         *("conv_id", "part"),
         F.size("entries").alias("n_messages"),
-        F.col("entries.about").alias("messages"),
-        F.array_join("entries.text", "\n").alias("text"),
+        F.transform("entries", placed).alias("messages"),
+        F.array_join("entries.rendered", "\n").alias("text"),
     )
