@@ -1,12 +1,14 @@
 """Stripping a page's markup, which leaves one line per block of text and blank lines where the layout moves on.
 
-Menus, forms and the like leave only blank lines. End tags may be missing or stray.
+Menus, forms and the like leave only blank lines, unless a form holds the whole page with its menu or article. End tags
+may be missing or stray.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -17,18 +19,23 @@ _BLOCKS = _BOXES | set(
     "summary table td th tr ul".split()
 )
 _ENDED_BY_THEIR_LIKE = set("a dd dt li option td th tr".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _NEVER_TEXT = set(
     "aside audio button canvas dialog footer iframe menu nav noscript object script select style svg template "
     "textarea title video".split()
 )
 
-# Words in a class, id or role that mark the furniture around an article.
+# Words in a class, id or role that mark the furniture around an article, and the words that they may be joined to.
 _FURNITURE = re.compile(
-    r"(?<![a-z])(ads?|advert[a-z]*|alert|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo"
-    r"|cookies?|copyright|dialog|disqus|foot|footer|gdpr|menu|modal|nav|navbar|navigation|newsletter|notice|pager"
+    r"(?<![a-z])(bottom|left|main|page|post|reader|right|site|top|user)?"
+    r"(ads?|adsbygoogle|advert[a-z]*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
+    r"|cookies?|copyright|dialog|disqus|foot|footer|gdpr|menu|modal|nav|navigation|newsletter|notice|pager"
     r"|pagination|popup|promo|related|replies|reply|share|sharing|side|sidebar|signup|social|sponsor[a-z]*"
-    r"|subscribe|toolbar|topbar|widget)(?![a-z])"
+    r"|subscribe|toolbar|topbar|widget)"
+    r"(area|banner|bar|block|box|container|form|links|list|notice|posts|section|slot|unit|wrap|wrapper)?(?![a-z])"
 )
+# Names such as "has-sidebar" or "category-social" tell something about an element, but not what it is.
+_DESCRIPTION = re.compile(r"(?<![a-z])(has|with|without|no)[-_]\S*|(?<!\S)(category|tag|topic)[-_]\S*|content-sidebar")
 _HEADER = re.compile(r"(?<![a-z])(header|logo|masthead|banner)(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
@@ -49,6 +56,7 @@ class Element:
     in_main: bool = False
     in_link: bool = False
     in_header: bool = False
+    in_code: bool = False
     hidden: bool = False
     furniture: bool = False
     wraps_content: bool = False
@@ -56,7 +64,9 @@ class Element:
 
     @property
     def in_headline(self) -> bool:
-        """Whether it lies in a top heading other than that of the site's header."""
+        """Whether it lies in a top heading other than that of the site's header, or in one of an article's header."""
+        if self.in_header and self.article is not None and not self.article.in_header:
+            return self.block.tag in ("h1", "h2")
         return self.block.tag == "h1" and (not self.in_header or self.in_main or self.article is not None)
 
 
@@ -69,6 +79,13 @@ class Line(NamedTuple):
     element: Element
 
 
+@lru_cache(maxsize=4096)
+def _meaning(names: str) -> tuple[bool, bool]:
+    """Whether an element's class, id and role call it a header, and whether they call it furniture."""
+    words = _DESCRIPTION.sub("", _CAMEL_HUMP.sub("-", names).lower())
+    return bool(_HEADER.search(words)), bool(_FURNITURE.search(words))
+
+
 class _Page(HTMLParser):
     """Collects the pieces of text of each block, after the element that opened (1) or closed (2) before it."""
 
@@ -76,7 +93,7 @@ class _Page(HTMLParser):
         super().__init__()
         root = Element()
         root.block = root.box = root
-        self.elements, self._open, self._open_tags = [root], [root], Counter()
+        self.elements, self._open, self._open_tags, self._form = [root], [root], Counter(), root
         self.blocks: list[tuple[Element, int, list[tuple[str, Element]]]] = [(root, 0, [])]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -106,9 +123,15 @@ class _Page(HTMLParser):
 
     def _element(self, tag: str, attrs: dict[str, str]) -> Element:
         parent = self._open[-1]
-        naming = () if tag in ("html", "body") else ("class", "id", "role")
+        # Ids of headings are made from their words, and classes inside code name its syntax.
+        if tag in ("html", "body") or parent.in_code:
+            naming = ()
+        elif tag in _HEADINGS or (tag == "section" and attrs.get("id", "").count("-") > 2):
+            naming = ("class", "role")
+        else:
+            naming = ("class", "id", "role")
         names = " ".join(attrs[name] for name in naming if name in attrs)
-        words = _CAMEL_HUMP.sub(" ", names).lower()
+        names_header, names_furniture = _meaning(names)
         is_main = tag == "main" or attrs.get("role") == "main"
         new = Element(tag, attrs.get("class") or names, parent)
         new.block = new if tag in _BLOCKS else parent.block
@@ -116,19 +139,35 @@ class _Page(HTMLParser):
         new.article = parent.article or (new if tag == "article" else None)
         new.in_main = parent.in_main or is_main
         new.in_link = parent.in_link or (tag == "a" and "href" in attrs)
-        is_header = tag == "header" or (tag == "div" and bool(_HEADER.search(words)))
+        is_header = tag == "header" or (tag == "div" and names_header)
         new.in_header = (parent.in_header or is_header) and not is_main
         is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
         new.hidden = parent.hidden or tag in _NEVER_TEXT or is_hidden
-        new.furniture = tag == "form" or bool(_FURNITURE.search(words))
-        new.wraps_content = is_main or (new.in_headline and not new.hidden)
+        new.furniture = tag == "form" or names_furniture
+        new.in_code = parent.in_code or tag in ("pre", "code")
+        new.wraps_content = is_main
+        if tag in ("article", "nav") and self._open_tags["form"]:
+            self._form.furniture = False
+        if tag == "form":
+            self._form = new
         if tag in _BLOCKS and parent.block.tag == "td" and parent.table:
             parent.table.lays_out = True
         return new
 
+    def _headlines(self) -> list[Element]:
+        """The top headings with the fewest elements around them that are named as furniture."""
+        around = {None: 0}
+        for element in self.elements:
+            around[element] = around[element.parent] + element.furniture
+        headings = [each for each in self.elements if each.block is each and each.in_headline and not each.hidden]
+        fewest = min((around[heading] for heading in headings), default=0)
+        return [heading for heading in headings if around[heading] == fewest]
+
     def finish(self) -> None:
         """Settle what depends on later markup. What wraps the headline is no furniture, whatever its name."""
         self.close()
+        for headline in self._headlines():
+            headline.wraps_content = True
         for element in self.elements[:0:-1]:
             element.parent.wraps_content |= element.wraps_content
         for element in self.elements[1:]:

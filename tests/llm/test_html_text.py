@@ -36,6 +36,20 @@ LAYOUTS = {
         <div><p>{OTHER}</p></div><div>Imprint</div>""",
     "comments in the article's box": f"""<div class=post><h1>Title</h1><p>{A}<p>Ok<p>{B}<p>{C}<h3>3 Comments</h3>
         <p>{OTHER}<p>{OTHER}</div>""",
+    "classes that only describe the article": f"""<div class=t><h1>Title</h1></div>
+        <div class="text has-comments category-social layout--with-sidebar"><p>{A}<p>Ok<p>{B}<p>{C}</div>
+        <div class="comments is-open"><p>{OTHER * 20}</div>""",
+    "a lesser headline inside a form": f"""<form><nav>{MENU}</nav><div class=c><h2>Title</h2><p>{A}<p>Ok<p>{B}<p>{C}
+        </div><footer>{OTHER}</footer></form>""",
+    "a lesser headline in the article's header": f"""<header><h1>Site</h1></header><article><header><h2>Title</h2>
+        By us</header><p>{A}<p>Ok<p>{B}<p>{C}</article>""",
+    "top headings in the furniture": f"""<div class=sidebar><h1>About</h1><p>{OTHER * 9}</div><div class=c><h1>Title</h1>
+        <p>{A}<div class=promo><h1>Buy</h1><p>{OTHER}</div><p>Ok<p>{B}<p>{C}</div>
+        <div id=comments><h1>Opinions</h1><p>{OTHER * 20}</div>""",
+    "ids made from headings": f"""<article><h1>Title</h1><p>{A}<section id=side-effects-of-the-drug><h2 id=social>Ok</h2>
+        <p>{B}</section><p>{C}</article>""",
+    "names written as one word": f"""<div class=c><h1>Title</h1><p>{A}<p class=adsbygoogle>{OTHER}<p>Ok<p>{B}<p>{C}
+        <div class=sharebar><p>{OTHER}</div><ol class=usercomments><li>{OTHER}<li>{OTHER}</ol></div>""",
 }
 
 
@@ -55,6 +69,11 @@ def test_references_are_decoded_and_inline_markup_does_not_split_words():
     assert main_text(page) == "Café & tea <b> 😀 see"
 
 
+def test_highlighted_code_keeps_its_comments():
+    page = f"<article><p>{A}<pre>x = 1 <span class='token comment'># one</span></pre></article>"
+    assert main_text(page) == f"{A}\nx = 1 # one"
+
+
 def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text("<article>" + f"<p>{C}" * 20_000) == "\n".join([C] * 20_000)
     assert main_text("<div><b>" * 20_000 + A + "</i>" * 20_000) == A
