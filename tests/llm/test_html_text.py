@@ -43,11 +43,11 @@ LAYOUTS = {
         </div><footer>{OTHER}</footer></form>""",
     "a lesser headline in the article's header": f"""<header><h1>Site</h1></header><article><header><h2>Title</h2>
         By us</header><p>{A}<p>Ok<p>{B}<p>{C}</article>""",
-    "top headings in the furniture": f"""<div class=sidebar><h1>About</h1><p>{OTHER * 9}</div><div class=c><h1>Title</h1>
-        <p>{A}<div class=promo><h1>Buy</h1><p>{OTHER}</div><p>Ok<p>{B}<p>{C}</div>
+    "top headings in the furniture": f"""<div class=sidebar><h1>About</h1><p>{OTHER * 9}</div>
+        <div class=c><h1>Title</h1><p>{A}<div class=promo><h1>Buy</h1><p>{OTHER}</div><p>Ok<p>{B}<p>{C}</div>
         <div id=comments><h1>Opinions</h1><p>{OTHER * 20}</div>""",
-    "ids made from headings": f"""<article><h1>Title</h1><p>{A}<section id=side-effects-of-the-drug><h2 id=social>Ok</h2>
-        <p>{B}</section><p>{C}</article>""",
+    "ids made from headings": f"""<article><h1>Title</h1><p>{A}<section id=side-effects-of-the-drug>
+        <h2 id=social>Ok</h2><p>{B}</section><p>{C}</article>""",
     "names written as one word": f"""<div class=c><h1>Title</h1><p>{A}<p class=adsbygoogle>{OTHER}<p>Ok<p>{B}<p>{C}
         <div class=sharebar><p>{OTHER}</div><ol class=usercomments><li>{OTHER}<li>{OTHER}</ol></div>""",
 }
