@@ -1,4 +1,4 @@
-"""One block of text against the templates: rank them by conditional compression, then compare the winners' wording."""
+"""One block of text against the templates: rank them by conditional compression, then compare their wording."""
 
 import re
 from collections.abc import Iterator, Sequence
@@ -8,19 +8,19 @@ import zstandard
 
 from airgauge.llm.licenses.wordings import Template
 
-# A template wins if, as a dictionary, it saves this many bytes for each of its own.
-MIN_SAVING = 0.2
-
 # Templates of fewer words must match exactly. Longer ones may differ, as they do in the names of copyright holders.
 EXACT_BELOW_WORDS = 20
 MIN_SIMILARITY = 0.85
 
-_WORD = re.compile(r"[^\W\d_]+|\d+")
+# "CC0" is one word: without its zero, which is a filler elsewhere, it would stand for any Creative Commons license.
+_WORD = re.compile(r"[Cc][Cc][ -]?0(?!\d)|[^\W\d_]+|\d+")
 _FILLERS = frozenset("0 a an gnu of terms the v version".split())
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "https": "http", "noderivs": "noderivatives"} | {
     f"{name}v": name for name in ("gpl", "lgpl", "agpl")
 }
+_SPELLINGS |= {"cc 0": "cc0", "cc-0": "cc0"}
 _NEGATIONS = frozenset("neither never no nor not".split())
+_SENTENCE_END = re.compile(r"[.!?][\"')]?\s|\n\s*\n")
 
 # If one of these words is added or left out, the terms are no longer the license's own.
 _DECISIVE = _NEGATIONS | frozenset("commercial except may must non only prohibited shall unless without".split())
@@ -32,6 +32,17 @@ def normal_words(text: str) -> list[tuple[str, int, int]]:
     return [(_SPELLINGS.get(word, word), *match.span()) for word, match in found if word not in _FILLERS]
 
 
+def negated_places(text: str, words: Sequence[tuple[str, int, int]]) -> list[int]:
+    """The places among a text's ``words`` that lie one or two words after a negation in the same sentence."""
+    return [
+        place
+        for negation, (word, _, end) in enumerate(words)
+        if word in _NEGATIONS
+        for place in range(negation + 1, min(negation + 3, len(words)))
+        if not _SENTENCE_END.search(text, end, words[place][1])
+    ]
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
@@ -85,27 +96,32 @@ class Matcher:
     def __init__(self, templates: Sequence[Template]):
         self._templates = templates
         self._wordings = [[word for word, _, _ in normal_words(template.text)] for template in templates]
-        self._compressors = [(_compressor(data), len(data)) for data in map(_as_bytes, self._wordings)]
+        self._compressors = [_compressor(_as_bytes(wording)) for wording in self._wordings]
         self._unaided = _compressor(b"")
 
-    def winners(self, words: Sequence[str]) -> list[tuple[int, int]]:
-        """The bytes saved by each template that saves enough, and its number, the greatest saving first."""
+    def ranking(self, words: Sequence[str]) -> list[tuple[int, int]]:
+        """The bytes saved by each template, and its number, the greatest saving first."""
         block = _as_bytes(words) + bytes(8)
         unaided = len(self._unaided.compress(block))
-        savings = ((unaided - len(compressor.compress(block)), size) for compressor, size in self._compressors)
-        found = ((saved, number) for number, (saved, size) in enumerate(savings) if saved >= MIN_SAVING * size)
-        return sorted(found, reverse=True)
+        savings = (unaided - len(compressor.compress(block)) for compressor in self._compressors)
+        return sorted(((saved, number) for number, saved in enumerate(savings)), reverse=True)
 
     def findings(self, words: list[str]) -> Iterator[dict]:
-        """Every place at which a winner's wording is confirmed. A short notice right after a negation is none."""
-        vocabulary = set(words)
-        for rank, (saved, number) in enumerate(self.winners(words), 1):
-            wording, template, unclaimed = self._wordings[number], self._templates[number], list(words)
-            if sum(word in vocabulary for word in wording) < MIN_SIMILARITY * len(wording):
+        """Every place at which a template's wording is confirmed.
+
+        The saving only ranks, since that of a one-line notice is within the compressor's noise. A template is passed
+        over only if the block has too few of its words to reach ``MIN_SIMILARITY``.
+        """
+        is_present = set(words).__contains__
+        possible = [sum(map(is_present, wording)) >= MIN_SIMILARITY * len(wording) for wording in self._wordings]
+        if not any(possible):
+            return
+        for rank, (saved, number) in enumerate(self.ranking(words), 1):
+            if not possible[number]:
                 continue
+            wording, template, unclaimed = self._wordings[number], self._templates[number], list(words)
             while found := _compare(wording, unclaimed):
                 first, end = found["first_word"], found["last_word"] + 1
                 unclaimed[first:end] = [None] * (end - first)
-                if len(wording) >= EXACT_BELOW_WORDS or _NEGATIONS.isdisjoint(words[max(0, first - 2) : first]):
-                    named = {"license": template.license, "category": template.category}
-                    yield found | named | {"rank": rank, "saved": saved}
+                named = {"license": template.license, "category": template.category}
+                yield found | named | {"is_short": len(wording) < EXACT_BELOW_WORDS, "rank": rank, "saved": saved}

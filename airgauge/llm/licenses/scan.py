@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from airgauge.llm.batches import text_slices
 from airgauge.llm.corpus import keyed_texts
-from airgauge.llm.licenses.matching import Matcher, normal_words
+from airgauge.llm.licenses.matching import Matcher, negated_places, normal_words
 from airgauge.llm.licenses.wordings import CATEGORIES, TEMPLATES, Template
 from airgauge.operators.skew import lookup_join
 from airgauge.session import shuffle_partitions
@@ -22,9 +22,10 @@ from airgauge.sources.scratch import materialize, only_result
 # Beginnings of words around which a license may be stated. Every template must hold one.
 CUES = r"licen[cs]|copyright|rights|permission|redistribut|warrant|domain|commons|unlicense|apache|cc|bsd|mpl|[al]?gpl"
 
-_BLOCKS = "doc_key long, block string, starts array<int>, ends array<int>"
+_BLOCKS = "doc_key long, block string, starts array<int>, ends array<int>, negated array<int>"
 _EVIDENCE = "verdict string, rank int, saved int, similarity double, missing array<string>, added array<string>"
-_FINDINGS = f"block_key long, license string, category string, first_word int, last_word int, weight int, {_EVIDENCE}"
+_EXTENT = "first_word int, last_word int, weight int, is_short boolean"
+_FINDINGS = f"block_key long, license string, category string, {_EXTENT}, {_EVIDENCE}"
 
 
 def _cue_places(words: Sequence[tuple[str, int, int]]) -> np.ndarray:
@@ -45,7 +46,7 @@ def _block_shape(templates: Sequence[Template]) -> tuple[int, int]:
 
 
 def candidate_blocks(texts: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """The normalised words around each cluster of cues as a ``block``, with their ``starts`` and ``ends``."""
+    """The normalised words around each cluster of cues as a ``block``, with ``starts``, ``ends`` and ``negated``."""
     margin, overlap = _block_shape(templates)
     schema = to_arrow_schema(StructType.fromDDL(_BLOCKS))
 
@@ -55,8 +56,9 @@ def candidate_blocks(texts: DataFrame, templates: Sequence[Template]) -> DataFra
         for cluster in filter(len, np.split(cues, np.flatnonzero(np.diff(cues) > 2 * margin) + 1)):
             around = words[max(0, cluster[0] - margin) : cluster[-1] + margin]
             for start in range(0, max(1, len(around) - overlap), overlap):
-                block, starts, ends = zip(*around[start : start + 2 * overlap])
-                yield {"doc_key": doc_key, "block": " ".join(block), "starts": starts, "ends": ends}
+                part = around[start : start + 2 * overlap]
+                (block, starts, ends), negated = zip(*part), negated_places(text, part)
+                yield {"doc_key": doc_key, "block": " ".join(block), "starts": starts, "ends": ends, "negated": negated}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -67,7 +69,7 @@ def candidate_blocks(texts: DataFrame, templates: Sequence[Template]) -> DataFra
 
 
 def confirmed_findings(blocks: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """For each distinct block, the templates that compress it well and whose wording it holds."""
+    """For each distinct block, the templates whose wording it holds, ranked by how well they compress it."""
     schema = to_arrow_schema(StructType.fromDDL(_FINDINGS))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,6 +88,8 @@ def _by_document(texts: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """Each document's ``findings``. Of those that overlap, the one that explains the most words stays."""
     blocks = materialize(candidate_blocks(texts, templates))
     found = lookup_join(blocks.drop("block"), materialize(confirmed_findings(blocks, templates)), ["block_key"])
+    # A short notice right after a negation is none.
+    found = found.where(~(F.col("is_short") & F.array_contains("negated", F.col("first_word"))))
     start, end = F.col("starts")[F.col("first_word")].alias("start"), F.col("ends")[F.col("last_word")].alias("end")
     evidence = StructType.fromDDL(_EVIDENCE).names
     found = found.select("doc_key", "weight", start, end, "license", "category", *evidence).distinct()

@@ -6,6 +6,7 @@ import pytest
 
 from airgauge.llm import queries
 from airgauge.llm.licenses import TEMPLATES, Template, scan_licenses
+from airgauge.llm.licenses.matching import Matcher, normal_words
 from tests.compare import assert_rows, read_table
 from tests.llm.texts import ODD_TEXTS, documents, in_id_order, prose
 
@@ -43,6 +44,7 @@ def test_the_strictest_license_decides_and_mentions_do_not_count(spark):
         f"Copyright Example Works. All rights reserved. {full_text('BSD-2-Clause')}": "BSD-2-Clause",
         "Licenced under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 licence": "CC-BY-NC-ND-3.0",
         "This is not licensed under the MIT License.": None,
+        "Believe it or not. All rights reserved.": "all-rights-reserved",
         "She renewed her driving license and gave permission to reserve all seats.": None,
         **dict.fromkeys(ODD_TEXTS),
     }
@@ -60,7 +62,31 @@ def test_a_template_that_no_cue_leads_to_is_refused(spark):
         scan_licenses(documents(spark, []), [Template("own", "permissive", "do as you please")])
 
 
-def test_the_sample_has_the_licenses_of_its_notices(spark, sample_data):
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("All rights reserved.", "all-rights-reserved"),
+        ("Released under the MIT License.", "MIT"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("Released under CC0.", "CC0"),
+        ("Released under the GNU GPL.", "GPL"),
+    ],
+)
+def test_a_short_notice_is_found_after_any_prose(sample_data, notice, name):
+    matcher = Matcher([template for template in TEMPLATES if template.license == name])
+    texts = read_table(sample_data / "sf0.1", "documents").text[:3000]
+    blocks = ([word for word, _, _ in normal_words(f"{text[-400:]} Last line. {notice}")] for text in texts)
+    assert sum(not any(matcher.findings(block)) for block in blocks) == 0
+
+
+def test_an_unnamed_creative_commons_license_is_not_cc0(spark):
+    cases = {"under a CC license": None, "under CC0": "CC0", "under CC-0": "CC0", "under CC0 1.0": "CC0-1.0"}
+    assert [row.license for row in in_id_order(scan_licenses(documents(spark, list(cases))))] == list(cases.values())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_sample_has_the_licenses_of_its_notices(spark, sample_data, scale):
     notices = {
         "under cc by-nc 4.0": "CC-BY-NC-4.0",
         "general public license, version 3": "GPL-3.0",
@@ -68,8 +94,8 @@ def test_the_sample_has_the_licenses_of_its_notices(spark, sample_data):
         "apache license, version 2.0": "Apache-2.0",
         "all rights reserved": "all-rights-reserved",
     }
-    docs = read_table(sample_data / "sf0.01", "documents")
+    docs = read_table(sample_data / scale, "documents")
     texts = docs.text.str.lower()
     expected = (next((name for notice, name in notices.items() if notice in text), None) for text in texts)
-    found = queries.license_scan(spark, str(sample_data / "sf0.01")).select("doc_id", "license")
+    found = queries.license_scan(spark, str(sample_data / scale)).select("doc_id", "license")
     assert_rows(found, zip(docs.doc_id, expected))
