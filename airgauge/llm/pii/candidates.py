@@ -18,7 +18,8 @@ KINDS = (*BASE_KINDS, "national_id", "iban", "birth_date", "address", "device",
 class Generator(NamedTuple):
     """A pattern that proposes spans of one kind. Valid matches of a ``base`` pattern are redacted without a vote.
 
-    It runs only on texts that hold one of its ``triggers``, or a digit if it has none.
+    It runs only on texts that hold one of its ``triggers``, or a digit if it has none. Every match must hold one
+    too, so that skipping the other texts loses nothing.
     """
 
     kind: str
@@ -28,6 +29,7 @@ class Generator(NamedTuple):
 
 
 _AT, _DOT = r"(?: ?[\[(](?i:at)[\])] ?| (?i:at) | @ )", r"(?: ?[\[(](?i:dot)[\])] ?| (?i:dot) |\.)"
+_AT_FORMS = (" @ ", *(form.format(at) for form in ("[{}]", "({})", " {} ") for at in ("at", "At", "aT", "AT")))
 _STREETS = "Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Boulevard|Blvd|Court|Way"
 
 # How private keys, signed web tokens and the access keys of well-known services begin.
@@ -54,7 +56,7 @@ GENERATORS = (
     Generator(
         "email",
         rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[A-Za-z]{{2,63}}+){{1,4}}",
-        triggers=(" dot ", " DOT ", "at]", "at)", "AT]", "AT)", " @ "),
+        triggers=_AT_FORMS,
     ),
     Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+(?![\w:])", triggers=(":",)),
     Generator("card", r"\d(?<!\w\d)(?:\d{12,18}+|\d{3}(?:[ .-]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})(?!\w)"),
@@ -64,7 +66,7 @@ GENERATORS = (
     Generator("iban", r"[A-Z](?<!\w\w)[A-Z]\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     Generator("birth_date", r"\d(?<!\w\d)(?:\d{3}-\d\d-\d\d|\d?[./]\d\d?[./]\d{4})(?!\w)"),
     Generator("address", rf"\d(?<!\w\d)\d{{0,4}}+(?: [A-Z][a-z]{{1,20}}+){{1,3}} (?:{_STREETS})(?!\w)"),
-    Generator("device", r"(?<![\w:-])[0-9A-Fa-f]{2}(?:[:-][0-9A-Fa-f]{2}){5}(?![\w:-])"),
+    Generator("device", r"(?<![\w:-])[0-9A-Fa-f]{2}(?:[:-][0-9A-Fa-f]{2}){5}(?![\w:-])", triggers=(":", "-")),
     Generator("secret", rf"(?<!{_KEY_CHAR}){_MIXED_KEY}{_KEY_TAIL}"),
     Generator("secret", rf"(?<![\w-]){_KEY_PREFIX}[\w-]{{16,}}+{_KEY_TAIL}", triggers=_KEY_PREFIXES),
     Generator(
@@ -75,7 +77,8 @@ GENERATORS = (
     Generator(
         "name",
         rf"(?=\p{{Lu}})\b(?!(?i:{'|'.join(_NAME_CUES)})\b)(?:{_FULL_NAME}|{_TITLED_NAME})\b",
-        triggers=(*_NAME_CUES, *map(str.title, _NAME_CUES), "NAME"),
+        # A full name matches without any cue, so every text is searched.
+        triggers=("",),
     ),
 )
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airgauge.llm import pii
+from airgauge.llm.pii import candidates
 from tests.compare import assert_rows, read_table
 from tests.llm.texts import ODD_TEXTS, documents, in_id_order, prose, table
 
@@ -54,6 +55,23 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, sample_data, detector
     assert_rows(found, [(number, *base_digest(text)) for number, text in enumerate(texts)])
 
 
+def test_triggers_skip_no_candidate(spark, sample_data, monkeypatch):
+    texts = [f"kim{at}example.com" for at in (" at ", " At ", " AT ", "[At]", " (aT) ", " @ ")]
+    texts += ["kim at example [dot] com", "PATIENT Kim Lee", "DR. Lee", "Kim Lee", "aa-bb-cc-dd-ee-ff"]
+    rows = enumerate([*texts, *read_table(sample_data / "sf0.01", "documents").text])
+    keyed = table(spark, list(rows), "doc_key long, text string")
+    guarded = candidates.propose(keyed).drop("features").collect()
+    monkeypatch.setattr(candidates, "GENERATORS", [each._replace(triggers=("",)) for each in candidates.GENERATORS])
+    assert sorted(guarded) == sorted(candidates.propose(keyed).drop("features").collect())
+    assert {row.doc_key for row in guarded} >= set(range(len(texts)))
+
+
+def test_upper_case_cues_and_spelled_out_addresses_are_redacted(spark, detector):
+    redacted = {"DEAR Kim Lee, hello": "DEAR [NAME], hello", "write to kim at example [dot] com": "write to [EMAIL]"}
+    found = in_id_order(pii.redact(documents(spark, list(redacted)), detector))
+    assert [row.text for row in found] == list(redacted.values())
+
+
 def test_context_and_format_decide_what_is_redacted(spark, detector):
     redacted = {
         "😀 mail kim@example.org or +1 (202) 555-0147 now": "😀 mail [EMAIL] or [PHONE] now",
