@@ -34,7 +34,8 @@ class MatchSettings:
 
     Tokens count if they lie in matching windows of ``window`` tokens, within an alignment whose slot consistency is
     ``min_consistency`` or more. A shorter item is one window, unless it has under ``min_item_tokens`` tokens: such
-    items occur by chance and match nothing.
+    items occur by chance and match nothing. That minimum is counted before neighbouring slots are joined. An item
+    that only joining takes below it, such as a long sum, leaves too little of a template and is matched literally.
     """
 
     window: int = 8
@@ -83,32 +84,34 @@ def _texts(rows: DataFrame) -> DataFrame:
     return rows.select(_text_key().alias("key"), text_or_empty().alias("text"))
 
 
-def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[_Windows]:
+def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Windows]]:
     for batch in text_slices(batches):
-        for view, template in enumerate(canonical_views(batch["text"])):
-            yield _Windows(batch["key"], view, template)
+        yield [_Windows(batch["key"], view, template) for view, template in enumerate(canonical_views(batch["text"]))]
 
 
 def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     def all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in _views(batches):
-            widths = np.minimum(windows.text_tokens(slice(None)), settings.window)
-            for width in range(min(settings.min_item_tokens, settings.window), settings.window + 1):
-                yield windows.rows(np.flatnonzero(widths == width), windows.hashes(width), width)
+        narrowest = min(settings.min_item_tokens, settings.window)
+        for with_names, without_names, literal in _views(batches):
+            lacks_template = (np.diff(with_names.first) < narrowest)[literal.template.owners]
+            for windows, wanted in ((with_names, True), (without_names, True), (literal, lacks_template)):
+                widths = np.minimum(windows.text_tokens(slice(None)), settings.window)
+                for width in range(narrowest, settings.window + 1):
+                    yield windows.rows(np.flatnonzero(wanted & (widths == width)), windows.hashes(width), width)
 
     windows = _texts(benchmark).distinct().mapInArrow(all_windows, _WINDOWS)
     return windows.withColumnsRenamed({name: f"item_{name}" for name in ("key", "position", "tokens", "values")})
 
 
 def _likely_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
-    widths: Sequence[int] = item_windows.agg(F.collect_set(F.size("kinds"))).first()[0]
+    shapes: Sequence[tuple[int, int]] = item_windows.agg(F.collect_set(F.struct("view", F.size("kinds")))).first()[0]
     known = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(item_windows, "window"))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in _views(batches):
-            for width in widths:
-                hashes = windows.hashes(width)
-                yield windows.rows(known.value.passing(hashes), hashes, width)
+        for views in _views(batches):
+            for view, width in shapes:
+                hashes = views[view].hashes(width)
+                yield views[view].rows(known.value.passing(hashes), hashes, width)
 
     likely = _texts(docs).mapInArrow(probe, _WINDOWS).drop("tokens", "kinds")
     return materialize(likely.withColumnRenamed("key", "text_key").distinct())

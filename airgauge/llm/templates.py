@@ -2,7 +2,7 @@
 
 Names are recognised by their capital, which a copy in other case loses. So every text has two views: one with slots
 for numbers and units only, and one with slots for names too. Neighbouring tokens of one type form one slot, so that
-"1,250", "twenty five" and "Mary Ann" are each a single value.
+"1,250", "twenty five" and "Mary Ann" are each a single value. A third, literal view has no slots and joins nothing.
 """
 
 import string
@@ -63,8 +63,8 @@ def _fold(texts: Texts, tokens: Spans, values: np.ndarray, kinds: np.ndarray) ->
     return Template(np.where(kinds == WORD, values, kinds.astype(np.uint64)), values, kinds, owners[starts])
 
 
-def canonical_views(column: pa.Array) -> tuple[Template, Template]:
-    """The texts as templates that keep names, and as templates with slots for them."""
+def canonical_views(column: pa.Array) -> tuple[Template, Template, Template]:
+    """The texts as templates that keep names, as templates with slots for them, and token by token."""
     texts = Texts(pc.replace_substring_regex(column, _WIDE_PUNCTUATION, " "))
     tokens = texts.words(_TOKEN_BYTES)
     coded = texts.strings(tokens).dictionary_encode()
@@ -89,4 +89,5 @@ def canonical_views(column: pa.Array) -> tuple[Template, Template]:
     is_unit[:1] = False
     is_name = (flags(pc.utf8_is_title(written)) & ~among(SENTENCE_OPENERS))[which] & ~is_number & ~is_unit
     values, kinds = vocabulary[which], is_number * np.int8(NUMBER) + is_unit * np.int8(UNIT)
-    return _fold(texts, tokens, values, kinds), _fold(texts, tokens, values, kinds + is_name * np.int8(NAME))
+    literal = Template(values, values, np.full_like(kinds, WORD), owners)
+    return _fold(texts, tokens, values, kinds), _fold(texts, tokens, values, kinds + is_name * np.int8(NAME)), literal

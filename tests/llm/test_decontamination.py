@@ -47,6 +47,22 @@ def test_odd_items_and_a_leak_at_the_end_of_a_very_long_text(spark):
     assert [row[:2] for row in found] == [(True, [1, 2]), (True, []), *[(False, [])] * 8]
 
 
+def test_an_item_that_is_mostly_numbers_is_matched_literally(spark):
+    task, series = "What is 48213 * 7719 - 3304 / 28 + 915?", "Continue: 3, 17, 41, 75, 119, 173, 237, 311, 395"
+    cases = {
+        task: [1],
+        f"{prose(20, 0)} {task.upper()} {prose(20, 1)}": [1],
+        f"12. {task} 372156944": [1],
+        f"{series}, 489": [2],
+        "What is 5?": [],
+        "What is 48213 * 7719 - 3304 / 28 + 916?": [],
+        "What is 915 * 28 - 3304 / 7719 + 48213?": [],
+    }
+    found = in_id_order(find_contamination(documents(spark, list(cases)), benchmark(spark, (1, task), (2, series))))
+    assert {case: row.item_ids for case, row in zip(cases, found)} == cases
+    assert not any(row.reparameterised for row in found)
+
+
 def test_many_copies_of_a_document_meet_many_copies_of_an_item(spark):
     items = benchmark(spark, *enumerate([ITEM] * 5000))
     found = find_contamination(documents(spark, [f"Here it is. {ITEM}"] * 5000), items)
