@@ -71,12 +71,18 @@ class Element:
 
 
 class Line(NamedTuple):
-    """A block's text, its ``length`` without links, and the blank lines before it."""
+    """A block's text, its ``length`` without links, the blank lines before it, and its block's ``number``."""
 
     text: str
     length: int
     blanks_before: int
     element: Element
+    number: int
+
+    @property
+    def mostly_links(self) -> bool:
+        """Whether over four fifths of it are link text."""
+        return 5 * self.length < len(self.text)
 
 
 @lru_cache(maxsize=4096)
@@ -179,19 +185,19 @@ class _Page(HTMLParser):
 
 
 def stripped_lines(html: str) -> Iterator[Line]:
-    """The page's lines, without those of its furniture and those that consist almost wholly of links."""
+    """The page's lines, without those of its furniture. One that is mostly links does not end a run of blanks."""
     page = _Page()
     # The parser rejects marked sections that it does not know, while browsers skip them as comments.
     page.feed(html.replace("<![", "<! ["))
     page.finish()
     blanks = 0
-    for border, weight, pieces in page.blocks:
+    for number, (border, weight, pieces) in enumerate(page.blocks):
         blanks += weight * (border.box is border)
         shown = [(data, at) for data, at in pieces if not at.furniture and (not at.in_header or at.in_headline)]
         if shown and (text := " ".join("".join(data for data, _ in shown).split())):
             unlinked = [data for data, at in shown if at.in_headline or not at.in_link]
             has_links = len(unlinked) < len(shown)
             length = sum(len(data.strip(" \t\r\n|·•›»/,")) for data in unlinked) if has_links else len(text)
-            if 5 * length >= len(text):
-                yield Line(text, length, blanks, shown[0][1])
+            yield (line := Line(text, length, blanks, shown[0][1], number))
+            if not line.mostly_links:
                 blanks = 0

@@ -7,7 +7,7 @@ and ends where it dives to nothing. Pages are independent, so nothing is shuffle
 import re
 from collections import Counter
 from collections.abc import Callable
-from itertools import pairwise, takewhile
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,9 @@ _COMMENTS_HEADING = re.compile(
     r"(?i)(\d+ )?((reader |user )?comments?|responses|replies|kommentare|commentaires|comentarios"
     r"|leave a (reply|comment))( \(\d+\))?:?"
 )
+# What tells such a heading from the title of one of the article's own sections.
+_COUNT_OR_INVITATION = re.compile(r"(?i)\d|leave")
+_SUBHEADINGS = ("h2", "h3", "h4", "h5")
 
 
 class _Stretch(NamedTuple):
@@ -70,12 +73,63 @@ def _belongs_with(body: list[Line]) -> Callable[[Element], bool]:
 
 
 def _announces_comments(line: Line) -> bool:
-    return line.element.block.tag in ("h2", "h3", "h4", "h5", "div") and bool(_COMMENTS_HEADING.fullmatch(line.text))
+    return line.element.block.tag in (*_SUBHEADINGS, "div") and bool(_COMMENTS_HEADING.fullmatch(line.text))
+
+
+def _layout(line: Line) -> tuple[int, bool]:
+    """Equal for lines in boxes that look alike. Sections side by side do, whatever their names."""
+    box = line.element.box
+    return (box.parent.kind, True) if box.tag == "section" else (box.kind, False)
+
+
+def _without_comments(lines: list[Line], surge: int) -> list[Line]:
+    """End where comments are announced after ``surge`` characters of body, if the body's layout never returns.
+
+    A last heading that counts or invites comments ends the article in any layout. Neither it nor a mere ``div`` does
+    so after what may be only the lead. Where the article goes on, a counter is left out and a section's title stays.
+    """
+    announcing = {place for place, line in enumerate(lines) if _announces_comments(line)}
+    if not announcing:
+        return lines
+    others = [(place, line) for place, line in enumerate(lines) if place not in announcing]
+    last_in_layout = {_layout(line): place for place, line in others}
+    last_with_tag = {(_layout(line), line.element.block.tag): place for place, line in others}
+    total = sum(line.length for _, line in others)
+    kept, seen, long_lines, reach = [], 0, 0, 0
+    for place, line in enumerate(lines):
+        if place in announcing:
+            tag, is_counter = line.element.block.tag, bool(_COUNT_OR_INVITATION.search(line.text))
+            is_heading, past_lead = tag != "div", long_lines > 1 or 2 * seen >= total
+            peers = (last_with_tag.get((_layout(line), peer), 0) for peer in _SUBHEADINGS if peer <= tag)
+            layout_ends = reach < place and (is_heading or past_lead)
+            if seen >= surge and (layout_ends or (is_heading and is_counter and past_lead and max(peers) < place)):
+                break
+            if is_counter or not is_heading or place == len(lines) - 1:
+                continue
+        else:
+            reach = max(reach, last_in_layout[_layout(line)])
+            if not line.element.in_headline:
+                seen, long_lines = seen + line.length, long_lines + (line.length >= surge)
+        kept.append(line)
+    return kept
+
+
+def _with_links(lines: list[Line], links: list[Line]) -> list[Line]:
+    """Put back the ``links`` that lie between lines of the body, or are paragraphs beside them in an ``article``."""
+    body = [line for line in lines if not line.element.in_headline]
+    if not body:
+        return lines
+    boxes = {line.element.box for line in body if line.element.article}
+
+    def is_own(link: Line) -> bool:
+        is_paragraph = link.element.block.tag == "p" and link.element.box in boxes
+        return is_paragraph or body[0].number < link.number < body[-1].number
+
+    return sorted([*lines, *filter(is_own, links)], key=lambda line: line.number)
 
 
 def _without_insertions(lines: list[Line]) -> list[Line]:
-    """End at a heading that announces comments, and leave out bare text in boxes that lie between paragraphs."""
-    lines = list(takewhile(lambda line: not _announces_comments(line), lines))
+    """Leave out bare text in boxes that lie between paragraphs."""
     paragraphs = [line for line in lines if line.element.block.tag == "p"]
     if 2 * sum(line.length for line in paragraphs) <= sum(line.length for line in lines):
         return lines
@@ -85,7 +139,8 @@ def _without_insertions(lines: list[Line]) -> list[Line]:
 
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """One page's article. See :func:`extract_main_text`."""
-    lines = list(stripped_lines(html))
+    page = list(stripped_lines(html))
+    lines = [line for line in page if not line.mostly_links]
     if not lines:
         return ""
     if any(line.element.in_main for line in lines):
@@ -107,6 +162,8 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     article = [lines[place] for places in resumed for place in places if own[0] <= place <= own[-1]]
     if not any(line.element.in_headline for line in article) and (headline := _headline_before(lines, own[0], surge)):
         article.insert(0, headline)
+    links = [line for line in page if line.mostly_links and belongs(line.element)]
+    article = _with_links(_without_comments(article, surge), links)
     return "\n".join(line.text for line in _without_insertions(article))
 
 
@@ -116,6 +173,7 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
     Line lengths are summed over ``window`` lines, and a stretch surges if such a sum reaches ``surge`` characters.
     The article is the surging stretch with the most text, a headline or ``article`` element counting in its favour.
     It resumes after a dive if a later stretch is laid out the same way. If none surges, the longest is taken.
+    Blocks that are mostly links play no part in finding the article, but those among its paragraphs are kept.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
     feeds. Null, empty and text-free pages give the empty text. Pages of any length or depth are read whole. Null

@@ -59,6 +59,33 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page).split("\n") == ["Title", A, "Ok", B, C]
 
 
+WHOLE_ARTICLES = {
+    "a counter before the body": (f"<div class=meta>12 comments</div><p>{A}", [A]),
+    "a counter after the lead": (f"<p>{C}<div class=meta>12 comments</div><div class=b><p>{A}<p>{B}</div>", [C, A, B]),
+    "a counting heading after the lead": (f"<p>{C}<h4>12 comments</h4><p>{A}<p>{B}", [C, A, B]),
+    "a section on responses": (f"<p>{A}<p>{B}<h2>Responses</h2><p>{C}", [A, B, "Responses", C]),
+    "named sections": (
+        f"<section id=a><p>{A}<p>{B}</section><section id=b><h2>Responses</h2><p>{C}</section>",
+        [A, B, "Responses", C],
+    ),
+    "comments after a section on responses": (
+        f"<p>{A}<h2>Responses</h2><p>{B}<h2>Comments</h2><div class=c><p>{OTHER * 9}</div>",
+        [A, "Responses", B],
+    ),
+    "links between paragraphs": (
+        f"<p>{A}<p><a href=x>{C}</a><ul><li><a href=y>Manual</a></ul><p>{B}</p>{MENU}",
+        [A, C, "Manual", B],
+    ),
+    "a link as the last paragraph": (f"<p>{A}<p><a href=x>{C}</a>", [A, C]),
+}
+
+
+@pytest.mark.parametrize("case", WHOLE_ARTICLES)
+def test_talk_of_comments_and_links_do_not_cut_the_article(case):
+    body, expected = WHOLE_ARTICLES[case]
+    assert main_text(f"{MENU}<article><h1>Title</h1>{body}</article>{MENU}").split("\n") == ["Title", *expected]
+
+
 def test_without_any_hint_the_surge_decides():
     page = f"<div class=a>Hello</div><div class=b><p>{A}<p>Ok<p>{B}</div><div class=c><p>Imprint<p>Jobs</div>"
     assert main_text(page) == f"{A}\nOk\n{B}"
