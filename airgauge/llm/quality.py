@@ -8,8 +8,10 @@ A null text is measured as the empty one, which is too short. Rows are judged on
 pass through, and an empty table gives an empty ledger. Texts of any length are measured whole.
 """
 
+import re
 import string
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from airgauge.llm.batches import WHITE_SPACE, Spans, Texts, byte_set, offsets_of, scramble, text_slices, window_hashes
 from airgauge.llm.corpus import text_or_empty
+from airgauge.operators.skew import lookup_join
 from airgauge.sources.scratch import materialize
 
 
@@ -80,6 +83,9 @@ INSULTS = (
     "stupid trash worthless"
 ).split()
 
+# Further words of abuse are learned: those in so many toxic documents, which are such a share of all that hold them.
+MIN_TOXIC_DOCS, MIN_TOXIC_SHARE = 5, 0.7
+
 _LEAD_BYTES = byte_set(range(0xC0, 0x100))
 
 # Characters are counted by their first byte. All beyond ASCII count as letters without case.
@@ -119,6 +125,35 @@ def _repeats(hashes: np.ndarray, spans: Spans, eligible: np.ndarray) -> tuple[np
     return surplus, involved
 
 
+def _terms(column: pa.Array) -> pa.Table:
+    """Every run of letters and digits in lower case as a ``term``, with the place of its text as ``owner``."""
+    lists = pc.split_pattern_regex(pc.utf8_lower(column), r"[^\pL\pM\pN]+")
+    return pa.table({"term": pc.list_flatten(lists), "owner": pc.list_parent_indices(lists)})
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        held = _terms(batch["text"]).group_by(["term", "owner"], use_threads=False).aggregate([])
+        held = held.append_column("toxic", pc.take(batch["toxic"], held["owner"]))
+        counts = held.group_by("term", use_threads=False).aggregate([("toxic", "sum"), ("toxic", "count")])
+        counts = counts.select(["term", "toxic_sum", "toxic_count"])
+        yield from counts.rename_columns(["term", "toxic", "n"]).to_batches()
+
+
+def learn_insults(docs: DataFrame, labels: DataFrame) -> list[str]:
+    """The words, of any language, that mark the ``docs`` which ``labels`` (``doc_id``, ``toxic``) calls toxic.
+
+    All labelled documents are counted, and only the chosen words leave the cluster. A document is toxic if any of its
+    labels says so. Null ids and null labels are ignored, and no labels give no words.
+    """
+    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("long")).alias("toxic")).dropna()
+    labelled = lookup_join(docs.select("doc_id", text_or_empty().alias("text")), materialize(verdicts), ["doc_id"])
+    counts = labelled.select("text", "toxic").mapInArrow(_count_terms, "term string, toxic long, n long")
+    totals = counts.where("term != ''").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+    chosen = totals.where((F.col("toxic") >= MIN_TOXIC_DOCS) & (F.col("toxic") >= MIN_TOXIC_SHARE * F.col("n")))
+    return sorted(row.term for row in chosen.select("term").collect())
+
+
 def _measure(column: pa.Array) -> dict[str, np.ndarray]:
     texts = Texts(column)
     words, lines, byte_counts = texts.words(), texts.lines(), texts.byte_counts()
@@ -138,26 +173,34 @@ def _measure(column: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure_batches(learned: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    further = pa.array([term for term in learned if not re.fullmatch(_PATTERN_COUNTS["n_insults"], term)], pa.string())
     for batch in text_slices(batches):
         found = _measure(batch["text"])
+        if len(further):
+            terms = _terms(batch["text"])
+            owners = terms["owner"].filter(pc.is_in(terms["term"], further)).to_numpy()
+            found["n_insults"] = found["n_insults"] + np.bincount(owners, minlength=len(batch))
         yield pa.record_batch({"row": batch["row"], **{name: found[name].astype(np.int64) for name in MEASUREMENTS}})
 
 
-def _evaluate(docs: DataFrame, carried: Column, rules: Sequence[Rule]) -> DataFrame:
+def _evaluate(docs: DataFrame, carried: Column, rules: Sequence[Rule], learned: Sequence[str]) -> DataFrame:
     """The struct ``carried`` as ``row``, beside the text's measurements and failure bits."""
     texts = docs.select(carried.alias("row"), text_or_empty().alias("text"))
     schema = StructType([texts.schema["row"], *(StructField(name, LongType()) for name in MEASUREMENTS)])
     bits = " | ".join(f"IF({rule.fails_if}, {1 << rule.bit}L, 0L)" for rule in rules)
-    return texts.mapInArrow(_measure_batches, schema).withColumn("failed_rules", F.expr(bits))
+    return texts.mapInArrow(partial(_measure_batches, learned), schema).withColumn("failed_rules", F.expr(bits))
 
 
-def store_ledger(docs: DataFrame, path: str | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
+def store_ledger(
+    docs: DataFrame, path: str | None = None, rules: Sequence[Rule] = RULES, learned: Sequence[str] = ()
+) -> DataFrame:
     """Write each row's ``doc_id``, measurements and ``failed_rules`` to a new table, and return that table.
 
-    Without a ``path`` it lies in scratch space. Nothing is shuffled.
+    Without a ``path`` it lies in scratch space. Nothing is shuffled. The words ``learned`` by
+    :func:`learn_insults` count as insults beside the English ones.
     """
-    ledger = _evaluate(docs, F.struct("doc_id"), rules).select("row.doc_id", *MEASUREMENTS, "failed_rules")
+    ledger = _evaluate(docs, F.struct("doc_id"), rules, learned).select("row.doc_id", *MEASUREMENTS, "failed_rules")
     if path is None:
         return materialize(ledger)
     ledger.write.parquet(path)
@@ -191,6 +234,8 @@ def rule_ablation(ledger: DataFrame, policy: Policy = CURRENT, rules: Sequence[R
     )
 
 
-def drop_rejected(docs: DataFrame, policy: Policy = CURRENT, rules: Sequence[Rule] = RULES) -> DataFrame:
+def drop_rejected(
+    docs: DataFrame, policy: Policy = CURRENT, rules: Sequence[Rule] = RULES, learned: Sequence[str] = ()
+) -> DataFrame:
     """The rows of ``docs`` that the policy keeps, with all their columns, in one pass without a shuffle."""
-    return _evaluate(docs, F.struct("*"), rules).where(policy.keeps()).select("row.*")
+    return _evaluate(docs, F.struct("*"), rules, learned).where(policy.keeps()).select("row.*")

@@ -14,6 +14,7 @@ from airgauge.llm.quotations import link_replies, transcripts
 from airgauge.llm.repeats import remove_repeated_passages
 from airgauge.llm.similarity import similarity_classes
 from airgauge.llm.tokens import read_token_blocks, token_digest, write_token_blocks
+from airgauge.sources.folder import Folder
 from airgauge.sources.scratch import work_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -66,9 +67,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return pii.span_digest(pii.find_personal_data(read_table(spark, data_dir, "documents"), detector))
 
 
+def learned_insults(spark: SparkSession, data_dir: str) -> list[str]:
+    """The words that mark the documents labelled toxic; none if the folder has no table ``labels``."""
+    if not (Folder(spark, data_dir) / "labels.parquet").exists():
+        return []
+    return quality.learn_insults(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def _ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    docs = read_table(spark, data_dir, "documents")
+    return quality.store_ledger(docs, output, learned=learned_insults(spark, data_dir))
+
+
 def quality_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every document's measurements and failure bits, with the verdicts of the base and the current policy."""
-    judged = quality.apply_policy(quality.store_ledger(read_table(spark, data_dir, "documents"), output))
+    judged = quality.apply_policy(_ledger(spark, data_dir, output))
     judged = judged.withColumn("base_failed", ~quality.BASE.keeps())
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *(name for name in judged.columns if name not in first))
@@ -76,7 +89,7 @@ def quality_ledger(spark: SparkSession, data_dir: str, output: str | None = None
 
 def quality_rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each quality rule, how many documents fail it and how many it alone rejects."""
-    return quality.rule_ablation(quality.store_ledger(read_table(spark, data_dir, "documents")))
+    return quality.rule_ablation(_ledger(spark, data_dir))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

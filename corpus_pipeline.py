@@ -11,14 +11,14 @@ from airgauge.llm.corpus import read_table
 from airgauge.llm.decontamination import drop_contaminated
 from airgauge.llm.mixing import cyclic_weights, mix_documents
 from airgauge.llm.quality import drop_rejected
-from airgauge.llm.queries import WEIGHT_PATTERN, store_tokens
+from airgauge.llm.queries import WEIGHT_PATTERN, learned_insults, store_tokens
 from airgauge.llm.similarity import drop_near_duplicates
 from airgauge.sources.scratch import only_result
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the current policy rejects, null and empty texts among them. Repeated rows fare alike."""
-    return drop_rejected(docs)
+    return drop_rejected(docs, learned=learned_insults(spark, sf_dir))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

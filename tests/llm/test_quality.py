@@ -5,7 +5,7 @@ from collections import Counter
 
 from airgauge.llm import quality, queries
 from tests.compare import assert_rows, read_table
-from tests.llm.texts import ODD_TEXTS, documents, in_id_order, prose, words
+from tests.llm.texts import ODD_TEXTS, documents, in_id_order, prose, table, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -52,6 +52,16 @@ def test_the_sample_is_measured_exactly_and_judged_like_its_labels(spark, sample
     assert labelled.query("quality == 1 and toxic == 0 and not base_failed").kept.all()
 
 
+def test_insults_of_other_languages_are_learned_from_the_labels(spark, tmp_path):
+    toxic = [f"{prose(60, number)} Espèce de CRÉTIN, « abruti »!" for number in range(7)]
+    harmless = [f"{prose(60, -number)} espèce de fleur" for number in range(1, 8)]
+    documents(spark, [*toxic, *harmless, f"{prose(60, 20)} crétin"]).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(number, int(number < 7)) for number in range(1, 13)] + [(None, 1), (13, None)]
+    table(spark, labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    found = in_id_order(queries.quality_ledger(spark, str(tmp_path)))
+    assert [(row.n_insults, row.reasons) for row in found] == [(2, ["insults"])] * 7 + [(0, [])] * 7 + [(1, [])]
+
+
 def test_each_rule_catches_its_own_kind_of_junk(spark):
     judged = quality.apply_policy(quality.store_ledger(documents(spark, [*JUNK.values(), prose(50, 0)])))
     assert [(row.kept, row.reasons) for row in in_id_order(judged)] == [*((False, [name]) for name in JUNK), (True, [])]
