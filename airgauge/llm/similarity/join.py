@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgauge.llm.corpus import doc_order, keyed_rows, keyed_texts
+from airgauge.llm.similarity.crowds import find_crowds
 from airgauge.llm.similarity.paths import final_buckets
 from airgauge.llm.similarity.shingles import signed_sets
-from airgauge.llm.similarity.tiles import in_tiles, promising_members, verified_links, within_bytes
+from airgauge.llm.similarity.tiles import (
+    in_tiles,
+    large_blocks,
+    promising_members,
+    small_blocks,
+    verified_links,
+    within_bytes,
+)
 from airgauge.operators.components import connected_components
 from airgauge.operators.skew import lookup_join
 from airgauge.sources.scratch import materialize, only_result
@@ -35,15 +43,32 @@ class JoinSettings:
             raise ValueError(f"out of range: {self}")
 
 
-def _links(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    buckets = final_buckets(sets, settings.threshold, settings.recall, settings.bucket_limit)
-    promising = promising_members(in_tiles(buckets, sets, settings.bucket_limit), settings.threshold)
+def _tile_links(texts: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    promising = promising_members(members, settings.threshold)
     wanted = materialize(within_bytes(promising, settings.tile_bytes))
     places = F.collect_list(F.struct(*wanted.drop("doc_key").columns)).alias("places")
     fetched = texts.join(wanted.groupBy("doc_key").agg(places), "doc_key").dropDuplicates(["doc_key"])
     return verified_links(fetched.select("text", F.inline("places")), settings.shingle_words, settings.threshold)
 
 
+def _links(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    limit = settings.bucket_limit
+    small, dense = final_buckets(sets, settings.threshold, settings.recall, limit)
+    blocks = small_blocks(small)
+    if dense is None:
+        return _tile_links(texts, in_tiles(blocks, sets.withColumn("group", F.lit(None).cast("long"))), settings)
+
+    # A pair is counted by its clique, or else in the tiles of its crowd, or else in those of a bucket.
+    crowds = only_result(lambda: find_crowds(dense, sets, texts, settings.shingle_words, settings.threshold))
+    in_cliques = crowds.where("links > 0").select("set_id", "links", "root")
+    unsure = crowds.where("may_link").select("set_id", F.col("crowd_id").alias("path"), F.col("root").alias("group"))
+    in_crowds = in_tiles(large_blocks(unsure, limit), sets.join(unsure.drop("path"), "set_id"))
+    groups = crowds.select("set_id", F.col("crowd_id").alias("group"))
+    blocks = blocks.union(large_blocks(dense.join(groups, "set_id"), limit))
+    in_buckets = in_tiles(blocks, sets.join(groups, "set_id", "left"))
+    return _tile_links(texts, in_crowds.union(in_buckets), settings).union(in_cliques)
+
+
 def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     texts = keyed_texts(docs)
     signed = materialize(signed_sets(texts, settings.shingle_words).dropDuplicates(["doc_key"]))
@@ -83,8 +108,9 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     documents that are similar to this one, exact copies included. Words are runs without ASCII white space and are
     compared exactly. Every link is verified on the whole sets, whose members are 64-bit hashes.
 
-    Documents with equal sets take part as one, so exact copies cost nothing however many they are. A crowd of
-    near copies costs time by its square, as counting its links must, but spread over tiles and without a row per link.
+    Documents with equal sets take part as one, so exact copies cost nothing however many they are. In a crowd of
+    near copies, exact bounds settle the sets that must all be linked and those that cannot be. Only the sets between
+    them cost time by their square, as counting their links must, but spread over tiles and without a row per link.
 
     Null, empty and blank texts are copies of one another. A text shorter than an n-gram links only to its copies.
     Texts of any length are taken whole. Repeated rows are one document, different texts under one id are several,

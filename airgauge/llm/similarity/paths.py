@@ -63,41 +63,50 @@ def _with_density(crowd: DataFrame, threshold: float) -> DataFrame:
     return crowd.groupBy("run", "path").agg(*picks).select("run", "path", dense.alias("dense"))
 
 
-def _split(sets: DataFrame, runs: range, threshold: float, limit: int) -> tuple[list[DataFrame], list[int]]:
-    """Carry out some runs side by side, level by level. Gives their final buckets and how deep each run went."""
-    frontier = sets.select("set_id", "signature", F.explode(F.sequence(F.lit(runs[0]), F.lit(runs[-1]))).alias("run"))
-    frontier = frontier.withColumn("path", F.xxhash64("run"))
-    leaves, depths, unfinished = [], dict.fromkeys(runs, 0), list(runs)
+def _split(
+    sets: DataFrame, runs: range, threshold: float, limit: int
+) -> tuple[list[DataFrame], list[DataFrame], list[int]]:
+    """Carry out some runs side by side, level by level. Gives their small and dense buckets, and each run's depth."""
+    starts = sets.select("set_id", "signature", F.explode(F.sequence(F.lit(runs[0]), F.lit(runs[-1]))).alias("run"))
+    members = _children(starts.withColumn("path", F.xxhash64("run")), threshold)
+    small, dense, depths, unfinished = [], [], dict.fromkeys(runs, 0), list(runs)
     while unfinished:
         depths.update({run: depths[run] + 1 for run in unfinished})
-        members = _children(frontier, threshold)
         crowded = materialize(members.groupBy("path").agg(F.count("*").alias("crowd")).where(F.col("crowd") > limit))
         if not (buckets := crowded.count()):
-            leaves.append(members.withColumn("crowd", F.lit(None)))
+            small.append(members.select("path", "set_id"))
             break
         members = lookup_join(members, crowded, ["path"], "left", at_most=buckets)
+        small.append(members.where(F.col("crowd").isNull()).select("path", "set_id"))
         crowd = materialize(members.where(F.col("crowd").isNotNull()))
         density = materialize(_with_density(crowd, threshold))
-        crowd = lookup_join(crowd, density.drop("run"), ["path"], at_most=buckets)
-        leaves += [members.where(F.col("crowd").isNull()), crowd.where("dense")]
-        frontier = crowd.where("NOT dense").drop("crowd", "dense")
-        unfinished = density.where("NOT dense").agg(F.collect_set("run")).first()[0]
-    return [leaf.select("path", "set_id", F.col("crowd").cast("long")) for leaf in leaves], list(depths.values())
-
-
-def final_buckets(sets: DataFrame, threshold: float, recall: float, limit: int) -> DataFrame:
+        alike, mixed = (
+            lookup_join(crowd, density.where(kind).select("path"), ["path"], "left_semi", at_most=buckets)
+            for kind in ("dense", "NOT dense")
+        )
+        going_on = F.collect_set(F.when(~F.col("dense"), F.col("run")))
+        unfinished, any_dense = density.agg(going_on, F.bool_or("dense")).first()
+        if any_dense:
+            dense.append(alike.select("path", "set_id", "crowd"))
+        if unfinished:
+            members = materialize(_children(mixed.drop("crowd"), threshold))
+    return small, dense, list(depths.values())
+
+
+def final_buckets(sets: DataFrame, threshold: float, recall: float, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """Repeat runs until a pair at the threshold, or above, shares a bucket with a probability of ``recall``.
 
-    Gives a row of ``path`` and ``set_id`` for each member of a bucket. A bucket has up to ``limit`` members, unless
-    they are all alike: then ``crowd`` holds their number.
+    Gives a row of ``path`` and ``set_id`` for each member of a bucket, in two tables. The small buckets have up to
+    ``limit`` members. The dense ones, if there are any, have more that are all alike, and ``crowd`` is their number.
     """
-    leaves: list[DataFrame] = []
+    small: list[DataFrame] = []
+    dense: list[DataFrame] = []
     depths: list[int] = []
     while expected_recall(depths, threshold) < recall:
         more = 1
         while expected_recall(depths + [_PLANNED_DEPTH] * more, threshold) < recall:
             more += 1
-        new_leaves, new_depths = _split(sets, range(len(depths), len(depths) + more), threshold, limit)
-        leaves, depths = leaves + new_leaves, depths + new_depths
+        new_small, new_dense, new_depths = _split(sets, range(len(depths), len(depths) + more), threshold, limit)
+        small, dense, depths = small + new_small, dense + new_dense, depths + new_depths
     log.info("runs of depths %s find %.5f of the pairs at the threshold", depths, expected_recall(depths, threshold))
-    return reduce(DataFrame.union, leaves)
+    return reduce(DataFrame.union, small), materialize(reduce(DataFrame.union, dense)) if dense else None

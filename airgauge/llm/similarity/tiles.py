@@ -1,8 +1,9 @@
 """Brute force inside buckets, on tiles of bounded size and without ever emitting their pairs.
 
-A small bucket is one tile. A crowded one is cut into blocks, and every two blocks form a tile. A pair that shares
-several buckets belongs to the one with the lowest path, so it is verified and counted once. A tile reports only each
-set's number of links and a spanning forest. Before texts are fetched, tiles of long ones are cut again by bytes.
+A small bucket is one tile. A large one is cut into blocks, and every two blocks form a tile. A pair that shares
+several buckets belongs to the one with the lowest path, so it is verified and counted once. Two sets with the same
+``group`` are settled elsewhere and belong to no bucket. A tile reports only each set's number of links and a spanning
+forest. Before texts are fetched, tiles of long ones are cut again by bytes.
 """
 
 from collections.abc import Iterator
@@ -17,28 +18,51 @@ from pyspark.sql import functions as F
 from airgauge.llm.batches import whole_groups
 from airgauge.llm.similarity.shingles import SIGNATURE_TOKENS, shingle_sets
 from airgauge.operators.components import lowest_linked
+from airgauge.operators.skew import lookup_join
+from airgauge.sources.scratch import materialize
 
 # Sketches rule a pair out only if they agree this many standard deviations less than the threshold lets one expect.
 _SKETCH_MARGIN = 4.5
 _CELLS_AT_ONCE = 1 << 22
 
 
-def in_tiles(buckets: DataFrame, sets: DataFrame, limit: int) -> DataFrame:
-    """A row for each set in each ``tile`` of about ``limit`` rows at most, with the set's ``earlier`` buckets.
+def small_blocks(small: DataFrame) -> DataFrame:
+    """Each small bucket of two sets or more as one ``block``, which ``faces`` only itself."""
+    shared = small.withColumn("company", F.count("*").over(Window.partitionBy("path"))).where("company > 1")
+    return shared.select("path", "set_id", F.lit(0).alias("block"), F.lit(1).alias("faces"))
+
+
+def large_blocks(members: DataFrame, limit: int) -> DataFrame:
+    """Deal the members of buckets to blocks of about half of ``limit``. A ``block`` meets the first ``faces`` ones.
+
+    The blocks of a bucket's largest ``group`` come last and face only the others, so a group alone makes no tile.
+    """
+    sizes = members.groupBy("path", "group").agg(F.count("*").alias("sets"), F.count("group").alias("inside"))
+    largest = sizes.groupBy("path").agg(F.sum("sets").alias("sets"), F.max(F.struct("inside", "group")).alias("top"))
+    inner = F.ceil(2 * F.col("top.inside") / limit)
+    outer = F.ceil(2 * (F.col("sets") - F.col("top.inside")) / limit)
+    is_inside, draw = F.col("group") == F.col("top.group"), F.xxhash64("set_id", "path")
+    placed = lookup_join(members, materialize(largest), ["path"]).select(
+        *("path", "set_id"),
+        F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).cast("int").alias("block"),
+        F.when(is_inside, outer).otherwise(outer + inner).cast("int").alias("faces"),
+    )
+    return placed.where("faces > 0")
+
+
+def in_tiles(blocks: DataFrame, sets: DataFrame) -> DataFrame:
+    """A row for each set in each ``tile`` of its blocks, with the set's ``group`` and lower buckets as ``earlier``.
 
     ``side`` is 0 if the tile pairs one block with itself, and else -1 or 1 for its two blocks.
     """
-    blocks = F.coalesce(F.ceil(2 * F.col("crowd") / limit), F.lit(1)).cast("int")
-    placed = buckets.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id", "path"), "blocks"))
-    company = F.count("*").over(Window.partitionBy("path", "block"))
-    shared = placed.withColumn("company", company).where("company > 1 OR blocks > 1")
-    by_set = shared.groupBy("set_id").agg(F.collect_list(F.struct("path", "block", "blocks")).alias("buckets"))
+    by_set = blocks.groupBy("set_id").agg(F.collect_list(F.struct("path", "block", "faces")).alias("buckets"))
     members = by_set.join(sets, "set_id").select("*", F.inline("buckets"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("faces") - 1)))
+    lower = F.filter("buckets.path", lambda path: path < F.col("path"))
     return members.select(
         F.xxhash64("path", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
         F.signum(F.col("block") - F.col("other")).cast("byte").alias("side"),
-        F.filter("buckets.path", lambda path: path < F.col("path")).alias("earlier"),
+        F.array_compact(F.array_append(lower, F.col("group"))).alias("earlier"),
         *("set_id", "doc_key", "copies", "bytes", "sketch"),
     )
 
@@ -87,7 +111,7 @@ class _Tile:
         self.rows, self.columns = slice(0, len(sides) if self.is_square else middle), slice(middle, len(sides))
 
     def own_pairs(self) -> np.ndarray:
-        """Which pairs of different sets share no earlier bucket; each is marked once."""
+        """Which pairs of different sets share no group and no earlier bucket; each is marked once."""
         earlier = self.batch["earlier"]
         own = _overlaps(earlier.flatten().to_numpy(), np.diff(earlier.offsets), self.rows, self.columns) == 0
         return np.triu(own, 1) if self.is_square else own

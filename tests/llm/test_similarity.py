@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from airgauge.llm import queries
-from airgauge.llm.similarity import JoinSettings, drop_near_duplicates, similarity_classes
+from airgauge.llm.similarity import JoinSettings, drop_near_duplicates, join, paths, similarity_classes
 from airgauge.llm.similarity.paths import expected_recall
 from airgauge.llm.similarity.tiles import within_bytes
 from tests.compare import assert_rows, read_table
@@ -53,6 +53,69 @@ def test_crowds_chains_and_odd_texts_when_buckets_are_split_and_tiled(spark, til
     assert_rows(similarity_classes(docs, JoinSettings(bucket_limit=16, tile_bytes=tile_bytes)), expected)
 
 
+def test_the_rows_compared_for_crowds_do_not_grow_with_their_square(spark, monkeypatch):
+    select, compared = join.promising_members, []
+
+    def count_and_select(members, threshold):
+        compared.append(members.where("side != 0").count())
+        return select(members, threshold)
+
+    monkeypatch.setattr(join, "promising_members", count_and_select)
+    close = [edited(seed, 1) for seed in range(600)]
+    apart = [f"{prose(130, 'template')} {prose(18, seed)}" for seed in range(600)]
+    expected = [*((n, 0, 599, 600, n == 0) for n in range(600)), *((n, n, 0, 1, True) for n in range(600, 1200))]
+    assert_rows(similarity_classes(documents(spark, close + apart), JoinSettings(bucket_limit=100)), expected)
+    assert sum(compared) < len(expected)
+
+
+def test_later_steps_do_not_repeat_the_lookup_of_a_buckets_density(spark, monkeypatch):
+    lookup_join, made, needed = paths.lookup_join, spark.sparkContext.accumulator(0), []
+
+    def tally(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    def counted_join(rows, lookup, keys, how="inner", **options):
+        joined = lookup_join(rows, lookup, keys, how, **options)
+        if how == "left":
+            return joined
+        needed.append(joined.count())
+        return joined.mapInArrow(tally, joined.schema)
+
+    monkeypatch.setattr(paths, "lookup_join", counted_join)
+    texts = [*(edited(seed, 1) for seed in range(40)), *(f"{prose(25, 'common')} {prose(25, n)}" for n in range(60))]
+    assert_rows(similarity_classes(documents(spark, texts), JoinSettings(bucket_limit=24)), brute_force(texts))
+    assert 0 < made.value == sum(needed)
+
+
+def test_links_between_crowds_with_different_centres_are_counted_once(spark, monkeypatch):
+    find, crowd_ids = join.find_crowds, set()
+
+    def find_and_note(*arguments):
+        crowds = find(*arguments)
+        crowd_ids.update(row.crowd_id for row in crowds.collect())
+        return crowds
+
+    monkeypatch.setattr(join, "find_crowds", find_and_note)
+    texts = [f"{edited(seed, 1 + seed % 5)} {prose(6, seed % 2)}" for seed in range(240)]
+    assert_rows(similarity_classes(documents(spark, texts), JoinSettings(bucket_limit=40)), brute_force(texts))
+    assert len(crowd_ids) > 1
+
+
+def test_links_are_exact_on_both_sides_of_a_cliques_edge(spark):
+    def changed(crowd, seed, added):
+        text = words(94, crowd)
+        text[7 * seed % 94] = f"new{seed}"
+        return " ".join(text + words(added, seed))
+
+    # Two texts of 94 words with one change each are right at the threshold, and an added word takes them below it.
+    texts = [changed(crowd, seed, added=seed % 4 // 3) for crowd in ("one", "other") for seed in range(60)]
+    texts += [*texts[:8], *texts[:3], prose(94, "one"), prose(80, "one"), prose(110, "other")]
+    docs = documents(spark, texts)
+    assert_rows(similarity_classes(docs.union(docs), JoinSettings(bucket_limit=16)), brute_force(texts))
+
+
 def test_tiles_of_long_texts_are_cut_to_size_and_keep_each_pair_once(spark):
     def by_tile(rows):
         tiles = defaultdict(list)
