@@ -218,12 +218,14 @@ def by_group_size(
     keys: Sequence[str],
     compute: Callable[[DataFrame, Groups], DataFrame],
     max_rows: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """``compute`` over all groups: whole for those of up to ``max_rows`` rows, and split for the others.
 
-    Counting reads only the key columns, so pass ``rows`` before any costly step.
+    Counting reads only the key columns, so pass ``rows`` before any costly step. A caller that has counted already
+    passes its ``counts``, as for :class:`~airgauge.operators.skew.HotGroups`.
     """
-    hot = HotGroups(rows, keys, max_rows)
+    hot = HotGroups(rows, keys, max_rows, counts)
     if not hot.total:
         return compute(rows, WholeGroups(keys))
     sized = hot.with_sizes(rows, "_size")

@@ -22,12 +22,20 @@ _SALTS_PER_TASK = 16
 
 
 class HotGroups:
-    """The groups of ``rows`` that have more than ``max_rows`` rows; ``total`` counts the rows of them all."""
+    """The groups of ``rows`` that have more than ``max_rows`` rows; ``total`` counts the rows of them all.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None):
+    Given ``counts``, with the keys and the ``count`` of at least those groups, the rows are not read.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None, counts: DataFrame | None = None
+    ):
         self.max_rows = max_rows or MAX_GROUP_ROWS.of(rows.sparkSession)
         self._group = F.xxhash64(*keys)
-        sizes = rows.groupBy(self._group.alias("_hot_group")).agg(F.count("*").alias("_hot_rows"))
+        size = F.count("*")
+        if counts is not None:
+            rows, size = counts.where(F.col("count") > self.max_rows), F.sum("count")
+        sizes = rows.groupBy(self._group.alias("_hot_group")).agg(size.alias("_hot_rows"))
         hot = sizes.where(F.col("_hot_rows") > self.max_rows)
         self._listed, self._table = dict(hot.take(MAX_LISTED_GROUPS + 1)), None
         count, self.total = len(self._listed), sum(self._listed.values())
@@ -48,6 +56,17 @@ class HotGroups:
         return rows.withColumn(name, F.when(self._group.isin(list(self._listed)), sizes[self._group]))
 
 
+def hot_counts(rows: DataFrame, key: str, part: str) -> tuple[DataFrame, DataFrame]:
+    """From one pass, the ``counts`` for the :class:`HotGroups` by ``key``, and for those by ``key`` and ``part``."""
+    spark = rows.sparkSession
+    groups = rows.groupingSets([[key], [key, part]], key, part)
+    counts = groups.agg(F.count("*").alias("count"), (F.grouping(part) == 1).alias("_whole"))
+    hot = counts.where(F.col("count") > MAX_GROUP_ROWS.of(spark))
+    listed = hot.limit(MAX_LISTED_GROUPS + 1).toArrow()
+    hot = materialize(hot) if len(listed) > MAX_LISTED_GROUPS else spark.createDataFrame(listed, hot.schema)
+    return hot.where("_whole").select(key, "count"), hot.where("NOT _whole").select(key, part, "count")
+
+
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType, also: Column | None) -> DataFrame:
     if also is None:
         return rows.join(lookup, list(keys), how)

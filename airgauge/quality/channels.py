@@ -59,11 +59,13 @@ def frozen_runs(
     measures: Mapping[str, str] = MEASURES,
     min_readings: int = 6,
     min_hours: int = 3,
+    sensor_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Long runs of one exact value in a channel; invalid values and outages neither join nor break them.
 
     A run may carry on across chunks. To join its parts, a channel's long runs, of which the calendar allows
-    only so many, are brought together with the two at the edges of each chunk.
+    only so many, are brought together with the two at the edges of each chunk. ``sensor_counts`` saves
+    :func:`by_group_size` from counting each sensor's readings.
     """
     is_long = (F.col("readings") >= min_readings) & (F.col("last_time") >= F.col("first_time") + min_hours * HOUR)
     channel = Window.partitionBy("sensor_id", "measure").orderBy("chunk", "position")
@@ -76,7 +78,7 @@ def frozen_runs(
         return _runs_in_chunks(chunks, measures).where(F.col("at_edge") | is_long)
 
     return (
-        by_group_size(valid_values(readings, limits, measures), ["sensor_id"], find)
+        by_group_size(valid_values(readings, limits, measures), ["sensor_id"], find, counts=sensor_counts)
         .withColumn("is_new", ~carries_on)
         .withColumn("run", F.count_if("is_new").over(channel))
         .groupBy("sensor_id", "measure", "run")
@@ -93,11 +95,17 @@ def frozen_runs(
     )
 
 
-def with_day_levels(readings: DataFrame, min_values: int = 10) -> DataFrame:
+def with_sensor_day(readings: DataFrame) -> DataFrame:
+    """The readings that name their sensor, each with its ``day``."""
+    return with_sensor(readings).withColumn("day", day_of("date_time"))
+
+
+def with_day_levels(readings: DataFrame, min_values: int = 10, day_counts: DataFrame | None = None) -> DataFrame:
     """Each distinct reading with a sensor, with its ``day`` and how each pollutant compares with the sensor's that day.
 
     ``<column>_median`` is the day's median, ``<column>_off`` the value's distance from it, and ``<column>_mad`` the
     median of those distances. Nulls and zeros are skipped, but error codes stay in: they distort scores most.
+    ``day_counts`` saves :func:`by_group_size` from counting each sensor's readings per day.
     """
     columns = POLLUTANTS.values()
 
@@ -108,7 +116,7 @@ def with_day_levels(readings: DataFrame, min_values: int = 10) -> DataFrame:
         off = centred.withColumns(distances)
         return days.with_lower_medians(off, {f"{name}_mad": f"{name}_off" for name in columns})
 
-    return by_group_size(with_sensor(readings).withColumn("day", day_of("date_time")), ["sensor_id", "day"], measure)
+    return by_group_size(with_sensor_day(readings), ["sensor_id", "day"], measure, counts=day_counts)
 
 
 def is_spike(column: str, deviations: float = 10) -> Column:

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from airgauge.functions.aqi import SCORE_COLUMNS, Scheme
 from airgauge.functions.clock import day_of
-from airgauge.functions.columns import aliased, stacked, sum_of
+from airgauge.functions.columns import aliased, any_of, stacked, sum_of
 from airgauge.functions.measures import POLLUTANTS, Limits
 from airgauge.operators.readings import READING_ID, by_sensor_hour
 from airgauge.operators.scoring import PEAK_TOTALS, SCORED_MAXIMA, is_past_the_hour, peak_totals, with_lookback
-from airgauge.operators.skew import lookup_join
-from airgauge.quality.channels import frozen_runs, is_spike, with_day_levels
+from airgauge.operators.skew import hot_counts, lookup_join
+from airgauge.quality.channels import frozen_runs, is_spike, with_day_levels, with_sensor_day
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import READINGS
-from airgauge.sources.scratch import materialize, short_lived_scratch, work_folder
+from airgauge.sources.scratch import materialize, materialize_with_subset, short_lived_scratch, work_folder
 from airgauge.sources.tables import VersionedTable, new_commit
 
 FLAGS = ("missing", "out_of_range", "stuck", "spike", "kept")
@@ -38,11 +38,12 @@ def _place(time: str, uid: str) -> Column:
     return F.struct(F.col(time).alias("time"), F.col(uid).alias("uid"))
 
 
-def _runs_by_day(readings: DataFrame, limits: Limits) -> DataFrame:
+def _runs_by_day(readings: DataFrame, limits: Limits, sensor_counts: DataFrame) -> DataFrame:
     """The frozen ``runs`` that touch each sensor's ``day``. A run lasts hours, so a day has only a few."""
     ends = (_place(f"{end}_time", f"{end}_uid").alias(end) for end in ("first", "last"))
     days = F.explode(F.sequence(day_of("first_time"), day_of("last_time"))).alias("day")
-    runs = frozen_runs(readings, limits, POLLUTANTS).select("sensor_id", days, F.struct("measure", *ends).alias("run"))
+    frozen = frozen_runs(readings, limits, POLLUTANTS, sensor_counts=sensor_counts)
+    runs = frozen.select("sensor_id", days, F.struct("measure", *ends).alias("run"))
     return runs.groupBy("sensor_id", "day").agg(F.collect_list("run").alias("runs"))
 
 
@@ -60,8 +61,10 @@ def flag_values(readings: DataFrame, limits: Limits) -> DataFrame:
             .otherwise("kept")
         )
 
-    runs = materialize(_runs_by_day(readings, limits))
-    checked = lookup_join(with_day_levels(readings.select(*READINGS)), runs, ["sensor_id", "day"], "left")
+    sensor_counts, day_counts = hot_counts(with_sensor_day(readings), "sensor_id", "day")
+    runs = materialize(_runs_by_day(readings, limits, sensor_counts))
+    levels = with_day_levels(readings.select(*READINGS), day_counts=day_counts)
+    checked = lookup_join(levels, runs, ["sensor_id", "day"], "left")
     return checked.select(*READINGS, *(flag(name, column).alias(f"{name}_flag") for name, column in POLLUTANTS.items()))
 
 
@@ -94,13 +97,14 @@ class ValidatedRecord:
     @short_lived_scratch()
     def rebuild(self, readings: DataFrame, limits: Limits, scheme: Scheme) -> None:
         """Replace each table as a whole, so that an interrupted run only needs repeating."""
-        flagged, commit = materialize(flag_values(readings, limits)), new_commit()
+        has_fault, commit = any_of(F.col(f"{name}_flag") != "kept" for name in POLLUTANTS), new_commit()
+        flagged, faulty = materialize_with_subset(flag_values(readings, limits), has_fault)
         self.readings.replace(flagged.withColumns({column: _kept(name) for name, column in POLLUTANTS.items()}), commit)
         verdicts = {
             name: F.struct(F.col(column).alias("value"), F.col(f"{name}_flag").alias("flag"))
             for name, column in POLLUTANTS.items()
         }
-        values = flagged.select(*READING_ID, stacked(verdicts, "pollutant")).select(*READING_ID, "pollutant", "value.*")
+        values = faulty.select(*READING_ID, stacked(verdicts, "pollutant")).select(*READING_ID, "pollutant", "value.*")
         self.rejected.replace(values.where(F.col("flag") != "kept"), commit)
         self.hours.replace(validated_hours(flagged, scheme), commit)
 

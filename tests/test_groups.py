@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airgauge.operators import skew
 from airgauge.operators.groups import SplitGroups, by_group_size, distinct_by_group, nearest_rank, running_totals
-from airgauge.operators.skew import lookup_join, salted_join
+from airgauge.operators.skew import HotGroups, hot_counts, lookup_join, salted_join
 from airgauge.session import MAX_GROUP_ROWS
 from tests.compare import assert_rows
 
@@ -92,6 +92,16 @@ def test_only_hot_groups_are_split_even_if_they_are_too_many_to_list(rows, monke
     assert split_keys(rows, 10) == {"hot", "a", None}
 
 
+@pytest.mark.parametrize("listed", [1000, 1])
+def test_one_count_finds_the_hot_keys_and_their_hot_parts(rows, configure, monkeypatch, listed):
+    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", listed)
+    configure({MAX_GROUP_ROWS.key: 3})
+    for keys, counts in zip((["key"], ["key", "value"]), hot_counts(rows, "key", "value")):
+        given, alone = HotGroups(rows.limit(0), keys, counts=counts), HotGroups(rows, keys)
+        assert 0 < given.total == alone.total < len(ROWS)
+        assert_rows(given.with_sizes(rows, "size"), map(tuple, alone.with_sizes(rows, "size").collect()))
+
+
 def test_a_split_group_is_spread_over_chunks_in_order(rows, as_if_large):
     chunked = SplitGroups(["key"]).in_chunks(rows.where(F.col("key") == "hot"), "place")
     chunks = [row.chunk for row in chunked.orderBy("place").collect()]

@@ -11,7 +11,7 @@ from airgauge.sources import dataset
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import ddl
-from airgauge.sources.scratch import materialize, short_lived_scratch, work_folder
+from airgauge.sources.scratch import materialize, materialize_with_subset, short_lived_scratch, work_folder
 from airgauge.sources.tables import AppendTable, VersionedTable
 from tests.compare import assert_rows
 from tests.network import at, write_table
@@ -125,6 +125,14 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, frame):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+@pytest.mark.parametrize("rows", [(A, B, B, UNDATED), (A,), (B,), ()])
+def test_a_stored_subset_shares_no_file_with_the_other_rows(frame, rows):
+    stored, subset = materialize_with_subset(frame(*rows).coalesce(1), F.col("key") == "b")
+    assert_rows(stored, rows)
+    assert_rows(subset, [row for row in rows if row == B])
+    assert len(stored.inputFiles()) == len({row == B for row in rows})
+
+
 def test_short_lived_scratch_removes_only_what_the_block_wrote(spark, frame):
     before = materialize(frame(A))
     with short_lived_scratch():
