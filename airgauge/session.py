stream_live_score_changes: read and score each batch's rows once

Symptom: every batch scanned the stored readings twice, and wrote out its whole timeline and all scored messages only to read each of them twice more.
Evidence: 750,911 messages and 1,892,428 readings took 8,577,775 rows read; the scoring stage was the costliest, with a filter on the computed scores and a write of all 736,328 scored messages.
Fix: fetch the look-back once, take group sizes from the hourly peaks, filter before scoring, and store only changes and still-open hours; the log is written without a sort so that its tasks need no more memory, and a batch with no known delivery reuses its latest arrival time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 946 -> 855 s, shuffle 1.22 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.03 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 4024 -> 2815 s, shuffle 8.63 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 29.83 -> 23.44 GB, longest task 44 -> 24 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 967 -> 833 s, shuffle 1.22 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.03 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -75,6 +75,13 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, before)
 
 
+@contextmanager
+def open_files(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let a task that writes up to ``count`` partition folders fill them side by side, instead of sorting its rows."""
+    with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(count + 1)):
+        yield
+
+
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on ``master``, by default the one that ``spark-submit`` names.
 

@@ -8,15 +8,12 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from airgauge.session import is_local, session_setting
+from airgauge.session import is_local, open_files, session_setting
 from airgauge.sources.folder import Folder, TemporaryFolder
 
 # Once a table is written, nothing needs the shuffles that led to it. Spark would keep them until a garbage collection.
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A task that stays below this number of open files writes to them side by side, instead of sorting its rows by file.
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
-
 # Half of Parquet's default, so that two open files buffer no more than one usually does.
 _HALF_ROW_GROUP = {"parquet.block.size": 64 << 20}
 
@@ -57,7 +54,7 @@ def materialize_with_subset(rows: DataFrame, condition: Column) -> tuple[DataFra
     """Like :func:`materialize`, and also give the rows that meet ``condition``, which lie in files of their own."""
     spark, marked = rows.sparkSession, rows.withColumn("in_subset", condition.eqNullSafe(True))
     table = _new_table(spark).path
-    with session_setting(spark, _FREE_SHUFFLE_FILES, "true"), session_setting(spark, _OPEN_FILES, "3"):
+    with session_setting(spark, _FREE_SHUFFLE_FILES, "true"), open_files(spark, 2):
         marked.write.options(**_HALF_ROW_GROUP).partitionBy("in_subset").parquet(table)
     stored = spark.read.schema(marked.schema).parquet(table)
     return stored.drop("in_subset"), stored.where("in_subset").drop("in_subset")

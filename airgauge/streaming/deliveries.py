@@ -37,7 +37,10 @@ class OncePerMessageJob(StreamJob):
             if first is None:
                 return
             known = self._delivered.read_between("enqueued_time", first - MICROSECOND, last + MICROSECOND)
-            new = once if known.isEmpty() else materialize(once.join(known, list(_DELIVERY), "left_anti"))
-            if clock := new.agg(F.max("enqueued_time")).first()[0]:
+            new, clock = once, last
+            if not known.isEmpty():
+                new = materialize(once.join(known, list(_DELIVERY), "left_anti"))
+                clock = new.agg(F.max("enqueued_time")).first()[0]
+            if clock:
                 self.advance(new, clock, commit)
                 self._delivered.append(new, commit)

@@ -12,10 +12,11 @@ from airgauge.operators.decode import decode
 from airgauge.operators.groups import Groups, by_group_size
 from airgauge.operators.readings import with_sensor
 from airgauge.operators.scoring import LOOKBACK_HOURS, PEAK_TOTALS, peak_before_hour, peak_totals, with_hour_no
+from airgauge.session import open_files
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import ddl
-from airgauge.sources.scratch import materialize, work_folder
+from airgauge.sources.scratch import materialize, materialize_with_subset, work_folder
 from airgauge.sources.tables import AppendTable, Table, VersionedTable
 from airgauge.streaming.deliveries import OncePerMessageJob
 from airgauge.streaming.job import replay_log
@@ -39,35 +40,49 @@ _OPEN_HOURS = {
     "latest": f"struct<date_time timestamp_ntz, message_id bigint, scores struct<{ddl(_SCORES)}>>",
 }
 
+# Only the changes of a backlog that spans more days than this are sorted by day to be written.
+_OPEN_DAYS = 31
+
 
 def _opening_rows(carried: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per sensor and hour, one undated reading that stands for the earlier hours and the messages of past batches."""
+    """Per sensor and hour, one undated reading that stands for the earlier hours and the messages of past batches.
+
+    Its ``count`` is the number of the hour's readings, itself included.
+    """
     so_far = {column: F.col(f"max_{name.lower()}") for name, column in POLLUTANTS.items()}
-    parts = carried.withColumns(so_far).unionByName(readings.groupBy(*_SENSOR_HOUR).agg(*peak_totals()), True)
-    hours = parts.groupBy(*_SENSOR_HOUR).agg(*(F.max(name).alias(name) for name in (*PEAK_TOTALS, *so_far, "latest")))
+    totals = readings.groupBy(*_SENSOR_HOUR).agg(*peak_totals(), F.count("*").alias("count"))
+    parts = carried.withColumns(so_far).unionByName(totals, True)
+    maxima = (F.max(name).alias(name) for name in (*PEAK_TOTALS, *so_far, "latest"))
+    hours = parts.groupBy(*_SENSOR_HOUR).agg(*maxima, (F.zeroifnull(F.sum("count")) + 1).alias("count"))
     reaching = {f"data_{name}": F.greatest(f"data_{name}", peak_before_hour(name)) for name in ("co", "o3")}
-    return with_hour_no(hours).withColumns(reaching).select(*_SENSOR_HOUR, *so_far, "latest")
+    return with_hour_no(hours).withColumns(reaching).select(*_SENSOR_HOUR, *so_far, "latest", "count")
 
 
-def provisional_scores(messages: DataFrame, stored: DataFrame, carried: DataFrame, scheme: Scheme) -> DataFrame:
+def provisional_scores(
+    messages: DataFrame, stored: DataFrame, carried: DataFrame, scheme: Scheme, first_hour: datetime = datetime.min
+) -> DataFrame:
     """For each message with a sensor, the state after it as ``latest``, and that after the one before as ``previous``.
 
-    Maxima run along each sensor's hour, in which stored readings come before the messages of their instant.
+    Maxima run along each sensor's hour, in which stored readings come before the messages of their instant. Hours
+    before ``first_hour``, that of the earliest message, take part only through their peaks.
     """
     order, values = ["date_time", "message_id"], list(POLLUTANTS.values())
 
     def score(timeline: DataFrame, hours: Groups) -> DataFrame:
         before = hours.with_earlier_maxima(timeline, order, **{f"{name}_before": F.col(name) for name in values})
-        peaks = before.withColumns({name: F.greatest(name, f"{name}_before") for name in values})
+        with_state = before.where("message_id IS NOT NULL OR latest IS NOT NULL")
+        peaks = with_state.withColumns({name: F.greatest(name, f"{name}_before") for name in values})
         state = F.when(F.isnotnull("message_id"), F.struct(*order, F.struct(*_SCORES).alias("scores")))
         scored = peaks.withColumns(scheme.scores(POLLUTANTS)).withColumn("latest", F.coalesce(state, "latest"))
-        states = scored.where("latest IS NOT NULL").select(*_SENSOR_HOUR, *order, "latest")
+        states = scored.select(*_SENSOR_HOUR, *order, "latest")
         return hours.with_earlier_maxima(states, order, previous=F.col("latest")).where("message_id IS NOT NULL")
 
     stored = stored.select("sensor_id", "date_time", clock_hour("date_time").alias("hour_start"), *values)
-    readings = messages.drop("enqueued_time").unionByName(stored, True)
-    timeline = materialize(with_sensor(readings.unionByName(_opening_rows(carried, readings), True)))
-    return by_group_size(timeline, list(_SENSOR_HOUR), score)
+    readings = with_sensor(messages).drop("enqueued_time").unionByName(materialize(with_sensor(stored)), True)
+    is_scored = F.col("hour_start") >= wall_time(first_hour)
+    opening = materialize(_opening_rows(with_sensor(carried), readings).where(is_scored))
+    timeline = readings.where(is_scored).unionByName(opening.drop("count"), True)
+    return by_group_size(timeline, list(_SENSOR_HOUR), score, counts=opening)
 
 
 class ScoreChanges(OncePerMessageJob):
@@ -93,15 +108,19 @@ class ScoreChanges(OncePerMessageJob):
         first_hour, last_hour, last = messages.agg(F.min("hour_start"), F.max("hour_start"), F.max("date_time")).first()
         stored = self.stored.read_between("date_time", first_hour - LOOKBACK_HOURS * HOUR, last + MICROSECOND)
         carried = self.open_hours.read()
-        scored = materialize(provisional_scores(messages, stored, carried, self.scheme))
-        changed = scored.where(~F.col("latest.scores").eqNullSafe(F.col("previous.scores")))
-        self.changes.append(changed.select("*", "latest.scores.*").withColumn("general_aqi", overall_aqi()), commit)
+        scored = provisional_scores(messages, stored, carried, self.scheme, first_hour)
+        is_change = ~F.col("latest.scores").eqNullSafe(F.col("previous.scores"))
+        in_reach = F.col("hour_start") >= wall_time(last_hour - LOOKBACK_HOURS * HOUR)
+        needed = scored.where(is_change | in_reach).select(*_SENSOR_HOUR, "latest", is_change.alias("is_change"))
+        states, recent = materialize_with_subset(needed, in_reach)
+        changed = states.where("is_change").select(*_SENSOR_HOUR, "latest.*", "latest.scores.*")
+        with open_files(changed.sparkSession, _OPEN_DAYS):
+            self.changes.append(changed.withColumn("general_aqi", overall_aqi()), commit)
 
         peaks = messages.groupBy(*_SENSOR_HOUR).agg(*peak_totals())
-        parts = carried.unionByName(peaks, True).unionByName(scored.select(*_SENSOR_HOUR, "latest"), True)
-        in_reach = parts.where(F.col("hour_start") >= wall_time(last_hour - LOOKBACK_HOURS * HOUR))
+        parts = carried.unionByName(peaks, True).unionByName(recent.drop("is_change"), True)
         totals = (F.max(name).alias(name) for name in (*PEAK_TOTALS, "latest"))
-        self.open_hours.replace(in_reach.groupBy(*_SENSOR_HOUR).agg(*totals), commit)
+        self.open_hours.replace(parts.where(in_reach).groupBy(*_SENSOR_HOUR).agg(*totals), commit)
 
     def view(self) -> DataFrame:
         """The latest scores of the sensors heard in the current hour, which is that of the newest message."""

@@ -7,9 +7,11 @@ import pytest
 from airgauge.functions.aqi import LEGACY
 from airgauge.functions.measures import Limits
 from airgauge.quality.validation import ValidatedRecord
-from airgauge.sources.schemas import READINGS, ddl
+from airgauge.sources.schemas import MESSAGES, READINGS, ddl
+from airgauge.sources.tables import AppendTable
+from airgauge.streaming.score_changes import ScoreChanges
 from tests.compare import assert_rows
-from tests.network import RANGES, at, reading
+from tests.network import RANGES, at, delivery, message, reading
 
 
 def counted(rows):
@@ -29,6 +31,11 @@ def readings(spark):
     return lambda *rows: spark.createDataFrame(rows, ddl(READINGS))
 
 
+@pytest.fixture
+def messages(spark):
+    return lambda *rows: spark.createDataFrame(rows, ddl(MESSAGES))
+
+
 def test_validation_reads_the_history_once_to_count_it_and_once_per_check(readings, home):
     history, rows_read = counted(readings(*(reading("a", at(hour)) for hour in range(30))))
     ValidatedRecord(home).rebuild(history, Limits(RANGES), LEGACY)
@@ -52,3 +59,27 @@ def test_validation_of_repeated_undated_and_nameless_readings(readings, home, an
     rejected = [("CO", "missing"), ("NO2", "out_of_range"), ("O3", "missing"), ("SO2", "out_of_range")]
     assert_rows(record.rejected.read().select("pollutant", "flag"), rejected)
     assert_rows(record.hours.read().select("hour_start", "missing", "out_of_range", "kept"), [(at(1), 2, 1, 9)])
+
+
+def test_live_scores_read_the_stored_look_back_once(readings, messages, home, monkeypatch, any_size):
+    look_back, rows_read = counted(readings(reading("a", at(1), CO=9.5), reading("a", at(10), NO2=54.0)))
+    job = ScoreChanges(home, AppendTable(home / "stored", READINGS), LEGACY)
+    monkeypatch.setattr(job.stored, "read_between", lambda *span: look_back)
+    job.write(job.plan(messages(message(1, "a", at(10, 5)))), "first")
+    assert_rows(job.changes.read().select("co_aqi", "no2_aqi"), [(101, 51)])
+    assert rows_read.value == 2
+
+
+def test_live_scores_of_repeated_late_and_nameless_messages(readings, messages, home, any_size):
+    job = ScoreChanges(home, AppendTable(home / "stored", READINGS), LEGACY)
+    stored = [reading("a", at(1), CO=9.5, NO2=None), reading(None, at(10), NO2=999.0), reading("a", None, CO=50.0)]
+    job.stored.append(readings(*stored, *stored), "existing")
+    opening, unchanged = message(3, "a", at(30, 5)), message(4, "a", at(30, 30))
+    old = [message(1, "a", at(10, 5)), message(2, "a", at(10, 6), CO=None)]
+    job.write(job.plan(messages(*old, opening, opening, unchanged, delivery(5, None, at(30), None))), "first")
+    job.write(job.plan(messages(unchanged, message(6, "a", at(30, 10)))), "second")
+    job.write(job.plan(messages(opening)), "only_a_copy")
+    assert_rows(job.changes.read().select("message_id", "general_aqi"), [(1, 101), (3, 18)])
+    assert_rows(job.view().select("sensor_id", "date_time", "general_aqi"), [("a", at(30, 30), 18)])
+    job.write(job.plan(messages(delivery(7, None, at(31), None))), "nameless")
+    assert_rows(job.view(), [])
