@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airgauge.functions.aqi import LEGACY, Scheme
 from airgauge.functions.clock import LOCAL_ZONE, clock_hour
+from airgauge.session import open_files
 from airgauge.sources.dataset import Dataset
 from airgauge.sources.folder import Folder
 from airgauge.sources.hub import LogReplay, open_source
-from airgauge.sources.schemas import READINGS, SCORE_HISTORY
+from airgauge.sources.schemas import READINGS, SCORE_HISTORY, no_rows
 from airgauge.sources.scratch import work_folder
 from airgauge.sources.tables import AppendTable, Table
 from airgauge.sources.targets import Settings, open_table
@@ -22,6 +23,12 @@ from airgauge.streaming.scheduled_scoring import RUN_MINUTES, ScheduledScoring,
 _POLL_SECONDS = 0.2
 
 
+def _earlier_readings(folder: Folder) -> AppendTable:
+    """Split by day, so that runs stop reading them once they are out of reach. An existing plain copy stays in use."""
+    plain = AppendTable(folder, READINGS)
+    return plain if plain.holds("start") else AppendTable(folder, READINGS, by_day="date_time", gathers_days=False)
+
+
 class Service:
     """Runs :class:`Ingest` and :class:`ScheduledScoring`, each with its own checkpoint under ``home``.
 
@@ -40,7 +47,7 @@ class Service:
         zone: str = LOCAL_ZONE,
         run_minutes: float = RUN_MINUTES,
     ):
-        self._earlier = AppendTable(home / "readings_before_stream", READINGS)
+        self._earlier = _earlier_readings(home / "readings_before_stream")
         self._lock = threading.Lock()
         self.ingest = Ingest(home / "ingest", readings, zone)
         self.scoring = ScheduledScoring(home / "scoring", self._earlier, scores, scheme, zone, run_minutes)
@@ -74,9 +81,13 @@ class Service:
 
     def _set_aside_earlier_readings(self, batch: DataFrame) -> None:
         with self._lock:
-            if not self._earlier.holds("start") and (first := batch.agg(F.min("enqueued_time")).first()[0]):
+            if self._earlier.holds("start"):
+                # Repeating the append moves into place any day that a crash left behind.
+                self._earlier.append(no_rows(batch.sparkSession, READINGS), "start")
+            elif first := batch.agg(F.min("enqueued_time")).first()[0]:
                 reachable = self.ingest.readings.read_between("date_time", lookback_start(first, self.scoring.zone))
-                self._earlier.append(reachable, "start")
+                with open_files(reachable.sparkSession, 2):
+                    self._earlier.append(reachable, "start")
 
 
 def census(readings: DataFrame, scores: DataFrame) -> DataFrame:

@@ -1,17 +1,21 @@
 """How often jobs with several outputs read their input, and that odd rows come through the shared steps intact."""
 
 import re
+from datetime import datetime
 
 import pytest
 
 from airgauge.functions.aqi import LEGACY
 from airgauge.functions.measures import Limits
 from airgauge.quality.validation import ValidatedRecord
-from airgauge.sources.schemas import MESSAGES, READINGS, ddl
+from airgauge.sources.folder import Folder
+from airgauge.sources.schemas import MESSAGES, READINGS, SCORE_HISTORY, ddl
 from airgauge.sources.tables import AppendTable
+from airgauge.streaming.scheduled_scoring import RUN_SCORES, ScheduledScoring
 from airgauge.streaming.score_changes import ScoreChanges
+from airgauge.streaming.service import Service
 from tests.compare import assert_rows
-from tests.network import RANGES, at, delivery, message, reading
+from tests.network import RANGES, UTC_OFFSET, at, delivery, message, reading
 
 
 def counted(rows):
@@ -36,6 +40,27 @@ def messages(spark):
     return lambda *rows: spark.createDataFrame(rows, ddl(MESSAGES))
 
 
+@pytest.fixture
+def scheduled(home):
+    stored, scores = AppendTable(home / "stored", READINGS), AppendTable(home / "scores", RUN_SCORES)
+    return lambda **options: ScheduledScoring(home, stored, scores, LEGACY, **options)
+
+
+@pytest.fixture
+def set_aside(readings, messages, home):
+    """A function that starts a service up to its first batch, and gives the earlier readings that its scoring sees."""
+    stored = AppendTable(home / "stored", READINGS)
+    stored.append(readings(reading("a", at(-1)), reading("a", at(1))), "existing")
+
+    def start():
+        service = Service(home, stored, AppendTable(home / "scores", SCORE_HISTORY))
+        for prepare in service.scoring.before_batch:
+            prepare(messages(message(1, "a", at(2))))
+        return service.scoring.stored
+
+    return start
+
+
 def test_validation_reads_the_history_once_to_count_it_and_once_per_check(readings, home):
     history, rows_read = counted(readings(*(reading("a", at(hour)) for hour in range(30))))
     ValidatedRecord(home).rebuild(history, Limits(RANGES), LEGACY)
@@ -83,3 +108,60 @@ def test_live_scores_of_repeated_late_and_nameless_messages(readings, messages,
     assert_rows(job.view().select("sensor_id", "date_time", "general_aqi"), [("a", at(30, 30), 18)])
     job.write(job.plan(messages(delivery(7, None, at(31), None))), "nameless")
     assert_rows(job.view(), [])
+
+
+def test_scores_and_the_next_carried_totals_share_one_read(scheduled, messages, monkeypatch):
+    job = scheduled()
+    job.write(messages(message(1, "a", at(10, 5))), "first")
+    carried, rows_read = counted(job._carried.read())
+    monkeypatch.setattr(job._carried, "read", lambda: carried)
+    job.write(messages(message(2, "a", at(11))), "second")
+    assert_rows(job.scores.read().select("run_time"), [(at(10, 55),)])
+    # The other read finds the runs that are waiting.
+    assert rows_read.value == 2
+
+
+def test_scheduled_scores_of_stored_repeated_and_nameless_readings(scheduled, readings, messages):
+    job, warm = scheduled(run_minutes=20), message(1, "a", at(10, 5), temperature=40)
+    job.stored.append(readings(reading("a", at(10), temperature=10.0, CO=None), reading(None, at(10))), "existing")
+    batches = [[warm], [], [warm, delivery(2, None, at(10, 6), None)], [message(3, "a", at(10, 25), temperature=50)]]
+    for number, batch in enumerate([*batches, [message(4, "b", at(10, 45))]]):
+        job.write(messages(*batch), str(number))
+    expected = [(at(10, 25), "a", 30), (at(10, 25), None, None), (at(10, 45), "a", 35)]
+    assert_rows(job.scores.read().select("run_time", "sensor_id", "temp_avg"), expected)
+
+
+def test_a_run_keeps_its_look_back_when_the_clocks_are_set_back_within_its_batch(scheduled, messages):
+    # At 14:00 UTC that day, the islands' clocks go from 03:45 back to 02:45.
+    def sent(hour, minute, **fields):
+        return message(60 * hour + minute, "a", datetime(2024, 4, 6, hour, minute) - UTC_OFFSET, **fields)
+
+    job = scheduled(zone="Pacific/Chatham", run_minutes=5)
+    job.write(messages(sent(2, 45, CO=9.5)), "first")
+    job.write(messages(sent(13, 50), sent(14, 1), sent(14, 30)), "second")
+    scores = dict(job.scores.read().select("run_time", "co_aqi").collect())
+    assert (scores[datetime(2024, 4, 7, 3, 40)], scores[datetime(2024, 4, 7, 2, 50)]) == (17, 101)
+
+
+def test_later_runs_do_not_open_the_readings_set_aside(set_aside):
+    earlier = set_aside()
+    assert earlier.read_between("date_time", at(-8), at(3)).count() == 2
+    assert not earlier.read_between("date_time", at(24), at(35)).inputFiles()
+
+
+def test_setting_readings_aside_survives_a_crash(set_aside, monkeypatch):
+    publish = Folder.publish
+
+    def publish_then_crash(*arguments):
+        publish(*arguments)
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Folder, "publish", publish_then_crash)
+        set_aside()
+    assert set_aside().read_between("date_time", at(-8), at(3)).count() == 2
+
+
+def test_readings_set_aside_without_day_folders_stay_in_use(set_aside, readings, home):
+    AppendTable(home / "readings_before_stream", READINGS).append(readings(reading("a", at(-1))), "start")
+    assert_rows(set_aside().read_between("date_time", at(-8), at(3)).select("date_time"), [(at(-1),)])
