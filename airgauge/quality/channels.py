@@ -13,10 +13,11 @@ from airgauge.operators.readings import READING_ID, valid_values, with_sensor
 from airgauge.sources.dataset import Dataset
 
 
-def _runs_in_chunks(chunks: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+def _runs_in_chunks(chunks: DataFrame, measures: Mapping[str, str], min_readings: int) -> DataFrame:
     """Runs of equal values within each chunk of a sensor's series; ``at_edge`` marks its first and last.
 
-    All channels share one sort, and a run is reported by the row that ends it.
+    All channels share one sort, and a run is reported by the row that ends it. Runs of fewer than ``min_readings``
+    may be left out unless they are at an edge.
     """
     series = Window.partitionBy("sensor_id", "chunk").orderBy("date_time", "entry_uid")
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -29,6 +30,11 @@ def _runs_in_chunks(chunks: DataFrame, measures: Mapping[str, str]) -> DataFrame
             next_value(name, series).alias("after"),
         )
 
+    def bounds_run(name: str) -> Column:
+        """Whether the value is the chunk's first or last, or begins or ends a run of several."""
+        value, before, after = (F.col(name)[field] for field in ("value", "before", "after"))
+        return value.isNotNull() & (before.isNull() | after.isNull() | ((value == before) != (value == after)))
+
     def ending_run(name: str) -> Column:
         value, position, before, after = (F.col(name)[field] for field in ("value", "position", "before", "after"))
         starts, ends = (value.isNotNull() & ~value.eqNullSafe(other) for other in (before, after))
@@ -39,16 +45,19 @@ def _runs_in_chunks(chunks: DataFrame, measures: Mapping[str, str]) -> DataFrame
             F.last(F.when(starts, F.col("entry_uid")), ignorenulls=True).over(so_far).alias("first_uid"),
             (position - first_position + 1).alias("readings"),
             position.alias("position"),
-            ((first_position == 1) | after.isNull()).alias("at_edge"),
+            after.isNull().alias("is_last"),
         )
         return F.when(ends, run)
 
     row = ["sensor_id", "chunk", "date_time", "entry_uid"]
+    bounds = chunks.withColumns({name: neighbors(name) for name in measures.values()})
+    if min_readings > 1:
+        bounds = bounds.where(any_of(map(bounds_run, measures.values())))
     return (
-        chunks.withColumns({name: neighbors(name) for name in measures.values()})
-        .withColumns({name: ending_run(name) for name in measures.values()})
+        bounds.withColumns({name: ending_run(name) for name in measures.values()})
         .select(*row, stacked(measures, "measure"))
         .select(*row, "measure", "value.*")
+        .withColumn("at_edge", (F.col("readings") == F.col("position")) | F.col("is_last"))
         .withColumnsRenamed({"date_time": "last_time", "entry_uid": "last_uid"})
     )
 
@@ -75,7 +84,7 @@ def frozen_runs(
 
     def find(values: DataFrame, sensors: Groups) -> DataFrame:
         chunks = sensors.in_chunks(sensors.gather(values).distinct(), "date_time", "entry_uid")
-        return _runs_in_chunks(chunks, measures).where(F.col("at_edge") | is_long)
+        return _runs_in_chunks(chunks, measures, min_readings).where(F.col("at_edge") | is_long)
 
     return (
         by_group_size(valid_values(readings, limits, measures), ["sensor_id"], find, counts=sensor_counts)

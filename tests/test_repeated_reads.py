@@ -7,6 +7,7 @@ import pytest
 
 from airgauge.functions.aqi import LEGACY
 from airgauge.functions.measures import Limits
+from airgauge.quality.channels import frozen_runs
 from airgauge.quality.validation import ValidatedRecord
 from airgauge.sources.folder import Folder
 from airgauge.sources.schemas import MESSAGES, READINGS, SCORE_HISTORY, ddl
@@ -86,6 +87,22 @@ def test_validation_of_repeated_undated_and_nameless_readings(readings, home, an
     assert_rows(record.hours.read().select("hour_start", "missing", "out_of_range", "kept"), [(at(1), 2, 1, 9)])
 
 
+def test_the_start_of_a_frozen_run_is_looked_up_once(readings, capsys):
+    frozen_runs(readings(reading("a", at(1))), Limits(RANGES), {"NO2": "data_no2"}).explain("formatted")
+    windows = re.findall(r"\) Window\nInput .*\nArguments: (.*)", capsys.readouterr().out)
+    # One maximum gives the position of the start, and one its time.
+    assert "".join(windows).count("max(") == 2
+
+
+@pytest.mark.parametrize("min_readings", [1, 3])
+def test_one_other_value_breaks_a_frozen_run_but_gaps_and_copies_do_not(readings, any_size, min_readings):
+    levels = [5.0, 5.0, None, 5.0, 6.0, 5.0, 0.0, 5.0, 9999.0, 5.0, 5.0, 7.0, 8.0]
+    series = [reading(sensor, at(hour), NO2=level) for hour, level in enumerate(levels) for sensor in ("a", "a", None)]
+    found = frozen_runs(readings(*series), Limits(RANGES), {"NO2": "data_no2"}, min_readings, min_hours=0)
+    runs = [(at(0), at(3), 3), (at(4), at(4), 1), (at(5), at(10), 4), (at(11), at(11), 1), (at(12), at(12), 1)]
+    assert_rows(found.select("first_time", "last_time", "readings"), [run for run in runs if run[2] >= min_readings])
+
+
 def test_live_scores_read_the_stored_look_back_once(readings, messages, home, monkeypatch, any_size):
     look_back, rows_read = counted(readings(reading("a", at(1), CO=9.5), reading("a", at(10), NO2=54.0)))
     job = ScoreChanges(home, AppendTable(home / "stored", READINGS), LEGACY)
